@@ -1,0 +1,46 @@
+"""Backfill: send a stored table through a streaming job, in slices and with its rows unchanged."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from feedmill.functions.sql import Sql, columns
+from feedmill.operators.ordering import slices_by
+from feedmill.sinks.warehouse import Warehouse
+
+
+def replay(
+    table: DataFrame,
+    warehouse: Warehouse,
+    start: Callable[[DataFrame, Warehouse], StreamingQuery],
+    in_order_of: Sql | None = None,
+    slices: int = 3,
+) -> Warehouse:
+    """Let the slices arrive in an inbox one by one, and return the warehouse as it then is.
+
+    The job is stopped after each slice and started afresh from its checkpoint for the next, as a
+    scheduled stream would be. An interrupted replay goes on where it was.
+    """
+    spark, files = warehouse.spark, warehouse.files
+    backlog, inbox = f"{warehouse.root}/replay/backlog", f"{warehouse.root}/replay/inbox"
+    if not files.exists(backlog):
+        number = slices_by(table, in_order_of, slices) if in_order_of else f"int(rand(0) * {slices})"
+        with files.temporary_folder(warehouse.root) as draft:
+            table.select("*", *columns(slice=number)).write.parquet(draft, partitionBy="slice")
+            if not files.last_name(f"{draft}/slice=*"):
+                # An empty table still makes one batch, which creates the job's output tables.
+                table.write.parquet(f"{draft}/slice=0")
+            files.move(draft, backlog)
+
+    def catch_up() -> None:
+        arrivals = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+        start(arrivals, Warehouse(spark, warehouse.root)).awaitTermination()
+
+    if files.exists(inbox):
+        catch_up()
+    for arriving in range(slices):
+        if files.exists(f"{backlog}/slice={arriving}"):
+            files.move(f"{backlog}/slice={arriving}", f"{inbox}/{arriving}")
+            catch_up()
+    return Warehouse(spark, warehouse.root)
