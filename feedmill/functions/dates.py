@@ -28,8 +28,12 @@ def parsed_datetime(cell: Sql, pattern: str) -> Sql:
     shape = _PATTERN_PIECE.sub(lambda piece: _shape_of(piece[0]), pattern)
     # Spark's only parser that gives null on bad text is zoned, so the text is read as UTC.
     instant = f"try_to_timestamp(concat({cell}, ' Z'), {literal(pattern + ' X')})"
-    value = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
-    return f"IF({matches(cell, shape)}, {value}, NULL)"
+    return f"IF({matches(cell, shape)}, {in_utc(instant)}, NULL)"
+
+
+def in_utc(instant: Sql) -> Sql:
+    """A zoned timestamp as the date and time that it is in UTC."""
+    return f"(TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
 
 
 def _shape_of(piece: str) -> str:

@@ -9,6 +9,8 @@ from feedmill.functions import paths
 from feedmill.functions.sql import columns, is_in, literal, packed
 from feedmill.operators import ledger, succession
 from feedmill.operators.assembly import FROM_DELIVERY, assemble
+from feedmill.operators.deliveries import single_deliveries
+from feedmill.operators.lookup import lookup
 from feedmill.operators.matching import match_files
 from feedmill.operators.records import IS_ACCEPTED, checked_rows, reject_log, sheet_counts
 from feedmill.operators.reports import COUNTS
@@ -17,21 +19,12 @@ from feedmill.operators.scopes import STAMPS, market_keys
 from feedmill.sinks.folders import Stage, concurrently, scratch
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Change, Warehouse, whole
+from feedmill.sources.tables import empty_table
 from feedmill.spec import Layout, placed_sheets
 
-_STAGED_ROW = (
-    "file_id",
-    "is_new",
-    "market_id",
-    "fault",
-    "sheet_id",
-    "sheet_no",
-    "model",
-    "row_no",
-    "is_record",
-    "failure",
-    "cells",
-)
+_FROM_MARKET = (*STAMPS, "id_prefix", "scope_keys")
+_OF_FILE = ("file_id", "landed_at", "is_new", "market_id", "channel", *STAMPS, "id_prefix")
+_OF_ROW = ("sheet_id", "sheet_no", "model", "row_no", "is_record", "failure", "cells")
 _LOAD = ("collection_name", *FROM_DELIVERY, "scope_keys")
 
 
@@ -45,10 +38,11 @@ def pending_files(warehouse: Warehouse, files: DataFrame) -> DataFrame | None:
     return pending.where(f"landed_at >= TIMESTAMP_NTZ {literal(oldest)}") if any_new else None
 
 
-def ledger_change(settled: DataFrame) -> dict[str, Change]:
+def ledger_change(settled: DataFrame, some_may_wait: bool = True) -> Change:
     """Enter the files in the ledger, in place of the entries they had while waiting."""
-    waited = settled.where("NOT is_new").select("file_id")
-    return {"ledger": Change(settled.select(*ledger.LEDGER_COLUMNS), remove=waited)}
+    waited = settled.where("NOT is_new").selectExpr("file_id", "'waiting' AS outcome")
+    entries = settled.selectExpr(*ledger.LEDGER_COLUMNS)
+    return Change(entries, remove=waited if some_may_wait else None, partition_by=["outcome"])
 
 
 @dataclass(frozen=True)
@@ -60,10 +54,10 @@ class Loader:
     tables at once:
 
     * `collections/<model>`: the typed documents, by channel;
-    * `rejects`, `orphans`, `bad_files`: what was set aside, and why;
+    * `rejects`, `orphans`: the records that were quarantined, and why;
     * `report`: total, passed and failed records for each file and sheet;
     * `loads`: each delivery that replaced a scope;
-    * `ledger`: each file's outcome.
+    * `ledger`: all files by outcome; bad ones are set aside under `rejected`, with the reason.
 
     Attributes:
         rules: Markets' own business rules.
@@ -94,45 +88,50 @@ class Loader:
             arrived = arrived.join(held, "file_id", "left_anti").unionByName(held)
         rows, settled = self._read(self.backlog(arrived), stage)
         changes = self._changes(rows, settled, stage)
-        if any(layout.is_set for layout in self.layouts):
+        if self._has_sets:
             waiting = settled.where("outcome = 'waiting'")
             changes["held_files"] = whole(arrived.join(waiting, "file_id", "left_semi"))
         return changes
 
+    def check_layouts(self) -> None:
+        """Let Spark analyse how documents are built, which raises for a layout that cannot work."""
+        no_files = self._own_files(empty_table(self.store.warehouse.spark, "feed_files"))
+        rows = checked_rows(no_files, self.layouts)
+        assemble(rows, single_deliveries(no_files), self.markets, self.layouts, self.rules)
+
     def backlog(self, files: DataFrame) -> DataFrame:
         """The files that this loader answers for and that the ledger has not settled."""
         return ledger.unsettled(self._own_files(files), self.store.warehouse.find("ledger"))
 
+    @property
+    def _has_sets(self) -> bool:
+        return any(layout.is_set for layout in self.layouts)
+
     def _own_files(self, files: DataFrame) -> DataFrame:
-        known = is_in("primary_model", [layout.primary_model for layout in self.layouts])
-        any_feed = f"market_id IS NOT NULL OR NOT {paths.is_import_folder('folder')}"
-        return match_files(files, self.markets).where(any_feed if self.takes_strays else known)
+        markets = self.markets.select("*", *columns(id_prefix=ID_PREFIX, scope_keys=market_keys()))
+        matched = match_files(files, markets, *_FROM_MARKET)
+        if self.takes_strays:
+            return matched.where(f"market_id IS NOT NULL OR NOT {paths.is_import_folder('folder')}")
+        return matched.where(is_in("primary_model", [layout.name for layout in self.layouts]))
 
     def _read(self, pending: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-        """Open every file once. Gives the checked rows, and one row per file with its outcome."""
-        by_heading = any(placed.reads_by_heading for placed in placed_sheets(self.layouts))
-        staged = [*_STAGED_ROW, "header"] if by_heading else _STAGED_ROW
-        identities = self.markets.select(
-            "market_id", *STAMPS, *columns(id_prefix=ID_PREFIX, scope_keys=market_keys())
-        )
-
-        def stage_rows() -> DataFrame:
-            return stage(checked_rows(pending, self.layouts).select(*staged), "sheet_id")
-
-        def stage_deliveries() -> DataFrame:
-            deliveries = ledger.form_deliveries(pending, self.layouts)
-            return stage(deliveries.join(identities, "market_id", "left"))
-
-        rows, deliveries = concurrently(self.store.warehouse.spark, [stage_rows, stage_deliveries])
-        sheets = f"collect_list({packed(['sheet_id', 'model', *COUNTS])})"
-        findings = sheet_counts(rows, "fault").groupBy("file_id", "fault")
-        return rows, stage(ledger.settle(deliveries, findings.agg(*columns(sheets=sheets))))
+        """Open every file once. Gives the checked rows, and one row per file with its outcome.
+
+        Rows carry what their documents need, so those of single files are never shuffled.
+        """
+        placed = placed_sheets(self.layouts)
+        header = ["header"] if any(sheet.reads_by_heading for sheet in placed) else []
+        file = f"IF(row_no = 0, {packed([*ledger.FILE_COLUMNS, *_FROM_MARKET])}, NULL) AS file"
+        checked = checked_rows(pending, self.layouts)
+        rows = stage(checked.selectExpr(*_OF_FILE, *_OF_ROW, *header, file), "sheet_id")
+        summary = columns(file="any_value(file, true)", sheets=sheet_counts(placed))
+        files = rows.groupBy("file_id").agg(*summary).select("file.*", "sheets")
+        return rows, stage(ledger.settle(stage(files) if self._has_sets else files, self.layouts))
 
     def _changes(self, rows: DataFrame, settled: DataFrame, stage: Stage) -> dict[str, Change]:
         processed = settled.where("outcome = 'processed'")
-        records = rows.where(IS_ACCEPTED).drop("market_id")
-        records = records.join(processed.select("file_id", "id_prefix", *FROM_DELIVERY), "file_id")
-        documents, orphans = assemble(records, self.markets, self.layouts, self.rules)
+        records = rows.where(IS_ACCEPTED)
+        documents, orphans = assemble(records, processed, self.markets, self.layouts, self.rules)
         if self.rules or (self.counts_deleted and any(own.merge_keys for own in self.layouts)):
             documents = {name: stage(built) for name, built in documents.items()}
             loads = _loads_of_documents(documents, processed)
@@ -142,14 +141,12 @@ class Loader:
         report = settled.where("is_new AND fault IS NULL").selectExpr(
             "file_id", "market_id", "channel", "date(landed_at) AS import_date", "inline(sheets)"
         )
-        bad_files = settled.where("outcome = 'rejected'")
         return {
             **self._replace_scopes(documents, loads, stage),
             "rejects": Change(reject_log(rows.where("is_new"))),
             **({} if orphans is None else {"orphans": Change(orphans)}),
-            "bad_files": Change(bad_files.select("file_id", "folder", "file_name", "reason")),
-            "report": Change(report.drop("sheet_id")),
-            **ledger_change(settled),
+            "report": Change(report),
+            "ledger": ledger_change(settled, some_may_wait=self._has_sets),
         }
 
     def _replace_scopes(
@@ -161,12 +158,11 @@ class Loader:
         displaced = stage(succession.displaced_lots(stored, loads, earlier))
         if self.counts_deleted:
             loads = succession.with_deleted_counts(loads, stored)
-        changes = {"loads": Change(loads)}
+        changes, lot = {"loads": Change(loads)}, ("delivery_id", "channel", *STAMPS)
         for name, built in documents.items():
             gone = displaced.where(f"collection_name = {literal(name)}")
-            lasting = built.join(gone, "delivery_id", "left_anti")
-            removed = gone.select("channel", *STAMPS, "delivery_id")
-            changes |= self.store.change(name, lasting, removed)
+            removed = gone.selectExpr(*lot)
+            changes |= self.store.change(name, lookup(built, removed, lot, "left_anti"), removed)
         return changes
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from feedmill.functions.sql import columns, is_in, literal, name, packed
 from feedmill.operators import nesting
-from feedmill.operators.deliveries import DELIVERY_ORDER
+from feedmill.operators.deliveries import DELIVERY_ORDER, single_deliveries
 from feedmill.operators.lookup import union_all
 from feedmill.operators.mapping import field_values
 from feedmill.operators.merging import merge_feeds
@@ -24,19 +24,25 @@ _RECORD_ORDER = ("sheet_rank", "row_no")
 
 def assemble(
     records: DataFrame,
+    processed: DataFrame,
     markets: DataFrame,
     layouts: Sequence[Layout],
     rules: Sequence[MarketRules] = (),
 ) -> tuple[Tables, DataFrame | None]:
     """The documents by collection, and the child records without a parent if there can be any.
 
-    `records` are accepted rows of `checked_rows` with `FROM_DELIVERY` and the `id_prefix`.
+    `records` are the accepted rows of `checked_rows`, with their market's stamps and `id_prefix`.
+    Those of a set count only if their file is among the `processed` ones.
     """
     placed = placed_sheets(layouts)
     built, orphans = [], []
     for layout in layouts:
         sheets = [sheet for sheet in placed if sheet.layout is layout]
-        typed = union_by_model([{p.sheet.model: _typed(records, p)} for p in sheets])
+        if layout.is_set:
+            delivered = records.join(processed.select("file_id", *DELIVERY_ORDER), "file_id")
+        else:
+            delivered = single_deliveries(records)
+        typed = union_by_model([{p.sheet.model: _typed(delivered, p)} for p in sheets])
         tables = run_rules(typed, markets, rules, partial(_combine, layout, sheets))
         orphans += [tables.pop(child) for child in _child_sheets(sheets) if child in tables]
         built.append(tables)
@@ -55,6 +61,11 @@ def _typed(records: DataFrame, placed: PlacedSheet) -> DataFrame:
     )
 
 
+def _fields(records: DataFrame) -> list[str]:
+    lineage = {"doc_id", "file_id", *FROM_DELIVERY, *_RECORD_ORDER}
+    return [column for column in records.columns if column not in lineage]
+
+
 def _child_sheets(sheets: Sequence[PlacedSheet]) -> dict[str, Sheet]:
     return {placed.sheet.model: placed.sheet for placed in sheets if placed.sheet.join}
 
@@ -75,19 +86,16 @@ def _combine(layout: Layout, sheets: Sequence[PlacedSheet], tables: Tables) -> T
 
 def _merge(rows: DataFrame, keys: Sequence[str], sheets: Sequence[PlacedSheet]) -> DataFrame:
     base_ranks = [placed.rank for placed in sheets if placed.feed_no == sheets[0].feed_no]
-    lineage = {"doc_id", "file_id", *FROM_DELIVERY, *_RECORD_ORDER}
-    fields = [column for column in rows.columns if column not in lineage]
     is_base = is_in("sheet_rank", base_ranks)
-    merged = merge_feeds(rows, ["delivery_id", *keys], _RECORD_ORDER, is_base, fields)
+    merged = merge_feeds(rows, ["delivery_id", *keys], _RECORD_ORDER, is_base, _fields(rows))
     return merged.select(*rows.columns)
 
 
 def _attach(parents: DataFrame, children: DataFrame, sheet: Sheet) -> tuple[DataFrame, DataFrame]:
-    join = sheet.join
+    join, targets = sheet.join, _fields(children)
     shared = [f"_join_{position}" for position in range(len(join.keys))]
     parents = parents.select("*", *columns(**dict(zip(shared, map(name, join.keys)))))
     children = children.select("*", *columns(**dict(zip(shared, map(name, join.keys.values())))))
-    targets = [field.target for field in sheet.fields]
     fields = [target for target in targets if target not in join.keys.values()]
     keys = ["delivery_id", *shared]
     sides = (parents, children, keys, _RECORD_ORDER)

@@ -41,50 +41,56 @@ def set_deliveries(files: DataFrame) -> DataFrame:
 
     A released file also gets `delivered_at` and `delivery_id`, from the last file of its set.
     """
-    numbered = _with_set_numbers(files)
-    per_feed = [*_LINE, "_set_no", "feed_no"]
-    arrival = packed(LANDING_ORDER)
-    held = numbered.groupBy(*per_feed).agg(
-        *columns(_held=f"max({arrival}).file_id", _last=f"max(IF(_completes, {arrival}, NULL))")
+    line, order = ", ".join(_LINE), ", ".join(LANDING_ORDER)
+    of_hour = f"PARTITION BY {line}, _hour, _set_no, feed_no ORDER BY {order}"
+    marked = _with_set_numbers(files).selectExpr(
+        "*", f"IF(lead(true) OVER ({of_hour}), file_id, NULL) AS _replaced_early"
     )
-    # This window has one row for each feed of a set.
-    last_of_set = f"max(_last) OVER (PARTITION BY {', '.join(_LINE)}, _set_no)"
-    sets = held.select(*per_feed, "_held", *columns(_last=last_of_set))
-    state = case([("file_id <> _held", "'replaced'"), ("_last IS NULL", "'waiting'")], "'released'")
-    return lookup(numbered, sets, per_feed).select(
-        *files.columns,
+    # A file that is replaced within its hour is a window of its own. So even a set that never
+    # completes brings together no more than one file per feed and hour.
+    of_set = f"PARTITION BY {line}, _set_no, _replaced_early"
+    judged = marked.select(
+        "*",
         *columns(
-            state=state,
-            delivered_at="IF(file_id = _held, _last.landed_at, NULL)",
-            delivery_id="IF(file_id = _held, _last.file_id, NULL)",
+            _replaced=f"""_replaced_early IS NOT NULL
+                OR lead(feed_no) OVER ({of_set} ORDER BY feed_no, {order}) <=> feed_no""",
+            _last=f"max(IF(_completes, {packed(LANDING_ORDER)}, NULL)) OVER ({of_set})",
         ),
     )
+    state = case([("_replaced", "'replaced'"), ("_last IS NULL", "'waiting'")], "'released'")
+    return judged.selectExpr(
+        *files.columns,
+        f"{state} AS state",
+        "IF(_replaced, NULL, _last.landed_at) AS delivered_at",
+        "IF(_replaced, NULL, _last.file_id) AS delivery_id",
+    )
 
 
 def _with_set_numbers(files: DataFrame) -> DataFrame:
     """Add `_set_no`, the number of sets completed before each file, and whether it `_completes`."""
-    file = packed([*LANDING_ORDER, *(c for c in files.columns if c not in LANDING_ORDER)])
-    hours = files.groupBy(*_LINE, "required_feeds", *columns(hour=hour_number("landed_at"))).agg(
-        *columns(files=f"sort_array(collect_list({file}))")
+    others = [column for column in files.columns if column not in (*LANDING_ORDER, *_LINE)]
+    hours = files.groupBy(*_LINE, *columns(_hour=hour_number("landed_at"))).agg(
+        *columns(files=f"array_sort(collect_list({packed([*LANDING_ORDER, *others])}))")
     )
-    summaries = hours.select(*_LINE, "required_feeds", "hour", *columns(feeds="files.feed_no"))
-    lines = summaries.groupBy(*_LINE, "required_feeds").agg(
-        *columns(hours=f"sort_array(collect_list({_summary_of_hour()}))")
+    hours = hours.selectExpr("*", "files[0].required_feeds AS required", "files.feed_no AS feeds")
+    lines = hours.groupBy(*_LINE, "required").agg(
+        *columns(hours=f"array_sort(collect_list({_summary_of_hour()}))")
     )
     starts = lines.select(
-        *_LINE, *columns(hour="hours.hour", start=_states("hours", _fresh("0L"), _after_hour()))
-    ).selectExpr(*_LINE, "inline(arrays_zip(hour, start))")
-    walked = hours.join(starts, [*_LINE, "hour"]).select(
-        "files", *columns(set_nos=_states("files.feed_no", "start", _after_file()) + ".set_no")
+        *_LINE, *columns(_hour="hours.hour", start=_states("hours", _fresh("0L"), _after_hour()))
+    ).selectExpr(*_LINE, "inline(arrays_zip(_hour, start))")
+    walked = hours.join(starts, [*_LINE, "_hour"]).select(
+        "*", *columns(set_nos=_states("feeds", "start", _after_file()) + ".set_no")
     )
     steps = """transform(files, (file, at) -> named_struct(
-        'file', file, '_set_no', set_nos[at], '_completes', set_nos[at + 1] > set_nos[at]))"""
-    return walked.selectExpr(f"inline({steps})").select("file.*", "_set_no", "_completes")
+        '_file', file, '_set_no', set_nos[at], '_completes', set_nos[at + 1] > set_nos[at]))"""
+    numbered = walked.selectExpr(*_LINE, "_hour", f"inline({steps})")
+    return numbered.selectExpr("* EXCEPT (_file)", "_file.*")
 
 
 def _fresh(set_no: Sql) -> Sql:
     """The state in which nothing is held, after `set_no` complete sets."""
-    return struct({"set_no": set_no, "lacking": "required_feeds"})
+    return struct({"set_no": set_no, "lacking": "required"})
 
 
 def _after_file() -> Sql:
@@ -103,7 +109,7 @@ def _summary_of_hour() -> Sql:
     ending = f"aggregate({rest}, {_fresh('1L')}, (state, step) -> {_after_file()})"
     return struct(
         {
-            "hour": "hour",
+            "hour": "_hour",
             "feeds": "array_distinct(feeds)",
             "endings": f"transform(array_distinct(feeds), feed -> {ending})",
         }

@@ -28,7 +28,8 @@ LEDGER_COLUMNS = (
     "archive_key",
 )
 
-_LISTING = (*SET_LISTING, "folder", "file_name", "is_new")
+# The columns that `settle` needs.
+FILE_COLUMNS = (*SET_LISTING, "primary_model", "folder", "file_name", "is_new", "fault")
 
 
 def unsettled(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
@@ -40,33 +41,25 @@ def unsettled(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
     return pending.selectExpr("*", "outcome IS NULL AS is_new").drop("outcome")
 
 
-def form_deliveries(pending: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The listing of the pending files, without their bytes, each with its delivery."""
-    set_models = [layout.primary_model for layout in layouts if layout.is_set]
-    in_sets, alone = split(pending, is_in("primary_model", set_models))
-    singles = single_deliveries(alone.select(*_LISTING))
-    return singles.unionByName(set_deliveries(in_sets.select(*_LISTING))) if set_models else singles
-
-
-def settle(deliveries: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add `outcome`, `reason` and `archive_key`, given one row per file with its `fault`.
+def settle(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add each file's delivery, `outcome`, `reason` and `archive_key`, given its own `fault`.
 
     A set succeeds or fails together.
     """
-    # A file outside any delivery is a window of its own, so that these do not pile up.
-    spoiled = "count(fault) OVER (PARTITION BY coalesce(delivery_id, file_id)) > 0"
-    reason = case(
-        [
-            ("market_id IS NULL", "'no market takes this file'"),
-            ("fault IS NOT NULL", "fault"),
-            (spoiled, "'another file of its set is bad'"),
-        ]
-    )
+    reason = "IF(market_id IS NULL, 'no market takes this file', fault)"
+    set_models = [layout.name for layout in layouts if layout.is_set]
+    in_sets, alone = split(files, is_in("primary_model", set_models))
+    explained = single_deliveries(alone).select("*", *columns(reason=reason))
+    if set_models:
+        # A file outside any delivery is a window of its own, so that these do not pile up.
+        spoiled = "count(fault) OVER (PARTITION BY coalesce(delivery_id, file_id)) > 0"
+        shared = f"coalesce(fault, IF({spoiled}, 'another file of its set is bad', NULL))"
+        sets = set_deliveries(in_sets).select("*", *columns(reason=shared))
+        explained = explained.unionByName(sets)
     is_held = "state <> 'released'"
     outcome = case([(is_held, "state"), ("reason IS NULL", "'processed'")], "'rejected'")
     moment = formatted("coalesce(delivered_at, landed_at)", "yyyyMMddHHmmssSSS")
     archive_key = f"IF({is_held}, NULL, concat(folder, {outcome}, '/', {moment}, '-', file_name))"
-    explained = deliveries.join(findings, "file_id", "left").select("*", *columns(reason=reason))
     return explained.select("*", *columns(outcome=outcome, archive_key=archive_key))
 
 

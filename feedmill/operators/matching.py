@@ -1,12 +1,21 @@
 """Decide what an arriving object is for: which job to launch, and which market takes the file."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from feedmill.functions import paths
 from feedmill.functions.json_text import parsed_object
-from feedmill.functions.sql import Sql, case, columns, evaluated_once, literal, packed, struct
+from feedmill.functions.sql import (
+    Sql,
+    array,
+    case,
+    columns,
+    evaluated_once,
+    literal,
+    packed,
+    struct,
+)
 from feedmill.operators.lookup import lookup
 
 # For each job, the regular expression that an object's key must contain. The last match wins.
@@ -16,7 +25,7 @@ ROUTING_RULES = {
 
 _MESSAGE = "Records: ARRAY<STRUCT<s3: STRUCT<object: STRUCT<key: STRING>>>>"
 
-# What a file learns from its market. The first two decide between several that take it.
+# What every file learns from its market. The first two decide between several that take it.
 _ROUTE = (
     "market_id",
     "feed_no",
@@ -70,27 +79,30 @@ def required_feeds() -> Sql:
     return "array_compact(transform(feeds, (feed, at) -> IF(feed.is_optional, NULL, at + 1)))"
 
 
-def match_files(files: DataFrame, markets: DataFrame) -> DataFrame:
-    """Add each file's `channel`, `match_status`, market, `feed_no` and reader settings.
+def match_files(files: DataFrame, markets: DataFrame, *further: str) -> DataFrame:
+    """Add each file's `channel`, `match_status`, `feed_no`, and its market's reader settings.
 
     Of the markets that own the file's folder, the lowest one whose feeds take its name wins. A
     lone feed takes the names that fully match its pattern; a feed of a set takes exactly its own.
-    Each file meets a single row with its folder's distinct patterns, so it is never copied.
+    Each file meets a single row with its folder's distinct patterns, so it is never copied, and
+    any `further` columns of its market come along without a second join.
     """
+    route = [*_ROUTE, *further]
     located = files.select("*", *columns(channel=paths.channel("folder")))
-    joined = lookup(located, _routes_by_folder(markets), ["channel", "folder"])
-    takes = "route.exact_name = file_name OR regexp_instr(file_name, route.name_regex) > 0"
-    chosen = joined.select("*", *columns(_route=f"get(filter(_routes, route -> {takes}), 0)"))
+    joined = lookup(located, _routes_by_folder(markets, route), ["channel", "folder"])
+    takes = "feed.exact_name = file_name OR regexp_instr(file_name, feed.name_regex) > 0"
+    winner = evaluated_once(f"get(filter(_feeds, feed -> {takes}), 0).route")
     status = case(
-        [("_route IS NOT NULL", "'matched'"), ("_routes IS NOT NULL", "'bad_name'")],
+        [("_route IS NOT NULL", "'matched'"), ("_feeds IS NOT NULL", "'bad_name'")],
         otherwise="'unknown_folder'",
     )
-    settings = {column: f"_route.{column}" for column in _ROUTE}
-    return chosen.select(*located.columns, *columns(**settings, match_status=status))
+    return joined.selectExpr("*", f"{winner} AS _route").selectExpr(
+        "* EXCEPT (_feeds, _route)", "_route.*", f"{status} AS match_status"
+    )
 
 
-def _routes_by_folder(markets: DataFrame) -> DataFrame:
-    places = ", ".join(
+def _routes_by_folder(markets: DataFrame, route: Sequence[str]) -> DataFrame:
+    places = array(
         struct({"channel": literal(channel), "folder": f"{channel}_folder"})
         for channel in paths.CHANNELS
     )
@@ -101,13 +113,13 @@ def _routes_by_folder(markets: DataFrame) -> DataFrame:
         "at + 1 AS feed_no",
         "IF(size(feeds) > 1, feed.file_pattern, NULL) AS exact_name",
         "IF(size(feeds) = 1, feed.file_pattern, NULL) AS name_pattern",
-        f"inline(array({places}))",
-    )
-    per_pattern = feeds.where("folder IS NOT NULL").groupBy(
-        "channel", "folder", "exact_name", "name_pattern"
+        f"inline({places})",
     )
-    winners = per_pattern.agg(*columns(winner=f"min({packed(_ROUTE)})")).select(
-        "*", "winner.*", *columns(name_regex=whole_name_regex("name_pattern"))
+    winners = (
+        feeds.where("folder IS NOT NULL")
+        .groupBy("channel", "folder", "exact_name", "name_pattern")
+        .agg(*columns(route=f"min_by({packed(route)}, {packed(route[:2])})"))
+        .select("*", *columns(name_regex=whole_name_regex("name_pattern")))
     )
-    routes = f"sort_array(collect_list({packed([*_ROUTE, 'exact_name', 'name_regex'])}))"
-    return winners.groupBy("channel", "folder").agg(*columns(_routes=routes))
+    candidates = f"array_sort(collect_list({packed(['route', 'exact_name', 'name_regex'])}))"
+    return winners.groupBy("channel", "folder").agg(*columns(_feeds=candidates))

@@ -76,9 +76,10 @@ def fill_from_children(
     keys: Sequence[str],
     order: Sequence[str],
     fields: Sequence[str],
+    policy: Policy = Policy.FIRST,
 ) -> DataFrame:
-    """Fill each null field from the first child that has it, and add the `filled_count`."""
-    merged = merge_records(keyed(children, keys), keys, order, dict.fromkeys(fields, Policy.FIRST))
+    """Fill each null field from the first, or last, child that has it; adds `filled_count`."""
+    merged = merge_records(keyed(children, keys), keys, order, dict.fromkeys(fields, policy))
     joined = lookup(parents, merged.select(*keys, *columns(_child=packed(fields))), keys)
     own = {field: name(field) if field in parents.columns else "NULL" for field in fields}
     values = {field: f"coalesce({own[field]}, _child.{name(field)})" for field in fields}

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from feedmill.functions import cells
-from feedmill.functions.sql import Sql, case, columns, literal
+from feedmill.functions.sql import Sql, array, case, columns, literal, struct
 from feedmill.operators.mapping import CellSource
 from feedmill.operators.reports import parse_counts
 from feedmill.operators.validation import first_failure, sender_message
@@ -64,7 +64,13 @@ def reject_log(checked: DataFrame) -> DataFrame:
     )
 
 
-def sheet_counts(checked: DataFrame, *kept: str) -> DataFrame:
-    """`total`, `passed` and `failed` for each file and sheet; `kept` columns describe the file."""
-    sheets = checked.groupBy("file_id", "sheet_id", "model", *kept)
-    return sheets.agg(*columns(**parse_counts("failure IS NULL", is_counted="is_record")))
+def sheet_counts(placed: Sequence[PlacedSheet]) -> Sql:
+    """An aggregate over one file's rows: `model`, `total`, `passed` and `failed` of each sheet."""
+
+    def report_of(sheet: PlacedSheet) -> Sql:
+        is_own = f"sheet_id = {sheet.sheet_id}"
+        counts = parse_counts("failure IS NULL", is_counted=f"{is_own} AND is_record")
+        report = struct({"model": literal(sheet.sheet.model), **counts})
+        return f"IF(bool_or({is_own}), {report}, NULL)"
+
+    return f"array_compact({array(map(report_of, placed))})"

@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import cells, paths
-from feedmill.functions.sql import Sql, array, columns, literal, packed, struct
+from feedmill.functions.dates import hour_number
+from feedmill.functions.sql import Sql, array, columns, evaluated_once, literal, packed, struct
 from feedmill.layouts import ALL_LAYOUTS
 from feedmill.loader import ledger_change, pending_files
 from feedmill.operators import ledger, records
+from feedmill.operators.deliveries import LANDING_ORDER
 from feedmill.operators.matching import match_files
-from feedmill.operators.reports import COUNTS
+from feedmill.operators.ordering import with_next_mark
+from feedmill.operators.reports import parse_counts
 from feedmill.plans.inputs import market_files
-from feedmill.sinks.folders import scratch
+from feedmill.sinks.folders import Stage, new_folder, scratch
 from feedmill.sinks.warehouse import Change, Warehouse
 from feedmill.sources.sheets import files_in_formats, read_sheets
 from feedmill.sources.tables import read_feed_files, read_table
 from feedmill.spec import Field, Format, PlacedSheet, Type, leaves, placed_sheets
 
+_FEED_SHEET = ("market_id", "channel", "sheet_id", "model")
+
 
 def feed_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record each feed file as processed, rejected, waiting or replaced, with its archive name.
@@ -26,11 +31,12 @@ def feed_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     feeds = read_feed_files(spark, data_dir).where(f"NOT {paths.is_import_folder('folder')}")
     pending = pending_files(warehouse, match_files(feeds, read_table(spark, data_dir, "markets")))
     if pending is not None:
-        faults = read_sheets(pending, ALL_LAYOUTS).select("file_id", "fault").distinct()
+        sheets = read_sheets(pending, ALL_LAYOUTS)
         with scratch(spark) as stage:
-            settled = stage(ledger.settle(ledger.form_deliveries(pending, ALL_LAYOUTS), faults))
+            opened = stage(sheets.select(*ledger.FILE_COLUMNS).distinct())
+            settled = stage(ledger.settle(opened, ALL_LAYOUTS))
             logs = Change(ledger.delivery_logs(settled))
-            warehouse.commit({**ledger_change(settled), "delivery_logs": logs})
+            warehouse.commit({"ledger": ledger_change(settled), "delivery_logs": logs})
     entries = warehouse.read("ledger")
     return entries.select("file_id", "market_id", "delivery_id", "outcome", "archive_key")
 
@@ -46,16 +52,14 @@ def load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Total, passed and failed records for each sheet of each usable file. Writes `report`."""
     checked = records.checked_rows(market_files(spark, data_dir), ALL_LAYOUTS)
     usable = checked.where("fault IS NULL").selectExpr("*", "date(landed_at) AS import_date")
-    of_file = ("market_id", "channel", "import_date")
-    report = records.sheet_counts(usable, *of_file).select("file_id", "model", *of_file, *COUNTS)
+    sheets = usable.groupBy("file_id", "model", "market_id", "channel", "import_date")
+    report = sheets.agg(*columns(**parse_counts("failure IS NULL", is_counted="is_record")))
     return Warehouse(spark, out_dir).publish(report=report).read("report")
 
 
 def feed_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the delimited files and worksheets that are unreadable, absent, empty or too narrow."""
-    tabular = [Format.DELIMITED, Format.WORKBOOK]
-    files = files_in_formats(market_files(spark, data_dir), ALL_LAYOUTS, tabular)
-    return read_sheets(files, ALL_LAYOUTS).selectExpr(
+    return _headed_sheets(spark, data_dir).selectExpr(
         "file_id",
         "sheet_no",
         "required_width",
@@ -65,6 +69,48 @@ def feed_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sheets whose header differs from that of the same feed's previous file.
+
+    Cells are mapped by position, so a moved column would load into the wrong field unnoticed.
+    """
+    sheets = _headed_sheets(spark, data_dir).selectExpr(
+        *_FEED_SHEET, *LANDING_ORDER, f"{evaluated_once('header')} AS value"
+    )
+    changed = _with_previous(sheets.where("value IS NOT NULL")).where("value <> previous_value")
+    shown = columns(header="to_json(value)", previous_header="to_json(previous_value)")
+    return changed.select("file_id", "model", "market_id", "previous_file_id", *shown)
+
+
+def delivery_volume_check(spark: SparkSession, data_dir: str, least_percent: int = 50) -> DataFrame:
+    """Find the sheets with far fewer accepted records than the same feed's previous file.
+
+    A load replaces its whole scope, so a file that was cut short would delete the difference.
+    """
+    checked = records.checked_rows(market_files(spark, data_dir), ALL_LAYOUTS)
+    sheets = checked.where(records.IS_ACCEPTED).groupBy(*_FEED_SHEET, *LANDING_ORDER)
+    compared = _with_previous(sheets.agg(*columns(value="count(*)")))
+    shrunk = compared.where(f"value * 100 < previous_value * {literal(least_percent)}")
+    shown = columns(passed="value", previous_passed="previous_value")
+    return shrunk.select("file_id", "model", "market_id", "previous_file_id", *shown)
+
+
+def _headed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    headed = [Format.DELIMITED, Format.WORKBOOK]
+    files = files_in_formats(market_files(spark, data_dir), ALL_LAYOUTS, headed)
+    return read_sheets(files, ALL_LAYOUTS)
+
+
+def _with_previous(sheets: DataFrame) -> DataFrame:
+    """Each sheet's `value` next to that of its forerunner; a feed's first file has no row."""
+    opened_once = Stage(new_folder(sheets.sparkSession))(sheets)
+    arrival, hour = packed([*LANDING_ORDER, "value"]), hour_number("landed_at")
+    followed = with_next_mark(opened_once, _FEED_SHEET, arrival, hour, "true", into="next")
+    return followed.where("next IS NOT NULL").selectExpr(
+        *_FEED_SHEET, "next.*", "file_id AS previous_file_id", "value AS previous_value"
+    )
+
+
 def cast_loss_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the values of accepted records that casting to an integer silently loses or cuts.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import cells, paths
 from feedmill.functions.sql import array, case, columns, is_in, literal, packed
-from feedmill.layouts import FEED_ORDER, PERSON_DETAILS, PERSON_KEY
+from feedmill.layouts import ALL_LAYOUTS, FEED_ORDER, PERSON_DETAILS, PERSON_KEY
 from feedmill.operators import scopes
 from feedmill.operators.lookup import lookup
 from feedmill.operators.mapping import map_fields
@@ -34,6 +34,34 @@ def count_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.drop("collection_name")
 
 
+def lifecycle_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which market's loads would replace each stored document.
+
+    An `unclaimed` document stays for ever, and a `contested` one is deleted by several markets.
+    """
+    filled = case(
+        (f"primary_model = {literal(layout.name)}", literal(layout.collections))
+        for layout in ALL_LAYOUTS
+    )
+    markets = scopes.with_scope_keys(read_table(spark, data_dir, "markets"))
+    stored = read_table(spark, data_dir, "stored_docs")
+    lot = ["collection_name", *scopes.STAMPS]
+    claimed = scopes.claims(
+        stored.select(*lot),
+        markets.selectExpr("*", f"explode({filled}) AS collection_name"),
+        ["collection_name"],
+        lowest={"market_id": "market_id"},
+        highest={"last_market": "market_id"},
+    )
+    status = case(
+        [("market_id IS NULL", "'unclaimed'"), ("market_id < last_market", "'contested'")],
+        otherwise="'owned'",
+    )
+    return lookup(stored, claimed, lot).select(
+        "stored_id", "channel", "collection_name", "market_id", *columns(status=status)
+    )
+
+
 def find_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored dealers that some dealer row names by id, city and first service."""
     wanted = map_fields(
@@ -62,12 +90,12 @@ def find_first(spark: SparkSession, data_dir: str, condition: str = "age >= 65")
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which persons each market's delivery would add, remove or change in the store."""
     incoming = persons(spark, data_dir)
-    new = last_per_key(incoming, PERSON_KEY, FEED_ORDER).select(
+    markets = loading_markets(spark, data_dir, incoming)
+    latest = last_per_key(incoming, PERSON_KEY, FEED_ORDER)
+    new = latest.join(read_table(spark, data_dir, "markets"), "market_id", "left_semi").select(
         *PERSON_KEY, "row_id", *columns(new=packed(PERSON_DETAILS))
     )
-    old = _live_persons_by_market(
-        stored_persons(spark, data_dir), loading_markets(spark, data_dir, incoming)
-    )
+    old = _live_persons_by_market(stored_persons(spark, data_dir), markets)
     differing = array(f"IF(old.{f} <=> new.{f}, NULL, {literal(f)})" for f in PERSON_DETAILS)
     change = case([("old IS NULL", "'added'"), ("new IS NULL", "'removed'")], "'changed'")
     compared = new.join(old, list(PERSON_KEY), "full").where("NOT old <=> new")

@@ -7,11 +7,14 @@ from feedmill.functions.cells import joined
 from feedmill.functions.sql import Sql, case, columns, literal
 from feedmill.layouts import DEALER
 from feedmill.operators.deliveries import SET_LISTING, set_deliveries
+from feedmill.operators.lookup import union_all
 from feedmill.operators.matching import required_feeds, route_objects, with_object_key
 from feedmill.plans.inputs import file_listing
 from feedmill.sinks.warehouse import Warehouse, whole
 from feedmill.sources.tables import read_table
 
+_KEY_OF_FILE = "concat(folder, file_name)"
+
 
 def dispatch_notifications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -36,6 +39,27 @@ def dispatch_notifications(
     return written.read("dispatch").drop("received_at", "unusable_json", "outcome")
 
 
+def feed_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the landed files themselves, to launch their jobs again when messages were lost."""
+    files = read_table(spark, data_dir, "feed_files")
+    return route_objects(files.selectExpr("file_id", f"{_KEY_OF_FILE} AS object_key"))
+
+
+def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare messages with landed files by object key; an `unannounced` file launched no job."""
+    messages = with_object_key(read_table(spark, data_dir, "notifications"))
+    announced = messages.where("object_key IS NOT NULL").select("object_key", "notice_id")
+    files = read_table(spark, data_dir, "feed_files")
+    landed = files.selectExpr(f"{_KEY_OF_FILE} AS object_key", "file_id")
+    counts = union_all([announced.distinct(), landed]).groupBy("object_key")
+    status = case(
+        [("files > messages", "'unannounced'"), ("files < messages", "'not_landed'")], "'balanced'"
+    )
+    return counts.agg(*columns(messages="count(notice_id)", files="count(file_id)")).select(
+        "*", *columns(status=status)
+    )
+
+
 def feed_match_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every landed file to the market and feed that take it, or say why none does."""
     return file_listing(spark, data_dir).select(
@@ -58,7 +82,7 @@ def feed_name_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_set_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each multi-file market and channel: its complete sets, and what is held and lacking."""
-    is_dealer = f"primary_model = {literal(DEALER.primary_model)}"
+    is_dealer = f"primary_model = {literal(DEALER.name)}"
     files = set_deliveries(file_listing(spark, data_dir).where(is_dealer).select(*SET_LISTING))
     progress = files.groupBy("market_id", "channel").agg(
         *columns(

@@ -57,7 +57,7 @@ def build_person_documents(
     distinct = tables["occupation"].groupBy(*PERSON_KEY, "occupation")
     occupations = distinct.agg(*columns(row_id="min(row_id)"))
     sized = nesting.fill_from_children(
-        tables["person"], tables["dependent"], PERSON_KEY, ["row_id"], ["members"]
+        tables["person"], tables["dependent"], PERSON_KEY, ["row_id"], ["members"], Policy.LAST
     )
     people = nesting.attach_list(
         sized, occupations, PERSON_KEY, ["row_id"], element="occupation", path="occupations"

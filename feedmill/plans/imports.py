@@ -30,14 +30,14 @@ _MAPPING_DOCUMENT = ("routing_id", "brand", "locale", "lang")
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of each import folder from all rows of all its files."""
-    cell = "get(cells, int(array_position(header, column_name)) - 1)"
+    cell = "IF(row_no > 0, get(cells, int(array_position(header, column_name)) - 1), NULL)"
     values = _import_rows(spark, data_dir).selectExpr(
         "*", "explode(array_distinct(header)) AS column_name"
     )
     return infer_types(
         values.select("folder", "column_name", "row_no", *columns(cell=cell)),
         ["folder", "column_name"],
-        file_count="count_if(coalesce(row_no, 1) = 1)",
+        file_count="count_if(row_no = 0)",
     )
 
 
@@ -49,7 +49,7 @@ def load_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None = No
     source = cell_source(*placed_sheets([_IMPORT]))
     values = field_values(_ITEM_FIELDS, source)
     values["in_stock"] = cells.boolean(source.cell(Field("in_stock")), ["true"], ["false"])
-    rows = _import_rows(spark, data_dir).where("row_no IS NOT NULL OR fault IS NOT NULL")
+    rows = _import_rows(spark, data_dir).where("row_no > 0 OR fault IS NOT NULL")
     order = ("landed_at", "file_id", "row_no")
     raw = f"IF({values['item_id']} IS NULL, cells, NULL)"
     warehouse = Warehouse(spark, out_dir)
@@ -105,6 +105,6 @@ def load_mapping_tables(
 def _import_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import files are plain CSV in UTF-8, so they list no encodings and never leave the JVM."""
     files = read_table(spark, data_dir, "feed_files").where(paths.is_import_folder("folder"))
-    settings = {"primary_model": _IMPORT.primary_model, "field_sep": ",", "quote_mark": '"'}
+    settings = {"primary_model": _IMPORT.name, "field_sep": ",", "quote_mark": '"'}
     constants = columns(**{setting: literal(value) for setting, value in settings.items()})
     return read_rows(files.select("*", *constants), [_IMPORT])

@@ -19,7 +19,7 @@ from feedmill.spec import AnyField, Layout
 def market_files(spark: SparkSession, data_dir: str, *only: Layout) -> DataFrame:
     """The landed files that have a market, ready to be opened; of `only` these layouts if given."""
     files = match_files(read_feed_files(spark, data_dir), read_table(spark, data_dir, "markets"))
-    models = [layout.primary_model for layout in only]
+    models = [layout.name for layout in only]
     return files.where(is_in("primary_model", models) if only else "market_id IS NOT NULL")
 
 

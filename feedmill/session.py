@@ -7,6 +7,9 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of a column operation costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than Spark keeps by default, and every batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

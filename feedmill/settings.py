@@ -1,0 +1,374 @@
+"""Read and check the configuration files of markets.
+
+A configuration folder has `markets/*.json`, each with a list of `configurations`, and the parser
+files that these name. A parser file is looked up in `parsers/<brand>/<country>/`, then in
+`parsers/<brand>/`, then in `parsers/`. The README describes the keys.
+"""
+
+import json
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from pathlib import Path
+
+from feedmill.functions.cells import DEFAULT_JOINER
+from feedmill.sinks.store import ENVELOPE
+from feedmill.spec import (
+    AnyField,
+    Attach,
+    Feed,
+    Field,
+    Format,
+    GroupList,
+    Join,
+    Layout,
+    Nested,
+    Sheet,
+    Span,
+    Type,
+    ZippedList,
+    leaves,
+)
+
+# The values of `parserType`.
+_FORMATS = {
+    "csv": Format.DELIMITED,
+    "txt": Format.DELIMITED,
+    "fixed": Format.FIXED_WIDTH,
+    "xlsx": Format.WORKBOOK,
+    "xml": Format.XML,
+    "xmlpath": Format.XML,
+}
+
+# The values of `valueType`.
+_TYPES = {member.name.lower(): member for member in Type}
+
+# The strptime directives that a date pattern may use, with Spark's letters for each.
+_DATE_LETTERS = {
+    "%Y": "yyyy",
+    "%m": "MM",
+    "%b": "MMM",
+    "%B": "MMMM",
+    "%d": "dd",
+    "%H": "HH",
+    "%I": "hh",
+    "%p": "a",
+    "%M": "mm",
+    "%S": "ss",
+    "%f": "SSSSSS",
+}
+
+_XML_NAME = r"[^\W\d][\w-]*"
+_RECORD_PATH = re.compile(rf"{_XML_NAME}(\.{_XML_NAME})*")
+_CELL_PATH = re.compile(rf"(\^(?P<ancestor>{_XML_NAME})\.)?({_XML_NAME}\.)*(@?{_XML_NAME}|#)")
+_RESERVED = {*ENVELOPE, "collection_name", "sheet_rank"}
+
+
+class SettingsError(ValueError):
+    """Faulty settings. `faults` says for each where it is and what is wrong."""
+
+    def __init__(self, faults: Sequence[str]):
+        super().__init__("\n".join(faults))
+        self.faults = list(faults)
+
+
+@dataclass(frozen=True)
+class ConfiguredMarket:
+    """A market's layout, and its columns of the `markets` table other than `market_id`.
+
+    `position` ranks the markets of one file: the first that takes a landed file gets it.
+    """
+
+    layout: Layout
+    columns: dict[str, object]
+    position: int
+
+
+def read_settings(config_dir: str | Path) -> list[ConfiguredMarket]:
+    """All configured markets. Raises `SettingsError` with the first fault of each faulty one."""
+    root = Path(config_dir)
+    markets, faults = [], []
+    for path in sorted(root.glob("markets/*.json")):
+        configurations = []
+        with _collected(faults), _place(path.name):
+            configurations = list(json.loads(path.read_text("utf-8"))["configurations"])
+        for position, settings in enumerate(configurations):
+            variant = f"{path.stem}[{position}]"
+            with _collected(faults), _place(variant):
+                layout = _layout(settings, root / "parsers", variant)
+                markets.append(ConfiguredMarket(layout, _market_columns(settings, layout), position))
+    if faults or not markets:
+        raise SettingsError(faults or [f"{root}: no market is configured"])
+    return markets
+
+
+@contextmanager
+def _place(where: str) -> Iterator[None]:
+    """Report whatever is wrong inside the block as a fault at `where`."""
+    try:
+        yield
+    except KeyError as error:
+        raise SettingsError([f"{where}: {error} is missing"]) from error
+    except (AttributeError, TypeError, ValueError) as error:
+        raise SettingsError([f"{where}: {error}"]) from error
+
+
+@contextmanager
+def _collected(faults: list[str]) -> Iterator[None]:
+    try:
+        yield
+    except SettingsError as error:
+        faults += error.faults
+
+
+def _require(condition: object, fault: str) -> None:
+    if not condition:
+        raise ValueError(fault)
+
+
+def _choice(settings: dict, key: str, choices: dict, default: str | None = None) -> object:
+    value = settings.get(key, default)
+    _require(value in choices, f"{key} must be one of {', '.join(choices)}")
+    return choices[value]
+
+
+def _flag(value: object) -> bool:
+    _require(str(value).lower() in ("true", "false"), f"{value!r} is neither true nor false")
+    return str(value).lower() == "true"
+
+
+def _model_name(qualified: str) -> str:
+    """The last part of a dotted type name, in lower case. It also names the collection's folder."""
+    name = qualified.rpartition(".")[2].lower()
+    _require(re.fullmatch(r"[a-z]\w*", name, re.ASCII), f"{qualified!r} cannot name a model")
+    return name
+
+
+def _column_name(target: str) -> str:
+    """A feed's own `country`, say, is kept beside the market's stamp as `source_country`."""
+    _require(re.fullmatch(r"[^\W\d_]\w*", target), f"{target!r} cannot name a field")
+    return f"source_{target}" if target.lower() in _RESERVED else target
+
+
+def _market_columns(settings: dict, layout: Layout) -> dict[str, object]:
+    live_folder, _, dark_folder = settings["feedPathPrefix"].partition(",")
+    lifecycles = {_lifecycle(entry) for entry in settings.get("lifecycles") or [{}]}
+    _require(len(lifecycles) == 1, "all lifecycles of a market must have the same query")
+    ((lifecycle_owner, lifecycle_join),) = lifecycles
+    return {
+        "brand": settings["brands"][0],
+        "country": settings["country"],
+        "live_folder": live_folder,
+        "dark_folder": dark_folder or None,
+        "primary_model": layout.name,
+        "feeds": [
+            {"file_pattern": feed["filePattern"], "is_optional": _flag(feed.get("isOptional", False))}
+            for feed in settings["requiredFeeds"]
+        ],
+        "brands": settings["brands"],
+        "owner_name": settings["owner"],
+        "lang": settings.get("language") or None,
+        "multilanguage": _flag(settings.get("multilanguage", False)),
+        "extra_prefix": settings.get("prefix"),
+        "lifecycle_owner": lifecycle_owner,
+        "lifecycle_join": lifecycle_join,
+    }
+
+
+def _lifecycle(settings: dict) -> tuple[str | None, str | None]:
+    query = json.loads(settings.get("query", "{}"))
+    owner = query.pop("owner", None)
+    _require(not query and isinstance(owner, str | None), "a lifecycle query can only name an owner")
+    predicate = settings.get("predicate", "and").lower()
+    _require(predicate in ("and", "or"), "predicate must be one of and, or")
+    return owner, predicate if owner else None
+
+
+def _layout(settings: dict, parsers: Path, variant: str) -> Layout:
+    brands = settings["brands"]
+    _require(brands and isinstance(brands, list), "brands must list at least one brand")
+    folders = [parsers / brands[0] / settings["country"], parsers / brands[0], parsers]
+    feeds = tuple(_feed(feed, folders) for feed in settings["requiredFeeds"])
+    merge_keys = {
+        _model_name(model): tuple(map(_column_name, keys))
+        for model, keys in settings.get("mergeKeys", {}).items()
+        if keys
+    }
+    derived = {_model_name(model): dict(sql) for model, sql in settings.get("derived", {}).items()}
+    layout = Layout(_model_name(settings["name"]), feeds, merge_keys, derived, variant)
+    for model in (layout.primary_model, *merge_keys, *derived):
+        _require(model in layout.collections, f"no feed delivers the model {model}")
+    for model, keys in merge_keys.items():
+        for key in keys:
+            _scalar_of(layout, model, key)
+    typed = (replace(f, sheets=tuple(_with_key_types(s, layout) for s in f.sheets)) for f in feeds)
+    return replace(layout, feeds=tuple(typed))
+
+
+def _scalar_of(layout: Layout, model: str, target: str) -> Field:
+    fields = (field for sheet in layout.sheets if sheet.model == model for field in sheet.fields)
+    found = next((f for f in fields if isinstance(f, Field) and f.target == target), None)
+    _require(found, f"the model {model} has no field {target}")
+    return found
+
+
+def _with_key_types(sheet: Sheet, layout: Layout) -> Sheet:
+    """A child's keys are cast to the types of its parent's fields."""
+    if not sheet.join:
+        return sheet
+    keys = sheet.join.keys.items()
+    types = {own: _scalar_of(layout, sheet.join.parent, parents).type for parents, own in keys}
+    fields = (replace(f, type=types[f.target]) if f.target in types else f for f in sheet.fields)
+    return replace(sheet, fields=tuple(fields))
+
+
+def _feed(settings: dict, folders: Sequence[Path]) -> Feed:
+    sheets, readers = [], []
+    for entry in settings["parserConfigurations"]:
+        name = entry["config"]
+        with _place(name):
+            path = next((folder / name for folder in folders if (folder / name).is_file()), None)
+            _require(path, "no such parser file")
+            parser = json.loads(path.read_text("utf-8"))
+            file_format = _choice(parser, "parserType", _FORMATS)
+            marks = {"field_sep": parser.get("separator"), "quote_mark": parser.get("quoteMark")}
+            marks = {setting: mark for setting, mark in marks.items() if mark}
+            _require({*map(len, marks.values())} <= {1}, "separator and quoteMark take one character")
+            readers.append((file_format, marks))
+            for position, sheet in enumerate(parser["sheets"]):
+                with _place(f"sheet {position}"):
+                    sheets.append(_sheet(sheet, _model_name(entry["type"]), file_format))
+    _require(sheets, "a feed needs at least one sheet")
+    _require(all(r == readers[0] for r in readers), "the parsers of a feed must read it alike")
+    file_format, reader = readers[0]
+    if encodings := settings.get("encoding"):
+        reader = reader | {"encodings": [name.strip() for name in encodings.split(",")]}
+    return Feed(file_format, tuple(sheets), reader)
+
+
+def _sheet(settings: dict, model: str, file_format: Format) -> Sheet:
+    priority = settings.get("priority")
+    sheet = Sheet(model, (), priority=None if priority is None else int(priority))
+    if file_format is Format.WORKBOOK:
+        sheet = replace(sheet, tab=_position(settings["index"]))
+    elif file_format is Format.XML:
+        # Every step follows all its repeats, so a wildcard between steps adds nothing.
+        path = re.sub(r"\.?\*", "", settings["index"])
+        _require(_RECORD_PATH.fullmatch(path), f"{path!r} is no dotted path of elements")
+        sheet = replace(sheet, path=path)
+    fields = _fields(settings["fields"], file_format, sheet.path)
+    path = settings.get("join", {}).get("targetListPath") or ""
+    if not path:
+        fields = tuple(replace(field, target=_column_name(field.target)) for field in fields)
+    if "join" not in settings:
+        return replace(sheet, fields=fields)
+    keys = _fields(settings["join"]["joinBy"], file_format, sheet.path)
+    own_keys = tuple(replace(key, target=f"parent_{key.target}") for key in keys)
+    choices = {kind.value: kind for kind in Attach if kind is not Attach.FILL}
+    first_step, dot, rest = path.partition(".")
+    join = Join(
+        parent=model,
+        keys={_column_name(key.target): own.target for key, own in zip(keys, own_keys)},
+        attach=_choice(settings["join"], "attach", choices, "list") if path else Attach.FILL,
+        path=_column_name(first_step) + dot + rest if path else "",
+    )
+    child_model = f"{model}.{path or 'fill'}({', '.join(join.keys)})"
+    return replace(sheet, model=child_model, fields=own_keys + fields, join=join)
+
+
+def _fields(entries: Iterable[dict], file_format: Format, path: str) -> tuple[AnyField, ...]:
+    fields = []
+    for entry in entries:
+        target = entry["target"]
+        with _place(f"field {target}"):
+            fields.append(_field(entry, file_format, path))
+    _require(fields, "there are no fields")
+    ((target, count),) = Counter(field.target.lower() for field in fields).most_common(1)
+    _require(count == 1, f"the target {target} comes twice")
+    return tuple(fields)
+
+
+def _field(settings: dict, file_format: Format, path: str) -> AnyField:
+    target, kind = settings["target"], settings.get("type")
+    _require(kind in (None, "object", "list"), "type must be one of object, list")
+    if kind == "object":
+        return Nested(target, _fields(settings["fields"], file_format, path))
+    if kind == "list" and settings.get("data_type") == "jsonarray":
+        groups = tuple(_fields(group, file_format, path) for group in settings["fields"])
+        shapes = {tuple(field.target for field in group) for group in groups}
+        _require(len(shapes) == 1, "all groups must have the same targets")
+        return GroupList(target, groups)
+    if kind == "list" and "fields" in settings:
+        zipped = ZippedList(target, _fields(settings["fields"], file_format, path))
+        _require(not _holds_list(zipped.fields), "the elements of a list cannot hold lists")
+        _require(not all(leaf.constant for leaf in leaves(zipped.fields)), "no field reads a cell")
+        return zipped
+    return _leaf(settings, file_format, path)
+
+
+def _holds_list(fields: Iterable[AnyField]) -> bool:
+    return any(
+        _holds_list(f.fields) if isinstance(f, Nested) else not isinstance(f, Field) or f.is_list
+        for f in fields
+    )
+
+
+def _leaf(settings: dict, file_format: Format, path: str) -> Field:
+    source, checks = settings["source"], settings.get("validations", {})
+    cleaning, marks = settings.get("processing", {}), settings.get("separators", {})
+    constant, default = (source.get(key) for key in ("value", "defaultValue"))
+    constant = "" if constant is None else str(constant)
+    return Field(
+        settings["target"],
+        _choice(settings, "valueType", _TYPES, "text"),
+        source=None if constant else _source(source, file_format, path),
+        constant=constant,
+        default="" if default is None else str(default),
+        mandatory=_flag(checks.get("mandatory", False)),
+        min_length=_position(checks["length"]) if "length" in checks else None,
+        pattern=checks.get("regex", ""),
+        prefix=cleaning.get("removePrefix", ""),
+        suffix=cleaning.get("removeSuffix", ""),
+        separator=marks.get("list", ""),
+        token=int(marks["onlyItem"]) if "onlyItem" in marks else None,
+        joiner=marks.get("list") or DEFAULT_JOINER,
+        decimal=marks.get("decimal", ""),
+        grouping=marks.get("group", ""),
+        date_pattern=_date_pattern(marks.get("pattern", "")),
+        raw=settings.get("data_type") == "json",
+        is_list=settings.get("type") == "list",
+        distinct=not _flag(settings.get("validation", {}).get("isAllowDuplicates", True)),
+    )
+
+
+def _source(settings: dict, file_format: Format, record_path: str) -> int | str | Span:
+    if file_format is Format.XML:
+        found = _CELL_PATH.fullmatch(str(settings["index"]))
+        _require(found, f"{settings['index']!r} is no dotted path")
+        _require(found["ancestor"] in (None, *record_path.split(".")), "no such ancestor")
+        return found[0]
+    if file_format is Format.FIXED_WIDTH:
+        return Span(_position(settings["index"]), _position(settings["length"]))
+    return str(settings["header"]) if "header" in settings else _position(settings["index"])
+
+
+def _position(value: object) -> int:
+    _require(re.fullmatch("[0-9]{1,9}", str(value)), f"{value!r} is no number from 0")
+    return int(value)
+
+
+def _date_pattern(pattern: str) -> str:
+    """A Spark datetime pattern as it is, and a strptime pattern in Spark's letters."""
+    is_run_together = re.search("%.%", pattern)
+
+    def translated(piece: re.Match) -> str:
+        if not piece[0].startswith("%"):
+            return f"'{piece[0]}'"
+        _require(piece[0] in _DATE_LETTERS, f"the date directive {piece[0]} is not supported")
+        letters = _DATE_LETTERS[piece[0]]
+        # A single letter also takes numbers without a leading zero.
+        return letters[0] if len(letters) == 2 and not is_run_together else letters
+
+    return re.sub("%.?|[A-Za-z]+", translated, pattern) if "%" in pattern else pattern

@@ -13,12 +13,12 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.functions.sql import name
-from feedmill.operators.lookup import lookup
+from feedmill.operators.lookup import lookup, union_all
 from feedmill.sinks.folders import FileSystem, concurrently, new_folder
+from feedmill.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,8 @@ class Warehouse:
 
     def commit(self, changes: Mapping[str, Change], batch: tuple[str, int] | None = None) -> None:
         """Write all changes, then make them current in one step, along with a stream's `batch`."""
-        writes = [partial(self._write, table, change) for table, change in changes.items()]
+        touched = self._touched_files(changes)
+        writes = [partial(self._write, table, change, touched) for table, change in changes.items()]
         written = dict(zip(changes, concurrently(self.spark, writes)))
         state = {
             "version": self.version + 1,
@@ -93,13 +94,12 @@ class Warehouse:
         self.files.create(f"{self.root}/_commits/{state['version']:012}.json", json.dumps(state))
         self._state = state
 
-    def _write(self, table: str, change: Change) -> dict:
+    def _write(self, table: str, change: Change, touched: set[str]) -> dict:
         entry = None if change.replace else self._state["tables"].get(table)
         untouched, rows = [], change.initial
         if entry:
-            touched = self._files_holding(table, change.remove)
             untouched = [file for file in entry["files"] if file not in touched]
-            rows = self._rows(table, sorted(touched))
+            rows = self._rows(table, [file for file in entry["files"] if file in touched])
         if rows is not None and change.remove is not None:
             rows = lookup(rows, change.remove, change.remove.columns, "left_anti")
         if change.add is not None:
@@ -113,14 +113,17 @@ class Warehouse:
             "files": untouched + sorted(map(_within_table, added)),
         }
 
-    def _files_holding(self, table: str, keys: DataFrame | None) -> set[str]:
-        """Which of the table's files hold one of `keys`; at most those that the commit lists."""
-        files = self._state["tables"][table]["files"]
-        if keys is None or not files:
-            return set()
-        rows = self._scan(table, files).selectExpr("*", "_metadata.file_path AS _file")
-        hits = lookup(rows, keys, keys.columns, "left_semi").select("_file").distinct()
-        return {_within_table(uri) for (uri,) in hits.collect()}
+    def _touched_files(self, changes: Mapping[str, Change]) -> set[str]:
+        """The files that hold a row to remove: at most those that the last commit lists."""
+        hits = []
+        for table, change in changes.items():
+            files = self._state["tables"].get(table, {}).get("files")
+            if files and change.remove is not None:
+                rows = self._scan(table, files).selectExpr("*", "_metadata.file_path AS _file")
+                matched = lookup(rows, change.remove, change.remove.columns, "left_semi")
+                hits.append(matched.select("_file"))
+        found = union_all(hits).distinct().collect() if hits else []
+        return {_within_table(uri) for (uri,) in found}
 
     def _rows(self, table: str, files: Sequence[str]) -> DataFrame:
         fields = self._state["tables"][table]["schema"]["fields"]
@@ -128,9 +131,9 @@ class Warehouse:
 
     def _scan(self, table: str, files: Sequence[str]) -> DataFrame:
         entry = self._state["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
         if not files:
-            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+            return no_rows(self.spark, json.dumps(entry["schema"]))
+        schema = StructType.fromJson(entry["schema"])
         folder = f"{self.root}/{table}"
         paths = [f"{folder}/{file}" for file in files]
         return self.spark.read.load(paths, entry["format"], schema, basePath=folder)

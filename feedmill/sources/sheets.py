@@ -18,7 +18,9 @@ from feedmill.sources import binary, text
 from feedmill.spec import Format, Layout, PlacedSheet, leaves, placed_sheets
 
 _TEXT_FORMATS = (Format.DELIMITED, Format.FIXED_WIDTH)
-_FAULTS = {
+
+# Why a file of each format may be unreadable.
+DAMAGE = {
     Format.DELIMITED: "no encoding fits, or the text ends inside quotes",
     Format.FIXED_WIDTH: "no encoding fits",
     Format.WORKBOOK: "not a well-formed workbook",
@@ -35,57 +37,43 @@ def read_sheets(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     * `fault`: why the whole file must be set aside, or null.
     """
     placed = placed_sheets(layouts)
-    passed = [column for column in files.columns if column != "payload"]
-    sheets = _open_files(files, placed).select(
-        *passed,
-        "feed.format",
-        "dialect",
-        "grids",
-        *columns(fault=_fault(), sheet="explode_outer(feed.sheets)"),
+    sheets = _open_files(files, placed).selectExpr(
+        "*", f"{_fault(placed)} AS fault", "inline_outer(feed.sheets)"
     )
-    grid = "get(grids, sheet.slot)"
-    header = f"IF({grid} IS NULL, NULL, coalesce({_cut(f'get({grid}, 0)', placed)}, array()))"
-    measured = sheets.select(
-        *passed,
-        "format",
-        "dialect",
-        "fault",
-        "sheet.*",
-        *columns(
-            readable="grids IS NOT NULL",
-            header=header,
-            data_rows=f"IF({grid} IS NULL, NULL, greatest(size({grid}) - 1, 0L))",
-            body=f"slice({grid}, 2, size({grid}))",
-        ),
+    grid = "get(grids, slot)"
+    header = f"coalesce({_cut(f'get({grid}, 0)', placed)}, array())"
+    measured = sheets.selectExpr(
+        "*",
+        f"{grid} AS grid",
+        f"IF({grid} IS NULL, NULL, {header}) AS header",
+        f"IF({grid} IS NULL, NULL, greatest(size({grid}) - 1, 0L)) AS data_rows",
     )
-    has_header = is_in("format", [Format.DELIMITED, Format.WORKBOOK])
+    has_header = is_in("feed.format", [Format.DELIMITED, Format.WORKBOOK])
     shape = case(
         [
-            ("NOT readable", "'unreadable'"),
+            ("grids IS NULL", "'unreadable'"),
             ("data_rows IS NULL", "'absent'"),
             ("data_rows = 0", "'empty'"),
             (f"{has_header} AND size(header) < required_width", "'narrow'"),
         ],
         otherwise="'ok'",
     )
-    return measured.select("*", *columns(shape=shape)).drop("readable", "slot")
+    return measured.selectExpr("* EXCEPT (payload, grids, slot)", f"{shape} AS shape")
 
 
 def read_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per data row of `read_sheets`, with `row_no` and `cells`.
+    """The result of `read_sheets` for each row of a sheet, with `row_no` and `cells`.
 
-    A sheet without data rows keeps one row with null there, so that it can still be reported.
-    `is_record` is false for that row, and for the rows of faulty files and narrow sheets.
+    Data rows count from 1. Every sheet has a row 0, its header, even if it is empty or unreadable,
+    so that it can be reported. A data row `is_record` unless its file is faulty or its sheet narrow.
     """
-    rows = read_sheets(files, layouts).selectExpr("*", "posexplode_outer(body) AS (at, uncut)")
-    return rows.select(
-        "*",
-        *columns(
-            row_no="at + 1L",
-            cells=_cut("uncut", placed_sheets(layouts)),
-            is_record="fault IS NULL AND shape = 'ok'",
-        ),
-    ).drop("format", "dialect", "body", "at", "uncut")
+    rows = read_sheets(files, layouts).selectExpr("*", "posexplode_outer(grid) AS (at, uncut)")
+    return rows.selectExpr(
+        "* EXCEPT (feed, grid, at, uncut)",
+        "coalesce(at, 0L) AS row_no",
+        f"{_cut('uncut', placed_sheets(layouts))} AS cells",
+        "fault IS NULL AND shape = 'ok' AND at > 0 AS is_record",
+    )
 
 
 def files_in_formats(
@@ -126,15 +114,28 @@ def _open_files(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
         Format.WORKBOOK: without_blank_rows("tabs"),
         Format.XML: "elements",
     }
-    grids = case((f"feed.format = {literal(kind)}", by_format[kind]) for kind in sorted(formats))
-    described = text.with_dialect(files).select("*", *columns(feed=_feed_of_file(placed)))
-    return described.select("*", *unpacked).select("*", *columns(grids=grids))
+    grids = case((_is_format(kind), by_format[kind]) for kind in sorted(formats))
+    files = _with_feed_readers(files, placed)
+    if Format.DELIMITED in formats:
+        files = text.with_dialect(files)
+    described = files.select("*", *columns(feed=_feed_of_file(placed)))
+    opened = described.select("*", *unpacked).select("*", *columns(grids=grids))
+    return opened.drop("transcoded", "tabs", "elements")
+
+
+def _with_feed_readers(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
+    """Let the reader settings of a feed take the place of its market's."""
+    for setting in sorted({setting for sheet in placed for setting in sheet.feed.reader}):
+        own = (sheet for sheet in placed if setting in sheet.feed.reader)
+        branches = ((_is_file_of(sheet), literal(sheet.feed.reader[setting])) for sheet in own)
+        files = files.withColumn(setting, F.expr(case(branches, otherwise=setting)))
+    return files
 
 
 def _feed_of_file(placed: Sequence[PlacedSheet]) -> Sql:
     """The settings of the file's feed, as a constant; null if its market has no such feed."""
     branches = []
-    for _, group in groupby(placed, key=lambda p: (p.layout.primary_model, p.feed_no)):
+    for _, group in groupby(placed, key=lambda p: (p.layout.name, p.feed_no)):
         sheets = list(group)
         file_format = sheets[0].format
         request = [(p.sheet.path, xml_cells(p)) for p in sheets if file_format is Format.XML]
@@ -157,12 +158,16 @@ def _feed_of_file(placed: Sequence[PlacedSheet]) -> Sql:
 
 
 def _is_file_of(placed: PlacedSheet) -> Sql:
-    of_layout = f"primary_model = {literal(placed.layout.primary_model)}"
+    of_layout = f"primary_model = {literal(placed.layout.name)}"
     return f"({of_layout} AND feed_no = {placed.feed_no})" if placed.layout.is_set else of_layout
 
 
+def _is_format(file_format: Format) -> Sql:
+    return f"feed.format = {literal(file_format)}"
+
+
 def _payload_if(file_format: Format) -> Column:
-    return F.expr(f"IF(feed.format = {literal(file_format)}, payload, NULL)")
+    return F.expr(f"IF({_is_format(file_format)}, payload, NULL)")
 
 
 def _grid_of(lines: Sql) -> Sql:
@@ -173,21 +178,20 @@ def _grid_of(lines: Sql) -> Sql:
 def _cut(row: Sql, placed: Sequence[PlacedSheet]) -> Sql:
     if all(sheet.format is not Format.DELIMITED for sheet in placed):
         return row
-    return f"IF(format = {literal(Format.DELIMITED)}, {text.cells(f'get({row}, 0)')}, {row})"
+    return f"IF({_is_format(Format.DELIMITED)}, {text.cells(f'get({row}, 0)')}, {row})"
 
 
-def _fault() -> Sql:
-    is_workbook = f"feed.format = {literal(Format.WORKBOOK)}"
-    damage = case((f"feed.format = {literal(kind)}", literal(why)) for kind, why in _FAULTS.items())
-    return case(
-        [
-            ("feed IS NULL", "'the market has no layout for this file'"),
-            ("length(payload) = 0", "'no bytes'"),
-            ("grids IS NULL", damage),
-            (f"{is_workbook} AND size(grids) <= array_max(feed.sheets.slot)", "'lacks a sheet'"),
-            (
-                f"{is_workbook} AND size(get(grids, array_min(feed.sheets.slot))) < 2",
-                "'the first sheet has no data row'",
-            ),
+def _fault(placed: Sequence[PlacedSheet]) -> Sql:
+    formats = sorted({sheet.format for sheet in placed})
+    faults = [
+        ("feed IS NULL", "'the market has no layout for this file'"),
+        ("length(payload) = 0", "'no bytes'"),
+        ("grids IS NULL", case((_is_format(kind), literal(DAMAGE[kind])) for kind in formats)),
+    ]
+    if Format.WORKBOOK in formats:
+        is_workbook, slots = _is_format(Format.WORKBOOK), "feed.sheets.slot"
+        faults += [
+            (f"{is_workbook} AND size(grids) <= array_max({slots})", "'a sheet is absent'"),
+            (f"{is_workbook} AND size(get(grids, array_min({slots}))) < 2", "'no data rows'"),
         ]
-    )
+    return case(faults)

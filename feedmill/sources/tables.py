@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.functions.sql import literal
+
 # The raw text columns of the tables that hold sheets already cut into cells.
 CELL_COLUMNS = {
     table: tuple(names.split())
@@ -57,6 +59,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    return no_rows(spark, SCHEMAS[table])
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty; `schema` is DDL or JSON."""
+    nulls = f"inline(array(from_json(string(NULL), {literal(schema)})))"
+    return spark.range(0).selectExpr(nulls).limit(0)
+
+
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files, for jobs that open them.
 

@@ -7,7 +7,7 @@ brings its own, so the text is cut by regular expressions that are built per fil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.sql import Sql, case, columns, let, literal, struct
+from feedmill.functions.sql import Sql, array, case, columns, let, literal, struct
 from feedmill.sources import binary
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -69,15 +69,13 @@ def with_dialect(files: DataFrame) -> DataFrame:
         "quote": """IF(length(quote_mark) = 1, quote_mark, '"')""",
     }
     backslash = literal("\\")
-    escaped = ", ".join(
-        f"IF({mark} RLIKE '[A-Za-z0-9]', {mark}, concat({backslash}, {mark}))"
-        for mark in marks.values()
-    )
+    escaped = (f"IF({m} RLIKE '[A-Za-z0-9]', {m}, concat({backslash}, {m}))" for m in marks.values())
     patterns = {
-        role: f"format_string({literal(template)}, {escaped})"
+        role: f"format_string({literal(template)}, escaped[0], escaped[1])"
         for role, template in _PATTERNS.items()
     }
-    return files.select("*", *columns(dialect=struct(marks | patterns)))
+    dialect = let("escaped", array(escaped), struct(marks | patterns))
+    return files.select("*", *columns(dialect=dialect))
 
 
 def records(text: Sql) -> Sql:

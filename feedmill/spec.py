@@ -157,10 +157,14 @@ class Sheet:
 
 @dataclass(frozen=True)
 class Feed:
-    """One file of a delivery."""
+    """One file of a delivery.
+
+    `reader` may set `encodings`, `field_sep` and `quote_mark` in place of the market's.
+    """
 
     format: Format
     sheets: tuple[Sheet, ...]
+    reader: Mapping[str, str | list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -168,20 +172,36 @@ class Layout:
     """What the markets of one kind deliver. Several feeds make a set that is loaded together.
 
     Attributes:
-        primary_model: Picks the markets that use this layout.
+        primary_model: The model whose ids get the market's prefix.
         merge_keys: By model, the fields on which later feeds correct the first one.
         derived: By model, further fields as SQL over the typed ones.
+        variant: Tells apart several layouts of one primary model.
     """
 
     primary_model: str
     feeds: tuple[Feed, ...]
     merge_keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     derived: Mapping[str, Mapping[str, Sql]] = field(default_factory=dict)
+    variant: str = ""
+
+    @property
+    def name(self) -> str:
+        """What the markets that use this layout have in their `primary_model` column."""
+        return f"{self.primary_model}:{self.variant}" if self.variant else self.primary_model
 
     @property
     def is_set(self) -> bool:
         return len(self.feeds) > 1
 
+    @property
+    def sheets(self) -> list[Sheet]:
+        return [sheet for feed in self.feeds for sheet in feed.sheets]
+
+    @property
+    def collections(self) -> list[str]:
+        """The models that are stored in their own right, rather than inside a parent."""
+        return list(dict.fromkeys(sheet.model for sheet in self.sheets if not sheet.join))
+
 
 @dataclass(frozen=True)
 class PlacedSheet:
@@ -198,9 +218,16 @@ class PlacedSheet:
     slot: int
     layout: Layout
     feed_no: int
-    format: Format
     sheet: Sheet
 
+    @property
+    def feed(self) -> Feed:
+        return self.layout.feeds[self.feed_no - 1]
+
+    @property
+    def format(self) -> Format:
+        return self.feed.format
+
     @property
     def reads_by_heading(self) -> bool:
         """Whether some field finds its cell by a name in the header row."""
@@ -216,9 +243,6 @@ def placed_sheets(layouts: Iterable[Layout]) -> list[PlacedSheet]:
             by_priority = sorted(feed.sheets, key=lambda s: (s.priority is None, s.priority or 0))
             for position, sheet in enumerate(by_priority):
                 slot = position if feed.format is Format.XML else sheet.tab
-                sheet_id = len(placed)
-                rank = sheet_id - first_id
-                placed.append(
-                    PlacedSheet(sheet_id, rank, slot, layout, feed_no, feed.format, sheet)
-                )
+                rank = len(placed) - first_id
+                placed.append(PlacedSheet(len(placed), rank, slot, layout, feed_no, sheet))
     return placed

@@ -48,7 +48,7 @@ def start_feed_sets(
     """
 
     def changes_of(batch: DataFrame, stage: Stage) -> dict[str, Change]:
-        is_dealer = f"primary_model = {literal(layouts.DEALER.primary_model)}"
+        is_dealer = f"primary_model = {literal(layouts.DEALER.name)}"
         files = match_files(batch, markets).where(is_dealer).select(*SET_LISTING)
         known, held = warehouse.find("feed_sets"), None
         if known is not None:

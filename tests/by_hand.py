@@ -1,0 +1,630 @@
+"""What the jobs over landed files must return, worked out the slow and obvious way.
+
+Files are read one at a time and loads applied one after another, with no code of the library.
+"""
+
+import hashlib
+import io
+import json
+import math
+import re
+import zipfile
+from collections import Counter, defaultdict
+from dataclasses import dataclass, field
+from functools import cache, cached_property
+from itertools import pairwise
+from types import SimpleNamespace
+from xml.etree import ElementTree
+
+import pyarrow.parquet as pq
+
+SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
+NO_VALUE = ["NaN", "nan", "NA", "N/A", "NULL", "null", "#N/A"]
+
+# Each model's fields by position: * is mandatory, # an integer, and - an unused cell.
+MODELS = {
+    "person": "person_id* first_name* last_name* gender source_country age#",
+    "occupation": "person_id* occupation*",
+    "dependent": "person_id* members*#",
+    "automobile": """author_name* comment_text* time_stamp likes reply_count post_date# post_time
+        post_year post_month post_day post_hour session_no# clean_text#""",
+    "car": """scraper_order* start_url* title* title_href car_model* running# fuel_type gear_type
+        registered_in color assembly engine_capacity# body_type#""",
+    "jpcar": """manufacturer_name* model_name* - transmission color odometer_value year_produced#
+        engine_fuel engine_has_gas engine_type engine_capacity body_type has_warranty#""",
+    "books": "author* title* genre price publish_date* description*#",
+    "dealer": "dealer_id*# dealer_name* city postal_code",
+    "service": "dealer_id# code* title",
+}
+
+# For each kind of market, the format and models of its feeds.
+FEEDS = {
+    "person": [("workbook", ["person", "occupation", "dependent"])],
+    "automobile": [("delimited", ["automobile"])],
+    "car": [("workbook", ["car"])],
+    "jpcar": [("delimited", ["jpcar"])],
+    "books": [("xml", ["books"])],
+    "dealer": [("fixed", ["dealer"]), ("delimited", ["dealer"]), ("xml", ["service"])],
+}
+
+
+def fields_of(model, mark=""):
+    return [name.rstrip("*#") for name in MODELS[model].split() if mark in name and name != "-"]
+
+
+def value(cell, words=NO_VALUE):
+    return None if cell is None or cell in words or not cell.strip(SPACE) else cell
+
+
+def number(cell):
+    text = (cell or "").strip(SPACE)
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return float(text) if math.isfinite(float(text)) else None
+    return None
+
+
+def is_digits(cell):
+    return bool(re.fullmatch("[+-]?[0-9]+", cell.strip(SPACE)))
+
+
+def integer(cell):
+    if number(cell) is None:
+        return None
+    whole = int(cell.strip(SPACE)) if is_digits(cell) else int(number(cell))
+    return whole if -(2**63) <= whole < 2**63 else None
+
+
+def joined(values):
+    return None if values is None else ",".join(v for v in values if v is not None)
+
+
+def decode(payload, encodings):
+    for encoding in [*filter(None, encodings or []), "utf-8"] if payload else []:
+        try:
+            return encoding, payload.decode(encoding).removeprefix("\ufeff")
+        except (LookupError, UnicodeDecodeError):
+            pass
+    return None, None
+
+
+def cut_delimited(text, separator=",", quote='"'):
+    """Rows of cells, character by character; None if the text ends inside quotes."""
+    rows, row, state, line_start = [], [""], "start", 0
+    for at, char in enumerate(text):
+        if state == "quoted":
+            state = "closed" if char == quote else state
+            row[-1] += "" if char == quote else char
+        elif char == quote and state in ("start", "closed"):
+            row[-1] += quote if state == "closed" else ""
+            state = "quoted"
+        elif char == separator:
+            row, state = [*row, ""], "start"
+        elif char == "\n":
+            rows += [row] if text[line_start:at] not in ("", "\r") else []
+            row, state, line_start = [""], "start", at + 1
+        elif text[at : at + 2] != "\r\n":
+            row[-1] += char
+            state = "plain"
+    return None if state == "quoted" else rows + ([row] if text[line_start:] else [])
+
+
+def cut_workbook(payload):
+    """For each tab its header and then its rows that have a value; None if it is damaged."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(payload))
+        parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+    except (zipfile.BadZipFile, ElementTree.ParseError):
+        return None
+    strings = ["".join(item.itertext()) for item in parts.get("xl/sharedStrings.xml", [])]
+    targets = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
+    grids = []
+    for tab in parts["xl/workbook.xml"].iterfind(".//{*}sheet"):
+        (link,) = (text for key, text in tab.items() if key.endswith("}id"))
+        rows = defaultdict(dict, {1: {}})
+        for cell in parts["xl/" + targets[link].removeprefix("/xl/")].iterfind(".//{*}c"):
+            text = "".join(cell.itertext())
+            if text := strings[int(text)] if cell.get("t") == "s" else text:
+                rows[int(cell.get("r")[1:])][ord(cell.get("r")[0]) - ord("A")] = text
+        kept = [row for at, row in sorted(rows.items()) if at == 1 or any(map(value, row.values()))]
+        grids.append([[row.get(at) for at in range(max(row, default=-1) + 1)] for row in kept])
+    return grids
+
+
+def xml_records(payload, root_tag, tag):
+    try:
+        root = ElementTree.fromstring(payload)
+    except ElementTree.ParseError:
+        return None
+    return root.findall(tag) if root.tag == root_tag else []
+
+
+def xml_cell(element, path, joiner=", "):
+    texts = [element.get("id")] if path == "@id" else [e.text for e in element.findall(path)]
+    return value(joiner.join(filter(None, ((t or "").strip(SPACE) for t in texts))), NO_VALUE[:2])
+
+
+def service_rows(payload):
+    dealers = xml_records(payload, "network", "dealer")
+    return dealers and [
+        [xml_cell(dealer, "@id"), xml_cell(service, "code"), xml_cell(service, "title"), dealer_no]
+        for dealer_no, dealer in enumerate(dealers, 1)
+        for service in dealer.findall("services/service")
+    ]
+
+
+def is_in_scope(document, market):
+    at_home = (
+        market.brand in (document.brands or [])
+        and document.country == market.country
+        and market.lang in (None, document.lang)
+    )
+    if market.lifecycle_owner is None:
+        return at_home
+    is_owned = document.owner_name == market.lifecycle_owner
+    return at_home or is_owned if market.lifecycle_join == "or" else at_home and is_owned
+
+
+def is_valid_pattern(pattern):
+    try:
+        return bool(re.compile(pattern))
+    except (re.error, TypeError):
+        return False
+
+
+def feed_that_takes(market, name):
+    patterns = [feed["file_pattern"] for feed in market.feeds]
+    if len(patterns) != 1:
+        return patterns.index(name) + 1 if name in patterns else None
+    return 1 if is_valid_pattern(patterns[0]) and re.fullmatch(patterns[0], name) else None
+
+
+def required_feeds(market):
+    return [at for at, feed in enumerate(market.feeds, 1) if not feed["is_optional"]]
+
+
+def connected(links):
+    """For each node of `(node, value)` pairs, the lowest node that it is connected to."""
+    parents, hubs = {}, {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    for node, shared in links:
+        low, high = sorted([root(node), root(hubs.setdefault(shared, node))])
+        parents[high] = low
+    return {node: root(node) for node in parents}
+
+
+@dataclass
+class Sheet:
+    model: str
+    number: int
+    grid: list | None
+    file: "File"
+
+    @property
+    def shape(self):
+        if self.grid is None:
+            return "unreadable" if self.file.grids is None else "absent"
+        if len(self.grid) < 2:
+            return "empty"
+        is_narrow = self.file.has_header and len(self.grid[0]) < len(fields_of(self.model, "*"))
+        return "narrow" if is_narrow else "ok"
+
+    @cached_property
+    def records(self):
+        if self.file.is_bad or self.shape != "ok":
+            return {}
+        names = [name.rstrip("*#") for name in MODELS[self.model].split()]
+        words = NO_VALUE[:2] if self.file.format == "xml" else NO_VALUE
+        return {
+            row_no: dict.fromkeys(names) | {n: value(cell, words) for n, cell in zip(names, row)}
+            for row_no, row in enumerate(self.grid[1:], 1)
+        }
+
+    def lacking(self, record):
+        return [name for name in fields_of(self.model, "*") if record[name] is None]
+
+    @cached_property
+    def accepted(self):
+        return {at: record for at, record in self.records.items() if not self.lacking(record)}
+
+    def typed(self):
+        for row_no, record in self.accepted.items():
+            integers = {name: integer(record[name]) for name in fields_of(self.model, "#")}
+            rank = self.number + self.file.feed_no - 1
+            yield record | integers | {"file_id": self.file.file_id, "row_no": row_no, "rank": rank}
+
+
+@dataclass
+class File:
+    file_id: int
+    folder: str
+    file_name: str
+    landed_at: object
+    payload: bytes
+    market: SimpleNamespace | None = None
+    feed_no: int | None = None
+    format: str | None = None
+    models: list = field(default_factory=list)
+    state: str = "waiting"
+    delivery: list | None = None
+
+    @property
+    def channel(self):
+        return "dark" if "dark" in "".join(self.folder.split("/")[2:3]) else "live"
+
+    @property
+    def has_header(self):
+        return self.format in ("delimited", "workbook")
+
+    @cached_property
+    def grids(self):
+        if self.format == "workbook":
+            return cut_workbook(self.payload)
+        if self.models == ["books"]:
+            books = xml_records(self.payload, "catalog", "book")
+            rows = books and [[xml_cell(b, name) for name in fields_of("books")] for b in books]
+            return None if rows is None else [[[], *rows]]
+        if self.models == ["service"]:
+            rows = service_rows(self.payload)
+            return None if rows is None else [[[], *rows]]
+        text = self.format and decode(self.payload, self.market.encodings)[1]
+        if text is None:
+            return None
+        if self.format == "fixed":
+            lines = filter(None, re.split("\r?\n", text))
+            return [[[line[a:b] for a, b in pairwise([0, 12, 42, 62, 70])] for line in lines]]
+        marks = zip((self.market.field_sep, self.market.quote_mark), ',"')
+        rows = cut_delimited(text, *(own if len(own or "") == 1 else usual for own, usual in marks))
+        return None if rows is None else [rows]
+
+    @property
+    def is_bad(self):
+        if self.grids is not None and self.format == "workbook":
+            return len(self.grids) < len(self.models) or len(self.grids[0]) < 2
+        return self.grids is None
+
+    @cached_property
+    def sheets(self):
+        grids = dict(enumerate(self.grids or []))
+        return [Sheet(model, at, grids.get(at), self) for at, model in enumerate(self.models)]
+
+
+@cache
+def by_hand(folder):
+    return ByHand(folder)
+
+
+class ByHand:
+    """Has a method for each job, named like it, that gives the job's rows."""
+
+    def __init__(self, folder):
+        self.folder = folder
+        self.markets = sorted(self.table("markets"), key=lambda market: market.market_id)
+        files = (File(**vars(row)) for row in self.table("feed_files"))
+        self.files = sorted(files, key=lambda file: (file.landed_at, file.file_id))
+        self.held, self.deliveries = defaultdict(dict), []
+        for file in self.files:
+            self._match(file)
+            if file.market:
+                self._deliver(file)
+        self.matched = [file for file in self.files if file.market]
+        self.sheets = [(file, sheet) for file in self.matched for sheet in file.sheets]
+
+    def table(self, name):
+        rows = pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
+        return [SimpleNamespace(**row) for row in rows]
+
+    def _match(self, file):
+        own_folder = f"{file.channel}_folder"
+        for market in (m for m in self.markets if getattr(m, own_folder) == file.folder):
+            if feed_no := feed_that_takes(market, file.file_name):
+                file.market, file.feed_no = market, feed_no
+                if market.primary_model in FEEDS:
+                    file.format, file.models = FEEDS[market.primary_model][feed_no - 1]
+                return
+
+    def _deliver(self, file):
+        held = self.held[file.market.market_id, file.channel]
+        if file.feed_no in held:
+            held.pop(file.feed_no).state = "replaced"
+        held[file.feed_no] = file
+        if held.keys() >= set(required_feeds(file.market)):
+            self.deliveries.append(list(held.values()))
+            for member in held.values():
+                member.state, member.delivery = "released", self.deliveries[-1]
+            held.clear()
+
+    @staticmethod
+    def _records_by_collection(delivery):
+        by_feed = {file.feed_no: file for file in delivery}
+        if delivery[0].market.primary_model != "dealer":
+            return {sheet.model: list(sheet.typed()) for sheet in delivery[0].sheets}
+        dealers, updates, services = (
+            list(by_feed[at].sheets[0].typed()) if at in by_feed else [] for at in (1, 2, 3)
+        )
+
+        def same_dealer(record, others):
+            key = record["dealer_id"]
+            return [other for other in others if key is not None and other["dealer_id"] == key]
+
+        for update in updates:
+            if earlier := same_dealer(update, dealers):
+                earlier[0].update({f: update[f] for f in fields_of("dealer") if update[f] is not None})
+            else:
+                dealers.append(update)
+        return {"dealer": [d | {"services": same_dealer(d, services)} for d in dealers]}
+
+    @cached_property
+    def _loaded(self):
+        store, history = defaultdict(list), []
+        for stored in self.table("stored_docs"):
+            try:
+                body = dict(json.loads(stored.doc_json))
+            except (ValueError, TypeError):
+                body = {}
+            stored.fields = body | {"doc_id": stored.stored_id}
+            store[stored.collection_name, stored.channel].append(stored)
+        for delivery in (d for d in self.deliveries if not any(file.is_bad for file in d)):
+            market, channel = delivery[0].market, delivery[0].channel
+            language = f"{market.lang or ''}_" if market.multilanguage else ""
+            prefix = f"{market.country}_{language}{market.owner_name}_{market.extra_prefix or ''}"
+            for name, records in self._records_by_collection(delivery).items():
+                if not records:
+                    continue
+                before = store[name, channel]
+                after = store[name, channel] = [d for d in before if not is_in_scope(d, market)]
+                counts = (len(before) - len(after), len(records))
+                history.append((delivery[-1].file_id, name, market.market_id, channel, *counts))
+                for record in records:
+                    own_prefix = prefix if name == market.primary_model else ""
+                    record["doc_id"] = "{}{}:{file_id}:{rank}:{row_no}".format(own_prefix, name, **record)
+                    if name == "person":
+                        record["full_name"] = f"{record['first_name']} {record['last_name']}"
+                    place = {"collection_name": name, "channel": channel, "stored_id": None}
+                    after.append(SimpleNamespace(**vars(market), **place, fields=record))
+        return [document for part in store.values() for document in part], history
+
+    def documents(self, collections, columns):
+        for document in self._loaded[0]:
+            if collections is None or document.collection_name in collections:
+                services = filter(None, document.fields.get("services") or [])
+                codes = [service.get("code") for service in services]
+                flat = {"brands": joined(document.brands), "services": joined(codes) or None}
+                yield tuple(map((vars(document) | document.fields | flat).get, columns.split()))
+
+    def _collection(self, model):
+        identity = "channel stored_id file_id row_no doc_id brands owner_name country lang "
+        return self.documents([model], identity + " ".join(fields_of(model)))
+
+    def load_person_workbooks(self):
+        columns = """collection_name channel stored_id file_id row_no doc_id brands owner_name
+            country lang person_id first_name last_name full_name gender source_country age
+            occupation members"""
+        names = columns.split()
+        for model in FEEDS["person"][0][1]:
+            own = {*names[:10], *fields_of(model), "full_name" if model == "person" else ""}
+            for row in self.documents([model], columns):
+                yield tuple(cell if name in own else None for name, cell in zip(names, row))
+
+    def load_automobile_texts(self):
+        return self._collection("automobile")
+
+    def load_car_workbooks(self):
+        return self._collection("car")
+
+    def load_jpcar_csvs(self):
+        return self._collection("jpcar")
+
+    def load_book_catalogs(self):
+        return self._collection("books")
+
+    def load_dealer_sets(self):
+        columns = """channel stored_id file_id row_no brands owner_name country lang dealer_id
+            dealer_name city postal_code services"""
+        return self.documents(["dealer"], columns)
+
+    def stream_ingest(self):
+        columns = "collection_name stored_id file_id row_no channel owner_name country lang"
+        for d in self.table("stored_docs"):
+            if d.collection_name == "dealer":
+                yield "dealer", d.stored_id, None, None, d.channel, d.owner_name, d.country, d.lang
+        yield from (row for row in self.documents(None, columns) if row[0] != "dealer")
+
+    def load_all_markets(self):
+        counts = defaultdict(lambda: [0, 0, 0])
+        after = [(d, 2 if d.stored_id is None else 1) for d in self._loaded[0]]
+        for d, kind in [(d, 0) for d in self.table("stored_docs")] + after:
+            counts[d.channel, d.collection_name, d.owner_name, d.country][kind] += 1
+        return [(*share, *numbers) for share, numbers in counts.items()]
+
+    def load_resume_history(self):
+        return [entry for entry in self._loaded[1] if entry[1] != "dealer"]
+
+    def feed_ledger(self):
+        for file in (file for file in self.files if not file.folder.endswith("/import/")):
+            if file.market and not file.delivery:
+                yield file.file_id, file.market.market_id, None, file.state, None
+                continue
+            last = file.delivery[-1] if file.market else file
+            is_good = file.market and not any(member.is_bad for member in file.delivery)
+            outcome = "processed" if is_good else "rejected"
+            moment = f"{last.landed_at:%Y%m%d%H%M%S%f}"[:-3]
+            ids = (file.market.market_id, last.file_id) if file.market else (None, None)
+            yield file.file_id, *ids, outcome, f"{file.folder}{outcome}/{moment}-{file.file_name}"
+
+    def stream_feed_sets(self):
+        for file in (file for file in self.matched if file.market.primary_model == "dealer"):
+            last = file.delivery and file.delivery[-1]
+            line = (file.market.market_id, file.channel, file.feed_no)
+            yield file.file_id, *line, file.state, last and last.file_id, last and last.landed_at
+
+    def feed_set_ready(self):
+        ready = defaultdict(list)
+        for *_, last in self.deliveries:
+            ready[last.market.market_id, last.channel].append(last.landed_at)
+        for market in (market for market in self.markets if market.primary_model == "dealer"):
+            for line in [(market.market_id, "live"), (market.market_id, "dark")]:
+                held = sorted(self.held[line])
+                lacking = [at for at in required_feeds(market) if at not in held]
+                names = ([market.feeds[at - 1]["file_pattern"] for at in p] for p in (held, lacking))
+                yield *line, len(ready[line]), max(ready[line], default=None), *map(joined, names)
+
+    def load_reject_log(self):
+        for file, sheet in self.sheets:
+            for row_no, record in sheet.records.items():
+                for name in sheet.lacking(record)[:1]:
+                    reason = f"Field '{name}' cannot be NULL."
+                    message = f"sheet: {sheet.number}, Item: {row_no}, error: {reason}"
+                    place = (file.file_id, sheet.number, row_no, file.market.market_id)
+                    yield *place, sheet.model, name, message
+
+    def load_report(self):
+        for file, sheet in self.sheets:
+            if not file.is_bad:
+                total, passed = len(sheet.records), len(sheet.accepted)
+                of_file = (file.market.market_id, file.channel, file.landed_at.date())
+                yield file.file_id, sheet.model, *of_file, total, passed, total - passed
+
+    def feed_shape_check(self):
+        for file, sheet in self.sheets:
+            if file.has_header:
+                header, *rows = sheet.grid or [[]]
+                sizes = (None, None) if sheet.grid is None else (len(header), len(rows))
+                required = len(fields_of(sheet.model, "*"))
+                yield file.file_id, sheet.number, required, *sizes, sheet.shape
+
+    def cast_loss_audit(self):
+        cells = defaultdict(list)
+        for file, sheet in self.sheets:
+            for record in sheet.accepted.values():
+                for name in fields_of(sheet.model, "#"):
+                    cells[file.market.market_id, sheet.model, name].append(record[name])
+        for key, sent in cells.items():
+            present = [cell for cell in sent if cell is not None]
+            kept = [number(cell) for cell in present if integer(cell) is not None]
+            cut = sum(not kept_number.is_integer() for kept_number in kept)
+            yield *key, len(sent), len(present), len(present) - len(kept), cut
+
+    def _successive(self, measure):
+        previous = {}
+        for file, sheet in self.sheets:
+            if (now := measure(sheet)) is not None:
+                feed = (file.market.market_id, file.channel, file.feed_no, sheet.model)
+                if feed in previous:
+                    before_id, before = previous[feed]
+                    yield (file.file_id, sheet.model, feed[0], before_id), now, before
+                previous[feed] = file.file_id, now
+
+    def header_drift(self):
+        def header(sheet):
+            if sheet.file.has_header and sheet.grid is not None:
+                return json.dumps((sheet.grid or [[]])[0], ensure_ascii=False, separators=",:")
+            return None
+
+        return [(*key, now, then) for key, now, then in self._successive(header) if now != then]
+
+    def delivery_volume_check(self):
+        counts = self._successive(lambda sheet: len(sheet.accepted) or None)
+        return [(*key, now, then) for key, now, then in counts if now < then / 2]
+
+    def _data_rows(self, file_format, *models):
+        for file, sheet in self.sheets:
+            if file.format == file_format and sheet.model in models and sheet.grid:
+                for row_no, row in enumerate(sheet.grid[1:], 1):
+                    yield (file.file_id, row_no), row
+
+    def scan_delimited(self):
+        for place, row in self._data_rows("delimited", "automobile", "jpcar"):
+            yield *place, len(row), *(cell or None for cell in (row + [""] * 13)[:13])
+
+    def scan_fixed_width(self):
+        return [(*place, *map(value, row)) for place, row in self._data_rows("fixed", "dealer")]
+
+    def scan_xml_nested(self):
+        for place, (dealer_id, code, title, dealer_no) in self._data_rows("xml", "service"):
+            yield *place, dealer_no, integer(dealer_id), code, title
+
+    def map_xml_paths(self):
+        for file in (file for file in self.matched if file.models == ["books"]):
+            for row_no, book in enumerate(xml_records(file.payload, "catalog", "book") or [], 1):
+                paths = ["@id", "author", "title", "publisher/name", "publisher/city"]
+                stars = xml_cell(book, "reviews/review/stars", "|")
+                yield file.file_id, row_no, *(xml_cell(book, path) for path in paths), stars
+
+    def scan_mixed_encodings(self):
+        for file in (file for file in self.matched if file.format in ("delimited", "fixed")):
+            encoding, text = decode(file.payload, file.market.encodings)
+            digest = encoding and hashlib.sha256(text.encode()).hexdigest()
+            yield file.file_id, encoding, encoding and len(text), digest
+
+    def scan_workbooks(self):
+        return [
+            (file.file_id, sheet_no, row_no, col_no, cell)
+            for file in self.files
+            if file.file_name.endswith(".xlsx")
+            for sheet_no, grid in enumerate(cut_workbook(file.payload) or [])
+            for row_no, row in enumerate(grid[1:], 1)
+            for col_no, cell in enumerate(row)
+            if value(cell)
+        ]
+
+    def _imports(self, encodings=()):
+        """Each readable import file with its rows, as cells by the first column of each name."""
+        for file in (file for file in self.files if file.folder.endswith("/import/")):
+            header, *rows = cut_delimited(decode(file.payload, encodings)[1] or "") or [[]]
+            padded = (row + [None] * len(header) for row in rows)
+            yield file, header, [{n: value(row[header.index(n)]) for n in header} for row in padded]
+
+    def scan_csv_inferred(self):
+        files, cells = Counter(), defaultdict(list)
+        for file, header, rows in self._imports():
+            for name in set(header):
+                files[file.folder, name] += 1
+                cells[file.folder, name] += [row[name] for row in rows if row[name]]
+        fits = {
+            "bigint": lambda cell: is_digits(cell) and integer(cell) is not None,
+            "double": lambda cell: number(cell) is not None,
+            "boolean": lambda cell: cell.lower() in ("true", "false"),
+        }
+        for column, sent in cells.items():
+            kind = next((k for k, fit in fits.items() if sent and all(map(fit, sent))), "string")
+            yield *column, kind, files[column], len(sent)
+
+    def load_csv_folder(self):
+        items = {}
+        for file, _, rows in self._imports():
+            for row_no, row in enumerate(rows, 1):
+                in_stock = {"true": True, "false": False}.get((row.get("in_stock") or "").lower())
+                amounts = (integer(row.get("quantity")), number(row.get("price")))
+                item = (file.file_id, row_no, row.get("item_name"), *amounts, in_stock)
+                items[file.folder, row.get("item_id")] = item
+        return [(*key, *item) for key, item in items.items() if key[1] is not None]
+
+    def stock_items(self):
+        """The file, row and id of the items that the example settings leave in the store."""
+        folders = {f"{market.brand}/{market.country}/import/" for market in self.markets}
+        latest = {}
+        for file, _, rows in self._imports(["utf-8", "windows-1252"]):
+            ids = enumerate((row.get("item_id") or "" for row in rows), 1)
+            items = [(file.file_id, at, int(key)) for at, key in ids if re.fullmatch("[0-9]+", key)]
+            if items and file.folder in folders and file.file_name.endswith(".csv"):
+                latest[file.folder] = items
+        return [item for items in latest.values() for item in items]
+
+    def link_duplicate_dealers(self):
+        rows, links = self.table("dealer_rows"), []
+        for row in rows:
+            phones = filter(value, (value(row.phones) or "").split(";"))
+            shared = [("row", row.row_id), *(("phone", phone.strip(SPACE)) for phone in phones)]
+            if integer(row.dealer_id) is not None and value(row.site_id):
+                shared.append((integer(row.dealer_id), row.site_id))
+            if value(row.email):
+                shared.append(("email", row.email.strip(SPACE).encode().lower()))
+            links += [(row.row_id, (row.market_id, one)) for one in shared]
+        roots = connected(links)
+        sizes = Counter(roots.values())
+        return [(r.row_id, r.market_id, roots[r.row_id], sizes[roots[r.row_id]]) for r in rows]
