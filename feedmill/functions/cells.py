@@ -5,7 +5,7 @@ No expression here raises on any input, with or without ANSI mode; unusable text
 
 from collections.abc import Sequence
 
-from feedmill.functions.sql import Sql, case, literal, regex_quoted
+from feedmill.functions.sql import Sql, any_of, case, literal, regex_quoted
 
 # The code points with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -25,6 +25,8 @@ DEFAULT_JOINER = ", "
 
 # Possessive quantifiers keep matching linear on very long cells.
 _PADDING = r"\p{IsWhite_Space}*+"
+_PLAIN_DIGITS = "-?[0-9]{1,18}+"
+_PLAIN_NUMBER = rf"{_PLAIN_DIGITS}(?:\.[0-9]++)?"
 _DIGITS = rf"{_PADDING}[+-]?[0-9]++{_PADDING}"
 _NUMBER = rf"{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PADDING}"
 
@@ -41,7 +43,13 @@ def is_word(cell: Sql, *words: str) -> Sql:
 
 
 def _spells_missing(cell: Sql, words: Sequence[str]) -> Sql:
-    return matches(cell, "|".join([_PADDING, *map(regex_quoted, words)]))
+    # A look at the first byte clears most cells, several times faster than the regular expression.
+    # All white space sorts before the digits or after the letters of ASCII.
+    initials = sorted({word[0] for word in words if word >= "0"})
+    suspects = [f"{cell} < '0'", f"{cell} > '~'"]
+    suspects += [f"startswith({cell}, {literal(initial)})" for initial in initials]
+    spellings = "|".join([_PADDING, *map(regex_quoted, words)])
+    return f"({any_of(suspects)} AND {matches(cell, spellings)})"
 
 
 def is_missing(cell: Sql, words: Sequence[str] = MISSING_WORDS) -> Sql:
@@ -73,24 +81,30 @@ def trimmed(cell: Sql) -> Sql:
 def number(cell: Sql) -> Sql:
     """Plain decimal or exponent text as a finite double. Spark's own cast would take `12d` too."""
     value = f"try_cast({trimmed(cell)} AS DOUBLE)"
-    return f"IF({matches(cell, _NUMBER)}, IF(abs({value}) < double('inf'), {value}, NULL), NULL)"
+    finite = f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    return case([_plain_cast(cell, _PLAIN_NUMBER, "DOUBLE"), (matches(cell, _NUMBER), finite)])
 
 
 def exact_integer(cell: Sql) -> Sql:
     """An optional sign and digits as a bigint; `12.0` is not one."""
-    return f"IF({matches(cell, _DIGITS)}, try_cast({trimmed(cell)} AS BIGINT), NULL)"
+    return case(_digit_casts(cell))
 
 
 def integer(cell: Sql) -> Sql:
     """The cell's number cut toward zero, exact for plain digits and null beyond 64 bits."""
     # Spark casts exactly 2^63 to the largest bigint instead of reporting an overflow.
     in_range = f"nullif(try_cast({trimmed(cell)} AS DOUBLE), {2**63}D)"
-    return case(
-        [
-            (matches(cell, _DIGITS), f"try_cast({trimmed(cell)} AS BIGINT)"),
-            (matches(cell, _NUMBER), f"try_cast({in_range} AS BIGINT)"),
-        ]
-    )
+    return case([*_digit_casts(cell), (matches(cell, _NUMBER), f"try_cast({in_range} AS BIGINT)")])
+
+
+def _digit_casts(cell: Sql) -> list[tuple[Sql, Sql]]:
+    padded = (matches(cell, _DIGITS), f"try_cast({trimmed(cell)} AS BIGINT)")
+    return [_plain_cast(cell, _PLAIN_DIGITS, "BIGINT"), padded]
+
+
+def _plain_cast(cell: Sql, plain: str, sql_type: str) -> tuple[Sql, Sql]:
+    """The branch for the usual cell, which needs no trimming and cannot overflow."""
+    return matches(cell, plain), f"try_cast({cell} AS {sql_type})"
 
 
 def without_locale(cell: Sql, decimal: str = "", grouping: str = "") -> Sql:

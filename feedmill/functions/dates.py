@@ -48,11 +48,16 @@ def _shape_of(piece: str) -> str:
 def formatted(value: Sql, pattern: str) -> Sql:
     """A date-time as text.
 
-    This goes through the JSON writer because `date_format` first moves the value into the
-    session's zone, which shifts the times that daylight saving skips.
+    `date_format` first moves the value into the session's zone, which shifts the times that
+    daylight saving skips. So in any zone but UTC the slower JSON writer does the formatting.
     """
     as_json = f"to_json(array({value}), map('timestampNTZFormat', {literal(pattern)}))"
-    return f"IF({value} IS NULL, NULL, get_json_object({as_json}, '$[0]'))"
+    return case(
+        [
+            ("current_timezone() IN ('UTC', 'Etc/UTC')", f"date_format({value}, {literal(pattern)})"),
+            (f"{value} IS NOT NULL", f"get_json_object({as_json}, '$[0]')"),
+        ]
+    )
 
 
 def seconds_between(start: Sql, end: Sql) -> Sql:

@@ -77,15 +77,15 @@ def _cast(field: Field, cell: Sql, source: CellSource) -> Sql:
 
 
 def _scalar(field: Field, source: CellSource) -> Sql:
-    cell = cleaned = source.cell(field)
+    cell = source.cell(field)
+    if field.separator or field.prefix or field.suffix:
+        # Cleaning must not make a value out of a missing cell, such as the token `N` of `N/A`.
+        cell = cells.text(cell, source.missing_words)
     if field.separator and field.token is not None:
-        cleaned = cells.token(cell, field.separator, field.token)
+        cell = cells.token(cell, field.separator, field.token)
     elif field.separator:
-        cleaned = f"replace({cell}, {literal(field.separator)}, ',')"
-    cleaned = cells.without_affixes(cleaned, field.prefix, field.suffix)
-    value = _cast(field, cleaned, source)
-    # Cleaning must not make a value out of a missing cell, such as the token `N` out of `N/A`.
-    return value if cleaned == cell else f"IF({source.is_missing(cell)}, NULL, {value})"
+        cell = f"replace({cell}, {literal(field.separator)}, ',')"
+    return _cast(field, cells.without_affixes(cell, field.prefix, field.suffix), source)
 
 
 def _tokens(field: Field, source: CellSource) -> Sql:

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions.sql import literal
 
+# By default Spark gives a task no fewer bytes of a file than this.
+_SMALLEST_SPLIT = 4 * 2**20
+
 # The raw text columns of the tables that hold sheets already cut into cells.
 CELL_COLUMNS = {
     table: tuple(names.split())
@@ -72,9 +75,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files, for jobs that open them.
 
-    Opening costs far more than reading the bytes, so a table stored in too few pieces to occupy
-    every core is spread first. A large table has enough pieces and is never shuffled.
+    Opening costs far more than reading the bytes, so a table too small to be read by every core
+    is spread first. A larger table is never shuffled for this.
     """
     files = read_table(spark, data_dir, "feed_files")
     cores = spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if len(files.inputFiles()) < cores else files
+    size = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return files.repartition(cores, "file_id") if size < cores * _SMALLEST_SPLIT else files
