@@ -69,10 +69,6 @@ def second_number(value: Sql) -> Sql:
     return seconds_between("TIMESTAMP_NTZ '0001-01-01'", value)
 
 
-def hour_number(value: Sql) -> Sql:
-    return f"({second_number(value)} DIV 3600)"
-
-
 def weekday_name(day: Sql, language: Sql) -> Sql:
     """The name of day 0 (Monday) to 6, in English where the language has no names of its own."""
     names = case(

@@ -126,7 +126,9 @@ class Loader:
         rows = stage(checked.selectExpr(*_OF_FILE, *_OF_ROW, *header, file), "sheet_id")
         summary = columns(file="any_value(file, true)", sheets=sheet_counts(placed))
         files = rows.groupBy("file_id").agg(*summary).select("file.*", "sheets")
-        return rows, stage(ledger.settle(stage(files) if self._has_sets else files, self.layouts))
+        if self._has_sets:
+            files = stage(files)
+        return rows, stage(ledger.settle(files, self.layouts, stage))
 
     def _changes(self, rows: DataFrame, settled: DataFrame, stage: Stage) -> dict[str, Change]:
         processed = settled.where("outcome = 'processed'")
@@ -157,7 +159,7 @@ class Loader:
         earlier = self.store.warehouse.find("loads")
         displaced = stage(succession.displaced_lots(stored, loads, earlier))
         if self.counts_deleted:
-            loads = succession.with_deleted_counts(loads, stored)
+            loads = succession.with_deleted_counts(loads, stored, stage)
         changes, lot = {"loads": Change(loads)}, ("delivery_id", "channel", *STAMPS)
         for name, built in documents.items():
             gone = displaced.where(f"collection_name = {literal(name)}")

@@ -1,6 +1,7 @@
 """Clusters of rows that are connected, by chains of any length, through values they share."""
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,21 +37,36 @@ def cluster_roots(links: DataFrame, stage: Stage, slice_links: int = SLICE_LINKS
     sliced = lookup(edges, sizes, ["realm"], "inner").select(
         "realm", "node", "root", *columns(slice="pmod(xxhash64(node), slices)", done="slices = 1")
     )
-    resolved = stage(
-        sliced.groupBy("realm", "slice").applyInArrow(
-            _resolve_slice, "node BIGINT, root BIGINT, done BOOLEAN"
-        )
-    )
+    together = sliced.repartition("realm", "slice").sortWithinPartitions("realm", "slice")
+    resolved = stage(together.mapInArrow(_resolve_slices, "node BIGINT, root BIGINT, done BOOLEAN"))
     remaining = resolved.where("NOT done").drop("done")
     while not _is_resolved(remaining):
         remaining = stage(_small_star(_large_star(remaining)))
     return resolved.where("done").drop("done").unionByName(remaining)
 
 
-def _resolve_slice(edges: pa.Table) -> pa.Table:
-    """Replace a slice's edges by one from each node to the lowest node it reaches in the slice."""
+def _resolve_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Resolve sorted slices whole: many small ones at once, a large one over many batches."""
+    pending = []
+    for batch in batches:
+        realms, slices = batch["realm"].to_numpy(), batch["slice"].to_numpy()
+        last_start = int(np.argmax((realms == realms[-1]) & (slices == slices[-1])))
+        if last_start or (pending and _slice_of(pending[0]) != _slice_of(batch)):
+            yield _resolve(pa.Table.from_batches([*pending, batch[:last_start]]))
+            pending = []
+        pending.append(batch[last_start:])
+    if pending:
+        yield _resolve(pa.Table.from_batches(pending))
+
+
+def _slice_of(batch: pa.RecordBatch) -> tuple[int, int]:
+    return batch["realm"][0].as_py(), batch["slice"][0].as_py()
+
+
+def _resolve(edges: pa.Table) -> pa.RecordBatch:
+    """Replace edges by one from each node to the lowest node that it reaches through them."""
     ends = np.concatenate([edges["node"].to_numpy(), edges["root"].to_numpy()])
-    nodes, positions = np.unique(ends, return_inverse=True)
+    nodes, first_seen, positions = np.unique(ends, return_index=True, return_inverse=True)
     left, right = np.split(positions, 2)
     lowest = np.arange(len(nodes))
     while (left != right).any():
@@ -59,8 +75,8 @@ def _resolve_slice(edges: pa.Table) -> pa.Table:
             lowest = further
         left, right = lowest[left], lowest[right]
     linked = np.flatnonzero(lowest != np.arange(len(nodes)))
-    done = pa.repeat(edges["done"][0], len(linked))
-    return pa.table({"node": nodes[linked], "root": nodes[lowest[linked]], "done": done})
+    done = edges["done"].to_numpy()[first_seen[linked] % len(edges)]
+    return pa.record_batch({"node": nodes[linked], "root": nodes[lowest[linked]], "done": done})
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -4,20 +4,22 @@ The files of a multi-file market are held per channel in landing order, a newer
 held file of its feed. Once every required feed is held, the held files leave together.
 
 Whether a file completes a set depends on all files before it, yet a busy market must not pass
-through one task. So its files are cut into hours. Each hour is summarised in parallel by what it
-does to any state it may start in; walking over these short summaries gives the state in which
-each hour really starts; and from there the hours are worked out in parallel again.
+through one task. So its files are cut into runs of bounded length. Each run is summarised in
+parallel by what it does to any state it may start in; walking over these short summaries gives
+the state in which each run really starts; and from there the runs are worked out in parallel.
 """
 
 from pyspark.sql import DataFrame
 
-from feedmill.functions.dates import hour_number
 from feedmill.functions.sql import Sql, case, columns, packed, struct
-from feedmill.operators.lookup import lookup
+from feedmill.operators.ordering import sequenced
+from feedmill.sinks.folders import Stage
 
 LANDING_ORDER = ("landed_at", "file_id")
 DELIVERY_ORDER = ("delivered_at", "delivery_id")
 
+RUN_FILES = 2048
+
 _LINE = ("market_id", "channel")
 
 # The columns that `set_deliveries` needs.
@@ -36,26 +38,23 @@ def single_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
-def set_deliveries(files: DataFrame) -> DataFrame:
+def set_deliveries(files: DataFrame, stage: Stage) -> DataFrame:
     """Add `state` (`released`, `replaced` or `waiting`) to the listing of multi-file markets.
 
     A released file also gets `delivered_at` and `delivery_id`, from the last file of its set.
     """
-    line, order = ", ".join(_LINE), ", ".join(LANDING_ORDER)
-    of_hour = f"PARTITION BY {line}, _hour, _set_no, feed_no ORDER BY {order}"
-    marked = _with_set_numbers(files).selectExpr(
-        "*", f"IF(lead(true) OVER ({of_hour}), file_id, NULL) AS _replaced_early"
-    )
-    # A file that is replaced within its hour is a window of its own. So even a set that never
-    # completes brings together no more than one file per feed and hour.
-    of_set = f"PARTITION BY {line}, _set_no, _replaced_early"
-    judged = marked.select(
+    line = ", ".join(_LINE)
+    numbered = _with_set_numbers(sequenced(files, [*_LINE, *LANDING_ORDER], stage))
+    of_run = f"PARTITION BY {line}, _run, _set_no, feed_no ORDER BY _seq"
+    marked = numbered.selectExpr("*", f"IF(lead(true) OVER ({of_run}), _seq, NULL) AS _aside")
+    # A file that is replaced within its run is put aside in a window of its own. So even a set
+    # that never completes brings together no more than one file per feed and run.
+    of_set = f"PARTITION BY {line}, _set_no, _aside"
+    has_successor = f"lead(feed_no) OVER ({of_set} ORDER BY feed_no, _seq) <=> feed_no"
+    judged = marked.selectExpr(
         "*",
-        *columns(
-            _replaced=f"""_replaced_early IS NOT NULL
-                OR lead(feed_no) OVER ({of_set} ORDER BY feed_no, {order}) <=> feed_no""",
-            _last=f"max(IF(_completes, {packed(LANDING_ORDER)}, NULL)) OVER ({of_set})",
-        ),
+        f"_aside IS NOT NULL OR {has_successor} AS _replaced",
+        f"max(IF(_completes, {packed(LANDING_ORDER)}, NULL)) OVER ({of_set}) AS _last",
     )
     state = case([("_replaced", "'replaced'"), ("_last IS NULL", "'waiting'")], "'released'")
     return judged.selectExpr(
@@ -68,23 +67,24 @@ def set_deliveries(files: DataFrame) -> DataFrame:
 
 def _with_set_numbers(files: DataFrame) -> DataFrame:
     """Add `_set_no`, the number of sets completed before each file, and whether it `_completes`."""
-    others = [column for column in files.columns if column not in (*LANDING_ORDER, *_LINE)]
-    hours = files.groupBy(*_LINE, *columns(_hour=hour_number("landed_at"))).agg(
-        *columns(files=f"array_sort(collect_list({packed([*LANDING_ORDER, *others])}))")
+    file = packed(["_seq", *(c for c in files.columns if c not in ("_seq", *_LINE))])
+    runs = (
+        files.groupBy(*_LINE, *columns(_run=f"_seq DIV {RUN_FILES}"))
+        .agg(*columns(files=f"array_sort(collect_list({file}))"))
+        .selectExpr("*", "files[0].required_feeds AS required", "files.feed_no AS feeds")
     )
-    hours = hours.selectExpr("*", "files[0].required_feeds AS required", "files.feed_no AS feeds")
-    lines = hours.groupBy(*_LINE, "required").agg(
-        *columns(hours=f"array_sort(collect_list({_summary_of_hour()}))")
+    lines = runs.groupBy(*_LINE, "required").agg(
+        *columns(runs=f"array_sort(collect_list({_summary_of_run()}))")
     )
     starts = lines.select(
-        *_LINE, *columns(_hour="hours.hour", start=_states("hours", _fresh("0L"), _after_hour()))
-    ).selectExpr(*_LINE, "inline(arrays_zip(_hour, start))")
-    walked = hours.join(starts, [*_LINE, "_hour"]).select(
+        *_LINE, *columns(_run="runs.run", start=_states("runs", _fresh("0L"), _after_run()))
+    ).selectExpr(*_LINE, "inline(arrays_zip(_run, start))")
+    walked = runs.join(starts, [*_LINE, "_run"]).select(
         "*", *columns(set_nos=_states("feeds", "start", _after_file()) + ".set_no")
     )
     steps = """transform(files, (file, at) -> named_struct(
         '_file', file, '_set_no', set_nos[at], '_completes', set_nos[at + 1] > set_nos[at]))"""
-    numbered = walked.selectExpr(*_LINE, "_hour", f"inline({steps})")
+    numbered = walked.selectExpr(*_LINE, "_run", f"inline_outer({steps})")
     return numbered.selectExpr("* EXCEPT (_file)", "_file.*")
 
 
@@ -100,24 +100,24 @@ def _after_file() -> Sql:
     return f"IF(size({lacking}) = 0, {_fresh('state.set_no + 1')}, {holding})"
 
 
-def _summary_of_hour() -> Sql:
-    """An hour's distinct `feeds`, and how it ends if the first file of each completes a set.
+def _summary_of_run() -> Sql:
+    """A run's distinct `feeds`, and how it ends if the first file of each completes a set.
 
-    No other file can complete the set that is open when the hour starts.
+    No other file can complete the set that is open when the run starts.
     """
     rest = "slice(feeds, int(array_position(feeds, feed)) + 1, size(feeds))"
     ending = f"aggregate({rest}, {_fresh('1L')}, (state, step) -> {_after_file()})"
     return struct(
         {
-            "hour": "_hour",
+            "run": "_run",
             "feeds": "array_distinct(feeds)",
             "endings": f"transform(array_distinct(feeds), feed -> {ending})",
         }
     )
 
 
-def _after_hour() -> Sql:
-    """The state that follows `state` after the hour that `step` summarises."""
+def _after_run() -> Sql:
+    """The state that follows `state` after the run that `step` summarises."""
     lacking = "array_except(state.lacking, step.feeds)"
     holding = struct({"set_no": "state.set_no", "lacking": lacking})
     last_needed = "array_max(transform(state.lacking, feed -> array_position(step.feeds, feed)))"

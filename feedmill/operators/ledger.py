@@ -13,6 +13,7 @@ from feedmill.operators.deliveries import (
     single_deliveries,
 )
 from feedmill.operators.rowsets import split
+from feedmill.sinks.folders import Stage
 from feedmill.spec import Layout
 
 LEDGER_COLUMNS = (
@@ -41,7 +42,7 @@ def unsettled(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
     return pending.selectExpr("*", "outcome IS NULL AS is_new").drop("outcome")
 
 
-def settle(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def settle(files: DataFrame, layouts: Sequence[Layout], stage: Stage) -> DataFrame:
     """Add each file's delivery, `outcome`, `reason` and `archive_key`, given its own `fault`.
 
     A set succeeds or fails together.
@@ -54,7 +55,7 @@ def settle(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         # A file outside any delivery is a window of its own, so that these do not pile up.
         spoiled = "count(fault) OVER (PARTITION BY coalesce(delivery_id, file_id)) > 0"
         shared = f"coalesce(fault, IF({spoiled}, 'another file of its set is bad', NULL))"
-        sets = set_deliveries(in_sets).select("*", *columns(reason=shared))
+        sets = set_deliveries(in_sets, stage).select("*", *columns(reason=shared))
         explained = explained.unionByName(sets)
     is_held = "state <> 'released'"
     outcome = case([(is_held, "state"), ("reason IS NULL", "'processed'")], "'rejected'")

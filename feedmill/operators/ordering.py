@@ -3,7 +3,8 @@
 A window over a market would put all of a large market's rows into one task. Here a group is cut
 into blocks along its order, the blocks are worked on in parallel, and only one summary row per
 block meets the others. An `order` is a list of columns whose last one is a row number, unique
-among the rows that agree in the others, so that no block has more than `BLOCK_ROWS` rows.
+among the rows that agree in the others, so that no block has more than `BLOCK_ROWS` rows. Rows
+that are ordered by something else, such as a time, first get a row number from `sequenced`.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedmill.functions.sql import Sql, case, columns, literal, name, packed, struct
+from feedmill.sinks.folders import Stage
 
 BLOCK_ROWS = 65_536
 PAGE_ROWS = 10_000
@@ -40,7 +42,7 @@ def number_rows(
 
     A row takes up `weight` positions and gets the first of them. Null keys equal each other.
     """
-    blocked = _with_block(rows, keys, block_of(order))
+    blocked = _with_block(rows, keys, order)
     sizes = blocked.groupBy("_block").agg(*columns(_size=f"sum({weight})"))
     summary = {"_skipped": "sum(_size) OVER (PARTITION BY _block.keys ORDER BY _block.at) - _size"}
     if size_into:
@@ -52,24 +54,29 @@ def number_rows(
     return numbered.drop("_block", "_skipped", "_local")
 
 
-def with_next_mark(
-    events: DataFrame, keys: Sequence[str], time: Sql, block: Sql, is_mark: Sql, into: str
-) -> DataFrame:
-    """Add the `time` of the group's first mark strictly after each event, or null.
+def sequenced(rows: DataFrame, order: Sequence[str], stage: Stage) -> DataFrame:
+    """Add `_seq`, which ascends with any `order` and has gaps only between partitions.
 
-    `block` cuts the time line into stretches and must ascend with `time`.
+    The numbers depend on sampled ranges, so they are staged: every reader must see the same ones.
     """
-    blocked = _with_block(events, keys, block)
-    mark = f"IF({is_mark}, {time}, NULL)"
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    firsts = blocked.groupBy("_block").agg(*columns(_first=f"min({mark})"))
-    beyond = f"min(_first) OVER (PARTITION BY _block.keys ORDER BY _block.at DESC {earlier})"
-    within = f"min({mark}) OVER (PARTITION BY _block ORDER BY {time} DESC, {is_mark} {earlier})"
+    in_sequence = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stage(in_sequence.selectExpr("*", "monotonically_increasing_id() AS _seq"))
+
+
+def with_next_value(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Sql, stage: Stage
+) -> DataFrame:
+    """Add `next_value`: the first non-null `value` among the later rows of the group, or null."""
+    blocked = _with_block(sequenced(rows, [*keys, *order], stage), keys, ["_seq"])
+    first = f"min_by({value}, IF({value} IS NULL, NULL, _seq))"
+    later = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    within = f"last({value}, true) OVER (PARTITION BY _block ORDER BY _seq {later})"
+    beyond = f"last(_first, true) OVER (PARTITION BY _block.keys ORDER BY _block.at {later})"
+    firsts = blocked.groupBy("_block").agg(*columns(_first=first))
     joined = blocked.select("*", *columns(_within=within)).join(
         firsts.select("_block", *columns(_beyond=beyond)), "_block"
     )
-    found = joined.select("*", *columns(**{into: "coalesce(_within, _beyond)"}))
-    return found.drop("_block", "_within", "_beyond")
+    return joined.select(*rows.columns, *columns(next_value="coalesce(_within, _beyond)"))
 
 
 def ordered_lists(
@@ -112,5 +119,5 @@ def slices_by(rows: DataFrame, position: Sql, count: int) -> Sql:
     return case(below, otherwise=literal(count - 1))
 
 
-def _with_block(rows: DataFrame, keys: Sequence[str], block: Sql) -> DataFrame:
-    return rows.select("*", *columns(_block=struct({"keys": packed(keys), "at": block})))
+def _with_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.select("*", *columns(_block=struct({"keys": packed(keys), "at": block_of(order)})))

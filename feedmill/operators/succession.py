@@ -10,12 +10,12 @@ Documents that were stored before any load have no delivery, and null sorts firs
 
 from pyspark.sql import DataFrame
 
-from feedmill.functions.dates import hour_number
 from feedmill.functions.sql import columns, packed
 from feedmill.operators.deliveries import DELIVERY_ORDER
 from feedmill.operators.lookup import union_all
-from feedmill.operators.ordering import with_next_mark
+from feedmill.operators.ordering import with_next_value
 from feedmill.operators.scopes import STAMPS, claims, per_document_key, per_market_key
+from feedmill.sinks.folders import Stage
 
 _PLACE = ("collection_name", "channel")
 _LOT = (*_PLACE, *STAMPS, *DELIVERY_ORDER)
@@ -33,21 +33,21 @@ def displaced_lots(stored: DataFrame, loads: DataFrame, earlier: DataFrame | Non
     return claimed.where(f"last_load > {_TURN}").select(*_LOT)
 
 
-def with_deleted_counts(loads: DataFrame, stored: DataFrame) -> DataFrame:
+def with_deleted_counts(loads: DataFrame, stored: DataFrame, stage: Stage) -> DataFrame:
     """Add `docs_deleted` to loads that follow `stored` and each insert `records` documents."""
     lots = stored.groupBy(*_LOT).agg(*columns(records="count(*)"))
     lots = lots.unionByName(loads.select(*lots.columns))
     deletions = per_market_key(loads).select(*_PLACE, *DELIVERY_ORDER, "scope_key")
-    marked = with_next_mark(
+    # Deletions have no `records`, so a load's deletion sorts before its own documents.
+    followed = with_next_value(
         union_all([per_document_key(lots), deletions]),
         keys=[*_PLACE, "scope_key"],
-        time=_TURN,
-        block=hour_number("delivered_at"),
-        is_mark="records IS NULL",
-        into="next_load",
+        order=[*DELIVERY_ORDER, "records"],
+        value=f"IF(records IS NULL, {_TURN}, NULL)",
+        stage=stage,
     )
-    fates = marked.where("records IS NOT NULL AND next_load IS NOT NULL").groupBy(*_LOT)
-    deleted = fates.agg(*columns(deleter="min(next_load).delivery_id", docs="max(records)"))
+    fates = followed.where("records IS NOT NULL AND next_value IS NOT NULL").groupBy(*_LOT)
+    deleted = fates.agg(*columns(deleter="min(next_value).delivery_id", docs="max(records)"))
     totals = deleted.groupBy("collection_name", *columns(delivery_id="deleter")).agg(
         *columns(docs_deleted="sum(docs)")
     )

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import cells, paths
-from feedmill.functions.dates import hour_number
-from feedmill.functions.sql import Sql, array, columns, evaluated_once, literal, packed, struct
+from feedmill.functions.sql import Sql, array, columns, literal, packed, struct
 from feedmill.layouts import ALL_LAYOUTS
 from feedmill.loader import ledger_change, pending_files
 from feedmill.operators import ledger, records
 from feedmill.operators.deliveries import LANDING_ORDER
 from feedmill.operators.matching import match_files
-from feedmill.operators.ordering import with_next_mark
+from feedmill.operators.ordering import with_next_value
 from feedmill.operators.reports import parse_counts
 from feedmill.plans.inputs import market_files
 from feedmill.sinks.folders import Stage, new_folder, scratch
@@ -34,7 +33,7 @@ def feed_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         sheets = read_sheets(pending, ALL_LAYOUTS)
         with scratch(spark) as stage:
             opened = stage(sheets.select(*ledger.FILE_COLUMNS).distinct())
-            settled = stage(ledger.settle(opened, ALL_LAYOUTS))
+            settled = stage(ledger.settle(opened, ALL_LAYOUTS, stage))
             logs = Change(ledger.delivery_logs(settled))
             warehouse.commit({"ledger": ledger_change(settled), "delivery_logs": logs})
     entries = warehouse.read("ledger")
@@ -74,10 +73,9 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cells are mapped by position, so a moved column would load into the wrong field unnoticed.
     """
-    sheets = _headed_sheets(spark, data_dir).selectExpr(
-        *_FEED_SHEET, *LANDING_ORDER, f"{evaluated_once('header')} AS value"
-    )
-    changed = _with_previous(sheets.where("value IS NOT NULL")).where("value <> previous_value")
+    sheets = _headed_sheets(spark, data_dir)
+    headers = sheets.selectExpr(*_FEED_SHEET, *LANDING_ORDER, "header AS value")
+    changed = _with_previous(headers).where("value <> previous_value")
     shown = columns(header="to_json(value)", previous_header="to_json(previous_value)")
     return changed.select("file_id", "model", "market_id", "previous_file_id", *shown)
 
@@ -95,22 +93,6 @@ def delivery_volume_check(spark: SparkSession, data_dir: str, least_percent: int
     return shrunk.select("file_id", "model", "market_id", "previous_file_id", *shown)
 
 
-def _headed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    headed = [Format.DELIMITED, Format.WORKBOOK]
-    files = files_in_formats(market_files(spark, data_dir), ALL_LAYOUTS, headed)
-    return read_sheets(files, ALL_LAYOUTS)
-
-
-def _with_previous(sheets: DataFrame) -> DataFrame:
-    """Each sheet's `value` next to that of its forerunner; a feed's first file has no row."""
-    opened_once = Stage(new_folder(sheets.sparkSession))(sheets)
-    arrival, hour = packed([*LANDING_ORDER, "value"]), hour_number("landed_at")
-    followed = with_next_mark(opened_once, _FEED_SHEET, arrival, hour, "true", into="next")
-    return followed.where("next IS NOT NULL").selectExpr(
-        *_FEED_SHEET, "next.*", "file_id AS previous_file_id", "value AS previous_value"
-    )
-
-
 def cast_loss_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the values of accepted records that casting to an integer silently loses or cuts.
 
@@ -149,6 +131,23 @@ def cast_loss_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return written.read("cast_losses")
 
 
+def _headed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    headed = [Format.DELIMITED, Format.WORKBOOK]
+    files = files_in_formats(market_files(spark, data_dir), ALL_LAYOUTS, headed)
+    return read_sheets(files, ALL_LAYOUTS)
+
+
+def _with_previous(sheets: DataFrame) -> DataFrame:
+    """Each sheet's `value` next to that of its forerunner; a feed's first file has no row."""
+    stage = Stage(new_folder(sheets.sparkSession))
+    measured = stage(sheets).where("value IS NOT NULL")
+    sheet = packed(["file_id", "value"])
+    followed = with_next_value(measured, _FEED_SHEET, LANDING_ORDER, sheet, stage)
+    return followed.where("next_value IS NOT NULL").selectExpr(
+        *_FEED_SHEET, "next_value.*", "file_id AS previous_file_id", "value AS previous_value"
+    )
+
+
 def _integer_fields(placed: PlacedSheet) -> list[Field]:
     return [field for field in leaves(placed.sheet.fields) if field.type is Type.INTEGER]
 

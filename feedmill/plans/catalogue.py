@@ -10,6 +10,7 @@ from feedmill.operators.deliveries import SET_LISTING, set_deliveries
 from feedmill.operators.lookup import union_all
 from feedmill.operators.matching import required_feeds, route_objects, with_object_key
 from feedmill.plans.inputs import file_listing
+from feedmill.sinks.folders import Stage, new_folder
 from feedmill.sinks.warehouse import Warehouse, whole
 from feedmill.sources.tables import read_table
 
@@ -83,7 +84,8 @@ def feed_name_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_set_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each multi-file market and channel: its complete sets, and what is held and lacking."""
     is_dealer = f"primary_model = {literal(DEALER.name)}"
-    files = set_deliveries(file_listing(spark, data_dir).where(is_dealer).select(*SET_LISTING))
+    listing = file_listing(spark, data_dir).where(is_dealer).select(*SET_LISTING)
+    files = set_deliveries(listing, Stage(new_folder(spark)))
     progress = files.groupBy("market_id", "channel").agg(
         *columns(
             sets="count_if(file_id = delivery_id)",

@@ -1,14 +1,14 @@
 """A folder of output tables whose changes become visible together, or not at all.
 
-Spark writes every change to new files under `<table>/write=<id>/`. A small record in `_commits/`
-then names the files that are current. Nothing is overwritten or deleted, so a job that dies
+Spark writes every change to a new folder `<table>/write=<id>/`. A small record in `_commits/` then
+names the folders and files that are current. Nothing is overwritten or deleted, so a job that dies
 leaves the previous state intact and can simply be run again. There must be one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from urllib.parse import unquote
 
@@ -31,6 +31,7 @@ class Change:
             Only the files that hold such a row are written again.
         replace: All existing rows are taken out.
         initial: Stands for the existing rows as long as the table has never been written.
+        partition_by, file_format: Apply to a table that is new or replaced.
     """
 
     add: DataFrame | None = None
@@ -46,97 +47,113 @@ def whole(rows: DataFrame, *partition_by: str, file_format: str = "parquet") ->
     return Change(rows, replace=True, partition_by=partition_by, file_format=file_format)
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A table's entry in a commit. Its `paths` are folders or files within the table's folder."""
+
+    paths: list[str]
+    schema: dict
+    partition_by: list[str]
+    file_format: str
+
+
 class Warehouse:
-    """The tables under `root`, or in a new shared folder, as of the latest commit."""
+    """The tables under `root`, or in a new shared folder, as of the latest commit.
+
+    Attributes:
+        version: The number of commits so far.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark)
         self.files = FileSystem(spark, self.root)
-        self._state = {"version": 0, "tables": {}, "batches": {}}
-        if latest := self.files.last_name(f"{self.root}/_commits/*.json"):
-            self._state = json.loads(self.files.read(f"{self.root}/_commits/{latest}"))
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return self._state["version"]
+        latest = self.files.last_name(f"{self.root}/_commits/*.json")
+        record = json.loads(self.files.read(f"{self.root}/_commits/{latest}")) if latest else {}
+        self.version: int = record.get("version", 0)
+        self._batches: dict[str, int] = record.get("batches", {})
+        self._tables = {table: _Table(**entry) for table, entry in record.get("tables", {}).items()}
 
     @property
     def tables(self) -> list[str]:
-        return sorted(self._state["tables"])
+        return sorted(self._tables)
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
-        return batch_id <= self._state["batches"].get(stream, -1)
+        return batch_id <= self._batches.get(stream, -1)
 
     def read(self, table: str) -> DataFrame:
-        return self._rows(table, self._state["tables"][table]["files"])
+        return self._rows(table, self._tables[table].paths)
 
     def find(self, table: str, otherwise: DataFrame | None = None) -> DataFrame | None:
         """The table's rows, or `otherwise` if it has never been written."""
-        return self.read(table) if table in self._state["tables"] else otherwise
+        return self.read(table) if table in self._tables else otherwise
 
     def publish(self, **tables: DataFrame | Change) -> "Warehouse":
         """Replace the content of the named tables."""
         self.commit({t: c if isinstance(c, Change) else whole(c) for t, c in tables.items()})
         return self
 
+    def compact(self, table: str) -> None:
+        """Write a table that many small batches have built up again, in files of even size."""
+        entry = self._tables[table]
+        rows = self.read(table).hint("rebalance", *entry.partition_by)
+        self.commit({table: whole(rows, *entry.partition_by, file_format=entry.file_format)})
+
     def commit(self, changes: Mapping[str, Change], batch: tuple[str, int] | None = None) -> None:
         """Write all changes, then make them current in one step, along with a stream's `batch`."""
         touched = self._touched_files(changes)
         writes = [partial(self._write, table, change, touched) for table, change in changes.items()]
-        written = dict(zip(changes, concurrently(self.spark, writes)))
-        state = {
-            "version": self.version + 1,
-            "tables": self._state["tables"] | written,
-            "batches": self._state["batches"] | dict([batch] if batch else []),
-        }
-        self.files.create(f"{self.root}/_commits/{state['version']:012}.json", json.dumps(state))
-        self._state = state
-
-    def _write(self, table: str, change: Change, touched: set[str]) -> dict:
-        entry = None if change.replace else self._state["tables"].get(table)
-        untouched, rows = [], change.initial
-        if entry:
-            untouched = [file for file in entry["files"] if file not in touched]
-            rows = self._rows(table, [file for file in entry["files"] if file in touched])
+        tables = self._tables | dict(zip(changes, concurrently(self.spark, writes)))
+        version, batches = self.version + 1, self._batches | dict([batch] if batch else [])
+        record = {"version": version, "batches": batches, "tables": tables}
+        path = f"{self.root}/_commits/{version:012}.json"
+        self.files.create(path, json.dumps(record, default=asdict))
+        self.version, self._batches, self._tables = version, batches, tables
+
+    def _write(self, table: str, change: Change, touched: set[str]) -> _Table:
+        existing = None if change.replace else self._tables.get(table)
+        kept, rows = [], change.initial
+        if existing:
+            paths = self._opened_where_touched(table, touched)
+            kept = [path for path in paths if path not in touched]
+            rows = self._rows(table, [path for path in paths if path in touched])
         if rows is not None and change.remove is not None:
             rows = lookup(rows, change.remove, change.remove.columns, "left_anti")
         if change.add is not None:
-            rows = change.add if rows is None else rows.unionByName(change.add, True)
-        folder = f"{self.root}/{table}/write={self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(folder, change.file_format, partitionBy=list(change.partition_by) or None)
-        added = self.spark.read.load(folder, change.file_format, rows.schema).inputFiles()
-        return {
-            "format": change.file_format,
-            "schema": rows.schema.jsonValue(),
-            "files": untouched + sorted(map(_within_table, added)),
-        }
+            rows = change.add if rows is None else union_all([rows, change.add])
+        form = existing or change
+        folder = f"write={self.version + 1}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write.format(form.file_format).partitionBy(*form.partition_by)
+        writer.save(f"{self.root}/{table}/{folder}")
+        schema = rows.schema.jsonValue()
+        return _Table([*kept, folder], schema, list(form.partition_by), form.file_format)
 
     def _touched_files(self, changes: Mapping[str, Change]) -> set[str]:
-        """The files that hold a row to remove: at most those that the last commit lists."""
+        """The names of the files that hold a row to remove."""
         hits = []
         for table, change in changes.items():
-            files = self._state["tables"].get(table, {}).get("files")
-            if files and change.remove is not None:
-                rows = self._scan(table, files).selectExpr("*", "_metadata.file_path AS _file")
+            if table in self._tables and change.remove is not None:
+                rows = self._rows(table, self._tables[table].paths, "_metadata.file_path AS _file")
                 matched = lookup(rows, change.remove, change.remove.columns, "left_semi")
                 hits.append(matched.select("_file"))
         found = union_all(hits).distinct().collect() if hits else []
         return {_within_table(uri) for (uri,) in found}
 
-    def _rows(self, table: str, files: Sequence[str]) -> DataFrame:
-        fields = self._state["tables"][table]["schema"]["fields"]
-        return self._scan(table, files).selectExpr(*(name(field["name"]) for field in fields))
-
-    def _scan(self, table: str, files: Sequence[str]) -> DataFrame:
-        entry = self._state["tables"][table]
-        if not files:
-            return no_rows(self.spark, json.dumps(entry["schema"]))
-        schema = StructType.fromJson(entry["schema"])
-        folder = f"{self.root}/{table}"
-        paths = [f"{folder}/{file}" for file in files]
-        return self.spark.read.load(paths, entry["format"], schema, basePath=folder)
+    def _opened_where_touched(self, table: str, touched: set[str]) -> list[str]:
+        """The table's paths, with each folder that holds a touched file given file by file."""
+        paths = set(self._tables[table].paths)
+        folders = paths & {file.partition("/")[0] for file in touched}
+        files = self._rows(table, sorted(folders)).inputFiles() if folders else []
+        return sorted([*(paths - folders), *map(_within_table, files)])
+
+    def _rows(self, table: str, paths: Sequence[str], *further: str) -> DataFrame:
+        entry, folder = self._tables[table], f"{self.root}/{table}"
+        if not paths:
+            return no_rows(self.spark, json.dumps(entry.schema))
+        schema = StructType.fromJson(entry.schema)
+        located = [f"{folder}/{path}" for path in paths]
+        rows = self.spark.read.load(located, entry.file_format, schema, basePath=folder)
+        return rows.selectExpr(*map(name, schema.names), *further)
 
 
 def _within_table(uri: str) -> str:

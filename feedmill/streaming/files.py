@@ -54,7 +54,8 @@ def start_feed_sets(
         if known is not None:
             held = known.where("state = 'waiting'").select("state", *SET_LISTING)
             files = files.unionByName(held.drop("state"))
-        return {"feed_sets": Change(set_deliveries(files), remove=held, partition_by=["state"])}
+        judged = set_deliveries(files, stage)
+        return {"feed_sets": Change(judged, remove=held, partition_by=["state"])}
 
     return start_stream(listing, warehouse, "feed_sets", changes_of, interval)
 

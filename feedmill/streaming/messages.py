@@ -1,5 +1,9 @@
 """The stream of object-created messages."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +39,7 @@ def start_dispatch(
         )
         return {"launches": Change(launches), "launch_counts": whole(totals)}
 
-    once = routed.dropDuplicates(["notice_id"])
+    once = _thinned(routed).dropDuplicates(["notice_id"])
     return start_stream(once, warehouse, "dispatch", changes_of, interval)
 
 
@@ -43,3 +47,17 @@ def stream_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Replay the messages; returns the number of launches per job, brand, country and channel."""
     messages = read_table(spark, data_dir, "notifications")
     return replay(messages, Warehouse(spark, out_dir), start_dispatch).read("launch_counts")
+
+
+def _thinned(messages: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    A streaming `dropDuplicates` combines nothing before its shuffle, so a flood of copies of one
+    message would otherwise all go to one task.
+    """
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["notice_id"].to_numpy(), return_index=True)[1])
+
+    return messages.mapInArrow(first_copies, messages.schema)

@@ -6,9 +6,8 @@ from itertools import accumulate, groupby
 import pytest
 
 from feedmill.layouts import ALL_LAYOUTS
-from feedmill.operators import nesting, ordering
+from feedmill.operators import deliveries, nesting, ordering
 from feedmill.operators.clusters import cluster_roots
-from feedmill.operators.deliveries import set_deliveries
 from feedmill.operators.market_checks import with_faults
 from feedmill.operators.merging import Policy, merge_feeds, merge_records
 from feedmill.operators.profiling import profile
@@ -141,7 +140,9 @@ def test_split_loses_no_row_to_a_null_condition(spark):
     assert_same_rows(kept, [(2,), (None,)])
 
 
-def test_sets_form_as_if_files_were_taken_one_by_one(harsh_spark):
+@pytest.mark.parametrize("run_files", [3, 40])
+def test_sets_form_as_if_files_were_taken_one_by_one(harsh_spark, monkeypatch, run_files):
+    monkeypatch.setattr(deliveries, "RUN_FILES", run_files)
     chance = random.Random(3)
     required = {1: [1, 2], 2: [1, 2, 3, 4, 5], 3: [3], 4: [], 5: [1, 9]}
     files = [
@@ -166,21 +167,25 @@ def test_sets_form_as_if_files_were_taken_one_by_one(harsh_spark):
             line.clear()
     schema = """landed_at TIMESTAMP_NTZ, file_id BIGINT, market_id BIGINT, channel STRING,
         feed_no INT, required_feeds ARRAY<INT>"""
-    found = set_deliveries(frame(harsh_spark, schema, files))
     outcomes = [(file_id, *outcome) for file_id, outcome in expected.items()]
-    assert_same_rows(found.select("file_id", "state", "delivery_id"), outcomes)
+    with scratch(harsh_spark) as stage:
+        found = deliveries.set_deliveries(frame(harsh_spark, schema, files), stage)
+        assert_same_rows(found.select("file_id", "state", "delivery_id"), outcomes)
 
 
 @pytest.mark.parametrize("slice_links", [10**6, 40], ids=["in one slice", "across slices"])
 def test_clusters_follow_long_chains_and_widely_shared_values(spark, slice_links):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
     chance = random.Random(4)
     chain = chance.sample(range(-200, 200), 400)
     links = [(1, node, f"step {at + side}") for at, node in enumerate(chain) for side in (0, 1)]
     links += [(1, node, "hotline") for node in range(1000, 1300)]
     links += [(2, chance.randrange(2000, 2200), f"step {chance.randrange(200)}") for _ in range(260)]
+    links += [(node // 4, node, "tiny realm") for node in range(4000, 4200)]
     roots = connected((node, (realm, value)) for realm, node, value in links)
-    with scratch(spark) as stage:
-        source = frame(spark, "realm BIGINT, node BIGINT, value STRING", links)
+    with scratch(session) as stage:
+        source = frame(session, "realm BIGINT, node BIGINT, value STRING", links)
         found = cluster_roots(source, stage, slice_links)
         assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 

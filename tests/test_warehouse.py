@@ -17,9 +17,7 @@ def test_only_the_files_that_hold_a_removed_row_are_written_again(spark, tmp_pat
     root = str(tmp_path / "with space")
     rows = frame(spark, PARTS, [("a b", "1"), ("a b", None), ("007", "2")]).coalesce(1)
     before = Warehouse(spark, root).publish(t=whole(rows, "part")).read("t")
-    Warehouse(spark, root).commit(
-        {"t": Change(remove=frame(spark, "key STRING", [(None,)]), partition_by=["part"])}
-    )
+    Warehouse(spark, root).commit({"t": Change(remove=frame(spark, "key STRING", [(None,)]))})
     after = Warehouse(spark, root).read("t")
     assert_same_rows(after, [("a b", "1"), ("007", "2")])
     (shared,) = set(before.inputFiles()) & set(after.inputFiles())
@@ -55,10 +53,20 @@ def test_an_empty_table_keeps_its_columns_and_may_gain_more(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path)).publish(t=whole(frame(spark, PARTS, []), "part"))
     assert (warehouse.read("t").columns, warehouse.read("t").count()) == (["part", "key"], 0)
     for rows in (frame(spark, PARTS, [("a", "1")]), frame(spark, "part STRING, n INT", [("a", 2)])):
-        warehouse.commit({"t": Change(rows, partition_by=["part"])})
+        warehouse.commit({"t": Change(rows)})
     assert_same_rows(warehouse.read("t"), [("a", "1", None), ("a", None, 2)])
 
 
+def test_compacting_keeps_rows_and_partitions_in_fewer_files(spark, tmp_path):
+    warehouse, rows = Warehouse(spark, str(tmp_path)), [("a", "1"), ("b", "2")]
+    for _ in range(3):
+        warehouse.commit({"t": Change(frame(spark, PARTS, rows), partition_by=["part"])})
+    warehouse.compact("t")
+    assert_same_rows(warehouse.read("t"), rows * 3)
+    folders = sorted(Path(file).parent.name for file in warehouse.read("t").inputFiles())
+    assert folders == ["part=a", "part=b"]
+
+
 def test_an_upsert_ignores_rows_older_than_the_stored_one(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for rows in ([("a", 2, "x"), ("b", 2, "x")], [("a", 1, "late"), ("b", 3, None), ("c", 1, "y")]):
