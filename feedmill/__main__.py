@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from feedmill.jobs import JOBS, writes_output
 from feedmill.plans.onboarding import configured_loader
 from feedmill.session import build_session
-from feedmill.settings import SettingsError
+from feedmill.settings.values import SettingsError
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.landing import UPLOAD_FOLDERS, read_landing
@@ -61,7 +61,8 @@ def _run(options: argparse.Namespace) -> None:
     else:
         result = job(spark, options.data)
         if options.out:
-            result = Warehouse(spark, options.out).publish(**{options.job: result}).read(options.job)
+            saved = Warehouse(spark, options.out).publish(**{options.job: result})
+            result = saved.read(options.job)
     result.show()
 
 

@@ -3,7 +3,7 @@
 No expression here raises on any input, with or without ANSI mode; unusable text gives null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from feedmill.functions.sql import Sql, any_of, case, literal, regex_quoted
 
@@ -42,14 +42,17 @@ def is_word(cell: Sql, *words: str) -> Sql:
     return f"({matches(cell, '(?i)' + '|'.join(map(regex_quoted, words)))} <=> true)"
 
 
+def _missing_pattern(words: Sequence[str]) -> str:
+    return "|".join([_PADDING, *map(regex_quoted, words)])
+
+
 def _spells_missing(cell: Sql, words: Sequence[str]) -> Sql:
     # A look at the first byte clears most cells, several times faster than the regular expression.
     # All white space sorts before the digits or after the letters of ASCII.
     initials = sorted({word[0] for word in words if word >= "0"})
     suspects = [f"{cell} < '0'", f"{cell} > '~'"]
     suspects += [f"startswith({cell}, {literal(initial)})" for initial in initials]
-    spellings = "|".join([_PADDING, *map(regex_quoted, words)])
-    return f"({any_of(suspects)} AND {matches(cell, spellings)})"
+    return f"({any_of(suspects)} AND {matches(cell, _missing_pattern(words))})"
 
 
 def is_missing(cell: Sql, words: Sequence[str] = MISSING_WORDS) -> Sql:
@@ -61,6 +64,12 @@ def is_present(cell: Sql, words: Sequence[str] = MISSING_WORDS) -> Sql:
     return f"(NOT {is_missing(cell, words)})"
 
 
+def any_present(row: Iterable[Sql]) -> Sql:
+    """Whether some cell has a value. The first cell mostly decides, so brevity beats shortcuts."""
+    pattern = _missing_pattern(MISSING_WORDS)
+    return any_of("NOT " + matches(f"coalesce({cell}, '')", pattern) for cell in row)
+
+
 def text(cell: Sql, words: Sequence[str] = MISSING_WORDS) -> Sql:
     """The cell unchanged, or null if it is missing."""
     return f"IF({_spells_missing(cell, words)}, NULL, {cell})"
@@ -139,8 +148,8 @@ def without_affixes(cell: Sql, prefix: str = "", suffix: str = "") -> Sql:
 
 
 def tokens(cell: Sql, separator: str) -> Sql:
-    """The cell split on a literal separator, empty tokens included; one token without one."""
-    return f"split({cell}, {literal(regex_quoted(separator))})" if separator else f"array({cell})"
+    """The cell split on a literal separator, empty tokens included."""
+    return f"split({cell}, {literal(regex_quoted(separator))})"
 
 
 def token(cell: Sql, separator: str, position: int) -> Sql:

@@ -51,10 +51,11 @@ def formatted(value: Sql, pattern: str) -> Sql:
     `date_format` first moves the value into the session's zone, which shifts the times that
     daylight saving skips. So in any zone but UTC the slower JSON writer does the formatting.
     """
+    is_utc = "current_timezone() IN ('UTC', 'Etc/UTC')"
     as_json = f"to_json(array({value}), map('timestampNTZFormat', {literal(pattern)}))"
     return case(
         [
-            ("current_timezone() IN ('UTC', 'Etc/UTC')", f"date_format({value}, {literal(pattern)})"),
+            (is_utc, f"date_format({value}, {literal(pattern)})"),
             (f"{value} IS NOT NULL", f"get_json_object({as_json}, '$[0]')"),
         ]
     )

@@ -13,10 +13,9 @@ from feedmill.operators.deliveries import single_deliveries
 from feedmill.operators.lookup import lookup
 from feedmill.operators.matching import match_files
 from feedmill.operators.records import IS_ACCEPTED, checked_rows, reject_log, sheet_counts
-from feedmill.operators.reports import COUNTS
 from feedmill.operators.rules import ID_PREFIX, MarketRules, Tables, stacked
 from feedmill.operators.scopes import STAMPS, market_keys
-from feedmill.sinks.folders import Stage, concurrently, scratch
+from feedmill.sinks.folders import Stage, scratch
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Change, Warehouse, whole
 from feedmill.sources.tables import empty_table
@@ -24,7 +23,7 @@ from feedmill.spec import Layout, placed_sheets
 
 _FROM_MARKET = (*STAMPS, "id_prefix", "scope_keys")
 _OF_FILE = ("file_id", "landed_at", "is_new", "market_id", "channel", *STAMPS, "id_prefix")
-_OF_ROW = ("sheet_id", "sheet_no", "model", "row_no", "is_record", "failure", "cells")
+_OF_ROW = ("sheet_id", "sheet_no", "model", "row_no", "is_record", "failure", "values")
 _LOAD = ("collection_name", *FROM_DELIVERY, "scope_keys")
 
 
@@ -123,7 +122,8 @@ class Loader:
         header = ["header"] if any(sheet.reads_by_heading for sheet in placed) else []
         file = f"IF(row_no = 0, {packed([*ledger.FILE_COLUMNS, *_FROM_MARKET])}, NULL) AS file"
         checked = checked_rows(pending, self.layouts)
-        rows = stage(checked.selectExpr(*_OF_FILE, *_OF_ROW, *header, file), "sheet_id")
+        raw = "IF(failure IS NULL, NULL, cells) AS cells"
+        rows = stage(checked.selectExpr(*_OF_FILE, *_OF_ROW, *header, raw, file), "sheet_id")
         summary = columns(file="any_value(file, true)", sheets=sheet_counts(placed))
         files = rows.groupBy("file_id").agg(*summary).select("file.*", "sheets")
         if self._has_sets:

@@ -12,22 +12,26 @@ from feedmill.spec import AnyField, Field, GroupList, Nested, Type, ZippedList,
 
 @dataclass(frozen=True)
 class CellSource:
-    """Where a row keeps the cell of each field, and which words mean "no value" there."""
+    """Where a row keeps the cell of each field, and which words mean "no value" there.
+
+    Attributes:
+        is_normalised: Missing cells are null already, so only cleaned text needs a look.
+    """
 
     locate: Callable[[Field], Sql]
     missing_words: Sequence[str] = cells.MISSING_WORDS
+    is_normalised: bool = False
 
     def cell(self, field: Field) -> Sql:
         """The text that is checked and converted: the constant, the cell or the default."""
-        if field.constant:
-            return literal(field.constant)
-        found = self.locate(field)
-        if field.default:
-            return f"IF({self.is_missing(found)}, {literal(field.default)}, {found})"
-        return found
+        return self.text(field) if field.constant or field.default else self.locate(field)
 
-    def is_missing(self, cell: Sql) -> Sql:
-        return cells.is_missing(cell, self.missing_words)
+    def text(self, field: Field) -> Sql:
+        """As `cell`, but null if it is missing."""
+        found = literal(field.constant) if field.constant else self.locate(field)
+        if field.constant or not self.is_normalised:
+            found = cells.text(found, self.missing_words)
+        return f"coalesce({found}, {literal(field.default)})" if field.default else found
 
 
 NAMED_COLUMNS = CellSource(lambda field: name(field.origin))
@@ -53,7 +57,7 @@ def field_value(field: AnyField, source: CellSource = NAMED_COLUMNS) -> Sql:
         case ZippedList():
             return _zipped_list(field, source)
         case Field(raw=True):
-            return cells.text(source.cell(field), source.missing_words)
+            return source.text(field)
         case Field(is_list=True):
             return _value_list(field, source)
         case _:
@@ -77,10 +81,11 @@ def _cast(field: Field, cell: Sql, source: CellSource) -> Sql:
 
 
 def _scalar(field: Field, source: CellSource) -> Sql:
-    cell = source.cell(field)
-    if field.separator or field.prefix or field.suffix:
-        # Cleaning must not make a value out of a missing cell, such as the token `N` of `N/A`.
-        cell = cells.text(cell, source.missing_words)
+    if not (field.separator or field.prefix or field.suffix):
+        is_text = field.type is Type.TEXT
+        return source.text(field) if is_text else _cast(field, source.cell(field), source)
+    # Cleaning must not make a value out of a missing cell, such as the token `N` of `N/A`.
+    cell = source.text(field)
     if field.separator and field.token is not None:
         cell = cells.token(cell, field.separator, field.token)
     elif field.separator:
@@ -89,13 +94,15 @@ def _scalar(field: Field, source: CellSource) -> Sql:
 
 
 def _tokens(field: Field, source: CellSource) -> Sql:
-    cell = source.cell(field)
-    tokens = cells.tokens(cells.without_affixes(cell, field.prefix, field.suffix), field.separator)
-    return f"IF({source.is_missing(cell)}, array(), {tokens})"
+    cell = cells.without_affixes(source.text(field), field.prefix, field.suffix)
+    if field.separator:
+        return cells.list_or_empty(cells.tokens(cell, field.separator))
+    return f"array_compact(array({cell}))"
 
 
 def _value_list(field: Field, source: CellSource) -> Sql:
-    values = f"filter({_tokens(field, source)}, token -> NOT {source.is_missing('token')})"
+    is_present = cells.is_present("token", source.missing_words)
+    values = f"filter({_tokens(field, source)}, token -> {is_present})"
     if field.type is not Type.TEXT:
         values = f"transform({values}, token -> {_cast(field, 'token', source)})"
     return f"array_distinct({values})" if field.distinct else values

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from feedmill.functions import cells
-from feedmill.functions.sql import Sql, array, case, columns, literal, struct
+from feedmill.functions.sql import Sql, array, case, columns, evaluated_once, literal, struct
 from feedmill.operators.mapping import CellSource
 from feedmill.operators.reports import parse_counts
 from feedmill.operators.validation import first_failure, sender_message
@@ -18,22 +18,23 @@ IS_ACCEPTED = "is_record AND failure IS NULL"
 def cell_source(placed: PlacedSheet) -> CellSource:
     """How the fields of a sheet find their cells in the result of `read_rows`."""
     if placed.format is not Format.XML:
-        return CellSource(_locate)
+        return CellSource(_locate, is_normalised=placed.format is not Format.FIXED_WIDTH)
     paths = xml_cells(placed)
     return CellSource(
-        lambda field: f"get(cells, {paths.index((field.origin, field.joiner))})",
+        lambda field: f"get(values, {paths.index((field.origin, field.joiner))})",
         cells.XML_MISSING_WORDS,
+        is_normalised=True,
     )
 
 
 def _locate(field: Field) -> Sql:
     match field.origin:
         case Span(start, length):
-            return f"substring(get(cells, 0), {start + 1}, {length})"
+            return f"substring(get(values, 0), {start + 1}, {length})"
         case int(position):
-            return f"get(cells, {position})"
+            return f"get(values, {position})"
         case heading:
-            return f"get(cells, int(array_position(header, {literal(heading)})) - 1)"
+            return f"get(values, int(array_position(header, {literal(heading)})) - 1)"
 
 
 def per_sheet(placed: Sequence[PlacedSheet], value: Callable[[PlacedSheet], Sql]) -> Sql:
@@ -47,7 +48,7 @@ def checked_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         placed_sheets(layouts), lambda p: first_failure(p.sheet.fields, cell_source(p))
     )
     rows = read_rows(files, layouts)
-    return rows.select("*", *columns(failure=f"IF(is_record, {failure}, NULL)"))
+    return rows.select("*", *columns(failure=evaluated_once(f"IF(is_record, {failure}, NULL)")))
 
 
 def reject_log(checked: DataFrame) -> DataFrame:

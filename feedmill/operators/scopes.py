@@ -19,7 +19,9 @@ from feedmill.operators.lookup import lookup
 STAMPS = ("brands", "owner_name", "country", "lang")
 
 
-def _key(brand: Sql = "NULL", country: Sql = "NULL", lang: Sql = "NULL", owner: Sql = "NULL") -> Sql:
+def _key(
+    brand: Sql = "NULL", country: Sql = "NULL", lang: Sql = "NULL", owner: Sql = "NULL"
+) -> Sql:
     parts = {"brand": brand, "country": country, "lang": lang, "owner": owner}
     return struct({part: f"string({value})" for part, value in parts.items()})
 
@@ -101,7 +103,8 @@ def totals_in_scope(
     per_key = per_document_key(lots).groupBy(*keys)
     sums = per_key.agg(*columns(**{amount: f"sum({name(amount)})" for amount in amounts}))
     added = f"transform({market_keys()}, key -> {struct({'scope_key': 'key', 'sign': '1'})})"
-    overlap = f"IF({_IS_UNION}, array({struct({'scope_key': _OWNED_AT_HOME, 'sign': '-1'})}), array())"
-    terms = markets.selectExpr("market_id", *within, f"inline(concat({added}, {overlap}))")
+    overlap = struct({"scope_key": _OWNED_AT_HOME, "sign": "-1"})
+    subtracted = f"IF({_IS_UNION}, array({overlap}), array())"
+    terms = markets.selectExpr("market_id", *within, f"inline(concat({added}, {subtracted}))")
     signed = {amount: f"coalesce(sum(sign * {name(amount)}), 0)" for amount in amounts}
     return lookup(terms, sums, keys).groupBy("market_id", *within).agg(*columns(**signed))

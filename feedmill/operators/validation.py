@@ -30,8 +30,7 @@ class Check:
 def checks(fields: Iterable[AnyField], source: CellSource = NAMED_COLUMNS) -> Iterator[Check]:
     """All checks in the order they apply. A missing cell fails each, even if it is optional."""
     for field in leaves(fields):
-        cell = source.cell(field)
-        missing = source.is_missing(cell)
+        cell, missing = source.cell(field), f"({source.text(field)} IS NULL)"
         if field.mandatory:
             yield Check(field, "mandatory", missing, "cannot be NULL")
         if field.min_length is not None:
@@ -48,7 +47,7 @@ def is_accepted(fields: Iterable[AnyField], source: CellSource = NAMED_COLUMNS)
 
 def without_blank_rows(rows: DataFrame, cell_columns: Iterable[str]) -> DataFrame:
     """The rows in which at least one cell has a value."""
-    return rows.where(any_of(cells.is_present(name(column)) for column in cell_columns))
+    return rows.where(cells.any_present(map(name, cell_columns)))
 
 
 def first_failure(fields: Iterable[AnyField], source: CellSource = NAMED_COLUMNS) -> Sql:

@@ -154,8 +154,7 @@ def _integer_fields(placed: PlacedSheet) -> list[Field]:
 
 def _integer_cells(placed: PlacedSheet) -> Sql:
     source = records.cell_source(placed)
-    texts = {
-        field.target: cells.text(source.cell(field), source.missing_words)
+    return array(
+        struct({"field_name": literal(field.target), "cell": source.text(field)})
         for field in _integer_fields(placed)
-    }
-    return array(struct({"field_name": literal(f), "cell": text}) for f, text in texts.items())
+    )

@@ -90,7 +90,7 @@ def cast_locale_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read flags by the senders' vocabulary, which unlike Spark's takes `x` for true but not `t`."""
+    """Read flags by the senders' vocabulary, in which `x` is true and `t` means nothing."""
     fields = [Field("engine_has_gas", Type.BOOLEAN), Field("has_warranty", Type.BOOLEAN)]
     return map_fields(read_table(spark, data_dir, "car_rows"), fields, "row_id")
 

@@ -15,7 +15,8 @@ from feedmill.operators.lookup import union_all
 from feedmill.operators.market_checks import with_faults
 from feedmill.operators.rules import MarketRules, stacked
 from feedmill.plans.inputs import document_store, flat_stamps
-from feedmill.settings import ConfiguredMarket, SettingsError, read_settings
+from feedmill.settings.markets import ConfiguredMarket, read_settings
+from feedmill.settings.values import SettingsError
 from feedmill.sinks.store import ENVELOPE, DocumentStore
 from feedmill.sources.tables import SCHEMAS, read_feed_files, read_table
 from feedmill.spec import Layout, leaves

@@ -28,4 +28,5 @@ SELECT model, row_id,
     comma_joined(brands) AS brands, owner_name, country, lang
 FROM merged JOIN markets m USING (market_id)
 QUALIFY multilanguage IS NOT TRUE
-    OR bool_or(model = 'person' AND coalesce(age, 18) >= 18) OVER (PARTITION BY market_id, person_id)
+    OR bool_or(model = 'person' AND coalesce(age, 18) >= 18)
+        OVER (PARTITION BY market_id, person_id)

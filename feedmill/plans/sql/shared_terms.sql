@@ -12,7 +12,8 @@ CASE WHEN regexp_full_match(unpadded(raw), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE]
     AND isfinite(try_cast(unpadded(raw) AS DOUBLE)) THEN try_cast(unpadded(raw) AS DOUBLE) END;
 
 CREATE MACRO cell_digits(raw) AS
-CASE WHEN regexp_full_match(unpadded(raw), '[+-]?[0-9]+') THEN try_cast(unpadded(raw) AS BIGINT) END;
+CASE WHEN regexp_full_match(unpadded(raw), '[+-]?[0-9]+')
+    THEN try_cast(unpadded(raw) AS BIGINT) END;
 
 CREATE MACRO cell_integer(raw) AS
 CASE WHEN regexp_full_match(unpadded(raw), '[+-]?[0-9]+') THEN try_cast(unpadded(raw) AS BIGINT)

@@ -1,6 +1,6 @@
 """Open landed files by their market's layout and cut them into sheets, rows and cells.
 
-Files of all formats are opened in one pass and without a shuffle. The input has one row per file,
+Files of all formats are opened in one pass, each by one task. The input has one row per file,
 with `payload`, `primary_model`, `feed_no` and the market's `field_sep`, `quote_mark` and,
 unless all text is UTF-8, `encodings`. All other columns are passed on.
 """
@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import cells
-from feedmill.functions.sql import Sql, any_of, case, columns, is_in, let, literal
+from feedmill.functions.sql import Sql, any_of, case, columns, evaluated_once, is_in, let, literal
 from feedmill.sources import binary, text
 from feedmill.spec import Format, Layout, PlacedSheet, leaves, placed_sheets
 
+CHUNK_ROWS = 4096
+
 _TEXT_FORMATS = (Format.DELIMITED, Format.FIXED_WIDTH)
 
 # Why a file of each format may be unreadable.
@@ -48,7 +50,7 @@ def read_sheets(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         f"IF({grid} IS NULL, NULL, {header}) AS header",
         f"IF({grid} IS NULL, NULL, greatest(size({grid}) - 1, 0L)) AS data_rows",
     )
-    has_header = is_in("feed.format", [Format.DELIMITED, Format.WORKBOOK])
+    has_header = is_in("format", [Format.DELIMITED, Format.WORKBOOK])
     shape = case(
         [
             ("grids IS NULL", "'unreadable'"),
@@ -58,24 +60,52 @@ def read_sheets(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         ],
         otherwise="'ok'",
     )
-    return measured.selectExpr("* EXCEPT (payload, grids, slot)", f"{shape} AS shape")
+    return measured.selectExpr("* EXCEPT (payload, feed, grids, slot)", f"{shape} AS shape")
 
 
 def read_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The result of `read_sheets` for each row of a sheet, with `row_no` and `cells`.
+    """The result of `read_sheets` for each row of a sheet. Adds:
 
-    Data rows count from 1. Every sheet has a row 0, its header, even if it is empty or unreadable,
-    so that it can be reported. A data row `is_record` unless its file is faulty or its sheet narrow.
+    * `row_no`: from 1 for data rows. Every sheet has a row 0, its header, even if it is empty or
+      unreadable, so that it can be reported;
+    * `cells` as they were sent, and `values`: the same with null for each missing one. A
+      fixed-width line stays a single, unchanged cell, which its fields cut up;
+    * `is_record`: true for data rows, unless the file is faulty or the sheet narrow.
     """
-    rows = read_sheets(files, layouts).selectExpr("*", "posexplode_outer(grid) AS (at, uncut)")
+    placed = placed_sheets(layouts)
+    rows = spread_rows(read_sheets(files, layouts)).selectExpr(
+        "* EXCEPT (row)", f"{_cut('row', placed)} AS cells"
+    )
+    values = case(
+        [
+            (_is_format(Format.XML), _normalised(cells.XML_MISSING_WORDS)),
+            (_is_format(Format.FIXED_WIDTH), "cells"),
+        ],
+        otherwise=_normalised(cells.MISSING_WORDS),
+    )
     return rows.selectExpr(
-        "* EXCEPT (feed, grid, at, uncut)",
-        "coalesce(at, 0L) AS row_no",
-        f"{_cut('uncut', placed_sheets(layouts))} AS cells",
-        "fault IS NULL AND shape = 'ok' AND at > 0 AS is_record",
+        "* EXCEPT (format)",
+        f"{evaluated_once(values)} AS values",
+        "fault IS NULL AND shape = 'ok' AND row_no > 0 AS is_record",
     )
 
 
+def spread_rows(sheets: DataFrame) -> DataFrame:
+    """Turn each `grid` into a `row` per element, with its `row_no` from 0, on all executors.
+
+    One task has to open a file, but it hands the rows on in chunks, so that cutting, checking and
+    writing a very large file is shared like that of many small ones.
+    """
+    starts = f"sequence(1, greatest(size(grid), 1), {CHUNK_ROWS})"
+    chunks = f"transform({starts}, at -> slice(grid, at, {CHUNK_ROWS}))"
+    chunked = sheets.selectExpr("* EXCEPT (grid)", f"posexplode_outer({chunks}) AS (part, chunk)")
+    rows = chunked.hint("rebalance", "file_id", "sheet_no", "part").selectExpr(
+        "* EXCEPT (chunk)", "posexplode_outer(chunk) AS (at, row)"
+    )
+    row_no = f"part * {CHUNK_ROWS}L + coalesce(at, 0) AS row_no"
+    return rows.selectExpr("* EXCEPT (part, at)", row_no)
+
+
 def files_in_formats(
     files: DataFrame, layouts: Sequence[Layout], formats: Sequence[Format]
 ) -> DataFrame:
@@ -101,7 +131,7 @@ def _open_files(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
     formats = {sheet.format for sheet in placed}
     unpacked, content = [], text.decoded_utf8()
     if "encodings" in files.columns and formats.intersection(_TEXT_FORMATS):
-        unpacked.append(text.transcoded(is_in("feed.format", _TEXT_FORMATS)))
+        unpacked.append(text.transcoded(is_in("format", _TEXT_FORMATS)))
         content = text.decoded()
     if Format.WORKBOOK in formats:
         unpacked.append(binary.workbook_grids(_payload_if(Format.WORKBOOK)).alias("tabs"))
@@ -118,8 +148,8 @@ def _open_files(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
     files = _with_feed_readers(files, placed)
     if Format.DELIMITED in formats:
         files = text.with_dialect(files)
-    described = files.select("*", *columns(feed=_feed_of_file(placed)))
-    opened = described.select("*", *unpacked).select("*", *columns(grids=grids))
+    described = files.select("*", *columns(feed=_feed_of_file(placed))).select("*", "feed.format")
+    opened = described.select("*", *unpacked).select("*", *columns(grids=evaluated_once(grids)))
     return opened.drop("transcoded", "tabs", "elements")
 
 
@@ -163,7 +193,7 @@ def _is_file_of(placed: PlacedSheet) -> Sql:
 
 
 def _is_format(file_format: Format) -> Sql:
-    return f"feed.format = {literal(file_format)}"
+    return f"format = {literal(file_format)}"
 
 
 def _payload_if(file_format: Format) -> Column:
@@ -181,6 +211,10 @@ def _cut(row: Sql, placed: Sequence[PlacedSheet]) -> Sql:
     return f"IF({_is_format(Format.DELIMITED)}, {text.cells(f'get({row}, 0)')}, {row})"
 
 
+def _normalised(missing_words: Sequence[str]) -> Sql:
+    return f"transform(cells, cell -> {cells.text('cell', missing_words)})"
+
+
 def _fault(placed: Sequence[PlacedSheet]) -> Sql:
     formats = sorted({sheet.format for sheet in placed})
     faults = [

@@ -68,16 +68,20 @@ def with_dialect(files: DataFrame) -> DataFrame:
         "separator": "IF(length(field_sep) = 1, field_sep, ',')",
         "quote": """IF(length(quote_mark) = 1, quote_mark, '"')""",
     }
-    backslash = literal("\\")
-    escaped = (f"IF({m} RLIKE '[A-Za-z0-9]', {m}, concat({backslash}, {m}))" for m in marks.values())
     patterns = {
         role: f"format_string({literal(template)}, escaped[0], escaped[1])"
         for role, template in _PATTERNS.items()
     }
-    dialect = let("escaped", array(escaped), struct(marks | patterns))
+    dialect = let("escaped", array(map(_escaped, marks.values())), struct(marks | patterns))
     return files.select("*", *columns(dialect=dialect))
 
 
+def _escaped(mark: Sql) -> Sql:
+    """A character as it must be written in a regular expression, inside brackets or outside."""
+    backslash = literal("\\")
+    return f"IF({mark} RLIKE '[A-Za-z0-9]', {mark}, concat({backslash}, {mark}))"
+
+
 def records(text: Sql) -> Sql:
     """The non-empty records, whose quoted cells may span lines; null if one is never closed."""
     found = f"regexp_extract_all({text}, dialect.record_pattern, 1)"

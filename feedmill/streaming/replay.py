@@ -25,7 +25,8 @@ def replay(
     spark, files = warehouse.spark, warehouse.files
     backlog, inbox = f"{warehouse.root}/replay/backlog", f"{warehouse.root}/replay/inbox"
     if not files.exists(backlog):
-        number = slices_by(table, in_order_of, slices) if in_order_of else f"int(rand(0) * {slices})"
+        any_slice = f"int(rand(0) * {slices})"
+        number = slices_by(table, in_order_of, slices) if in_order_of else any_slice
         with files.temporary_folder(warehouse.root) as draft:
             table.select("*", *columns(slice=number)).write.parquet(draft, partitionBy="slice")
             if not files.last_name(f"{draft}/slice=*"):

@@ -353,7 +353,8 @@ class ByHand:
 
         for update in updates:
             if earlier := same_dealer(update, dealers):
-                earlier[0].update({f: update[f] for f in fields_of("dealer") if update[f] is not None})
+                sent = (name for name in fields_of("dealer") if update[name] is not None)
+                earlier[0].update({name: update[name] for name in sent})
             else:
                 dealers.append(update)
         return {"dealer": [d | {"services": same_dealer(d, services)} for d in dealers]}
@@ -381,7 +382,8 @@ class ByHand:
                 history.append((delivery[-1].file_id, name, market.market_id, channel, *counts))
                 for record in records:
                     own_prefix = prefix if name == market.primary_model else ""
-                    record["doc_id"] = "{}{}:{file_id}:{rank}:{row_no}".format(own_prefix, name, **record)
+                    origin = "{file_id}:{rank}:{row_no}".format(**record)
+                    record["doc_id"] = f"{own_prefix}{name}:{origin}"
                     if name == "person":
                         record["full_name"] = f"{record['first_name']} {record['last_name']}"
                     place = {"collection_name": name, "channel": channel, "stored_id": None}
@@ -470,7 +472,8 @@ class ByHand:
             for line in [(market.market_id, "live"), (market.market_id, "dark")]:
                 held = sorted(self.held[line])
                 lacking = [at for at in required_feeds(market) if at not in held]
-                names = ([market.feeds[at - 1]["file_pattern"] for at in p] for p in (held, lacking))
+                patterns = [feed["file_pattern"] for feed in market.feeds]
+                names = ([patterns[at - 1] for at in feeds] for feeds in (held, lacking))
                 yield *line, len(ready[line]), max(ready[line], default=None), *map(joined, names)
 
     def load_reject_log(self):

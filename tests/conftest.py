@@ -5,6 +5,7 @@ import pytest
 
 from feedmill.session import build_session
 from tests import made_up
+from tests.awkward import awkward_tables
 from tests.runs import Dataset, Runs
 
 
@@ -38,9 +39,13 @@ def small_tables():
 
 @pytest.fixture(scope="session")
 def runs(request, spark, harsh_spark, tmp_path_factory):
-    awkward = made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
+    awkward = made_up.write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
     sample = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("sample", "sf0.01")
-    datasets = {"sample": Dataset(spark, str(sample)), "awkward": Dataset(harsh_spark, awkward)}
+    datasets = {
+        "sample": Dataset(spark, str(sample)),
+        "awkward": Dataset(harsh_spark, awkward),
+        "empty": Dataset(spark, made_up.write_tables(tmp_path_factory.mktemp("empty"))),
+    }
     with Runs(datasets, tmp_path_factory.mktemp("out")) as started:
         for item in request.session.items:
             parameters = getattr(item, "callspec", None) and item.callspec.params

@@ -66,8 +66,14 @@ CASES = {
         dates.weekday_name(cells.integer("cell"), "'es'"),
         {"0": "Lunes", "2.9": "Miércoles", "7": None, "-1": None, str(2**32): None},
     ),
-    "channel": (paths.channel("cell"), {"a/b/_darkfeeds/": "dark", "dark/b/c/": "live", "a": "live"}),
-    "routing id": (paths.routing_id("cell"), {"f_m_fr_R1.v_2": "R1", "f_m_fr_.x": "", "f.a_b_c_d": None}),
+    "channel": (
+        paths.channel("cell"),
+        {"a/b/_darkfeeds/": "dark", "dark/b/c/": "live", "a": "live"},
+    ),
+    "routing id": (
+        paths.routing_id("cell"),
+        {"f_m_fr_R1.v_2": "R1", "f_m_fr_.x": "", "f.a_b_c_d": None},
+    ),
 }
 
 

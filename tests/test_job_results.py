@@ -31,7 +31,8 @@ def test_result_is_the_one_its_sql_states(runs, dataset, job):
     expected = ask_duckdb(runs.datasets[dataset].folder, statement_of(JOBS[job]))
     actual = runs.result(dataset, job)
     assert expected.num_rows
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 

@@ -99,7 +99,8 @@ def test_rules_apply_to_their_markets_only_and_an_emptied_delivery_deletes_nothi
     ]
     run = loader(spark, tmp_path, layouts.JPCAR, markets, rules=rules)
     run.load(frame(spark, "feed_files", files))
-    for name, expected in {"jpcar": [("de", "car"), ("jp", "van")], "maker": [("de", "any")]}.items():
+    collections = {"jpcar": [("de", "car"), ("jp", "van")], "maker": [("de", "any")]}
+    for name, expected in collections.items():
         assert_same_rows(run.store.collection(name).select("country", "model_name"), expected)
 
 

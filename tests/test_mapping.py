@@ -63,7 +63,8 @@ CASES = {
 @pytest.mark.parametrize("case", CASES)
 def test_field(spark, case):
     field, cells, expected = CASES[case]
-    assert dicts(map_fields(frame(spark, "a STRING, b STRING", [cells]), [field])) == [{"out": expected}]
+    rows = frame(spark, "a STRING, b STRING", [cells])
+    assert dicts(map_fields(rows, [field])) == [{"out": expected}]
 
 
 def test_the_first_failure_goes_by_field_and_then_by_check(spark):
@@ -71,7 +72,8 @@ def test_the_first_failure_goes_by_field_and_then_by_check(spark):
         Field("a", mandatory=True, min_length=3, pattern="[0-9]+"),
         Nested("inner", (Field("b", Type.INTEGER, mandatory=True),)),
     ]
-    cells = [(None, None), ("x", None), ("12a", None), ("123\n", "1"), ("123", ""), ("123", "prose")]
+    cells = [(None, None), ("x", None), ("12a", None), ("123\n", "1")]
+    cells += [("123", ""), ("123", "prose")]
     rows = frame(spark, "n INT, a STRING, b STRING", [(n, *row) for n, row in enumerate(cells)])
     rejected = dicts(validation.rejected_rows(rows, fields), "n")
     assert [(row["field_name"], row["failed_check"]) for row in rejected] == [

@@ -93,7 +93,8 @@ def test_ordered_join_numbers_pairs_across_pages(harsh_spark, tiny_blocks):
 
 def test_only_the_first_base_record_of_a_key_takes_corrections(spark):
     base = [("1", 1, 1, "a"), ("1", 1, 2, "b"), (None, 1, 3, "m")]
-    later = [("1", 2, 4, "c"), ("2", 2, 5, "d"), ("2", 2, 6, "e"), ("2", 2, 7, None), (None, 2, 8, "n")]
+    later = [("1", 2, 4, "c"), ("2", 2, 5, "d"), ("2", 2, 6, "e"), ("2", 2, 7, None)]
+    later.append((None, 2, 8, "n"))
     rows = frame(spark, f"{ROWS}, value STRING", base + later)
     merged = merge_feeds(rows, ["key"], ["feed", "id"], "feed = 1", ["value"])
     expected = [(1, "c", 2), (2, "b", 1), (3, "m", 1), (5, "e", 3), (8, "n", 1)]
@@ -181,7 +182,8 @@ def test_clusters_follow_long_chains_and_widely_shared_values(spark, slice_links
     chain = chance.sample(range(-200, 200), 400)
     links = [(1, node, f"step {at + side}") for at, node in enumerate(chain) for side in (0, 1)]
     links += [(1, node, "hotline") for node in range(1000, 1300)]
-    links += [(2, chance.randrange(2000, 2200), f"step {chance.randrange(200)}") for _ in range(260)]
+    for node in chance.choices(range(2000, 2200), k=260):
+        links.append((2, node, f"step {chance.randrange(200)}"))
     links += [(node // 4, node, "tiny realm") for node in range(4000, 4200)]
     roots = connected((node, (realm, value)) for realm, node, value in links)
     with scratch(session) as stage:

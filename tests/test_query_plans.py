@@ -25,10 +25,13 @@ def test_no_job_needs_a_broadcast_a_nested_loop_or_a_single_task(harsh_spark, sm
     assert ("Python" in plan) == (name in OPEN_FILES_IN_PYTHON)
 
 
-def test_files_of_all_formats_are_read_once_and_opened_in_one_python_step(spark, small_tables):
-    plan = plan_of(reject_log(checked_rows(market_files(spark, small_tables), ALL_LAYOUTS)))
-    assert plan.count("ArrowEvalPython") == 1
+def test_files_are_read_opened_and_cut_once_whatever_is_filtered_later(spark, small_tables):
+    checked = checked_rows(market_files(spark, small_tables), ALL_LAYOUTS)
+    plan = plan_of(reject_log(checked.where("fault IS NULL")))
     assert len(re.findall(r"FileScan parquet \[[^\]]*payload", plan)) == 1
+    assert plan.count("ArrowEvalPython") == 1
+    cuts = ("a text into records", "the header into cells", "a data row into cells")
+    assert plan.count("regexp_extract_all") == len(cuts)
 
 
 @pytest.mark.parametrize(
@@ -70,7 +73,8 @@ def test_one_large_group_is_numbered_by_many_tasks(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     count = 16 * ordering.BLOCK_ROWS
-    numbered = ordering.number_rows(session.range(count).selectExpr("1 AS key", "id"), ["key"], ["id"])
-    tasks = numbered.where("pos = id + 1").selectExpr("spark_partition_id() AS task").groupBy("task")
+    rows = session.range(count).selectExpr("1 AS key", "id")
+    numbered = ordering.number_rows(rows, ["key"], ["id"]).where("pos = id + 1")
+    tasks = numbered.selectExpr("spark_partition_id() AS task").groupBy("task")
     sizes = [row["count"] for row in tasks.count().collect()]
     assert sum(sizes) == count and max(sizes) <= count / 4

@@ -9,7 +9,8 @@ import pytest
 from feedmill.__main__ import main
 from feedmill.jobs import JOBS
 from feedmill.plans.onboarding import load_configured_feed
-from feedmill.settings import SettingsError, read_settings
+from feedmill.settings.markets import read_settings
+from feedmill.settings.values import SettingsError
 from feedmill.sinks.warehouse import Warehouse
 from tests import made_up
 from tests.frames import dicts
@@ -24,7 +25,8 @@ def parser(*fields, kind="csv", **sheet):
 
 
 def feed(pattern, config, **settings):
-    return {"filePattern": pattern, "parserConfigurations": [{"type": "a.b.Shop", "config": config}]} | settings
+    parsers = [{"type": "a.b.Shop", "config": config}]
+    return {"filePattern": pattern, "parserConfigurations": parsers} | settings
 
 
 def write_settings(folder, parsers, **overrides):
@@ -48,7 +50,7 @@ SOUND = parser(field("a", 0))
 FAULTS = {
     "shop.json: parserType must be one of": (parser(field("a", 0), kind="pdf"), {}),
     "sheet 0: 'target' is missing": (parser({"source": {"index": 0}}), {}),
-    "field a: 'source' is missing": (parser({"target": "a", "validations": {"mandatory": True}}), {}),
+    "needs a source": (parser({"target": "a", "validations": {"mandatory": True}}), {}),
     "field a: -1 is no number from 0": (parser(field("a", -1)), {}),
     "field a: 'length' is missing": (parser(field("a", 0), kind="fixed"), {}),
     "field a: valueType must be one of": (parser(field("a", 0, valueType="money")), {}),
@@ -88,7 +90,8 @@ def test_every_faulty_file_is_reported_at_once(tmp_path):
 
 
 def test_a_markets_own_parser_file_comes_before_the_shared_one(tmp_path):
-    config = write_settings(tmp_path, {"shop.json": SOUND, "acme/de/shop.json": parser(field("b", 0))})
+    parsers = {"shop.json": SOUND, "acme/de/shop.json": parser(field("b", 0))}
+    config = write_settings(tmp_path, parsers)
     (market,) = read_settings(config)
     assert market.layout.sheets[0].fields[0].target == "b"
 
@@ -96,18 +99,20 @@ def test_a_markets_own_parser_file_comes_before_the_shared_one(tmp_path):
 def test_the_command_line_loads_a_set_of_three_formats_from_a_landing_area(spark, tmp_path):
     shop_id = field("id", "0", valueType="integer", validations={"mandatory": "true"})
     by_id = [field("id", 0, processing={"removePrefix": "S-"})]
-    tags = field("tags", 3, type="list", separators={"list": "|"}, validation={"isAllowDuplicates": False})
+    tags = field("tags", 3, type="list", separators={"list": "|"})
+    tags["validation"] = {"isAllowDuplicates": False}
     opened = field("opened", 2, valueType="datetime", separators={"pattern": "%d.%m.%Y"})
     sheets = [
         {"index": 0, "priority": 0, "fields": [shop_id, field("country", 1), opened, tags]},
         {"index": 1, "join": {"joinBy": by_id}, "fields": [field("country", 1), field("note", 2)]},
     ]
     rent = field("rent", 1, valueType="number", separators={"decimal": ",", "group": "."})
+    clerk_id = field("id", "@id")
     staff = {"joinBy": [field("id", "^shop.@id")], "targetListPath": "people.staff"}
     parsers = {
         "base.json": {"parserType": "xlsx", "sheets": sheets},
-        "rents.json": parser(shop_id, rent, tags) | {"separator": ";"},
-        "staff.json": parser(field("id", "@id"), kind="xmlpath", index="all.shop.*.clerk", join=staff),
+        "rents.json": parser(shop_id, rent, tags, {"target": "unsent"}) | {"separator": ";"},
+        "staff.json": parser(clerk_id, kind="xmlpath", index="all.shop.*.clerk", join=staff),
     }
     feeds = [
         feed("base.xlsx", "base.json"),
@@ -143,6 +148,7 @@ def test_the_command_line_loads_a_set_of_three_formats_from_a_landing_area(spark
         "note": "corner",
         "opened": datetime(2020, 1, 5),
         "rent": 1200.5,
+        "unsent": None,
         "tags": ["x", "y", "größer"],
         "people": {"staff": [{"id": "b"}, {"id": "a"}]},
     }

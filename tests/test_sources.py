@@ -79,7 +79,8 @@ def test_encodings_are_tried_in_order_and_nothing_is_replaced(spark):
 
 
 def test_fixed_width_counts_code_points_and_keeps_padding(spark):
-    layout = layout_of(Format.FIXED_WIDTH, Field("a", source=Span(0, 3)), Field("b", source=Span(3, 3)))
+    fields = [Field("a", source=Span(0, 3)), Field("b", source=Span(3, 3))]
+    layout = layout_of(Format.FIXED_WIDTH, *fields)
     text = 'header\r\n🚗 ,"x surplus\r\n\r\n   y\nz'
     assert records(spark, layout, text.encode()) == [("🚗 ,", '"x '), (None, "y"), ("z", None)]
 

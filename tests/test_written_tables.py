@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from feedmill.operators.reports import COUNTS
 from feedmill.sources.tables import CELL_COLUMNS
 from tests.by_hand import by_hand, value
 from tests.frames import dicts
@@ -40,7 +41,7 @@ def column(warehouse, name, *tables):
 def test_the_main_load_writes_its_ledger_report_and_quarantine(written, hand):
     ledger = ("file_id", "market_id", "delivery_id", "outcome", "archive_key")
     assert_same_rows(written.read("ledger").select(*ledger), hand.feed_ledger())
-    report = ("file_id", "model", "market_id", "channel", "import_date", "total", "passed", "failed")
+    report = ("file_id", "model", "market_id", "channel", "import_date", *COUNTS)
     assert_same_rows(written.read("report").select(*report), hand.load_report())
     assert_same_rows(written.read("rejects").drop("cells"), hand.load_reject_log())
     assert written.read("ledger").where("outcome = 'rejected' AND reason IS NULL").isEmpty()
@@ -54,7 +55,8 @@ def test_collections_are_typed_split_by_channel_and_have_unique_ids(written):
     dealers = written.read("collections/dealer")
     assert dict(dealers.dtypes)["dealer_id"] == "bigint"
     assert dict(dealers.dtypes)["services"] == "array<struct<code:string,title:string>>"
-    assert {Path(file).parent.name for file in dealers.inputFiles()} == {"channel=live", "channel=dark"}
+    folders = {Path(file).parent.name for file in dealers.inputFiles()}
+    assert folders == {"channel=live", "channel=dark"}
 
 
 @of_job("load_all_markets", "load_resume_history", "feed_ledger", "stream_feed_sets")
@@ -150,7 +152,7 @@ def test_every_stored_document_is_kept_or_handed_back(written, hand):
 
 
 @of_job("update_where")
-def test_marking_changes_nothing_else_and_nothing_the_second_time(runs, dataset, job, written, hand):
+def test_marking_changes_only_marks_and_only_once(runs, dataset, job, written, hand):
     marks = {row["stored_id"]: row["soft_del"] for row in runs.result(dataset, job).to_pylist()}
     stored = hand.table("stored_docs")
     expected = [vars(d) | {"soft_del": marks.get(d.stored_id, d.soft_del)} for d in stored]
