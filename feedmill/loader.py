@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,35 +16,19 @@ from feedmill.operators.matching import match_files
 from feedmill.operators.records import IS_ACCEPTED, checked_rows, reject_log, sheet_counts
 from feedmill.operators.rules import ID_PREFIX, MarketRules, Tables, stacked
 from feedmill.operators.scopes import STAMPS, market_keys
-from feedmill.sinks.folders import Stage, scratch
+from feedmill.sinks.folders import Stage, concurrently, scratch
 from feedmill.sinks.store import DocumentStore
-from feedmill.sinks.warehouse import Change, Warehouse, whole
+from feedmill.sinks.warehouse import Change, whole
 from feedmill.sources.tables import empty_table
 from feedmill.spec import Layout, placed_sheets
 
+# What a file takes from its market; what each staged row keeps; and what tells loads apart.
 _FROM_MARKET = (*STAMPS, "id_prefix", "scope_keys")
 _OF_FILE = ("file_id", "landed_at", "is_new", "market_id", "channel", *STAMPS, "id_prefix")
 _OF_ROW = ("sheet_id", "sheet_no", "model", "row_no", "is_record", "failure", "values")
 _LOAD = ("collection_name", *FROM_DELIVERY, "scope_keys")
 
 
-def pending_files(warehouse: Warehouse, files: DataFrame) -> DataFrame | None:
-    """The files that the warehouse's ledger has not settled, or None if none of them is new."""
-    pending = ledger.unsettled(files, warehouse.find("ledger"))
-    if "ledger" not in warehouse.tables:
-        return pending
-    any_new, oldest = pending.selectExpr("bool_or(is_new)", "string(min(landed_at))").first()
-    # The bound reaches the scan, which then skips the bytes of older files.
-    return pending.where(f"landed_at >= TIMESTAMP_NTZ {literal(oldest)}") if any_new else None
-
-
-def ledger_change(settled: DataFrame, some_may_wait: bool = True) -> Change:
-    """Enter the files in the ledger, in place of the entries they had while waiting."""
-    waited = settled.where("NOT is_new").selectExpr("file_id", "'waiting' AS outcome")
-    entries = settled.selectExpr(*ledger.LEDGER_COLUMNS)
-    return Change(entries, remove=waited if some_may_wait else None, partition_by=["outcome"])
-
-
 @dataclass(frozen=True)
 class Loader:
     """Loads the files of the markets that use one of `layouts` into `store`.
@@ -74,7 +59,7 @@ class Loader:
 
     def load(self, files: DataFrame) -> None:
         """Load what is new among `files`, which must still include those that wait for a set."""
-        pending = pending_files(self.store.warehouse, self._own_files(files))
+        pending = ledger.pending(self._own_files(files), self.store.warehouse.find("ledger"))
         if pending is not None:
             with scratch(self.store.warehouse.spark) as stage:
                 rows, settled = self._read(pending, stage)
@@ -116,7 +101,7 @@ class Loader:
     def _read(self, pending: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
         """Open every file once. Gives the checked rows, and one row per file with its outcome.
 
-        Rows carry what their documents need, so those of single files are never shuffled.
+        Rows carry what their documents need, so those of single files join nothing large.
         """
         placed = placed_sheets(self.layouts)
         header = ["header"] if any(sheet.reads_by_heading for sheet in placed) else []
@@ -148,19 +133,20 @@ class Loader:
             "rejects": Change(reject_log(rows.where("is_new"))),
             **({} if orphans is None else {"orphans": Change(orphans)}),
             "report": Change(report),
-            "ledger": ledger_change(settled, some_may_wait=self._has_sets),
+            "ledger": ledger.entries(settled, some_may_wait=self._has_sets),
         }
 
     def _replace_scopes(
         self, documents: Tables, loads: DataFrame, stage: Stage
     ) -> dict[str, Change]:
         """Documents that a later load displaces are taken out, or not written to begin with."""
-        stored = self.store.envelopes().where(is_in("collection_name", documents))
+        stored = self.store.documents().where(is_in("collection_name", documents))
         earlier = self.store.warehouse.find("loads")
-        displaced = stage(succession.displaced_lots(stored, loads, earlier))
+        steps = [partial(stage, succession.displaced_lots(stored, loads, earlier)), lambda: loads]
         if self.counts_deleted:
-            loads = succession.with_deleted_counts(loads, stored, stage)
-        changes, lot = {"loads": Change(loads)}, ("delivery_id", "channel", *STAMPS)
+            steps[1] = partial(succession.with_deleted_counts, loads, stored, stage)
+        displaced, history = concurrently(self.store.warehouse.spark, steps)
+        changes, lot = {"loads": Change(history)}, ("delivery_id", "channel", *STAMPS)
         for name, built in documents.items():
             gone = displaced.where(f"collection_name = {literal(name)}")
             removed = gone.selectExpr(*lot)

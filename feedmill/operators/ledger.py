@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedmill.functions.dates import formatted
-from feedmill.functions.sql import case, columns, is_in, packed
+from feedmill.functions.sql import case, columns, is_in, literal, packed
 from feedmill.operators.deliveries import (
     DELIVERY_ORDER,
     SET_LISTING,
@@ -14,9 +14,10 @@ from feedmill.operators.deliveries import (
 )
 from feedmill.operators.rowsets import split
 from feedmill.sinks.folders import Stage
+from feedmill.sinks.warehouse import Change
 from feedmill.spec import Layout
 
-LEDGER_COLUMNS = (
+_LEDGER_COLUMNS = (
     "file_id",
     "folder",
     "file_name",
@@ -38,8 +39,18 @@ def unsettled(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
     if ledger is None:
         return files.selectExpr("*", "true AS is_new")
     known = files.join(ledger.select("file_id", "outcome"), "file_id", "left")
-    pending = known.where("outcome IS NULL OR outcome = 'waiting'")
-    return pending.selectExpr("*", "outcome IS NULL AS is_new").drop("outcome")
+    open_files = known.where("outcome IS NULL OR outcome = 'waiting'")
+    return open_files.selectExpr("*", "outcome IS NULL AS is_new").drop("outcome")
+
+
+def pending(files: DataFrame, ledger: DataFrame | None) -> DataFrame | None:
+    """As `unsettled`, for a listing of all files ever landed. None if there is nothing new."""
+    open_files = unsettled(files, ledger)
+    if ledger is None:
+        return open_files
+    any_new, oldest = open_files.selectExpr("bool_or(is_new)", "string(min(landed_at))").first()
+    # The bound reaches the scan, which then skips the bytes of older files.
+    return open_files.where(f"landed_at >= TIMESTAMP_NTZ {literal(oldest)}") if any_new else None
 
 
 def settle(files: DataFrame, layouts: Sequence[Layout], stage: Stage) -> DataFrame:
@@ -64,6 +75,13 @@ def settle(files: DataFrame, layouts: Sequence[Layout], stage: Stage) -> DataFra
     return explained.select("*", *columns(outcome=outcome, archive_key=archive_key))
 
 
+def entries(settled: DataFrame, some_may_wait: bool = True) -> Change:
+    """Enter the files in a ledger, in place of the entries they had while waiting."""
+    waited = settled.where("NOT is_new").selectExpr("file_id", "'waiting' AS outcome")
+    added = settled.selectExpr(*_LEDGER_COLUMNS)
+    return Change(added, remove=waited if some_may_wait else None, partition_by=["outcome"])
+
+
 def delivery_logs(ledger: DataFrame) -> DataFrame:
     """One row per delivery, with its outcome and its files, of which there is one per feed."""
     files = f"sort_array(collect_list({packed(['file_id', 'archive_key', 'reason'])}))"

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.functions import cells, paths
 from feedmill.functions.sql import Sql, array, columns, literal, packed, struct
 from feedmill.layouts import ALL_LAYOUTS
-from feedmill.loader import ledger_change, pending_files
 from feedmill.operators import ledger, records
 from feedmill.operators.deliveries import LANDING_ORDER
 from feedmill.operators.matching import match_files
@@ -24,19 +23,21 @@ _FEED_SHEET = ("market_id", "channel", "sheet_id", "model")
 def feed_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record each feed file as processed, rejected, waiting or replaced, with its archive name.
 
-    Writes `ledger` and `delivery_logs`. A rerun only enters new files and settles waiting ones.
+    Writes `feed_ledger` and `delivery_logs`. A rerun only enters new files and settles waiting
+    ones. A load keeps a `ledger` of its own, so this audit never makes a file look loaded.
     """
     warehouse = Warehouse(spark, out_dir)
     feeds = read_feed_files(spark, data_dir).where(f"NOT {paths.is_import_folder('folder')}")
-    pending = pending_files(warehouse, match_files(feeds, read_table(spark, data_dir, "markets")))
+    matched = match_files(feeds, read_table(spark, data_dir, "markets"))
+    pending = ledger.pending(matched, warehouse.find("feed_ledger"))
     if pending is not None:
         sheets = read_sheets(pending, ALL_LAYOUTS)
         with scratch(spark) as stage:
             opened = stage(sheets.select(*ledger.FILE_COLUMNS).distinct())
             settled = stage(ledger.settle(opened, ALL_LAYOUTS, stage))
             logs = Change(ledger.delivery_logs(settled))
-            warehouse.commit({"ledger": ledger_change(settled), "delivery_logs": logs})
-    entries = warehouse.read("ledger")
+            warehouse.commit({"feed_ledger": ledger.entries(settled), "delivery_logs": logs})
+    entries = warehouse.read("feed_ledger")
     return entries.select("file_id", "market_id", "delivery_id", "outcome", "archive_key")
 
 

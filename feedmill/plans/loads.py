@@ -87,8 +87,8 @@ def load_all_markets(spark: SparkSession, data_dir: str, out_dir: str | None = N
     loader = Loader(store, markets, layouts.ALL_LAYOUTS, takes_strays=True)
     loader.load(read_feed_files(spark, data_dir))
     share = ("channel", "collection_name", "owner_name", "country")
-    before = store.json_documents().selectExpr(*share, "'before' AS kind")
-    after = store.envelopes().selectExpr(*share, "IF(stored_id IS NULL, 'loaded', 'kept') AS kind")
+    before = read_table(spark, data_dir, "stored_docs").selectExpr(*share, "'before' AS kind")
+    after = store.documents().selectExpr(*share, "IF(stored_id IS NULL, 'loaded', 'kept') AS kind")
     counts = {f"docs_{kind}": f"count_if(kind = '{kind}')" for kind in ("before", "kept", "loaded")}
     return before.unionByName(after).groupBy(*share).agg(*columns(**counts))
 

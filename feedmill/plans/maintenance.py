@@ -1,7 +1,6 @@
 """Change the document store in `out_dir`: append, replace, upsert, mark, delete and roll back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmill.functions.sql import Sql, case, columns, is_in, literal
 from feedmill.layouts import FEED_ORDER, PERSON_DETAILS, PERSON_KEY
@@ -11,8 +10,8 @@ from feedmill.operators.rules import stamp
 from feedmill.operators.scopes import STAMPS, claims, with_scope_keys
 from feedmill.plans import inputs
 from feedmill.sinks.folders import scratch
-from feedmill.sinks.store import JSON_TABLE, DocumentStore
-from feedmill.sinks.warehouse import Change, whole
+from feedmill.sinks.store import DocumentStore
+from feedmill.sinks.warehouse import whole
 from feedmill.sources.tables import read_table
 
 _LOT = ("channel", *STAMPS)
@@ -31,7 +30,7 @@ def append_collection(spark: SparkSession, data_dir: str, out_dir: str | None =
     for model, records in tables.items():
         changes |= store.change(model, _documents(records, markets, model, "dark").drop("feed_no"))
     store.warehouse.commit(changes)
-    documents = store.envelopes().where(is_in("collection_name", tables))
+    documents = store.documents().where(is_in("collection_name", tables))
     return documents.groupBy("channel", "collection_name", "country").agg(
         *columns(docs_before="count(stored_id)", docs_added="count(row_id)", docs_after="count(*)")
     )
@@ -77,54 +76,50 @@ def upsert_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def update_where(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mark for deletion the live dealers that the dealer sheets are about to replace.
 
-    Updates the JSON documents, and writes and returns `marks`: each dealer's mark afterwards.
+    Also writes and returns `marks`: each dealer's mark afterwards, and whether it changed.
     """
     store = inputs.document_store(spark, data_dir, out_dir)
-    documents = store.json_documents()
-    dealers = documents.where("collection_name = 'dealer'")
+    dealers = store.documents().where("collection_name = 'dealer'")
     loads = inputs.loading_markets(spark, data_dir, inputs.dealer_sites(spark, data_dir))
     lot = ["collection_name", "soft_del", *_LOT]
     with scratch(spark) as stage:
         due = stage(claims(dealers.where(f"{_LIVE} AND NOT soft_del <=> '1'").select(*lot), loads))
-        judged = lookup(dealers, due.selectExpr("*", "true AS due"), lot)
-        updated = judged.withColumn("soft_del", F.expr("IF(due, '1', soft_del)"))
-        marks = updated.selectExpr("stored_id", "channel", "soft_del", "due <=> true AS changed")
-        marked = updated.where("due").drop("due")
-        store.warehouse.commit(
-            {JSON_TABLE: Change(marked, remove=due, initial=documents), "marks": whole(marks)}
+        marks = lookup(dealers, due.selectExpr("*", "true AS due"), lot).selectExpr(
+            "doc_id AS stored_id",
+            "channel",
+            "IF(due, '1', soft_del) AS soft_del",
+            "due <=> true AS changed",
         )
+        store.warehouse.commit(store.update(due, soft_del="'1'") | {"marks": whole(marks)})
     return store.warehouse.read("marks")
 
 
 def delete_where(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete the marked JSON documents that some market owns, and return them.
+    """Delete the marked documents that some market owns, and return them.
 
     The deletion takes effect only once they are saved in `deleted`, with the lowest such market.
     """
     store = inputs.document_store(spark, data_dir, out_dir)
-    documents = store.json_documents()
     markets = read_table(spark, data_dir, "markets")
     owners = with_scope_keys(markets).withColumnRenamed("primary_model", "collection_name")
     lot = ["collection_name", "soft_del", *STAMPS]
-    marked = documents.where("soft_del = '1'")
-    owned = claims(marked.select(*lot), owners, ["collection_name"], {"market_id": "market_id"})
+    marked = store.documents().where("soft_del = '1'")
+    owned = claims(marked.select(*lot), owners, ["collection_name"], {"claimant": "market_id"})
     with scratch(spark) as stage:
         due = stage(owned)
-        store.warehouse.commit(
-            {
-                "deleted": whole(lookup(marked, due, lot, "inner")),
-                JSON_TABLE: Change(remove=due.select(*lot), initial=documents),
-            }
-        )
-    deleted = store.warehouse.read("deleted")
-    return deleted.select("stored_id", "channel", "collection_name", "market_id", "doc_json")
+        deleted = lookup(marked, due, lot, "inner")
+        store.warehouse.commit({"deleted": whole(deleted)} | store.delete(due.select(*lot)))
+    return store.warehouse.read("deleted").selectExpr(
+        "doc_id AS stored_id", "channel", "collection_name", "claimant AS market_id", "doc_json"
+    )
 
 
 def restore_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each market's first person feed, then roll back the loads that repeat a person id.
 
-    Loads count in order of `market_id`. A failed one leaves no trace, while all others stand.
-    Writes `displaced` and `load_outcomes`, and returns the live persons with their `origin`.
+    Loads count in order of `market_id`. A failed one leaves no trace, while all others stand. If
+    an earlier run died before its rollback, only that is done. Writes `displaced` and
+    `failed_loads`, and returns the live persons with their `origin`.
     """
     store = inputs.document_store(spark, data_dir, out_dir)
     incoming = _incoming_persons(spark, data_dir).where("feed_no = 1").drop("feed_no")
@@ -132,8 +127,9 @@ def restore_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None
     verdicts = repeats.groupBy("market_id").agg(*columns(failed="max(count) > 1"))
     loads = with_scope_keys(read_table(spark, data_dir, "markets")).join(verdicts, "market_id")
 
-    _save_displaced(store, incoming, loads)
-    _apply_loads(store, incoming)
+    earlier = store.warehouse.find("failed_loads")
+    if earlier is None or earlier.where("NOT rolled_back").isEmpty():
+        _apply_loads(store, incoming, loads)
     restored = _roll_back(store, incoming).where("turn IS NULL")
 
     marked = restored.selectExpr("doc_id", "true AS restored")
@@ -142,36 +138,31 @@ def restore_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return live.select("stored_id", "row_id", "person_id", "soft_del", *columns(origin=origin))
 
 
-def _save_displaced(store: DocumentStore, incoming: DataFrame, loads: DataFrame) -> None:
-    """Save every document, stored or inserted in some `turn`, that a later load deletes."""
+def _apply_loads(store: DocumentStore, incoming: DataFrame, loads: DataFrame) -> None:
+    """Apply all loads and save what they delete, be it stored or inserted in an earlier `turn`."""
     stored = store.collection("person", like=incoming).where(_LIVE)
     documents = union_all([stored, incoming.selectExpr("*", "market_id AS turn")])
     last_turns = {"last_load": "market_id", "last_good_load": "IF(failed, NULL, market_id)"}
     stamps = stored.select(*STAMPS).union(loads.select(*STAMPS))
     claimed = lookup(documents, claims(stamps, loads, highest=last_turns), STAMPS, "inner")
-    store.warehouse.publish(
-        displaced=claimed.where(_comes_after("last_load")),
-        load_outcomes=loads.select("market_id", "failed"),
-    )
-
-
-def _apply_loads(store: DocumentStore, incoming: DataFrame) -> None:
-    """Insert all loads, and take out the documents that are saved as `displaced`."""
-    saved = store.warehouse.read("displaced")
-    lasting = incoming.join(saved.where("turn IS NOT NULL"), "doc_id", "left_anti")
-    deleted = saved.where("turn IS NULL").select("channel", "doc_id")
-    store.warehouse.commit(store.change("person", lasting, deleted))
+    failed = loads.where("failed").selectExpr("market_id", "false AS rolled_back")
+    with scratch(store.warehouse.spark) as stage:
+        displaced = stage(claimed.where(_comes_after("last_load")))
+        lasting = incoming.join(displaced.where("turn IS NOT NULL"), "doc_id", "left_anti")
+        deleted = displaced.where("turn IS NULL").select("channel", "doc_id")
+        saved = {"displaced": whole(displaced), "failed_loads": whole(failed)}
+        store.warehouse.commit(saved | store.change("person", lasting, deleted))
 
 
 def _roll_back(store: DocumentStore, incoming: DataFrame) -> DataFrame:
     """Remove what failed loads inserted, and put back and return what only they displaced."""
-    failed = store.warehouse.read("load_outcomes").where("failed")
-    saved = store.warehouse.read("displaced")
+    failed, saved = map(store.warehouse.read, ["failed_loads", "displaced"])
     innocent = saved.join(failed.selectExpr("market_id AS turn"), "turn", "left_anti")
     restored = innocent.where(f"NOT {_comes_after('last_good_load')}")
     inserted = incoming.join(failed, "market_id", "left_semi").select("channel", "doc_id")
     documents = restored.drop("turn", "last_load", "last_good_load")
-    store.warehouse.commit(store.change("person", documents, inserted))
+    report = {"failed_loads": whole(failed.selectExpr("market_id", "true AS rolled_back"))}
+    store.warehouse.commit(store.change("person", documents, inserted) | report)
     return restored
 
 

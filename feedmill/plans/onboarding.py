@@ -8,16 +8,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import cells, dates
-from feedmill.functions.sql import Sql, columns, is_in, literal, packed
+from feedmill.functions.sql import Sql, columns, is_in, literal
 from feedmill.layouts import ALL_LAYOUTS
 from feedmill.loader import Loader
 from feedmill.operators.lookup import union_all
 from feedmill.operators.market_checks import with_faults
-from feedmill.operators.rules import MarketRules, stacked
+from feedmill.operators.rules import MarketRules
 from feedmill.plans.inputs import document_store, flat_stamps
 from feedmill.settings.markets import ConfiguredMarket, read_settings
 from feedmill.settings.values import SettingsError
-from feedmill.sinks.store import ENVELOPE, DocumentStore
+from feedmill.sinks.store import DocumentStore
 from feedmill.sources.tables import SCHEMAS, read_feed_files, read_table
 from feedmill.spec import Layout, leaves
 
@@ -47,9 +47,10 @@ def load_configured_feed(
     store = document_store(spark, data_dir, out_dir)
     loader = configured_loader(store, config_dir, read_table(spark, data_dir, "markets"))
     loader.load(read_feed_files(spark, data_dir))
-    names = {name for layout in loader.layouts for name in layout.collections}
-    shown = {name: _as_json(store.collection(name)) for name in sorted(names)}
-    return stacked(shown, "collection_name")
+    names = [name for layout in loader.layouts for name in layout.collections]
+    documents = store.documents().where(is_in("collection_name", names))
+    identity = ("collection_name", "channel", "stored_id", "file_id", "row_no", "doc_id")
+    return documents.select(*identity, *flat_stamps(), "doc_json")
 
 
 def configured_loader(
@@ -110,9 +111,3 @@ def _plan_faults(store: DocumentStore, markets: DataFrame, layout: Layout) -> li
     except PySparkException as error:
         return [f"{layout.variant}: {str(error).strip().splitlines()[0]}"]
     return []
-
-
-def _as_json(documents: DataFrame) -> DataFrame:
-    fields = packed(column for column in documents.columns if column not in ENVELOPE)
-    identity = ("channel", "stored_id", "file_id", "row_no", "doc_id")
-    return documents.select(*identity, *flat_stamps(), *columns(document=f"to_json({fields})"))

@@ -4,17 +4,19 @@ It starts from a table of JSON documents. A collection is read from there until
 written, and becomes a typed table with that write.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.functions.json_text import parsed_object
-from feedmill.functions.sql import columns, evaluated_once, is_in, literal
-from feedmill.operators.lookup import union_all
+from feedmill.functions.sql import Sql, columns, evaluated_once, is_in, literal, packed
+from feedmill.operators.lookup import lookup, union_all
 from feedmill.operators.scopes import STAMPS
 from feedmill.sinks.warehouse import Change, Warehouse
 
-JSON_TABLE = "stored_docs"
-
+_JSON_TABLE = "stored_docs"
 _FOLDER = "collections/"
 _STORED = ("stored_id", "channel", *STAMPS, "soft_del")
 
@@ -42,34 +44,62 @@ def typed_documents(json_documents: DataFrame, collection: str, fields: str) ->
 
 
 class DocumentStore:
+    """The collections in `warehouse`, on top of the JSON documents in `stored_docs`.
+
+    `change`, `update` and `delete` only describe their effect. Pass it to `Warehouse.commit`,
+    together with whatever must become visible at the same moment.
+    """
+
     def __init__(self, warehouse: Warehouse, stored_docs: DataFrame):
         self.warehouse = warehouse
         self._stored_docs = stored_docs
 
-    def json_documents(self) -> DataFrame:
-        return self.warehouse.find(JSON_TABLE, self._stored_docs)
-
     def collection(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The collection's documents. Until it is written, it has the fields of `like`."""
-        if like is None or _FOLDER + name in self.warehouse.tables:
+        if like is None or name in self._typed_names():
             return self.warehouse.read(_FOLDER + name)
         fields = StructType([field for field in like.schema if field.name not in ENVELOPE])
-        return typed_documents(self.json_documents(), name, fields.toNullable().toDDL())
-
-    def envelopes(self) -> DataFrame:
-        """`collection_name` and the `ENVELOPE` of every document in the store."""
-        typed = [t.removeprefix(_FOLDER) for t in self.warehouse.tables if t.startswith(_FOLDER)]
-        untyped = self.json_documents().where(f"NOT {is_in('collection_name', typed)}")
-        parts = [untyped.select("collection_name", *_STORED, *columns(**_LOADED))]
-        for name in typed:
-            label = f"{literal(name)} AS collection_name"
-            parts.append(self.collection(name).selectExpr(label, *ENVELOPE))
-        return union_all(parts)
+        return typed_documents(self._untyped(), name, fields.toNullable().toDDL())
+
+    def documents(self) -> DataFrame:
+        """Every document: its `collection_name`, its `ENVELOPE` and its fields as `doc_json`."""
+        untyped = self._untyped().select("*", *columns(**_LOADED))
+        return union_all([untyped, *map(self._as_json, self._typed_names())])
 
     def change(
         self, name: str, add: DataFrame, remove: DataFrame | None = None
     ) -> dict[str, Change]:
-        """The part of a commit that takes the documents matching `remove` out and puts `add` in."""
-        is_written = _FOLDER + name in self.warehouse.tables
-        initial = None if is_written else self.collection(name, like=add)
+        """Take the documents that match `remove` out of a collection, and put `add` in."""
+        initial = None if name in self._typed_names() else self.collection(name, like=add)
         return {_FOLDER + name: Change(add, remove, initial=initial, partition_by=["channel"])}
+
+    def delete(self, lots: DataFrame) -> dict[str, Change]:
+        """Take out the documents that equal a row of `lots`, which has a `collection_name`."""
+        changes = {_JSON_TABLE: Change(remove=lots, initial=self._untyped())}
+        for name in self._typed_names():
+            own = lots.where(f"collection_name = {literal(name)}").drop("collection_name")
+            changes[_FOLDER + name] = Change(remove=own)
+        return changes
+
+    def update(self, lots: DataFrame, **values: Sql) -> dict[str, Change]:
+        """Set columns of the `ENVELOPE` on the documents that `delete` would take out."""
+        changes = self.delete(lots)
+        for table, change in changes.items():
+            rows = self.warehouse.find(table, change.initial)
+            matched = lookup(rows, change.remove, change.remove.columns, "left_semi")
+            updated = matched.withColumns({column: F.expr(sql) for column, sql in values.items()})
+            changes[table] = replace(change, add=updated)
+        return changes
+
+    def _typed_names(self) -> list[str]:
+        return [t.removeprefix(_FOLDER) for t in self.warehouse.tables if t.startswith(_FOLDER)]
+
+    def _untyped(self) -> DataFrame:
+        documents = self.warehouse.find(_JSON_TABLE, self._stored_docs)
+        return documents.where(f"NOT {is_in('collection_name', self._typed_names())}")
+
+    def _as_json(self, name: str) -> DataFrame:
+        documents = self.collection(name)
+        fields = packed(column for column in documents.columns if column not in ENVELOPE)
+        labels = (f"{literal(name)} AS collection_name", f"to_json({fields}) AS doc_json")
+        return documents.selectExpr(*ENVELOPE, *labels)

@@ -33,7 +33,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
         return start_ingest(arrivals, Loader(store, markets, layouts.SINGLE_FILE_LAYOUTS))
 
     warehouse = replay(files, Warehouse(spark, out_dir), start, in_order_of="file_id")
-    documents = DocumentStore(warehouse, stored).envelopes()
+    documents = DocumentStore(warehouse, stored).documents()
     origin = ("collection_name", "stored_id", "file_id", "row_no")
     return documents.select(*origin, "channel", "owner_name", "country", "lang")
 

@@ -56,7 +56,7 @@ def test_profiles_are_exact_except_for_a_close_distinct_count(runs, dataset, job
 @pytest.mark.parametrize("job", ["load_configured_feed"])
 def test_example_settings_keep_each_markets_latest_stock_list(runs, dataset, job):
     documents = runs.result(dataset, job).to_pylist()
-    loaded = [(d["file_id"], d["row_no"], json.loads(d["document"])["item_id"]) for d in documents]
+    loaded = [(d["file_id"], d["row_no"], json.loads(d["doc_json"])["item_id"]) for d in documents]
     assert loaded
     assert_same_rows(loaded, by_hand(runs.datasets[dataset].folder).stock_items())
     assert all(d["doc_id"].startswith(f"{d['country']}_{d['owner_name']}_S-") for d in documents)

@@ -169,5 +169,5 @@ def test_upserting_twice_leaves_the_same_documents(runs, dataset, job, written):
 
 @of_job("restore_scope")
 def test_failed_markets_are_reported_and_leave_no_documents(written):
-    failed = {row["market_id"] for row in dicts(written.read("load_outcomes")) if row["failed"]}
+    failed = set(column(written, "market_id", "failed_loads"))
     assert failed and not failed & set(column(written, "market_id", "collections/person"))
