@@ -11,8 +11,9 @@ from feedmill.session import build_session
 from feedmill.settings.values import SettingsError
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Warehouse
-from feedmill.sources.landing import UPLOAD_FOLDERS, read_landing
+from feedmill.sources.landing import UPLOAD_FOLDERS, read_landing, watch_landing
 from feedmill.sources.tables import empty_table
+from feedmill.streaming.files import start_ingest
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="the root of the markets' folders")
     load.add_argument("--folders", default=UPLOAD_FOLDERS, help="a glob pattern for these folders")
     load.add_argument("--out", required=True, help="the folder of the store")
+    load.add_argument("--watch", metavar="INTERVAL", help="keep loading, every '1 minute' say")
     load.set_defaults(command=_load)
 
     show = commands.add_parser("show", help="show a written table, or list them")
@@ -70,6 +72,10 @@ def _load(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     store = DocumentStore(Warehouse(spark, options.out), empty_table(spark, "stored_docs"))
     loader = configured_loader(store, options.config, empty_table(spark, "markets"))
+    if options.watch:
+        arrivals = watch_landing(spark, options.landing, options.folders)
+        start_ingest(arrivals, loader, options.watch).awaitTermination()
+        return
     loader.load(read_landing(spark, options.landing, options.folders))
     store.warehouse.read("ledger").groupBy("outcome", "reason").count().show(truncate=False)
 

@@ -135,9 +135,9 @@ def is_non_empty(cell: Sql) -> Sql:
     return f"(coalesce({cell}, '') <> '')"
 
 
-def is_lost(cell: Sql, value: Sql, words: Sequence[str] = MISSING_WORDS) -> Sql:
+def is_lost(cell: Sql, value: Sql) -> Sql:
     """Whether the cell held something that its conversion to `value` turned into null."""
-    return f"({is_present(cell, words)} AND {value} IS NULL)"
+    return f"({is_present(cell)} AND {value} IS NULL)"
 
 
 def without_affixes(cell: Sql, prefix: str = "", suffix: str = "") -> Sql:

@@ -30,6 +30,7 @@ def cluster_roots(links: DataFrame, stage: Stage, slice_links: int = SLICE_LINKS
     large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
     Beyond"), which need few passes even for long chains and hold no cluster in one task.
     """
+    links = stage(links)
     hubs = links.groupBy("realm", "value").agg(*columns(root="min(node)", sharers="count(*)"))
     shared = hubs.where("sharers > 1").drop("sharers")
     sizes = links.groupBy("realm").agg(*columns(slices=f"ceil(count(*) / {slice_links})"))

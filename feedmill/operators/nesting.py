@@ -92,16 +92,10 @@ def fill_from_children(
 def find_orphans(
     children: DataFrame, parents: DataFrame, keys: Sequence[str], is_accepted: Sql = "true"
 ) -> DataFrame:
-    """The children that no accepted parent takes, with the `orphan_reason`."""
-    return with_orphan_reason(children, parents, keys, is_accepted).where(
-        "orphan_reason IS NOT NULL"
-    )
-
+    """The children that no accepted parent takes.
 
-def with_orphan_reason(
-    children: DataFrame, parents: DataFrame, keys: Sequence[str], is_accepted: Sql = "true"
-) -> DataFrame:
-    """Add `orphan_reason`: `missing_key`, `no_parent`, `parent_rejected`, or null if attached."""
+    Adds the `orphan_reason`: `missing_key`, `no_parent` or `parent_rejected`.
+    """
     known = keyed(parents, keys).groupBy(*keys).agg(*columns(_takes=f"bool_or({is_accepted})"))
     reason = case(
         [
@@ -110,7 +104,8 @@ def with_orphan_reason(
             ("NOT _takes", "'parent_rejected'"),
         ]
     )
-    return lookup(children, known, keys).select("*", *columns(orphan_reason=reason)).drop("_takes")
+    orphans = lookup(children, known, keys).where("NOT _takes <=> true")
+    return orphans.select("*", *columns(orphan_reason=reason)).drop("_takes")
 
 
 def with_match_count(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from feedmill.sources.tables import read_table
 
 _LOT = ("channel", *STAMPS)
 _LIVE = "channel = 'live'"
+_LIVE_PERSON = f"{_LIVE} AND collection_name = 'person'"
 
 
 def append_collection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def replace_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None
     current = store.collection("person", like=incoming).where(_LIVE)
     loads = inputs.loading_markets(spark, data_dir, inputs.persons(spark, data_dir))
     with scratch(spark) as stage:
-        claimed = stage(claims(current.select(*_LOT), loads))
+        claimed = stage(claims(store.documents().where(_LIVE_PERSON).select(*_LOT), loads))
         saved = {"displaced": whole(lookup(current, claimed, _LOT, "left_semi"))}
         store.warehouse.commit(saved | store.change("person", incoming, remove=claimed))
     live = store.collection("person").where(_LIVE)
@@ -143,7 +144,7 @@ def _apply_loads(store: DocumentStore, incoming: DataFrame, loads: DataFrame) ->
     stored = store.collection("person", like=incoming).where(_LIVE)
     documents = union_all([stored, incoming.selectExpr("*", "market_id AS turn")])
     last_turns = {"last_load": "market_id", "last_good_load": "IF(failed, NULL, market_id)"}
-    stamps = stored.select(*STAMPS).union(loads.select(*STAMPS))
+    stamps = store.documents().where(_LIVE_PERSON).select(*STAMPS).union(loads.select(*STAMPS))
     claimed = lookup(documents, claims(stamps, loads, highest=last_turns), STAMPS, "inner")
     failed = loads.where("failed").selectExpr("market_id", "false AS rolled_back")
     with scratch(store.warehouse.spark) as stage:

@@ -13,7 +13,7 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from feedmill.functions.sql import name
 from feedmill.operators.lookup import lookup, union_all
@@ -114,6 +114,8 @@ class Warehouse:
         existing = None if change.replace else self._tables.get(table)
         kept, rows = [], change.initial
         if existing:
+            if change.add is not None:
+                _require_same_types(table, StructType.fromJson(existing.schema), change.add.schema)
             paths = self._opened_where_touched(table, touched)
             kept = [path for path in paths if path not in touched]
             rows = self._rows(table, [path for path in paths if path in touched])
@@ -156,5 +158,16 @@ class Warehouse:
         return rows.selectExpr(*map(name, schema.names), *further)
 
 
+def _require_same_types(path: str, old: DataType, new: DataType) -> None:
+    """Fields may come and go, but earlier files could not be read if one changed its type."""
+    if isinstance(old, StructType) and isinstance(new, StructType):
+        for field in set(old.names) & set(new.names):
+            _require_same_types(f"{path}.{field}", old[field].dataType, new[field].dataType)
+    elif isinstance(old, ArrayType) and isinstance(new, ArrayType):
+        _require_same_types(path, old.elementType, new.elementType)
+    elif old.simpleString() != new.simpleString():
+        raise TypeError(f"{path} is stored as {old.simpleString()}, not {new.simpleString()}")
+
+
 def _within_table(uri: str) -> str:
     return unquote(uri[uri.rindex("/write=") + 1 :])

@@ -11,7 +11,9 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from string import ascii_uppercase
+from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -40,8 +42,8 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_MOST_COLUMNS = 16_384
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)""")
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]*\Z")
 
 
 def decoded(payload: Column, encodings: Column) -> Column:
@@ -65,15 +67,19 @@ def xml_grids(payload: Column, request: Column) -> Column:
 
 
 def _per_file(read: Callable, result_type: pa.DataType, *arguments: Column) -> Column:
-    def attempt(payload: bytes | None, *settings: object) -> object:
+    unreadable = pa.nulls(1, result_type)
+
+    def attempt(payload: bytes | None, *settings: object) -> pa.Array:
         try:
-            return read(payload, *settings) if payload else None
+            content = read(payload, *settings) if payload else None
         except _DAMAGE:
-            return None
+            content = None
+        return unreadable if content is None else pa.array([content], result_type)
 
     def read_batch(*batch: pa.Array) -> pa.Array:
+        """Only one file at a time is held as Python objects."""
         files = zip(*(column.to_pylist() for column in batch))
-        return pa.array([attempt(*file) for file in files], result_type)
+        return pa.concat_arrays([attempt(*file) for file in files])
 
     return F.arrow_udf(read_batch, from_arrow_type(result_type))(*arguments)
 
@@ -90,34 +96,42 @@ def _decode(payload: bytes, encodings: list[str]) -> tuple[str, bytes] | None:
 def _read_workbook(payload: bytes) -> list[Grid]:
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
 
-        def part(target: str) -> Element:
-            path = posixpath.normpath(posixpath.join("/xl", target))
-            return ElementTree.fromstring(archive.read(path.lstrip("/")))
+        def part(target: str) -> IO[bytes]:
+            return archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
 
-        workbook = part("workbook.xml")
+        workbook = ElementTree.parse(part("workbook.xml")).getroot()
         space = workbook.tag.removesuffix("workbook")
         targets, shared = {}, []
-        for link in part("_rels/workbook.xml.rels"):
-            targets[link.attrib["Id"]] = link.attrib["Target"]
+        for link in ElementTree.parse(part("_rels/workbook.xml.rels")).getroot():
+            targets[link.attrib["Id"]] = target = link.attrib["Target"]
             if link.attrib["Type"].endswith("/sharedStrings"):
-                shared = [_string(item, space) for item in part(link.attrib["Target"])]
+                shared = [_string(item, space) for item in _each(part(target), f"{space}si")]
         tabs = workbook.iterfind(f"{space}sheets/{space}sheet")
         return [_worksheet(part(targets[_attribute(tab, "id")]), shared, space) for tab in tabs]
 
 
-def _worksheet(sheet: Element, shared: list[str], space: str) -> Grid:
+def _each(xml: IO[bytes], tag: str) -> Iterator[Element]:
+    """The elements with this tag one at a time, so that a large part is never held as a tree."""
+    for _, element in ElementTree.iterparse(xml):
+        if element.tag == tag:
+            yield element
+            element.clear()
+
+
+def _worksheet(xml: IO[bytes], shared: list[str], space: str) -> Grid:
+    cell_tag, value_tag, inline_tag = f"{space}c", f"{space}v", f"{space}is"
     grid: Grid = [[]]
     row_no = 0
-    for row in sheet.iterfind(f"{space}sheetData/{space}row"):
+    for row in _each(xml, f"{space}row"):
         row_no = int(row.get("r", row_no + 1))
-        cells = grid[0] if row_no == 1 else []
-        for cell in row.findall(f"{space}c"):
-            cells.extend([None] * (_column_no(cell.get("r", "")) - len(cells)))
-            inline = cell.find(f"{space}is")
-            value = cell.findtext(f"{space}v") if inline is None else _string(inline, space)
-            cells.append(shared[int(value)] if value and cell.get("t") == "s" else value)
-        while cells and not cells[-1]:
-            cells.pop()
+        cells, column = grid[0] if row_no == 1 else [], -1
+        for cell in row.findall(cell_tag):
+            address = cell.get("r")
+            column = _column_no(address) if address else column + 1
+            inline = cell.find(inline_tag)
+            if value := cell.findtext(value_tag) if inline is None else _string(inline, space):
+                cells += [None] * (column - len(cells))
+                cells.append(shared[int(value)] if cell.get("t") == "s" else value)
         if row_no != 1:
             grid.append(cells)
     return grid
@@ -125,15 +139,19 @@ def _worksheet(sheet: Element, shared: list[str], space: str) -> Grid:
 
 def _string(item: Element, space: str) -> str:
     """A plain string or its formatted runs, without the phonetic hints of Japanese text."""
-    return "".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r")))
+    text = item.findtext(f"{space}t", "")
+    for run in item.findall(f"{space}r"):
+        text += run.findtext(f"{space}t", "")
+    return text
 
 
 def _column_no(address: str) -> int:
-    """0 for `A7` and 26 for `AA7`; -1 without an address, when a cell follows the one before."""
-    found = _CELL_ADDRESS.match(address)
+    """0 for `A7` and 26 for `AA7`."""
     number = 0
-    for letter in found[1] if found else "":
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ascii_uppercase.index(letter) + 1
+    if number > _MOST_COLUMNS:
+        raise ValueError(f"no worksheet has a cell {address}")
     return number - 1
 
 

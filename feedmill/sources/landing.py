@@ -8,6 +8,8 @@ from feedmill.functions.sql import columns
 
 UPLOAD_FOLDERS = "*/*/*/upload"
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def read_landing(spark: SparkSession, root: str, folders: str = UPLOAD_FOLDERS) -> DataFrame:
     """The files in the `folders` (a glob pattern) under `root`, shaped like `feed_files`.
@@ -15,9 +17,23 @@ def read_landing(spark: SparkSession, root: str, folders: str = UPLOAD_FOLDERS)
     A pattern is used because a recursive listing skips the dark folders, whose names start with
     an underscore. A name that lands again gets a new `file_id`. Spark does not list empty files.
     """
+    return _as_feed_files(spark.read.load(f"{root}/{folders}", "binaryFile"), folders)
+
+
+def watch_landing(spark: SparkSession, root: str, folders: str = UPLOAD_FOLDERS) -> DataFrame:
+    """As `read_landing`, as a stream.
+
+    Spark's file source takes each path only once. Where senders reuse file names, as those of a
+    set do, load `read_landing` on a schedule instead.
+    """
+    files = spark.readStream.load(f"{root}/{folders}", "binaryFile", _BINARY_FILE)
+    return _as_feed_files(files, folders)
+
+
+def _as_feed_files(files: DataFrame, folders: str) -> DataFrame:
     depth = folders.count("/") + 1
     key = f"substring_index(path, '/', -{depth + 1})"
-    return spark.read.load(f"{root}/{folders}", format="binaryFile").select(
+    return files.select(
         *columns(
             file_id=f"xxhash64({key}, modificationTime, length)",
             folder=f"concat(substring_index({key}, '/', {depth}), '/')",

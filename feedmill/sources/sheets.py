@@ -85,7 +85,7 @@ def read_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
     return rows.selectExpr(
         "* EXCEPT (format)",
-        f"{evaluated_once(values)} AS values",
+        f"{values} AS values",
         "fault IS NULL AND shape = 'ok' AND row_no > 0 AS is_record",
     )
 

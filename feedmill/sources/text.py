@@ -15,7 +15,8 @@ _FALLBACK_ENCODING = "utf-8"
 _ENCODINGS = f"concat(array_compact(coalesce(encodings, array())), array('{_FALLBACK_ENCODING}'))"
 _IS_PLAIN_UTF8 = f"({_ENCODINGS}[0] = '{_FALLBACK_ENCODING}' AND is_valid_utf8(payload))"
 
-# Regular expressions in which %1$s stands for the separator and %2$s for the quote mark.
+# Regular expressions in which %1$s stands for the separator and %2$s for the quote mark. All
+# repeats are possessive, so that no cell, however long, makes them backtrack or overflow the stack.
 _IN_QUOTES = "(?:[^%2$s]++|%2$s%2$s)*+"
 _UP_TO_SEPARATOR = r"(?:[^%1$s\r\n]++|\r(?!\n))*+"
 _CLOSED_CELL = f"(?:%2$s{_IN_QUOTES}%2$s|(?!%2$s))[^%1$s]*+"

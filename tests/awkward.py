@@ -27,7 +27,7 @@ ADDRESSES = ["a@b.example", " A@B.example", "é@b.example", "É@b.example", "1"]
 IDS = ["1007", "01007", "1007.0", "1007 ", "1008", "1009", "77", "D17"]
 
 
-def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+def awkward_tables(seed: int) -> dict[str, list[dict]]:
     maker = _Awkward(random.Random(seed))
     markets = maker.markets()
     files = maker.feed_files(markets)

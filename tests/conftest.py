@@ -39,7 +39,8 @@ def small_tables():
 
 @pytest.fixture(scope="session")
 def runs(request, spark, harsh_spark, tmp_path_factory):
-    awkward = made_up.write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    tables = awkward_tables(request.config.getoption("seed", 7))
+    awkward = made_up.write_tables(tmp_path_factory.mktemp("awkward"), **tables)
     sample = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("sample", "sf0.01")
     datasets = {
         "sample": Dataset(spark, str(sample)),
@@ -56,3 +57,4 @@ def runs(request, spark, harsh_spark, tmp_path_factory):
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="which folder of TEST_DATA_DIR to use")
+    parser.addoption("--seed", default=7, type=int, help="which awkward tables to make up")

@@ -9,6 +9,7 @@ from feedmill.loader import Loader
 from feedmill.operators.rules import MarketRules
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Warehouse
+from feedmill.sources.landing import watch_landing
 from feedmill.sources.tables import empty_table
 from feedmill.statements import statement_of
 from feedmill.streaming.files import start_ingest
@@ -68,6 +69,16 @@ def test_a_stream_keeps_the_bytes_of_waiting_files_for_later_batches(spark, tmp_
     assert_same_rows(warehouse.read("held_files").select("file_id"), [(4,)])
 
 
+def test_a_watched_landing_area_is_loaded_as_files_appear(spark, tmp_path):
+    upload = tmp_path / "landing" / "acme/de/feeds/upload"
+    upload.mkdir(parents=True)
+    for model in ("first", "second"):
+        (upload / f"feed_{model}.csv").write_text(f"maker,model\nA,{model}")
+        run = loader(spark, tmp_path / "out", layouts.JPCAR)
+        start_ingest(watch_landing(spark, str(tmp_path / "landing")), run).awaitTermination()
+        assert_same_rows(run.store.collection("jpcar").select("model_name"), [(model,)])
+
+
 def test_late_bad_and_wholly_rejected_files_displace_nothing(spark, tmp_path):
     newest = landed(1, "feed_a.csv", "maker,model\nA,current", minute=50)
     others = [

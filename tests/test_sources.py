@@ -62,6 +62,13 @@ def test_any_text_is_cut_like_a_character_by_character_reader_does(spark, marks)
     assert dict(zip(texts, found)) == {text: cut_delimited(text, *marks) for text in texts}
 
 
+@pytest.mark.parametrize("marks", ['""', '\n"', ",\n", "\r\x00"])
+def test_senseless_marks_stop_no_job(spark, marks):
+    payloads = [b'a,"b"\r\n""\n,"\x00']
+    found = grids(spark, Format.DELIMITED, payloads, field_sep=marks[0], quote_mark=marks[1])
+    assert len(found) == 1
+
+
 def test_what_a_csv_writer_wrote_is_read_back_exactly(spark):
     rows = [["h"], ['say "hi"', "a,b", "two\r\nlines", " ", "\\"], ["", ""], ['"\n,' * 100_000]]
     rows += [["x"] * 50_000, *([str(n), "a,b"] for n in range(20_000))]

@@ -57,6 +57,15 @@ def test_an_empty_table_keeps_its_columns_and_may_gain_more(spark, tmp_path):
     assert_same_rows(warehouse.read("t"), [("a", "1", None), ("a", None, 2)])
 
 
+def test_a_stored_field_cannot_change_its_type(spark, tmp_path):
+    def nested(value):
+        return spark.range(1).selectExpr(f"array(named_struct('age', {value})) AS people")
+
+    warehouse = Warehouse(spark, str(tmp_path)).publish(t=nested("'7'"))
+    with pytest.raises(TypeError, match="t.people.age is stored as string"):
+        warehouse.commit({"t": Change(nested("7"))})
+
+
 def test_compacting_keeps_rows_and_partitions_in_fewer_files(spark, tmp_path):
     warehouse, rows = Warehouse(spark, str(tmp_path)), [("a", "1"), ("b", "2")]
     for _ in range(3):
