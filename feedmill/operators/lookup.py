@@ -6,20 +6,28 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.sql import all_of, name
+from feedmill.functions.sql import Sql, all_of, literal, name
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", label: str = ""
+) -> DataFrame:
     """Join `rows` to `table`, with nulls equal to each other and one copy of the keys.
 
-    Adaptive execution splits a hot key of `rows` only if both sides come straight from a shuffle.
-    A plain join to an aggregate reuses the aggregate's partitioning and so cannot be split; the
-    null-safe comparison gives `table` a shuffle of its own. Nothing is hinted: Spark broadcasts
-    `table` if it measures it as small. To make nulls match nothing, pass `table` through `keyed`.
+    Adaptive execution splits a hot key of `rows` only if the join has both its shuffles to itself.
+    A plain join shares them with any aggregation on the same keys before or after it; the
+    null-safe comparison prevents that. Lookups that follow one another on the same keys are kept
+    apart by giving each its own `label`.
+
+    Nothing is hinted: Spark broadcasts `table` if it finds it small. To make nulls match nothing,
+    pass `table` through `keyed`.
     """
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
     renamed = table.toDF(*(aliases.get(column, column) for column in table.columns))
-    condition = all_of(f"{name(key)} <=> {alias}" for key, alias in aliases.items())
+    pairs = [(name(key), alias) for key, alias in aliases.items()]
+    if label:
+        pairs.append(tuple(f"IF({side} IS NULL, '', {literal(label)})" for side in pairs[0]))
+    condition = all_of(f"{left} <=> {right}" for left, right in pairs)
     joined = rows.join(renamed, F.expr(condition), how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*aliases.values())
 
@@ -29,7 +37,7 @@ def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(has_key(keys))
 
 
-def has_key(keys: Sequence[str]) -> str:
+def has_key(keys: Sequence[str]) -> Sql:
     return all_of(f"{name(key)} IS NOT NULL" for key in keys)
 
 

@@ -56,9 +56,40 @@ def merge_feeds(
     earliest record with its key, or starts one. A key with a null matches nothing. All remaining
     columns are those of the row that started the record.
     """
-    earliest = keyed(rows, keys).groupBy(*keys).agg(*columns(_earliest=f"min({packed(order)})"))
+    return _merge_onto(rows, _earliest_per_key(rows, keys, order), keys, order, is_base, fields)
+
+
+def merge_onto_first_feed(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    within: Sequence[str],
+    fields: Sequence[str],
+) -> DataFrame:
+    """As `merge_feeds`, where `order` starts with the feed and `within` is a part of `keys`.
+
+    The base feed of each `within` group is its first one that has a row with a key.
+    """
+    earliest, feed = _earliest_per_key(rows, keys, order), name(order[0])
+    first_feeds = earliest.groupBy(*within).agg(*columns(_first_feed=f"min(_earliest.{feed})"))
+    starts = lookup(earliest, first_feeds, within)
+    return _merge_onto(rows, starts, keys, order, f"{feed} = _first_feed", fields)
+
+
+def _earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return keyed(rows, keys).groupBy(*keys).agg(*columns(_earliest=f"min({packed(order)})"))
+
+
+def _merge_onto(
+    rows: DataFrame,
+    starts: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    is_base: Sql,
+    fields: Sequence[str],
+) -> DataFrame:
     record = f"IF({is_base} OR _earliest IS NULL, {packed(order)}, _earliest)"
-    assigned = lookup(rows, earliest, keys).select("*", *columns(_record=record))
+    assigned = lookup(rows, starts, keys).select("*", *columns(_record=record))
     policies = {
         column: Policy.LAST if column in fields else Policy.FIRST_RECORD
         for column in rows.columns

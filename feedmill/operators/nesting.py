@@ -28,7 +28,7 @@ def attach_list(
     """Append one `element` per child, in order, to the list at a dotted `path`."""
     lists = ordered_lists(keyed(children, keys), keys, order, element, "_child")
     return _set_path(
-        lookup(parents, lists, keys),
+        lookup(parents, lists, keys, label=path),
         path,
         lambda old: f"coalesce(concat({old}, _child), _child, {old})",
     )
@@ -53,7 +53,7 @@ def attach_object(
             values[field] = f"coalesce(_child.{name(field)}, {values.get(field, 'NULL')})"
         return f"IF(_child IS NULL AND {old} IS NULL, NULL, {struct(values)})"
 
-    return _set_path(lookup(parents, objects, keys), path, overlaid)
+    return _set_path(lookup(parents, objects, keys, label=path), path, overlaid)
 
 
 def attach_last_object(
@@ -67,7 +67,8 @@ def attach_last_object(
     """Replace the object at a dotted `path` by the last child, nulls included."""
     last = f"max_by({packed(fields)}, {packed(order)})"
     objects = keyed(children, keys).groupBy(*keys).agg(*columns(_child=last))
-    return _set_path(lookup(parents, objects, keys), path, lambda old: f"coalesce(_child, {old})")
+    joined = lookup(parents, objects, keys, label=path)
+    return _set_path(joined, path, lambda old: f"coalesce(_child, {old})")
 
 
 def fill_from_children(

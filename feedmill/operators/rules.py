@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from feedmill.functions.sql import Sql, case, columns, literal
-from feedmill.operators.lookup import union_all
+from feedmill.operators.lookup import lookup, union_all
 from feedmill.operators.scopes import STAMPS
 
 Tables = dict[str, DataFrame]
@@ -58,7 +58,7 @@ def run_rules(
     results = []
     for number, rules in enumerate(with_default):
         chosen = markets.where(f"{choice} = {number}").select("market_id")
-        own = {model: rows.join(chosen, "market_id", "left_semi") for model, rows in tables.items()}
+        own = {m: lookup(rows, chosen, ["market_id"], "left_semi") for m, rows in tables.items()}
         for rule in (*rules.before_merge, merge, *rules.after_merge):
             own = rule(own)
         results.append(own)

@@ -6,9 +6,9 @@ from feedmill import layouts
 from feedmill.functions.cells import joined
 from feedmill.functions.sql import array, columns, is_in, literal, name, packed, struct
 from feedmill.layouts import FEED_ORDER, PERSON_KEY, SITE_KEY
-from feedmill.operators.lookup import keyed, lookup
+from feedmill.operators.lookup import keyed
 from feedmill.operators.mapping import map_fields
-from feedmill.operators.merging import Policy, merge_feeds, merge_records
+from feedmill.operators.merging import Policy, merge_onto_first_feed, merge_records
 from feedmill.operators.ordering import number_rows, paged_lists
 from feedmill.operators.rowsets import first_per_key, without_listed
 from feedmill.operators.validation import accepted_records
@@ -66,14 +66,8 @@ def remove_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each market's later person feeds correct and extend its first one that has any rows."""
-    rows = persons(spark, data_dir)
-    first_feeds = rows.groupBy("market_id").agg(*columns(first_feed="min(feed_no)"))
-    merged = merge_feeds(
-        lookup(rows, first_feeds, ["market_id"]),
-        PERSON_KEY,
-        FEED_ORDER,
-        is_base="feed_no = first_feed",
-        fields=layouts.PERSON_DETAILS,
+    merged = merge_onto_first_feed(
+        persons(spark, data_dir), PERSON_KEY, FEED_ORDER, ["market_id"], layouts.PERSON_DETAILS
     )
     return merged.select("row_id", *PERSON_KEY, *layouts.PERSON_DETAILS, "source_rows")
 

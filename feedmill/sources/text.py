@@ -22,11 +22,10 @@ _UP_TO_SEPARATOR = r"(?:[^%1$s\r\n]++|\r(?!\n))*+"
 _CLOSED_CELL = f"(?:%2$s{_IN_QUOTES}%2$s|(?!%2$s))[^%1$s]*+"
 _ANY_CELL = f"(?:%2$s{_IN_QUOTES}%2$s?+)?+{_UP_TO_SEPARATOR}"
 _PATTERNS = {
-    "separator_pattern": "%1$s",
     "record_pattern": rf"(?!\r?\n|\z)({_ANY_CELL}(?:%1$s{_ANY_CELL})*+)(?:\r?\n|\z)",
     "closed_record_pattern": rf"\A{_CLOSED_CELL}(?:%1$s{_CLOSED_CELL})*+\z",
     "cell_pattern": f"({_CLOSED_CELL})%1$s",
-    "quoted_pattern": rf"(?s)\A%2$s({_IN_QUOTES})%2$s(.*)",
+    "quoted_cell_pattern": rf"(?s)\A%2$s({_IN_QUOTES})%2$s(.*)",
 }
 
 
@@ -64,17 +63,20 @@ def lines(text: Sql) -> Sql:
 
 
 def with_dialect(files: DataFrame) -> DataFrame:
-    """Add the `dialect` that `records` and `cells` need, from `field_sep` and `quote_mark`."""
-    marks = {
-        "separator": "IF(length(field_sep) = 1, field_sep, ',')",
-        "quote": """IF(length(quote_mark) = 1, quote_mark, '"')""",
-    }
+    """Add the marks and patterns for `records` and `cells`, from `field_sep` and `quote_mark`."""
+    separator = "IF(length(field_sep) = 1, field_sep, ',')"
+    quote = """IF(length(quote_mark) = 1, quote_mark, '"')"""
+    marks = columns(
+        separator=separator,
+        quote=quote,
+        separator_pattern=_escaped(separator),
+        quote_pattern=_escaped(quote),
+    )
     patterns = {
-        role: f"format_string({literal(template)}, escaped[0], escaped[1])"
+        role: f"format_string({literal(template)}, separator_pattern, quote_pattern)"
         for role, template in _PATTERNS.items()
     }
-    dialect = let("escaped", array(map(_escaped, marks.values())), struct(marks | patterns))
-    return files.select("*", *columns(dialect=dialect))
+    return files.select("*", *marks).select("*", *columns(**patterns))
 
 
 def _escaped(mark: Sql) -> Sql:
@@ -85,19 +87,19 @@ def _escaped(mark: Sql) -> Sql:
 
 def records(text: Sql) -> Sql:
     """The non-empty records, whose quoted cells may span lines; null if one is never closed."""
-    found = f"regexp_extract_all({text}, dialect.record_pattern, 1)"
-    unclosed = "NOT try_element_at(found, -1) RLIKE dialect.closed_record_pattern"
+    found = f"regexp_extract_all({text}, record_pattern, 1)"
+    unclosed = "NOT try_element_at(found, -1) RLIKE closed_record_pattern"
     return let("found", found, f"IF({unclosed}, NULL, found)")
 
 
 def cells(record: Sql) -> Sql:
     """A record's cells, without enclosing quote marks and with doubled ones made single."""
-    inside = "regexp_extract(cell, dialect.quoted_pattern, 1)"
-    after = "regexp_extract(cell, dialect.quoted_pattern, 2)"
-    unquoted = f"concat(replace({inside}, repeat(dialect.quote, 2), dialect.quote), {after})"
+    inside = "regexp_extract(cell, quoted_cell_pattern, 1)"
+    after = "regexp_extract(cell, quoted_cell_pattern, 2)"
+    unquoted = f"concat(replace({inside}, quote || quote, quote), {after})"
     return f"""IF(
-        contains({record}, dialect.quote),
+        contains({record}, quote),
         transform(
-            regexp_extract_all(concat({record}, dialect.separator), dialect.cell_pattern, 1),
-            cell -> IF(startswith(cell, dialect.quote), {unquoted}, cell)),
-        split({record}, dialect.separator_pattern))"""
+            regexp_extract_all(concat({record}, separator), cell_pattern, 1),
+            cell -> IF(startswith(cell, quote), {unquoted}, cell)),
+        split({record}, separator_pattern))"""
