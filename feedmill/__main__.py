@@ -6,13 +6,14 @@ import sys
 from collections.abc import Sequence
 
 from feedmill.jobs import JOBS, writes_output
+from feedmill.operators.matching import match_files
 from feedmill.plans.onboarding import configured_loader
 from feedmill.session import build_session
 from feedmill.settings.values import SettingsError
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.landing import UPLOAD_FOLDERS, read_landing, watch_landing
-from feedmill.sources.tables import empty_table
+from feedmill.sources.tables import empty_table, read_table
 from feedmill.streaming.files import start_ingest
 
 
@@ -41,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="the root of the markets' folders")
     load.add_argument("--folders", default=UPLOAD_FOLDERS, help="a glob pattern for these folders")
     load.add_argument("--out", required=True, help="the folder of the store")
+    load.add_argument("--data", help="a folder with known markets and stored documents, if any")
     load.add_argument("--watch", metavar="INTERVAL", help="keep loading, every '1 minute' say")
     load.set_defaults(command=_load)
 
@@ -70,14 +72,24 @@ def _run(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    store = DocumentStore(Warehouse(spark, options.out), empty_table(spark, "stored_docs"))
-    loader = configured_loader(store, options.config, empty_table(spark, "markets"))
+    markets, stored = (
+        read_table(spark, options.data, table) if options.data else empty_table(spark, table)
+        for table in ("markets", "stored_docs")
+    )
+    store = DocumentStore(Warehouse(spark, options.out), stored)
+    loader = configured_loader(store, options.config, markets)
+    if loader.markets.isEmpty():
+        raise SettingsError(["placeholders need known markets to be filled from; pass --data"])
     if options.watch:
         arrivals = watch_landing(spark, options.landing, options.folders)
         start_ingest(arrivals, loader, options.watch).awaitTermination()
         return
-    loader.load(read_landing(spark, options.landing, options.folders))
-    store.warehouse.read("ledger").groupBy("outcome", "reason").count().show(truncate=False)
+    files = read_landing(spark, options.landing, options.folders)
+    loader.load(files)
+    outcomes = store.warehouse.read("ledger").select("outcome", "reason")
+    strays = match_files(files, loader.markets).where("market_id IS NULL")
+    outcomes = outcomes.union(strays.selectExpr("'left alone'", "match_status"))
+    outcomes.groupBy("outcome", "reason").count().show(truncate=False)
 
 
 def _show(options: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ Whether a file completes a set depends on all files before it, yet a busy market
 through one task. So its files are cut into runs of bounded length. Each run is summarised in
 parallel by what it does to any state it may start in; walking over these short summaries gives
 the state in which each run really starts; and from there the runs are worked out in parallel.
+A state is the number of sets completed so far, and the required feeds that the open one lacks.
 """
 
 from pyspark.sql import DataFrame

@@ -14,12 +14,16 @@ from feedmill.settings.values import (
     collected,
     column_name,
     flag,
+    known_keys,
     located,
     model_name,
     require,
 )
 from feedmill.spec import Field, Layout, Sheet
 
+_MARKET_KEYS = """id name feedPathPrefix brands owner country language multilanguage prefix
+    lifecycles requiredFeeds mergeKeys derived"""
+
 
 @dataclass(frozen=True)
 class ConfiguredMarket:
@@ -44,7 +48,7 @@ def read_settings(config_dir: str | Path) -> list[ConfiguredMarket]:
         for position, settings in enumerate(configurations):
             variant = f"{path.stem}[{position}]"
             with collected(faults), located(variant):
-                layout = _layout(settings, root / "parsers", variant)
+                layout = _layout(known_keys(settings, _MARKET_KEYS), root / "parsers", variant)
                 columns = _market_columns(settings, layout)
                 markets.append(ConfiguredMarket(layout, columns, position))
     if faults or not markets:

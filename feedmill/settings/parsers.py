@@ -12,6 +12,7 @@ from feedmill.settings.values import (
     choice,
     column_name,
     flag,
+    known_keys,
     located,
     model_name,
     require,
@@ -64,6 +65,22 @@ _DATE_LETTERS = {
     "%f": "SSSSSS",
 }
 
+# The keys allowed at each level. `skip` and `removeEmpty` change nothing, since the header is
+# always skipped and empty values are always removed.
+_KEYS = {
+    "feed": "filePattern isOptional encoding parserConfigurations",
+    "parser": "parserType separator quoteMark sheets",
+    "sheet": "index priority skip fields join",
+    "join": "joinBy targetListPath attach",
+    "field": "target valueType type data_type fields source validations validation processing "
+    "separators",
+    "source": "index header length value defaultValue",
+    "validations": "mandatory length regex",
+    "validation": "isAllowDuplicates",
+    "processing": "removePrefix removeSuffix removeEmpty",
+    "separators": "list onlyItem decimal group pattern",
+}
+
 _XML_NAME = r"[^\W\d][\w-]*"
 _RECORD_PATH = re.compile(rf"{_XML_NAME}(\.{_XML_NAME})*")
 _CELL_PATH = re.compile(rf"(\^(?P<ancestor>{_XML_NAME})\.)?({_XML_NAME}\.)*(@?{_XML_NAME}|#)")
@@ -74,6 +91,7 @@ _NO_VALUE = " "
 
 def read_feed(settings: dict, folders: Sequence[Path]) -> Feed:
     """One entry of `requiredFeeds`, with each parser file from the first folder that has it."""
+    known_keys(settings, _KEYS["feed"])
     parts = []
     for entry in settings["parserConfigurations"]:
         name = entry["config"]
@@ -92,6 +110,7 @@ def read_feed(settings: dict, folders: Sequence[Path]) -> Feed:
 
 
 def _parser(settings: dict, model: str) -> Feed:
+    known_keys(settings, _KEYS["parser"])
     file_format = choice(settings, "parserType", _FORMATS)
     marks = {}
     if file_format is Format.DELIMITED:
@@ -107,6 +126,7 @@ def _parser(settings: dict, model: str) -> Feed:
 
 
 def _sheet(settings: dict, model: str, file_format: Format) -> Sheet:
+    known_keys(settings, _KEYS["sheet"])
     tab = whole_number(settings["index"]) if file_format is Format.WORKBOOK else 0
     path = ""
     if file_format is Format.XML:
@@ -122,6 +142,7 @@ def _sheet(settings: dict, model: str, file_format: Format) -> Sheet:
 
 def _child(sheet: Sheet, settings: dict, file_format: Format) -> Sheet:
     """The sheet as a child of its model. Sheets that attach in the same way form one model."""
+    known_keys(settings, _KEYS["join"])
     keys = _fields(settings["joinBy"], file_format, sheet.path)
     own_keys = tuple(replace(key, target=f"parent_{key.target}") for key in keys)
     pairs = {column_name(key.target): own.target for key, own in zip(keys, own_keys)}
@@ -147,6 +168,7 @@ def _fields(entries: Iterable[dict], file_format: Format, path: str) -> tuple[An
 
 
 def _field(settings: dict, file_format: Format, path: str) -> AnyField:
+    known_keys(settings, _KEYS["field"])
     target, kind = settings["target"], settings.get("type")
     require(kind in (None, "object", "list"), "type must be one of object, list")
     if kind == "object":
@@ -172,8 +194,10 @@ def _holds_list(fields: Iterable[AnyField]) -> bool:
 
 
 def _leaf(settings: dict, file_format: Format, path: str) -> Field:
-    source, checks = settings.get("source", {}), settings.get("validations", {})
-    cleaning, marks = settings.get("processing", {}), settings.get("separators", {})
+    source, checks, repeats, cleaning, marks = (
+        known_keys(settings.get(part, {}), _KEYS[part])
+        for part in ("source", "validations", "validation", "processing", "separators")
+    )
     given = (source.get(key) for key in ("value", "defaultValue"))
     constant, default = ("" if value is None else str(value) for value in given)
     if not constant and source.keys().isdisjoint({"index", "header"}):
@@ -198,7 +222,7 @@ def _leaf(settings: dict, file_format: Format, path: str) -> Field:
         date_pattern=_date_pattern(marks.get("pattern", "")),
         raw=settings.get("data_type") == "json",
         is_list=settings.get("type") == "list",
-        distinct=not flag(settings.get("validation", {}), "isAllowDuplicates", default=True),
+        distinct=not flag(repeats, "isAllowDuplicates", default=True),
     )
 
 

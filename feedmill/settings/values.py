@@ -43,6 +43,13 @@ def require(condition: object, fault: str) -> None:
         raise ValueError(fault)
 
 
+def known_keys(settings: dict, keys: str) -> dict:
+    """`settings`, provided it has only `keys`. A misspelt check must not pass as no check."""
+    unknown = sorted(settings.keys() - set(keys.split()))
+    require(not unknown, f"unknown key {', '.join(unknown)}")
+    return settings
+
+
 def choice(settings: dict, key: str, choices: dict, default: str | None = None) -> object:
     value = settings.get(key, default)
     require(value in choices, f"{key} must be one of {', '.join(choices)}")

@@ -7,7 +7,7 @@ brings its own, so the text is cut by regular expressions that are built per fil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.sql import Sql, array, case, columns, let, literal, struct
+from feedmill.functions.sql import Sql, case, columns, let, literal
 from feedmill.sources import binary
 
 _BYTE_ORDER_MARK = "\ufeff"

@@ -1,155 +1,28 @@
-"""What the jobs over landed files must return, worked out the slow and obvious way.
-
-Files are read one at a time and loads applied one after another, with no code of the library.
-"""
+"""The rows of each job."""
 
 import hashlib
-import io
 import json
-import math
 import re
-import zipfile
 from collections import Counter, defaultdict
-from dataclasses import dataclass, field
 from functools import cache, cached_property
-from itertools import pairwise
 from types import SimpleNamespace
-from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 
-SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
-NO_VALUE = ["NaN", "nan", "NA", "N/A", "NULL", "null", "#N/A"]
-
-# Each model's fields by position: * is mandatory, # an integer, and - an unused cell.
-MODELS = {
-    "person": "person_id* first_name* last_name* gender source_country age#",
-    "occupation": "person_id* occupation*",
-    "dependent": "person_id* members*#",
-    "automobile": """author_name* comment_text* time_stamp likes reply_count post_date# post_time
-        post_year post_month post_day post_hour session_no# clean_text#""",
-    "car": """scraper_order* start_url* title* title_href car_model* running# fuel_type gear_type
-        registered_in color assembly engine_capacity# body_type#""",
-    "jpcar": """manufacturer_name* model_name* - transmission color odometer_value year_produced#
-        engine_fuel engine_has_gas engine_type engine_capacity body_type has_warranty#""",
-    "books": "author* title* genre price publish_date* description*#",
-    "dealer": "dealer_id*# dealer_name* city postal_code",
-    "service": "dealer_id# code* title",
-}
-
-# For each kind of market, the format and models of its feeds.
-FEEDS = {
-    "person": [("workbook", ["person", "occupation", "dependent"])],
-    "automobile": [("delimited", ["automobile"])],
-    "car": [("workbook", ["car"])],
-    "jpcar": [("delimited", ["jpcar"])],
-    "books": [("xml", ["books"])],
-    "dealer": [("fixed", ["dealer"]), ("delimited", ["dealer"]), ("xml", ["service"])],
-}
-
-
-def fields_of(model, mark=""):
-    return [name.rstrip("*#") for name in MODELS[model].split() if mark in name and name != "-"]
-
-
-def value(cell, words=NO_VALUE):
-    return None if cell is None or cell in words or not cell.strip(SPACE) else cell
-
-
-def number(cell):
-    text = (cell or "").strip(SPACE)
-    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
-        return float(text) if math.isfinite(float(text)) else None
-    return None
-
-
-def is_digits(cell):
-    return bool(re.fullmatch("[+-]?[0-9]+", cell.strip(SPACE)))
-
-
-def integer(cell):
-    if number(cell) is None:
-        return None
-    whole = int(cell.strip(SPACE)) if is_digits(cell) else int(number(cell))
-    return whole if -(2**63) <= whole < 2**63 else None
-
-
-def joined(values):
-    return None if values is None else ",".join(v for v in values if v is not None)
-
-
-def decode(payload, encodings):
-    for encoding in [*filter(None, encodings or []), "utf-8"] if payload else []:
-        try:
-            return encoding, payload.decode(encoding).removeprefix("\ufeff")
-        except (LookupError, UnicodeDecodeError):
-            pass
-    return None, None
-
-
-def cut_delimited(text, separator=",", quote='"'):
-    """Rows of cells, character by character; None if the text ends inside quotes."""
-    rows, row, state, line_start = [], [""], "start", 0
-    for at, char in enumerate(text):
-        if state == "quoted":
-            state = "closed" if char == quote else state
-            row[-1] += "" if char == quote else char
-        elif char == quote and state in ("start", "closed"):
-            row[-1] += quote if state == "closed" else ""
-            state = "quoted"
-        elif char == separator:
-            row, state = [*row, ""], "start"
-        elif char == "\n":
-            rows += [row] if text[line_start:at] not in ("", "\r") else []
-            row, state, line_start = [""], "start", at + 1
-        elif text[at : at + 2] != "\r\n":
-            row[-1] += char
-            state = "plain"
-    return None if state == "quoted" else rows + ([row] if text[line_start:] else [])
-
-
-def cut_workbook(payload):
-    """For each tab its header and then its rows that have a value; None if it is damaged."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(payload))
-        parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-    except (zipfile.BadZipFile, ElementTree.ParseError):
-        return None
-    strings = ["".join(item.itertext()) for item in parts.get("xl/sharedStrings.xml", [])]
-    targets = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
-    grids = []
-    for tab in parts["xl/workbook.xml"].iterfind(".//{*}sheet"):
-        (link,) = (text for key, text in tab.items() if key.endswith("}id"))
-        rows = defaultdict(dict, {1: {}})
-        for cell in parts["xl/" + targets[link].removeprefix("/xl/")].iterfind(".//{*}c"):
-            text = "".join(cell.itertext())
-            if text := strings[int(text)] if cell.get("t") == "s" else text:
-                rows[int(cell.get("r")[1:])][ord(cell.get("r")[0]) - ord("A")] = text
-        kept = [row for at, row in sorted(rows.items()) if at == 1 or any(map(value, row.values()))]
-        grids.append([[row.get(at) for at in range(max(row, default=-1) + 1)] for row in kept])
-    return grids
-
-
-def xml_records(payload, root_tag, tag):
-    try:
-        root = ElementTree.fromstring(payload)
-    except ElementTree.ParseError:
-        return None
-    return root.findall(tag) if root.tag == root_tag else []
-
-
-def xml_cell(element, path, joiner=", "):
-    texts = [element.get("id")] if path == "@id" else [e.text for e in element.findall(path)]
-    return value(joiner.join(filter(None, ((t or "").strip(SPACE) for t in texts))), NO_VALUE[:2])
-
-
-def service_rows(payload):
-    dealers = xml_records(payload, "network", "dealer")
-    return dealers and [
-        [xml_cell(dealer, "@id"), xml_cell(service, "code"), xml_cell(service, "title"), dealer_no]
-        for dealer_no, dealer in enumerate(dealers, 1)
-        for service in dealer.findall("services/service")
-    ]
+from tests.by_hand.files import FEEDS, File, feed_that_takes, fields_of, required_feeds
+from tests.by_hand.reading import (
+    SPACE,
+    cut_delimited,
+    cut_workbook,
+    decode,
+    integer,
+    is_digits,
+    joined,
+    number,
+    value,
+    xml_cell,
+    xml_records,
+)
 
 
 def is_in_scope(document, market):
@@ -164,24 +37,6 @@ def is_in_scope(document, market):
     return at_home or is_owned if market.lifecycle_join == "or" else at_home and is_owned
 
 
-def is_valid_pattern(pattern):
-    try:
-        return bool(re.compile(pattern))
-    except (re.error, TypeError):
-        return False
-
-
-def feed_that_takes(market, name):
-    patterns = [feed["file_pattern"] for feed in market.feeds]
-    if len(patterns) != 1:
-        return patterns.index(name) + 1 if name in patterns else None
-    return 1 if is_valid_pattern(patterns[0]) and re.fullmatch(patterns[0], name) else None
-
-
-def required_feeds(market):
-    return [at for at, feed in enumerate(market.feeds, 1) if not feed["is_optional"]]
-
-
 def connected(links):
     """For each node of `(node, value)` pairs, the lowest node that it is connected to."""
     parents, hubs = {}, {}
@@ -197,102 +52,6 @@ def connected(links):
     return {node: root(node) for node in parents}
 
 
-@dataclass
-class Sheet:
-    model: str
-    number: int
-    grid: list | None
-    file: "File"
-
-    @property
-    def shape(self):
-        if self.grid is None:
-            return "unreadable" if self.file.grids is None else "absent"
-        if len(self.grid) < 2:
-            return "empty"
-        is_narrow = self.file.has_header and len(self.grid[0]) < len(fields_of(self.model, "*"))
-        return "narrow" if is_narrow else "ok"
-
-    @cached_property
-    def records(self):
-        if self.file.is_bad or self.shape != "ok":
-            return {}
-        names = [name.rstrip("*#") for name in MODELS[self.model].split()]
-        words = NO_VALUE[:2] if self.file.format == "xml" else NO_VALUE
-        return {
-            row_no: dict.fromkeys(names) | {n: value(cell, words) for n, cell in zip(names, row)}
-            for row_no, row in enumerate(self.grid[1:], 1)
-        }
-
-    def lacking(self, record):
-        return [name for name in fields_of(self.model, "*") if record[name] is None]
-
-    @cached_property
-    def accepted(self):
-        return {at: record for at, record in self.records.items() if not self.lacking(record)}
-
-    def typed(self):
-        for row_no, record in self.accepted.items():
-            integers = {name: integer(record[name]) for name in fields_of(self.model, "#")}
-            rank = self.number + self.file.feed_no - 1
-            yield record | integers | {"file_id": self.file.file_id, "row_no": row_no, "rank": rank}
-
-
-@dataclass
-class File:
-    file_id: int
-    folder: str
-    file_name: str
-    landed_at: object
-    payload: bytes
-    market: SimpleNamespace | None = None
-    feed_no: int | None = None
-    format: str | None = None
-    models: list = field(default_factory=list)
-    state: str = "waiting"
-    delivery: list | None = None
-
-    @property
-    def channel(self):
-        return "dark" if "dark" in "".join(self.folder.split("/")[2:3]) else "live"
-
-    @property
-    def has_header(self):
-        return self.format in ("delimited", "workbook")
-
-    @cached_property
-    def grids(self):
-        if self.format == "workbook":
-            return cut_workbook(self.payload)
-        if self.models == ["books"]:
-            books = xml_records(self.payload, "catalog", "book")
-            rows = books and [[xml_cell(b, name) for name in fields_of("books")] for b in books]
-            return None if rows is None else [[[], *rows]]
-        if self.models == ["service"]:
-            rows = service_rows(self.payload)
-            return None if rows is None else [[[], *rows]]
-        text = self.format and decode(self.payload, self.market.encodings)[1]
-        if text is None:
-            return None
-        if self.format == "fixed":
-            lines = filter(None, re.split("\r?\n", text))
-            return [[[line[a:b] for a, b in pairwise([0, 12, 42, 62, 70])] for line in lines]]
-        marks = zip((self.market.field_sep, self.market.quote_mark), ',"')
-        rows = cut_delimited(text, *(own if len(own or "") == 1 else usual for own, usual in marks))
-        return None if rows is None else [rows]
-
-    @property
-    def is_bad(self):
-        if self.grids is not None and self.format == "workbook":
-            return len(self.grids) < len(self.models) or len(self.grids[0]) < 2
-        return self.grids is None
-
-    @cached_property
-    def sheets(self):
-        grids = dict(enumerate(self.grids or []))
-        return [Sheet(model, at, grids.get(at), self) for at, model in enumerate(self.models)]
-
-
 @cache
 def by_hand(folder):
     return ByHand(folder)

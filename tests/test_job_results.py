@@ -8,7 +8,8 @@ import pytest
 from feedmill.jobs import JOBS
 from feedmill.sources.tables import CELL_COLUMNS
 from feedmill.statements import statement_of
-from tests.by_hand import ByHand, by_hand, is_in_scope, value
+from tests.by_hand.jobs import ByHand, by_hand, is_in_scope
+from tests.by_hand.reading import value
 from tests.runs import ask_duckdb, assert_same_rows, rows_of
 
 STATED = [name for name, job in JOBS.items() if statement_of(job)]

@@ -14,7 +14,7 @@ from feedmill.operators.profiling import profile
 from feedmill.operators.rowsets import split
 from feedmill.sinks.folders import scratch
 from tests import made_up
-from tests.by_hand import connected
+from tests.by_hand.jobs import connected
 from tests.frames import dicts, frame
 from tests.runs import assert_same_rows
 

@@ -8,7 +8,7 @@ import pytest
 
 from feedmill.__main__ import main
 from feedmill.jobs import JOBS
-from feedmill.plans.onboarding import load_configured_feed
+from feedmill.plans.onboarding import EXAMPLE_SETTINGS, load_configured_feed
 from feedmill.settings.markets import read_settings
 from feedmill.settings.values import SettingsError
 from feedmill.sinks.warehouse import Warehouse
@@ -54,6 +54,7 @@ FAULTS = {
     "field a: -1 is no number from 0": (parser(field("a", -1)), {}),
     "field a: 'length' is missing": (parser(field("a", 0), kind="fixed"), {}),
     "field a: valueType must be one of": (parser(field("a", 0, valueType="money")), {}),
+    "unknown key mandatroy": (parser(field("a", 0, validations={"mandatroy": True})), {}),
     "the target a comes twice": (parser(field("a", 0), field("A", 1)), {}),
     "the date directive %j": (parser(field("a", 0, separators={"pattern": "%j"})), {}),
     "is no dotted path": (parser(field("a", "b[1]"), kind="xml", index="r.s"), {}),
@@ -157,6 +158,12 @@ def test_the_command_line_loads_a_set_of_three_formats_from_a_landing_area(spark
     assert (warehouse.read("rejects").count(), warehouse.read("orphans").count()) == (1, 1)
 
 
+def test_placeholders_without_known_markets_are_refused(spark, tmp_path):
+    folders = ["--landing", str(tmp_path), "--out", str(tmp_path / "out")]
+    with pytest.raises(SystemExit, match="placeholders"):
+        main(["load", "--config", str(EXAMPLE_SETTINGS), *folders])
+
+
 def test_the_command_line_lists_runs_and_shows(spark, small_tables, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

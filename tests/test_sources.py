@@ -14,7 +14,7 @@ from feedmill.sources.landing import read_landing
 from feedmill.sources.sheets import read_rows
 from feedmill.spec import Feed, Field, Format, Layout, Sheet, Span, placed_sheets
 from tests import made_up
-from tests.by_hand import cut_delimited
+from tests.by_hand.reading import cut_delimited
 from tests.frames import dicts, frame
 
 FILES = """file_id BIGINT, payload BINARY, primary_model STRING, feed_no INT, field_sep STRING,

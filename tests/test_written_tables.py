@@ -8,7 +8,8 @@ import pytest
 
 from feedmill.operators.reports import COUNTS
 from feedmill.sources.tables import CELL_COLUMNS
-from tests.by_hand import by_hand, value
+from tests.by_hand.jobs import by_hand
+from tests.by_hand.reading import value
 from tests.frames import dicts
 from tests.runs import assert_same_rows
 
