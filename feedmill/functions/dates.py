@@ -13,6 +13,7 @@ WEEKDAYS = {
     "fr": ("Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi", "Dimanche"),
 }
 
+_SESSION_IS_UTC = "current_timezone() IN ('UTC', 'Etc/UTC')"
 _YEAR = "(?!0000)[0-9]{4}"
 _ISO = _YEAR + "-[0-9]{2}-[0-9]{2}(?:[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 _PATTERN_PIECE = re.compile(r"'[^']*'|([A-Za-z])\1*|.", re.DOTALL)
@@ -32,8 +33,13 @@ def parsed_datetime(cell: Sql, pattern: str) -> Sql:
 
 
 def in_utc(instant: Sql) -> Sql:
-    """A zoned timestamp as the date and time that it is in UTC."""
-    return f"(TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+    """A zoned timestamp as the date and time that it is in UTC.
+
+    In a UTC session this is a plain cast, through which filters still reach the scan.
+    """
+    elapsed = f"unix_micros({instant}) * INTERVAL '0.000001' SECOND"
+    plain = f"CAST({instant} AS TIMESTAMP_NTZ)"
+    return f"IF({_SESSION_IS_UTC}, {plain}, TIMESTAMP_NTZ '1970-01-01' + {elapsed})"
 
 
 def _shape_of(piece: str) -> str:
@@ -51,11 +57,10 @@ def formatted(value: Sql, pattern: str) -> Sql:
     `date_format` first moves the value into the session's zone, which shifts the times that
     daylight saving skips. So in any zone but UTC the slower JSON writer does the formatting.
     """
-    is_utc = "current_timezone() IN ('UTC', 'Etc/UTC')"
     as_json = f"to_json(array({value}), map('timestampNTZFormat', {literal(pattern)}))"
     return case(
         [
-            (is_utc, f"date_format({value}, {literal(pattern)})"),
+            (_SESSION_IS_UTC, f"date_format({value}, {literal(pattern)})"),
             (f"{value} IS NOT NULL", f"get_json_object({as_json}, '$[0]')"),
         ]
     )

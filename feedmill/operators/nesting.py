@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from feedmill.functions.sql import Sql, case, columns, name, packed, struct
-from feedmill.operators.lookup import has_key, keyed, lookup
+from feedmill.operators.lookup import has_key, keyed, lookup, union_all
 from feedmill.operators.merging import Policy, merge_records
-from feedmill.operators.ordering import number_rows, ordered_lists, page_of
+from feedmill.operators.ordering import number_rows, ordered_lists, page_of, paged_lists
+from feedmill.sinks.folders import Stage
 
 
 def attach_list(
@@ -109,21 +110,23 @@ def find_orphans(
     return orphans.select("*", *columns(orphan_reason=reason)).drop("_takes")
 
 
-def with_match_count(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `match_count`, the number of rows of `right` with the same key."""
-    counts = keyed(right, keys).groupBy(*keys).agg(*columns(match_count="count(*)"))
-    return lookup(left, counts, keys).withColumn("match_count", F.expr("coalesce(match_count, 0)"))
-
-
-def join_pages(counted: DataFrame, pages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join the result of `with_match_count` to rows that carry a `page_no`.
+def attach_pages(
+    parents: DataFrame,
+    children: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    into: str,
+    stage: Stage,
+) -> DataFrame:
+    """As `attach_list`, but a parent with very many children repeats for each page of them.
 
-    Each left row is sent to every page of its key, so the pairs of a key with very many right
-    rows are made by many tasks. Adaptive execution cannot split that side of a left join.
+    Childless parents are added separately, because adaptive execution can split a hot key on
+    either side of an inner join, but only on the left of a left join.
     """
-    page_numbers = f"explode(sequence(1L, {page_of('greatest(match_count, 1)')}))"
-    spread = counted.select("*", *columns(page_no=page_numbers))
-    return lookup(spread, keyed(pages, keys), [*keys, "page_no"])
+    known = keyed(children, keys)
+    pages = paged_lists(known, keys, order, into, stage)
+    childless = lookup(parents, known.select(*keys).distinct(), keys, "left_anti")
+    return union_all([lookup(parents, pages, keys, "inner"), childless])
 
 
 def left_join_in_order(
@@ -136,14 +139,21 @@ def left_join_in_order(
 ) -> DataFrame:
     """A left join with `pos` from 1 `within` groups, by the left order and then the right one.
 
-    Positions are worked out on the two inputs, so the larger result is never sorted.
+    Positions are worked out on the two inputs, so the larger result is never sorted. The right
+    rows of a key are cut into pages and each left row is sent to every page, so that the pairs of
+    a key with very many right rows are made by many tasks.
     """
-    counted = with_match_count(left, right, keys)
-    starts = number_rows(counted, within, left_order, "_start", weight="greatest(match_count, 1)")
+    counts = keyed(right, keys).groupBy(*keys).agg(*columns(_matches="count(*)"))
+    span = "coalesce(_matches, 1)"
+    starts = number_rows(lookup(left, counts, keys), within, left_order, "_start", weight=span)
     ranked = number_rows(keyed(right, keys), keys, right_order, "_rank")
-    pairs = join_pages(starts, ranked.select("*", *columns(page_no=page_of("_rank"))), keys)
+    pairs = lookup(
+        starts.select("*", *columns(_page=f"explode(sequence(1L, {page_of(span)}))")),
+        ranked.select("*", *columns(_page=page_of("_rank"))),
+        [*keys, "_page"],
+    )
     numbered = pairs.select("*", *columns(pos="_start + coalesce(_rank, 1) - 1"))
-    return numbered.drop("match_count", "page_no", "_start", "_rank")
+    return numbered.drop("_matches", "_page", "_start", "_rank")
 
 
 def _set_path(joined: DataFrame, path: str, combined_with: Callable[[Sql], Sql]) -> DataFrame:

@@ -22,7 +22,8 @@ def block_of(order: Sequence[str]) -> Sql:
     """The row's block, as a struct that sorts the way its rows do."""
     *leading, row_number = order
     parts = {column: name(column) for column in leading}
-    return struct(parts | {row_number: f"{name(row_number)} DIV {BLOCK_ROWS}"})
+    start = f"{name(row_number)} - pmod({name(row_number)}, {BLOCK_ROWS})"
+    return struct(parts | {row_number: start})
 
 
 def in_order(value: Sql, order: Sql) -> Sql:
@@ -36,22 +37,18 @@ def number_rows(
     order: Sequence[str],
     into: str = "pos",
     weight: Sql = "1",
-    size_into: str | None = None,
 ) -> DataFrame:
-    """Add each row's position from 1 within its group, and optionally the group's size.
+    """Add each row's position from 1 within its group.
 
     A row takes up `weight` positions and gets the first of them. Null keys equal each other.
     """
     blocked = _with_block(rows, keys, order)
-    sizes = blocked.groupBy("_block").agg(*columns(_size=f"sum({weight})"))
-    summary = {"_skipped": "sum(_size) OVER (PARTITION BY _block.keys ORDER BY _block.at) - _size"}
-    if size_into:
-        summary[size_into] = "sum(_size) OVER (PARTITION BY _block.keys)"
     so_far = f"PARTITION BY _block ORDER BY {name(order[-1])} ROWS UNBOUNDED PRECEDING"
     local = blocked.select("*", *columns(_local=f"sum({weight}) OVER ({so_far}) - ({weight})"))
-    joined = local.join(sizes.select("_block", *columns(**summary)), "_block")
-    numbered = joined.select("*", *columns(**{into: "_skipped + _local + 1"}))
-    return numbered.drop("_block", "_skipped", "_local")
+    # Most groups have a single block, which needs no offset.
+    offsets = _block_offsets(blocked, weight).where("_skipped > 0")
+    position = columns(**{into: "coalesce(_skipped, 0) + _local + 1"})
+    return local.join(offsets, "_block", "left").select(*rows.columns, *position)
 
 
 def sequenced(rows: DataFrame, order: Sequence[str], stage: Stage) -> DataFrame:
@@ -98,17 +95,27 @@ def page_of(position: Sql) -> Sql:
 
 
 def paged_lists(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str, stage: Stage
 ) -> DataFrame:
-    """One row per group with `group_size` and the ordered list of its rows, each with its `pos`.
+    """One row per group with `group_size` and the ordered list of its rows, from `first_pos` on.
 
-    A group of more than `PAGE_ROWS` rows continues in further rows, numbered by `page_no`, so
-    neither a task nor a written record ever has to hold all of it.
+    A group of more than `PAGE_ROWS` rows continues in further rows, cut at the ends of blocks, so
+    neither a task nor a written record ever has to hold all of it. Only the blocks of such groups
+    are looked up; while those are few, the rows themselves are shuffled once.
     """
-    members = packed(["pos", *(column for column in rows.columns if column not in keys)])
-    numbered = number_rows(rows, keys, order, size_into="group_size")
-    pages = numbered.groupBy(*keys, "group_size", *columns(page_no=page_of("pos")))
-    return pages.agg(*columns(**{into: f"sort_array(collect_list({members}))"}))
+    blocked = _with_block(rows, keys, order)
+    large = stage(_block_offsets(blocked, "1").where(f"_total > {PAGE_ROWS}"))
+    placed = blocked.join(large, "_block", "left")
+    # Collecting sorts by the grouping columns, and a leading hash decides most comparisons.
+    spread = f"xxhash64({packed(keys)})"
+    pages = placed.groupBy(*columns(_hash=spread, _page=page_of("_skipped + 1")), *keys)
+    member = packed(column for column in rows.columns if column not in keys)
+    content = {
+        "group_size": "coalesce(max(_total), count(*))",
+        "first_pos": "coalesce(min(_skipped), 0) + 1",
+        into: in_order(member, packed(order)),
+    }
+    return pages.agg(*columns(**content)).drop("_hash", "_page")
 
 
 def slices_by(rows: DataFrame, position: Sql, count: int) -> Sql:
@@ -121,3 +128,16 @@ def slices_by(rows: DataFrame, position: Sql, count: int) -> Sql:
 
 def _with_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     return rows.select("*", *columns(_block=struct({"keys": packed(keys), "at": block_of(order)})))
+
+
+def _block_offsets(blocked: DataFrame, weight: Sql) -> DataFrame:
+    """For each block, the weight of its group's earlier blocks and of the whole group."""
+    return (
+        blocked.groupBy("_block")
+        .agg(*columns(_size=f"sum({weight})"))
+        .selectExpr(
+            "_block",
+            "sum(_size) OVER (PARTITION BY _block.keys ORDER BY _block.at) - _size AS _skipped",
+            "sum(_size) OVER (PARTITION BY _block.keys) AS _total",
+        )
+    )

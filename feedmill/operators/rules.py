@@ -39,7 +39,8 @@ class MarketRules:
     """The own rules of the markets that meet `applies_to`, a condition on the `markets` table.
 
     A rule gets the tables of all models, holding only the rows of these markets, and returns
-    the tables to go on with. It may change, drop or add rows, columns and tables.
+    the tables to go on with. It may change, drop or add rows, fields and tables, but must keep
+    the columns that say where a record came from.
     """
 
     applies_to: Sql

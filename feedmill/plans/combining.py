@@ -13,6 +13,7 @@ from feedmill.operators.ordering import number_rows, paged_lists
 from feedmill.operators.rowsets import first_per_key, without_listed
 from feedmill.operators.validation import accepted_records
 from feedmill.plans.inputs import dealer_sites, persons
+from feedmill.sinks.folders import scratch
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.tables import CELL_COLUMNS, read_table
 from feedmill.spec import Field
@@ -95,11 +96,11 @@ def group_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Gather each market's listings by maker and model, in feed order, into `car_groups`."""
     group = ("market_id", "manufacturer_name", "model_name")
     rows = map_fields(read_table(spark, data_dir, "car_rows"), layouts.USED_CAR_FIELDS, *_CAR_PLACE)
-    groups = paged_lists(rows, group, FEED_ORDER, "listings")
-    written = Warehouse(spark, out_dir).publish(car_groups=groups).read("car_groups")
-    places = written.select(*group, "group_size", "listings.row_id", "listings.pos")
-    members = places.selectExpr(*group, "group_size", "inline(arrays_zip(row_id, pos))")
-    return members.select("row_id", *group, "pos", "group_size")
+    with scratch(spark) as stage:
+        groups = paged_lists(rows, group, FEED_ORDER, "listings", stage)
+        written = Warehouse(spark, out_dir).publish(car_groups=groups).read("car_groups")
+    members = written.selectExpr("*", "posexplode(listings.row_id) AS (at, row_id)")
+    return members.selectExpr("row_id", *group, "first_pos + at AS pos", "group_size")
 
 
 def labels_per_language(

@@ -93,13 +93,20 @@ def load_mapping_tables(
     }
     entry = columns(**fields, value_pairs=cells.list_or_empty("value_pairs"))
     entries = placed.select(*_MAPPING_DOCUMENT, "row_id", *entry)
-    written = Warehouse(spark, out_dir).publish(
-        mapping_documents=paged_lists(entries, _MAPPING_DOCUMENT, ["row_id"], "mapping_table"),
-        set_aside=unplaced,
+    with scratch(spark) as stage:
+        documents = paged_lists(entries, _MAPPING_DOCUMENT, ["row_id"], "mapping_table", stage)
+        written = Warehouse(spark, out_dir).publish(mapping_documents=documents, set_aside=unplaced)
+    return (
+        written.read("mapping_documents")
+        .selectExpr("*", "posexplode(mapping_table) AS (at, entry)")
+        .selectExpr(
+            "entry.row_id",
+            *_MAPPING_DOCUMENT,
+            "first_pos + at AS pos",
+            *(f"entry.{field}" for field in fields),
+            "bigint(size(entry.value_pairs)) AS pair_count",
+        )
     )
-    listed = written.read("mapping_documents").selectExpr("*", "inline(mapping_table)")
-    pair_count = columns(pair_count="bigint(size(value_pairs))")
-    return listed.select("row_id", *_MAPPING_DOCUMENT, "pos", *fields, *pair_count)
 
 
 def _import_rows(spark: SparkSession, data_dir: str) -> DataFrame:

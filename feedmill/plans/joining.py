@@ -12,12 +12,12 @@ from feedmill.functions.cells import joined
 from feedmill.functions.sql import columns, literal, packed
 from feedmill.layouts import FEED_ORDER, PERSON_KEY, SITE_KEY
 from feedmill.operators import nesting
-from feedmill.operators.lookup import keyed, union_all
+from feedmill.operators.lookup import union_all
 from feedmill.operators.mapping import field_values, map_fields
-from feedmill.operators.ordering import paged_lists
 from feedmill.operators.rowsets import split
 from feedmill.operators.validation import is_accepted, rejected_rows
 from feedmill.plans.inputs import dealer_sites, household, opening_hours, persons
+from feedmill.sinks.folders import scratch
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.tables import CELL_COLUMNS, read_table
 from feedmill.spec import Field
@@ -145,18 +145,17 @@ def join_group_members(spark: SparkSession, data_dir: str, out_dir: str | None =
     flagged = with_latest_group(groups).select(
         *groups.columns, *columns(is_latest="group_row_id <=> dealer_group.group_row_id")
     )
-    pages = paged_lists(keyed(dealers, _GROUP_KEY), _GROUP_KEY, FEED_ORDER, "dealers")
-    counted = nesting.with_match_count(flagged, dealers, _GROUP_KEY)
-    written = Warehouse(spark, out_dir).publish(
-        groups=nesting.join_pages(counted, pages, _GROUP_KEY).drop("match_count"),
-        dealers=with_latest_group(dealers, *group_cells),
-    )
-    members = written.read("groups").selectExpr("*", "explode_outer(dealers) AS dealer")
+    with scratch(spark) as stage:
+        written = Warehouse(spark, out_dir).publish(
+            groups=nesting.attach_pages(flagged, dealers, _GROUP_KEY, FEED_ORDER, "dealers", stage),
+            dealers=with_latest_group(dealers, *group_cells),
+        )
+    members = written.read("groups").selectExpr("*", "posexplode_outer(dealers) AS (at, dealer)")
     listed = members.selectExpr(
         "market_id",
         "group_row_id",
         "dealer.row_id AS dealer_row_id",
-        "dealer.pos AS member_pos",
+        "first_pos + at AS member_pos",
         "is_latest AND dealer IS NOT NULL AS embedded",
         "group_name",
         "dealer.dealer_name",

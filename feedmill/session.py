@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of a column operation costs several calls into the JVM.

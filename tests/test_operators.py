@@ -45,29 +45,51 @@ ROWS = "key STRING, feed INT, id BIGINT"
 
 def test_weighted_positions_continue_across_blocks(spark, tiny_blocks):
     rows = shuffled_rows(200)
-    numbered = ordering.number_rows(
-        frame(spark, ROWS, rows), ["key"], ["feed", "id"], weight="feed", size_into="size"
-    )
+    source = frame(spark, ROWS, rows)
+    numbered = ordering.number_rows(source, ["key"], ["feed", "id"], weight="feed")
     expected = [
-        (*row, start, sum(member[1] for member in group))
+        (*row, start)
         for group in by_key(rows).values()
         for row, start in zip(group, accumulate((member[1] for member in group), initial=1))
     ]
-    assert_same_rows(numbered.select("key", "feed", "id", "pos", "size"), expected)
+    assert_same_rows(numbered, expected)
 
 
 def test_lists_and_pages_hold_every_row_in_order(spark, tiny_blocks):
-    rows = shuffled_rows(120)
+    rows = shuffled_rows(120) + [("small", 1, 500), ("small", 2, 900)]
     expected = {key: [row[2] for row in group] for key, group in by_key(rows).items()}
     source, order = frame(spark, ROWS, rows), ["feed", "id"]
     lists = ordering.ordered_lists(source, ["key"], order, "id", "ids")
     assert_same_rows(lists, expected.items())
+    with scratch(spark) as stage:
+        pages = dicts(ordering.paged_lists(source, ["key"], order, "members", stage), "first_pos")
     gathered = defaultdict(list)
-    for page in dicts(ordering.paged_lists(source, ["key"], order, "members"), "page_no"):
-        assert len(page["members"]) <= ordering.PAGE_ROWS
+    for page in pages:
+        assert len(page["members"]) < ordering.PAGE_ROWS + ordering.BLOCK_ROWS
         assert page["group_size"] == len(expected[page["key"]])
-        gathered[page["key"]] += [(member["pos"], member["id"]) for member in page["members"]]
-    assert gathered == {key: list(enumerate(ids, 1)) for key, ids in expected.items()}
+        assert page["first_pos"] == len(gathered[page["key"]]) + 1
+        gathered[page["key"]] += [member["id"] for member in page["members"]]
+    assert gathered == expected
+    assert [page["key"] for page in pages].count("small") == 1
+
+
+def test_every_parent_gets_every_page_of_its_children(harsh_spark, tiny_blocks):
+    children = shuffled_rows(60)
+    parents = [("hot", 1), ("hot", 2), ("childless", 3), (None, 4)]
+    hot_ids = [row[2] for row in by_key(children)["hot"]]
+    expected = [(parent, *member) for parent in (1, 2) for member in enumerate(hot_ids, 1)]
+    with scratch(harsh_spark) as stage:
+        paged = nesting.attach_pages(
+            frame(harsh_spark, "key STRING, parent INT", parents),
+            frame(harsh_spark, ROWS, children),
+            ["key"],
+            ["feed", "id"],
+            "members",
+            stage,
+        )
+        members = paged.selectExpr("*", "posexplode_outer(members.id) AS (at, id)")
+        found = members.selectExpr("parent", "first_pos + at", "id")
+        assert_same_rows(found, [*expected, (3, None, None), (4, None, None)])
 
 
 def test_ordered_join_numbers_pairs_across_pages(harsh_spark, tiny_blocks):

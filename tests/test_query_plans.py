@@ -1,15 +1,20 @@
 """Properties of the physical plans that only matter, but then decisively, on a large cluster."""
 
+import os
 import re
 
 import pytest
 
 from feedmill.jobs import JOBS, writes_output
 from feedmill.layouts import ALL_LAYOUTS
-from feedmill.operators import ordering
+from feedmill.operators import ledger, ordering
 from feedmill.operators.lookup import lookup
+from feedmill.operators.matching import match_files
 from feedmill.operators.records import checked_rows, reject_log
 from feedmill.plans.inputs import market_files
+from feedmill.sources.landing import read_landing
+from tests.frames import frame
+from tests.made_up import market
 
 OPEN_FILES_IN_PYTHON = {"feed_shape_check"}
 
@@ -48,6 +53,20 @@ def test_unneeded_columns_are_not_read(spark, small_tables, name, unread):
     assert unread not in plan_of(JOBS[name](spark, small_tables))
 
 
+def test_a_later_run_skips_the_bytes_of_files_older_than_all_pending_ones(spark, tmp_path):
+    upload = tmp_path / "acme/de/feeds/upload"
+    upload.mkdir(parents=True)
+    for second, file_name in enumerate(["feed_old.csv", "feed_new.csv"], start=1):
+        (upload / file_name).write_text("header")
+        os.utime(upload / file_name, (second, second))
+    markets = frame(spark, "markets", [market(1, "jpcar")])
+    files = match_files(read_landing(spark, str(tmp_path)), markets)
+    done = files.where("file_name = 'feed_old.csv'").selectExpr("file_id", "'processed' AS outcome")
+    pending = ledger.pending(files, done)
+    assert [row.file_name for row in pending.collect()] == ["feed_new.csv"]
+    assert "GreaterThanOrEqual(modificationTime" in plan_of(pending)
+
+
 def test_json_is_parsed_once_and_after_the_filters_on_other_columns(spark, small_tables):
     plan = plan_of(JOBS["find_first"](spark, small_tables))
     assert plan.count("from_json") == 1
