@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from itertools import groupby
 from pathlib import Path
 
 from pyspark.errors import PySparkException
@@ -61,8 +62,9 @@ def configured_loader(
 ) -> Loader:
     """A loader for the configured markets. Raises `SettingsError` before any file is read."""
     configured = read_settings(config_dir)
-    layouts = [market.layout for market in configured]
-    markets = union_all(_market_rows(market, known_markets) for market in configured)
+    layouts = list({market.layout.name: market.layout for market in configured}.values())
+    alike = groupby(sorted(configured, key=_placeholders), key=_placeholders)
+    markets = union_all(_market_rows(list(group), known_markets) for _, group in alike)
     faults = [fault for layout in layouts for fault in _plan_faults(store, markets, layout)]
     if not faults:
         checked = with_faults(known_markets.unionByName(markets), layouts)
@@ -74,23 +76,30 @@ def configured_loader(
     return Loader(store, markets, layouts, rules)
 
 
-def _market_rows(market: ConfiguredMarket, known_markets: DataFrame) -> DataFrame:
-    """One row, or with `{brand}` or `{country}` in its settings one for each known such value.
+def _placeholders(market: ConfiguredMarket) -> list[str]:
+    text = json.dumps(market.columns)
+    return [column for column in ("brand", "country") if f"{{{column}}}" in text]
+
+
+def _market_rows(configured: Sequence[ConfiguredMarket], known_markets: DataFrame) -> DataFrame:
+    """One row per market, and per known value of the placeholders that these markets all have.
 
     An id keeps the order within the market's file, lies above those of known markets, and is
     otherwise a hash, so that it stays the same when markets are added.
     """
-    text = json.dumps(market.columns)
-    placeholders = [column for column in ("brand", "country") if f"{{{column}}}" in text]
-    places, filled = known_markets.sparkSession.range(1, numPartitions=1), literal(text)
+    placeholders = _placeholders(configured[0])
+    places = known_markets.sparkSession.range(1, numPartitions=1)
     if placeholders:
         places = known_markets.select(*placeholders).distinct()
+    ranked = [m.columns | {"market_id": (m.position + 1) << _HASH_BITS} for m in configured]
+    text = literal(json.dumps(ranked))
     for column in placeholders:
-        filled = f"replace({filled}, '{{{column}}}', {_json_escaped(column)})"
-    rows = places.selectExpr(f"inline(array(from_json({filled}, {literal(SCHEMAS['markets'])})))")
-    spread = f"pmod(xxhash64(live_folder, primary_model), {2**_HASH_BITS})"
-    market_id = f"{(market.position + 1) << _HASH_BITS} + {spread} AS market_id"
-    return rows.selectExpr(market_id, "* EXCEPT (market_id)")
+        text = f"replace({text}, '{{{column}}}', {_json_escaped(column)})"
+    schema = literal(f"ARRAY<STRUCT<{SCHEMAS['markets']}>>")
+    spread = f"pmod(xxhash64(live_folder, feeds, owner_name, lang), {2**_HASH_BITS})"
+    return places.selectExpr(f"inline(from_json({text}, {schema}))").selectExpr(
+        f"market_id + {spread} AS market_id", "* EXCEPT (market_id)"
+    )
 
 
 def _json_escaped(text: Sql) -> Sql:

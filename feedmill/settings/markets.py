@@ -40,7 +40,7 @@ class ConfiguredMarket:
 def read_settings(config_dir: str | Path) -> list[ConfiguredMarket]:
     """All configured markets. Raises `SettingsError` with the first fault of each faulty one."""
     root = Path(config_dir)
-    markets, faults = [], []
+    markets, layouts, faults = [], [], []
     for path in sorted(root.glob("markets/*.json")):
         configurations = []
         with collected(faults), located(path.name):
@@ -48,7 +48,8 @@ def read_settings(config_dir: str | Path) -> list[ConfiguredMarket]:
         for position, settings in enumerate(configurations):
             variant = f"{path.stem}[{position}]"
             with collected(faults), located(variant):
-                layout = _layout(known_keys(settings, _MARKET_KEYS), root / "parsers", variant)
+                own = _layout(known_keys(settings, _MARKET_KEYS), root / "parsers", variant)
+                layout = _registered(own, layouts)
                 columns = _market_columns(settings, layout)
                 markets.append(ConfiguredMarket(layout, columns, position))
     if faults or not markets:
@@ -56,8 +57,25 @@ def read_settings(config_dir: str | Path) -> list[ConfiguredMarket]:
     return markets
 
 
+def _registered(layout: Layout, layouts: list[Layout]) -> Layout:
+    """Markets that deliver alike share one layout, so a load's plan does not grow with them."""
+    for known in layouts:
+        if replace(layout, variant=known.variant) == known:
+            return known
+    types = {}
+    for sheet in (sheet for each in (*layouts, layout) for sheet in each.sheets):
+        for field in (field for field in sheet.fields if isinstance(field, Field)):
+            kind = (field.type, field.is_list)
+            agrees = types.setdefault((sheet.model, field.target), kind) == kind
+            require(agrees, f"{sheet.model}.{field.target} has another type elsewhere")
+    layouts.append(layout)
+    return layout
+
+
 def _market_columns(settings: dict, layout: Layout) -> dict[str, object]:
     live_folder, _, dark_folder = settings["feedPathPrefix"].partition(",")
+    for folder in (live_folder, dark_folder or live_folder):
+        require(folder.endswith("/"), "the folders in feedPathPrefix must end in a slash")
     lifecycles = {_lifecycle(entry) for entry in settings.get("lifecycles") or [{}]}
     require(len(lifecycles) == 1, "all lifecycles of a market must have the same query")
     ((lifecycle_owner, lifecycle_join),) = lifecycles

@@ -62,6 +62,11 @@ FAULTS = {
     "take one character": (SOUND | {"separator": "||"}, {}),
     "absent.json: no such parser file": (SOUND, {"requiredFeeds": [feed(".*", "absent.json")]}),
     "no feed delivers the model boat": (SOUND, {"name": "Boat"}),
+    "must end in a slash": (SOUND, {"feedPathPrefix": "acme/de/feeds/upload"}),
+    "shop.a has another type": (
+        SOUND | {"sheets": [{"fields": [field("a", 0, valueType=t)]} for t in ("text", "number")]},
+        {},
+    ),
     "cannot name a model": (SOUND, {"name": "../up"}),
     "the model shop has no field b": (SOUND, {"mergeKeys": {"Shop": ["b"]}}),
     "can only name an owner": (SOUND, {"lifecycles": [{"query": '{"size": 1}'}]}),
@@ -90,6 +95,23 @@ def test_every_faulty_file_is_reported_at_once(tmp_path):
     assert [fault.split(":")[0] for fault in refusal.value.faults] == ["cut.json", "shops[0]"]
 
 
+def test_markets_that_deliver_alike_share_a_layout_and_load_side_by_side(spark, tmp_path):
+    config = write_settings(tmp_path / "config", {"shop.json": SOUND})
+    german = tmp_path / "config/markets/shops.json"
+    countries = ["de", "fr", "jp"]
+    for country in countries[1:]:
+        translated = german.read_text().replace("/de/", f"/{country}/")
+        german.with_stem(country).write_text(translated.replace('"de"', f'"{country}"'))
+    assert len({market.layout.name for market in read_settings(config)}) == 1
+    files = [
+        made_up.landed(number, "any", "a\n1") | {"folder": f"acme/{country}/feeds/upload/"}
+        for number, country in enumerate(countries)
+    ]
+    data = made_up.write_tables(tmp_path / "data", feed_files=files)
+    loaded = load_configured_feed(spark, data, str(tmp_path / "out"), config)
+    assert [document["country"] for document in dicts(loaded, "file_id")] == countries
+
+
 def test_a_markets_own_parser_file_comes_before_the_shared_one(tmp_path):
     parsers = {"shop.json": SOUND, "acme/de/shop.json": parser(field("b", 0))}
     config = write_settings(tmp_path, parsers)
