@@ -120,6 +120,8 @@ def paged_lists(
 
 def slices_by(rows: DataFrame, position: Sql, count: int) -> Sql:
     """A number from 0 that ascends with an integer `position`, cutting `rows` into equal slices."""
+    if count == 1:
+        return "0"
     shares = ", ".join(f"{part} / {count}" for part in range(1, count))
     (bounds,) = rows.selectExpr(f"percentile_approx({position}, array({shares}))").first()
     below = ((f"{position} <= {bound}", literal(at)) for at, bound in enumerate(bounds or ()))

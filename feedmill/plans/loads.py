@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill import layouts
 from feedmill.functions.cells import joined
 from feedmill.functions.dates import second_number
-from feedmill.functions.sql import columns
+from feedmill.functions.sql import Sql, columns, literal
 from feedmill.loader import Loader
-from feedmill.operators.ordering import slices_by
 from feedmill.operators.rules import stacked
 from feedmill.plans.inputs import document_store, flat_stamps
 from feedmill.sinks.store import DocumentStore
@@ -121,12 +120,22 @@ def _load_backlog(
     loader = Loader(store, markets, layouts.SINGLE_FILE_LAYOUTS, counts_deleted=True)
     files = read_feed_files(spark, data_dir)
     if older_half_only:
-        half = slices_by(loader.backlog(files), second_number("landed_at"), 2)
-        files = files.where(f"{half} = 0")
+        files = files.where(_is_in_older_half(loader.backlog(files)))
     loader.load(files)
     return store
 
 
+def _is_in_older_half(backlog: DataFrame) -> Sql:
+    """Cuts at the middle landing time, or at the middle id if all files landed at once."""
+    second = second_number("landed_at")
+    at_once, middle_second, middle_id = backlog.selectExpr(
+        "min(landed_at) = max(landed_at)",
+        f"percentile_approx({second}, 0.5)",
+        "percentile_approx(file_id, 0.5)",
+    ).first()
+    return f"file_id <= {middle_id}" if at_once else f"{second} <= {literal(middle_second)}"
+
+
 def _load(spark: SparkSession, data_dir: str, out_dir: str | None, layout: Layout) -> DocumentStore:
     store = document_store(spark, data_dir, out_dir)
     loader = Loader(store, read_table(spark, data_dir, "markets"), [layout])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from feedmill import layouts
 from feedmill.loader import Loader
 from feedmill.operators.rules import MarketRules
+from feedmill.plans.loads import load_resume_history
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.landing import watch_landing
@@ -17,7 +18,7 @@ from feedmill.streaming.messages import stream_dispatch
 from feedmill.streaming.replay import replay
 from feedmill.streaming.rows import stream_parse_report
 from tests.frames import frame
-from tests.made_up import landed, market
+from tests.made_up import landed, market, write_tables
 from tests.runs import ask_duckdb, assert_same_rows
 
 SERVICES = """<network>
@@ -94,6 +95,15 @@ def test_late_bad_and_wholly_rejected_files_displace_nothing(spark, tmp_path):
     assert_same_rows(set_aside.select("file_id"), [(3,)])
 
 
+def test_a_backlog_that_landed_at_one_instant_is_still_worked_off_in_two_runs(spark, tmp_path):
+    files = [landed(n, "feed_a.csv", "maker,model" + "\nA,B" * n, minute=0) for n in (1, 2, 3)]
+    data = write_tables(tmp_path / "data", feed_files=files, markets=[market(1, "jpcar")])
+    history = load_resume_history(spark, data, str(tmp_path / "out"))
+    counts = history.select("file_id", "docs_deleted", "docs_inserted")
+    assert_same_rows(counts, [(1, 0, 1), (2, 1, 2), (3, 2, 3)])
+    assert Warehouse(spark, str(tmp_path / "out")).version == 2
+
+
 def test_rules_apply_to_their_markets_only_and_an_emptied_delivery_deletes_nothing(spark, tmp_path):
     def drop_vans(tables):
         return {"jpcar": tables["jpcar"].where("model_name <> 'van'")}
