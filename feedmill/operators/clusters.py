@@ -26,9 +26,8 @@ def cluster_roots(links: DataFrame, stage: Stage, slice_links: int = SLICE_LINKS
 
     The nodes of a value point at the lowest of them, so a value shared by n nodes gives n - 1
     edges rather than all pairs. Each realm is cut into slices of bounded size, which are resolved
-    in memory. That finishes every realm that fits in one slice. The others go on with alternating
-    large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
-    Beyond"), which need few passes even for long chains and hold no cluster in one task.
+    in memory. That finishes every realm that fits in one slice; `connected_roots` joins the slices
+    of the others.
     """
     links = stage(links)
     hubs = links.groupBy("realm", "value").agg(*columns(root="min(node)", sharers="count(*)"))
@@ -40,12 +39,33 @@ def cluster_roots(links: DataFrame, stage: Stage, slice_links: int = SLICE_LINKS
     )
     together = sliced.repartition("realm", "slice").sortWithinPartitions("realm", "slice")
     resolved = stage(together.mapInArrow(_resolve_slices, "node BIGINT, root BIGINT, done BOOLEAN"))
-    remaining = resolved.where("NOT done").drop("done")
-    while not _is_resolved(remaining):
-        remaining = stage(_small_star(_large_star(remaining)))
+    remaining = connected_roots(resolved.where("NOT done").drop("done"), stage)
     return resolved.where("done").drop("done").unionByName(remaining)
 
 
+def connected_roots(edges: DataFrame, stage: Stage) -> DataFrame:
+    """Turn staged edges `(node, root)`, with `node > root`, into one edge per node to the lowest
+    node that it reaches.
+
+    Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
+    and Beyond") need few passes even for long chains, hold no cluster in one task and run no Python.
+    """
+    while not _is_resolved(edges):
+        edges = stage(_small_star(_large_star(edges)))
+    return edges
+
+
+def lowest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node below `nodes`, the lowest one that the edges `left[i]`-`right[i]` lead to."""
+    lowest = np.arange(nodes)
+    while (left != right).any():
+        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+        while ((further := lowest[lowest]) != lowest).any():
+            lowest = further
+        left, right = lowest[left], lowest[right]
+    return lowest
+
+
 def _resolve_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Resolve sorted slices whole: many small ones at once, a large one over many batches."""
     pending = []
@@ -68,13 +88,7 @@ def _resolve(edges: pa.Table) -> pa.RecordBatch:
     """Replace edges by one from each node to the lowest node that it reaches through them."""
     ends = np.concatenate([edges["node"].to_numpy(), edges["root"].to_numpy()])
     nodes, first_seen, positions = np.unique(ends, return_index=True, return_inverse=True)
-    left, right = np.split(positions, 2)
-    lowest = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
-        while ((further := lowest[lowest]) != lowest).any():
-            lowest = further
-        left, right = lowest[left], lowest[right]
+    lowest = lowest_reachable(*np.split(positions, 2), len(nodes))
     linked = np.flatnonzero(lowest != np.arange(len(nodes)))
     done = edges["done"].to_numpy()[first_seen[linked] % len(edges)]
     return pa.record_batch({"node": nodes[linked], "root": nodes[lowest[linked]], "done": done})
