@@ -48,7 +48,7 @@ def connected_roots(edges: DataFrame, stage: Stage) -> DataFrame:
     node that it reaches.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
-    and Beyond") need few passes even for long chains, hold no cluster in one task and run no Python.
+    and Beyond") need few passes even for long chains, and hold no cluster in one task.
     """
     while not _is_resolved(edges):
         edges = stage(_small_star(_large_star(edges)))

@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.sql import Sql, all_of, literal, name
+from feedmill.functions.sql import Sql, all_of, columns, literal, name
+
+# A sieve has at most this many numbers, whatever the size of the data.
+SIEVE_HASHES = 2**20
 
 
 def lookup(
@@ -32,6 +35,17 @@ def lookup(
     return joined if how in ("left_semi", "left_anti") else joined.drop(*aliases.values())
 
 
+def sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most `rows` that equal no row of `wanted` in its one column, without a shuffle.
+
+    It spares an exact join after it from moving wide rows that cannot match.
+    """
+    (column,) = wanted.columns
+    hashed = columns(_sieve=f"pmod(xxhash64(string({name(column)})), {SIEVE_HASHES})")
+    sieve = F.broadcast(wanted.select(*hashed).distinct())
+    return rows.select("*", *hashed).join(sieve, "_sieve", "left_semi").drop("_sieve")
+
+
 def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in which no part of the key is null."""
     return rows.where(has_key(keys))

@@ -9,7 +9,7 @@ from feedmill.functions.sql import Sql, columns
 from feedmill.operators.clusters import cluster_roots
 from feedmill.operators.lookup import lookup
 from feedmill.operators.mapping import field_value
-from feedmill.sinks.folders import Stage, new_folder
+from feedmill.sinks.folders import kept, scratch
 from feedmill.sources.tables import read_table
 from feedmill.spec import Field
 
@@ -23,7 +23,8 @@ def link_duplicate_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
     links = rows.select(
         *columns(realm="market_id", node="row_id", value=f"explode({_identifying_values()})")
     )
-    roots = cluster_roots(links, Stage(new_folder(spark))).toDF("row_id", "cluster_id")
+    with scratch(spark) as stage:
+        roots = kept(cluster_roots(links, stage)).toDF("row_id", "cluster_id")
     sizes = roots.groupBy("cluster_id").agg(*columns(others="count(*)"))
     clustered = rows.join(roots, "row_id", "left").selectExpr(
         "row_id", "market_id", "coalesce(cluster_id, row_id) AS cluster_id"

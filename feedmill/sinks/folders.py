@@ -1,10 +1,12 @@
 """Working folders on storage that every executor can reach, and that outlives any of them."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +32,14 @@ class FileSystem:
         found = self._storage.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def subfolders(self, folder: str, depth: int) -> list[str]:
+        """The partition folders that lie `depth` levels below `folder`, relative to it."""
+        found = self._storage.globStatus(self._path(_glob_quoted(folder) + "/*=*" * depth)) or []
+        return sorted("/".join(str(entry.getPath()).split("/")[-depth:]) for entry in found)
+
+    def modified_millis(self, path: str) -> int:
+        return self._storage.getFileStatus(self._path(path)).getModificationTime()
+
     def read(self, path: str) -> str:
         stream = self._storage.open(self._path(path))
         try:
@@ -47,6 +57,12 @@ class FileSystem:
             stream.close()
         self.move(draft, path)
 
+    def settled(self, path: str, decide: Callable[[], str]) -> str:
+        """The text of a file that the first run to need it creates, so that later runs agree."""
+        if not self.exists(path):
+            self.create(path, decide())
+        return self.read(path)
+
     def move(self, source: str, target: str) -> None:
         """Rename, but never onto something that exists."""
         if self.exists(target):
@@ -74,8 +90,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmill-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_for_local_mode()
     return f"{shared.rstrip('/')}/feedmill"
 
 
@@ -107,6 +122,11 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
         yield Stage(folder)
 
 
+def kept(rows: DataFrame) -> DataFrame:
+    """A written copy of a job's result, which outlives the `scratch` data it was made from."""
+    return Stage(new_folder(rows.sparkSession))(rows)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     if len(actions) <= 1:
@@ -114,3 +134,12 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     run = inheritable_thread_target(spark)(lambda action: action())
     with ThreadPoolExecutor(len(actions)) as pool:
         return list(pool.map(run, actions))
+
+
+@cache
+def _folder_for_local_mode() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='feedmill-')}"
+
+
+def _glob_quoted(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
