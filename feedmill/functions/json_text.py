@@ -1,16 +1,49 @@
-"""Strict reading of JSON objects held in text columns."""
+"""Strict reading of JSON held in text columns.
 
-from feedmill.functions.sql import Sql, literal
+Spark's parsers ignore whatever follows the first value. So a text is read as the first element of a
+list whose second is the text's own hash: that is only found in its place if the text is exactly one
+value, and no text can supply it by itself.
+"""
+
+from pyspark.sql.types import StructType
+
+from feedmill.functions.sql import Sql, let, literal, name, struct
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def parsed_object(text: Sql, fields: str) -> Sql:
-    """The object in `text` as a struct of `fields` (DDL); null if the text is not valid JSON.
-
-    `from_json` alone ignores whatever follows the first value, so the text is wrapped in an
-    outer object whose last member is only reached if the text ends where its value does.
-    """
-    wrapped = f"""concat('{{"value":', {text}, ',"whole":true}}')"""
-    schema = literal(f"value STRUCT<{fields}>, whole BOOLEAN")
-    return f"get(filter(array(from_json({wrapped}, {schema}, {_STRICT})), j -> j.whole), 0).value"
+    """The object in `text` as a struct of `fields` (DDL); null if the text is not valid JSON."""
+    wrapped = f"""concat('{{"items":[', {text}, ',{{"_end":', xxhash64({text}), '}}]}}')"""
+    schema = literal(f"items ARRAY<STRUCT<{fields}, _end BIGINT>>")
+    is_whole = f"size(_items) = 2 AND get(_items, 1)._end = xxhash64({text})"
+    items = f"from_json({wrapped}, {schema}, {_STRICT}).items"
+    body = struct({field: f"_items[0].{name(field)}" for field in StructType.fromDDL(fields).names})
+    return let("_items", items, f"IF({is_whole}, {body}, NULL)")
+
+
+def parsed_value(text: Sql) -> Sql:
+    """The value in `text` as a variant; null if it is not valid JSON or repeats a member's name."""
+    pair = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    is_whole = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
+    return let("_pair", pair, f"IF({is_whole}, try_variant_get(_pair, '$[0]'), NULL)")
+
+
+def member(value: Sql, path: str) -> Sql:
+    """The variant at a dotted `path` of another; null if there is none."""
+    return f"try_variant_get({value}, {literal('$.' + path)})"
+
+
+def kind_of(value: Sql) -> Sql:
+    """`OBJECT`, `ARRAY`, `STRING`, `BIGINT`, `BOOLEAN` and so on; `VOID` for null or nothing."""
+    return f"coalesce(substring_index(schema_of_variant({value}), '<', 1), 'VOID')"
+
+
+def as_string(value: Sql) -> Sql:
+    """The variant's text if it is a string, and else null."""
+    return f"IF({kind_of(value)} = 'STRING', try_cast({value} AS STRING), NULL)"
+
+
+def as_list(value: Sql) -> Sql:
+    """The variant's elements if it is a list, and else null."""
+    return f"try_cast({value} AS ARRAY<VARIANT>)"

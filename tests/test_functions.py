@@ -4,7 +4,7 @@ from datetime import datetime
 import pytest
 
 from feedmill.functions import cells, dates, paths
-from feedmill.functions.json_text import parsed_object
+from feedmill.functions.json_text import as_string, member, parsed_object, parsed_value
 from feedmill.functions.sql import literal, name
 
 
@@ -104,8 +104,10 @@ def test_json_counts_only_if_all_of_it_is_valid(spark):
     whole = json.dumps({"a": "x", "b": [{"c": 1}]})
     # The broken variants are made up: every possible cut, and text after the end.
     broken = [whole[:end] for end in range(len(whole))] + [whole + "}", whole * 2, "{'a': 'x'}"]
-    field = parsed_object("cell", "a STRING") + ".a"
-    assert results(spark, field, [whole, *broken]) == {whole: "x"} | dict.fromkeys(broken)
+    broken += [whole + tail for tail in (',"x":1', ",1", ',{"_end":1}', ",1]", "]}")]
+    typed, loose = parsed_object("cell", "a STRING"), parsed_value("cell")
+    for field in (f"{typed}.a", as_string(member(loose, "a"))):
+        assert results(spark, field, [whole, *broken]) == {whole: "x"} | dict.fromkeys(broken)
 
 
 def test_a_json_field_of_the_wrong_type_spoils_no_other(spark):
