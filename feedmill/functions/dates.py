@@ -2,8 +2,8 @@
 
 import re
 
-from feedmill.functions.cells import matches
-from feedmill.functions.sql import Sql, case, literal, regex_quoted
+from feedmill.functions.cells import matches, number
+from feedmill.functions.sql import Sql, case, let, literal, regex_quoted
 
 # Weekday names from Monday, by language.
 WEEKDAYS = {
@@ -32,6 +32,16 @@ def parsed_datetime(cell: Sql, pattern: str) -> Sql:
     return f"IF({matches(cell, shape)}, {in_utc(instant)}, NULL)"
 
 
+def serial_datetime(cell: Sql) -> Sql:
+    """A worksheet's date: a number of days, to the nearest second; null for any other cell.
+
+    Numbers below 61 are left out, since spreadsheets count a 29 February 1900.
+    """
+    seconds = "bigint(round(days * 86400)) * INTERVAL '1' SECOND"
+    moment = f"IF(days BETWEEN 61 AND 2958465, TIMESTAMP_NTZ '1899-12-30' + {seconds}, NULL)"
+    return let("days", number(cell), moment)
+
+
 def in_utc(instant: Sql) -> Sql:
     """A zoned timestamp as the date and time that it is in UTC.
 

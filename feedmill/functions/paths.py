@@ -5,6 +5,8 @@ from feedmill.functions.sql import Sql, literal
 
 CHANNELS = ("live", "dark")
 
+KEY_OF_FILE = "concat(folder, file_name)"
+
 
 def brand(path: Sql) -> Sql:
     return token(path, "/", 0)

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmill.functions.sql import columns, is_in, literal, name, packed
 from feedmill.operators import nesting
 from feedmill.operators.deliveries import DELIVERY_ORDER, single_deliveries
 from feedmill.operators.lookup import union_all
 from feedmill.operators.mapping import field_values
-from feedmill.operators.merging import merge_feeds
+from feedmill.operators.merging import Policy, merge_feeds
 from feedmill.operators.records import cell_source
 from feedmill.operators.rules import MarketRules, Tables, document_id, run_rules, union_by_model
 from feedmill.operators.scopes import STAMPS
-from feedmill.spec import Attach, Layout, PlacedSheet, Sheet, placed_sheets
+from feedmill.spec import Attach, Field, Layout, PlacedSheet, Sheet, placed_sheets
 
 # What every document takes over from the delivery of its file.
 FROM_DELIVERY = ("channel", *STAMPS, "market_id", *DELIVERY_ORDER)
@@ -73,22 +74,40 @@ def _child_sheets(sheets: Sequence[PlacedSheet]) -> dict[str, Sheet]:
 def _combine(layout: Layout, sheets: Sequence[PlacedSheet], tables: Tables) -> Tables:
     """Merge feeds, attach children and derive fields. Of a child table only its orphans remain."""
     tables = dict(tables)
+    for rule in layout.before_merge:
+        tables = rule(tables)
     for model, keys in layout.merge_keys.items():
         own = [placed for placed in sheets if placed.sheet.model == model]
-        tables[model] = _merge(tables[model], keys, own)
+        policy = Policy(layout.merge_policies.get(model, Policy.LAST))
+        tables[model] = _merge(tables[model], keys, own, policy)
     for child, sheet in _child_sheets(sheets).items():
         parent = sheet.join.parent
         tables[parent], tables[child] = _attach(tables[parent], tables[child], sheet)
     for model, fields in layout.derived.items():
         tables[model] = tables[model].select("*", *columns(**fields))
+    for rule in layout.after_merge:
+        tables = rule(tables)
     return {model: rows.drop("sheet_rank") for model, rows in tables.items()}
 
 
-def _merge(rows: DataFrame, keys: Sequence[str], sheets: Sequence[PlacedSheet]) -> DataFrame:
+def _merge(
+    rows: DataFrame, keys: Sequence[str], sheets: Sequence[PlacedSheet], policy: Policy
+) -> DataFrame:
     base_ranks = [placed.rank for placed in sheets if placed.feed_no == sheets[0].feed_no]
-    is_base = is_in("sheet_rank", base_ranks)
-    merged = merge_feeds(rows, ["delivery_id", *keys], _RECORD_ORDER, is_base, _fields(rows))
-    return merged.select(*rows.columns)
+    boxed = {}
+    if policy is Policy.LAST_EVEN_NULL:
+        # A null only counts where its sheet has the field. Boxed in a map, it is a value there.
+        policy, scalars = Policy.LAST, {p.rank: _scalar_targets(p.sheet) - {*keys} for p in sheets}
+        for field in set().union(*scalars.values()):
+            is_sent = is_in("sheet_rank", [rank for rank in scalars if field in scalars[rank]])
+            boxed[field] = F.expr(f"IF({is_sent}, map(0, {name(field)}), NULL)")
+    how = (["delivery_id", *keys], _RECORD_ORDER, is_in("sheet_rank", base_ranks), _fields(rows))
+    merged = merge_feeds(rows.withColumns(boxed), *how, policy)
+    return merged.withColumns({field: merged[field][0] for field in boxed}).select(*rows.columns)
+
+
+def _scalar_targets(sheet: Sheet) -> set[str]:
+    return {own.target for own in sheet.fields if isinstance(own, Field) and not own.is_list}
 
 
 def _attach(parents: DataFrame, children: DataFrame, sheet: Sheet) -> tuple[DataFrame, DataFrame]:

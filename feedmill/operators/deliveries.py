@@ -28,15 +28,14 @@ SET_LISTING = (*LANDING_ORDER, *_LINE, "feed_no", "required_feeds")
 
 
 def single_deliveries(files: DataFrame) -> DataFrame:
-    """Add `state`, `delivered_at` and `delivery_id`: each file that has a market is a delivery."""
-    return files.select(
-        "*",
-        *columns(
-            state="IF(market_id IS NULL, NULL, 'released')",
-            delivered_at="IF(market_id IS NULL, NULL, landed_at)",
-            delivery_id="IF(market_id IS NULL, NULL, file_id)",
-        ),
-    )
+    """Add `state`, `delivered_at` and `delivery_id`: each file that has a market is a delivery.
+
+    It takes its turn when it landed, or, where files have a `launch` (`at`, `id`), by that.
+    """
+    at, number = ("launch.at", "launch.id") if "launch" in files.columns else LANDING_ORDER
+    delivery = {"state": "'released'", "delivered_at": at, "delivery_id": number}
+    known = {column: f"IF(market_id IS NULL, NULL, {value})" for column, value in delivery.items()}
+    return files.select("*", *columns(**known))
 
 
 def set_deliveries(files: DataFrame, stage: Stage) -> DataFrame:

@@ -16,11 +16,13 @@ class CellSource:
 
     Attributes:
         is_normalised: Missing cells are null already, so only cleaned text needs a look.
+        has_serial_dates: Date-times may be stored as numbers, as in a worksheet.
     """
 
     locate: Callable[[Field], Sql]
     missing_words: Sequence[str] = cells.MISSING_WORDS
     is_normalised: bool = False
+    has_serial_dates: bool = False
 
     def cell(self, field: Field) -> Sql:
         """The text that is checked and converted: the constant, the cell or the default."""
@@ -72,14 +74,19 @@ def _cast(field: Field, cell: Sql, source: CellSource) -> Sql:
             return cells.number(cells.without_locale(cell, field.decimal, field.grouping))
         case Type.BOOLEAN:
             return cells.boolean(cell)
-        case Type.DATETIME if field.date_pattern:
-            return dates.parsed_datetime(cell, field.date_pattern)
+        case Type.DATETIME if source.has_serial_dates:
+            return f"coalesce({_written_datetime(field, cell)}, {dates.serial_datetime(cell)})"
         case Type.DATETIME:
-            return dates.iso_datetime(cell)
+            return _written_datetime(field, cell)
         case _:
             return cells.text(cell, source.missing_words)
 
 
+def _written_datetime(field: Field, cell: Sql) -> Sql:
+    pattern = field.date_pattern
+    return dates.parsed_datetime(cell, pattern) if pattern else dates.iso_datetime(cell)
+
+
 def _scalar(field: Field, source: CellSource) -> Sql:
     if not (field.separator or field.prefix or field.suffix):
         is_text = field.type is Type.TEXT

@@ -48,15 +48,21 @@ def merge_records(
 
 
 def merge_feeds(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_base: Sql, fields: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    is_base: Sql,
+    fields: Sequence[str],
+    policy: Policy = Policy.LAST,
 ) -> DataFrame:
-    """Let later feeds correct the base feed: in each of `fields` the last value wins.
+    """Let later feeds correct the base feed: each of `fields` gets its value by `policy`.
 
     Every base row stays a record of its own, even if its key repeats. Any other row joins the
     earliest record with its key, or starts one. A key with a null matches nothing. All remaining
     columns are those of the row that started the record.
     """
-    return _merge_onto(rows, _earliest_per_key(rows, keys, order), keys, order, is_base, fields)
+    starts = _earliest_per_key(rows, keys, order)
+    return _merge_onto(rows, starts, keys, order, is_base, dict.fromkeys(fields, policy))
 
 
 def merge_onto_first_feed(
@@ -73,7 +79,8 @@ def merge_onto_first_feed(
     earliest, feed = _earliest_per_key(rows, keys, order), name(order[0])
     first_feeds = earliest.groupBy(*within).agg(*columns(_first_feed=f"min(_earliest.{feed})"))
     starts = lookup(earliest, first_feeds, within)
-    return _merge_onto(rows, starts, keys, order, f"{feed} = _first_feed", fields)
+    merged = dict.fromkeys(fields, Policy.LAST)
+    return _merge_onto(rows, starts, keys, order, f"{feed} = _first_feed", merged)
 
 
 def _earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -86,12 +93,12 @@ def _merge_onto(
     keys: Sequence[str],
     order: Sequence[str],
     is_base: Sql,
-    fields: Sequence[str],
+    merged: Mapping[str, Policy],
 ) -> DataFrame:
     record = f"IF({is_base} OR _earliest IS NULL, {packed(order)}, _earliest)"
     assigned = lookup(rows, starts, keys).select("*", *columns(_record=record))
     policies = {
-        column: Policy.LAST if column in fields else Policy.FIRST_RECORD
+        column: merged.get(column, Policy.FIRST_RECORD)
         for column in rows.columns
         if column not in keys
     }

@@ -18,7 +18,11 @@ IS_ACCEPTED = "is_record AND failure IS NULL"
 def cell_source(placed: PlacedSheet) -> CellSource:
     """How the fields of a sheet find their cells in the result of `read_rows`."""
     if placed.format is not Format.XML:
-        return CellSource(_locate, is_normalised=placed.format is not Format.FIXED_WIDTH)
+        return CellSource(
+            _locate,
+            is_normalised=placed.format is not Format.FIXED_WIDTH,
+            has_serial_dates=placed.format is Format.WORKBOOK,
+        )
     paths = xml_cells(placed)
     return CellSource(
         lambda field: f"get(values, {paths.index((field.origin, field.joiner))})",

@@ -1,9 +1,10 @@
 """Business rules: the ids and stamps that every market applies, and hooks for a market's own."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmill.functions.sql import Sql, case, columns, literal
 from feedmill.operators.lookup import lookup, union_all
@@ -40,7 +41,7 @@ class MarketRules:
 
     A rule gets the tables of all models, holding only the rows of these markets, and returns
     the tables to go on with. It may change, drop or add rows, fields and tables, but must keep
-    the columns that say where a record came from.
+    the columns that say where a record came from. Records have their id and stamps before any rule.
     """
 
     applies_to: Sql
@@ -48,6 +49,19 @@ class MarketRules:
     after_merge: Sequence[Rule] = ()
 
 
+@dataclass(frozen=True)
+class SqlRule:
+    """A rule that settings can state: set fields of a model, then keep the records that qualify."""
+
+    model: str
+    values: Mapping[str, Sql]
+    keep: Sql = "true"
+
+    def __call__(self, tables: Tables) -> Tables:
+        values = {field: F.expr(value) for field, value in self.values.items()}
+        return tables | {self.model: tables[self.model].withColumns(values).where(self.keep)}
+
+
 def run_rules(
     tables: Tables, markets: DataFrame, rule_sets: Sequence[MarketRules], merge: Rule
 ) -> Tables:

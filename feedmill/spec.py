@@ -1,13 +1,22 @@
 """How a feed is described: its files, their sheets, and the fields that cells become."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
+from typing import NamedTuple
 
 from feedmill.functions.cells import DEFAULT_JOINER
 from feedmill.functions.sql import Sql
 
 
+class RoutingRule(NamedTuple):
+    """Objects whose key contains a match of `pattern` launch `job`. The last such rule applies."""
+
+    pattern: str
+    job: str
+    database: str
+
+
 class Format(StrEnum):
     DELIMITED = "delimited"
     FIXED_WIDTH = "fixed_width"
@@ -15,6 +24,17 @@ class Format(StrEnum):
     XML = "xml"
 
 
+# The values of `parserType`.
+PARSER_TYPES = {
+    "csv": Format.DELIMITED,
+    "txt": Format.DELIMITED,
+    "fixed": Format.FIXED_WIDTH,
+    "xlsx": Format.WORKBOOK,
+    "xml": Format.XML,
+    "xmlpath": Format.XML,
+}
+
+
 class Type(StrEnum):
     """The type of a field; each value is the Spark type that holds it."""
 
@@ -176,6 +196,9 @@ class Layout:
         merge_keys: By model, the fields on which later feeds correct the first one.
         derived: By model, further fields as SQL over the typed ones.
         variant: Tells apart several layouts of one primary model.
+        merge_policies: By model, which record gives a merged field its value; by default the last
+            that has one.
+        before_merge, after_merge: Business rules of all markets with this layout.
     """
 
     primary_model: str
@@ -183,6 +206,9 @@ class Layout:
     merge_keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     derived: Mapping[str, Mapping[str, Sql]] = field(default_factory=dict)
     variant: str = ""
+    merge_policies: Mapping[str, str] = field(default_factory=dict)
+    before_merge: tuple[Callable, ...] = ()
+    after_merge: tuple[Callable, ...] = ()
 
     @property
     def name(self) -> str:
