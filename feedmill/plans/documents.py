@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill import layouts
 from feedmill.functions import cells
-from feedmill.functions.sql import columns, packed
+from feedmill.functions.sql import columns, literal, packed
 from feedmill.layouts import FEED_ORDER, PERSON_DETAILS, PERSON_KEY
 from feedmill.operators import nesting
 from feedmill.operators.lookup import lookup, union_all
@@ -36,12 +36,13 @@ def apply_market_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the accepted dealers to `dealer_export` as JSON Lines, leaving out absent fields."""
+    """Write the accepted `dealers`, and `dealer_export`: JSON Lines without absent fields."""
     sites = inputs.dealer_sites(spark, data_dir, layouts.ADDRESS, layouts.SERVICE_CODES)
-    dealers = stamp(sites, read_table(spark, data_dir, "markets"), "'dealer'")
+    stamped = stamp(sites, read_table(spark, data_dir, "markets"), "'dealer'")
     fields = ("dealer_id", "site_id", "dealer_name", "address", "services", *STAMPS)
-    export = whole(dealers.select(*fields), file_format="json")
-    Warehouse(spark, out_dir).publish(dealer_export=export)
+    warehouse = Warehouse(spark, out_dir).publish(dealers=stamped.select("row_id", *fields))
+    dealers = warehouse.read("dealers")
+    warehouse.publish(dealer_export=whole(dealers.drop("row_id"), file_format="json"))
     return dealers.select("row_id", *columns(document=f"to_json({packed(fields)})"))
 
 
@@ -107,14 +108,15 @@ MULTILANGUAGE_RULES = MarketRules(
 def custom_rule_hooks(
     spark: SparkSession, data_dir: str, rule_sets: Sequence[MarketRules] = (MULTILANGUAGE_RULES,)
 ) -> DataFrame:
-    """Merge each market's person feeds between that market's own rules, and stamp the result.
+    """Stamp each market's person feeds, and merge them between that market's own rules.
 
     By default, multilanguage markets unify their ids before the merge and keep only adults after
     it, and all other markets just merge. Returns the records of all three models.
     """
     markets = read_table(spark, data_dir, "markets")
-    tables = run_rules(inputs.person_models(spark, data_dir), markets, rule_sets, _merge_persons)
-    return stamp(stacked(tables, "model"), markets, "model").select(
+    models = inputs.person_models(spark, data_dir)
+    stamped = {model: stamp(rows, markets, literal(model)) for model, rows in models.items()}
+    return stacked(run_rules(stamped, markets, rule_sets, _merge_persons), "model").select(
         "model",
         "row_id",
         "doc_id",
@@ -129,8 +131,10 @@ def custom_rule_hooks(
 
 
 def _merge_persons(tables: Tables) -> Tables:
-    """One record per person, under the `row_id` of their first row; the last value wins."""
-    policies = {"row_id": Policy.FIRST_RECORD} | dict.fromkeys(PERSON_DETAILS, Policy.LAST)
+    """One record per person, with the ids and stamps of their first row; the last value wins."""
+    identity = ("row_id", "doc_id", *STAMPS)
+    merged_columns = tables["person"].drop(*PERSON_KEY, "feed_no", "full_name").columns
+    policies = {c: Policy.FIRST_RECORD if c in identity else Policy.LAST for c in merged_columns}
     merged = merge_records(tables["person"], PERSON_KEY, FEED_ORDER, policies)
     return tables | {"person": inputs.with_full_name(merged)}
 
