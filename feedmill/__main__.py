@@ -12,9 +12,9 @@ from feedmill.session import build_session
 from feedmill.settings.values import SettingsError
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Warehouse
-from feedmill.sources.landing import UPLOAD_FOLDERS, read_landing, watch_landing
+from feedmill.sources.landing import UPLOAD_FOLDERS, read_landing
 from feedmill.sources.tables import empty_table, read_table
-from feedmill.streaming.files import start_ingest
+from feedmill.streaming.files import start_watch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -81,13 +81,14 @@ def _load(options: argparse.Namespace) -> None:
     if loader.markets.isEmpty():
         raise SettingsError(["placeholders need known markets to be filled from; pass --data"])
     if options.watch:
-        arrivals = watch_landing(spark, options.landing, options.folders)
-        start_ingest(arrivals, loader, options.watch).awaitTermination()
+        start_watch(
+            options.landing, store.warehouse, loader.batch_changes, options.watch, options.folders
+        ).awaitTermination()
         return
     files = read_landing(spark, options.landing, options.folders)
     loader.load(files)
     outcomes = store.warehouse.read("ledger").select("outcome", "reason")
-    strays = match_files(files, loader.markets).where("market_id IS NULL")
+    strays = match_files(files.drop("payload"), loader.markets).where("market_id IS NULL")
     outcomes = outcomes.union(strays.selectExpr("'left alone'", "match_status"))
     outcomes.groupBy("outcome", "reason").count().show(truncate=False)
 

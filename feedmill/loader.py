@@ -1,33 +1,38 @@
 """The whole load: from landed files to replaced collections, reports and the ledger."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from feedmill.functions import paths
-from feedmill.functions.sql import columns, is_in, literal, packed
+from feedmill.functions.sql import Sql, columns, is_in, literal, packed
 from feedmill.operators import ledger, succession
 from feedmill.operators.assembly import FROM_DELIVERY, assemble
 from feedmill.operators.deliveries import single_deliveries
-from feedmill.operators.lookup import lookup
+from feedmill.operators.lookup import lookup, sieved, union_all
 from feedmill.operators.matching import match_files
 from feedmill.operators.records import IS_ACCEPTED, checked_rows, reject_log, sheet_counts
 from feedmill.operators.rules import ID_PREFIX, MarketRules, Tables, stacked
-from feedmill.operators.scopes import STAMPS, market_keys
+from feedmill.operators.scopes import LIFECYCLES, STAMPS, Compared, market_keys, model_scopes
 from feedmill.sinks.folders import Stage, concurrently, scratch
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Change, whole
+from feedmill.sources.payloads import in_folders_of, with_payloads
 from feedmill.sources.tables import empty_table
 from feedmill.spec import Layout, placed_sheets
 
 # What a file takes from its market; what each staged row keeps; and what tells loads apart.
-_FROM_MARKET = (*STAMPS, "id_prefix", "scope_keys")
+_FROM_MARKET = (*STAMPS, "id_prefix", "scope_keys", "model_scopes")
 _OF_FILE = ("file_id", "landed_at", "is_new", "market_id", "channel", *STAMPS, "id_prefix")
 _OF_ROW = ("sheet_id", "sheet_no", "model", "row_no", "is_record", "failure", "values")
 _LOAD = ("collection_name", *FROM_DELIVERY, "scope_keys")
 
+_SCOPE_OF_MODEL = """coalesce(
+    get(filter(model_scopes, scope -> scope.model = collection_name), 0).keys, scope_keys)"""
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -40,7 +45,7 @@ class Loader:
     * `collections/<model>`: the typed documents, by channel;
     * `rejects`, `orphans`: the records that were quarantined, and why;
     * `report`: total, passed and failed records for each file and sheet;
-    * `loads`: each delivery that replaced a scope;
+    * `loads`: each delivery that replaced a scope, and `latest_loads`: the last for each scope;
     * `ledger`: all files by outcome; bad ones are set aside under `rejected`, with the reason.
 
     Attributes:
@@ -48,6 +53,7 @@ class Loader:
         takes_strays: Also reject the files that have no market or none of `layouts`, instead
             of leaving them to another job.
         counts_deleted: Add `docs_deleted` to `loads`. It is exact if calls follow landing order.
+        compared: By model, the sets of fields that the markets' `lifecycles` compare.
     """
 
     store: DocumentStore
@@ -56,30 +62,63 @@ class Loader:
     rules: Sequence[MarketRules] = ()
     takes_strays: bool = False
     counts_deleted: bool = False
+    compared: Mapping[str, Sequence[Compared]] = field(default_factory=dict)
+
+    def load(self, files: DataFrame, listing: DataFrame | None = None) -> None:
+        """Load what is new among `files`, which must still include those that wait for a set.
 
-    def load(self, files: DataFrame) -> None:
-        """Load what is new among `files`, which must still include those that wait for a set."""
-        pending = ledger.pending(self._own_files(files), self.store.warehouse.find("ledger"))
-        if pending is not None:
-            with scratch(self.store.warehouse.spark) as stage:
-                rows, settled = self._read(pending, stage)
-                self.store.warehouse.commit(self._changes(rows, settled, stage))
+        With a `listing`, rows of `files` without their payloads, only these are loaded.
+        """
+        with scratch(self.store.warehouse.spark) as stage:
+            if opened := self.open(files, stage, listing):
+                rows, facts = opened
+                self.store.warehouse.commit(self._changes(rows, self._settled(facts, stage), stage))
 
     def batch_changes(self, arrived: DataFrame, stage: Stage) -> dict[str, Change]:
         """What a batch of a stream changes. Waiting files are kept whole for the next batch."""
         held = self.store.warehouse.find("held_files")
         if held is not None:
-            arrived = arrived.join(held, "file_id", "left_anti").unionByName(held)
-        rows, settled = self._read(self.backlog(arrived), stage)
+            arrived = arrived.unionByName(held.join(arrived, "file_id", "left_anti"))
+        if not (opened := self.open(arrived, stage)):
+            return {}
+        rows, settled = opened[0], self._settled(opened[1], stage)
         changes = self._changes(rows, settled, stage)
         if self._has_sets:
-            waiting = settled.where("outcome = 'waiting'")
-            changes["held_files"] = whole(arrived.join(waiting, "file_id", "left_semi"))
+            waiting = settled.where("outcome = 'waiting'").select("file_id")
+            held = sieved(arrived, waiting).join(waiting, "file_id", "left_semi")
+            changes["held_files"] = whole(held)
         return changes
 
+    def open(
+        self, files: DataFrame, stage: Stage, listing: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame] | None:
+        """Open each file that the ledger has not settled, once; None if there is no new one.
+
+        Gives the checked rows, and one row per file with its fault and counts. Rows carry what
+        their documents need, so those of single files join nothing large.
+        """
+        own = self._own_files(files if listing is None else listing)
+        if listing is not None:
+            files = sieved(files, listing.select("file_id"))
+        elif not self.takes_strays:
+            files = in_folders_of(files, self.markets.where(self._is_own_market))
+        pending = ledger.pending(own, files, self.store.warehouse.find("ledger"))
+        if pending is None:
+            return None
+        placed = placed_sheets(self.layouts)
+        header = ["header"] if any(sheet.reads_by_heading for sheet in placed) else []
+        launch = ["launch"] if "launch" in pending.columns else []
+        file = f"IF(row_no = 0, {packed([*ledger.FILE_COLUMNS, *_FROM_MARKET, *launch])}, NULL)"
+        kept = columns(cells="IF(failure IS NULL, NULL, cells)", file=file)
+        checked = checked_rows(pending, self.layouts)
+        rows = stage(checked.select(*_OF_FILE, *launch, *_OF_ROW, *header, *kept), "sheet_id")
+        summary = columns(file="any_value(file, true)", sheets=sheet_counts(placed))
+        return rows, rows.groupBy("file_id").agg(*summary).select("file.*", "sheets")
+
     def check_layouts(self) -> None:
         """Let Spark analyse how documents are built, which raises for a layout that cannot work."""
-        no_files = self._own_files(empty_table(self.store.warehouse.spark, "feed_files"))
+        nothing = empty_table(self.store.warehouse.spark, "feed_files")
+        no_files = with_payloads(self._own_files(nothing), nothing)
         rows = checked_rows(no_files, self.layouts)
         assemble(rows, single_deliveries(no_files), self.markets, self.layouts, self.rules)
 
@@ -91,39 +130,35 @@ class Loader:
     def _has_sets(self) -> bool:
         return any(layout.is_set for layout in self.layouts)
 
+    @property
+    def _is_own_market(self) -> Sql:
+        return is_in("primary_model", [layout.name for layout in self.layouts])
+
     def _own_files(self, files: DataFrame) -> DataFrame:
-        markets = self.markets.select("*", *columns(id_prefix=ID_PREFIX, scope_keys=market_keys()))
-        matched = match_files(files, markets, *_FROM_MARKET)
+        """Names alone decide; the bytes of a file are not read here."""
+        markets = self.markets
+        if "lifecycles" not in markets.columns:
+            markets = markets.select("*", *columns(lifecycles=f"CAST(NULL AS {LIFECYCLES})"))
+        scopes = columns(scope_keys=market_keys(), model_scopes=model_scopes())
+        described = markets.select("*", *columns(id_prefix=ID_PREFIX), *scopes)
+        matched = match_files(files.drop("payload"), described, *_FROM_MARKET)
         if self.takes_strays:
             return matched.where(f"market_id IS NOT NULL OR NOT {paths.is_import_folder('folder')}")
-        return matched.where(is_in("primary_model", [layout.name for layout in self.layouts]))
+        return matched.where(self._is_own_market)
 
-    def _read(self, pending: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-        """Open every file once. Gives the checked rows, and one row per file with its outcome.
-
-        Rows carry what their documents need, so those of single files join nothing large.
-        """
-        placed = placed_sheets(self.layouts)
-        header = ["header"] if any(sheet.reads_by_heading for sheet in placed) else []
-        file = f"IF(row_no = 0, {packed([*ledger.FILE_COLUMNS, *_FROM_MARKET])}, NULL) AS file"
-        checked = checked_rows(pending, self.layouts)
-        raw = "IF(failure IS NULL, NULL, cells) AS cells"
-        rows = stage(checked.selectExpr(*_OF_FILE, *_OF_ROW, *header, raw, file), "sheet_id")
-        summary = columns(file="any_value(file, true)", sheets=sheet_counts(placed))
-        files = rows.groupBy("file_id").agg(*summary).select("file.*", "sheets")
-        if self._has_sets:
-            files = stage(files)
-        return rows, stage(ledger.settle(files, self.layouts, stage))
+    def _settled(self, facts: DataFrame, stage: Stage) -> DataFrame:
+        return stage(ledger.settle(stage(facts) if self._has_sets else facts, self.layouts, stage))
 
     def _changes(self, rows: DataFrame, settled: DataFrame, stage: Stage) -> dict[str, Change]:
         processed = settled.where("outcome = 'processed'")
         records = rows.where(IS_ACCEPTED)
         documents, orphans = assemble(records, processed, self.markets, self.layouts, self.rules)
-        if self.rules or (self.counts_deleted and any(own.merge_keys for own in self.layouts)):
+        has_rules = self.rules or any(own.before_merge or own.after_merge for own in self.layouts)
+        if has_rules or (self.counts_deleted and any(own.merge_keys for own in self.layouts)):
             documents = {name: stage(built) for name, built in documents.items()}
             loads = _loads_of_documents(documents, processed)
         else:
-            loads = _loads_of_sheets(list(documents), processed)
+            loads = loads_of_sheets(list(documents), processed)
 
         report = settled.where("is_new AND fault IS NULL").selectExpr(
             "file_id", "market_id", "channel", "date(landed_at) AS import_date", "inline(sheets)"
@@ -141,31 +176,50 @@ class Loader:
     ) -> dict[str, Change]:
         """Documents that a later load displaces are taken out, or not written to begin with."""
         stored = self.store.documents().where(is_in("collection_name", documents))
-        earlier = self.store.warehouse.find("loads")
-        steps = [partial(stage, succession.displaced_lots(stored, loads, earlier)), lambda: loads]
-        if self.counts_deleted:
-            steps[1] = partial(succession.with_deleted_counts, loads, stored, stage)
-        displaced, history = concurrently(self.store.warehouse.spark, steps)
-        changes, lot = {"loads": Change(history)}, ("delivery_id", "channel", *STAMPS)
+        latest = succession.latest_per_scope(loads, self.store.warehouse.find("latest_loads"))
+        lots = stored.select(*succession.LOT).unionByName(loads.select(*succession.LOT))
+        count_deleted = partial(succession.with_deleted_counts, loads, stored, stage)
+        steps = [
+            partial(stage, succession.displaced_lots(lots, latest)),
+            count_deleted if self.counts_deleted else lambda: loads,
+            partial(self.store.prepared_for, documents, stage),
+        ]
+        displaced, history, store = concurrently(self.store.warehouse.spark, steps)
+        changes = {"loads": Change(history), "latest_loads": whole(latest)}
         for name, built in documents.items():
-            gone = displaced.where(f"collection_name = {literal(name)}")
-            removed = gone.selectExpr(*lot)
-            changes |= self.store.change(name, lookup(built, removed, lot, "left_anti"), removed)
+            if self.compared.get(name):
+                gone = stage(self._displaced_by_fields(name, built, latest))
+            else:
+                gone = displaced.where(f"collection_name = {literal(name)}")
+            removed = gone.drop("collection_name", "delivered_at")
+            lasting = lookup(built, removed, removed.columns, "left_anti")
+            changes |= store.change(name, lasting, removed)
         return changes
 
+    def _displaced_by_fields(self, name: str, built: DataFrame, latest: DataFrame) -> DataFrame:
+        """Lifecycles that look into documents divide the lots by the fields that they compare."""
+        documents = union_all([self.store.collection(name, like=built), built])
+        lot = dict.fromkeys(chain(succession.LOT, *self.compared[name]))
+        lots = documents.select("*", *columns(collection_name=literal(name))).select(*lot)
+        return succession.displaced_lots(lots, latest, self.compared[name])
+
 
-def _loads_of_sheets(collections: Sequence[str], processed: DataFrame) -> DataFrame:
+def loads_of_sheets(collections: Sequence[str], processed: DataFrame) -> DataFrame:
     """One load per delivery and collection with an accepted record, from the counts alone."""
     sheets = processed.selectExpr("*", "inline(sheets)")
     filled = sheets.where(f"passed > 0 AND {is_in('model', collections)}")
-    loads = filled.withColumnRenamed("model", "collection_name").groupBy(*_LOAD)
+    loads = _scoped(filled.withColumnRenamed("model", "collection_name")).groupBy(*_LOAD)
     return loads.agg(*columns(records="sum(passed)"))
 
 
 def _loads_of_documents(documents: Tables, processed: DataFrame) -> DataFrame:
-    """As `_loads_of_sheets`, from the documents that are left after merges and rules."""
+    """As `loads_of_sheets`, from the documents that are left after merges and rules."""
     made = {name: built.select("delivery_id") for name, built in documents.items()}
     counts = stacked(made, "collection_name").groupBy("collection_name", "delivery_id")
-    last_files = processed.where("file_id = delivery_id")
-    loads = counts.agg(*columns(records="count(*)")).join(last_files, "delivery_id")
-    return loads.select(*_LOAD, "records")
+    deliveries = processed.dropDuplicates(["delivery_id"])
+    loads = counts.agg(*columns(records="count(*)")).join(deliveries, "delivery_id")
+    return _scoped(loads).select(*_LOAD, "records")
+
+
+def _scoped(loads: DataFrame) -> DataFrame:
+    return loads.selectExpr("* EXCEPT (scope_keys)", f"{_SCOPE_OF_MODEL} AS scope_keys")

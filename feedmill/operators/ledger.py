@@ -12,9 +12,11 @@ from feedmill.operators.deliveries import (
     set_deliveries,
     single_deliveries,
 )
+from feedmill.operators.lookup import sieved
 from feedmill.operators.rowsets import split
 from feedmill.sinks.folders import Stage
 from feedmill.sinks.warehouse import Change
+from feedmill.sources.payloads import with_payloads
 from feedmill.spec import Layout
 
 _LEDGER_COLUMNS = (
@@ -43,14 +45,17 @@ def unsettled(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
     return open_files.selectExpr("*", "outcome IS NULL AS is_new").drop("outcome")
 
 
-def pending(files: DataFrame, ledger: DataFrame | None) -> DataFrame | None:
-    """As `unsettled`, for a listing of all files ever landed. None if there is nothing new."""
-    open_files = unsettled(files, ledger)
-    if ledger is None:
-        return open_files
-    any_new, oldest = open_files.selectExpr("bool_or(is_new)", "string(min(landed_at))").first()
-    # The bound reaches the scan, which then skips the bytes of older files.
-    return open_files.where(f"landed_at >= TIMESTAMP_NTZ {literal(oldest)}") if any_new else None
+def pending(listing: DataFrame, files: DataFrame, ledger: DataFrame | None) -> DataFrame | None:
+    """The `unsettled` part of `listing`, with its payloads from `files`; None if nothing is new."""
+    open_files = unsettled(listing, ledger)
+    if ledger is not None:
+        any_new, oldest = open_files.selectExpr("bool_or(is_new)", "string(min(landed_at))").first()
+        if not any_new:
+            return None
+        # The scan skips what is older. If a file has long been waiting, the sieve does the rest.
+        recent = files.where(f"landed_at >= TIMESTAMP_NTZ {literal(oldest)}")
+        files = sieved(recent, open_files.select("file_id"))
+    return with_payloads(open_files, files)
 
 
 def settle(files: DataFrame, layouts: Sequence[Layout], stage: Stage) -> DataFrame:

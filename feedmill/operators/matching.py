@@ -1,29 +1,24 @@
 """Decide what an arriving object is for: which job to launch, and which market takes the file."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from feedmill.functions import paths
-from feedmill.functions.json_text import parsed_object
+from feedmill.functions.json_text import as_string, member, parsed_value
 from feedmill.functions.sql import (
     Sql,
     array,
     case,
     columns,
     evaluated_once,
+    let,
     literal,
     packed,
     struct,
 )
 from feedmill.operators.lookup import lookup
-
-# For each job, the regular expression that an object's key must contain. The last match wins.
-ROUTING_RULES = {
-    job: f"{job}/upload/[A-Za-z0-9._-]+_[A-Za-z0-9_-]" for job in ("feeds", "mapping", "finance")
-}
-
-_MESSAGE = "Records: ARRAY<STRUCT<s3: STRUCT<object: STRUCT<key: STRING>>>>"
+from feedmill.spec import RoutingRule
 
 # What every file learns from its market. The first two decide between several that take it.
 _ROUTE = (
@@ -38,14 +33,10 @@ _ROUTE = (
 
 
 def with_object_key(messages: DataFrame) -> DataFrame:
-    """Add the `object_key` of the first record in `event_json`; null without one."""
-    key = f"get({parsed_object('event_json', _MESSAGE)}.Records, 0).s3.object.key"
-    return messages.select("*", *columns(object_key=evaluated_once(key)))
-
-
-def routed_job(key: Sql, rules: Mapping[str, str] = ROUTING_RULES) -> Sql:
-    matches = [(f"{key} RLIKE {literal(rule)}", literal(job)) for job, rule in rules.items()]
-    return case(reversed(matches), otherwise="string(NULL)")
+    """Add the `object_key` of the first record in `event_json`; null unless that is a string."""
+    found = member(parsed_value("event_json"), "Records[0].s3.object.key")
+    key = evaluated_once(let("_key", found, as_string("_key")))
+    return messages.select("*", *columns(object_key=key))
 
 
 def path_context(key: Sql) -> dict[str, Sql]:
@@ -57,10 +48,17 @@ def path_context(key: Sql) -> dict[str, Sql]:
     }
 
 
-def route_objects(objects: DataFrame, rules: Mapping[str, str] = ROUTING_RULES) -> DataFrame:
-    """Add `brand`, `country`, `channel` and `job`, which all follow from `object_key`."""
-    job = routed_job("object_key", rules)
-    return objects.select("*", *columns(**path_context("object_key"), job=job))
+def route_objects(objects: DataFrame, rules: Sequence[RoutingRule]) -> DataFrame:
+    """Add `brand`, `country`, `channel`, `job` and `database_name`, all from `object_key`."""
+    matches = [
+        (f"object_key RLIKE {literal(rule.pattern)}", literal([rule.job, rule.database]))
+        for rule in rules
+    ]
+    target = case(reversed(matches), otherwise="array(string(NULL))")
+    routed = objects.select("*", *columns(**path_context("object_key"), _target=target))
+    return routed.selectExpr(
+        "* EXCEPT (_target)", "get(_target, 0) AS job", "get(_target, 1) AS database_name"
+    )
 
 
 def whole_name_regex(pattern: Sql) -> Sql:

@@ -14,8 +14,10 @@ from pyspark.sql.types import DataType, StructType
 from feedmill.functions.sql import Sql, case, columns, name, packed, struct
 from feedmill.operators.lookup import has_key, keyed, lookup, union_all
 from feedmill.operators.merging import Policy, merge_records
-from feedmill.operators.ordering import number_rows, ordered_lists, page_of, paged_lists
-from feedmill.sinks.folders import Stage
+from feedmill.operators.ordering import grouped_rows, number_rows, ordered_lists
+
+# How many right rows of one key a task pairs with a left row.
+JOIN_PAGE_ROWS = 10_000
 
 
 def attach_list(
@@ -110,21 +112,21 @@ def find_orphans(
     return orphans.select("*", *columns(orphan_reason=reason)).drop("_takes")
 
 
-def attach_pages(
+def attach_rows(
     parents: DataFrame,
     children: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     into: str,
-    stage: Stage,
+    page_rows: int | None = None,
 ) -> DataFrame:
-    """As `attach_list`, but a parent with very many children repeats for each page of them.
+    """Give each parent the `grouped_rows` of its children, or with `page_rows` each page of them.
 
     Childless parents are added separately, because adaptive execution can split a hot key on
     either side of an inner join, but only on the left of a left join.
     """
     known = keyed(children, keys)
-    pages = paged_lists(known, keys, order, into, stage)
+    pages = grouped_rows(known, keys, order, into, page_rows)
     childless = lookup(parents, known.select(*keys).distinct(), keys, "left_anti")
     return union_all([lookup(parents, pages, keys, "inner"), childless])
 
@@ -148,8 +150,8 @@ def left_join_in_order(
     starts = number_rows(lookup(left, counts, keys), within, left_order, "_start", weight=span)
     ranked = number_rows(keyed(right, keys), keys, right_order, "_rank")
     pairs = lookup(
-        starts.select("*", *columns(_page=f"explode(sequence(1L, {page_of(span)}))")),
-        ranked.select("*", *columns(_page=page_of("_rank"))),
+        starts.select("*", *columns(_page=f"explode(sequence(1L, {_page_of(span)}))")),
+        ranked.select("*", *columns(_page=_page_of("_rank"))),
         [*keys, "_page"],
     )
     numbered = pairs.select("*", *columns(pos="_start + coalesce(_rank, 1) - 1"))
@@ -182,3 +184,8 @@ def _fields_at(data_type: StructType, steps: Sequence[str]) -> list[str]:
             return []
         data_type = data_type[step].dataType
     return data_type.names
+
+
+def _page_of(position: Sql) -> Sql:
+    """The page, from 1, that holds a position counted from 1."""
+    return f"(({position} - 1) DIV {JOIN_PAGE_ROWS} + 1)"

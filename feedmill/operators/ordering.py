@@ -11,11 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedmill.functions.sql import Sql, case, columns, literal, name, packed, struct
+from feedmill.functions.sql import Sql, columns, name, packed, struct
+from feedmill.operators.lookup import lookup
 from feedmill.sinks.folders import Stage
 
 BLOCK_ROWS = 65_536
-PAGE_ROWS = 10_000
 
 
 def block_of(order: Sequence[str]) -> Sql:
@@ -64,16 +64,15 @@ def with_next_value(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Sql, stage: Stage
 ) -> DataFrame:
     """Add `next_value`: the first non-null `value` among the later rows of the group, or null."""
-    blocked = _with_block(sequenced(rows, [*keys, *order], stage), keys, ["_seq"])
-    first = f"min_by({value}, IF({value} IS NULL, NULL, _seq))"
-    later = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    within = f"last({value}, true) OVER (PARTITION BY _block ORDER BY _seq {later})"
-    beyond = f"last(_first, true) OVER (PARTITION BY _block.keys ORDER BY _block.at {later})"
-    firsts = blocked.groupBy("_block").agg(*columns(_first=first))
-    joined = blocked.select("*", *columns(_within=within)).join(
-        firsts.select("_block", *columns(_beyond=beyond)), "_block"
-    )
-    return joined.select(*rows.columns, *columns(next_value="coalesce(_within, _beyond)"))
+    return _with_nearest(sequenced(rows, [*keys, *order], stage), keys, value, "DESC", "next_value")
+
+
+def with_previous_value(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Sql, stage: Stage
+) -> DataFrame:
+    """Add `previous_value`: the last non-null `value` among the earlier rows of the group."""
+    in_sequence = sequenced(rows, [*keys, *order], stage)
+    return _with_nearest(in_sequence, keys, value, "ASC", "previous_value")
 
 
 def ordered_lists(
@@ -82,50 +81,49 @@ def ordered_lists(
     """One row per group with its values in order, for results that must be a single list.
 
     Blocks are gathered and sorted in parallel, and a group's last task only joins them. The list
-    must fit in one row; where it need not be a single one, use `paged_lists`.
+    must fit in one row.
     """
     blocks = rows.groupBy(*keys, *columns(_block=block_of(order)))
     parts = blocks.agg(*columns(_part=in_order(value, name(order[-1]))))
     return parts.groupBy(*keys).agg(*columns(**{into: f"flatten({in_order('_part', '_block')})"}))
 
 
-def page_of(position: Sql) -> Sql:
-    """The page, from 1, that holds a position counted from 1."""
-    return f"(({position} - 1) DIV {PAGE_ROWS} + 1)"
-
-
-def paged_lists(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str, stage: Stage
+def grouped_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    into: str,
+    page_rows: int | None = None,
 ) -> DataFrame:
-    """One row per group with `group_size` and the ordered list of its rows, from `first_pos` on.
+    """One record per group, whatever its size, with `group_size` and the ordered list of its rows.
 
-    A group of more than `PAGE_ROWS` rows continues in further rows, cut at the ends of blocks, so
-    neither a task nor a written record ever has to hold all of it. Only the blocks of such groups
-    are looked up; while those are few, the rows themselves are shuffled once.
+    A caller whose groups may outgrow a record (2 GB) can ask for one record per `page_rows` rows
+    instead. `first_pos` is the position, from 1, of a record's first row in its group.
     """
-    blocked = _with_block(rows, keys, order)
-    large = stage(_block_offsets(blocked, "1").where(f"_total > {PAGE_ROWS}"))
-    placed = blocked.join(large, "_block", "left")
-    # Collecting sorts by the grouping columns, and a leading hash decides most comparisons.
-    spread = f"xxhash64({packed(keys)})"
-    pages = placed.groupBy(*columns(_hash=spread, _page=page_of("_skipped + 1")), *keys)
     member = packed(column for column in rows.columns if column not in keys)
-    content = {
-        "group_size": "coalesce(max(_total), count(*))",
-        "first_pos": "coalesce(min(_skipped), 0) + 1",
-        into: in_order(member, packed(order)),
-    }
-    return pages.agg(*columns(**content)).drop("_hash", "_page")
-
-
-def slices_by(rows: DataFrame, position: Sql, count: int) -> Sql:
-    """A number from 0 that ascends with an integer `position`, cutting `rows` into equal slices."""
-    if count == 1:
-        return "0"
-    shares = ", ".join(f"{part} / {count}" for part in range(1, count))
-    (bounds,) = rows.selectExpr(f"percentile_approx({position}, array({shares}))").first()
-    below = ((f"{position} <= {bound}", literal(at)) for at, bound in enumerate(bounds or ()))
-    return case(below, otherwise=literal(count - 1))
+    if page_rows is None:
+        sizes = columns(group_size=f"bigint(size({name(into)}))", first_pos="1L")
+        return ordered_lists(rows, keys, order, member, into).select(*keys, *sizes, into)
+    numbered = number_rows(rows, keys, order, into="_pos")
+    pages = numbered.groupBy(*keys, *columns(first_pos=f"_pos - (_pos - 1) % {page_rows}"))
+    totals = rows.groupBy(*keys).agg(*columns(group_size="count(*)"))
+    filled = lookup(pages.agg(*columns(**{into: in_order(member, "_pos")})), totals, keys)
+    return filled.select(*keys, "group_size", "first_pos", into)
+
+
+def _with_nearest(
+    rows: DataFrame, keys: Sequence[str], value: Sql, direction: str, into: str
+) -> DataFrame:
+    """The last non-null `value` before each row, going through its group in `direction`."""
+    blocked, pick = _with_block(rows, keys, ["_seq"]), "max_by" if direction == "ASC" else "min_by"
+    before = f"{direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    within = f"last({value}, true) OVER (PARTITION BY _block ORDER BY _seq {before})"
+    beyond = f"last(_edge, true) OVER (PARTITION BY _block.keys ORDER BY _block.at {before})"
+    edge = columns(_edge=f"{pick}({value}, IF({value} IS NULL, NULL, _seq))")
+    edges = blocked.groupBy("_block").agg(*edge).select("_block", *columns(_beyond=beyond))
+    joined = blocked.select("*", *columns(_within=within)).join(edges, "_block")
+    nearest = columns(**{into: "coalesce(_within, _beyond)"})
+    return joined.select(*rows.drop("_seq").columns, *nearest)
 
 
 def _with_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -133,13 +131,7 @@ def _with_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def _block_offsets(blocked: DataFrame, weight: Sql) -> DataFrame:
-    """For each block, the weight of its group's earlier blocks and of the whole group."""
-    return (
-        blocked.groupBy("_block")
-        .agg(*columns(_size=f"sum({weight})"))
-        .selectExpr(
-            "_block",
-            "sum(_size) OVER (PARTITION BY _block.keys ORDER BY _block.at) - _size AS _skipped",
-            "sum(_size) OVER (PARTITION BY _block.keys) AS _total",
-        )
-    )
+    """For each block, the weight of its group's earlier blocks."""
+    sizes = blocked.groupBy("_block").agg(*columns(_size=f"sum({weight})"))
+    so_far = "sum(_size) OVER (PARTITION BY _block.keys ORDER BY _block.at)"
+    return sizes.select("_block", *columns(_skipped=f"{so_far} - _size"))

@@ -2,10 +2,11 @@
 
 A document is in a market's scope if its `brands` contain the market's `brand`, its `country` is
 the same, and its `lang` is the same unless the market has none. A `lifecycle_owner` adds a test
-of the document's `owner_name`, with OR if `lifecycle_join` is `or` and otherwise with AND.
+of the document's `owner_name`, with OR if `lifecycle_join` is `or` and otherwise with AND. A
+configured market may instead have a lifecycle for each model, which compares any of its fields.
 
 Testing every document against every market would be a nested loop. Instead both sides are given
-scope keys, `(brand, country, lang, owner)` with null for "any", such that a document is in a scope
+scope keys, `(brand, country, lang, terms)` with null for "any", such that a document is in a scope
 exactly if they share a key. Markets are reduced to one row per key before the equi-join.
 """
 
@@ -13,43 +14,56 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from feedmill.functions.sql import Sql, array, case, columns, name, struct
+from feedmill.functions.sql import Sql, array, case, columns, literal, name, struct
 from feedmill.operators.lookup import lookup
 
 STAMPS = ("brands", "owner_name", "country", "lang")
 
+LIFECYCLES = "ARRAY<STRUCT<model: STRING, terms: ARRAY<STRING>, predicate: STRING>>"
 
-def _key(
-    brand: Sql = "NULL", country: Sql = "NULL", lang: Sql = "NULL", owner: Sql = "NULL"
-) -> Sql:
-    parts = {"brand": brand, "country": country, "lang": lang, "owner": owner}
-    return struct({part: f"string({value})" for part, value in parts.items()})
+# The fields that one lifecycle compares, in sorted order.
+Compared = Sequence[str]
 
 
-_HOME = _key("brand", "country", "lang")
-_OWNED = _key(owner="lifecycle_owner")
-_OWNED_AT_HOME = _key("brand", "country", "lang", "lifecycle_owner")
+def _key(at_home: Sequence[Sql] = ("NULL",) * 3, terms: Sql = "NULL") -> Sql:
+    """`terms` lists the name and then the value of each compared field."""
+    place = {part: f"string({value})" for part, value in zip(_PLACE, at_home)}
+    return struct(place | {"terms": f"CAST({terms} AS ARRAY<STRING>)"})
+
+
+_PLACE = ("brand", "country", "lang")
+_OWNER_TERMS = "IF(lifecycle_owner IS NULL, NULL, array('owner_name', lifecycle_owner))"
+_OWNED_AT_HOME = _key(_PLACE, _OWNER_TERMS)
 _IS_UNION = "(lifecycle_owner IS NOT NULL AND lifecycle_join <=> 'or')"
 
 
-def market_keys() -> Sql:
+def market_keys(terms: Sql = _OWNER_TERMS, predicate: Sql = "lifecycle_join") -> Sql:
     """The one or two scope keys of a row of `markets`."""
-    return case(
-        [(_IS_UNION, array([_HOME, _OWNED])), ("lifecycle_owner IS NULL", array([_HOME]))],
-        otherwise=array([_OWNED_AT_HOME]),
-    )
+    either = array([_key(_PLACE), _key(terms=terms)])
+    is_union = f"{terms} IS NOT NULL AND {predicate} = 'or'"
+    return case([(is_union, either)], otherwise=array([_key(_PLACE, terms)]))
+
+
+def model_scopes() -> Sql:
+    """The scope keys by model, for a market with a column `lifecycles`."""
+    keys = market_keys("lifecycle.terms", "lifecycle.predicate")
+    return f"transform(lifecycles, lifecycle -> struct(lifecycle.model AS model, {keys} AS keys))"
 
 
-def document_keys() -> Sql:
-    """The distinct keys of all scopes that could hold a document with these stamps."""
+def document_keys(compared: Sequence[Compared] = ()) -> Sql:
+    """The distinct keys of all scopes that could hold a document with these stamps and fields."""
+    all_terms = [
+        array(part for field in fields for part in (literal(field), f"string({name(field)})"))
+        for fields in [("owner_name",), *compared]
+    ]
     per_brand = array(
-        _key("stamp", "country", lang, owner)
+        _key(("stamp", "country", lang), terms)
         for lang in ("NULL", "lang")
-        for owner in ("NULL", "owner_name")
+        for terms in ("NULL", *all_terms)
     )
     brands = "filter(coalesce(brands, array()), stamp -> stamp IS NOT NULL AND country IS NOT NULL)"
     by_brand = f"flatten(transform({brands}, stamp -> {per_brand}))"
-    return f"array_union({by_brand}, {array([_key(owner='owner_name')])})"
+    return f"array_union({by_brand}, {array(_key(terms=terms) for terms in all_terms)})"
 
 
 def with_scope_keys(markets: DataFrame) -> DataFrame:
@@ -61,9 +75,9 @@ def per_market_key(loads: DataFrame) -> DataFrame:
     return loads.select("*", *columns(scope_key="explode(scope_keys)"))
 
 
-def per_document_key(documents: DataFrame) -> DataFrame:
+def per_document_key(documents: DataFrame, compared: Sequence[Compared] = ()) -> DataFrame:
     """One row per `scope_key` of each row's stamps; every row has at least one."""
-    return documents.select("*", *columns(scope_key=f"explode({document_keys()})"))
+    return documents.select("*", *columns(scope_key=f"explode({document_keys(compared)})"))
 
 
 def claims(
@@ -72,13 +86,15 @@ def claims(
     within: Sequence[str] = (),
     lowest: Mapping[str, Sql] | None = None,
     highest: Mapping[str, Sql] | None = None,
+    compared: Sequence[Compared] = (),
 ) -> DataFrame:
     """The distinct rows of `lots` that are in the scope of some load.
 
     `lots` has the stamps of documents and whatever else tells them apart, but not their content,
     so the result is small and can be joined back to them. `loads` has `scope_keys`. A load only
     reaches the lots that equal it in the `within` columns. `lowest` and `highest` add the least
-    and greatest value of expressions over the loads that reach each lot.
+    and greatest value of expressions over the loads that reach each lot. If lifecycles look at
+    more than the owner, `lots` also has the fields that are `compared`.
     """
     extremes = {column: ("min", value) for column, value in (lowest or {}).items()}
     extremes |= {column: ("max", value) for column, value in (highest or {}).items()}
@@ -86,7 +102,7 @@ def claims(
     keys = [*within, "scope_key"]
     per_key = per_market_key(loads).groupBy(*keys)
     claimed = per_key.agg(*columns(**{c: f"{f}({value})" for c, (f, value) in extremes.items()}))
-    reached = lookup(per_document_key(lots.distinct()), claimed, keys, "inner")
+    reached = lookup(per_document_key(lots.distinct(), compared), claimed, keys, "inner")
     overall = columns(**{c: f"{f}({name(c)})" for c, (f, _) in extremes.items()})
     return reached.groupBy(*lots.columns).agg(*overall).drop("_claimed")
 

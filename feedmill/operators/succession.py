@@ -8,34 +8,42 @@ Both are worked out for lots: the documents that share a collection, channel, st
 Documents that were stored before any load have no delivery, and null sorts first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from feedmill.functions.sql import columns, packed
 from feedmill.operators.deliveries import DELIVERY_ORDER
 from feedmill.operators.lookup import union_all
 from feedmill.operators.ordering import with_next_value
-from feedmill.operators.scopes import STAMPS, claims, per_document_key, per_market_key
+from feedmill.operators.scopes import STAMPS, Compared, claims, per_document_key, per_market_key
 from feedmill.sinks.folders import Stage
 
 _PLACE = ("collection_name", "channel")
-_LOT = (*_PLACE, *STAMPS, *DELIVERY_ORDER)
+LOT = (*_PLACE, *STAMPS, *DELIVERY_ORDER)
 _TURN = packed(DELIVERY_ORDER)
 
 
-def displaced_lots(stored: DataFrame, loads: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The lots, in `stored` or of `loads`, that a later one of `loads` or of `earlier` deletes.
-
-    `earlier` are the loads that were processed before, which a late file may well precede.
-    """
-    lots = stored.select(*_LOT).unionByName(loads.select(*_LOT))
+def latest_per_scope(loads: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The last load of each scope key, given that of `earlier` calls. It is all that a late file
+    needs to know of the past, and does not grow with the number of loads."""
     every_load = loads if earlier is None else union_all([loads, earlier])
-    claimed = claims(lots, every_load, _PLACE, highest={"last_load": _TURN})
-    return claimed.where(f"last_load > {_TURN}").select(*_LOT)
+    scopes = per_market_key(every_load).groupBy(*_PLACE, "scope_key")
+    last = scopes.agg(*columns(turn=f"max({_TURN})"))
+    return last.selectExpr(*_PLACE, "array(scope_key) AS scope_keys", "turn.*")
+
+
+def displaced_lots(
+    lots: DataFrame, loads: DataFrame, compared: Sequence[Compared] = ()
+) -> DataFrame:
+    """The distinct `lots`, which have at least the columns of `LOT`, that a later load deletes."""
+    claimed = claims(lots, loads, _PLACE, highest={"last_load": _TURN}, compared=compared)
+    return claimed.where(f"last_load > {_TURN}").drop("last_load")
 
 
 def with_deleted_counts(loads: DataFrame, stored: DataFrame, stage: Stage) -> DataFrame:
     """Add `docs_deleted` to loads that follow `stored` and each insert `records` documents."""
-    lots = stored.groupBy(*_LOT).agg(*columns(records="count(*)"))
+    lots = stored.groupBy(*LOT).agg(*columns(records="count(*)"))
     lots = lots.unionByName(loads.select(*lots.columns))
     deletions = per_market_key(loads).select(*_PLACE, *DELIVERY_ORDER, "scope_key")
     # Deletions have no `records`, so a load's deletion sorts before its own documents.
@@ -46,7 +54,7 @@ def with_deleted_counts(loads: DataFrame, stored: DataFrame, stage: Stage) -> Da
         value=f"IF(records IS NULL, {_TURN}, NULL)",
         stage=stage,
     )
-    fates = followed.where("records IS NOT NULL AND next_value IS NOT NULL").groupBy(*_LOT)
+    fates = followed.where("records IS NOT NULL AND next_value IS NOT NULL").groupBy(*LOT)
     deleted = fates.agg(*columns(deleter="min(next_value).delivery_id", docs="max(records)"))
     totals = deleted.groupBy("collection_name", *columns(delivery_id="deleter")).agg(
         *columns(docs_deleted="sum(docs)")

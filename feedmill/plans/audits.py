@@ -7,17 +7,16 @@ from feedmill.functions.sql import Sql, array, columns, literal, packed, struct
 from feedmill.layouts import ALL_LAYOUTS
 from feedmill.operators import ledger, records
 from feedmill.operators.deliveries import LANDING_ORDER
-from feedmill.operators.matching import match_files
-from feedmill.operators.ordering import with_next_value
+from feedmill.operators.ordering import with_previous_value
 from feedmill.operators.reports import parse_counts
-from feedmill.plans.inputs import market_files
-from feedmill.sinks.folders import Stage, new_folder, scratch
+from feedmill.plans.inputs import file_listing, market_files
+from feedmill.sinks.folders import Stage, kept, scratch
 from feedmill.sinks.warehouse import Change, Warehouse
 from feedmill.sources.sheets import files_in_formats, read_sheets
-from feedmill.sources.tables import read_feed_files, read_table
+from feedmill.sources.tables import read_table
 from feedmill.spec import Field, Format, PlacedSheet, Type, leaves, placed_sheets
 
-_FEED_SHEET = ("market_id", "channel", "sheet_id", "model")
+_FEED_SHEET = ("market_id", "channel", "feed_no", "model")
 
 
 def feed_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,9 +26,10 @@ def feed_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ones. A load keeps a `ledger` of its own, so this audit never makes a file look loaded.
     """
     warehouse = Warehouse(spark, out_dir)
-    feeds = read_feed_files(spark, data_dir).where(f"NOT {paths.is_import_folder('folder')}")
-    matched = match_files(feeds, read_table(spark, data_dir, "markets"))
-    pending = ledger.pending(matched, warehouse.find("feed_ledger"))
+    is_feed = f"NOT {paths.is_import_folder('folder')}"
+    listing, files = file_listing(spark, data_dir), read_table(spark, data_dir, "feed_files")
+    entered = warehouse.find("feed_ledger")
+    pending = ledger.pending(listing.where(is_feed), files.where(is_feed), entered)
     if pending is not None:
         sheets = read_sheets(pending, ALL_LAYOUTS)
         with scratch(spark) as stage:
@@ -76,22 +76,30 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sheets = _headed_sheets(spark, data_dir)
     headers = sheets.selectExpr(*_FEED_SHEET, *LANDING_ORDER, "header AS value")
-    changed = _with_previous(headers).where("value <> previous_value")
-    shown = columns(header="to_json(value)", previous_header="to_json(previous_value)")
-    return changed.select("file_id", "model", "market_id", "previous_file_id", *shown)
+    shown = columns(header="to_json(value)", previous_header="to_json(previous.value)")
+    with scratch(spark) as stage:
+        compared = _with_previous(stage(headers).where("value IS NOT NULL"), "true", stage)
+        changed = compared.where("value <> previous.value")
+        return kept(changed.select("file_id", "model", "market_id", "previous_file_id", *shown))
 
 
 def delivery_volume_check(spark: SparkSession, data_dir: str, least_percent: int = 50) -> DataFrame:
-    """Find the sheets with far fewer accepted records than the same feed's previous file.
+    """Find the sheets with far fewer accepted records than their feed last loaded, or with none.
 
-    A load replaces its whole scope, so a file that was cut short would delete the difference.
+    A load replaces its whole scope, so a file that was cut short would delete the difference. Bad
+    files are left to the ledger.
     """
     checked = records.checked_rows(market_files(spark, data_dir), ALL_LAYOUTS)
-    sheets = checked.where(records.IS_ACCEPTED).groupBy(*_FEED_SHEET, *LANDING_ORDER)
-    compared = _with_previous(sheets.agg(*columns(value="count(*)")))
-    shrunk = compared.where(f"value * 100 < previous_value * {literal(least_percent)}")
-    shown = columns(passed="value", previous_passed="previous_value")
-    return shrunk.select("file_id", "model", "market_id", "previous_file_id", *shown)
+    per_file = checked.selectExpr("*", "true AS is_new").groupBy(*ledger.FILE_COLUMNS)
+    files = per_file.agg(*columns(sheets=records.sheet_counts(placed_sheets(ALL_LAYOUTS))))
+    shown = columns(passed="value", previous_passed="previous.value")
+    with scratch(spark) as stage:
+        usable = ledger.settle(stage(files), ALL_LAYOUTS, stage).where("fault IS NULL")
+        sheets = usable.selectExpr(*_FEED_SHEET[:-1], *LANDING_ORDER, "outcome", "inline(sheets)")
+        counts = stage(sheets.withColumnRenamed("passed", "value"))
+        compared = _with_previous(counts, "outcome = 'processed' AND value > 0", stage)
+        shrunk = compared.where(f"value * 100 < previous.value * {literal(least_percent)}")
+        return kept(shrunk.select("file_id", "model", "market_id", "previous_file_id", *shown))
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,14 +146,12 @@ def _headed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sheets(files, ALL_LAYOUTS)
 
 
-def _with_previous(sheets: DataFrame) -> DataFrame:
-    """Each sheet's `value` next to that of its forerunner; a feed's first file has no row."""
-    stage = Stage(new_folder(sheets.sparkSession))
-    measured = stage(sheets).where("value IS NOT NULL")
-    sheet = packed(["file_id", "value"])
-    followed = with_next_value(measured, _FEED_SHEET, LANDING_ORDER, sheet, stage)
-    return followed.where("next_value IS NOT NULL").selectExpr(
-        *_FEED_SHEET, "next_value.*", "file_id AS previous_file_id", "value AS previous_value"
+def _with_previous(sheets: DataFrame, counts_as_forerunner: Sql, stage: Stage) -> DataFrame:
+    """Add the `file_id` and `value` of the feed's `previous` such sheet, if there is one."""
+    forerunner = f"IF({counts_as_forerunner}, {packed(['file_id', 'value'])}, NULL)"
+    compared = with_previous_value(sheets, _FEED_SHEET, LANDING_ORDER, forerunner, stage)
+    return compared.select(
+        "*", *columns(previous="previous_value", previous_file_id="previous_value.file_id")
     )
 
 

@@ -1,5 +1,7 @@
 """What has arrived and where it goes. These jobs read names and times, never a file's bytes."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import paths
@@ -10,15 +12,18 @@ from feedmill.operators.deliveries import SET_LISTING, set_deliveries
 from feedmill.operators.lookup import union_all
 from feedmill.operators.matching import required_feeds, route_objects, with_object_key
 from feedmill.plans.inputs import file_listing
-from feedmill.sinks.folders import Stage, new_folder
+from feedmill.settings.routing import read_routing
+from feedmill.settings.values import EXAMPLE_SETTINGS
+from feedmill.sinks.folders import kept, scratch
 from feedmill.sinks.warehouse import Warehouse, whole
 from feedmill.sources.tables import read_table
 
-_KEY_OF_FILE = "concat(folder, file_name)"
-
 
 def dispatch_notifications(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str | Path = EXAMPLE_SETTINGS,
 ) -> DataFrame:
     """Turn object-created messages into job launches, once per message however often it came.
 
@@ -35,15 +40,19 @@ def dispatch_notifications(
     outcome = case(
         [("object_key IS NULL", "'set_aside'"), ("job IS NULL", "'unrouted'")], otherwise="'launch'"
     )
-    routed = route_objects(messages).select("*", *columns(outcome=outcome))
-    written = Warehouse(spark, out_dir).publish(dispatch=whole(routed, "outcome"))
-    return written.read("dispatch").drop("received_at", "unusable_json", "outcome")
+    routed = route_objects(messages, read_routing(config_dir))
+    table = whole(routed.select("*", *columns(outcome=outcome)), "outcome")
+    written = Warehouse(spark, out_dir).publish(dispatch=table)
+    return written.read("dispatch").drop("received_at", "unusable_json", "database_name", "outcome")
 
 
-def feed_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_route(
+    spark: SparkSession, data_dir: str, config_dir: str | Path = EXAMPLE_SETTINGS
+) -> DataFrame:
     """Route the landed files themselves, to launch their jobs again when messages were lost."""
     files = read_table(spark, data_dir, "feed_files")
-    return route_objects(files.selectExpr("file_id", f"{_KEY_OF_FILE} AS object_key"))
+    objects = files.selectExpr("file_id", f"{paths.KEY_OF_FILE} AS object_key")
+    return route_objects(objects, read_routing(config_dir)).drop("database_name")
 
 
 def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +60,7 @@ def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = with_object_key(read_table(spark, data_dir, "notifications"))
     announced = messages.where("object_key IS NOT NULL").select("object_key", "notice_id")
     files = read_table(spark, data_dir, "feed_files")
-    landed = files.selectExpr(f"{_KEY_OF_FILE} AS object_key", "file_id")
+    landed = files.selectExpr(f"{paths.KEY_OF_FILE} AS object_key", "file_id")
     counts = union_all([announced.distinct(), landed]).groupBy("object_key")
     status = case(
         [("files > messages", "'unannounced'"), ("files < messages", "'not_landed'")], "'balanced'"
@@ -85,14 +94,14 @@ def feed_set_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each multi-file market and channel: its complete sets, and what is held and lacking."""
     is_dealer = f"primary_model = {literal(DEALER.name)}"
     listing = file_listing(spark, data_dir).where(is_dealer).select(*SET_LISTING)
-    files = set_deliveries(listing, Stage(new_folder(spark)))
-    progress = files.groupBy("market_id", "channel").agg(
-        *columns(
-            sets="count_if(file_id = delivery_id)",
-            last_ready_at="max(delivered_at)",
-            waiting="collect_set(IF(state = 'waiting', feed_no, NULL))",
-        )
+    summary = columns(
+        sets="count_if(file_id = delivery_id)",
+        last_ready_at="max(delivered_at)",
+        waiting="collect_set(IF(state = 'waiting', feed_no, NULL))",
     )
+    with scratch(spark) as stage:
+        files = set_deliveries(listing, stage)
+        progress = kept(files.groupBy("market_id", "channel").agg(*summary))
     markets = read_table(spark, data_dir, "markets").where(is_dealer)
     lines = markets.select("market_id", "feeds", *columns(channel=paths.each_channel()))
     held = "sort_array(coalesce(waiting, array()))"

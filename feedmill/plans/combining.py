@@ -9,11 +9,10 @@ from feedmill.layouts import FEED_ORDER, PERSON_KEY, SITE_KEY
 from feedmill.operators.lookup import keyed
 from feedmill.operators.mapping import map_fields
 from feedmill.operators.merging import Policy, merge_onto_first_feed, merge_records
-from feedmill.operators.ordering import number_rows, paged_lists
+from feedmill.operators.ordering import grouped_rows, number_rows
 from feedmill.operators.rowsets import first_per_key, without_listed
 from feedmill.operators.validation import accepted_records
 from feedmill.plans.inputs import dealer_sites, persons
-from feedmill.sinks.folders import scratch
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.tables import CELL_COLUMNS, read_table
 from feedmill.spec import Field
@@ -92,13 +91,14 @@ def merge_nested(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return written.select(*SITE_KEY, "policy", "dealer_name", "email", "address.*", *services)
 
 
-def group_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def group_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, page_rows: int | None = None
+) -> DataFrame:
     """Gather each market's listings by maker and model, in feed order, into `car_groups`."""
     group = ("market_id", "manufacturer_name", "model_name")
     rows = map_fields(read_table(spark, data_dir, "car_rows"), layouts.USED_CAR_FIELDS, *_CAR_PLACE)
-    with scratch(spark) as stage:
-        groups = paged_lists(rows, group, FEED_ORDER, "listings", stage)
-        written = Warehouse(spark, out_dir).publish(car_groups=groups).read("car_groups")
+    groups = grouped_rows(rows, group, FEED_ORDER, "listings", page_rows)
+    written = Warehouse(spark, out_dir).publish(car_groups=groups).read("car_groups")
     members = written.selectExpr("*", "posexplode(listings.row_id) AS (at, row_id)")
     return members.selectExpr("row_id", *group, "first_pos + at AS pos", "group_size")
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import cells, paths
-from feedmill.functions.sql import columns, literal
+from feedmill.functions.sql import Sql, columns, literal, struct
 from feedmill.operators.lookup import has_key
 from feedmill.operators.mapping import field_values
-from feedmill.operators.ordering import paged_lists
+from feedmill.operators.ordering import grouped_rows
 from feedmill.operators.profiling import infer_types
 from feedmill.operators.records import cell_source
 from feedmill.operators.rowsets import split
@@ -30,10 +30,10 @@ _MAPPING_DOCUMENT = ("routing_id", "brand", "locale", "lang")
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of each import folder from all rows of all its files."""
-    cell = "IF(row_no > 0, get(cells, int(array_position(header, column_name)) - 1), NULL)"
-    values = _import_rows(spark, data_dir).selectExpr(
-        "*", "explode(array_distinct(header)) AS column_name"
-    )
+    first = struct({"column_name": "heading", "at": "int(array_position(header, heading)) - 1"})
+    named = f"transform(array_distinct(header), heading -> {first})"
+    values = _import_rows(spark, data_dir, named=named).selectExpr("*", "inline(named)")
+    cell = "IF(row_no > 0, get(cells, at), NULL)"
     return infer_types(
         values.select("folder", "column_name", "row_no", *columns(cell=cell)),
         ["folder", "column_name"],
@@ -61,11 +61,11 @@ def load_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None = No
         key = ["folder", "item_id"]
         changes = upsert(warehouse, "items", items.drop("fault", "cells"), key, order, stage)
         warehouse.commit(changes | {"set_aside": set_aside})
-    return warehouse.read("items").drop("landed_at")
+    return warehouse.read("items").drop("landed_at", "bucket")
 
 
 def load_mapping_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, page_rows: int | None = None
 ) -> DataFrame:
     """Fold mapping sheets into one document per routing id, brand, locale and language.
 
@@ -93,9 +93,8 @@ def load_mapping_tables(
     }
     entry = columns(**fields, value_pairs=cells.list_or_empty("value_pairs"))
     entries = placed.select(*_MAPPING_DOCUMENT, "row_id", *entry)
-    with scratch(spark) as stage:
-        documents = paged_lists(entries, _MAPPING_DOCUMENT, ["row_id"], "mapping_table", stage)
-        written = Warehouse(spark, out_dir).publish(mapping_documents=documents, set_aside=unplaced)
+    documents = grouped_rows(entries, _MAPPING_DOCUMENT, ["row_id"], "mapping_table", page_rows)
+    written = Warehouse(spark, out_dir).publish(mapping_documents=documents, set_aside=unplaced)
     return (
         written.read("mapping_documents")
         .selectExpr("*", "posexplode(mapping_table) AS (at, entry)")
@@ -109,9 +108,9 @@ def load_mapping_tables(
     )
 
 
-def _import_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _import_rows(spark: SparkSession, data_dir: str, **per_sheet: Sql) -> DataFrame:
     """Import files are plain CSV in UTF-8, so they list no encodings and never leave the JVM."""
     files = read_table(spark, data_dir, "feed_files").where(paths.is_import_folder("folder"))
     settings = {"primary_model": _IMPORT.name, "field_sep": ",", "quote_mark": '"'}
     constants = columns(**{setting: literal(value) for setting, value in settings.items()})
-    return read_rows(files.select("*", *constants), [_IMPORT])
+    return read_rows(files.select("*", *constants), [_IMPORT], **per_sheet)

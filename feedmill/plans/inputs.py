@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from feedmill import layouts
 from feedmill.functions.cells import joined
 from feedmill.functions.sql import columns, is_in
+from feedmill.models import document_fields
 from feedmill.operators.mapping import map_fields
 from feedmill.operators.matching import match_files
 from feedmill.operators.rules import Tables
@@ -12,15 +13,18 @@ from feedmill.operators.scopes import with_scope_keys
 from feedmill.operators.validation import accepted_records
 from feedmill.sinks.store import DocumentStore, typed_documents
 from feedmill.sinks.warehouse import Warehouse
-from feedmill.sources.tables import read_feed_files, read_table
+from feedmill.sources.payloads import in_folders_of, with_payloads
+from feedmill.sources.tables import read_table
 from feedmill.spec import AnyField, Layout
 
 
 def market_files(spark: SparkSession, data_dir: str, *only: Layout) -> DataFrame:
     """The landed files that have a market, ready to be opened; of `only` these layouts if given."""
-    files = match_files(read_feed_files(spark, data_dir), read_table(spark, data_dir, "markets"))
-    models = [layout.name for layout in only]
-    return files.where(is_in("primary_model", models) if only else "market_id IS NOT NULL")
+    files, is_wanted = read_table(spark, data_dir, "feed_files"), "market_id IS NOT NULL"
+    if only:
+        is_wanted = is_in("primary_model", [layout.name for layout in only])
+        files = in_folders_of(files, read_table(spark, data_dir, "markets").where(is_wanted))
+    return with_payloads(file_listing(spark, data_dir).where(is_wanted), files)
 
 
 def file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +44,8 @@ def loading_markets(spark: SparkSession, data_dir: str, accepted: DataFrame) ->
 
 
 def stored_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    fields = ", ".join(f"{field.target} {field.type}" for field in layouts.PERSON_FIELDS)
     stored = read_table(spark, data_dir, "stored_docs")
-    return typed_documents(stored, "person", f"{fields}, full_name STRING")
+    return typed_documents(stored, "person", document_fields("person"))
 
 
 def persons(spark: SparkSession, data_dir: str) -> DataFrame:

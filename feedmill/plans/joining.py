@@ -17,7 +17,6 @@ from feedmill.operators.mapping import field_values, map_fields
 from feedmill.operators.rowsets import split
 from feedmill.operators.validation import is_accepted, rejected_rows
 from feedmill.plans.inputs import dealer_sites, household, opening_hours, persons
-from feedmill.sinks.folders import scratch
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.tables import CELL_COLUMNS, read_table
 from feedmill.spec import Field
@@ -126,11 +125,13 @@ def join_left_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def join_group_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def join_group_members(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, page_rows: int | None = None
+) -> DataFrame:
     """Relate groups and dealers both ways, and return the pairs along with whatever has none.
 
-    Writes `groups`, each with its list of dealers (in pages if very long), and `dealers`, each
-    with the latest row of its group. Neither nested side refers back, so there is no cycle.
+    Writes `groups`, each with its list of dealers, and `dealers`, each with the latest row of its
+    group. Neither nested side refers back, so there is no cycle.
     """
     group_cells = CELL_COLUMNS["group_rows"]
     raw = read_table(spark, data_dir, "group_rows").withColumnRenamed("row_id", "group_row_id")
@@ -145,11 +146,10 @@ def join_group_members(spark: SparkSession, data_dir: str, out_dir: str | None =
     flagged = with_latest_group(groups).select(
         *groups.columns, *columns(is_latest="group_row_id <=> dealer_group.group_row_id")
     )
-    with scratch(spark) as stage:
-        written = Warehouse(spark, out_dir).publish(
-            groups=nesting.attach_pages(flagged, dealers, _GROUP_KEY, FEED_ORDER, "dealers", stage),
-            dealers=with_latest_group(dealers, *group_cells),
-        )
+    written = Warehouse(spark, out_dir).publish(
+        groups=nesting.attach_rows(flagged, dealers, _GROUP_KEY, FEED_ORDER, "dealers", page_rows),
+        dealers=with_latest_group(dealers, *group_cells),
+    )
     members = written.read("groups").selectExpr("*", "posexplode_outer(dealers) AS (at, dealer)")
     listed = members.selectExpr(
         "market_id",

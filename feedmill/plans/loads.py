@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill import layouts
 from feedmill.functions.cells import joined
 from feedmill.functions.dates import second_number
-from feedmill.functions.sql import Sql, columns, literal
+from feedmill.functions.sql import Sql, columns, literal, packed
 from feedmill.loader import Loader
+from feedmill.operators.deliveries import LANDING_ORDER
 from feedmill.operators.rules import stacked
 from feedmill.plans.inputs import document_store, flat_stamps
 from feedmill.sinks.store import DocumentStore
-from feedmill.sources.tables import read_feed_files, read_table
+from feedmill.sources.tables import read_table
 from feedmill.spec import Layout
 
 _IDENTITY = ("channel", "stored_id", "file_id", "row_no")
@@ -69,7 +70,10 @@ def load_dealer_sets(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Returns the collection, each dealer with the codes of its services.
     """
-    dealers = _load(spark, data_dir, out_dir, layouts.DEALER).collection("dealer")
+    return dealer_listing(_load(spark, data_dir, out_dir, layouts.DEALER).collection("dealer"))
+
+
+def dealer_listing(dealers: DataFrame) -> DataFrame:
     codes = joined("nullif(array_compact(services.code), array())", ",")
     fields = (field.target for field in layouts.DEALER_LINE_FIELDS)
     return dealers.select(*_IDENTITY, *flat_stamps(), *fields, *columns(services=codes))
@@ -84,7 +88,7 @@ def load_all_markets(spark: SparkSession, data_dir: str, out_dir: str | None = N
     store = document_store(spark, data_dir, out_dir)
     markets = read_table(spark, data_dir, "markets")
     loader = Loader(store, markets, layouts.ALL_LAYOUTS, takes_strays=True)
-    loader.load(read_feed_files(spark, data_dir))
+    loader.load(read_table(spark, data_dir, "feed_files"))
     share = ("channel", "collection_name", "owner_name", "country")
     before = read_table(spark, data_dir, "stored_docs").selectExpr(*share, "'before' AS kind")
     after = store.documents().selectExpr(*share, "IF(stored_id IS NULL, 'loaded', 'kept') AS kind")
@@ -118,7 +122,7 @@ def _load_backlog(
     store = document_store(spark, data_dir, out_dir)
     markets = read_table(spark, data_dir, "markets")
     loader = Loader(store, markets, layouts.SINGLE_FILE_LAYOUTS, counts_deleted=True)
-    files = read_feed_files(spark, data_dir)
+    files = read_table(spark, data_dir, "feed_files")
     if older_half_only:
         files = files.where(_is_in_older_half(loader.backlog(files)))
     loader.load(files)
@@ -126,20 +130,18 @@ def _load_backlog(
 
 
 def _is_in_older_half(backlog: DataFrame) -> Sql:
-    """Cuts at the middle landing time, or at the middle id if all files landed at once."""
+    """Up to the middle landing time, but always short of the last file."""
     second = second_number("landed_at")
-    at_once, middle_second, middle_id = backlog.selectExpr(
-        "min(landed_at) = max(landed_at)",
-        f"percentile_approx({second}, 0.5)",
-        "percentile_approx(file_id, 0.5)",
+    middle, last_id = backlog.selectExpr(
+        f"percentile_approx({second}, 0.5)", f"max({packed(LANDING_ORDER)}).file_id"
     ).first()
-    return f"file_id <= {middle_id}" if at_once else f"{second} <= {literal(middle_second)}"
+    return f"{second} <= {literal(middle)} AND file_id <> {literal(last_id)}"
 
 
 def _load(spark: SparkSession, data_dir: str, out_dir: str | None, layout: Layout) -> DocumentStore:
     store = document_store(spark, data_dir, out_dir)
     loader = Loader(store, read_table(spark, data_dir, "markets"), [layout])
-    loader.load(read_feed_files(spark, data_dir))
+    loader.load(read_table(spark, data_dir, "feed_files"))
     return store
 
 

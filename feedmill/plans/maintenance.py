@@ -1,4 +1,8 @@
-"""Change the document store in `out_dir`: append, replace, upsert, mark, delete and roll back."""
+"""Change the document store in `out_dir`: append, replace, upsert, mark, delete and roll back.
+
+Documents are saved before they are deleted. Saved copies are never dropped; `saved_in` says with
+which commit each was added.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +15,11 @@ from feedmill.operators.scopes import STAMPS, claims, with_scope_keys
 from feedmill.plans import inputs
 from feedmill.sinks.folders import scratch
 from feedmill.sinks.store import DocumentStore
-from feedmill.sinks.warehouse import whole
+from feedmill.sinks.warehouse import Change, whole
 from feedmill.sources.tables import read_table
 
 _LOT = ("channel", *STAMPS)
+_PLACE_AND_ID = ("channel", "country", "doc_id")
 _LIVE = "channel = 'live'"
 _LIVE_PERSON = f"{_LIVE} AND collection_name = 'person'"
 
@@ -44,11 +49,11 @@ def replace_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     store = inputs.document_store(spark, data_dir, out_dir)
     incoming = _incoming_persons(spark, data_dir).drop("feed_no")
-    current = store.collection("person", like=incoming).where(_LIVE)
+    current = store.collection("person").where(_LIVE)
     loads = inputs.loading_markets(spark, data_dir, inputs.persons(spark, data_dir))
     with scratch(spark) as stage:
         claimed = stage(claims(store.documents().where(_LIVE_PERSON).select(*_LOT), loads))
-        saved = {"displaced": whole(lookup(current, claimed, _LOT, "left_semi"))}
+        saved = {"displaced": _saved(store, lookup(current, claimed, _LOT, "left_semi"))}
         store.warehouse.commit(saved | store.change("person", incoming, remove=claimed))
     live = store.collection("person").where(_LIVE)
     return live.select("stored_id", "row_id", "person_id", *inputs.flat_stamps())
@@ -63,7 +68,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
     person = ["owner_name", "country", "person_id"]
     key = ["channel", *person]
     incoming = last_per_key(_incoming_persons(spark, data_dir), key, FEED_ORDER).drop("feed_no")
-    known = store.collection("person", like=incoming).where(_LIVE).select(*key).distinct()
+    known = store.collection("person").where(_LIVE).select(*key).distinct()
     judged = incoming.join(known.selectExpr("*", "'updated' AS action"), key, "left")
     upserts = store.warehouse.publish(upserts=judged.fillna("inserted", "action")).read("upserts")
     store.warehouse.commit(store.change("person", upserts.drop("action"), upserts.select(*key)))
@@ -82,7 +87,7 @@ def update_where(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store = inputs.document_store(spark, data_dir, out_dir)
     dealers = store.documents().where("collection_name = 'dealer'")
     loads = inputs.loading_markets(spark, data_dir, inputs.dealer_sites(spark, data_dir))
-    lot = ["collection_name", "soft_del", *_LOT]
+    lot = ["soft_del", *_LOT]
     with scratch(spark) as stage:
         due = stage(claims(dealers.where(f"{_LIVE} AND NOT soft_del <=> '1'").select(*lot), loads))
         marks = lookup(dealers, due.selectExpr("*", "true AS due"), lot).selectExpr(
@@ -91,7 +96,8 @@ def update_where(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             "IF(due, '1', soft_del) AS soft_del",
             "due <=> true AS changed",
         )
-        store.warehouse.commit(store.update(due, soft_del="'1'") | {"marks": whole(marks)})
+        marked = store.update("dealer", due, soft_del="'1'")
+        store.warehouse.commit(marked | {"marks": whole(marks)})
     return store.warehouse.read("marks")
 
 
@@ -108,9 +114,10 @@ def delete_where(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     owned = claims(marked.select(*lot), owners, ["collection_name"], {"claimant": "market_id"})
     with scratch(spark) as stage:
         due = stage(owned)
-        deleted = lookup(marked, due, lot, "inner")
-        store.warehouse.commit({"deleted": whole(deleted)} | store.delete(due.select(*lot)))
-    return store.warehouse.read("deleted").selectExpr(
+        saved = {"deleted": _saved(store, lookup(marked, due, lot, "inner"))}
+        store.warehouse.commit(saved | store.delete(due.select(*lot)))
+    deleted = store.warehouse.read("deleted").where(f"saved_in = {store.warehouse.version}")
+    return deleted.selectExpr(
         "doc_id AS stored_id", "channel", "collection_name", "claimant AS market_id", "doc_json"
     )
 
@@ -141,32 +148,39 @@ def restore_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def _apply_loads(store: DocumentStore, incoming: DataFrame, loads: DataFrame) -> None:
     """Apply all loads and save what they delete, be it stored or inserted in an earlier `turn`."""
-    stored = store.collection("person", like=incoming).where(_LIVE)
+    stored = store.collection("person").where(_LIVE)
     documents = union_all([stored, incoming.selectExpr("*", "market_id AS turn")])
     last_turns = {"last_load": "market_id", "last_good_load": "IF(failed, NULL, market_id)"}
     stamps = store.documents().where(_LIVE_PERSON).select(*STAMPS).union(loads.select(*STAMPS))
     claimed = lookup(documents, claims(stamps, loads, highest=last_turns), STAMPS, "inner")
-    failed = loads.where("failed").selectExpr("market_id", "false AS rolled_back")
+    progress = columns(saved_in=literal(store.warehouse.version + 1), rolled_back="false")
+    failed = loads.where("failed").select("market_id", *progress)
     with scratch(store.warehouse.spark) as stage:
         displaced = stage(claimed.where(_comes_after("last_load")))
         lasting = incoming.join(displaced.where("turn IS NOT NULL"), "doc_id", "left_anti")
-        deleted = displaced.where("turn IS NULL").select("channel", "doc_id")
-        saved = {"displaced": whole(displaced), "failed_loads": whole(failed)}
+        deleted = displaced.where("turn IS NULL").select(*_PLACE_AND_ID)
+        saved = {"displaced": _saved(store, displaced), "failed_loads": whole(failed)}
         store.warehouse.commit(saved | store.change("person", lasting, deleted))
 
 
 def _roll_back(store: DocumentStore, incoming: DataFrame) -> DataFrame:
     """Remove what failed loads inserted, and put back and return what only they displaced."""
-    failed, saved = map(store.warehouse.read, ["failed_loads", "displaced"])
+    failed = store.warehouse.read("failed_loads")
+    (run,) = failed.selectExpr("max(saved_in)").first()
+    saved = store.warehouse.read("displaced").where(f"saved_in = {literal(run)}").drop("saved_in")
     innocent = saved.join(failed.selectExpr("market_id AS turn"), "turn", "left_anti")
     restored = innocent.where(f"NOT {_comes_after('last_good_load')}")
-    inserted = incoming.join(failed, "market_id", "left_semi").select("channel", "doc_id")
+    inserted = incoming.join(failed, "market_id", "left_semi").select(*_PLACE_AND_ID)
     documents = restored.drop("turn", "last_load", "last_good_load")
-    report = {"failed_loads": whole(failed.selectExpr("market_id", "true AS rolled_back"))}
-    store.warehouse.commit(store.change("person", documents, inserted) | report)
+    report = whole(failed.selectExpr("market_id", "saved_in", "true AS rolled_back"))
+    store.warehouse.commit(store.change("person", documents, inserted) | {"failed_loads": report})
     return restored
 
 
+def _saved(store: DocumentStore, documents: DataFrame) -> Change:
+    return Change(documents.select("*", *columns(saved_in=literal(store.warehouse.version + 1))))
+
+
 def _comes_after(load: str) -> Sql:
     """Whether there is such a load after the document's own turn, which stored ones lack."""
     return f"({load} IS NOT NULL AND (turn IS NULL OR turn < {load}))"

@@ -1,6 +1,7 @@
 """Bring new markets on board from configuration files alone."""
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import groupby
 from pathlib import Path
@@ -12,20 +13,20 @@ from feedmill.functions import cells, dates
 from feedmill.functions.sql import Sql, columns, is_in, literal
 from feedmill.layouts import ALL_LAYOUTS
 from feedmill.loader import Loader
-from feedmill.operators.lookup import union_all
+from feedmill.operators.lookup import lookup, union_all
 from feedmill.operators.market_checks import with_faults
+from feedmill.operators.parser_checks import configuration_faults
 from feedmill.operators.rules import MarketRules
+from feedmill.operators.scopes import LIFECYCLES
 from feedmill.plans.inputs import document_store, flat_stamps
 from feedmill.settings.markets import ConfiguredMarket, read_settings
-from feedmill.settings.values import SettingsError
+from feedmill.settings.values import EXAMPLE_SETTINGS, SettingsError
+from feedmill.sinks.folders import new_folder
 from feedmill.sinks.store import DocumentStore
-from feedmill.sources.tables import SCHEMAS, read_feed_files, read_table
+from feedmill.sources.tables import SCHEMAS, read_table
 from feedmill.spec import Layout, leaves
 
-EXAMPLE_SETTINGS = Path(__file__).parent.parent / "example_settings"
-
 _HASH_BITS = 52
-_FAULTS_SHOWN = 20
 
 
 def check_market_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +36,33 @@ def check_market_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("market_id", "primary_model", *verdict)
 
 
+def check_parser_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every fault of every parser configuration, with the sheet and field where it lies.
+
+    Of several for one market, feed and model, that with the highest id is `in_force`.
+    """
+    configs = read_table(spark, data_dir, "parser_configs")
+    purpose = ("market_id", "feed_no", "model")
+    latest = configs.groupBy(*purpose).agg(*columns(latest="max(config_id)"))
+    faults = lookup(configuration_faults(configs), latest, purpose)
+    place = ("config_id", "sheet_pos", "field_pos")
+    return faults.selectExpr(*place, *purpose, "config_id = latest AS in_force", "fault", "message")
+
+
 def load_configured_feed(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     config_dir: str | Path = EXAMPLE_SETTINGS,
+    rules: Sequence[MarketRules] = (),
 ) -> DataFrame:
     """Check the markets in `config_dir` and run their whole load; returns their collections.
 
     The example settings give every known brand and country a market for its stock lists.
     """
     store = document_store(spark, data_dir, out_dir)
-    loader = configured_loader(store, config_dir, read_table(spark, data_dir, "markets"))
-    loader.load(read_feed_files(spark, data_dir))
+    loader = configured_loader(store, config_dir, read_table(spark, data_dir, "markets"), rules)
+    loader.load(read_table(spark, data_dir, "feed_files"))
     names = [name for layout in loader.layouts for name in layout.collections]
     documents = store.documents().where(is_in("collection_name", names))
     identity = ("collection_name", "channel", "stored_id", "file_id", "row_no", "doc_id")
@@ -66,14 +81,35 @@ def configured_loader(
     alike = groupby(sorted(configured, key=_placeholders), key=_placeholders)
     markets = union_all(_market_rows(list(group), known_markets) for _, group in alike)
     faults = [fault for layout in layouts for fault in _plan_faults(store, markets, layout)]
-    if not faults:
-        checked = with_faults(known_markets.unionByName(markets), layouts)
-        own = checked.where(is_in("primary_model", [layout.name for layout in layouts]))
-        named = own.selectExpr("primary_model", "live_folder", "explode(faults)")
-        faults = [": ".join(row) for row in named.take(_FAULTS_SHOWN)]
-    if faults:
+    if faults := faults or _market_faults(markets, known_markets, layouts):
         raise SettingsError(faults)
-    return Loader(store, markets, layouts, rules)
+    return Loader(store, markets, layouts, rules, compared=_compared_fields(configured))
+
+
+def _market_faults(
+    markets: DataFrame, known_markets: DataFrame, layouts: Sequence[Layout]
+) -> list[str]:
+    """One line for each fault of each configured market. Placeholders can make any number of
+    markets out of one, so the line counts them, and a table has them all."""
+    checked = with_faults(union_all([known_markets, markets]), layouts).where("place IS NOT NULL")
+    faults = checked.selectExpr("place", "live_folder", "explode(faults) AS fault")
+    summary = columns(folder="min(live_folder)", markets="count(*)")
+    found = sorted(faults.groupBy("place", "fault").agg(*summary).collect())
+    table = f"{new_folder(markets.sparkSession)}/faults"
+    if found:
+        faults.write.parquet(table)
+    return [
+        f"{place}: {folder}: {fault}" + (f" ({count} markets, see {table})" if count > 1 else "")
+        for place, fault, folder, count in found
+    ]
+
+
+def _compared_fields(configured: Sequence[ConfiguredMarket]) -> dict[str, list[tuple[str, ...]]]:
+    """By model, the sets of fields that lifecycles compare, other than the owner alone."""
+    compared = defaultdict(set)
+    for lifecycle in (entry for market in configured for entry in market.columns["lifecycles"]):
+        compared[lifecycle["model"]].add(tuple((lifecycle.get("terms") or [])[::2]))
+    return {model: sorted(sets - {(), ("owner_name",)}) for model, sets in compared.items()}
 
 
 def _placeholders(market: ConfiguredMarket) -> list[str]:
@@ -91,11 +127,14 @@ def _market_rows(configured: Sequence[ConfiguredMarket], known_markets: DataFram
     places = known_markets.sparkSession.range(1, numPartitions=1)
     if placeholders:
         places = known_markets.select(*placeholders).distinct()
-    ranked = [m.columns | {"market_id": (m.position + 1) << _HASH_BITS} for m in configured]
+    ranked = [
+        market.columns | {"market_id": (market.position + 1) << _HASH_BITS, "place": market.place}
+        for market in configured
+    ]
     text = literal(json.dumps(ranked))
     for column in placeholders:
         text = f"replace({text}, '{{{column}}}', {_json_escaped(column)})"
-    schema = literal(f"ARRAY<STRUCT<{SCHEMAS['markets']}>>")
+    schema = literal(f"ARRAY<STRUCT<{SCHEMAS['markets']}, lifecycles {LIFECYCLES}, place STRING>>")
     spread = f"pmod(xxhash64(live_folder, feeds, owner_name, lang), {2**_HASH_BITS})"
     return places.selectExpr(f"inline(from_json({text}, {schema}))").selectExpr(
         f"market_id + {spread} AS market_id", "* EXCEPT (market_id)"

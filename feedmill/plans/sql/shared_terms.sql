@@ -59,7 +59,8 @@ SELECT DISTINCT notice_id, received_at, object_key, path[1] AS brand, path[2] AS
 FROM (
     SELECT *, CASE WHEN object_key LIKE '%/%/%' THEN string_split(object_key, '/') END AS path
     FROM (
-        SELECT *, try_cast(event_json AS JSON) ->> '$.Records[0].s3.object.key' AS object_key
+        SELECT *, try_cast(event_json AS JSON) -> '$.Records[0].s3.object.key' AS key_json,
+            CASE WHEN json_type(key_json) = 'VARCHAR' THEN key_json ->> '$' END AS object_key
         FROM notifications));
 
 CREATE VIEW matched_files AS

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates more classes than Spark keeps by default, and every batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A megabyte of zipped feed files is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

@@ -6,11 +6,16 @@ A parser file that a market names is looked up in `parsers/<brand>/<country>/`,
 
 import json
 from dataclasses import dataclass, replace
+from itertools import chain
 from pathlib import Path
 
+from feedmill.models import MODELS
+from feedmill.operators.merging import Policy
+from feedmill.operators.rules import SqlRule
 from feedmill.settings.parsers import read_feed
 from feedmill.settings.values import (
     SettingsError,
+    choice,
     collected,
     column_name,
     flag,
@@ -19,10 +24,15 @@ from feedmill.settings.values import (
     model_name,
     require,
 )
-from feedmill.spec import Field, Layout, Sheet
+from feedmill.spec import Field, Layout, Sheet, Type
 
 _MARKET_KEYS = """id name feedPathPrefix brands owner country language multilanguage prefix
-    lifecycles requiredFeeds mergeKeys derived"""
+    lifecycles requiredFeeds mergeKeys mergePolicy derived beforeMerge afterMerge"""
+
+_POLICIES = {policy.value: policy for policy in (Policy.FIRST, Policy.LAST, Policy.LAST_EVEN_NULL)}
+
+# The names by which a lifecycle query may compare stamps.
+_STAMPS = {"owner": "owner_name", "country": "country", "language": "lang"}
 
 
 @dataclass(frozen=True)
@@ -30,11 +40,13 @@ class ConfiguredMarket:
     """A market's layout, and its columns of the `markets` table other than `market_id`.
 
     `position` ranks the markets of one file: the first that takes a landed file gets it.
+    `place` says where it is configured.
     """
 
     layout: Layout
     columns: dict[str, object]
     position: int
+    place: str
 
 
 def read_settings(config_dir: str | Path) -> list[ConfiguredMarket]:
@@ -51,7 +63,7 @@ def read_settings(config_dir: str | Path) -> list[ConfiguredMarket]:
                 own = _layout(known_keys(settings, _MARKET_KEYS), root / "parsers", variant)
                 layout = _registered(own, layouts)
                 columns = _market_columns(settings, layout)
-                markets.append(ConfiguredMarket(layout, columns, position))
+                markets.append(ConfiguredMarket(layout, columns, position, variant))
     if faults or not markets:
         raise SettingsError(faults or [f"{root}: no market is configured"])
     return markets
@@ -76,9 +88,6 @@ def _market_columns(settings: dict, layout: Layout) -> dict[str, object]:
     live_folder, _, dark_folder = settings["feedPathPrefix"].partition(",")
     for folder in (live_folder, dark_folder or live_folder):
         require(folder.endswith("/"), "the folders in feedPathPrefix must end in a slash")
-    lifecycles = {_lifecycle(entry) for entry in settings.get("lifecycles") or [{}]}
-    require(len(lifecycles) == 1, "all lifecycles of a market must have the same query")
-    ((lifecycle_owner, lifecycle_join),) = lifecycles
     return {
         "brand": settings["brands"][0],
         "country": settings["country"],
@@ -94,18 +103,46 @@ def _market_columns(settings: dict, layout: Layout) -> dict[str, object]:
         "lang": settings.get("language") or None,
         "multilanguage": flag(settings, "multilanguage"),
         "extra_prefix": settings.get("prefix"),
-        "lifecycle_owner": lifecycle_owner,
-        "lifecycle_join": lifecycle_join,
+    } | _lifecycles(settings.get("lifecycles") or [], layout)
+
+
+def _lifecycles(entries: list[dict], layout: Layout) -> dict[str, object]:
+    """A model's lifecycle is the first entry that names it as its `clazz`, or names no model."""
+    chosen = {}
+    for entry in entries:
+        clazz = known_keys(entry, "clazz query predicate").get("clazz")
+        for model in {model_name(clazz)} & {*layout.collections} if clazz else layout.collections:
+            if model not in chosen:
+                chosen[model] = _lifecycle(entry, model, layout)
+    main = chosen.get(layout.primary_model, {"terms": None})
+    field, *values = main["terms"] or [None]
+    by_owner = field == "owner_name" and len(values) == 1
+    return {
+        "lifecycles": [chosen.get(model, {"model": model}) for model in layout.collections],
+        "lifecycle_owner": values[0] if by_owner else None,
+        "lifecycle_join": main["predicate"] if by_owner else None,
     }
 
 
-def _lifecycle(settings: dict) -> tuple[str | None, str | None]:
-    query = json.loads(settings.get("query", "{}"))
-    owner = query.pop("owner", None)
-    require(not query and isinstance(owner, str | None), "a lifecycle query can only name an owner")
+def _lifecycle(settings: dict, model: str, layout: Layout) -> dict[str, object]:
+    query = json.loads(settings.get("query") or "{}")
+    equalities = sorted((_STAMPS.get(field, field), value) for field, value in query.items())
+    for field, value in equalities:
+        require(isinstance(value, str), f"a lifecycle query must compare {field} with a text")
+        if field not in _STAMPS.values():
+            kind = MODELS.get(model, {}).get(field) or _scalar_of(layout, model, field).type
+            require(kind is Type.TEXT, f"a lifecycle query cannot compare {model}.{field}")
     predicate = settings.get("predicate", "and").lower()
     require(predicate in ("and", "or"), "predicate must be one of and, or")
-    return owner, predicate if owner else None
+    return {"model": model, "terms": list(chain(*equalities)) or None, "predicate": predicate}
+
+
+def _rules(entries: list[dict]) -> tuple[SqlRule, ...]:
+    checked = (known_keys(entry, "model set keep") for entry in entries)
+    return tuple(
+        SqlRule(model_name(entry["model"]), dict(entry.get("set", {})), entry.get("keep", "true"))
+        for entry in checked
+    )
 
 
 def _layout(settings: dict, parsers: Path, variant: str) -> Layout:
@@ -119,8 +156,15 @@ def _layout(settings: dict, parsers: Path, variant: str) -> Layout:
         if keys
     }
     derived = {model_name(model): dict(sql) for model, sql in settings.get("derived", {}).items()}
-    layout = Layout(model_name(settings["name"]), feeds, merge_keys, derived, variant)
-    for model in (layout.primary_model, *merge_keys, *derived):
+    chosen = settings.get("mergePolicy", {})
+    policies = {model_name(model): choice(chosen, model, _POLICIES) for model in chosen}
+    before, after = (_rules(settings.get(moment, [])) for moment in ("beforeMerge", "afterMerge"))
+    primary = model_name(settings["name"])
+    layout = Layout(primary, feeds, merge_keys, derived, variant, policies, before, after)
+    for rule in before + after:
+        for target in rule.values:
+            require(column_name(target) == target, f"a rule cannot set {target}")
+    for model in (primary, *merge_keys, *derived, *policies, *(r.model for r in before + after)):
         require(model in layout.collections, f"no feed delivers the model {model}")
     for model, keys in merge_keys.items():
         for key in keys:

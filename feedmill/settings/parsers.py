@@ -5,9 +5,11 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 from feedmill.functions.cells import DEFAULT_JOINER
+from feedmill.models import MODELS
 from feedmill.settings.values import (
     choice,
     column_name,
@@ -19,6 +21,7 @@ from feedmill.settings.values import (
     whole_number,
 )
 from feedmill.spec import (
+    PARSER_TYPES,
     AnyField,
     Attach,
     Feed,
@@ -34,16 +37,6 @@ from feedmill.spec import (
     leaves,
 )
 
-# The values of `parserType`.
-_FORMATS = {
-    "csv": Format.DELIMITED,
-    "txt": Format.DELIMITED,
-    "fixed": Format.FIXED_WIDTH,
-    "xlsx": Format.WORKBOOK,
-    "xml": Format.XML,
-    "xmlpath": Format.XML,
-}
-
 # The values of `valueType`.
 _TYPES = {member.name.lower(): member for member in Type}
 
@@ -111,7 +104,7 @@ def read_feed(settings: dict, folders: Sequence[Path]) -> Feed:
 
 def _parser(settings: dict, model: str) -> Feed:
     known_keys(settings, _KEYS["parser"])
-    file_format = choice(settings, "parserType", _FORMATS)
+    file_format = choice(settings, "parserType", PARSER_TYPES)
     marks = {}
     if file_format is Format.DELIMITED:
         marks["field_sep"] = settings.get("separator") or ","
@@ -135,11 +128,23 @@ def _sheet(settings: dict, model: str, file_format: Format) -> Sheet:
         require(_RECORD_PATH.fullmatch(path), f"{path!r} is no dotted path of elements")
     fields = _fields(settings["fields"], file_format, path)
     if not settings.get("join", {}).get("targetListPath"):
-        fields = tuple(replace(field, target=column_name(field.target)) for field in fields)
+        fields = tuple(map(partial(_as_field_of, model), fields, settings["fields"]))
     priority = settings.get("priority")
     return Sheet(model, fields, tab, path, None if priority is None else int(priority))
 
 
+def _as_field_of(model: str, field: AnyField, settings: dict) -> AnyField:
+    """A field of a built-in model has the model's type, in every market."""
+    field = replace(field, target=column_name(field.target))
+    kind = MODELS.get(model, {}).get(field.target.lower())
+    if kind is None:
+        return field
+    is_scalar = isinstance(field, Field) and not field.is_list
+    agrees = is_scalar and (field.type is kind or not (field.raw or "valueType" in settings))
+    require(agrees, f"{model}.{field.target} is always of the type {kind.name.lower()}")
+    return replace(field, type=kind)
+
+
 def _child(sheet: Sheet, settings: dict, file_format: Format) -> Sheet:
     """The sheet as a child of its model. Sheets that attach in the same way form one model."""
     known_keys(settings, _KEYS["join"])

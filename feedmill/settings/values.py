@@ -3,11 +3,14 @@
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 from feedmill.sinks.store import ENVELOPE
 
+EXAMPLE_SETTINGS = Path(__file__).parent.parent / "example_settings"
+
 # Columns that the store or a load adds to a record.
-_RESERVED = {*ENVELOPE, "sheet_rank", "source_rows", "filled_count", "orphan_reason"}
+_RESERVED = {*ENVELOPE, "bucket", "sheet_rank", "source_rows", "filled_count", "orphan_reason"}
 
 
 class SettingsError(ValueError):

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedmill.functions.sql import columns, packed
+from feedmill.functions.sql import columns, is_in, packed
 from feedmill.operators.rowsets import last_per_key
+from feedmill.sinks.buckets import with_bucket
 from feedmill.sinks.folders import Stage
 from feedmill.sinks.warehouse import Change, Warehouse
 
@@ -21,12 +22,14 @@ def upsert(
     """The part of a commit after which `table` has, for each key, its last row in `order`.
 
     A row that is not later than the stored one changes nothing, so rows may come late or twice.
+    The table is partitioned by a bucket of its first key, and only the buckets of `rows` are read.
     """
-    latest = last_per_key(rows, keys, order)
+    latest = with_bucket(warehouse, last_per_key(rows, keys, order), keys[0])
     stored = warehouse.find(table)
     if stored is None:
-        return {table: Change(latest)}
-    versions = stored.select(*keys, *columns(_stored=packed(order)))
+        return {table: Change(latest, partition_by=["bucket"])}
+    buckets = [bucket for (bucket,) in latest.select("bucket").distinct().collect()]
+    versions = stored.where(is_in("bucket", buckets)).select(*keys, *columns(_stored=packed(order)))
     compared = latest.join(versions, list(keys), "left")
     newer = stage(compared.where(f"_stored IS NULL OR _stored < {packed(order)}").drop("_stored"))
-    return {table: Change(newer, remove=newer.select(*keys))}
+    return {table: Change(newer, remove=newer.select("bucket", *keys))}

@@ -1,10 +1,11 @@
-"""The document store: one typed table per collection, partitioned by channel.
+"""The document store: a typed table per collection, partitioned by channel and bucket of country.
 
 It starts from a table of JSON documents. A collection is read from there until it is first
-written, and becomes a typed table with that write.
+written, and becomes a typed table with that write. Its documents keep their text in `doc_json`,
+so nothing is lost that the model has no field for.
 """
 
-from dataclasses import replace
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,16 @@ from pyspark.sql.types import StructType
 
 from feedmill.functions.json_text import parsed_object
 from feedmill.functions.sql import Sql, columns, evaluated_once, is_in, literal, packed
+from feedmill.models import MODELS, document_fields
 from feedmill.operators.lookup import lookup, union_all
 from feedmill.operators.scopes import STAMPS
-from feedmill.sinks.warehouse import Change, Warehouse
+from feedmill.sinks.buckets import with_bucket
+from feedmill.sinks.folders import Stage
+from feedmill.sinks.warehouse import Change, Warehouse, whole
 
 _JSON_TABLE = "stored_docs"
 _FOLDER = "collections/"
-_STORED = ("stored_id", "channel", *STAMPS, "soft_del")
+_STORED = ("stored_id", "channel", *STAMPS, "soft_del", "doc_json")
 
 # The columns that only a load fills, as a JSON document gets them. A loaded document comes from
 # a row of a file, or from a row of a sheet table.
@@ -55,41 +59,61 @@ class DocumentStore:
         self._stored_docs = stored_docs
 
     def collection(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """The collection's documents. Until it is written, it has the fields of `like`."""
-        if like is None or name in self._typed_names():
-            return self.warehouse.read(_FOLDER + name)
+        """The collection's documents, with the fields of its model. A model that is not built in
+        has those of `like` until it is written."""
+        if name in self._typed_names():
+            return self.warehouse.read(_FOLDER + name).drop("bucket")
+        if name in MODELS:
+            return typed_documents(self._untyped(), name, document_fields(name))
         fields = StructType([field for field in like.schema if field.name not in ENVELOPE])
         return typed_documents(self._untyped(), name, fields.toNullable().toDDL())
 
     def documents(self) -> DataFrame:
-        """Every document: its `collection_name`, its `ENVELOPE` and its fields as `doc_json`."""
+        """Every document: its `collection_name` and its `ENVELOPE`, with all else in `doc_json`."""
         untyped = self._untyped().select("*", *columns(**_LOADED))
         return union_all([untyped, *map(self._as_json, self._typed_names())])
 
+    def prepared_for(self, names: Iterable[str], stage: Stage) -> "DocumentStore":
+        """A store whose first changes to several collections share a scan of the JSON table."""
+        untyped = sorted(set(names) - set(self._typed_names()))
+        if len(untyped) < 2 or _JSON_TABLE in self.warehouse.tables:
+            return self
+        wanted = self._stored_docs.where(is_in("collection_name", untyped))
+        return DocumentStore(self.warehouse, stage(wanted, "collection_name"))
+
     def change(
-        self, name: str, add: DataFrame, remove: DataFrame | None = None
+        self, name: str, add: DataFrame | None, remove: DataFrame | None = None
     ) -> dict[str, Change]:
-        """Take the documents that match `remove` out of a collection, and put `add` in."""
-        initial = None if name in self._typed_names() else self.collection(name, like=add)
-        return {_FOLDER + name: Change(add, remove, initial=initial, partition_by=["channel"])}
+        """Take the documents that match `remove` out of a collection, and put `add` in.
+
+        If `remove` has `channel` and `country`, only their partitions are written again.
+        """
+        change = Change(self._placed(add), self._placed(remove))
+        if name not in self._typed_names():
+            documents = change.applied_to(self._placed(self.collection(name, like=add)))
+            change = whole(documents, "channel", "bucket")
+        return {_FOLDER + name: change}
 
     def delete(self, lots: DataFrame) -> dict[str, Change]:
         """Take out the documents that equal a row of `lots`, which has a `collection_name`."""
-        changes = {_JSON_TABLE: Change(remove=lots, initial=self._untyped())}
+        change = Change(remove=lots)
+        if _JSON_TABLE not in self.warehouse.tables:
+            change = whole(change.applied_to(self._untyped()), "collection_name")
+        changes = {_JSON_TABLE: change}
         for name in self._typed_names():
             own = lots.where(f"collection_name = {literal(name)}").drop("collection_name")
-            changes[_FOLDER + name] = Change(remove=own)
+            changes |= self.change(name, None, own)
         return changes
 
-    def update(self, lots: DataFrame, **values: Sql) -> dict[str, Change]:
-        """Set columns of the `ENVELOPE` on the documents that `delete` would take out."""
-        changes = self.delete(lots)
-        for table, change in changes.items():
-            rows = self.warehouse.find(table, change.initial)
-            matched = lookup(rows, change.remove, change.remove.columns, "left_semi")
-            updated = matched.withColumns({column: F.expr(sql) for column, sql in values.items()})
-            changes[table] = replace(change, add=updated)
-        return changes
+    def update(self, name: str, lots: DataFrame, **values: Sql) -> dict[str, Change]:
+        """Set columns of those documents of a collection that equal a row of `lots`."""
+        matched = lookup(self.collection(name), lots, lots.columns, "left_semi")
+        updated = matched.withColumns({column: F.expr(sql) for column, sql in values.items()})
+        return self.change(name, updated, lots)
+
+    def _placed(self, rows: DataFrame | None) -> DataFrame | None:
+        has_country = rows is not None and "country" in rows.columns
+        return with_bucket(self.warehouse, rows, "country") if has_country else rows
 
     def _typed_names(self) -> list[str]:
         return [t.removeprefix(_FOLDER) for t in self.warehouse.tables if t.startswith(_FOLDER)]
@@ -101,5 +125,6 @@ class DocumentStore:
     def _as_json(self, name: str) -> DataFrame:
         documents = self.collection(name)
         fields = packed(column for column in documents.columns if column not in ENVELOPE)
-        labels = (f"{literal(name)} AS collection_name", f"to_json({fields}) AS doc_json")
-        return documents.selectExpr(*ENVELOPE, *labels)
+        body = F.expr(f"coalesce(doc_json, to_json({fields}))")
+        described = documents.withColumns({"collection_name": F.lit(name), "doc_json": body})
+        return described.select("collection_name", *ENVELOPE)

@@ -1,7 +1,7 @@
 """A folder of output tables whose changes become visible together, or not at all.
 
-Spark writes every change to a new folder `<table>/write=<id>/`. A small record in `_commits/` then
-names the folders and files that are current. Nothing is overwritten or deleted, so a job that dies
+Spark writes every change to a new folder `<table>/write=<id>/`. A small pointer in `_commits/` then
+names the partition folders that are current. Nothing is overwritten or deleted, so a job that dies
 leaves the previous state intact and can simply be run again. There must be one writer at a time.
 """
 
@@ -20,6 +20,9 @@ from feedmill.operators.lookup import lookup, union_all
 from feedmill.sinks.folders import FileSystem, concurrently, new_folder
 from feedmill.sources.tables import no_rows
 
+# How Spark names the partition of a null or empty value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Change:
@@ -27,20 +30,23 @@ class Change:
 
     Attributes:
         add: Rows to append.
-        remove: Existing rows that equal one of these, in the columns it has, are taken out.
-            Only the files that hold such a row are written again.
+        remove: Existing rows that equal one of these, in the columns it has, are taken out. The
+            partitions that these columns name are written again, and no others are read.
         replace: All existing rows are taken out.
-        initial: Stands for the existing rows as long as the table has never been written.
         partition_by, file_format: Apply to a table that is new or replaced.
     """
 
     add: DataFrame | None = None
     remove: DataFrame | None = None
     replace: bool = False
-    initial: DataFrame | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        if self.remove is not None:
+            rows = lookup(rows, self.remove, self.remove.columns, "left_anti")
+        return rows if self.add is None else union_all([rows, self.add])
+
 
 def whole(rows: DataFrame, *partition_by: str, file_format: str = "parquet") -> Change:
     """The change after which a table holds exactly `rows`."""
@@ -49,7 +55,7 @@ def whole(rows: DataFrame, *partition_by: str, file_format: str = "parquet") ->
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in a commit. Its `paths` are folders or files within the table's folder."""
+    """A table's entry in the pointer. Its `paths` are partition folders within its own."""
 
     paths: list[str]
     schema: dict
@@ -93,16 +99,9 @@ class Warehouse:
         self.commit({t: c if isinstance(c, Change) else whole(c) for t, c in tables.items()})
         return self
 
-    def compact(self, table: str) -> None:
-        """Write a table that many small batches have built up again, in files of even size."""
-        entry = self._tables[table]
-        rows = self.read(table).hint("rebalance", *entry.partition_by)
-        self.commit({table: whole(rows, *entry.partition_by, file_format=entry.file_format)})
-
     def commit(self, changes: Mapping[str, Change], batch: tuple[str, int] | None = None) -> None:
         """Write all changes, then make them current in one step, along with a stream's `batch`."""
-        touched = self._touched_files(changes)
-        writes = [partial(self._write, table, change, touched) for table, change in changes.items()]
+        writes = [partial(self._write, table, change) for table, change in changes.items()]
         tables = self._tables | dict(zip(changes, concurrently(self.spark, writes)))
         version, batches = self.version + 1, self._batches | dict([batch] if batch else [])
         record = {"version": version, "batches": batches, "tables": tables}
@@ -110,52 +109,47 @@ class Warehouse:
         self.files.create(path, json.dumps(record, default=asdict))
         self.version, self._batches, self._tables = version, batches, tables
 
-    def _write(self, table: str, change: Change, touched: set[str]) -> _Table:
+    def _write(self, table: str, change: Change) -> _Table:
         existing = None if change.replace else self._tables.get(table)
-        kept, rows = [], change.initial
+        rows, kept, form = change.add, [], existing or change
         if existing:
             if change.add is not None:
                 _require_same_types(table, StructType.fromJson(existing.schema), change.add.schema)
-            paths = self._opened_where_touched(table, touched)
-            kept = [path for path in paths if path not in touched]
-            rows = self._rows(table, [path for path in paths if path in touched])
-        if rows is not None and change.remove is not None:
-            rows = lookup(rows, change.remove, change.remove.columns, "left_anti")
-        if change.add is not None:
-            rows = change.add if rows is None else union_all([rows, change.add])
-        form = existing or change
+            reopened = [] if change.remove is None else _partitions_named(existing, change.remove)
+            kept = sorted(set(existing.paths) - set(reopened))
+            rows = change.applied_to(self._rows(table, reopened))
         folder = f"write={self.version + 1}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(form.file_format).partitionBy(*form.partition_by)
-        writer.save(f"{self.root}/{table}/{folder}")
-        schema = rows.schema.jsonValue()
-        return _Table([*kept, folder], schema, list(form.partition_by), form.file_format)
-
-    def _touched_files(self, changes: Mapping[str, Change]) -> set[str]:
-        """The names of the files that hold a row to remove."""
-        hits = []
-        for table, change in changes.items():
-            if table in self._tables and change.remove is not None:
-                rows = self._rows(table, self._tables[table].paths, "_metadata.file_path AS _file")
-                matched = lookup(rows, change.remove, change.remove.columns, "left_semi")
-                hits.append(matched.select("_file"))
-        found = union_all(hits).distinct().collect() if hits else []
-        return {_within_table(uri) for (uri,) in found}
-
-    def _opened_where_touched(self, table: str, touched: set[str]) -> list[str]:
-        """The table's paths, with each folder that holds a touched file given file by file."""
-        paths = set(self._tables[table].paths)
-        folders = paths & {file.partition("/")[0] for file in touched}
-        files = self._rows(table, sorted(folders)).inputFiles() if folders else []
-        return sorted([*(paths - folders), *map(_within_table, files)])
-
-    def _rows(self, table: str, paths: Sequence[str], *further: str) -> DataFrame:
+        target, depth = f"{self.root}/{table}/{folder}", len(form.partition_by)
+        # With several levels, each task would otherwise write a small file to every partition.
+        placed = rows.hint("rebalance", *form.partition_by) if depth > 1 else rows
+        placed.write.format(form.file_format).partitionBy(*form.partition_by).save(target)
+        parts = self.files.subfolders(target, depth) if depth else [""]
+        paths = [*kept, *(f"{folder}/{part}" for part in parts)]
+        return _Table(paths, rows.schema.jsonValue(), list(form.partition_by), form.file_format)
+
+    def _rows(self, table: str, paths: Sequence[str]) -> DataFrame:
         entry, folder = self._tables[table], f"{self.root}/{table}"
         if not paths:
             return no_rows(self.spark, json.dumps(entry.schema))
         schema = StructType.fromJson(entry.schema)
         located = [f"{folder}/{path}" for path in paths]
         rows = self.spark.read.load(located, entry.file_format, schema, basePath=folder)
-        return rows.selectExpr(*map(name, schema.names), *further)
+        return rows.selectExpr(*map(name, schema.names))
+
+
+def _partitions_named(table: _Table, rows: DataFrame) -> list[str]:
+    """The paths of the partitions that agree with some row in the partition columns it has."""
+    given = [column for column in table.partition_by if column in rows.columns]
+    named = {
+        tuple(_NO_VALUE if value in (None, "") else str(value) for value in row)
+        for row in rows.select(*given).distinct().collect()
+    }
+
+    def values_of(path: str) -> tuple[str, ...]:
+        steps = dict(map(unquote, step.split("=")) for step in path.split("/") if step)
+        return tuple(steps[column] for column in given)
+
+    return [path for path in table.paths if values_of(path) in named]
 
 
 def _require_same_types(path: str, old: DataType, new: DataType) -> None:
@@ -167,7 +161,3 @@ def _require_same_types(path: str, old: DataType, new: DataType) -> None:
         _require_same_types(path, old.elementType, new.elementType)
     elif old.simpleString() != new.simpleString():
         raise TypeError(f"{path} is stored as {old.simpleString()}, not {new.simpleString()}")
-
-
-def _within_table(uri: str) -> str:
-    return unquote(uri[uri.rindex("/write=") + 1 :])

@@ -1,6 +1,6 @@
 """The three things that Spark cannot do to a file's bytes: try encodings, unzip, check XML.
 
-They run on the executors in Arrow batches and give only raw text; what a cell means is decided
+They run on the executors, one file at a time, and give only raw text; what a cell means is decided
 in Spark SQL. Any file that cannot be read gives null.
 """
 
@@ -11,7 +11,8 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from string import ascii_uppercase
 from typing import IO
 from xml.etree import ElementTree
@@ -19,11 +20,13 @@ from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from feedmill.functions.cells import WHITE_SPACE
+from feedmill.functions.cells import MISSING_WORDS, WHITE_SPACE
+from feedmill.functions.sql import Sql, columns
 
 # This module travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,7 +34,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Grid = list[list[str | None]]
 
 _DECODED = pa.struct([("encoding", pa.string()), ("text", pa.string())])
-_GRIDS = pa.list_(pa.list_(pa.list_(pa.string())))
+_CHUNK = pa.struct(
+    [
+        ("sizes", pa.list_(pa.int64())),
+        ("asked", pa.int32()),
+        ("head", pa.list_(pa.string())),
+        ("first_row", pa.int64()),
+        ("rows", pa.list_(pa.list_(pa.string()))),
+    ]
+)
+# Chunks, and the batches that carry them, end with the row that takes them beyond this size.
+CHUNK_BYTES = 4 * 2**20
 _DAMAGE = (
     ElementTree.ParseError,
     zipfile.BadZipFile,
@@ -43,49 +56,95 @@ _DAMAGE = (
     ValueError,
 )
 _MOST_COLUMNS = 16_384
+_XML_PORTION = 2**18
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)""")
 
 
 def decoded(payload: Column, encodings: Column) -> Column:
     """`struct<encoding, text>` by the first of `encodings` that decodes every byte."""
-    return _per_file(_decode, _DECODED, payload, encodings)
-
 
-def workbook_grids(payload: Column) -> Column:
-    """For each tab of an XLSX workbook its rows up to their last value, row 1 even if absent."""
-    return _per_file(_read_workbook, _GRIDS, payload)
+    @F.arrow_udf(from_arrow_type(_DECODED))
+    def decode(payloads: pa.Array, choices: pa.Array) -> pa.Array:
+        texts = (_decode(payload.as_py(), own.as_py()) for payload, own in zip(payloads, choices))
+        return pa.concat_arrays([pa.array([text], _DECODED) for text in texts])
 
+    return decode(payload, encodings)
 
-def xml_grids(payload: Column, request: Column) -> Column:
-    """For each requested record path an empty header row, then one row of cells per element.
 
-    `request` is JSON: `[[record path, [[cell path, joiner], ...]], ...]`. A record path names
-    the elements from the root, dotted. A cell path starts at the record, or with `^name` at that
-    ancestor, and may end in `@attribute`, or in `#` for the element's position in the file.
-    """
-    return _per_file(_read_xml, _GRIDS, payload, request)
+def unpacked(files: DataFrame, request: Sql) -> DataFrame:
+    """Repeat each workbook or XML file, without its `payload`, for each `chunk` of its sheets.
 
+    A small file can hold far more text than fits in a row, so its rows come in chunks of bounded
+    size. A chunk has the row counts (`sizes`) of all the file's sheets, which of the `asked` sheets
+    it is from, that sheet's first row (`head`), and its own `rows` from number `first_row` on.
+    Each sheet that is asked for gets a chunk; `rows` is null if the file lacks it.
 
-def _per_file(read: Callable, result_type: pa.DataType, *arguments: Column) -> Column:
-    unreadable = pa.nulls(1, result_type)
+    `request` is JSON. A file for which it is empty, or that is unreadable, is passed on as it is.
 
-    def attempt(payload: bytes | None, *settings: object) -> pa.Array:
-        try:
-            content = read(payload, *settings) if payload else None
-        except _DAMAGE:
-            content = None
-        return unreadable if content is None else pa.array([content], result_type)
+    * `{"tabs": [0, 2]}`, or null for all tabs, reads an XLSX workbook. Rows end at their last
+      value, row 1 is there even if absent, and later rows without a value are left out.
+    * `{"paths": [[record path, [[cell path, joiner], ...]], ...]}` reads XML: an empty header row,
+      then one row per element. A record path names the elements from the root, dotted. A cell path
+      starts at the record, or with `^name` at that ancestor, and may end in `@attribute`, or in
+      `#` for the element's position in the file.
+    """
+    chunk = StructField("chunk", from_arrow_type(_CHUNK))
+    requested = files.select("*", *columns(chunk=request))
+    return requested.mapInArrow(_unpack, StructType([*files.schema, chunk]))
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        owners, chunks, size = [], [], 0
+        for at, request in enumerate(batch["chunk"].to_pylist()):
+            for chunk, chunk_size in _chunks(batch["payload"][at], request):
+                if size >= CHUNK_BYTES:
+                    yield _with_chunks(batch, owners, chunks)
+                    owners, chunks, size = [], [], 0
+                owners.append(at)
+                chunks.append(chunk)
+                size += chunk_size
+        yield _with_chunks(batch, owners, chunks)
+
+
+def _with_chunks(files: pa.RecordBatch, owners: list[int], chunks: list) -> pa.RecordBatch:
+    unopened = pa.array([None if chunk else at for at, chunk in zip(owners, chunks)], pa.int64())
+    made = {"payload": files["payload"].take(unopened), "chunk": pa.array(chunks, _CHUNK)}
+    names = files.schema.names
+    return pa.record_batch({n: made[n] if n in made else files[n].take(owners) for n in names})
+
+
+def _chunks(payload: pa.BinaryScalar, request: str | None) -> Iterator[tuple[tuple | None, int]]:
+    """A file's chunks with their sizes. Until then its cells only refer to shared strings."""
+    wish = json.loads(request or "{}")
+    grids = _read(payload.as_py(), wish) if wish else None
+    if grids is None:
+        yield None, 0
+        return
+    sizes = [len(grid) for grid in grids]
+    for asked, slot in enumerate(wish.get("tabs") or range(len(grids))):
+        if slot >= len(grids):
+            yield (sizes, asked, None, 0, None), 0
+            continue
+        grid, start, size = grids[slot], 0, 0
+        for end, row in enumerate(grid, 1):
+            size += 4 * (len(row) + 1) + sum(map(len, filter(None, row)))
+            if size >= CHUNK_BYTES or end == len(grid):
+                yield (sizes, asked, grid[0], start, grid[start:end]), size
+                start, size = end, 0
 
-    def read_batch(*batch: pa.Array) -> pa.Array:
-        """Only one file at a time is held as Python objects."""
-        files = zip(*(column.to_pylist() for column in batch))
-        return pa.concat_arrays([attempt(*file) for file in files])
 
-    return F.arrow_udf(read_batch, from_arrow_type(result_type))(*arguments)
+def _read(payload: bytes | None, wish: dict) -> list[Grid] | None:
+    try:
+        if "paths" in wish:
+            return _read_xml(payload or b"", wish["paths"])
+        return _read_workbook(payload or b"")
+    except _DAMAGE:
+        return None
 
 
-def _decode(payload: bytes, encodings: list[str]) -> tuple[str, bytes] | None:
-    for encoding in encodings:
+def _decode(payload: bytes | None, encodings: list[str]) -> tuple[str, bytes] | None:
+    for encoding in encodings if payload else ():
         try:
             return encoding, payload.decode(encoding).encode()
         except (LookupError, ValueError):
@@ -129,14 +188,19 @@ def _worksheet(xml: IO[bytes], shared: list[str], space: str) -> Grid:
             address = cell.get("r")
             column = _column_no(address) if address else column + 1
             inline = cell.find(inline_tag)
-            if value := cell.findtext(value_tag) if inline is None else _string(inline, space):
+            value = cell.findtext(value_tag) if inline is None else _string(inline, space)
+            if value := shared[int(value)] if value and cell.get("t") == "s" else value:
                 cells += [None] * (column - len(cells))
-                cells.append(shared[int(value)] if cell.get("t") == "s" else value)
-        if row_no != 1:
+                cells.append(value)
+        if row_no != 1 and any(map(_has_value, cells)):
             grid.append(cells)
     return grid
 
 
+def _has_value(cell: str | None) -> bool:
+    return bool(cell and cell not in MISSING_WORDS and cell.strip(WHITE_SPACE))
+
+
 def _string(item: Element, space: str) -> str:
     """A plain string or its formatted runs, without the phonetic hints of Japanese text."""
     text = item.findtext(f"{space}t", "")
@@ -160,35 +224,57 @@ def _attribute(element: Element, local_name: str) -> str:
     return element.get(local_name) or next(named, "")
 
 
-def _read_xml(payload: bytes, request: str) -> list[Grid]:
-    # The XML parser knows no multi-byte encodings besides Unicode's, so they are decoded first.
-    declared = _DECLARED_ENCODING.match(payload)
-    document = Element("document")
-    document.append(
-        ElementTree.fromstring(payload.decode(declared[1].decode()) if declared else payload)
+def _read_xml(payload: bytes, paths: list) -> list[Grid]:
+    sheets = [(path.split("."), cells, [[]], Counter()) for path, cells in paths]
+    needs_root = any(
+        len(steps) == 1 or any(re.match(rf"\^{steps[0]}\.[^@#]", path) for path, _ in cells)
+        for steps, cells, *_ in sheets
     )
-    for element in document.iter():
-        element.tag = element.tag.rpartition("}")[2]
-    return [_xml_records(document, path.split("."), cells) for path, cells in json.loads(request)]
+    for document in _xml_portions(payload, len(payload) + 1 if needs_root else _XML_PORTION):
+        for element in document.iter():
+            element.tag = element.tag.rpartition("}")[2]
+        for steps, cells, grid, seen in sheets:
+            grid += _xml_records(document, steps, cells, seen)
+    return [grid for _, _, grid, _ in sheets]
 
 
-def _xml_records(document: Element, steps: list[str], cells: list[list[str]]) -> Grid:
+def _xml_portions(payload: bytes, size: int) -> Iterator[Element]:
+    """Documents whose root has the next finished children, so that no file is held as a tree."""
+    # The XML parser knows no multi-byte encodings besides Unicode's, so they are decoded first.
+    declared = _DECLARED_ENCODING.match(payload)
+    text = payload.decode(declared[1].decode()) if declared else payload
+    builder = ElementTree.TreeBuilder()
+    growing, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    for start in range(0, len(text), size):
+        for root in growing:
+            portion = Element("document")
+            ElementTree.SubElement(portion, root.tag, root.attrib).extend(root[:-1])
+            del root[:-1]
+            yield portion
+        parser.feed(text[start : start + size])
+    parser.close()
+    yield growing
+
+
+def _xml_records(
+    document: Element, steps: list[str], cells: list[list[str]], seen: Counter
+) -> Grid:
     """Each record is found with its trail: the element and its position for every step."""
     trails = [[(document, 0)]]
-    for step in steps:
+    for depth, step in enumerate(steps):
         found = ((trail, child) for trail in trails for child in trail[-1][0].findall(step))
-        trails = [[*trail, (child, number)] for number, (trail, child) in enumerate(found, 1)]
+        trails = [[*trail, (child, at)] for at, (trail, child) in enumerate(found, seen[depth] + 1)]
+        seen[depth] += len(trails)
     readers = []
     for path, joiner in cells:
         first, *rest = path.split(".")
         from_ancestor = first.startswith("^")
         depth = steps.index(first[1:]) + 1 if from_ancestor else -1
         readers.append((depth, rest if from_ancestor else [first, *rest], joiner))
-    rows = (
+    return [
         [_xml_cell(*trail[depth], path, joiner) for depth, path, joiner in readers]
         for trail in trails
-    )
-    return [[], *rows]
+    ]
 
 
 def _xml_cell(element: Element, position: int, path: list[str], joiner: str) -> str:

@@ -1,39 +1,28 @@
 """Read a landing area on a file system or object store as a table of landed files."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import paths
 from feedmill.functions.dates import in_utc
-from feedmill.functions.sql import columns
+from feedmill.functions.sql import Sql, columns
+from feedmill.sinks.folders import FileSystem
 
 UPLOAD_FOLDERS = "*/*/*/upload"
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def read_landing(spark: SparkSession, root: str, folders: str = UPLOAD_FOLDERS) -> DataFrame:
     """The files in the `folders` (a glob pattern) under `root`, shaped like `feed_files`.
 
     A pattern is used because a recursive listing skips the dark folders, whose names start with
-    an underscore. A name that lands again gets a new `file_id`. Spark does not list empty files.
-    """
-    return _as_feed_files(spark.read.load(f"{root}/{folders}", "binaryFile"), folders)
-
-
-def watch_landing(spark: SparkSession, root: str, folders: str = UPLOAD_FOLDERS) -> DataFrame:
-    """As `read_landing`, as a stream.
-
-    Spark's file source takes each path only once. Where senders reuse file names, as those of a
-    set do, load `read_landing` on a schedule instead.
+    an underscore. A name that lands again gets a new `file_id`.
     """
-    files = spark.readStream.load(f"{root}/{folders}", "binaryFile", _BINARY_FILE)
-    return _as_feed_files(files, folders)
-
-
-def _as_feed_files(files: DataFrame, folders: str) -> DataFrame:
     depth = folders.count("/") + 1
     key = f"substring_index(path, '/', -{depth + 1})"
-    return files.select(
+    filled = spark.read.load(f"{root}/{folders}", "binaryFile")
+    return filled.unionByName(_empty_files(filled, root, key)).select(
         *columns(
             file_id=f"xxhash64({key}, modificationTime, length)",
             folder=f"concat(substring_index({key}, '/', {depth}), '/')",
@@ -42,3 +31,14 @@ def _as_feed_files(files: DataFrame, folders: str) -> DataFrame:
             payload="content",
         )
     )
+
+
+def _empty_files(filled: DataFrame, root: str, key: Sql) -> DataFrame:
+    """Spark lists a file without bytes, but gives no row for it."""
+    spark, storage = filled.sparkSession, FileSystem(filled.sparkSession, root)
+    listed = pa.table({"path": pa.array(map(unquote, filled.inputFiles()), pa.string())})
+    keyed = spark.createDataFrame(listed).selectExpr("path", f"{key} AS key")
+    empty = keyed.join(filled.selectExpr(f"{key} AS key"), "key", "left_anti").toArrow()
+    millis = pa.array(map(storage.modified_millis, empty["path"].to_pylist()), pa.int64())
+    facts = columns(modificationTime="timestamp_millis(millis)", length="0L", content="X''")
+    return spark.createDataFrame(empty.append_column("millis", millis)).select("path", *facts)

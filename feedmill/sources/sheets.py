@@ -9,11 +9,11 @@ import json
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import cells
-from feedmill.functions.sql import Sql, any_of, case, columns, evaluated_once, is_in, let, literal
+from feedmill.functions.sql import Sql, any_of, case, columns, evaluated_once, is_in, literal
 from feedmill.sources import binary, text
 from feedmill.spec import Format, Layout, PlacedSheet, leaves, placed_sheets
 
@@ -38,44 +38,22 @@ def read_sheets(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     * `shape`: `unreadable`, `absent`, `empty`, `narrow` or `ok`;
     * `fault`: why the whole file must be set aside, or null.
     """
-    placed = placed_sheets(layouts)
-    sheets = _open_files(files, placed).selectExpr(
-        "*", f"{_fault(placed)} AS fault", "inline_outer(feed.sheets)"
-    )
-    grid = "get(grids, slot)"
-    header = f"coalesce({_cut(f'get({grid}, 0)', placed)}, array())"
-    measured = sheets.selectExpr(
-        "*",
-        f"{grid} AS grid",
-        f"IF({grid} IS NULL, NULL, {header}) AS header",
-        f"IF({grid} IS NULL, NULL, greatest(size({grid}) - 1, 0L)) AS data_rows",
-    )
-    has_header = is_in("format", [Format.DELIMITED, Format.WORKBOOK])
-    shape = case(
-        [
-            ("grids IS NULL", "'unreadable'"),
-            ("data_rows IS NULL", "'absent'"),
-            ("data_rows = 0", "'empty'"),
-            (f"{has_header} AND size(header) < required_width", "'narrow'"),
-        ],
-        otherwise="'ok'",
-    )
-    return measured.selectExpr("* EXCEPT (payload, feed, grids, slot)", f"{shape} AS shape")
+    return _read_parts(files, placed_sheets(layouts)).where("first_row = 0").drop("grid")
 
 
-def read_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def read_rows(files: DataFrame, layouts: Sequence[Layout], **per_sheet: Sql) -> DataFrame:
     """The result of `read_sheets` for each row of a sheet. Adds:
 
     * `row_no`: from 1 for data rows. Every sheet has a row 0, its header, even if it is empty or
       unreadable, so that it can be reported;
     * `cells` as they were sent, and `values`: the same with null for each missing one. A
       fixed-width line stays a single, unchanged cell, which its fields cut up;
-    * `is_record`: true for data rows, unless the file is faulty or the sheet narrow.
+    * `is_record`: true for data rows, unless the file is faulty or the sheet narrow;
+    * the `per_sheet` columns, which are worked out from the header once and not for every row.
     """
     placed = placed_sheets(layouts)
-    rows = spread_rows(read_sheets(files, layouts)).selectExpr(
-        "* EXCEPT (row)", f"{_cut('row', placed)} AS cells"
-    )
+    parts = _read_parts(files, placed).select("*", *columns(**per_sheet))
+    rows = spread_rows(parts).selectExpr("* EXCEPT (row)", f"{_cut('row', placed)} AS cells")
     values = case(
         [
             (_is_format(Format.XML), _normalised(cells.XML_MISSING_WORDS)),
@@ -91,7 +69,7 @@ def read_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def spread_rows(sheets: DataFrame) -> DataFrame:
-    """Turn each `grid` into a `row` per element, with its `row_no` from 0, on all executors.
+    """Turn each `grid` into a `row` per element, its `row_no` counted from `first_row`.
 
     One task has to open a file, but it hands the rows on in chunks, so that cutting, checking and
     writing a very large file is shared like that of many small ones.
@@ -99,11 +77,11 @@ def spread_rows(sheets: DataFrame) -> DataFrame:
     starts = f"sequence(1, greatest(size(grid), 1), {CHUNK_ROWS})"
     chunks = f"transform({starts}, at -> slice(grid, at, {CHUNK_ROWS}))"
     chunked = sheets.selectExpr("* EXCEPT (grid)", f"posexplode_outer({chunks}) AS (part, chunk)")
-    rows = chunked.hint("rebalance", "file_id", "sheet_no", "part").selectExpr(
+    rows = chunked.hint("rebalance", "file_id", "sheet_no", "first_row", "part").selectExpr(
         "* EXCEPT (chunk)", "posexplode_outer(chunk) AS (at, row)"
     )
-    row_no = f"part * {CHUNK_ROWS}L + coalesce(at, 0) AS row_no"
-    return rows.selectExpr("* EXCEPT (part, at)", row_no)
+    row_no = f"first_row + part * {CHUNK_ROWS}L + coalesce(at, 0) AS row_no"
+    return rows.selectExpr("* EXCEPT (first_row, part, at)", row_no)
 
 
 def files_in_formats(
@@ -114,43 +92,64 @@ def files_in_formats(
     return files.where(any_of(dict.fromkeys(map(_is_file_of, wanted))))
 
 
-def without_blank_rows(grids: Sql) -> Sql:
-    """Worksheets less the rows below the header whose cells are all missing."""
-    has_value = f"exists(row, cell -> {cells.is_present('cell')})"
-    return f"transform({grids}, grid -> filter(grid, (row, at) -> at = 0 OR {has_value}))"
-
-
 def xml_cells(placed: PlacedSheet) -> list[tuple[str, str]]:
     """The path and joiner of each cell in a row of an XML sheet."""
     read = (field for field in leaves(placed.sheet.fields) if not field.constant)
     return list(dict.fromkeys((field.origin, field.joiner) for field in read))
 
 
+def _read_parts(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
+    """The result of `read_sheets` for each part of a sheet: its `grid` of rows from `first_row`."""
+    own = "IF(asked IS NULL, feed.sheets, slice(feed.sheets, asked + 1, 1))"
+    sheets = _open_files(files, placed).selectExpr(
+        "*", f"{_fault(placed)} AS fault", f"inline_outer({own})"
+    )
+    size, header = "get(sizes, slot)", f"coalesce({_cut('head', placed)}, array())"
+    measured = sheets.selectExpr(
+        "*",
+        f"IF({size} IS NULL, NULL, {header}) AS header",
+        f"IF({size} IS NULL, NULL, greatest({size} - 1, 0L)) AS data_rows",
+    )
+    has_header = is_in("format", [Format.DELIMITED, Format.WORKBOOK])
+    shape = case(
+        [
+            ("sizes IS NULL", "'unreadable'"),
+            ("data_rows IS NULL", "'absent'"),
+            ("data_rows = 0", "'empty'"),
+            (f"{has_header} AND size(header) < required_width", "'narrow'"),
+        ],
+        otherwise="'ok'",
+    )
+    unneeded = "payload, feed, sizes, asked, head, slot"
+    return measured.selectExpr(f"* EXCEPT ({unneeded})", f"{shape} AS shape")
+
+
 def _open_files(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
-    """Add `grids`: sheets of rows of cells, header first. A text line is still a single cell."""
+    """Add the fields of a chunk (see `binary.unpacked`), its rows as `grid`. A text file is a
+    single chunk, and each of its lines still a single cell."""
     formats = {sheet.format for sheet in placed}
-    unpacked, content = [], text.decoded_utf8()
-    if "encodings" in files.columns and formats.intersection(_TEXT_FORMATS):
-        unpacked.append(text.transcoded(is_in("format", _TEXT_FORMATS)))
-        content = text.decoded()
-    if Format.WORKBOOK in formats:
-        unpacked.append(binary.workbook_grids(_payload_if(Format.WORKBOOK)).alias("tabs"))
-    if Format.XML in formats:
-        request = F.expr("feed.xml_request")
-        unpacked.append(binary.xml_grids(_payload_if(Format.XML), request).alias("elements"))
-    by_format = {
-        Format.DELIMITED: _grid_of(text.records(content)),
-        Format.FIXED_WIDTH: _grid_of(text.lines(content)),
-        Format.WORKBOOK: without_blank_rows("tabs"),
-        Format.XML: "elements",
-    }
-    grids = case((_is_format(kind), by_format[kind]) for kind in sorted(formats))
     files = _with_feed_readers(files, placed)
     if Format.DELIMITED in formats:
         files = text.with_dialect(files)
-    described = files.select("*", *columns(feed=_feed_of_file(placed))).select("*", "feed.format")
-    opened = described.select("*", *unpacked).select("*", *columns(grids=evaluated_once(grids)))
-    return opened.drop("transcoded", "tabs", "elements")
+    files = files.select("*", *columns(feed=_feed_of_file(placed))).select("*", "feed.format")
+    content, texts = text.decoded_utf8(), sorted(formats.intersection(_TEXT_FORMATS))
+    if texts and "encodings" in files.columns:
+        files, content = files.select("*", text.transcoded(is_in("format", texts))), text.decoded()
+    cuts = {Format.DELIMITED: text.records(content), Format.FIXED_WIDTH: text.lines(content)}
+    lines = case(((_is_format(kind), cuts[kind]) for kind in texts), "CAST(NULL AS ARRAY<STRING>)")
+    fields = {
+        "sizes": "IF(lines IS NULL, NULL, array(bigint(size(lines))))",
+        "asked": "int(NULL)",
+        "head": "nullif(slice(lines, 1, 1), array())",
+        "first_row": "0L",
+        "rows": "transform(lines, line -> array(line))",
+    }
+    if formats.difference(texts):
+        files = binary.unpacked(files, "feed.request")
+        fields = {field: f"coalesce(chunk.{field}, {of_text})" for field, of_text in fields.items()}
+    with_lines = files.select("*", *columns(lines=evaluated_once(lines)))
+    opened = with_lines.select("*", *columns(**fields))
+    return opened.drop("transcoded", "chunk", "lines").withColumnRenamed("rows", "grid")
 
 
 def _with_feed_readers(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
@@ -167,11 +166,9 @@ def _feed_of_file(placed: Sequence[PlacedSheet]) -> Sql:
     branches = []
     for _, group in groupby(placed, key=lambda p: (p.layout.name, p.feed_no)):
         sheets = list(group)
-        file_format = sheets[0].format
-        request = [(p.sheet.path, xml_cells(p)) for p in sheets if file_format is Format.XML]
         settings = {
-            "format": file_format,
-            "xml_request": json.dumps(request),
+            "format": sheets[0].format,
+            "request": _request(sheets),
             "sheets": [
                 {
                     "sheet_id": p.sheet_id,
@@ -187,6 +184,17 @@ def _feed_of_file(placed: Sequence[PlacedSheet]) -> Sql:
     return case(branches)
 
 
+def _request(sheets: Sequence[PlacedSheet]) -> str:
+    """What `binary.unpacked` is asked for; nothing if Spark can cut the file by itself."""
+    match sheets[0].format:
+        case Format.WORKBOOK:
+            return json.dumps({"tabs": [placed.slot for placed in sheets]})
+        case Format.XML:
+            return json.dumps({"paths": [(p.sheet.path, xml_cells(p)) for p in sheets]})
+        case _:
+            return ""
+
+
 def _is_file_of(placed: PlacedSheet) -> Sql:
     of_layout = f"primary_model = {literal(placed.layout.name)}"
     return f"({of_layout} AND feed_no = {placed.feed_no})" if placed.layout.is_set else of_layout
@@ -196,15 +204,6 @@ def _is_format(file_format: Format) -> Sql:
     return f"format = {literal(file_format)}"
 
 
-def _payload_if(file_format: Format) -> Column:
-    return F.expr(f"IF({_is_format(file_format)}, payload, NULL)")
-
-
-def _grid_of(lines: Sql) -> Sql:
-    grid = f"transform({lines}, line -> array(line))"
-    return let("grid", grid, "IF(grid IS NULL, NULL, array(grid))")
-
-
 def _cut(row: Sql, placed: Sequence[PlacedSheet]) -> Sql:
     if all(sheet.format is not Format.DELIMITED for sheet in placed):
         return row
@@ -220,12 +219,12 @@ def _fault(placed: Sequence[PlacedSheet]) -> Sql:
     faults = [
         ("feed IS NULL", "'the market has no layout for this file'"),
         ("length(payload) = 0", "'no bytes'"),
-        ("grids IS NULL", case((_is_format(kind), literal(DAMAGE[kind])) for kind in formats)),
+        ("sizes IS NULL", case((_is_format(kind), literal(DAMAGE[kind])) for kind in formats)),
     ]
     if Format.WORKBOOK in formats:
         is_workbook, slots = _is_format(Format.WORKBOOK), "feed.sheets.slot"
         faults += [
-            (f"{is_workbook} AND size(grids) <= array_max({slots})", "'a sheet is absent'"),
-            (f"{is_workbook} AND size(get(grids, array_min({slots}))) < 2", "'no data rows'"),
+            (f"{is_workbook} AND size(sizes) <= array_max({slots})", "'a sheet is absent'"),
+            (f"{is_workbook} AND get(sizes, array_min({slots})) < 2", "'no data rows'"),
         ]
     return case(faults)

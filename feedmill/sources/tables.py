@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions.sql import literal
 
-# By default Spark gives a task no fewer bytes of a file than this.
-_SMALLEST_SPLIT = 4 * 2**20
-
 # The raw text columns of the tables that hold sheets already cut into cells.
 CELL_COLUMNS = {
     table: tuple(names.split())
@@ -44,6 +41,8 @@ SCHEMAS = {
     "stored_docs": """stored_id STRING, channel STRING, collection_name STRING,
         brands ARRAY<STRING>, owner_name STRING, country STRING, lang STRING, soft_del STRING,
         doc_json STRING""",
+    "parser_configs": """config_id BIGINT, market_id BIGINT, feed_no INT, model STRING,
+        config_json STRING""",
     "mapping_rows": """row_id BIGINT, object_key STRING, source_field STRING, target_field STRING,
         mandatory_flag STRING, pii_flag STRING, sensitive_flag STRING, hash_flag STRING,
         value_pairs ARRAY<STRUCT<source_value: STRING, target_value: STRING>>""",
@@ -70,15 +69,3 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty; `schema` is DDL or JSON."""
     nulls = f"inline(array(from_json(string(NULL), {literal(schema)})))"
     return spark.range(0).selectExpr(nulls).limit(0)
-
-
-def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files, for jobs that open them.
-
-    Opening costs far more than reading the bytes, so a table too small to be read by every core
-    is spread first. A larger table is never shuffled for this.
-    """
-    files = read_table(spark, data_dir, "feed_files")
-    cores = spark.sparkContext.defaultParallelism
-    size = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return files.repartition(cores, "file_id") if size < cores * _SMALLEST_SPLIT else files

@@ -1 +1 @@
-"""Structured Streaming jobs, and the replay of a stored table through them."""
+"""Structured Streaming jobs, and the backfill of a stored table through them."""

@@ -25,12 +25,10 @@ def start_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if warehouse.has_batch(name, batch_id):
-            # Stateful steps before the sink save their state only when their output is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch(warehouse.spark) as stage:
-            warehouse.commit(changes_of(batch, stage), batch=(name, batch_id))
+        if not warehouse.has_batch(name, batch_id):
+            with scratch(warehouse.spark) as stage:
+                if changes := changes_of(batch, stage):
+                    warehouse.commit(changes, batch=(name, batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)

@@ -1,5 +1,8 @@
 """Streams of landed files: load them as they arrive, and hold them until their set is complete."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,34 +15,65 @@ from feedmill.operators.matching import match_files
 from feedmill.sinks.folders import Stage
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Change, Warehouse
-from feedmill.sources.tables import read_feed_files, read_table
-from feedmill.streaming.batches import start_stream
-from feedmill.streaming.replay import replay
+from feedmill.sources.landing import UPLOAD_FOLDERS, read_landing
+from feedmill.sources.tables import read_table
+from feedmill.streaming.backfill import SLICES, backfill
+from feedmill.streaming.batches import BatchChanges, start_stream
+
+# How many listed files a batch takes where the order of batches matters.
+_BATCH_FILES = 50_000_000
 
 
-def start_ingest(files: DataFrame, loader: Loader, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    files: DataFrame, loader: Loader, interval: str | None = None, name: str = "ingest"
+) -> StreamingQuery:
     """Keep the loader's store current. A file that comes late never displaces a newer one."""
-    return start_stream(files, loader.store.warehouse, "ingest", loader.batch_changes, interval)
+    return start_stream(files, loader.store.warehouse, name, loader.batch_changes, interval)
+
+
+def start_watch(
+    root: str,
+    warehouse: Warehouse,
+    changes_of: BatchChanges,
+    interval: str | None = None,
+    folders: str = UPLOAD_FOLDERS,
+) -> StreamingQuery:
+    """Hand the landing area under `root` to a loader's `batch_changes`, once or every `interval`.
+
+    Spark's file source takes each path only once, and no empty file. So the stream is only a clock,
+    and the ledger decides what is new: a name that is sent again is a new file.
+    """
+    spark = warehouse.spark
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+
+    def look(_: DataFrame, stage: Stage) -> Mapping[str, Change]:
+        return changes_of(read_landing(spark, root, folders), stage)
+
+    return start_stream(clock, warehouse, "watch", look, interval)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the single-file feeds in the order they were listed; returns the final documents."""
-    files = read_feed_files(spark, data_dir)
+    """Stream the single-file feeds in the order they were listed; returns the final documents."""
     markets = read_table(spark, data_dir, "markets")
     stored = read_table(spark, data_dir, "stored_docs")
 
-    def start(arrivals: DataFrame, warehouse: Warehouse) -> StreamingQuery:
-        store = DocumentStore(warehouse, stored)
-        return start_ingest(arrivals, Loader(store, markets, layouts.SINGLE_FILE_LAYOUTS))
+    def start(arrivals: DataFrame, warehouse: Warehouse, name: str) -> StreamingQuery:
+        loader = Loader(DocumentStore(warehouse, stored), markets, layouts.SINGLE_FILE_LAYOUTS)
+        return start_ingest(arrivals, loader, name=name)
 
-    warehouse = replay(files, Warehouse(spark, out_dir), start, in_order_of="file_id")
+    target = Warehouse(spark, out_dir)
+    warehouse = backfill(data_dir, "feed_files", target, start, "ingest", along="file_id")
     documents = DocumentStore(warehouse, stored).documents()
     origin = ("collection_name", "stored_id", "file_id", "row_no")
     return documents.select(*origin, "channel", "owner_name", "country", "lang")
 
 
 def start_feed_sets(
-    listing: DataFrame, markets: DataFrame, warehouse: Warehouse, interval: str | None = None
+    listing: DataFrame,
+    warehouse: Warehouse,
+    markets: DataFrame,
+    interval: str | None = None,
+    name: str = "feed_sets",
 ) -> StreamingQuery:
     """Keep `feed_sets`, which lists the files of dealer markets by `state`.
 
@@ -57,17 +91,20 @@ def start_feed_sets(
         judged = set_deliveries(files, stage)
         return {"feed_sets": Change(judged, remove=held, partition_by=["state"])}
 
-    return start_stream(listing, warehouse, "feed_sets", changes_of, interval)
+    return start_stream(listing.drop("payload"), warehouse, name, changes_of, interval)
 
 
 def stream_feed_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the file listing in landing order; returns what became of each dealer file."""
-    markets = read_table(spark, data_dir, "markets")
-    warehouse = replay(
-        read_table(spark, data_dir, "feed_files").drop("payload"),
+    """Stream the file listing in landing order; returns what became of each dealer file."""
+    warehouse = backfill(
+        data_dir,
+        "feed_files",
         Warehouse(spark, out_dir),
-        lambda arrivals, target: start_feed_sets(arrivals, markets, target),
-        in_order_of=second_number("landed_at"),
+        partial(start_feed_sets, markets=read_table(spark, data_dir, "markets")),
+        "feed_sets",
+        along=second_number("landed_at"),
+        slices=SLICES + read_table(spark, data_dir, "feed_files").count() // _BATCH_FILES,
+        batch_bytes=None,
     )
     return warehouse.read("feed_sets").selectExpr(
         "file_id",

@@ -1,35 +1,42 @@
 """The stream of object-created messages."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
+from functools import partial
+from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.functions.sql import columns
+from feedmill.functions.sql import columns, literal
 from feedmill.operators.matching import route_objects, with_object_key
+from feedmill.settings.routing import read_routing
+from feedmill.settings.values import EXAMPLE_SETTINGS
 from feedmill.sinks.folders import Stage
 from feedmill.sinks.warehouse import Change, Warehouse, whole
 from feedmill.sources.tables import read_table
+from feedmill.spec import RoutingRule
+from feedmill.streaming.backfill import backfill
 from feedmill.streaming.batches import start_stream
-from feedmill.streaming.replay import replay
 
 _TARGET = ("job", "brand", "country", "channel")
 
 
 def start_dispatch(
-    messages: DataFrame, warehouse: Warehouse, interval: str | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    rules: Sequence[RoutingRule],
+    interval: str | None = None,
+    name: str = "dispatch",
 ) -> StreamingQuery:
     """Append one row to `launches` per routed message, and keep `launch_counts` current.
 
-    A message may come again after any time, so there is no watermark and the id of every routed
-    message stays in the state. Use the RocksDB state store where these are many.
+    A message may come again after any time. `launches` itself says which are known, so the stream
+    keeps no state and needs no watermark.
     """
-    routed = route_objects(with_object_key(messages).drop("event_json")).where("job IS NOT NULL")
+    keyed = with_object_key(messages).drop("event_json")
 
     def changes_of(batch: DataFrame, stage: Stage) -> dict[str, Change]:
-        launches = stage(batch)
+        launches = stage(_unknown(batch.distinct(), warehouse.find("launches")))
         counts = launches.select(
             *_TARGET, *columns(launches="1L", first_at="received_at", last_at="received_at")
         )
@@ -39,25 +46,27 @@ def start_dispatch(
         )
         return {"launches": Change(launches), "launch_counts": whole(totals)}
 
-    once = _thinned(routed).dropDuplicates(["notice_id"])
-    return start_stream(once, warehouse, "dispatch", changes_of, interval)
-
-
-def stream_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the messages; returns the number of launches per job, brand, country and channel."""
-    messages = read_table(spark, data_dir, "notifications")
-    return replay(messages, Warehouse(spark, out_dir), start_dispatch).read("launch_counts")
-
-
-def _thinned(messages: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    A streaming `dropDuplicates` combines nothing before its shuffle, so a flood of copies of one
-    message would otherwise all go to one task.
-    """
-
-    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["notice_id"].to_numpy(), return_index=True)[1])
-
-    return messages.mapInArrow(first_copies, messages.schema)
+    routed = route_objects(keyed, rules).where("job IS NOT NULL")
+    return start_stream(routed, warehouse, name, changes_of, interval)
+
+
+def stream_dispatch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str | Path = EXAMPLE_SETTINGS,
+) -> DataFrame:
+    """Stream the messages; returns the number of launches per job, brand, country and channel."""
+    start = partial(start_dispatch, rules=read_routing(config_dir))
+    target = Warehouse(spark, out_dir)
+    filled = backfill(data_dir, "notifications", target, start, "dispatch", along="notice_id")
+    return filled.read("launch_counts")
+
+
+def _unknown(messages: DataFrame, launches: DataFrame | None) -> DataFrame:
+    """The messages without a launch. Their range of ids lets the scan skip most earlier batches."""
+    if launches is None:
+        return messages
+    low, high = map(literal, messages.selectExpr("min(notice_id)", "max(notice_id)").first())
+    nearby = launches.where(f"notice_id BETWEEN {low} AND {high}")
+    return messages.join(nearby, "notice_id", "left_anti")

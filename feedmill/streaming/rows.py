@@ -13,13 +13,13 @@ from feedmill.operators.rowsets import split
 from feedmill.sinks.folders import Stage
 from feedmill.sinks.keyed import upsert
 from feedmill.sinks.warehouse import Change, Warehouse, whole
-from feedmill.sources.tables import CELL_COLUMNS, read_table
+from feedmill.sources.tables import CELL_COLUMNS
+from feedmill.streaming.backfill import backfill
 from feedmill.streaming.batches import start_stream
-from feedmill.streaming.replay import replay
 
 
 def start_site_upserts(
-    rows: DataFrame, warehouse: Warehouse, interval: str | None = None
+    rows: DataFrame, warehouse: Warehouse, interval: str | None = None, name: str = "site_upserts"
 ) -> StreamingQuery:
     """Keep each site's last row in feed order in `dealer_sites`, unusable rows in `quarantine`."""
     fields = [*layouts.SITE_FIELDS, *layouts.CONTACT_FIELDS]
@@ -34,19 +34,20 @@ def start_site_upserts(
             "quarantine": Change(unusable.select("*", *columns(reason=reason))),
         }
 
-    return start_stream(rows, warehouse, "site_upserts", changes_of, interval)
+    return start_stream(rows, warehouse, name, changes_of, interval)
 
 
 def stream_upsert_by_key(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the dealer sheets; returns the keyed table of sites."""
-    rows = read_table(spark, data_dir, "dealer_rows")
-    return replay(rows, Warehouse(spark, out_dir), start_site_upserts).read("dealer_sites")
+    """Stream the dealer sheets; returns the keyed table of sites."""
+    target = Warehouse(spark, out_dir)
+    filled = backfill(data_dir, "dealer_rows", target, start_site_upserts, "site_upserts", "row_id")
+    return filled.read("dealer_sites").drop("bucket")
 
 
 def start_parse_report(
-    rows: DataFrame, warehouse: Warehouse, interval: str | None = None
+    rows: DataFrame, warehouse: Warehouse, interval: str | None = None, name: str = "parse_report"
 ) -> StreamingQuery:
     """Sort used-car rows into `accepted` and `rejected`, and keep a running `parse_report`."""
     fields, feed = layouts.USED_CAR_FIELDS, ("market_id", "feed_no")
@@ -64,12 +65,13 @@ def start_parse_report(
         }
 
     filled = validation.without_blank_rows(rows, CELL_COLUMNS["car_rows"])
-    return start_stream(filled, warehouse, "parse_report", changes_of, interval)
+    return start_stream(filled, warehouse, name, changes_of, interval)
 
 
 def stream_parse_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the used-car sheets; returns the final report per market and feed."""
-    rows = read_table(spark, data_dir, "car_rows")
-    return replay(rows, Warehouse(spark, out_dir), start_parse_report).read("parse_report")
+    """Stream the used-car sheets; returns the final report per market and feed."""
+    target = Warehouse(spark, out_dir)
+    filled = backfill(data_dir, "car_rows", target, start_parse_report, "parse_report", "row_id")
+    return filled.read("parse_report")
