@@ -15,6 +15,7 @@ from feedmill.plans import (
     documents,
     imports,
     joining,
+    launches,
     linking,
     loads,
     maintenance,
@@ -22,12 +23,13 @@ from feedmill.plans import (
     scans,
     shaping,
 )
-from feedmill.streaming import files, messages, rows
+from feedmill.streaming import dealer_sets, files, messages, rows
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(loads, onboarding, imports, files, messages, rows, catalogue, audits, scans),
+    *(loads, launches, onboarding, imports, files, dealer_sets, messages, rows),
+    *(catalogue, audits, scans),
     *(cleaning, shaping, checking, combining, joining, linking, documents, browsing, maintenance),
 )
 
