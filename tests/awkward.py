@@ -5,7 +5,7 @@ import random
 from datetime import timedelta
 from xml.sax.saxutils import escape, quoteattr
 
-from tests.made_up import DEALER_FEEDS, EXTENSIONS, START, market, workbook
+from tests.made_up import DEALER_FEEDS, EXTENSIONS, START, market, message, workbook
 
 MISSING = [None, "", " ", "\t\xa0\u3000", "\x85", "NaN", "nan", "NA", "N/A", "NULL", "null", "#N/A"]
 WORDS = ["Ada", "ada", " Ada", "NAN", " NA", "straße", "STRASSE", "e\u0301", "é", "🚗", "カナ", "x"]
@@ -31,13 +31,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     maker = _Awkward(random.Random(seed))
     markets = maker.markets()
     files = maker.feed_files(markets)
-    return {
+    tables = {
         "markets": markets,
         "feed_files": files,
         "notifications": maker.notifications(files),
         "stored_docs": maker.stored_docs(),
         **maker.sheet_tables(),
+        "parser_configs": maker.parser_configs(),
     }
+    tables["notifications"] += maker.announcements(files)
+    return tables
 
 
 class _Awkward:
@@ -216,6 +219,49 @@ class _Awkward:
             messages += [message] * self.pick([1, 1, 2, 4])
         return messages
 
+    def announcements(self, files: list[dict]) -> list[dict]:
+        """Messages for landed files, which come early, at that very moment, or late."""
+        return [
+            message(notice_id, file["folder"] + file["file_name"])
+            | {"received_at": file["landed_at"] + timedelta(minutes=self.pick([-1, 0, 0, 5, 45]))}
+            for notice_id, file in enumerate(self.chance.choices(files, k=400), start=1000)
+        ]
+
+    def parser_configs(self) -> list[dict]:
+        def mostly(*sound: object) -> object:
+            odd = [None, "", "(", "007", "٣", -1, 1.0, 10**6, 10**30, True, "true", [], [0], {}]
+            return self.pick(odd if self.chance.random() < 0.06 else list(sound))
+
+        def members(**values: object) -> object:
+            kept = (key for key in values if self.chance.random() < 0.93)
+            return mostly({key: mostly(values[key]) for key in kept})
+
+        def field(index: object) -> object:
+            return members(
+                target=self.pick(["dealer_id", "site_id", "remark", "start_date", "city"]),
+                source=members(index=index, length=4, value=self.pick(["", "x"]), defaultValue="y"),
+                validations=members(mandatory=self.pick([True, False]), length="2", regex="a+"),
+                processing=members(removePrefix="a", removeSuffix=""),
+            )
+
+        def config(kind: str) -> object:
+            index = "a.b" if kind.startswith("xml") else self.pick([0, "999999"])
+            lists = self.several(lambda: self.several(lambda: field(index), 3, 1), 2, 1)
+            sheets = [members(index=index, priority=1, skip=[], fields=own) for own in lists]
+            return members(parserType=kind, sheets=sheets)
+
+        texts = (json.dumps(config(kind)) for kind in ["csv", "fixed", "xlsx", "xmlpath"] * 150)
+        return [
+            {
+                "config_id": config_id,
+                "market_id": self.chance.randrange(40),
+                "feed_no": self.pick([1, 2]),
+                "model": self.pick([*["hours"] * 15, "dealer", "service", "Hours"]),
+                "config_json": self.pick([*[text] * 30, None, text[:-1], text * 2, f"{text},1"]),
+            }
+            for config_id, text in enumerate(texts)
+        ]
+
     def stored_docs(self) -> list[dict]:
         documents = []
         services, brands = [{"code": "Ada"}, {"code": "x"}, {}, None], [None, *self.BRANDS]

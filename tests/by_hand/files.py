@@ -32,6 +32,7 @@ MODELS = {
     "books": "author* title* genre price publish_date* description*#",
     "dealer": "dealer_id*# dealer_name* city postal_code",
     "service": "dealer_id# code* title",
+    "hours": "dealer_id# site_id weekday_no# start_date end_date remark",
 }
 
 # For each kind of market, the format and models of its feeds.

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
+from tests.by_hand.configs import parsed
 from tests.by_hand.files import FEEDS, File, feed_that_takes, fields_of, required_feeds
 from tests.by_hand.reading import (
     SPACE,
@@ -37,6 +38,15 @@ def is_in_scope(document, market):
     return at_home or is_owned if market.lifecycle_join == "or" else at_home and is_owned
 
 
+def key_and_job(text):
+    match parsed(text):
+        case {"Records": [{"s3": {"object": {"key": str(key)}}}, *_]}:
+            rule = "{}/upload/[A-Za-z0-9._-]+_[A-Za-z0-9_-]".format
+            jobs = (job for job in ("finance", "mapping", "feeds") if re.search(rule(job), key))
+            return key, next(jobs, None)
+    return None, None
+
+
 def connected(links):
     """For each node of `(node, value)` pairs, the lowest node that it is connected to."""
     parents, hubs = {}, {}
@@ -120,6 +130,9 @@ class ByHand:
 
     @cached_property
     def _loaded(self):
+        return self._apply(self.deliveries)
+
+    def _apply(self, deliveries):
         store, history = defaultdict(list), []
         for stored in self.table("stored_docs"):
             try:
@@ -128,7 +141,7 @@ class ByHand:
                 body = {}
             stored.fields = body | {"doc_id": stored.stored_id}
             store[stored.collection_name, stored.channel].append(stored)
-        for delivery in (d for d in self.deliveries if not any(file.is_bad for file in d)):
+        for delivery in (d for d in deliveries if not any(file.is_bad for file in d)):
             market, channel = delivery[0].market, delivery[0].channel
             language = f"{market.lang or ''}_" if market.multilanguage else ""
             prefix = f"{market.country}_{language}{market.owner_name}_{market.extra_prefix or ''}"
@@ -195,6 +208,32 @@ class ByHand:
                 yield "dealer", d.stored_id, None, None, d.channel, d.owner_name, d.country, d.lang
         yield from (row for row in self.documents(None, columns) if row[0] != "dealer")
 
+    stream_dealer_loads = load_dealer_sets
+
+    def load_notified_files(self):
+        messages = {(m.received_at, m.notice_id): m.event_json for m in self.table("notifications")}
+        by_key, claimed, launches = defaultdict(list), set(), []
+        for file in self.files:
+            by_key[file.folder + file.file_name].append(file)
+        for (received_at, notice_id), text in sorted(messages.items()):
+            key, job = key_and_job(text)
+            lying = [f for f in by_key[key] if job == "feeds" and f.landed_at <= received_at]
+            file, status = None, "no_file" if job == "feeds" else "other_job"
+            if lying and lying[-1].file_id not in claimed:
+                claimed.add((file := lying[-1]).file_id)
+                status = "rejected"
+                if file.market and not file.is_bad:
+                    status = "set_file" if file.market.primary_model == "dealer" else "loaded"
+            launches += [(notice_id, job, file, status)] if job else []
+        effects = defaultdict(list)
+        for file_id, *_, deleted, inserted in self._apply(
+            [file] for *_, file, status in launches if status == "loaded"
+        )[1]:
+            effects[file_id].append((deleted, inserted))
+        for notice_id, job, file, status in launches:
+            totals = map(sum, zip((0, 0), *effects[file and file.file_id]))
+            yield notice_id, job, "MONGODB", file and file.file_id, status, *totals
+
     def load_all_markets(self):
         counts = defaultdict(lambda: [0, 0, 0])
         after = [(d, 2 if d.stored_id is None else 1) for d in self._loaded[0]]
@@ -271,7 +310,7 @@ class ByHand:
             cut = sum(not kept_number.is_integer() for kept_number in kept)
             yield *key, len(sent), len(present), len(present) - len(kept), cut
 
-    def _successive(self, measure):
+    def _successive(self, measure, is_forerunner=lambda sheet: True):
         previous = {}
         for file, sheet in self.sheets:
             if (now := measure(sheet)) is not None:
@@ -279,7 +318,8 @@ class ByHand:
                 if feed in previous:
                     before_id, before = previous[feed]
                     yield (file.file_id, sheet.model, feed[0], before_id), now, before
-                previous[feed] = file.file_id, now
+                if is_forerunner(sheet):
+                    previous[feed] = file.file_id, now
 
     def header_drift(self):
         def header(sheet):
@@ -290,7 +330,11 @@ class ByHand:
         return [(*key, now, then) for key, now, then in self._successive(header) if now != then]
 
     def delivery_volume_check(self):
-        counts = self._successive(lambda sheet: len(sheet.accepted) or None)
+        def was_loaded(sheet):
+            delivery = sheet.file.delivery
+            return sheet.accepted and delivery and not any(file.is_bad for file in delivery)
+
+        counts = self._successive(lambda s: None if s.file.is_bad else len(s.accepted), was_loaded)
         return [(*key, now, then) for key, now, then in counts if now < then / 2]
 
     def _data_rows(self, file_format, *models):

@@ -33,18 +33,25 @@ def harsh_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def runs(request, spark, harsh_spark, tmp_path_factory):
+def small_tables(test_data):
+    return str(test_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def runs(request, spark, harsh_spark, test_data, tmp_path_factory):
     tables = awkward_tables(request.config.getoption("seed", 7))
     awkward = made_up.write_tables(tmp_path_factory.mktemp("awkward"), **tables)
-    sample = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("sample", "sf0.01")
+    sample = test_data / request.config.getoption("sample", "sf0.01")
     datasets = {
         "sample": Dataset(spark, str(sample)),
-        "awkward": Dataset(harsh_spark, awkward),
+        "awkward": Dataset(harsh_spark, awkward, is_watched=True),
         "empty": Dataset(spark, made_up.write_tables(tmp_path_factory.mktemp("empty"))),
     }
     with Runs(datasets, tmp_path_factory.mktemp("out")) as started:

@@ -1,6 +1,7 @@
 """Builders for input tables and files. All values, and all damage, are made up for the tests."""
 
 import io
+import json
 import zipfile
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -56,6 +57,11 @@ def landed(file_id: int, name: str, content: str | bytes, minute: float | None =
     }
 
 
+def message(notice_id: int, key: object, *further_records: object) -> dict:
+    text = json.dumps({"Records": [{"s3": {"object": {"key": key}}}, *further_records]})
+    return {"notice_id": notice_id, "received_at": START, "event_json": text}
+
+
 def zipped(parts: dict[str, str]) -> bytes:
     payload = io.BytesIO()
     with zipfile.ZipFile(payload, "w", zipfile.ZIP_DEFLATED) as archive:

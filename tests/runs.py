@@ -1,6 +1,7 @@
 """Runs each job at most once per dataset, several at a time, and compares results."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -8,7 +9,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feedmill.jobs import JOBS, writes_output
 from feedmill.sinks.warehouse import Warehouse
@@ -19,6 +21,27 @@ from feedmill.sources.tables import SCHEMAS
 class Dataset:
     spark: SparkSession
     folder: str
+    is_watched: bool = False
+
+
+@dataclass(frozen=True)
+class WritePlan:
+    """The physical plan of something that a job wrote, as a tree and with details on each step."""
+
+    text: str
+    details: str
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "WritePlan":
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        execution = rows._jdf.queryExecution()
+        text = explain(execution, "simple")
+        return cls(text, explain(execution, "formatted") if "payload" in text else "")
+
+    @property
+    def payload_exchanges(self) -> list[str]:
+        """The first key of each shuffle that carries the bytes of files."""
+        return re.findall(r"\) Exchange\nInput.*payload#.*\nArguments: \w+\((\w+)", self.details)
 
 
 class Runs:
@@ -27,12 +50,22 @@ class Runs:
         self._out_root = out_root
         self._pool = ThreadPoolExecutor(4)
         self._started: dict[tuple[str, str], Future] = {}
+        self._plans, self._patch = defaultdict(list), pytest.MonkeyPatch()
 
     def __enter__(self):
+        begin = DataFrameWriter.__init__
+
+        def watched(writer, rows):
+            if run := rows.sparkSession.sparkContext.getLocalProperty("watched.run"):
+                self._plans[run].append(WritePlan.of(rows))
+            begin(writer, rows)
+
+        self._patch.setattr(DataFrameWriter, "__init__", watched)
         return self
 
     def __exit__(self, *failure):
         self._pool.shutdown(cancel_futures=True)
+        self._patch.undo()
 
     def start(self, dataset: str, job: str) -> Future:
         if (dataset, job) not in self._started:
@@ -43,7 +76,12 @@ class Runs:
         """Run now, into the same folder as any earlier run."""
         source = self.datasets[dataset]
         target = {"out_dir": self._out_dir(dataset, job)} if writes_output(JOBS[job]) else {}
-        return JOBS[job](source.spark, source.folder, **target).toArrow()
+        label = f"{dataset} {job}" if source.is_watched else None
+        source.spark.sparkContext.setLocalProperty("watched.run", label)
+        try:
+            return JOBS[job](source.spark, source.folder, **target).toArrow()
+        finally:
+            source.spark.sparkContext.setLocalProperty("watched.run", None)
 
     def result(self, dataset: str, job: str) -> pa.Table:
         return self.start(dataset, job).result()
@@ -52,6 +90,12 @@ class Runs:
         self.result(dataset, job)
         return Warehouse(self.datasets[dataset].spark, self._out_dir(dataset, job))
 
+    def write_plans(self, dataset: str, job: str) -> list[WritePlan]:
+        self.result(dataset, job)
+        plans = self._plans[f"{dataset} {job}"]
+        assert plans or not writes_output(JOBS[job])
+        return plans
+
     def _out_dir(self, dataset: str, job: str) -> str:
         return str(self._out_root / dataset / job)
 

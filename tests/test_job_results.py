@@ -8,6 +8,7 @@ import pytest
 from feedmill.jobs import JOBS
 from feedmill.sources.tables import CELL_COLUMNS
 from feedmill.statements import statement_of
+from tests.by_hand.configs import faults_of
 from tests.by_hand.jobs import ByHand, by_hand, is_in_scope
 from tests.by_hand.reading import value
 from tests.runs import ask_duckdb, assert_same_rows, rows_of
@@ -15,6 +16,7 @@ from tests.runs import ask_duckdb, assert_same_rows, rows_of
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
 WORKED_OUT = [name for name in JOBS if hasattr(ByHand, name)]
 OTHERS = ["profile_columns", "load_configured_feed", "check_market_settings"]
+OTHERS += ["check_parser_configs"]
 
 pytestmark = pytest.mark.parametrize("dataset", ["sample", "awkward"])
 
@@ -70,3 +72,18 @@ def test_markets_outside_their_own_scope_are_found(runs, dataset, job):
     found = [(row["market_id"], "outside its scope" in row["faults"]) for row in checked]
     assert_same_rows(found, [(m.market_id, not is_in_scope(m, m)) for m in markets])
     assert all(row["is_sound"] == (row["faults"] == "") for row in checked)
+
+
+@pytest.mark.parametrize("job", ["check_parser_configs"])
+def test_every_fault_of_every_configuration_is_listed_and_explained(runs, dataset, job):
+    configs = by_hand(runs.datasets[dataset].folder).table("parser_configs")
+    configs.sort(key=lambda config: config.config_id)
+    latest = {(c.market_id, c.feed_no, c.model): c.config_id for c in configs}.values()
+    expected = [
+        (c.config_id, *place, c.market_id, c.feed_no, c.model, c.config_id in latest, fault)
+        for c in configs
+        for *place, fault in faults_of(c.model, c.config_json)
+    ]
+    found = runs.result(dataset, job)
+    assert_same_rows(found.drop_columns("message"), expected)
+    assert expected and all(found["message"].to_pylist())

@@ -1,5 +1,7 @@
 """Loads that are spread over several runs or batches, or that use markets' own rules."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,17 +10,18 @@ from feedmill import layouts
 from feedmill.loader import Loader
 from feedmill.operators.rules import MarketRules
 from feedmill.plans.loads import load_resume_history
+from feedmill.sinks.folders import scratch
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Warehouse
-from feedmill.sources.landing import watch_landing
 from feedmill.sources.tables import empty_table
 from feedmill.statements import statement_of
-from feedmill.streaming.files import start_ingest
+from feedmill.streaming.backfill import backfill
+from feedmill.streaming.dealer_sets import DealerSets
+from feedmill.streaming.files import start_ingest, start_watch
 from feedmill.streaming.messages import stream_dispatch
-from feedmill.streaming.replay import replay
-from feedmill.streaming.rows import stream_parse_report
+from feedmill.streaming.rows import start_parse_report, stream_parse_report
 from tests.frames import frame
-from tests.made_up import landed, market, write_tables
+from tests.made_up import landed, market, workbook_parts, write_tables, zipped
 from tests.runs import ask_duckdb, assert_same_rows
 
 SERVICES = """<network>
@@ -58,26 +61,86 @@ def test_a_set_is_completed_by_a_later_run_and_a_further_run_changes_nothing(spa
 
 
 def test_a_stream_keeps_the_bytes_of_waiting_files_for_later_batches(spark, tmp_path):
-    warehouse = replay(
-        frame(spark, "feed_files", DEALER_FILES),
-        Warehouse(spark, str(tmp_path)),
-        lambda files, _: start_ingest(files, loader(spark, tmp_path, layouts.DEALER)),
-        in_order_of="file_id",
-        slices=2,
-    )
+    def start(files, warehouse, name):
+        return start_ingest(files, loader(spark, warehouse.root, layouts.DEALER), name=name)
+
+    data, out = write_tables(tmp_path / "data", feed_files=DEALER_FILES), str(tmp_path / "out")
+    warehouse = backfill(data, "feed_files", Warehouse(spark, out), start, "ingest", "file_id", 2)
     assert warehouse.version == 2
     assert_dealer_set_is_loaded(warehouse)
     assert_same_rows(warehouse.read("held_files").select("file_id"), [(4,)])
 
 
-def test_a_watched_landing_area_is_loaded_as_files_appear(spark, tmp_path):
-    upload = tmp_path / "landing" / "acme/de/feeds/upload"
-    upload.mkdir(parents=True)
-    for model in ("first", "second"):
-        (upload / f"feed_{model}.csv").write_text(f"maker,model\nA,{model}")
+def test_a_backfill_reads_in_place_and_in_batches_of_bounded_size(spark, tmp_path):
+    rows = [{"row_id": n, "market_id": 1, "feed_no": 1, "color": "red"} for n in range(30)]
+    frame(spark, "car_rows", rows).repartition(3).write.parquet(f"{tmp_path}/car_rows.parquet")
+    target = Warehouse(spark, str(tmp_path / "out"))
+    filled = backfill(str(tmp_path), "car_rows", target, start_parse_report, "r", "row_id", 1, 1)
+    assert (filled.version, filled.read("parse_report").first().total) == (3, 30)
+    written = {path.relative_to(filled.root).parts[0] for path in tmp_path.glob("out/**/*.parquet")}
+    assert written == set(filled.tables)
+
+
+def test_watching_loads_a_name_that_is_sent_again_and_rejects_an_empty_file(spark, tmp_path):
+    file = tmp_path / "landing" / "acme/de/feeds/upload/feed_a b.csv"
+    file.parent.mkdir(parents=True)
+    sent = [("maker,model\nA,one", "one"), ("maker,model\nA,two", "two"), ("", "two")]
+    for second, (content, current) in [*enumerate(sent, 1), (3, sent[-1])]:
+        file.write_text(content)
+        os.utime(file, (second, second))
         run = loader(spark, tmp_path / "out", layouts.JPCAR)
-        start_ingest(watch_landing(spark, str(tmp_path / "landing")), run).awaitTermination()
-        assert_same_rows(run.store.collection("jpcar").select("model_name"), [(model,)])
+        watch = start_watch(f"{tmp_path}/landing", run.store.warehouse, run.batch_changes)
+        watch.awaitTermination()
+        assert_same_rows(run.store.collection("jpcar").select("model_name"), [(current,)])
+    entries = run.store.warehouse.read("ledger").select("outcome", "reason")
+    assert_same_rows(entries, [("processed", None), ("processed", None), ("rejected", "no bytes")])
+    assert run.store.warehouse.version == 3
+
+
+def test_a_late_bad_file_undoes_a_streamed_set_and_brings_stored_dealers_back(spark, tmp_path):
+    stamps = {"channel": "live", "collection_name": "dealer", "brands": ["acme"], "country": "de"}
+    document = stamps | {"stored_id": "s", "doc_json": '{"dealer_name": "Stored"}'}
+    stored, markets = frame(spark, "stored_docs", [document]), [market(1, "dealer")]
+    warehouse = Warehouse(spark, str(tmp_path))
+    sets = DealerSets(warehouse, frame(spark, "markets", markets), stored)
+    late = [landed(5, "services.xml", "", minute=1.5), landed(6, "services.xml", "<network/>", 1.6)]
+    steps = [(DEALER_FILES, "New name", 1), (late[:1], "Stored", 0), (late, "New name", 0)]
+    for files, name, orphans in steps:
+        with scratch(spark) as stage:
+            warehouse.commit(sets.batch_changes(frame(spark, "feed_files", files), stage))
+        assert_same_rows(warehouse.read("collections/dealer").select("dealer_name"), [(name,)])
+        assert warehouse.read("orphans").count() == orphans
+
+
+def test_a_second_load_rewrites_only_the_partitions_that_its_scope_reaches(spark, tmp_path):
+    markets = [
+        market(1, "jpcar", lifecycle_owner="far", lifecycle_join="or"),
+        market(2, "jpcar", country="jp", owner_name="far"),
+        market(3, "jpcar", country="us"),
+    ]
+    files = [
+        landed(n, "feed_a.csv", f"maker,model\nA,{n}") | {"folder": f"acme/{land}/feeds/upload/"}
+        for n, land in enumerate(["de", "jp", "us", "de"])
+    ]
+    stored_in = []
+    for count in (3, 4):
+        run = loader(spark, tmp_path, layouts.JPCAR, markets)
+        run.load(frame(spark, "feed_files", files[:count]))
+        cars = run.store.collection("jpcar")
+        stored_in.append(dict(cars.select("country", F.input_file_name()).collect()))
+    assert_same_rows(cars.select("country", "model_name"), [("de", "3"), ("us", "2")])
+    assert stored_in[0]["us"] == stored_in[1]["us"] and stored_in[0]["de"] != stored_in[1]["de"]
+
+
+def test_a_header_of_empty_shared_strings_is_narrow_and_deletes_nothing(spark, tmp_path):
+    def row(*numbers):
+        return "<row>" + "".join(f'<c t="s"><v>{number}</v></c>' for number in numbers) + "</row>"
+
+    headers, shared = [row(0, 0, 0, 0), row(0, 1, 1, 1)], "<si><t>h</t></si><si><t/></si>"
+    books = [zipped(workbook_parts([header + row(*[0] * 5)], shared)) for header in headers]
+    run = loader(spark, tmp_path, layouts.CAR)
+    run.load(frame(spark, "feed_files", [landed(n, "feed_a.xlsx", b) for n, b in enumerate(books)]))
+    assert_same_rows(run.store.collection("car").select("file_id"), [(0,)])
 
 
 def test_late_bad_and_wholly_rejected_files_displace_nothing(spark, tmp_path):
@@ -95,8 +158,10 @@ def test_late_bad_and_wholly_rejected_files_displace_nothing(spark, tmp_path):
     assert_same_rows(set_aside.select("file_id"), [(3,)])
 
 
-def test_a_backlog_that_landed_at_one_instant_is_still_worked_off_in_two_runs(spark, tmp_path):
-    files = [landed(n, "feed_a.csv", "maker,model" + "\nA,B" * n, minute=0) for n in (1, 2, 3)]
+@pytest.mark.parametrize("minutes", [(0, 0, 0), (0, 5, 5), (0, 0.001, 0.002)])
+def test_a_backlog_is_worked_off_in_two_runs_however_close_its_files_are(spark, tmp_path, minutes):
+    texts = {n: "maker,model" + "\nA,B" * n for n in (1, 2, 3)}
+    files = [landed(n, "feed_a.csv", texts[n], minute) for n, minute in zip(texts, minutes)]
     data = write_tables(tmp_path / "data", feed_files=files, markets=[market(1, "jpcar")])
     history = load_resume_history(spark, data, str(tmp_path / "out"))
     counts = history.select("file_id", "docs_deleted", "docs_inserted")
@@ -135,9 +200,10 @@ def test_a_crash_next_to_a_commit_neither_loses_nor_doubles_a_batch(
     commit = Warehouse.commit
 
     def crashing(warehouse, changes, batch=None):
-        if batch[1] == 0 or commits_first:
+        is_first = warehouse.version == 0
+        if is_first or commits_first:
             commit(warehouse, changes, batch)
-        if batch[1] == 1:
+        if not is_first:
             raise RuntimeError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):

@@ -23,7 +23,7 @@ from tests.runs import assert_same_rows
 def tiny_blocks(monkeypatch):
     """Makes a few dozen rows span many blocks and pages, as a large market's do."""
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 7)
-    monkeypatch.setattr(ordering, "PAGE_ROWS", 5)
+    monkeypatch.setattr(nesting, "JOIN_PAGE_ROWS", 5)
 
 
 def shuffled_rows(count, seed=1):
@@ -61,11 +61,10 @@ def test_lists_and_pages_hold_every_row_in_order(spark, tiny_blocks):
     source, order = frame(spark, ROWS, rows), ["feed", "id"]
     lists = ordering.ordered_lists(source, ["key"], order, "id", "ids")
     assert_same_rows(lists, expected.items())
-    with scratch(spark) as stage:
-        pages = dicts(ordering.paged_lists(source, ["key"], order, "members", stage), "first_pos")
+    pages = dicts(ordering.grouped_rows(source, ["key"], order, "members", 5), "first_pos")
     gathered = defaultdict(list)
     for page in pages:
-        assert len(page["members"]) < ordering.PAGE_ROWS + ordering.BLOCK_ROWS
+        assert len(page["members"]) <= 5
         assert page["group_size"] == len(expected[page["key"]])
         assert page["first_pos"] == len(gathered[page["key"]]) + 1
         gathered[page["key"]] += [member["id"] for member in page["members"]]
@@ -78,18 +77,17 @@ def test_every_parent_gets_every_page_of_its_children(harsh_spark, tiny_blocks):
     parents = [("hot", 1), ("hot", 2), ("childless", 3), (None, 4)]
     hot_ids = [row[2] for row in by_key(children)["hot"]]
     expected = [(parent, *member) for parent in (1, 2) for member in enumerate(hot_ids, 1)]
-    with scratch(harsh_spark) as stage:
-        paged = nesting.attach_pages(
-            frame(harsh_spark, "key STRING, parent INT", parents),
-            frame(harsh_spark, ROWS, children),
-            ["key"],
-            ["feed", "id"],
-            "members",
-            stage,
-        )
-        members = paged.selectExpr("*", "posexplode_outer(members.id) AS (at, id)")
-        found = members.selectExpr("parent", "first_pos + at", "id")
-        assert_same_rows(found, [*expected, (3, None, None), (4, None, None)])
+    paged = nesting.attach_rows(
+        frame(harsh_spark, "key STRING, parent INT", parents),
+        frame(harsh_spark, ROWS, children),
+        ["key"],
+        ["feed", "id"],
+        "members",
+        page_rows=5,
+    )
+    members = paged.selectExpr("*", "posexplode_outer(members.id) AS (at, id)")
+    found = members.selectExpr("parent", "first_pos + at", "id")
+    assert_same_rows(found, [*expected, (3, None, None), (4, None, None)])
 
 
 def test_ordered_join_numbers_pairs_across_pages(harsh_spark, tiny_blocks):

@@ -9,12 +9,9 @@ from feedmill.jobs import JOBS, writes_output
 from feedmill.layouts import ALL_LAYOUTS
 from feedmill.operators import ledger, ordering
 from feedmill.operators.lookup import lookup
-from feedmill.operators.matching import match_files
 from feedmill.operators.records import checked_rows, reject_log
 from feedmill.plans.inputs import market_files
 from feedmill.sources.landing import read_landing
-from tests.frames import frame
-from tests.made_up import market
 
 OPEN_FILES_IN_PYTHON = {"feed_shape_check"}
 
@@ -27,14 +24,24 @@ def plan_of(rows):
 def test_no_job_needs_a_broadcast_a_nested_loop_or_a_single_task(harsh_spark, small_tables, name):
     plan = plan_of(JOBS[name](harsh_spark, small_tables))
     assert not re.findall("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plan)
-    assert ("Python" in plan) == (name in OPEN_FILES_IN_PYTHON)
+    assert bool(re.search("Python|InArrow", plan)) == (name in OPEN_FILES_IN_PYTHON)
+
+
+@pytest.mark.parametrize(("dataset", "job"), [("awkward", job) for job in JOBS])
+def test_what_a_job_writes_needs_none_of_these_either_and_moves_bytes_once(runs, dataset, job):
+    """The only broadcasts are sieves, which have a fixed size."""
+    for plan in runs.write_plans(dataset, job):
+        assert not re.findall("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan.text)
+        assert all("_sieve" in join for join in re.findall("BroadcastHashJoin.*", plan.text))
+        assert plan.payload_exchanges in ([], ["file_id"])
+        assert job != "stream_dispatch" or not re.search("Python|InArrow", plan.text)
 
 
 def test_files_are_read_opened_and_cut_once_whatever_is_filtered_later(spark, small_tables):
     checked = checked_rows(market_files(spark, small_tables), ALL_LAYOUTS)
     plan = plan_of(reject_log(checked.where("fault IS NULL")))
     assert len(re.findall(r"FileScan parquet \[[^\]]*payload", plan)) == 1
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("ArrowEvalPython") == plan.count("MapInArrow") == 1
     cuts = ("a text into records", "the header into cells", "a data row into cells")
     assert plan.count("regexp_extract_all") == len(cuts)
 
@@ -53,16 +60,28 @@ def test_unneeded_columns_are_not_read(spark, small_tables, name, unread):
     assert unread not in plan_of(JOBS[name](spark, small_tables))
 
 
-def test_a_later_run_skips_the_bytes_of_files_older_than_all_pending_ones(spark, tmp_path):
+def test_a_later_run_moves_no_settled_file_even_if_an_old_one_waits(harsh_spark, tmp_path):
+    upload = tmp_path / "acme/de/feeds/upload"
+    upload.mkdir(parents=True)
+    for second, file_name in enumerate(["waiting", "processed", "new"], start=1):
+        (upload / file_name).write_text("header")
+        os.utime(upload / file_name, (second, second))
+    files = read_landing(harsh_spark, str(tmp_path))
+    entered = files.where("file_name <> 'new'").selectExpr("file_id", "file_name AS outcome")
+    pending = ledger.pending(files.drop("payload"), files, entered)
+    assert sorted(row.file_name for row in pending.collect()) == ["new", "waiting"]
+    assert re.search(r"REPARTITION_BY_COL.*\n.*\n.*BroadcastHashJoin \[_sieve", plan_of(pending))
+
+
+def test_a_later_run_does_not_read_files_older_than_all_pending_ones(spark, tmp_path):
     upload = tmp_path / "acme/de/feeds/upload"
     upload.mkdir(parents=True)
     for second, file_name in enumerate(["feed_old.csv", "feed_new.csv"], start=1):
         (upload / file_name).write_text("header")
         os.utime(upload / file_name, (second, second))
-    markets = frame(spark, "markets", [market(1, "jpcar")])
-    files = match_files(read_landing(spark, str(tmp_path)), markets)
+    files = read_landing(spark, str(tmp_path))
     done = files.where("file_name = 'feed_old.csv'").selectExpr("file_id", "'processed' AS outcome")
-    pending = ledger.pending(files, done)
+    pending = ledger.pending(files.drop("payload"), files, done)
     assert [row.file_name for row in pending.collect()] == ["feed_new.csv"]
     assert "GreaterThanOrEqual(modificationTime" in plan_of(pending)
 

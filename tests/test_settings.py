@@ -8,12 +8,14 @@ import pytest
 
 from feedmill.__main__ import main
 from feedmill.jobs import JOBS
-from feedmill.plans.onboarding import EXAMPLE_SETTINGS, load_configured_feed
+from feedmill.plans.catalogue import dispatch_notifications
+from feedmill.plans.onboarding import load_configured_feed
 from feedmill.settings.markets import read_settings
-from feedmill.settings.values import SettingsError
+from feedmill.settings.values import EXAMPLE_SETTINGS, SettingsError
 from feedmill.sinks.warehouse import Warehouse
 from tests import made_up
 from tests.frames import dicts
+from tests.runs import assert_same_rows
 
 
 def field(target, index, **settings):
@@ -24,8 +26,8 @@ def parser(*fields, kind="csv", **sheet):
     return {"parserType": kind, "sheets": [{"fields": list(fields)} | sheet]}
 
 
-def feed(pattern, config, **settings):
-    parsers = [{"type": "a.b.Shop", "config": config}]
+def feed(pattern, config, models=("a.b.Shop",), **settings):
+    parsers = [{"type": model, "config": config} for model in models]
     return {"filePattern": pattern, "parserConfigurations": parsers} | settings
 
 
@@ -69,7 +71,10 @@ FAULTS = {
     ),
     "cannot name a model": (SOUND, {"name": "../up"}),
     "the model shop has no field b": (SOUND, {"mergeKeys": {"Shop": ["b"]}}),
-    "can only name an owner": (SOUND, {"lifecycles": [{"query": '{"size": 1}'}]}),
+    "must compare size with a text": (SOUND, {"lifecycles": [{"query": '{"size": 1}'}]}),
+    "the model shop has no field size": (SOUND, {"lifecycles": [{"query": '{"size": "1"}'}]}),
+    "Shop must be one of first": (SOUND, {"mergePolicy": {"Shop": "best"}}),
+    "a rule cannot set lang": (SOUND, {"afterMerge": [{"model": "Shop", "set": {"lang": "a"}}]}),
     "regexp": (parser(field("a", 0, validations={"regex": "("})), {}),
     "pattern": (parser(field("a", 0, valueType="datetime", separators={"pattern": "bb"})), {}),
     "cannot be resolved": (SOUND, {"derived": {"Shop": {"c": "a || b"}}}),
@@ -95,6 +100,102 @@ def test_every_faulty_file_is_reported_at_once(tmp_path):
     assert [fault.split(":")[0] for fault in refusal.value.faults] == ["cut.json", "shops[0]"]
 
 
+def test_thirty_faulty_markets_give_thirty_faults(spark, small_tables, tmp_path):
+    config = write_settings(tmp_path, {"shop.json": SOUND}, requiredFeeds=[feed("*", "shop.json")])
+    first = tmp_path / "markets/shops.json"
+    for number in range(29):
+        first.with_stem(f"m{number}").write_text(first.read_text().replace("/de/", f"/{number}/"))
+    with pytest.raises(SettingsError) as refusal:
+        load_configured_feed(spark, small_tables, str(tmp_path / "out"), config)
+    assert len(refusal.value.faults) == 30
+
+
+def loaded(spark, folder, parsers, files, stored=(), **settings):
+    """The documents after a load, as `(collection, stored_id, text)`."""
+    config = write_settings(folder / "config", parsers, **settings)
+    landed = [made_up.landed(number, *file) for number, file in enumerate(files)]
+    at_home = {"channel": "live", "brands": ["acme"], "country": "de"}
+    stored = [at_home | {"stored_id": str(at)} | document for at, document in enumerate(stored)]
+    data = made_up.write_tables(folder / "data", feed_files=landed, stored_docs=stored)
+    documents = load_configured_feed(spark, data, str(folder / "out"), config)
+    return documents.select("collection_name", "stored_id", "doc_json")
+
+
+def test_a_market_that_sends_few_fields_takes_the_models_types_and_harms_no_other(spark, tmp_path):
+    # The second text is cut off on purpose.
+    texts = ['{"person_id": "1", "first_name": "Bo", "nickname": "B"}', '{"person_id": "2", "a']
+    stored = [{"collection_name": "person", "country": "jp", "doc_json": text} for text in texts]
+    settings = {"name": "Person", "requiredFeeds": [feed(".*", "p.json", ["Person"])]}
+    parsers, files = {"p.json": parser(field("age", 0))}, [("any", "age\n7.5")]
+    expected = [("person", "0", texts[0]), ("person", "1", texts[1]), ("person", None, '{"age":7}')]
+    assert_same_rows(loaded(spark, tmp_path, parsers, files, stored, **settings), expected)
+    typed = Warehouse(spark, str(tmp_path / "out")).read("collections/person")
+    assert_same_rows(typed.select("first_name", "age"), [("Bo", None), (None, None), (None, 7)])
+
+
+def test_each_model_has_its_own_lifecycle(spark, tmp_path):
+    lifecycles = [
+        {"clazz": "Shop", "query": '{"a": "temporary", "country": "de"}'},
+        {"clazz": "Stall", "query": '{"a": "temporary"}', "predicate": "or"},
+    ]
+    stored = [
+        {"collection_name": model, "country": country, "doc_json": json.dumps({"a": kind})}
+        for model in ("shop", "stall")
+        for country in ("de", "jp")
+        for kind in ("temporary", "lasting")
+    ]
+    settings = {"lifecycles": lifecycles, "requiredFeeds": [feed(".*", "s", ["Shop", "Stall"])]}
+    files = [("earlier", "a\ntemporary\nold"), ("later", "a\nnew")]
+    documents = loaded(spark, tmp_path, {"s": SOUND}, files, stored, **settings)
+    left = documents.selectExpr("collection_name", "coalesce(stored_id, doc_json)")
+    old, new = '{"a":"old"}', '{"a":"new"}'
+    expected = {"shop": ["1", "2", "3", old, new], "stall": ["7", new]}
+    assert_same_rows(left, [(model, each) for model in expected for each in expected[model]])
+
+
+@pytest.mark.parametrize(
+    ("policy", "merged"),
+    [
+        ("first", '{"id":"1","a":"old","b":"old","c":"old"}'),
+        ("last", '{"id":"1","a":"new","b":"old","c":"old"}'),
+        ("last_even_null", '{"id":"1","a":"new","c":"old"}'),
+    ],
+)
+def test_feeds_merge_by_the_markets_policy_and_between_its_rules(spark, tmp_path, policy, merged):
+    fields = [field(target, index) for index, target in enumerate(["id", "a", "b", "c"])]
+    parsers = {"base.json": parser(*fields), "update.json": parser(*fields[:3])}
+    settings = {
+        "requiredFeeds": [feed("base", "base.json"), feed("update", "update.json")],
+        "mergeKeys": {"Shop": ["id"]},
+        "mergePolicy": {"Shop": policy},
+        "beforeMerge": [{"model": "Shop", "set": {"id": "trim(id)"}}],
+        "afterMerge": [{"model": "Shop", "keep": "c IS NOT NULL AND country = 'de'"}],
+    }
+    files = [("base", "h\n1,old,old,old"), ("update", "h\n 1 ,new,\n2,new,new")]
+    assert_same_rows(loaded(spark, tmp_path, parsers, files, **settings), [("shop", None, merged)])
+
+
+def test_a_workbook_may_store_dates_as_numbers(spark, tmp_path):
+    parsers = {"h.json": parser(field("start_date", 0), kind="xlsx", index=0)}
+    book = made_up.workbook([["h"], ["45361.104166"], ["2024-02-29"], ["60"]])
+    settings = {"name": "Hours", "requiredFeeds": [feed(".*", "h.json", ["Hours"])]}
+    loaded(spark, tmp_path, parsers, [("any", book)], **settings)
+    hours = dicts(Warehouse(spark, str(tmp_path / "out")).read("collections/hours"), "row_no")
+    expected = [datetime(2024, 3, 10, 2, 30), datetime(2024, 2, 29), None]
+    assert [period["start_date"] for period in hours] == expected
+
+
+def test_routing_rules_and_their_databases_come_from_settings(spark, tmp_path):
+    rules = [{"pattern": p, "job": f"job {p}", "database": f"base {p}"} for p in ("a", "b$")]
+    (tmp_path / "routing.json").write_text(json.dumps({"rules": rules}))
+    messages = [made_up.message(number, key) for number, key in enumerate(["ab", "ba", "c"])]
+    data = made_up.write_tables(tmp_path / "data", notifications=messages)
+    dispatch_notifications(spark, data, str(tmp_path / "out"), tmp_path)
+    launches = Warehouse(spark, str(tmp_path / "out")).read("dispatch").where("outcome = 'launch'")
+    expected = [(0, "job b$", "base b$"), (1, "job a", "base a")]
+    assert_same_rows(launches.select("notice_id", "job", "database_name"), expected)
+
+
 def test_markets_that_deliver_alike_share_a_layout_and_load_side_by_side(spark, tmp_path):
     config = write_settings(tmp_path / "config", {"shop.json": SOUND})
     german = tmp_path / "config/markets/shops.json"

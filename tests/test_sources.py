@@ -10,6 +10,7 @@ import pytest
 
 from feedmill.operators.mapping import map_fields
 from feedmill.operators.records import cell_source
+from feedmill.sources import binary
 from feedmill.sources.landing import read_landing
 from feedmill.sources.sheets import read_rows
 from feedmill.spec import Feed, Field, Format, Layout, Sheet, Span, placed_sheets
@@ -103,6 +104,30 @@ def test_workbook_strings_numbers_and_gaps(spark):
     assert grids(spark, Format.WORKBOOK, [payload]) == [expected]
 
 
+def test_small_workbooks_that_hold_gigabytes_of_text_are_read_in_chunks(spark):
+    rows = '<row><c t="s"><v>0</v></c></row>' * 1100
+    book = made_up.zipped(made_up.workbook_parts([rows], f"<si><t>{'x' * 20_000}</t></si>"))
+    files = frame(spark, "file_id INT, payload BINARY", [(n, book) for n in range(100)]).coalesce(1)
+    chunks = binary.unpacked(files, """'{"tabs": null}'""")
+    sizes = chunks.selectExpr("size(chunk.rows) AS n").selectExpr("sum(n)", "max(n)").first()
+    assert sizes == (110_000, binary.CHUNK_BYTES // 20_000 + 1)
+
+
+@pytest.mark.parametrize("file_format", [Format.WORKBOOK, Format.XML])
+def test_rows_are_numbered_across_chunks(spark, monkeypatch, file_format):
+    monkeypatch.setattr(binary, "CHUNK_BYTES", 50)
+    monkeypatch.setattr(binary, "_XML_PORTION", 37)
+    numbers = [str(n) for n in range(1, 60)]
+    if file_format is Format.WORKBOOK:
+        sources, payload = [0, 1], made_up.workbook([["h"], *([n, n] for n in numbers)])
+    else:
+        elements = "".join(f"<b><c><d>{n}</d></c></b><other/>" for n in numbers)
+        sources, payload = ["d", "^b.#"], f"<a>{elements}</a>".encode()
+    fields = (Field(f"f{n}", source=source) for n, source in enumerate(sources))
+    found = records(spark, layout_of(file_format, *fields, path="a.b.c"), payload)
+    assert found == [(n, n) for n in numbers]
+
+
 def test_no_damage_to_a_workbook_stops_the_job(spark):
     parts = made_up.workbook_parts(['<row><c t="s"><v>0</v></c></row>'], "<si><t>a</t></si>")
     sound = made_up.zipped(parts)

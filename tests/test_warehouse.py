@@ -13,16 +13,19 @@ from tests.runs import assert_same_rows
 PARTS = "part STRING, key STRING"
 
 
-def test_only_the_files_that_hold_a_removed_row_are_written_again(spark, tmp_path):
-    root = str(tmp_path / "with space")
-    rows = frame(spark, PARTS, [("a b", "1"), ("a b", None), ("007", "2")]).coalesce(1)
+def test_only_the_partitions_that_a_removal_names_are_written_again(spark, tmp_path):
+    root, gone = str(tmp_path / "with space"), [("a b=/", None), (None, "3")]
+    rows = frame(spark, PARTS, [("a b=/", "1"), ("007", "2"), *gone]).coalesce(1)
     before = Warehouse(spark, root).publish(t=whole(rows, "part")).read("t")
-    Warehouse(spark, root).commit({"t": Change(remove=frame(spark, "key STRING", [(None,)]))})
+    Warehouse(spark, root).commit({"t": Change(remove=frame(spark, PARTS, gone))})
     after = Warehouse(spark, root).read("t")
-    assert_same_rows(after, [("a b", "1"), ("007", "2")])
+    assert_same_rows(after, [("a b=/", "1"), ("007", "2")])
     (shared,) = set(before.inputFiles()) & set(after.inputFiles())
     assert "part=007" in shared
-    assert before.count() == 3
+    assert before.count() == 4
+    Warehouse(spark, root).commit({"t": Change(remove=frame(spark, "key STRING", [("2",)]))})
+    assert_same_rows(Warehouse(spark, root).read("t"), [("a b=/", "1")])
+    assert not any(".parquet" in path.read_text() for path in Path(root).glob("_commits/*.json"))
 
 
 def test_a_commit_that_fails_halfway_changes_nothing(spark, tmp_path):
@@ -66,23 +69,14 @@ def test_a_stored_field_cannot_change_its_type(spark, tmp_path):
         warehouse.commit({"t": Change(nested("7"))})
 
 
-def test_compacting_keeps_rows_and_partitions_in_fewer_files(spark, tmp_path):
-    warehouse, rows = Warehouse(spark, str(tmp_path)), [("a", "1"), ("b", "2")]
-    for _ in range(3):
-        warehouse.commit({"t": Change(frame(spark, PARTS, rows), partition_by=["part"])})
-    warehouse.compact("t")
-    assert_same_rows(warehouse.read("t"), rows * 3)
-    folders = sorted(Path(file).parent.name for file in warehouse.read("t").inputFiles())
-    assert folders == ["part=a", "part=b"]
-
-
 def test_an_upsert_ignores_rows_older_than_the_stored_one(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for rows in ([("a", 2, "x"), ("b", 2, "x")], [("a", 1, "late"), ("b", 3, None), ("c", 1, "y")]):
         with scratch(spark) as stage:
             batch = frame(spark, "key STRING, turn INT, value STRING", rows)
             warehouse.commit(upsert(warehouse, "t", batch, ["key"], ["turn"], stage))
-    assert_same_rows(warehouse.read("t"), [("a", 2, "x"), ("b", 3, None), ("c", 1, "y")])
+    stored = warehouse.read("t").drop("bucket")
+    assert_same_rows(stored, [("a", 2, "x"), ("b", 3, None), ("c", 1, "y")])
 
 
 def test_scratch_lies_in_the_shared_folder_and_is_removed_even_after_a_failure(spark):

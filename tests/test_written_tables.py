@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from feedmill.operators.reports import COUNTS
+from feedmill.plans.inputs import document_store
 from feedmill.sources.tables import CELL_COLUMNS
 from tests.by_hand.jobs import by_hand
-from tests.by_hand.reading import value
+from tests.by_hand.reading import integer, value
 from tests.frames import dicts
 from tests.runs import assert_same_rows
 
@@ -56,11 +57,14 @@ def test_collections_are_typed_split_by_channel_and_have_unique_ids(written):
     dealers = written.read("collections/dealer")
     assert dict(dealers.dtypes)["dealer_id"] == "bigint"
     assert dict(dealers.dtypes)["services"] == "array<struct<code:string,title:string>>"
-    folders = {Path(file).parent.name for file in dealers.inputFiles()}
+    folders = {Path(file).parent.parent.name for file in dealers.inputFiles()}
     assert folders == {"channel=live", "channel=dark"}
 
 
-@of_job("load_all_markets", "load_resume_history", "feed_ledger", "stream_feed_sets")
+@of_job(
+    *("load_all_markets", "load_resume_history", "load_notified_files", "feed_ledger"),
+    *("stream_feed_sets", "stream_dealer_loads"),
+)
 def test_a_rerun_commits_nothing(runs, dataset, job, written):
     assert_same_rows(runs.run(dataset, job), runs.result(dataset, job))
     assert runs.written(dataset, job).version == written.version
@@ -157,7 +161,9 @@ def test_marking_changes_only_marks_and_only_once(runs, dataset, job, written, h
     marks = {row["stored_id"]: row["soft_del"] for row in runs.result(dataset, job).to_pylist()}
     stored = hand.table("stored_docs")
     expected = [vars(d) | {"soft_del": marks.get(d.stored_id, d.soft_del)} for d in stored]
-    assert_same_rows(written.read("stored_docs"), [tuple(row.values()) for row in expected])
+    store = document_store(written.spark, hand.folder, written.root)
+    documents = store.documents().select(*expected[0])
+    assert_same_rows(documents, [tuple(row.values()) for row in expected])
     assert not any(runs.run(dataset, job).column("changed").to_pylist())
 
 
@@ -172,3 +178,66 @@ def test_upserting_twice_leaves_the_same_documents(runs, dataset, job, written):
 def test_failed_markets_are_reported_and_leave_no_documents(written):
     failed = set(column(written, "market_id", "failed_loads"))
     assert failed and not failed & set(column(written, "market_id", "collections/person"))
+
+
+@of_job("load_all_markets", "replace_scope", "append_collection", "upsert_by_key", "restore_scope")
+def test_stored_documents_keep_their_text_whatever_is_in_it(written, hand):
+    texts = {document.stored_id: document.doc_json for document in hand.table("stored_docs")}
+    documents = document_store(written.spark, hand.folder, written.root).documents()
+    kept = dict(documents.where("stored_id IS NOT NULL").select("stored_id", "doc_json").collect())
+    assert kept.items() <= texts.items() and {"", "[]"} <= set(kept.values())
+
+
+@pytest.mark.parametrize(
+    ("dataset", "job", "table"),
+    [("awkward", "delete_where", "deleted")]
+    + [("awkward", job, "displaced") for job in ("replace_scope", "restore_scope")],
+)
+def test_a_rerun_keeps_the_copies_that_were_saved(runs, dataset, job, table, written):
+    runs.run(dataset, job)
+    saved = runs.written(dataset, job).read(table).where(f"saved_in <= {written.version}")
+    assert_same_rows(saved, written.read(table))
+    assert not saved.isEmpty()
+
+
+@of_job("join_nest_list")
+def test_rejected_children_are_quarantined(written, hand):
+    rows = (row for row in hand.table("household_rows") if row.sheet_no == 1)
+    rejected = [row.row_id for row in rows if not (value(row.person_id) and value(row.detail))]
+    assert column(written, "row_id", "rejected_children") == sorted(rejected) != []
+
+
+@of_job("build_person_documents")
+def test_rejected_rows_and_children_without_a_person_are_quarantined(written, hand):
+    people, children = hand.table("person_rows"), hand.table("household_rows")
+    sound = [p for p in people if all(map(value, (p.person_id, p.first_name, p.last_name)))]
+    known = {(row.market_id, row.person_id) for row in sound}
+    unusable = [row for row in people if row not in sound]
+    attached = [c for c in children if value(c.detail) and (c.market_id, c.person_id) in known]
+    unusable += [child for child in children if child not in attached]
+    assert column(written, "row_id", "quarantine") == sorted(row.row_id for row in unusable)
+
+
+@of_job("stream_upsert_by_key")
+def test_streamed_rows_without_a_name_or_key_are_quarantined(written, hand):
+    def is_usable(row):
+        return value(row.dealer_name) and value(row.site_id) and integer(row.dealer_id) is not None
+
+    unusable = [row.row_id for row in hand.table("dealer_rows") if not is_usable(row)]
+    assert column(written, "row_id", "quarantine") == sorted(unusable) != []
+
+
+@of_job("stream_dealer_loads")
+def test_streamed_sets_leave_what_one_load_of_all_files_leaves(runs, dataset, written):
+    at_once = runs.written(dataset, "load_dealer_sets")
+    for table in ("collections/dealer", "rejects", "orphans"):
+        expected = at_once.read(table)
+        assert_same_rows(written.read(table).select(*expected.columns), expected)
+    entries = at_once.read("ledger")
+    assert_same_rows(written.read("set_files").select(*entries.columns), entries)
+
+
+@of_job("load_notified_files")
+def test_every_message_is_launched_or_set_aside(written, hand):
+    notices = sorted({message.notice_id for message in hand.table("notifications")})
+    assert column(written, "notice_id", "launches", "set_aside") == notices
