@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import dropwhile, islice
 
 import numpy as np
 
@@ -16,7 +17,7 @@ FEATURES = (
     "next_link_density",
     "is_title",
     "is_passage",
-    "in_furniture",
+    "is_set_apart",
     "in_article",
     "in_core",
     "is_next_to_core",
@@ -37,17 +38,23 @@ _BLOCKS = _PASSAGES | set(
 _IMPLIED_ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "a": "a"}
 _IMPLIED_ENDS |= {"tr": "tr td th"}
 
-# Tags, and words of class, id or role, that commonly mark the furniture around an article ...
+# Tags and words of a class, id or role, and parts of such words, that commonly mark the furniture
+# around an article ...
 _FURNITURE = set(
-    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
-    form gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply responses share sharing side sidebar signup social
-    sponsor sponsored subscribe teaser toolbar widget""".split()
+    """ad ads aside complementary contentinfo dialog discussion foot form gdpr legal login modal
+    pager replies reply respond responses share sharing side signup""".split()
+)
+_FURNITURE_PARTS = re.compile(
+    "^nav|nav$|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|masthead"
+    "|menu|newsletter|notice|pagination|popup|promo|recommend|related|sidebar|social|sponsor"
+    "|subscribe$|teaser|toolbar|widget"
 )
 # ... and the article itself.
 _ARTICLE = set("article content entry main post story".split())
 
+# Prose counts this many times in the element in which it begins after the title.
+_LEAD_WEIGHT = 3
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNSPACED_SCRIPT = re.compile("[฀-๿぀-ヿ㐀-鿿]")
@@ -58,6 +65,7 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     # What the element itself is marked as.
+    classes: str = ""
     is_furniture: bool = False
     is_article: bool = False
     # What holds for its text, because of it or an ancestor.
@@ -98,7 +106,9 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     reader.feed(html)
     reader.close()
     blocks = reader.blocks
-    _mark_regions(reader.elements, blocks)
+    _mark_furniture(reader.elements, blocks)
+    _mark_core(reader.elements, [block for block in blocks if not block.element.in_furniture])
+    has_article = any(block.element.in_article for block in blocks)
     edge = (0, 0, False)
     around = [edge, *((b.words, b.link_density, b.element.in_core) for b in blocks), edge]
     rows = [
@@ -106,7 +116,7 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
             *(block.words, block.link_density, *before[:2], *after[:2]),
             block.element.block_tag == "h1",
             block.element.block_tag in _PASSAGES,
-            block.element.in_furniture,
+            block.element.in_furniture or (has_article and not block.element.in_article),
             block.element.in_article,
             block.element.in_core,
             before[2] or after[2],
@@ -165,14 +175,16 @@ class _BlockReader(HTMLParser):
         if tag not in ("html", "body"):
             for attribute in ("class", "id", "role", "itemprop"):
                 names.update(map(str.lower, _NAME_PARTS.findall(attrs.get(attribute) or "")))
-        is_article = not names.isdisjoint(_ARTICLE)
-        heads_page = "header" in names and not (is_article or self._open["article"])
+        is_of_article = self._open["article"] or names & (_ARTICLE - {"main"})
+        heads_page = "header" in names and not is_of_article
+        is_named = names & _FURNITURE or any(map(_FURNITURE_PARTS.search, names))
         is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
         return _Element(
             tag,
             parent,
-            is_furniture=heads_page or not names.isdisjoint(_FURNITURE),
-            is_article=is_article,
+            classes=attrs.get("class") or "",
+            is_furniture=heads_page or bool(is_named),
+            is_article=bool(names & _ARTICLE),
             is_unread=parent.is_unread or tag in _UNREAD or bool(is_hidden),
             is_link=parent.is_link or (tag == "a" and "href" in attrs),
         )
@@ -196,28 +208,43 @@ class _BlockReader(HTMLParser):
         self.blocks.append(_Block(text, count, linked / sum(sizes), owner))
 
 
-def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Find the furniture, the core, whose own passages hold the most prose, and the article, which
-    is the nearest element around the core that says it is one. Parents precede their children."""
+def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
+    """`elements` starts with the whole page, and parents precede their children."""
+    page = elements[0]
     for block in blocks:
         block.element.prose += block.prose
     for element in elements[:0:-1]:
         element.parent.prose += element.prose
         element.parent.holds_title |= element.holds_title
     for element in elements[1:]:
-        # A name such as "with-sidebar", or a form, may be on a wrapper around the whole page.
-        wraps_page = element.holds_title and 2 * element.prose > elements[0].prose
-        is_furniture = element.is_furniture and not wraps_page
+        # A name such as "with-sidebar", or a form, may be on a wrapper around the article.
+        share = element.prose / max(page.prose, 1)
+        if page.holds_title:
+            is_wrapper = element.holds_title and (share > 0.5 or element.tag in ("article", "main"))
+        else:
+            is_wrapper = share > 0.9 and element.tag not in ("aside", "footer", "nav")
+        is_furniture = element.is_furniture and not is_wrapper
         element.in_furniture = element.parent.in_furniture or is_furniture
-    own_prose = Counter({elements[0]: 0})
+
+
+def _mark_core(elements: list[_Element], blocks: list[_Block]) -> None:
+    """The core is the element whose own passages hold the most prose, with the siblings that are
+    styled like it. The article is the nearest element around it that says it is one, if possible
+    with the title."""
+    prose = Counter({elements[0]: 0})
     for block in blocks:
-        own_prose[block.element.container] += 0 if block.element.in_furniture else block.prose
-    around = [core := max(own_prose, key=own_prose.get)]
+        prose[block.element.container] += block.prose
+    from_title = dropwhile(lambda block: block.element.block_tag != "h1", blocks)
+    if lead := next((block for block in islice(from_title, 1, None) if block.prose >= 10), None):
+        prose[lead.element.container] *= _LEAD_WEIGHT
+    around = [core := max(prose, key=prose.get)]
     while around[-1].parent:
         around.append(around[-1].parent)
     marked = [element for element in around if element.is_article]
-    article = max(marked, key=lambda element: element.tag == "article", default=None)
+    article = max(marked, key=lambda own: (own.holds_title, own.tag == "article"), default=None)
+    style = (core.parent, core.tag, core.classes) if core.classes or core.tag == "section" else None
     for element in elements:
         parent = element.parent or element
-        element.in_core = parent.in_core or element is core
+        is_core = element is core or (element.parent, element.tag, element.classes) == style
+        element.in_core = parent.in_core or is_core
         element.in_article = parent.in_article or element is article

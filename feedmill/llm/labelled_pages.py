@@ -20,61 +20,73 @@ _PARTS = {
         "<p>[1-20]</p>",
         "<p>[1-8]</p><p>[1-12]</p>",
         "<p>[10-40] <a href=/>[1-6]</a> [3-30]</p>",
-        "<p>[3-8] <a href=/>[1-4]</a> [1-5]</p>",
+        "<p>[2-8] <a href=/>[1-8]</a> [2-5]</p>",
         "<h2>[1-8]</h2><p>[15-90]</p>",
         "<ul><li>[1-15]<li>[1-15]<li>[1-15]</ul>",
         "<blockquote><p>[8-50]</p></blockquote>",
         "<pre>[2-30]</pre>",
     ],
+    "aside": ["(1-10)", "(10-90)", "<p>(1-20)", "<p>(20-120)", "<h3>(1-4)</h3><p>(5-60)"],
+    "furniture": [
+        "",
+        "<div class=ad>{aside}</div>",
+        "<aside>{aside}</aside>",
+        "<form>{aside}<input></form>",
+        "<div class=related>{teasers}</div>",
+    ],
     "insert": [
-        *[""] * 6,
-        "<div class=ad>(2-30)</div>",
-        "<aside><p>(10-50)</p></aside>",
+        *["", "{furniture}"] * 3,
         "<div><a href=/>(3-15)</a></div>",
-        "<p>(1-2) <a href=/>(6-12)</a></p>",
+        "<p>(1-2) <a href=/>(8-12)</a></p>",
         "<table><tr><th>[1-2]<th>[1-2]<tr><td>[1-6]<td>[1-6]</table>",
     ],
     "text": [
-        "<p>[30-120]</p>{passage}{insert}{passage}{passage}",
-        "{passage}{insert}<p>[40-150]</p>{passage}",
+        "<p>[30-120]</p>{insert}{passage}{insert}{passage}{passage}",
+        "{insert}{passage}{insert}<p>[40-150]</p>{passage}{insert}",
         "{passage}<p>[30-120]</p>",
     ],
-    "comments": ["<h3>(1-3)</h3>" + f"<div><p>{_LINK} (1-4)</p><p>(3-90)</p></div>" * 2],
-    "remarks": [f"<div><div>{_LINK} (1-3)</div><p>(3-28)</p></div>" * 2],
-    "notice": ["", "<div class=cookie-notice><p>(12-60)</p></div>", "<div>(6-25)</div>"],
-    "small print": ["<div>(4-25)</div>", "<div><p>(4-25)</p>{links}</div>"],
+    "comment": [f"<div><p>{_LINK} (1-4)</p><p>(3-80)</p></div>", "<div><b>(1-3)</b>{aside}</div>"],
+    "comments": ["<h3>(1-3)</h3>{comment}{comment}", "{comment}"],
+    "notice": ["", "<div class=cookie-notice>{aside}</div>", "<div>(6-30)</div>"],
+    "small print": ["<div>(4-30)</div>", "<div><p>(4-30)</p>{links}</div>"],
 }
 _LAYOUTS = (
-    """{notice}<header>(1-6)<nav>{links}</nav></header><main><article><h1>[2-14]</h1>{text}
-    </article><section id=comments>{comments}</section></main><footer><p>(5-60)</p></footer>""",
-    """<nav>{links}</nav><div class=ad>(3-30)</div><article><h1>[1-12]</h1>{passage}</article>
-    <footer>(3-30)</footer>""",
-    """<div>{links}</div>{notice}<article><header><h1>[3-12]</h1></header><section>{text}</section>
-    <section>{passage}</section><footer>{links}</footer></article><div>{remarks}</div>
-    {small print}""",
-    """<div id=header><h1>(1-4)</h1>{links}</div><div id=content><h2>[3-12]</h2>{text}</div>
-    <div id=sidebar><p>(15-70)</p>{teasers}</div><div id=footer>(4-30)</div>""",
-    """<div>{links}</div>{notice}<div><h1>[3-12]</h1>{text}</div><div>{teasers}</div>
+    """{notice}<header><h1>(1-6)</h1><nav>{links}</nav></header><main><article><h1>[2-14]</h1>
+    {text}</article><section id=comments>{comments}</section></main><footer>{aside}</footer>""",
+    """<nav>{links}</nav>{furniture}<article><h1>[1-12]</h1>{passage}</article>
+    <footer>{aside}</footer>""",
+    """<div>{links}</div>{notice}<article><header><h1>[3-12]</h1><p>[5-25]</p></header>{furniture}
+    <div>{text}</div><div>{passage}</div><footer>{aside}</footer></article><div>{comments}</div>
     {small print}""",
-    """<div>(1-5)</div><div>{links}</div><div><h1>[3-12]</h1><div>{text}</div><div>{remarks}</div>
-    </div><div><h3>(1-3)</h3><p>(8-28)</p></div>{small print}""",
+    """<div id=header>{links}<h1>(1-4)</h1></div><div id=content><h2>[3-12]</h2>{text}</div>
+    <div id=sidebar>{aside}{teasers}</div><div id=footer>{aside}</div>""",
+    """<div>{links}</div>{notice}<div><h1>[3-12]</h1>{text}</div><div>{comments}</div>
+    <div>{teasers}</div>{small print}""",
+    """<div>(1-5)</div><div>{links}</div>{notice}<div><h1>[3-12]</h1>{furniture}<div>{text}</div>
+    <div>{comments}</div></div><div><h3>(1-3)</h3><p>(8-60)</p></div>{small print}""",
     """<table><tr><td>{links}<td><b>[3-10]</b><br><br>[30-120]<br><br>[5-60]<br><br>[20-90]
     <td>{teasers}<tr><td>(4-20)</table>""",
-    """<div class=menu>{links}</div><div class=post><div>[3-10]</div><div>[30-120]</div>
-    <div>[4-40]</div><div>[20-90]</div></div><form><label>(1-4)</label><p>(8-30)</p></form>
-    {small print}""",
-    """<div>{links}</div><div><div>[35-120]</div><div>[35-100]</div><div>[35-90]</div></div>
-    <div>{teasers}</div>{small print}""",
-    """{links}<h1>[2-10]</h1>{text}<hr>{links}""",
-    """<main><h1>[2-12]</h1>{text}<div class=share>{links}</div><div>{teasers}</div></main>
-    <aside><p>(20-90)</p></aside><div class=replies>{comments}</div>{notice}""",
+    """<div class=menu>{links}</div>{notice}<div class=post><div>[3-10]</div><div>[30-120]</div>
+    {furniture}<div>[4-40]</div><div>[20-90]</div></div>{furniture}{small print}""",
+    """<div>{links}</div><div><h1>[2-9]</h1><div class=part>[35-120]</div><div>(2-20)</div>
+    <div class=part>{passage}</div><div class=part>[5-90]</div></div>{small print}""",
+    """{links}{furniture}<h1>[2-10]</h1>{text}<hr>{links}<p>(4-25)</p>""",
+    """<p>(1-4)</p>{links}<h1>[2-10]</h1>{text}{teasers}{teasers}<p>(4-20)</p>""",
+    """<div>(1-4)</div><div>{links}</div><div>[35-120]</div><div>[20-100]</div><div>[3-25]</div>
+    <div>[35-90]</div><div>[20-90]</div><div>{teasers}</div>{small print}""",
+    """<div>{links}</div>{notice}<h1>[3-12]</h1><div><p>[30-120]<p>[20-90]</div><div>{links}</div>
+    <div><p>[30-120]<p>[20-90]<p>[20-90]</div><div>{teasers}</div>{small print}""",
+    """<div class=main>{links}<h1>[2-12]</h1><div>{text}</div><div>{teasers}</div>{links}</div>""",
+    """<main><h1>[2-12]</h1>{text}<div class=share>{links}</div></main><div>{teasers}</div>
+    {furniture}<div class=replies>{comments}</div>{notice}""",
+    """<nav>{links}</nav><div><h1>[2-12]</h1><div class=content>{text}</div></div>{small print}""",
     """{passage}""",
     """<div>[1-60]</div>""",
-    """<nav>{links}</nav><div>{teasers}</div><footer>(4-30)</footer>""",
+    """<nav>{links}</nav><aside>{teasers}</aside><footer>(4-30)</footer>""",
 )
 
 
-def labelled_pages(spark: SparkSession, per_layout: int = 20, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, per_layout: int = 40, seed: int = 0) -> DataFrame:
     """`(html, main_text)`, with lengths and parts drawn anew for each page."""
     pages = list(draw_pages(per_layout, seed))
     return spark.createDataFrame(pa.table(list(zip(*pages)), ["html", "main_text"]))
