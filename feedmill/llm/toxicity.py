@@ -39,7 +39,10 @@ class Training:
     min_support: int = 4
     min_precision: float = 0.6
     # The least G-statistic, which keeps out features that are enriched by chance.
-    min_evidence: float = 15.0
+    min_evidence: float = 10.0
+    # Under too low a prior, unconfirmed toxic texts are learnt as harmless; too high a one does
+    # little harm. So it is raised by this share, or by two standard errors if that is more.
+    prior_margin: float = 0.1
     penalty: float = 1e-5
 
 
@@ -74,7 +77,8 @@ def train_toxicity(
         if not len(features):
             return ToxicityModel(features, np.log([(prior + 1e-9) / (1 - prior + 1e-9)]))
         examples = [_examples(*table, features, training.max_examples) for table in counted]
-    weights = fit_non_negative(*examples, 2 * len(features), prior, training.penalty)
+    generous = min(prior * (1 + max(training.prior_margin, 2 / examples[0].count ** 0.5)), 1)
+    weights = fit_non_negative(*examples, 2 * len(features), generous, training.penalty)
     return ToxicityModel(features, weights)
 
 
@@ -86,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     table gives an empty one.
     """
     scored = with_computed(docs, TEXT, lambda texts: {"score": model.scores(texts)}, "score DOUBLE")
-    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+    return scored.drop("predicted").select("*", *columns(predicted="int(score >= 0.5)"))
 
 
 def _telling_features(
