@@ -66,8 +66,8 @@ def write_token_files(
                 yield _write_file(folder, map(itemgetter(1), run), table, id_type)
 
         blocks = stage(tokens.mapInArrow(write, _BLOCKS))
-        counted = number_rows(blocks, [], ["position"], into="start", weight="n_tokens")
-        checkpoints = counted.selectExpr("file", "offset", "bytes", "n_tokens", "start - 1 AS start")
+        counted = number_rows(blocks, [], ["position"], weight="n_tokens")
+        checkpoints = counted.selectExpr("file", "offset", "bytes", "n_tokens", "pos - 1 AS start")
         checkpoints.write.parquet(f"{folder}/checkpoints")
 
 
