@@ -46,7 +46,7 @@ def number_rows(
     so_far = f"PARTITION BY _block ORDER BY {name(order[-1])} ROWS UNBOUNDED PRECEDING"
     local = blocked.select("*", *columns(_local=f"sum({weight}) OVER ({so_far}) - ({weight})"))
     # Most groups have a single block, which needs no offset.
-    offsets = _block_offsets(blocked, weight).where("_skipped > 0")
+    offsets = _block_offsets(blocked, order, weight).where("_skipped > 0")
     position = columns(**{into: "coalesce(_skipped, 0) + _local + 1"})
     return local.join(offsets, "_block", "left").select(*rows.columns, *position)
 
@@ -130,8 +130,18 @@ def _with_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.select("*", *columns(_block=struct({"keys": packed(keys), "at": block_of(order)})))
 
 
-def _block_offsets(blocked: DataFrame, weight: Sql) -> DataFrame:
-    """For each block, the weight of its group's earlier blocks."""
+def _block_offsets(blocked: DataFrame, order: Sequence[str], weight: Sql) -> DataFrame:
+    """For each block, the weight of its group's earlier blocks.
+
+    Row numbers that lie far apart make a block of every row, so blocks are summed up by zones
+    first. Neither a zone nor the list of zones has more than 2 ** 24 entries.
+    """
+    *leading, start = (f"_block.at.{name(column)}" for column in order)
+    zone = struct({f"part{at}": part for at, part in enumerate([*leading, f"{start} DIV {2**40}"])})
     sizes = blocked.groupBy("_block").agg(*columns(_size=f"sum({weight})"))
-    so_far = "sum(_size) OVER (PARTITION BY _block.keys ORDER BY _block.at)"
-    return sizes.select("_block", *columns(_skipped=f"{so_far} - _size"))
+    zoned = sizes.select("*", *columns(_zone=struct({"keys": "_block.keys", "at": zone})))
+    earlier = "sum(_total) OVER (PARTITION BY _zone.keys ORDER BY _zone.at) - _total"
+    totals = zoned.groupBy("_zone").agg(*columns(_total="sum(_size)"))
+    joined = zoned.join(totals.select("_zone", *columns(_earlier=earlier)), "_zone")
+    within = "sum(_size) OVER (PARTITION BY _zone ORDER BY _block.at) - _size"
+    return joined.select("_block", *columns(_skipped=f"_earlier + {within}"))

@@ -43,8 +43,9 @@ def by_key(rows):
 ROWS = "key STRING, feed INT, id BIGINT"
 
 
-def test_weighted_positions_continue_across_blocks(spark, tiny_blocks):
-    rows = shuffled_rows(200)
+@pytest.mark.parametrize("spacing", [1, 2**37])
+def test_weighted_positions_continue_across_blocks(spark, tiny_blocks, spacing):
+    rows = [(key, feed, number * spacing) for key, feed, number in shuffled_rows(200)]
     source = frame(spark, ROWS, rows)
     numbered = ordering.number_rows(source, ["key"], ["feed", "id"], weight="feed")
     expected = [
