@@ -20,6 +20,7 @@ from feedmill.plans import (
     loads,
     maintenance,
     onboarding,
+    partners,
     scans,
     shaping,
 )
@@ -28,7 +29,7 @@ from feedmill.streaming import dealer_sets, files, messages, rows
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(loads, launches, onboarding, imports, files, dealer_sets, messages, rows),
+    *(loads, launches, onboarding, partners, imports, files, dealer_sets, messages, rows),
     *(catalogue, audits, scans),
     *(cleaning, shaping, checking, combining, joining, linking, documents, browsing, maintenance),
 )

@@ -2,36 +2,31 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from feedmill.functions import paths
-from feedmill.functions.sql import Sql, columns, is_in, literal, packed
-from feedmill.operators import ledger, succession
-from feedmill.operators.assembly import FROM_DELIVERY, assemble
+from feedmill.functions.sql import Sql, columns, is_in, packed
+from feedmill.operators import ledger
+from feedmill.operators.assembly import assemble
 from feedmill.operators.deliveries import single_deliveries
-from feedmill.operators.lookup import lookup, sieved, union_all
+from feedmill.operators.lookup import sieved
 from feedmill.operators.matching import match_files
 from feedmill.operators.records import IS_ACCEPTED, checked_rows, reject_log, sheet_counts
-from feedmill.operators.rules import ID_PREFIX, MarketRules, Tables, stacked
+from feedmill.operators.rules import ID_PREFIX, MarketRules
 from feedmill.operators.scopes import LIFECYCLES, STAMPS, Compared, market_keys, model_scopes
-from feedmill.sinks.folders import Stage, concurrently, scratch
+from feedmill.sinks.folders import Stage, scratch
+from feedmill.sinks.replacement import loads_of_documents, loads_of_sheets, replace_scopes
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Change, whole
 from feedmill.sources.payloads import in_folders_of, with_payloads
 from feedmill.sources.tables import empty_table
 from feedmill.spec import Layout, placed_sheets
 
-# What a file takes from its market; what each staged row keeps; and what tells loads apart.
+# What a file takes from its market, and what each staged row keeps.
 _FROM_MARKET = (*STAMPS, "id_prefix", "scope_keys", "model_scopes")
 _OF_FILE = ("file_id", "landed_at", "is_new", "market_id", "channel", *STAMPS, "id_prefix")
 _OF_ROW = ("sheet_id", "sheet_no", "model", "row_no", "is_record", "failure", "values")
-_LOAD = ("collection_name", *FROM_DELIVERY, "scope_keys")
-
-_SCOPE_OF_MODEL = """coalesce(
-    get(filter(model_scopes, scope -> scope.model = collection_name), 0).keys, scope_keys)"""
 
 
 @dataclass(frozen=True)
@@ -147,7 +142,8 @@ class Loader:
         return matched.where(self._is_own_market)
 
     def _settled(self, facts: DataFrame, stage: Stage) -> DataFrame:
-        return stage(ledger.settle(stage(facts) if self._has_sets else facts, self.layouts, stage))
+        in_a_set = ledger.is_of_set(self.layouts)
+        return stage(ledger.settle(stage(facts) if in_a_set else facts, in_a_set, stage))
 
     def _changes(self, rows: DataFrame, settled: DataFrame, stage: Stage) -> dict[str, Change]:
         processed = settled.where("outcome = 'processed'")
@@ -156,70 +152,20 @@ class Loader:
         has_rules = self.rules or any(own.before_merge or own.after_merge for own in self.layouts)
         if has_rules or (self.counts_deleted and any(own.merge_keys for own in self.layouts)):
             documents = {name: stage(built) for name, built in documents.items()}
-            loads = _loads_of_documents(documents, processed)
+            loads = loads_of_documents(documents, processed)
         else:
             loads = loads_of_sheets(list(documents), processed)
 
         report = settled.where("is_new AND fault IS NULL").selectExpr(
             "file_id", "market_id", "channel", "date(landed_at) AS import_date", "inline(sheets)"
         )
+        replaced = replace_scopes(
+            self.store, documents, loads, stage, self.compared, self.counts_deleted
+        )
         return {
-            **self._replace_scopes(documents, loads, stage),
+            **replaced,
             "rejects": Change(reject_log(rows.where("is_new"))),
             **({} if orphans is None else {"orphans": Change(orphans)}),
             "report": Change(report),
             "ledger": ledger.entries(settled, some_may_wait=self._has_sets),
         }
-
-    def _replace_scopes(
-        self, documents: Tables, loads: DataFrame, stage: Stage
-    ) -> dict[str, Change]:
-        """Documents that a later load displaces are taken out, or not written to begin with."""
-        stored = self.store.documents().where(is_in("collection_name", documents))
-        latest = succession.latest_per_scope(loads, self.store.warehouse.find("latest_loads"))
-        lots = stored.select(*succession.LOT).unionByName(loads.select(*succession.LOT))
-        count_deleted = partial(succession.with_deleted_counts, loads, stored, stage)
-        steps = [
-            partial(stage, succession.displaced_lots(lots, latest)),
-            count_deleted if self.counts_deleted else lambda: loads,
-            partial(self.store.prepared_for, documents, stage),
-        ]
-        displaced, history, store = concurrently(self.store.warehouse.spark, steps)
-        changes = {"loads": Change(history), "latest_loads": whole(latest)}
-        for name, built in documents.items():
-            if self.compared.get(name):
-                gone = stage(self._displaced_by_fields(name, built, latest))
-            else:
-                gone = displaced.where(f"collection_name = {literal(name)}")
-            removed = gone.drop("collection_name", "delivered_at")
-            lasting = lookup(built, removed, removed.columns, "left_anti")
-            changes |= store.change(name, lasting, removed)
-        return changes
-
-    def _displaced_by_fields(self, name: str, built: DataFrame, latest: DataFrame) -> DataFrame:
-        """Lifecycles that look into documents divide the lots by the fields that they compare."""
-        documents = union_all([self.store.collection(name, like=built), built])
-        lot = dict.fromkeys(chain(succession.LOT, *self.compared[name]))
-        lots = documents.select("*", *columns(collection_name=literal(name))).select(*lot)
-        return succession.displaced_lots(lots, latest, self.compared[name])
-
-
-def loads_of_sheets(collections: Sequence[str], processed: DataFrame) -> DataFrame:
-    """One load per delivery and collection with an accepted record, from the counts alone."""
-    sheets = processed.selectExpr("*", "inline(sheets)")
-    filled = sheets.where(f"passed > 0 AND {is_in('model', collections)}")
-    loads = _scoped(filled.withColumnRenamed("model", "collection_name")).groupBy(*_LOAD)
-    return loads.agg(*columns(records="sum(passed)"))
-
-
-def _loads_of_documents(documents: Tables, processed: DataFrame) -> DataFrame:
-    """As `loads_of_sheets`, from the documents that are left after merges and rules."""
-    made = {name: built.select("delivery_id") for name, built in documents.items()}
-    counts = stacked(made, "collection_name").groupBy("collection_name", "delivery_id")
-    deliveries = processed.dropDuplicates(["delivery_id"])
-    loads = counts.agg(*columns(records="count(*)")).join(deliveries, "delivery_id")
-    return _scoped(loads).select(*_LOAD, "records")
-
-
-def _scoped(loads: DataFrame) -> DataFrame:
-    return loads.selectExpr("* EXCEPT (scope_keys)", f"{_SCOPE_OF_MODEL} AS scope_keys")

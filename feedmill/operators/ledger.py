@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedmill.functions.dates import formatted
-from feedmill.functions.sql import case, columns, is_in, literal, packed
+from feedmill.functions.sql import Sql, case, columns, is_in, literal, packed
 from feedmill.operators.deliveries import (
     DELIVERY_ORDER,
     SET_LISTING,
@@ -58,16 +58,21 @@ def pending(listing: DataFrame, files: DataFrame, ledger: DataFrame | None) -> D
     return with_payloads(open_files, files)
 
 
-def settle(files: DataFrame, layouts: Sequence[Layout], stage: Stage) -> DataFrame:
+def is_of_set(layouts: Sequence[Layout]) -> Sql | None:
+    """Whether a file belongs to a set; None if none of `layouts` has sets."""
+    names = [layout.name for layout in layouts if layout.is_set]
+    return is_in("primary_model", names) if names else None
+
+
+def settle(files: DataFrame, in_a_set: Sql | None, stage: Stage) -> DataFrame:
     """Add each file's delivery, `outcome`, `reason` and `archive_key`, given its own `fault`.
 
     A set succeeds or fails together.
     """
     reason = "IF(market_id IS NULL, 'no market takes this file', fault)"
-    set_models = [layout.name for layout in layouts if layout.is_set]
-    in_sets, alone = split(files, is_in("primary_model", set_models))
+    in_sets, alone = split(files, in_a_set or "false")
     explained = single_deliveries(alone).select("*", *columns(reason=reason))
-    if set_models:
+    if in_a_set:
         # A file outside any delivery is a window of its own, so that these do not pile up.
         spoiled = "count(fault) OVER (PARTITION BY coalesce(delivery_id, file_id)) > 0"
         shared = f"coalesce(fault, IF({spoiled}, 'another file of its set is bad', NULL))"

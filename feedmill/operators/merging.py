@@ -24,6 +24,9 @@ class Policy(StrEnum):
     FIRST_RECORD = "first_record"
 
 
+CONFIGURABLE_POLICIES = (Policy.FIRST, Policy.LAST, Policy.LAST_EVEN_NULL)
+
+
 def merge_records(
     records: DataFrame, keys: Sequence[str], order: Sequence[str], policies: Mapping[str, Policy]
 ) -> DataFrame:

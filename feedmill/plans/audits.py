@@ -17,6 +17,7 @@ from feedmill.sources.tables import read_table
 from feedmill.spec import Field, Format, PlacedSheet, Type, leaves, placed_sheets
 
 _FEED_SHEET = ("market_id", "channel", "feed_no", "model")
+_IN_A_SET = ledger.is_of_set(ALL_LAYOUTS)
 
 
 def feed_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def feed_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         sheets = read_sheets(pending, ALL_LAYOUTS)
         with scratch(spark) as stage:
             opened = stage(sheets.select(*ledger.FILE_COLUMNS).distinct())
-            settled = stage(ledger.settle(opened, ALL_LAYOUTS, stage))
+            settled = stage(ledger.settle(opened, _IN_A_SET, stage))
             logs = Change(ledger.delivery_logs(settled))
             warehouse.commit({"feed_ledger": ledger.entries(settled), "delivery_logs": logs})
     entries = warehouse.read("feed_ledger")
@@ -94,7 +95,7 @@ def delivery_volume_check(spark: SparkSession, data_dir: str, least_percent: int
     files = per_file.agg(*columns(sheets=records.sheet_counts(placed_sheets(ALL_LAYOUTS))))
     shown = columns(passed="value", previous_passed="previous.value")
     with scratch(spark) as stage:
-        usable = ledger.settle(stage(files), ALL_LAYOUTS, stage).where("fault IS NULL")
+        usable = ledger.settle(stage(files), _IN_A_SET, stage).where("fault IS NULL")
         sheets = usable.selectExpr(*_FEED_SHEET[:-1], *LANDING_ORDER, "outcome", "inline(sheets)")
         counts = stage(sheets.withColumnRenamed("passed", "value"))
         compared = _with_previous(counts, "outcome = 'processed' AND value > 0", stage)

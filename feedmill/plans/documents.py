@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill import layouts
 from feedmill.functions import cells
 from feedmill.functions.sql import columns, literal, packed
-from feedmill.layouts import FEED_ORDER, PERSON_DETAILS, PERSON_KEY
+from feedmill.layouts import FEED_ORDER, PERSON_KEY
 from feedmill.operators import nesting
 from feedmill.operators.lookup import lookup, union_all
 from feedmill.operators.merging import Policy, merge_records

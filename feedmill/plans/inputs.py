@@ -1,5 +1,7 @@
 """The inputs that several jobs start from."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedmill import layouts
@@ -85,3 +87,10 @@ def opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_stamps() -> list[Column | str]:
     """A document's stamps for a flat listing, its brands joined by commas."""
     return [*columns(brands=joined("brands", ",")), "owner_name", "country", "lang"]
+
+
+def document_listing(store: DocumentStore, collections: Iterable[str]) -> DataFrame:
+    """The documents of several collections in one flat listing, their fields as JSON."""
+    documents = store.documents().where(is_in("collection_name", collections))
+    identity = ("collection_name", "channel", "stored_id", "file_id", "row_no", "doc_id")
+    return documents.select(*identity, *flat_stamps(), "doc_json")

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import cells, dates
-from feedmill.functions.sql import Sql, columns, is_in, literal
+from feedmill.functions.sql import Sql, columns, literal
 from feedmill.layouts import ALL_LAYOUTS
 from feedmill.loader import Loader
 from feedmill.operators.lookup import lookup, union_all
@@ -18,7 +18,7 @@ from feedmill.operators.market_checks import with_faults
 from feedmill.operators.parser_checks import configuration_faults
 from feedmill.operators.rules import MarketRules
 from feedmill.operators.scopes import LIFECYCLES
-from feedmill.plans.inputs import document_store, flat_stamps
+from feedmill.plans.inputs import document_listing, document_store
 from feedmill.settings.markets import ConfiguredMarket, read_settings
 from feedmill.settings.values import EXAMPLE_SETTINGS, SettingsError
 from feedmill.sinks.folders import new_folder
@@ -64,9 +64,7 @@ def load_configured_feed(
     loader = configured_loader(store, config_dir, read_table(spark, data_dir, "markets"), rules)
     loader.load(read_table(spark, data_dir, "feed_files"))
     names = [name for layout in loader.layouts for name in layout.collections]
-    documents = store.documents().where(is_in("collection_name", names))
-    identity = ("collection_name", "channel", "stored_id", "file_id", "row_no", "doc_id")
-    return documents.select(*identity, *flat_stamps(), "doc_json")
+    return document_listing(store, names)
 
 
 def configured_loader(

@@ -10,7 +10,7 @@ from itertools import chain
 from pathlib import Path
 
 from feedmill.models import MODELS
-from feedmill.operators.merging import Policy
+from feedmill.operators.merging import CONFIGURABLE_POLICIES
 from feedmill.operators.rules import SqlRule
 from feedmill.settings.parsers import read_feed
 from feedmill.settings.values import (
@@ -29,7 +29,7 @@ from feedmill.spec import Field, Layout, Sheet, Type
 _MARKET_KEYS = """id name feedPathPrefix brands owner country language multilanguage prefix
     lifecycles requiredFeeds mergeKeys mergePolicy derived beforeMerge afterMerge"""
 
-_POLICIES = {policy.value: policy for policy in (Policy.FIRST, Policy.LAST, Policy.LAST_EVEN_NULL)}
+_POLICIES = {policy.value: policy for policy in CONFIGURABLE_POLICIES}
 
 # The names by which a lifecycle query may compare stamps.
 _STAMPS = {"owner": "owner_name", "country": "country", "language": "lang"}

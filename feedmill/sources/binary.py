@@ -83,10 +83,10 @@ def unpacked(files: DataFrame, request: Sql) -> DataFrame:
 
     * `{"tabs": [0, 2]}`, or null for all tabs, reads an XLSX workbook. Rows end at their last
       value, row 1 is there even if absent, and later rows without a value are left out.
-    * `{"paths": [[record path, [[cell path, joiner], ...]], ...]}` reads XML: an empty header row,
-      then one row per element. A record path names the elements from the root, dotted. A cell path
-      starts at the record, or with `^name` at that ancestor, and may end in `@attribute`, or in
-      `#` for the element's position in the file.
+    * `{"paths": [{"path": record path, "cells": [[cell path, joiner], ...]}, ...]}` reads XML: an
+      empty header row, then one row per element. A record path names the elements from the root,
+      dotted. A cell path starts at the record, or with `^name` at that ancestor, and may end in
+      `@attribute`, or in `#` for the element's position in the file.
     """
     chunk = StructField("chunk", from_arrow_type(_CHUNK))
     requested = files.select("*", *columns(chunk=request))
@@ -224,13 +224,10 @@ def _attribute(element: Element, local_name: str) -> str:
     return element.get(local_name) or next(named, "")
 
 
-def _read_xml(payload: bytes, paths: list) -> list[Grid]:
-    sheets = [(path.split("."), cells, [[]], Counter()) for path, cells in paths]
-    needs_root = any(
-        len(steps) == 1 or any(re.match(rf"\^{steps[0]}\.[^@#]", path) for path, _ in cells)
-        for steps, cells, *_ in sheets
-    )
-    for document in _xml_portions(payload, len(payload) + 1 if needs_root else _XML_PORTION):
+def _read_xml(payload: bytes, paths: list[dict]) -> list[Grid]:
+    sheets = [(wish["path"].split("."), wish["cells"], [[]], Counter()) for wish in paths]
+    levels = min(_divisible_levels(steps, cells) for steps, cells, _, _ in sheets)
+    for document in _xml_portions(payload, levels):
         for element in document.iter():
             element.tag = element.tag.rpartition("}")[2]
         for steps, cells, grid, seen in sheets:
@@ -238,24 +235,36 @@ def _read_xml(payload: bytes, paths: list) -> list[Grid]:
     return [grid for _, _, grid, _ in sheets]
 
 
-def _xml_portions(payload: bytes, size: int) -> Iterator[Element]:
-    """Documents whose root has the next finished children, so that no file is held as a tree."""
+def _divisible_levels(steps: list[str], cells: list[list[str]]) -> int:
+    """How many ancestors, from the root, a record needs no more of than their attributes."""
+    read = (re.match(r"\^([^.]+)\.[^@]", path) for path, _ in cells)
+    return min([len(steps) - 1, *(steps.index(found[1]) for found in read if found)])
+
+
+def _xml_portions(payload: bytes, levels: int) -> Iterator[Element]:
+    """Documents with the records that are finished so far, so that no file is held as a tree."""
     # The XML parser knows no multi-byte encodings besides Unicode's, so they are decoded first.
     declared = _DECLARED_ENCODING.match(payload)
     text = payload.decode(declared[1].decode()) if declared else payload
     builder = ElementTree.TreeBuilder()
     growing, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-    for start in range(0, len(text), size):
-        for root in growing:
-            portion = Element("document")
-            ElementTree.SubElement(portion, root.tag, root.attrib).extend(root[:-1])
-            del root[:-1]
-            yield portion
-        parser.feed(text[start : start + size])
+    for start in range(0, len(text), _XML_PORTION):
+        if start:
+            yield _take_finished(growing, levels)
+        parser.feed(text[start : start + _XML_PORTION])
     parser.close()
     yield growing
 
 
+def _take_finished(element: Element, levels: int) -> Element:
+    """Move all children but the last, which may still grow, to a copy; likewise `levels` down."""
+    copy = Element(element.tag, element.attrib)
+    copy.extend(element[:-1])
+    del element[:-1]
+    copy.extend([_take_finished(last, levels - 1) for last in element if levels])
+    return copy
+
+
 def _xml_records(
     document: Element, steps: list[str], cells: list[list[str]], seen: Counter
 ) -> Grid:

@@ -6,7 +6,7 @@ unless all text is UTF-8, `encodings`. All other columns are passed on.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ def read_sheets(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     * `shape`: `unreadable`, `absent`, `empty`, `narrow` or `ok`;
     * `fault`: why the whole file must be set aside, or null.
     """
-    return _read_parts(files, placed_sheets(layouts)).where("first_row = 0").drop("grid")
+    return _read_parts(*_with_feed(files, layouts)).where("first_row = 0").drop("grid")
 
 
 def read_rows(files: DataFrame, layouts: Sequence[Layout], **per_sheet: Sql) -> DataFrame:
@@ -51,9 +51,17 @@ def read_rows(files: DataFrame, layouts: Sequence[Layout], **per_sheet: Sql) ->
     * `is_record`: true for data rows, unless the file is faulty or the sheet narrow;
     * the `per_sheet` columns, which are worked out from the header once and not for every row.
     """
-    placed = placed_sheets(layouts)
-    parts = _read_parts(files, placed).select("*", *columns(**per_sheet))
-    rows = spread_rows(parts).selectExpr("* EXCEPT (row)", f"{_cut('row', placed)} AS cells")
+    return read_feed_rows(*_with_feed(files, layouts), **per_sheet)
+
+
+def read_feed_rows(files: DataFrame, formats: Collection[Format], **per_sheet: Sql) -> DataFrame:
+    """As `read_rows`, for files that say themselves how they are read.
+
+    Their `feed` has a `format` among `formats`, the `request` for `binary.unpacked`, and `sheets`.
+    These have at least `slot`, `sheet_no` and `required_width`, and their fields become columns.
+    """
+    parts = _read_parts(files, formats).select("*", *columns(**per_sheet))
+    rows = spread_rows(parts).selectExpr("* EXCEPT (row)", f"{_cut('row', formats)} AS cells")
     values = case(
         [
             (_is_format(Format.XML), _normalised(cells.XML_MISSING_WORDS)),
@@ -98,13 +106,19 @@ def xml_cells(placed: PlacedSheet) -> list[tuple[str, str]]:
     return list(dict.fromkeys((field.origin, field.joiner) for field in read))
 
 
-def _read_parts(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
+def _with_feed(files: DataFrame, layouts: Sequence[Layout]) -> tuple[DataFrame, set[Format]]:
+    placed = placed_sheets(layouts)
+    described = _with_feed_readers(files, placed).select("*", *columns(feed=_feed_of_file(placed)))
+    return described, {sheet.format for sheet in placed}
+
+
+def _read_parts(files: DataFrame, formats: Collection[Format]) -> DataFrame:
     """The result of `read_sheets` for each part of a sheet: its `grid` of rows from `first_row`."""
     own = "IF(asked IS NULL, feed.sheets, slice(feed.sheets, asked + 1, 1))"
-    sheets = _open_files(files, placed).selectExpr(
-        "*", f"{_fault(placed)} AS fault", f"inline_outer({own})"
+    sheets = _open_files(files, formats).selectExpr(
+        "*", f"{_fault(formats)} AS fault", f"inline_outer({own})"
     )
-    size, header = "get(sizes, slot)", f"coalesce({_cut('head', placed)}, array())"
+    size, header = "get(sizes, slot)", f"coalesce({_cut('head', formats)}, array())"
     measured = sheets.selectExpr(
         "*",
         f"IF({size} IS NULL, NULL, {header}) AS header",
@@ -124,15 +138,13 @@ def _read_parts(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
     return measured.selectExpr(f"* EXCEPT ({unneeded})", f"{shape} AS shape")
 
 
-def _open_files(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
+def _open_files(files: DataFrame, formats: Collection[Format]) -> DataFrame:
     """Add the fields of a chunk (see `binary.unpacked`), its rows as `grid`. A text file is a
     single chunk, and each of its lines still a single cell."""
-    formats = {sheet.format for sheet in placed}
-    files = _with_feed_readers(files, placed)
+    files = files.select("*", "feed.format")
     if Format.DELIMITED in formats:
         files = text.with_dialect(files)
-    files = files.select("*", *columns(feed=_feed_of_file(placed))).select("*", "feed.format")
-    content, texts = text.decoded_utf8(), sorted(formats.intersection(_TEXT_FORMATS))
+    content, texts = text.decoded_utf8(), [kind for kind in _TEXT_FORMATS if kind in formats]
     if texts and "encodings" in files.columns:
         files, content = files.select("*", text.transcoded(is_in("format", texts))), text.decoded()
     cuts = {Format.DELIMITED: text.records(content), Format.FIXED_WIDTH: text.lines(content)}
@@ -144,7 +156,7 @@ def _open_files(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
         "first_row": "0L",
         "rows": "transform(lines, line -> array(line))",
     }
-    if formats.difference(texts):
+    if len(formats) > len(texts):
         files = binary.unpacked(files, "feed.request")
         fields = {field: f"coalesce(chunk.{field}, {of_text})" for field, of_text in fields.items()}
     with_lines = files.select("*", *columns(lines=evaluated_once(lines)))
@@ -190,7 +202,8 @@ def _request(sheets: Sequence[PlacedSheet]) -> str:
         case Format.WORKBOOK:
             return json.dumps({"tabs": [placed.slot for placed in sheets]})
         case Format.XML:
-            return json.dumps({"paths": [(p.sheet.path, xml_cells(p)) for p in sheets]})
+            paths = [{"path": placed.sheet.path, "cells": xml_cells(placed)} for placed in sheets]
+            return json.dumps({"paths": paths})
         case _:
             return ""
 
@@ -204,8 +217,8 @@ def _is_format(file_format: Format) -> Sql:
     return f"format = {literal(file_format)}"
 
 
-def _cut(row: Sql, placed: Sequence[PlacedSheet]) -> Sql:
-    if all(sheet.format is not Format.DELIMITED for sheet in placed):
+def _cut(row: Sql, formats: Collection[Format]) -> Sql:
+    if Format.DELIMITED not in formats:
         return row
     return f"IF({_is_format(Format.DELIMITED)}, {text.cells(f'get({row}, 0)')}, {row})"
 
@@ -214,17 +227,17 @@ def _normalised(missing_words: Sequence[str]) -> Sql:
     return f"transform(cells, cell -> {cells.text('cell', missing_words)})"
 
 
-def _fault(placed: Sequence[PlacedSheet]) -> Sql:
-    formats = sorted({sheet.format for sheet in placed})
+def _fault(formats: Collection[Format]) -> Sql:
+    damage = case((_is_format(kind), literal(DAMAGE[kind])) for kind in sorted(formats))
     faults = [
         ("feed IS NULL", "'the market has no layout for this file'"),
         ("length(payload) = 0", "'no bytes'"),
-        ("sizes IS NULL", case((_is_format(kind), literal(DAMAGE[kind])) for kind in formats)),
+        ("sizes IS NULL", damage),
     ]
     if Format.WORKBOOK in formats:
         is_workbook, slots = _is_format(Format.WORKBOOK), "feed.sheets.slot"
         faults += [
             (f"{is_workbook} AND size(sizes) <= array_max({slots})", "'a sheet is absent'"),
-            (f"{is_workbook} AND get(sizes, array_min({slots})) < 2", "'no data rows'"),
+            (f"{is_workbook} AND array_min({slots}) = 0 AND get(sizes, 0) < 2", "'no data rows'"),
         ]
     return case(faults)

@@ -28,6 +28,8 @@ def _sheet_schema(table: str, *numbers: str) -> str:
     return ", ".join(["row_id BIGINT, market_id BIGINT", *typed])
 
 
+_FILES = "file_id BIGINT, folder STRING, file_name STRING, landed_at TIMESTAMP_NTZ, payload BINARY"
+
 SCHEMAS = {
     "markets": """market_id BIGINT, brand STRING, country STRING, live_folder STRING,
         dark_folder STRING, primary_model STRING,
@@ -36,11 +38,18 @@ SCHEMAS = {
         multilanguage BOOLEAN, extra_prefix STRING, lifecycle_owner STRING,
         lifecycle_join STRING""",
     "notifications": "notice_id BIGINT, received_at TIMESTAMP_NTZ, event_json STRING",
-    "feed_files": """file_id BIGINT, folder STRING, file_name STRING, landed_at TIMESTAMP_NTZ,
-        payload BINARY""",
+    "feed_files": _FILES,
     "stored_docs": """stored_id STRING, channel STRING, collection_name STRING,
         brands ARRAY<STRING>, owner_name STRING, country STRING, lang STRING, soft_del STRING,
         doc_json STRING""",
+    "onboard_markets": """market_id BIGINT, brand STRING, country STRING, live_folder STRING,
+        dark_folder STRING, primary_model STRING,
+        feeds ARRAY<STRUCT<file_pattern: STRING, is_optional: BOOLEAN>>, encodings ARRAY<STRING>,
+        brands ARRAY<STRING>, owner_name STRING, lang STRING, multilanguage BOOLEAN,
+        extra_prefix STRING,
+        lifecycles ARRAY<STRUCT<model: STRING, query: STRING, predicate: STRING>>,
+        merge_keys ARRAY<STRING>, merge_policy STRING""",
+    "onboard_files": _FILES,
     "parser_configs": """config_id BIGINT, market_id BIGINT, feed_no INT, model STRING,
         config_json STRING""",
     "mapping_rows": """row_id BIGINT, object_key STRING, source_field STRING, target_field STRING,

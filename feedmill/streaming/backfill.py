@@ -4,7 +4,6 @@ import json
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions.sql import Sql, all_of

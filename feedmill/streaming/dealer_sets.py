@@ -5,12 +5,14 @@ opened once and its records are kept. A batch forms the sets of its markets agai
 listing, works out which lots of documents should now be visible, and writes only the difference.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions.sql import columns, is_in
 from feedmill.layouts import DEALER
-from feedmill.loader import Loader, loads_of_sheets
+from feedmill.loader import Loader
 from feedmill.models import document_fields
 from feedmill.operators import ledger
 from feedmill.operators.assembly import assemble
@@ -20,6 +22,7 @@ from feedmill.operators.succession import LOT, displaced_lots
 from feedmill.plans.loads import dealer_listing
 from feedmill.sinks.buckets import with_bucket
 from feedmill.sinks.folders import Stage
+from feedmill.sinks.replacement import loads_of_sheets
 from feedmill.sinks.store import DocumentStore, typed_documents
 from feedmill.sinks.warehouse import Change, Warehouse, whole
 from feedmill.sources.tables import read_table
@@ -59,7 +62,7 @@ class DealerSets:
         if known is not None:
             earlier = lookup(known, lines, _LINE, "left_semi")
             facts = facts.unionByName(earlier.select(*facts.columns))
-        reformed = stage(ledger.settle(facts, [DEALER], stage))
+        reformed = stage(ledger.settle(facts, ledger.is_of_set([DEALER]), stage))
         files = Change(reformed, lines, partition_by=["bucket"])
         before = reformed.limit(0) if known is None else known
         return {
@@ -83,9 +86,10 @@ class DealerSets:
         lots = originals.select(*LOT).unionByName(loads.select(*LOT)).distinct()
         standing = lookup(lots, displaced_lots(lots, loads), LOT, "left_anti")
         visible = stage(standing.drop("collection_name"))
-        at_first = self._store.collection("dealer").select(*visible.columns).distinct()
-        shown = self._warehouse.find("visible_lots", at_first)
-        lasting = lookup(shown.intersect(visible), changed, ["delivery_id"], "left_anti")
+        if (shown := self._warehouse.find("visible_lots")) is None:
+            shown = stage(self._store.collection("dealer").select(*visible.columns).distinct())
+        unchanged = shown.join(changed, "delivery_id", "left_anti").select(*visible.columns)
+        lasting = unchanged.intersect(visible)
         appearing, vanishing = stage(visible.subtract(lasting)), shown.subtract(lasting)
 
         needed = changed.union(appearing.select("delivery_id"))
@@ -110,16 +114,25 @@ class DealerSets:
         return documents["dealer"], with_bucket(self._warehouse, orphans, "market_id")
 
 
+def start_dealer_loads(
+    files: DataFrame,
+    warehouse: Warehouse,
+    markets: DataFrame,
+    stored_docs: DataFrame,
+    interval: str | None = None,
+    name: str = "dealer_loads",
+) -> StreamingQuery:
+    """Keep the dealers in `warehouse` current with a stream of landed files."""
+    sets = DealerSets(warehouse, markets, stored_docs)
+    return start_stream(files, warehouse, name, sets.batch_changes, interval)
+
+
 def stream_dealer_loads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the dealer files in the order they were listed; returns the final dealers."""
     markets, stored = (read_table(spark, data_dir, table) for table in ("markets", "stored_docs"))
-
-    def start(arrivals: DataFrame, warehouse: Warehouse, name: str) -> StreamingQuery:
-        sets = DealerSets(warehouse, markets, stored)
-        return start_stream(arrivals, warehouse, name, sets.batch_changes)
-
+    start = partial(start_dealer_loads, markets=markets, stored_docs=stored)
     target = Warehouse(spark, out_dir)
     warehouse = backfill(data_dir, "feed_files", target, start, "dealer_loads", along="file_id")
     return dealer_listing(DocumentStore(warehouse, stored).collection("dealer"))

@@ -13,7 +13,6 @@ from feedmill.settings.routing import read_routing
 from feedmill.settings.values import EXAMPLE_SETTINGS
 from feedmill.sinks.folders import Stage
 from feedmill.sinks.warehouse import Change, Warehouse, whole
-from feedmill.sources.tables import read_table
 from feedmill.spec import RoutingRule
 from feedmill.streaming.backfill import backfill
 from feedmill.streaming.batches import start_stream

@@ -5,6 +5,8 @@ import random
 from datetime import timedelta
 from xml.sax.saxutils import escape, quoteattr
 
+from tests.by_hand.configs import TARGETS
+from tests.by_hand.files import FEEDS
 from tests.made_up import DEALER_FEEDS, EXTENSIONS, START, market, message, workbook
 
 MISSING = [None, "", " ", "\t\xa0\u3000", "\x85", "NaN", "nan", "NA", "N/A", "NULL", "null", "#N/A"]
@@ -40,7 +42,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "parser_configs": maker.parser_configs(),
     }
     tables["notifications"] += maker.announcements(files)
-    return tables
+    tables["parser_configs"] += maker.layouts_as_configs(markets)
+    return tables | {"onboard_markets": [*map(maker.onboarding, markets)], "onboard_files": files}
 
 
 class _Awkward:
@@ -254,7 +257,7 @@ class _Awkward:
         return [
             {
                 "config_id": config_id,
-                "market_id": self.chance.randrange(40),
+                "market_id": self.chance.randrange(1000, 1040),
                 "feed_no": self.pick([1, 2]),
                 "model": self.pick([*["hours"] * 15, "dealer", "service", "Hours"]),
                 "config_json": self.pick([*[text] * 30, None, text[:-1], text * 2, f"{text},1"]),
@@ -262,6 +265,48 @@ class _Awkward:
             for config_id, text in enumerate(texts)
         ]
 
+    def onboarding(self, owner: dict) -> dict:
+        """A market with the settings that only those of `onboard_markets` have."""
+        model = owner["primary_model"]
+        first, second, *_ = TARGETS.get(model, "ab")
+        queries = [None, "{}", '{"lang": "de"}', json.dumps({second: "Ada", "country": "de"})]
+        query, predicate = self.pick([*queries * 4, '{"lang": 1}']), self.pick(["or", None])
+        return owner | {
+            "lifecycles": [{"model": model, "query": query, "predicate": predicate}],
+            "merge_keys": self.pick([None, [first], [first], [first, second]]),
+            "merge_policy": self.pick([None, "first", "last_even_null"]),
+        }
+
+    def layouts_as_configs(self, markets: list[dict]) -> list[dict]:
+        """Sound configurations for the markets' files, with checks and cleaning of every kind."""
+        kinds = {"workbook": "xlsx", "delimited": "csv", "fixed": "fixed", "xml": "xml"}
+
+        def field(at: int, target: str, kind: str) -> dict:
+            index = {"xml": target, "fixed": 12 * at}.get(kind, at)
+            texts = {key: self.pick([*[None] * 6, "7", "NA"]) for key in ("value", "defaultValue")}
+            checks = [{"mandatory": True}, {"length": "2"}, {"regex": "[^x]+"}]
+            return {
+                "target": target,
+                "source": {"index": index, "length": 12} | texts,
+                "validations": self.pick([*[None] * 9, *checks]),
+                "processing": self.pick([None, {"removePrefix": "1", "removeSuffix": "a"}]),
+            }
+
+        configs = []
+        for owner in markets:
+            marks = {"separator": owner.get("field_sep"), "quoteMark": owner.get("quote_mark")}
+            for feed_no, (kind, models) in enumerate(FEEDS.get(owner["primary_model"], []), 1):
+                for tab, model in enumerate(m if m in TARGETS else "hours" for m in models):
+                    fields = [field(*placed, kind) for placed in enumerate(TARGETS[model])]
+                    index = "catalog.*.book" if kind == "xml" else tab
+                    full = {"index": index, "fields": fields}
+                    brief = full | {"fields": fields[:2], "priority": 0}
+                    sheets = self.pick([[full], [full, brief]])
+                    text = json.dumps({"parserType": kinds[kind], "sheets": sheets} | marks)
+                    place = {"market_id": owner["market_id"], "feed_no": feed_no, "model": model}
+                    configs.append(place | {"config_id": 1000 + len(configs), "config_json": text})
+        return configs
+
     def stored_docs(self) -> list[dict]:
         documents = []
         services, brands = [{"code": "Ada"}, {"code": "x"}, {}, None], [None, *self.BRANDS]

@@ -10,13 +10,14 @@ from feedmill.sources.tables import CELL_COLUMNS
 from feedmill.statements import statement_of
 from tests.by_hand.configs import faults_of
 from tests.by_hand.jobs import ByHand, by_hand, is_in_scope
+from tests.by_hand.partners import onboarded
 from tests.by_hand.reading import value
 from tests.runs import ask_duckdb, assert_same_rows, rows_of
 
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
 WORKED_OUT = [name for name in JOBS if hasattr(ByHand, name)]
 OTHERS = ["profile_columns", "load_configured_feed", "check_market_settings"]
-OTHERS += ["check_parser_configs"]
+OTHERS += ["check_parser_configs", "load_onboarded_markets"]
 
 pytestmark = pytest.mark.parametrize("dataset", ["sample", "awkward"])
 
@@ -87,3 +88,14 @@ def test_every_fault_of_every_configuration_is_listed_and_explained(runs, datase
     found = runs.result(dataset, job)
     assert_same_rows(found.drop_columns("message"), expected)
     assert expected and all(found["message"].to_pylist())
+
+
+@pytest.mark.parametrize("job", ["load_onboarded_markets"])
+def test_layouts_from_tables_load_what_reading_file_by_file_loads(runs, dataset, job):
+    faulty, expected = onboarded(by_hand(runs.datasets[dataset].folder).table)
+    documents = rows_of(runs.result(dataset, job))
+    found = [(*row[:5], row[4] and sorted(json.loads(row[-1]).items())) for row in documents]
+    assert_same_rows(found, expected)
+    assert any(row[4] for row in found)
+    refused = runs.written(dataset, job).read("faulty_markets")
+    assert {row.market_id for row in refused.collect()} == faulty
