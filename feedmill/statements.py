@@ -15,7 +15,7 @@ _VIEWS = re.findall(r"^CREATE VIEW (\w+) AS\s+(.*?);$", _TERMS, re.M | re.S)
 
 def statement_of(job: Callable) -> str | None:
     """The job's statement with the shared terms written out, so that it needs only the tables."""
-    path = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    path = files(job.__module__) / "sql" / f"{job.__name__}.sql"
     if not path.is_file():
         return None
     sql = path.read_text("utf-8")
