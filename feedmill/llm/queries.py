@@ -15,6 +15,7 @@ from feedmill.llm.simhash import near_duplicate_groups
 from feedmill.llm.token_files import read_token_files, write_token_files
 from feedmill.llm.tokens import tokenizer_file
 from feedmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from feedmill.operators.lookup import sieved
 from feedmill.sinks.folders import new_folder
 
 SHINGLE_WORDS = 4
@@ -87,7 +88,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     verdicts = known.groupBy("doc_id").agg(*columns(is_toxic="bool_or(toxic = 1)"))
     (prior,) = verdicts.selectExpr("coalesce(avg(int(is_toxic)), 0D)").first()
     corpus = docs.select("doc_id", "text").where(f"NOT {HELD_OUT}")
-    positives = corpus.join(verdicts.where("is_toxic"), "doc_id", "left_semi")
+    confirmed = verdicts.where("is_toxic").select("doc_id")
+    positives = sieved(corpus, confirmed).join(confirmed, "doc_id", "left_semi")
     return train_toxicity(positives, corpus, prior)
 
 
