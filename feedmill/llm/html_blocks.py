@@ -16,11 +16,10 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "is_title",
-    "is_passage",
+    "is_before_title",
     "is_set_apart",
     "in_article",
-    "in_core",
-    "is_next_to_core",
+    "core_share",
 )
 
 # Elements of HTML: without content; without running text; passages; and all that end a block.
@@ -73,7 +72,7 @@ class _Element:
     is_link: bool = False
     in_furniture: bool = False
     in_article: bool = False
-    in_core: bool = False
+    core_share: float = 0
     # What lies within it: words outside links, and the title of the page.
     prose: float = 0
     holds_title: bool = False
@@ -99,6 +98,10 @@ class _Block:
     def prose(self) -> float:
         return self.words * (1 - self.link_density)
 
+    @property
+    def is_title(self) -> bool:
+        return self.element.block_tag == "h1" and not self.element.in_furniture
+
 
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks in order, and one row of `FEATURES` for each."""
@@ -109,19 +112,18 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     _mark_furniture(reader.elements, blocks)
     _mark_core(reader.elements, [block for block in blocks if not block.element.in_furniture])
     has_article = any(block.element.in_article for block in blocks)
-    edge = (0, 0, False)
-    around = [edge, *((b.words, b.link_density, b.element.in_core) for b in blocks), edge]
+    title = next((at for at, block in enumerate(blocks) if block.is_title), 0)
+    shallow = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
     rows = [
         (
-            *(block.words, block.link_density, *before[:2], *after[:2]),
-            block.element.block_tag == "h1",
-            block.element.block_tag in _PASSAGES,
+            *(*shallow[at + 1], *shallow[at], *shallow[at + 2]),
+            block.is_title,
+            at < title,
             block.element.in_furniture or (has_article and not block.element.in_article),
             block.element.in_article,
-            block.element.in_core,
-            before[2] or after[2],
+            block.element.core_share,
         )
-        for before, block, after in zip(around, blocks, around[2:])
+        for at, block in enumerate(blocks)
     ]
     return [block.text for block in blocks], np.array(rows, float).reshape(-1, len(FEATURES))
 
@@ -229,15 +231,15 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
 
 def _mark_core(elements: list[_Element], blocks: list[_Block]) -> None:
     """The core is the element whose own passages hold the most prose, with the siblings that are
-    styled like it. The article is the nearest element around it that says it is one, if possible
-    with the title."""
+    styled like it. Its `core_share` is 1, and that of other siblings their prose relative to it.
+    The article is the nearest element around it that says it is one, if possible with the title.
+    """
     prose = Counter({elements[0]: 0})
     for block in blocks:
         prose[block.element.container] += block.prose
-    from_title = dropwhile(lambda block: block.element.block_tag != "h1", blocks)
-    if lead := next((block for block in islice(from_title, 1, None) if block.prose >= 10), None):
-        prose[lead.element.container] *= _LEAD_WEIGHT
-    around = [core := max(prose, key=prose.get)]
+    from_title = dropwhile(lambda block: not block.is_title, blocks)
+    lead = next((b.element.container for b in islice(from_title, 1, None) if b.prose >= 10), None)
+    around = [core := max(prose, key=lambda own: prose[own] * (_LEAD_WEIGHT if own is lead else 1))]
     while around[-1].parent:
         around.append(around[-1].parent)
     marked = [element for element in around if element.is_article]
@@ -245,6 +247,10 @@ def _mark_core(elements: list[_Element], blocks: list[_Block]) -> None:
     style = (core.parent, core.tag, core.classes) if core.classes or core.tag == "section" else None
     for element in elements:
         parent = element.parent or element
-        is_core = element is core or (element.parent, element.tag, element.classes) == style
-        element.in_core = parent.in_core or is_core
+        if element is core or (element.parent, element.tag, element.classes) == style:
+            element.core_share = 1
+        elif element.parent is core.parent:
+            element.core_share = prose[element] / max(prose[element] + prose[core], 1)
+        else:
+            element.core_share = parent.core_share
         element.in_article = parent.in_article or element is article

@@ -45,10 +45,26 @@ _PARTS = {
         "{insert}{passage}{insert}<p>[40-150]</p>{passage}{insert}",
         "{passage}<p>[30-120]</p>",
     ],
-    "comment": [f"<div><p>{_LINK} (1-4)</p><p>(3-80)</p></div>", "<div><b>(1-3)</b>{aside}</div>"],
-    "comments": ["<h3>(1-3)</h3>{comment}{comment}", "{comment}"],
-    "notice": ["", "<div class=cookie-notice>{aside}</div>", "<div>(6-30)</div>"],
+    "comment": [
+        f"<div><p>{_LINK} (1-4)</p><p>(3-80)</p></div>",
+        "<div><b>(1-3)</b>{aside}</div>",
+        "<div><p>(10-80)</p></div>",
+    ],
+    "comments": ["<h3>(1-3)</h3>{comment}{comment}", "{comment}", "{comment}{comment}{comment}"],
+    "notice": [
+        "",
+        "<div class=cookie-notice>{aside}</div>",
+        "<div>(6-30)</div>",
+        "<div><p>(15-60)</p></div><div>(5-40)</div>",
+    ],
     "small print": ["<div>(4-30)</div>", "<div><p>(4-30)</p>{links}</div>"],
+    "box": [
+        "<div><h3>(1-3)</h3><p>(8-50)</p></div>",
+        "<div><p>(8-30)</p><p>(8-30)</p></div>",
+        "<div>{teasers}</div>",
+        "<div>" + "<a href=/>(4-10)</a><p>(8-30)</p>" * 2 + "</div>",
+        "<div>{comments}</div>",
+    ],
 }
 _LAYOUTS = (
     """{notice}<header><h1>(1-6)</h1><nav>{links}</nav></header><main><article><h1>[2-14]</h1>
@@ -80,6 +96,11 @@ _LAYOUTS = (
     """<main><h1>[2-12]</h1>{text}<div class=share>{links}</div></main><div>{teasers}</div>
     {furniture}<div class=replies>{comments}</div>{notice}""",
     """<nav>{links}</nav><div><h1>[2-12]</h1><div class=content>{text}</div></div>{small print}""",
+    """<div>{links}</div>{notice}<div><h1>[3-12]</h1>{text}{passage}</div>{box}{box}
+    {small print}""",
+    """<div>{links}</div>{box}<div><h2>[3-12]</h2>{text}{passage}</div>{box}{small print}""",
+    """{notice}<article><h1>[3-12]</h1><div><div>{passage}</div></div><div><div>{text}</div></div>
+    <div><div>{passage}</div></div></article>{box}{small print}""",
     """{passage}""",
     """<div>[1-60]</div>""",
     """<nav>{links}</nav><aside>{teasers}</aside><footer>(4-30)</footer>""",
