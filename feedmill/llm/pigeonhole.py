@@ -28,6 +28,8 @@ _PROBE_COST = 200
 _HISTOGRAM_BITS = 11
 # How many rows or pairs a task expands at once.
 _PORTION = 2**20
+# A fingerprint may become hundreds of probes, so tasks are sized by these and not by their input.
+_TASK_PROBES = 2**23
 
 TILE_ROWS = 1024
 
@@ -84,7 +86,9 @@ def hamming_links(
     """
     allocator = fit_allocator(prints, max_distance, partitions)
     schema = "part INT, key BIGINT, is_probe BOOLEAN, fingerprint BIGINT"
-    entries = prints.select("fingerprint").mapInArrow(allocator.entries, schema)
+    probes = allocator.total * _even_probes(len(allocator.partitions), max_distance)
+    shared_out = prints.select("fingerprint").repartition(1 + probes // _TASK_PROBES, "fingerprint")
+    entries = shared_out.mapInArrow(allocator.entries, schema)
     slices = columns(
         probe_slices=f"ceil(count_if(is_probe) / {tile_rows})",
         index_slices=f"ceil(count_if(NOT is_probe) / {tile_rows})",
@@ -135,10 +139,7 @@ def partition_count(total: int, max_distance: int) -> int:
     """Fewer, wider partitions for more fingerprints: more probes, but far fewer candidates."""
 
     def cost(count: int) -> float:
-        width = 64 // count
-        thresholds = ((max_distance - part) // count for part in range(count))
-        probes = sum(comb(width, flips) for most in thresholds for flips in range(most + 1))
-        return probes * (_PROBE_COST + total / 2**width)
+        return _even_probes(count, max_distance) * (_PROBE_COST + total / 2 ** (64 // count))
 
     return min(range(2, max(max_distance, 2) + 1), key=cost)
 
@@ -181,6 +182,12 @@ def cheapest_thresholds(costs: np.ndarray) -> np.ndarray:
     return units - 1
 
 
+def _even_probes(partitions: int, max_distance: int) -> int:
+    """How many probes a fingerprint makes if its thresholds are as equal as they can be."""
+    thresholds = ((max_distance - part) // partitions for part in range(partitions))
+    return sum(comb(64 // partitions, flips) for most in thresholds for flips in range(most + 1))
+
+
 def _by_distance(histogram: np.ndarray, max_distance: int) -> np.ndarray:
     """The mass at exactly [distance] from each [value], taking in one more bit at a time."""
     table = np.zeros((max_distance + 1, len(histogram)))
