@@ -8,13 +8,13 @@ words therefore share a chosen hash, and its positions say where the passage lie
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.sql import Sql, let, literal, name, struct
+from feedmill.functions.sql import Sql, case, let, literal, name, struct
 
 # Words are runs of letters and digits; a kana or an ideograph ends its word.
 _BETWEEN_WORDS = r"[^a-z\p{L}\p{M}\p{N}]+|(?<=[぀-ヿ㐀-鿿])"
 
 # SQL can only extend an array by copying it, so the hash rolls along strips of this many grams.
-_STRIP = 32
+_STRIP = 16
 
 
 def with_fingerprint(
@@ -65,17 +65,22 @@ def _rolling_hashes(words: Sql, gram: int) -> Sql:
     leaving, entering = _rotated(f"{words}[_at - 1]", gram), f"{words}[_at + {gram - 1}]"
     rolled = f"{_rotated('element_at(_strip, -1)', 1)} ^ {leaving} ^ {entering}"
     rest = f"slice(sequence(_start, least(_start + {_STRIP - 1}, {last})), 2, {_STRIP})"
-    strip = f"aggregate({rest}, array({first}), (_strip, _at) -> concat(_strip, array({rolled})))"
+    strip = f"aggregate({rest}, array({first}), (_strip, _at) -> array_append(_strip, {rolled}))"
     return f"flatten(transform(sequence(0, {last}, {_STRIP}), _start -> {strip}))"
 
 
 def _window_minima(hashes: Sql, window: int) -> Sql:
-    from_right = "int(array_position(reverse(_window), array_min(_window)))"
-    content = f"slice({hashes}, _start + 1, {window})"
-    rightmost = let("_window", content, f"_start + size(_window) - {from_right}")
-    starts = f"sequence(0, greatest(size({hashes}) - {window}, 0))"
-    positions = f"array_distinct(transform({starts}, _start -> {rightmost}))"
-    return f"transform({positions}, _at -> {struct({'position': '_at', 'hash': f'{hashes}[_at]'})})"
+    """A hash is the rightmost minimum of some window exactly if a window fits into the run of no
+    smaller hashes on its left and greater ones on its right. Most runs end after a step or two."""
+
+    def run(side: str, test: str) -> Sql:
+        tests = (f"get({hashes}, _at {side} {step}) {test} _hash" for step in range(1, window))
+        ends = ((f"({holds}) IS NOT TRUE", literal(length)) for length, holds in enumerate(tests))
+        return case(ends, otherwise=literal(window - 1))
+
+    is_chosen = f"{run('-', '>=')} + 1 + {run('+', '>')} >= least({window}, size({hashes}))"
+    entry = f"IF({is_chosen}, {struct({'position': '_at', 'hash': '_hash'})}, NULL)"
+    return f"array_compact(transform({hashes}, (_hash, _at) -> {entry}))"
 
 
 def _rotated(value: Sql, bits: int) -> Sql:
