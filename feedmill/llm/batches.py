@@ -29,6 +29,7 @@ def with_computed(
         for texts in batches:
             for portion in text_portions(texts):
                 yield pa.record_batch(compute(texts[portion]), schema=schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     others = map(name, other_columns(rows, *result.names))
     return rows.select(*others, F.inline(F.array(computed(F.expr(text)))))

@@ -14,24 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.sinks.folders import FileSystem, Stage, new_folder, shared_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _READ_BYTES = 2**20
 
 
 class LeanStage(Stage):
-    """A `Stage` for corpus-sized work: it compresses harder, and it lets Spark release the shuffle
-    files behind a result as soon as that is written, not at some later garbage collection."""
+    """A `Stage` for corpus-sized work. It compresses harder, hands texts to Python in small
+    batches, and has Spark release a result's shuffle files as soon as that is written."""
 
     def __call__(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         spark, path = rows.sparkSession, f"{self._folder}/{uuid.uuid4().hex}"
-        before = spark.conf.get(_RELEASE_SHUFFLES)
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _settings(spark, _WHILE_STAGING):
             rows.write.option("parquet.compression.codec.zstd.level", "1").parquet(
                 path, partitionBy=list(partition_by) or None, compression="zstd"
             )
-        finally:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -93,6 +92,18 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
     storage.move(draft, place)
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {setting: spark.conf.get(setting) for setting in values}
+    try:
+        for setting, value in values.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme = urlsplit(path).scheme
     if scheme == "file":

@@ -9,12 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from feedmill.llm.batches import binary_array, flat_bytes, offsets_of, ranges, text_portions
 
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 5 * 2**19
 _CACHE_BYTES = 14 * 2**20
 _MISSES_AT_ONCE = 2**14
 
@@ -53,6 +54,7 @@ def batch_encoder(
                 ids, offsets = shared.value["encoder"].encode(batch["text"][portion])
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield batch[portion], ended, offsets + np.arange(len(offsets))
+            pa.default_memory_pool().release_unused()
 
     return encode
 
@@ -84,27 +86,33 @@ class CachingEncoder:
         is_cut = _safe_cuts(data) if self.cuts_texts else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        codes = self._codes(binary_array(data, cuts))
-        sizes = np.diff(self._offsets).astype(np.int32)[codes]
-        ids = self._ids[ranges(self._offsets[codes], sizes)]
+        pieces = binary_array(data, cuts).dictionary_encode()
+        places, codes = self._places(pieces.dictionary), pieces.indices.to_numpy()
+        starts, ends = self._offsets[places], self._offsets[places + 1]
+        sizes = (ends - starts).astype(np.int32)[codes]
+        ids = self._ids[ranges(starts[codes], sizes)]
         while self._pieces.nbytes > self._cache_bytes:
             # Frequent words are seen early.
             self._keep_first(len(self._pieces) // 2)
         return ids, offsets_of(sizes)[np.searchsorted(cuts, offsets)]
 
-    def _codes(self, pieces: pa.Array) -> np.ndarray:
+    def _places(self, distinct: pa.Array) -> np.ndarray:
         """The place of each piece in the cache, which takes in those that are new."""
-        known = len(self._pieces)
-        encoded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids, sizes = [self._ids], [np.diff(self._offsets)]
-        for start in range(known, len(encoded.dictionary), _MISSES_AT_ONCE):
-            new = encoded.dictionary.slice(start, _MISSES_AT_ONCE).to_numpy(zero_copy_only=False)
-            found = self._encode_each([piece.decode(errors="replace") for piece in new])
+        # The cache is looked up in the batch, which needs a smaller hash table than the reverse.
+        wanted = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        ids, ends = [self._ids], [self._offsets]
+        for start in range(0, len(new), _MISSES_AT_ONCE):
+            some = new.slice(start, _MISSES_AT_ONCE).to_numpy(zero_copy_only=False)
+            found = self._encode_each([piece.decode(errors="replace") for piece in some])
             ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
-            sizes.append(np.fromiter(map(len, found), np.int64))
-        self._pieces = encoded.dictionary
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(sizes))
-        return encoded.indices.to_numpy()[known:]
+            ends.append(ends[-1][-1] + np.cumsum([len(own) for own in found]))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(ends)
+        return places
 
     def _encode_each(self, pieces: list[str]) -> list[Iterable[int]]:
         """Plain words go straight to the model; normalising and splitting would double the time."""
