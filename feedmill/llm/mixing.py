@@ -5,43 +5,45 @@ of weight w is released at slot floor(j / w) and due before slot ceil((j + 1) /
 slot to the released block with the earliest deadline meets all deadlines, so after any number t
 of slots each source has had more than w * t - 1 and fewer than w * t + 1 blocks.
 
-With rational weights that order repeats. One period is worked out once, and every block finds its
-slot in it by arithmetic, so nothing sequential grows with the corpus.
+The order depends only on the weights and the numbers of blocks. One task works it out in exact
+integers, with a step for each block and memory for each source, and the blocks are joined to it.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from heapq import heappop, heappush
-from math import ceil, lcm
+from itertools import islice
+from math import ceil, gcd, lcm
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedmill.functions.sql import columns
 from feedmill.llm.corpus import DOCUMENT_KEY, TEXT, carried
+from feedmill.llm.storage import stored
 from feedmill.llm.totals import with_total_before
+from feedmill.operators.lookup import lookup
 
 BLOCK_CHARS = 16_384
-# The longest period, which bounds the tables that are broadcast and the precision of weights.
-PERIOD_SLOTS = 100_000
+_BATCH_TURNS = 50_000
 
 # A document takes one more character, for the separator after it.
 _SIZE = f"length({TEXT}) + 1L"
 _ADDED = ("epoch", "start", "length", "block", "offset", "release", "deadline", "slot", "selected")
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 
 class Turn(NamedTuple):
-    """The `turn`-th block of a queue within one period."""
+    """When a block of a queue runs, and whether that is before the mixture ends."""
 
     queue: int
-    turn: int
+    block: int
     release: int
     deadline: int
     slot: int
+    selected: bool
 
 
 def mix_sources(
@@ -60,29 +62,26 @@ def mix_sources(
     replaced. The mixture is the `selected` rows by `slot` and `offset`; it ends at the first slot
     whose source has run out.
 
-    The weight under `None` is shared by a null source and all that are not named. Weights are
-    relative; those of absent sources are ignored, and those too fine for `PERIOD_SLOTS` are rounded
-    down. Rows without a weight have no slot and are not selected. A null text is empty, repeated
-    rows each count, and an empty table gives an empty one.
+    `weights` is a mapping or a table `(source, weight)` with one row per source. The weight under
+    `None` is shared by a null source and all that are not named. Weights are relative and never
+    rounded; those of absent sources are ignored. Rows without a weight have no slot and are not
+    selected. A null text is empty, repeated rows each count, and an empty table gives an empty one.
     """
-    if block_chars < 1 or epochs < 1 or min(weights.values(), default=0) < 0:
+    if not isinstance(weights, DataFrame):
+        sources = pa.array(list(weights), pa.string())
+        values = pa.array(list(map(float, weights.values())), pa.float64())
+        weights = docs.sparkSession.createDataFrame(pa.table({"source": sources, "weight": values}))
+    if block_chars < 1 or epochs < 1 or not weights.where("weight < 0").isEmpty():
         raise ValueError("block_chars and epochs must be positive, and no weight negative")
-    if len(weights) > PERIOD_SLOTS:
-        raise ValueError(f"at most {PERIOD_SLOTS} sources can have a weight of their own")
-    sources = [*sorted(source for source in weights if source is not None), None]
     hidden, restored = carried(docs, *_ADDED)
     sized = docs.select(*hidden, "source", *columns(document=DOCUMENT_KEY, size=_SIZE))
-    numbers = {"source": pa.array(sources, pa.string()), "queue": range(len(sources))}
-    queued = _with_constants(sized, numbers, "source").fillna(len(sources) - 1, "queue")
-    found = dict(queued.groupBy("queue").sum("size").collect())
-    sizes = [found.get(queue, 0) for queue in range(len(sources))]
-    present = [weights.get(source, 0) if size else 0 for source, size in zip(sources, sizes)]
-    quotas = slot_quotas(present)
-
-    queues = {"queue": range(len(sources)), "quota": quotas, "epoch_size": sizes}
-    parts = _cut_into_blocks(_with_constants(queued, queues, "queue"), block_chars, epochs, seed)
-    supply = [-(-size * epochs // block_chars) for size in sizes]
-    return _with_slots(parts, quotas, supply).select(*restored, *_ADDED)
+    routes = stored(_routes(sized, weights))
+    supply = columns(supply=f"(epoch_size * {epochs} + {block_chars - 1}) DIV {block_chars}")
+    queues = routes.select("queue", *supply).distinct()
+    weighted = lookup(queues, weights.selectExpr("source AS queue", "weight"), ["queue"], "inner")
+    parts = _cut_into_blocks(lookup(sized, routes, ["source"]), block_chars, epochs, seed)
+    timed = lookup(parts, stored(_schedule(weighted)), ["queue", "block"])
+    return timed.fillna(False, "selected").select(*restored, *_ADDED)
 
 
 def balanced_weights(
@@ -107,32 +106,70 @@ def mixed_documents(mixture: DataFrame) -> DataFrame:
 
 
 def slot_quotas(weights: Sequence[float]) -> list[int]:
-    """How many slots of the shortest period each weight gets."""
-    total = sum(map(Fraction, weights)) or 1
-    shares = [(Fraction(weight) / total).limit_denominator(PERIOD_SLOTS**2) for weight in weights]
-    period = 1
-    for share in shares:
-        period = min(lcm(period, share.denominator), PERIOD_SLOTS)
-    return [int(share * period) for share in shares]
-
-
-def pfair_period(quotas: Sequence[int]) -> Iterator[Turn]:
-    """One period, earliest deadline first. Equal deadlines go to the lower queue."""
-    period = sum(quotas)
+    """The smallest integers in the ratio of `weights`. The float nearest to 1/3 stands for 1/3."""
+
+    def meant(weight: float) -> Fraction:
+        simple = Fraction(weight).limit_denominator()
+        return simple if float(simple) == weight else Fraction(weight)
+
+    shares = list(map(meant, weights))
+    scale = lcm(*(share.denominator for share in shares))
+    quotas = [int(share * scale) for share in shares]
+    common = gcd(*quotas) or 1
+    return [quota // common for quota in quotas]
+
+
+def pfair_turns(quotas: Sequence[int], supply: Sequence[int]) -> Iterator[Turn]:
+    """The `supply` of blocks of every queue with a quota, earliest deadline first.
+
+    Equal deadlines go to the lower queue. A queue that has run out leaves its next slot empty, and
+    the first such slot ends the mixture.
+    """
+    total, slot, selected = sum(quotas), 0, True
     waiting, ready = [(0, queue, 0) for queue, quota in enumerate(quotas) if quota], []
-    for slot in range(period):
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            release, queue, turn = heappop(waiting)
-            heappush(ready, (-(-(turn + 1) * period // quotas[queue]), queue, turn, release))
-        deadline, queue, turn, release = heappop(ready)
-        yield Turn(queue, turn, release, deadline, slot)
-        if turn + 1 < quotas[queue]:
-            heappush(waiting, ((turn + 1) * period // quotas[queue], queue, turn + 1))
+            release, queue, block = heappop(waiting)
+            heappush(ready, (-(-(block + 1) * total // quotas[queue]), queue, block, release))
+        deadline, queue, block, release = heappop(ready)
+        if block < supply[queue]:
+            yield Turn(queue, block, release, deadline, slot, selected)
+            heappush(waiting, ((block + 1) * total // quotas[queue], queue, block + 1))
+        else:
+            selected = False
+        slot += 1
+
+
+def _routes(sized: DataFrame, weights: DataFrame) -> DataFrame:
+    """`(source, queue, epoch_size)`. A source is its own queue if named, or in the null queue."""
+    sizes = sized.groupBy("source").agg(*columns(size="sum(size)"))
+    queued = lookup(sizes, weights.selectExpr("source", "source AS queue"), ["source"])
+    totals = queued.groupBy("queue").agg(*columns(epoch_size="sum(size)"))
+    return lookup(queued.drop("size"), totals, ["queue"])
+
+
+def _schedule(queues: DataFrame) -> DataFrame:
+    """A `Turn` for every block of `queues` (`queue`, `weight`, `supply`)."""
+
+    def scheduled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches).sort_by("queue")
+        names = table["queue"].combine_chunks()
+        turns = pfair_turns(slot_quotas(table["weight"].to_pylist()), table["supply"].to_pylist())
+        while some := list(islice(turns, _BATCH_TURNS)):
+            numbers, *times = map(pa.array, zip(*some))
+            yield pa.record_batch([names.take(numbers), *times], list(Turn._fields))
+
+    times = "release BIGINT, deadline BIGINT, slot BIGINT, selected BOOLEAN"
+    return queues.repartition(1).mapInArrow(scheduled, f"queue STRING, block BIGINT, {times}")
 
 
 def _cut_into_blocks(queued: DataFrame, block_chars: int, epochs: int, seed: int) -> DataFrame:
     repeated = queued.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
-    passes = repeated.select("*", *columns(reading=f"queue * {epochs} + epoch"))
+    passes = repeated.select("*", *columns(reading="struct(queue, epoch)"))
     draw = f"xxhash64({int(seed)}, epoch, document)"
     placed = with_total_before(passes, "reading", draw, "size", into="before")
     placed = placed.select("*", *columns(position="epoch * epoch_size + before"))
@@ -143,28 +180,3 @@ def _cut_into_blocks(queued: DataFrame, block_chars: int, epochs: int, seed: int
         start=f"{begin} - position", length=f"{end} - {begin}", offset=f"{begin} % {block_chars}"
     )
     return placed.selectExpr("*", f"explode({touched}) AS block").select("*", *span)
-
-
-def _with_slots(parts: DataFrame, quotas: Sequence[int], supply: Sequence[int]) -> DataFrame:
-    """Time every block, and select those before the first that a queue cannot supply."""
-    turns, period = list(pfair_period(quotas)), sum(quotas)
-    unfilled = (
-        supply[turn.queue] // quotas[turn.queue] * period + turn.slot
-        for turn in turns
-        if turn.turn == supply[turn.queue] % quotas[turn.queue]
-    )
-    table = {
-        field: pa.array([turn[at] for turn in turns], pa.int64())
-        for at, field in enumerate(Turn._fields)
-    }
-    cycle = columns(turn="try_mod(block, quota)", cycle="block DIV nullif(quota, 0)")
-    timed = _with_constants(parts.select("*", *cycle), table, "queue", "turn")
-    times = {time: F.expr(f"cycle * {period} + {time}") for time in ("release", "deadline", "slot")}
-    selected = F.expr(f"coalesce(slot < {min(unfilled, default=0)}, false)")
-    return timed.withColumns(times).withColumn("selected", selected)
-
-
-def _with_constants(rows: DataFrame, table: Mapping[str, Sequence], *keys: str) -> DataFrame:
-    """Join a table of at most `PERIOD_SLOTS` + 1 rows, given by its columns."""
-    constants = rows.sparkSession.createDataFrame(pa.table(table))
-    return rows.join(F.broadcast(constants), list(keys), "left")

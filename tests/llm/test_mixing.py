@@ -40,8 +40,9 @@ def order_of(parts):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 40), max_size=8))
 def test_every_block_runs_within_its_window(quotas):
-    turns = list(mixing.pfair_period(quotas))
-    for queue, turn, release, deadline, slot in turns:
+    turns = list(mixing.pfair_turns(quotas, quotas))
+    assert [turn.slot for turn in turns if turn.selected] == list(range(sum(quotas)))
+    for queue, turn, release, deadline, slot, _ in turns:
         weight = Fraction(quotas[queue], sum(quotas))
         assert floor(turn / weight) == release <= slot < deadline == ceil((turn + 1) / weight)
     assert_fair([turn.queue for turn in turns] * 2, dict(enumerate(quotas)))
@@ -50,7 +51,15 @@ def test_every_block_runs_within_its_window(quotas):
 def test_weights_become_the_shortest_period():
     assert mixing.slot_quotas([0.7, 0.2, 0.1, 0]) == [7, 2, 1, 0]
     assert mixing.slot_quotas([1 / 3, 2 / 3]) == [1, 2]
-    assert mixing.slot_quotas([2**0.5, 1]) == [58_578, 41_421]
+    assert mixing.slot_quotas([2**0.5, 1]) == list((2**0.5).as_integer_ratio())
+
+
+def test_large_weights_are_met_to_within_one_block(spark):
+    weights = {"a": 140_009, "b": 70_001, "c": 30_011, None: 1}
+    docs = frame(spark, SCHEMA, [(0, source, "x" * (size - 1)) for source, size in weights.items()])
+    order = order_of(mix_sources(docs, weights, block_chars=1).drop("text").collect())
+    assert_fair(order, weights)
+    assert Counter(order) == weights
 
 
 @pytest.mark.parametrize("epochs", [1, 3])
