@@ -85,19 +85,17 @@ def mix_sources(
 
 
 def balanced_weights(
-    docs: DataFrame, ceiling: float = 1.25, block_chars: int = BLOCK_CHARS, min_share: float = 0.001
-) -> Weights:
-    """Weights by size, under which no source counts for more than `ceiling` times the mean size.
+    docs: DataFrame, ceiling: float = 1.25, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """`(source, weight)`: each source's size in blocks, but at most `ceiling` times the mean size.
 
-    Sources with less than `min_share` of the corpus are pooled under `None`, with the null source,
-    so there are at most 1 / `min_share` + 1 weights however many sources there are.
+    Every source has a weight of its own, however small it is, and so has the null source.
     """
-    sizes = docs.groupBy("source").agg(*columns(size=f"sum({_SIZE})"))
-    (total,) = sizes.selectExpr("coalesce(sum(size), 0)").first()
-    pooled = sizes.groupBy(*columns(source=f"IF(size >= {ceil(total * min_share)}, source, NULL)"))
-    blocks = dict(pooled.agg(*columns(blocks=f"ceil(sum(size) / {block_chars})")).collect())
-    most = ceil(ceiling * sum(blocks.values()) / max(len(blocks), 1))
-    return {source: min(count, most) for source, count in blocks.items()}
+    blocks = columns(blocks=f"(sum({_SIZE}) + {block_chars - 1}) DIV {block_chars}")
+    sizes = stored(docs.groupBy("source").agg(*blocks))
+    total, count = sizes.selectExpr("coalesce(sum(blocks), 0)", "count(*)").first()
+    most = ceil(ceiling * total / max(count, 1))
+    return sizes.select("source", *columns(weight=f"least(blocks, {most}L)"))
 
 
 def mixed_documents(mixture: DataFrame) -> DataFrame:

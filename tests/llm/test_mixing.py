@@ -95,15 +95,25 @@ def test_only_the_seed_changes_the_order(spark):
 def test_the_query_accounts_for_every_document(spark):
     parts = queries.source_mixture(spark, support.sample_tables()).collect()
     docs = read_corpus(spark, support.sample_tables(), "documents")
-    assert_fair(order_of(parts), balanced_weights(docs))
+    assert_fair(order_of(parts), dict(balanced_weights(docs).collect()))
     assert sorted(row.doc_id for row in parts if row.start == 0) == sorted(support.by_id(docs))
 
 
-def test_balanced_weights_cap_large_sources_and_pool_small_ones(spark):
+def test_balanced_weights_cap_large_sources_and_keep_small_ones_apart(spark):
     sizes = {"hot": 9000, "a": 500, "b": 400, "tiny": 40, None: 60}
     docs = frame(spark, SCHEMA, [(0, source, "x" * (size - 1)) for source, size in sizes.items()])
-    weights = balanced_weights(docs, ceiling=1, block_chars=100, min_share=0.01)
-    assert weights == {"hot": 25, "a": 5, "b": 4, None: 1}
+    weights = balanced_weights(docs, ceiling=1, block_chars=100)
+    assert dict(weights.collect()) == {"hot": 21, "a": 5, "b": 4, "tiny": 1, None: 1}
+
+
+def test_thousands_of_small_sources_are_selected_whole(spark):
+    small = {f"small {at}": 1 for at in range(2000)}
+    sizes = {"hot": 2000, **{f"medium {at}": 100 for at in range(20)}, **small}
+    docs = frame(spark, SCHEMA, [(0, source, "x" * (size - 1)) for source, size in sizes.items()])
+    parts = mix_sources(docs, balanced_weights(docs, block_chars=1), block_chars=1).collect()
+    weights = dict.fromkeys(sizes, 4) | small
+    assert Counter(order_of(parts)[: sum(weights.values())]) == weights
+    assert all(row.release <= row.slot < row.deadline for row in parts)
 
 
 def test_nulls_repeats_absent_sources_and_clashing_columns(spark):
