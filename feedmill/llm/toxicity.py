@@ -20,6 +20,7 @@ from feedmill.llm.pu_learning import SparseRows, fit_non_negative, sigmoid
 from feedmill.llm.storage import workspace
 from feedmill.llm.totals import summed_counts
 from feedmill.llm.word_features import counted_per_text, word_features
+from feedmill.sinks.folders import Stage
 
 # A feature's density is 1 if it occurs once in a text of this many words.
 _TYPICAL_WORDS = 100
@@ -27,12 +28,10 @@ _TYPICAL_WORDS = 100
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The first three bound all that is collected or broadcast."""
+    """How a model is fitted. Every feature with enough support, precision and evidence is used."""
 
-    # The word features that most positives have are counted over the whole corpus ...
-    max_candidates: int = 200_000
-    # ... and of those, the most telling become the model's.
-    max_features: int = 500
+    # About this many features are counted in one pass over the corpus; the model is the same.
+    candidates_per_pass: int = 1_000_000
     # Weights are fitted on at most this many positives and as many unlabelled texts.
     max_examples: int = 50_000
     # A feature must be in this many positives, and this share of its texts must seem to be toxic.
@@ -73,7 +72,7 @@ def train_toxicity(
     with workspace(positives.sparkSession) as stage:
         positives = stage(positives.select("doc_id", *columns(text=TEXT)))
         counted = [(rows, rows.count()) for rows in (positives, unlabelled)]
-        features = _telling_features(*counted[0], *counted[1], prior, training)
+        features = _telling_features(*counted[0], *counted[1], prior, training, stage)
         if not len(features):
             return ToxicityModel(features, np.log([(prior + 1e-9) / (1 - prior + 1e-9)]))
         examples = [_examples(*table, features, training.max_examples) for table in counted]
@@ -100,28 +99,35 @@ def _telling_features(
     n_unlabelled: int,
     prior: float,
     training: Training,
+    stage: Stage,
 ) -> np.ndarray:
     """The features that are far more common among the positives than in the corpus."""
     if not n_positives or not n_unlabelled:
         return np.zeros(0, np.int64)
     partial = positives.select("text").mapInArrow(_feature_counts, "feature BIGINT, texts BIGINT")
     support = partial.groupBy("feature").agg(*columns(texts="sum(texts)"))
-    common = support.where(f"texts >= {training.min_support}").orderBy(F.desc("texts"), "feature")
-    found = common.limit(training.max_candidates).toArrow()
-    candidates, in_positives = (column.to_numpy() for column in found.columns)
+    common = stage(support.where(f"texts >= {training.min_support}"))
+    passes, telling = -(-common.count() // training.candidates_per_pass), [np.zeros(0, np.int64)]
+    for part in range(passes):
+        found = common.where(f"pmod(xxhash64(feature), {passes}) = {part}").toArrow()
+        candidates, in_positives = (column.to_numpy() for column in found.columns)
+        expected = _texts_with(candidates, unlabelled).clip(1) * n_positives / n_unlabelled
+        lift = in_positives / expected
+        evidence = 2 * (in_positives * np.log(lift) - in_positives + expected)
+        is_telling = (prior * lift >= training.min_precision) & (evidence >= training.min_evidence)
+        telling.append(candidates[is_telling])
+    return np.sort(np.concatenate(telling))
+
+
+def _texts_with(candidates: np.ndarray, rows: DataFrame) -> np.ndarray:
+    """For each candidate feature, the number of `rows` whose text has it."""
 
     def texts_with_candidate(batch: pa.RecordBatch) -> np.ndarray:
         texts, index = batch["text"], pd.Index(candidates)
         codes = (_occurrences(texts[portion], index)[1] for portion in text_portions(texts))
         return sum(np.bincount(some, minlength=len(index)) for some in codes)
 
-    in_corpus = summed_counts(unlabelled.select("text"), texts_with_candidate, len(candidates))
-    expected = in_corpus.clip(1) * n_positives / n_unlabelled
-    lift = in_positives / expected
-    evidence = 2 * (in_positives * np.log(lift) - in_positives + expected)
-    is_telling = (prior * lift >= training.min_precision) & (evidence >= training.min_evidence)
-    best_first = np.argsort(-evidence[is_telling], kind="stable")
-    return candidates[is_telling][best_first[: training.max_features]]
+    return summed_counts(rows.select("text"), texts_with_candidate, len(candidates))
 
 
 def _feature_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,24 @@ def test_toxic_documents_that_nobody_confirmed_are_found(docs, model):
     assert sorted(by_id(flagged)) == list(range(0, 1500, 5))
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learnt(spark):
+    # Random words stand in for abusive ones, made up for the test.
+    draw = random.Random(2)
+    words = ["".join(draw.choices(ascii_lowercase, k=8)) for _ in range(20_700)]
+    insults, harmless = words[:700], words[700:]
+    positives, corpus = (documents(spark, insults * 8 + rest) for rest in ([], harmless))
+    model = train_toxicity(positives, corpus, 5600 / 25_600)
+    assert (model.scores(pa.array(insults)) > 0.5).all()
+    assert (model.scores(pa.array(harmless)) > 0.5).mean() < 0.01
+
+
+def test_the_number_of_passes_does_not_change_the_model(docs, model):
+    training = Training(max_examples=1000, candidates_per_pass=20)
+    other = train_toxicity(docs.where("doc_id % 15 = 0"), docs, 0.2, training)
+    assert len(other.features) > 20 and other.features.tolist() == model.features.tolist()
+    assert other.weights.tolist() == model.weights.tolist()
+
+
 def test_the_end_of_a_long_text_counts_and_length_alone_does_not(model):
     draw = random.Random(1)
     long = " ".join([prose(draw, 300)] * 400)
