@@ -20,6 +20,7 @@ TABLES = {
     },
     "labels": {"doc_id": "bigint", "toxic": "int"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
 TEXT = "coalesce(text, '')"

@@ -35,8 +35,8 @@ def pairs_across_groups(
     mixed = stage(lookup(members, buckets.where("_rows > 0"), ["bucket"], "inner"))
 
     def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
-        place = {own: f"pmod(xxhash64({key}), {own}s)", every: f"explode(sequence(0L, {every}s - 1))"}
-        return rows.select("*", *columns(**place))
+        one, all_of_them = f"pmod(xxhash64({key}), {own}s)", f"explode(sequence(0L, {every}s - 1))"
+        return rows.select("*", *columns(**{own: one, every: all_of_them}))
 
     outsiders = tiled(mixed.where("group <> _main"), own="_row", every="_column")
     everyone = as_others(tiled(mixed, own="_column", every="_row"))

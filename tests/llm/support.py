@@ -37,6 +37,14 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, "doc_id BIGINT, text STRING", enumerate(texts))
 
 
+def write_documents(spark: SparkSession, folder: Path, rows: Iterable[tuple]) -> str:
+    """A folder of tables whose `documents` are these `(doc_id, text)`."""
+    docs = frame(spark, "doc_id BIGINT, text STRING", rows)
+    rest = ("string(NULL) AS lang", "string(NULL) AS source", "length(text) AS n_chars")
+    docs.selectExpr("*", *rest).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add a column that holds 'mine' under each name."""
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in names))
