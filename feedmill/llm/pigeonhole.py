@@ -87,7 +87,9 @@ def hamming_links(
     allocator = fit_allocator(prints, max_distance, partitions)
     schema = "part INT, key BIGINT, is_probe BOOLEAN, fingerprint BIGINT"
     probes = allocator.total * _even_probes(len(allocator.partitions), max_distance)
-    shared_out = prints.select("fingerprint").repartition(1 + probes // _TASK_PROBES, "fingerprint")
+    least_tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least_tasks, probes // _TASK_PROBES)
+    shared_out = prints.select("fingerprint").repartition(tasks, "fingerprint")
     entries = shared_out.mapInArrow(allocator.entries, schema)
     slices = columns(
         probe_slices=f"ceil(count_if(is_probe) / {tile_rows})",
