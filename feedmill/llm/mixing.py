@@ -1,31 +1,27 @@
-"""Mixing sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Mixing sources to target weights, so that every prefix of the mixture meets them.
 
-A mixture is a row of slots, each filled by one block of one source. Block j (from 0) of a source
-of weight w is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Giving every
-slot to the released block with the earliest deadline meets all deadlines, so after any number t
-of slots each source has had more than w * t - 1 and fewer than w * t + 1 blocks.
-
-The order depends only on the weights and the numbers of blocks. One task works it out in exact
-integers, with a step for each block and memory for each source, and the blocks are joined to it.
+Each source is cut into blocks, and the blocks are given slots by proportionate-fair scheduling (see
+`pfair`). That depends only on the weights and the numbers of blocks. Every task works out one range
+of slots from these, and the blocks are joined to the result.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from fractions import Fraction
-from heapq import heappop, heappush
-from itertools import islice
-from math import ceil, gcd, lcm
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedmill.functions.sql import columns
 from feedmill.llm.corpus import DOCUMENT_KEY, TEXT, carried
+from feedmill.llm.pfair import Mark, Schedule, Turn, slot_quotas
 from feedmill.llm.storage import stored
 from feedmill.llm.totals import with_total_before
 from feedmill.operators.lookup import lookup
 
 BLOCK_CHARS = 16_384
+# A task schedules about so many blocks, and so many more for each source that it must know of.
+RANGE_BLOCKS = 2**14
+_BLOCKS_PER_QUEUE = 32
 _BATCH_TURNS = 50_000
 
 # A document takes one more character, for the separator after it.
@@ -35,20 +31,9 @@ _ADDED = ("epoch", "start", "length", "block", "offset", "release", "deadline",
 Weights = Mapping[str | None, float] | DataFrame
 
 
-class Turn(NamedTuple):
-    """When a block of a queue runs, and whether that is before the mixture ends."""
-
-    queue: int
-    block: int
-    release: int
-    deadline: int
-    slot: int
-    selected: bool
-
-
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | None = None,
     block_chars: int = BLOCK_CHARS,
     epochs: int = 1,
     seed: int = 0,
@@ -59,14 +44,18 @@ def mix_sources(
     into blocks of `block_chars`. A row is returned for each part of a document in a block: its
     `epoch`, `start` and `length` in the text (with one separator at the end), its `block` and
     `offset` there, and the block's `release`, `deadline` and `slot`. Columns of these names are
-    replaced. The mixture is the `selected` rows by `slot` and `offset`; it ends at the first slot
-    whose source has run out.
-
-    `weights` is a mapping or a table `(source, weight)` with one row per source. The weight under
-    `None` is shared by a null source and all that are not named. Weights are relative and never
-    rounded; those of absent sources are ignored. Rows without a weight have no slot and are not
-    selected. A null text is empty, repeated rows each count, and an empty table gives an empty one.
+    replaced. The mixture is the rows by `slot` and `offset`. Those up to the first slot whose
+    source has run out are `selected`; after that the remaining sources go on in their own
+    proportions.
+
+    `weights` is a mapping or a table `(source, weight)` with one row per source; by default
+    `size_weights`, with which everything is selected. The weight under `None` is shared by a null
+    source and all that are not named. Weights are relative and never rounded; those of absent
+    sources are ignored. Rows without a weight have no slot. A null text is empty, a long one spans
+    many blocks, repeated rows each count, and an empty table gives an empty one.
     """
+    if weights is None:
+        weights = size_weights(docs, block_chars, epochs)
     if not isinstance(weights, DataFrame):
         sources = pa.array(list(weights), pa.string())
         values = pa.array(list(map(float, weights.values())), pa.float64())
@@ -80,64 +69,21 @@ def mix_sources(
     queues = routes.select("queue", *supply).distinct()
     weighted = lookup(queues, weights.selectExpr("source AS queue", "weight"), ["queue"], "inner")
     parts = _cut_into_blocks(lookup(sized, routes, ["source"]), block_chars, epochs, seed)
-    timed = lookup(parts, stored(_schedule(weighted)), ["queue", "block"])
+    timed = lookup(parts, _schedule(weighted.where("weight > 0")), ["queue", "block"])
     return timed.fillna(False, "selected").select(*restored, *_ADDED)
 
 
-def balanced_weights(
-    docs: DataFrame, ceiling: float = 1.25, block_chars: int = BLOCK_CHARS
-) -> DataFrame:
-    """`(source, weight)`: each source's size in blocks, but at most `ceiling` times the mean size.
-
-    Every source has a weight of its own, however small it is, and so has the null source.
-    """
-    blocks = columns(blocks=f"(sum({_SIZE}) + {block_chars - 1}) DIV {block_chars}")
-    sizes = stored(docs.groupBy("source").agg(*blocks))
-    total, count = sizes.selectExpr("coalesce(sum(blocks), 0)", "count(*)").first()
-    most = ceil(ceiling * total / max(count, 1))
-    return sizes.select("source", *columns(weight=f"least(blocks, {most}L)"))
-
-
-def mixed_documents(mixture: DataFrame) -> DataFrame:
-    """The whole documents that start in a selected block of `mix_sources`, in mixture order."""
-    return mixture.where("selected AND start = 0").orderBy("slot", "offset").drop(*_ADDED)
-
-
-def slot_quotas(weights: Sequence[float]) -> list[int]:
-    """The smallest integers in the ratio of `weights`. The float nearest to 1/3 stands for 1/3."""
+def size_weights(docs: DataFrame, block_chars: int = BLOCK_CHARS, epochs: int = 1) -> DataFrame:
+    """`(source, weight)`: the number of blocks of every source, the null source included."""
+    weight = columns(weight=f"(sum({_SIZE}) * {epochs} + {block_chars - 1}) DIV {block_chars}")
+    return stored(docs.groupBy("source").agg(*weight))
 
-    def meant(weight: float) -> Fraction:
-        simple = Fraction(weight).limit_denominator()
-        return simple if float(simple) == weight else Fraction(weight)
 
-    shares = list(map(meant, weights))
-    scale = lcm(*(share.denominator for share in shares))
-    quotas = [int(share * scale) for share in shares]
-    common = gcd(*quotas) or 1
-    return [quota // common for quota in quotas]
-
-
-def pfair_turns(quotas: Sequence[int], supply: Sequence[int]) -> Iterator[Turn]:
-    """The `supply` of blocks of every queue with a quota, earliest deadline first.
-
-    Equal deadlines go to the lower queue. A queue that has run out leaves its next slot empty, and
-    the first such slot ends the mixture.
-    """
-    total, slot, selected = sum(quotas), 0, True
-    waiting, ready = [(0, queue, 0) for queue, quota in enumerate(quotas) if quota], []
-    while waiting or ready:
-        if not ready:
-            slot = max(slot, waiting[0][0])
-        while waiting and waiting[0][0] <= slot:
-            release, queue, block = heappop(waiting)
-            heappush(ready, (-(-(block + 1) * total // quotas[queue]), queue, block, release))
-        deadline, queue, block, release = heappop(ready)
-        if block < supply[queue]:
-            yield Turn(queue, block, release, deadline, slot, selected)
-            heappush(waiting, ((block + 1) * total // quotas[queue], queue, block + 1))
-        else:
-            selected = False
-        slot += 1
+def mixed_documents(mixture: DataFrame, budget_blocks: int | None = None) -> DataFrame:
+    """The whole documents of `mix_sources` in mixture order: all whose source has a weight, or only
+    those that start in the first `budget_blocks` slots."""
+    is_wanted = "slot IS NOT NULL" if budget_blocks is None else f"slot < {int(budget_blocks)}"
+    return mixture.where(f"start = 0 AND {is_wanted}").orderBy("slot", "offset").drop(*_ADDED)
 
 
 def _routes(sized: DataFrame, weights: DataFrame) -> DataFrame:
@@ -149,20 +95,48 @@ def _routes(sized: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _schedule(queues: DataFrame) -> DataFrame:
-    """A `Turn` for every block of `queues` (`queue`, `weight`, `supply`)."""
+    """A `Turn` for every block of `queues` (`queue`, `weight`, `supply`), and if it is `selected`.
+
+    Each queue is scheduled with one block more than it has, which shows where it runs out.
+    """
+    count, blocks = queues.selectExpr("count(*)", "coalesce(sum(supply), 0)").first()
+    parts = 1 + blocks // (RANGE_BLOCKS + _BLOCKS_PER_QUEUE * count)
 
-    def scheduled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
+    def schedule_of(table: pa.Table) -> Schedule:
+        supply = [own + 1 for own in table["supply"].to_pylist()]
+        return Schedule(slot_quotas(table["weight"].to_pylist()), supply, parts)
+
+    def marked(table: pa.Table) -> pa.Table:
+        marks = map(pa.array, zip(*schedule_of(table).marks(table["part"][0].as_py())))
+        return pa.table([*table.columns, *marks], [*table.schema.names, *Mark._fields])
+
+    def scheduled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).sort_by("queue")
-        names = table["queue"].combine_chunks()
-        turns = pfair_turns(slot_quotas(table["weight"].to_pylist()), table["supply"].to_pylist())
-        while some := list(islice(turns, _BATCH_TURNS)):
-            numbers, *times = map(pa.array, zip(*some))
-            yield pa.record_batch([names.take(numbers), *times], list(Turn._fields))
-
-    times = "release BIGINT, deadline BIGINT, slot BIGINT, selected BOOLEAN"
-    return queues.repartition(1).mapInArrow(scheduled, f"queue STRING, block BIGINT, {times}")
+        in_range = schedule_of(table).turns(table["part"][0].as_py(), table["room"].to_pylist())
+        for turns in batched(in_range, _BATCH_TURNS):
+            numbers, *times = map(pa.array, zip(*turns))
+            names, supply = table.select(["queue", "supply"]).take(numbers).columns
+            yield from pa.table([names, *times, supply], [*Turn._fields, "supply"]).to_batches()
+
+    def by_range(rows: DataFrame, work: Callable, fields: str) -> DataFrame:
+        return rows.repartition(parts, "part").groupBy("part").applyInArrow(work, fields)
+
+    every_part = columns(weight="double(weight)", part=f"explode(sequence(0, {parts - 1}))")
+    ranges = queues.select("queue", "supply", *every_part)
+    given = ranges.schema.toNullable().toDDL()
+    marks = by_range(ranges, marked, f"{given}, {_longs(Mark._fields)}")
+    room = columns(
+        room="""min(since_release) OVER (PARTITION BY queue, released ORDER BY part)
+            - min(lowest) OVER (PARTITION BY queue ORDER BY part)"""
+    )
+    fields = f"queue STRING, {_longs([*Turn._fields[1:], 'supply'])}"
+    turns = stored(by_range(marks.select("*", *room), scheduled, fields))
+    (end,) = turns.where("block = supply").selectExpr("coalesce(min(slot), 0)").first()
+    return turns.where("block < supply").select(*Turn._fields, *columns(selected=f"slot < {end}"))
+
+
+def _longs(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} BIGINT" for name in names)
 
 
 def _cut_into_blocks(queued: DataFrame, block_chars: int, epochs: int, seed: int) -> DataFrame:

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.sql import columns
+from feedmill.llm.alignment import align_tokens, count_links, groups_digest, with_link_scores
 from feedmill.llm.corpus import read_corpus
 from feedmill.llm.extraction import extract_main_text, train_extractor
 from feedmill.llm.labelled_pages import labelled_pages
 from feedmill.llm.lines import dedup_lines
-from feedmill.llm.mixing import balanced_weights, mix_sources
+from feedmill.llm.minhash import jaccard_groups
+from feedmill.llm.mixing import Weights, mix_sources
 from feedmill.llm.packing import cut_pieces, pack_pieces
 from feedmill.llm.quality import assess_quality
 from feedmill.llm.simhash import near_duplicate_groups
+from feedmill.llm.storage import stored, workspace
 from feedmill.llm.token_files import read_token_files, write_token_files
 from feedmill.llm.tokens import tokenizer_file
 from feedmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -56,10 +59,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", *columns(held_out=HELD_OUT), "score", "predicted")
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot of every part of every document in a mixture that no source dominates."""
+def source_mixture(spark: SparkSession, data_dir: str, weights: Weights | None = None) -> DataFrame:
+    """The slot of every part of every document; by default each source is spread evenly."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs, balanced_weights(docs)).drop("text")
+    return mix_sources(docs, weights).drop("text")
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +81,25 @@ def token_file_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return read_token_files(spark, folder).drop("ids")
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on every document, and how usual the
+    document's links are in the corpus."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    lengths = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    sizes = columns(**{size: f"bigint(size({values}))" for size, values in lengths.items()})
+    with workspace(spark) as stage:
+        aligned = stage(align_tokens(docs, *files).drop("text"))
+        scored = with_link_scores(aligned, stage(count_links(aligned)))
+        digest = groups_digest().alias("groups_sha256")
+        return stored(scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", digest))
+
+
+def jaccard_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of those that share 85% of their three-word shingles."""
+    return jaccard_groups(read_corpus(spark, data_dir, "documents"), 3, min_jaccard=0.85)
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on the documents that are not held out.
 

@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedmill.llm import mixing, queries
+from feedmill.llm import mixing, pfair, queries
 from feedmill.llm.corpus import read_corpus
-from feedmill.llm.mixing import balanced_weights, mix_sources, mixed_documents
+from feedmill.llm.mixing import mix_sources, mixed_documents, size_weights
 from tests.llm import support
 from tests.llm.support import frame
 
@@ -37,21 +37,55 @@ def order_of(parts):
     return [source for _, source in slots]
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 40), max_size=8))
-def test_every_block_runs_within_its_window(quotas):
-    turns = list(mixing.pfair_turns(quotas, quotas))
-    assert [turn.slot for turn in turns if turn.selected] == list(range(sum(quotas)))
-    for queue, turn, release, deadline, slot, _ in turns:
+def slot_by_slot(quotas):
+    """One period, by looking at every queue for every slot."""
+    weights = {queue: Fraction(quota, sum(quotas)) for queue, quota in enumerate(quotas) if quota}
+    served = Counter()
+    for slot in range(sum(quotas)):
+        released = [queue for queue in weights if floor(served[queue] / weights[queue]) <= slot]
+        chosen = min(released, key=lambda queue: ceil((served[queue] + 1) / weights[queue]))
+        served[chosen] += 1
+        yield chosen
+
+
+def range_by_range(quotas, supply, parts):
+    schedule, marks = pfair.Schedule(quotas, supply, parts), []
+    for part in range(parts):
+        marks.append(schedule.marks(part))
+        rooms = [
+            min(mark.since_release for mark in own if mark.released == own[-1].released)
+            - min(mark.lowest for mark in own)
+            for own in zip(*marks)
+        ]
+        yield from schedule.turns(part, rooms)
+
+
+@settings(deadline=None, database=None, max_examples=400)
+@given(st.lists(st.integers(0, 3) | st.integers(0, 40), max_size=14), st.integers(1, 60))
+def test_every_block_runs_within_its_window_as_in_the_naive_schedule(quotas, parts):
+    turns = list(range_by_range(quotas, quotas, parts))
+    assert [turn.queue for turn in turns] == list(slot_by_slot(quotas))
+    assert [turn.slot for turn in turns] == list(range(sum(quotas)))
+    for queue, turn, release, deadline, slot in turns:
         weight = Fraction(quotas[queue], sum(quotas))
         assert floor(turn / weight) == release <= slot < deadline == ceil((turn + 1) / weight)
     assert_fair([turn.queue for turn in turns] * 2, dict(enumerate(quotas)))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 9999), st.integers(0, 30)), max_size=8), st.integers(1, 9))
+def test_queues_that_run_out_early_leave_the_others_their_windows(queues, parts):
+    quotas, supply = [quota for quota, _ in queues], [blocks for _, blocks in queues]
+    turns = list(range_by_range(quotas, supply, parts))
+    assert turns == list(pfair.Schedule(quotas, supply).turns())
+    assert len({turn[:2] for turn in turns}) == len({turn.slot for turn in turns}) == sum(supply)
+    assert all(turn.release <= turn.slot < turn.deadline for turn in turns)
+
+
 def test_weights_become_the_shortest_period():
-    assert mixing.slot_quotas([0.7, 0.2, 0.1, 0]) == [7, 2, 1, 0]
-    assert mixing.slot_quotas([1 / 3, 2 / 3]) == [1, 2]
-    assert mixing.slot_quotas([2**0.5, 1]) == list((2**0.5).as_integer_ratio())
+    assert pfair.slot_quotas([0.7, 0.2, 0.1, 0]) == [7, 2, 1, 0]
+    assert pfair.slot_quotas([1 / 3, 2 / 3]) == [1, 2]
+    assert pfair.slot_quotas([2**0.5, 1]) == list((2**0.5).as_integer_ratio())
 
 
 def test_large_weights_are_met_to_within_one_block(spark):
@@ -60,10 +94,13 @@ def test_large_weights_are_met_to_within_one_block(spark):
     order = order_of(mix_sources(docs, weights, block_chars=1).drop("text").collect())
     assert_fair(order, weights)
     assert Counter(order) == weights
+    names, quotas = zip(*weights.items())
+    assert order == [names[turn.queue] for turn in pfair.Schedule(quotas, quotas).turns()]
 
 
 @pytest.mark.parametrize("epochs", [1, 3])
-def test_the_mixture_is_fair_until_a_source_runs_out(harsh_spark, epochs):
+def test_the_mixture_is_fair_until_a_source_runs_out(harsh_spark, monkeypatch, epochs):
+    monkeypatch.setattr(mixing, "RANGE_BLOCKS", 1)
     docs = corpus(harsh_spark, web=400, code=90, books=30)
     weights = {"web": 7, "code": 3, "books": 2}
     parts = mix_sources(docs, weights, block_chars=100, epochs=epochs).collect()
@@ -95,27 +132,27 @@ def test_only_the_seed_changes_the_order(spark):
 def test_the_query_accounts_for_every_document(spark):
     parts = queries.source_mixture(spark, support.sample_tables()).collect()
     docs = read_corpus(spark, support.sample_tables(), "documents")
-    assert_fair(order_of(parts), dict(balanced_weights(docs).collect()))
+    assert_fair(order_of(parts), dict(size_weights(docs).collect()))
+    assert all(row.selected for row in parts)
     assert sorted(row.doc_id for row in parts if row.start == 0) == sorted(support.by_id(docs))
 
 
-def test_balanced_weights_cap_large_sources_and_keep_small_ones_apart(spark):
-    sizes = {"hot": 9000, "a": 500, "b": 400, "tiny": 40, None: 60}
-    docs = frame(spark, SCHEMA, [(0, source, "x" * (size - 1)) for source, size in sizes.items()])
-    weights = balanced_weights(docs, ceiling=1, block_chars=100)
-    assert dict(weights.collect()) == {"hot": 21, "a": 5, "b": 4, "tiny": 1, None: 1}
-
-
-def test_thousands_of_small_sources_are_selected_whole(spark):
+def test_thousands_of_small_sources_cost_the_large_ones_nothing(spark):
     small = {f"small {at}": 1 for at in range(2000)}
-    sizes = {"hot": 2000, **{f"medium {at}": 100 for at in range(20)}, **small}
+    sizes = {"hot": 2000, **{f"medium {at}": 100 for at in range(20)}, None: 3, **small}
     docs = frame(spark, SCHEMA, [(0, source, "x" * (size - 1)) for source, size in sizes.items()])
-    parts = mix_sources(docs, balanced_weights(docs, block_chars=1), block_chars=1).collect()
-    weights = dict.fromkeys(sizes, 4) | small
-    assert Counter(order_of(parts)[: sum(weights.values())]) == weights
+    parts = mix_sources(docs, block_chars=1).collect()
+    assert Counter(order_of(parts)) == sizes
     assert all(row.release <= row.slot < row.deadline for row in parts)
 
 
+def test_documents_are_only_left_out_beyond_a_budget(spark):
+    rows = [(at, "rare" if at < 10 else "common", "x" * 9) for at in range(100)]
+    mixture = mix_sources(frame(spark, SCHEMA, rows), {"rare": 1, "common": 1}, block_chars=10)
+    assert mixed_documents(mixture).count() == 100
+    assert [row.source for row in mixed_documents(mixture, 12).collect()] == ["common", "rare"] * 6
+
+
 def test_nulls_repeats_absent_sources_and_clashing_columns(spark):
     rows = [(1, "a", None), (1, "a", None), (None, None, ""), (3, "unnamed", ""), (4, "off", "")]
     docs = support.with_clashes(frame(spark, SCHEMA, rows), "SLOT", "queue", "size")
@@ -127,4 +164,4 @@ def test_nulls_repeats_absent_sources_and_clashing_columns(spark):
 
 def test_no_documents(spark):
     docs = frame(spark, SCHEMA, [])
-    assert mix_sources(docs, balanced_weights(docs)).collect() == []
+    assert mix_sources(docs).collect() == []
