@@ -7,9 +7,13 @@ value, and no text can supply it by itself.
 
 from pyspark.sql.types import StructType
 
-from feedmill.functions.sql import Sql, let, literal, name, struct
+from feedmill.functions.sql import Sql, case, let, literal, name, struct
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# A string with the colon that makes it a name, a brace, or whatever lies between these.
+_TOKEN = r'''(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"{}]++|.'''
+# How the names of members start that a later one of the same name has overridden.
+OVERRIDDEN = "(overridden) "
 
 
 def parsed_object(text: Sql, fields: str) -> Sql:
@@ -23,12 +27,47 @@ def parsed_object(text: Sql, fields: str) -> Sql:
 
 
 def parsed_value(text: Sql) -> Sql:
-    """The value in `text` as a variant; null if it is not valid JSON or repeats a member's name."""
+    """The value in `text` as a variant; null if it is not valid JSON.
+
+    Of an object's members with the same name, the last counts.
+    """
+    retried = let("_unique", _without_repeats(text), _variant("_unique"))
+    return f"coalesce({_variant(text)}, {retried})"
+
+
+def _variant(text: Sql) -> Sql:
     pair = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
     is_whole = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
     return let("_pair", pair, f"IF({is_whole}, try_variant_get(_pair, '$[0]'), NULL)")
 
 
+def _without_repeats(text: Sql) -> Sql:
+    """A variant cannot hold a name twice, so a member that a later one overrides gets a new name.
+
+    The text is read backwards, keeping the names that have been seen in each open object.
+    """
+
+    def state(seen: Sql, token: Sql = "_token") -> Sql:
+        return struct({"seen": seen, "rest": f"{token} || _read.rest"})
+
+    own, outer = "get(_read.seen, 0)", "slice(_read.seen, 2, size(_read.seen))"
+    decoded = "string(try_parse_json(left(_token, length(_token) - 1)))"
+    renamed = f"""concat('"{OVERRIDDEN}', length(_read.rest), '":')"""
+    named = state(
+        f"array(array_append({own}, {decoded})) || {outer}",
+        f"IF(array_contains({own}, {decoded}), {renamed}, _token)",
+    )
+    steps = [
+        ("_token = '}'", state("array(array()) || _read.seen")),
+        ("_token = '{'", state(outer)),
+        ("""startswith(_token, '"') AND endswith(_token, ':')""", named),
+    ]
+    start = struct({"seen": "array(array(string(NULL)), NULL)", "rest": "''"})
+    tokens = f"reverse(regexp_extract_all({text}, {literal(_TOKEN)}, 0))"
+    step = case(steps, otherwise=state("_read.seen"))
+    return f"aggregate({tokens}, {start}, (_read, _token) -> {step}).rest"
+
+
 def member(value: Sql, path: str) -> Sql:
     """The variant at a dotted `path` of another; null if there is none."""
     return f"try_variant_get({value}, {literal('$.' + path)})"

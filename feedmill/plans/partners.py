@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.json_text import as_string, parsed_value
+from feedmill.functions.json_text import OVERRIDDEN, as_string, parsed_value
 from feedmill.functions.sql import Sql, array, case, columns, is_in, literal, packed, struct
 from feedmill.models import MODELS
 from feedmill.operators import ledger, stored_layouts
@@ -130,7 +130,8 @@ def _counting_lifecycles() -> Sql:
         AND array_position(lifecycles.model, entry.model) = at + 1"""
     query = parsed_value("coalesce(entry.query, '{}')")
     as_map = f"try_cast({query} AS MAP<STRING, VARIANT>)"
-    members = f"transform_values({as_map}, (field, value) -> {as_string('value')})"
+    last = f"map_filter({as_map}, (field, _) -> NOT startswith(field, {literal(OVERRIDDEN)}))"
+    members = f"transform_values({last}, (field, value) -> {as_string('value')})"
     pairs = f"transform(array_sort(map_entries({members})), pair -> array(pair.key, pair.value))"
     own = {"model": "entry.model", "predicate": "entry.predicate", "members": members}
     own["terms"] = f"nullif(flatten({pairs}), array())"

@@ -110,6 +110,17 @@ def test_json_counts_only_if_all_of_it_is_valid(spark):
         assert results(spark, field, [whole, *broken]) == {whole: "x"} | dict.fromkeys(broken)
 
 
+def test_of_members_with_the_same_name_the_last_counts(spark):
+    texts = {
+        '{"a": "x", "a": "y"}': "y",
+        '{"a": "x", "\\u0061" : "y", "b": {"a": "z"}}': "y",
+        '{"b": [{"n": 1, "n": 2, "n": 3}, {"n": "}{\\"n\\":"}], "a": "a"}': "a",
+        '{"a": "x", "a": "y"': None,
+        '{"a": "x", "a": "y"}}': None,
+    }
+    assert results(spark, as_string(member(parsed_value("cell"), "a")), list(texts)) == texts
+
+
 def test_a_json_field_of_the_wrong_type_spoils_no_other(spark):
     parsed = results(spark, parsed_object("cell", "n BIGINT, a STRING"), ['{"n": "?", "a": "x"}'])
     assert list(parsed.values()) == [{"n": None, "a": "x"}]
