@@ -12,7 +12,7 @@ from feedmill.session import build_session
 from feedmill.settings.values import SettingsError
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Warehouse
-from feedmill.sources.landing import UPLOAD_FOLDERS, read_landing
+from feedmill.sources.landing import LARGE_FILE_BYTES, UPLOAD_FOLDERS, read_landing
 from feedmill.sources.tables import empty_table, read_table
 from feedmill.streaming.files import start_watch
 
@@ -85,7 +85,7 @@ def _load(options: argparse.Namespace) -> None:
             options.landing, store.warehouse, loader.batch_changes, options.watch, options.folders
         ).awaitTermination()
         return
-    files = read_landing(spark, options.landing, options.folders)
+    files = read_landing(spark, options.landing, options.folders, LARGE_FILE_BYTES)
     loader.load(files)
     outcomes = store.warehouse.read("ledger").select("outcome", "reason")
     strays = match_files(files.drop("payload"), loader.markets).where("market_id IS NULL")

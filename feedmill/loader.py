@@ -10,15 +10,23 @@ from feedmill.functions.sql import Sql, columns, is_in, packed
 from feedmill.operators import ledger
 from feedmill.operators.assembly import assemble
 from feedmill.operators.deliveries import single_deliveries
-from feedmill.operators.lookup import sieved
+from feedmill.operators.lookup import sieved, union_all
 from feedmill.operators.matching import match_files
-from feedmill.operators.records import IS_ACCEPTED, checked_rows, reject_log, sheet_counts
+from feedmill.operators.records import (
+    IS_ACCEPTED,
+    checked_rows,
+    reject_log,
+    sheet_counts,
+    with_failure,
+)
 from feedmill.operators.rules import ID_PREFIX, MarketRules
 from feedmill.operators.scopes import LIFECYCLES, STAMPS, Compared, market_keys, model_scopes
 from feedmill.sinks.folders import Stage, scratch
 from feedmill.sinks.replacement import loads_of_documents, loads_of_sheets, replace_scopes
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Change, whole
+from feedmill.sources.in_place import read_rows_in_place
+from feedmill.sources.locations import Location
 from feedmill.sources.payloads import in_folders_of, with_payloads
 from feedmill.sources.tables import empty_table
 from feedmill.spec import Layout, placed_sheets
@@ -49,6 +57,7 @@ class Loader:
             of leaving them to another job.
         counts_deleted: Add `docs_deleted` to `loads`. It is exact if calls follow landing order.
         compared: By model, the sets of fields that the markets' `lifecycles` compare.
+        location: Where the text files lie that have a `path` in place of their bytes, if many do.
     """
 
     store: DocumentStore
@@ -58,6 +67,7 @@ class Loader:
     takes_strays: bool = False
     counts_deleted: bool = False
     compared: Mapping[str, Sequence[Compared]] = field(default_factory=dict)
+    location: Location | None = None
 
     def load(self, files: DataFrame, listing: DataFrame | None = None) -> None:
         """Load what is new among `files`, which must still include those that wait for a set.
@@ -69,12 +79,14 @@ class Loader:
                 rows, facts = opened
                 self.store.warehouse.commit(self._changes(rows, self._settled(facts, stage), stage))
 
-    def batch_changes(self, arrived: DataFrame, stage: Stage) -> dict[str, Change]:
+    def batch_changes(
+        self, arrived: DataFrame, stage: Stage, listing: DataFrame | None = None
+    ) -> dict[str, Change]:
         """What a batch of a stream changes. Waiting files are kept whole for the next batch."""
         held = self.store.warehouse.find("held_files")
         if held is not None:
-            arrived = arrived.unionByName(held.join(arrived, "file_id", "left_anti"))
-        if not (opened := self.open(arrived, stage)):
+            arrived = union_all([arrived, held.join(arrived, "file_id", "left_anti")])
+        if not (opened := self.open(arrived, stage, listing)):
             return {}
         rows, settled = opened[0], self._settled(opened[1], stage)
         changes = self._changes(rows, settled, stage)
@@ -105,8 +117,14 @@ class Loader:
         launch = ["launch"] if "launch" in pending.columns else []
         file = f"IF(row_no = 0, {packed([*ledger.FILE_COLUMNS, *_FROM_MARKET, *launch])}, NULL)"
         kept = columns(cells="IF(failure IS NULL, NULL, cells)", file=file)
-        checked = checked_rows(pending, self.layouts)
+        if "path" in pending.columns:
+            read = read_rows_in_place(pending, self.layouts, stage, self.location)
+            checked = with_failure(read, self.layouts)
+        else:
+            checked = checked_rows(pending, self.layouts)
         rows = stage(checked.select(*_OF_FILE, *launch, *_OF_ROW, *header, *kept), "sheet_id")
+        if any(each.sheet.reader for each in placed):
+            rows = _with_faults_shared(rows)
         summary = columns(file="any_value(file, true)", sheets=sheet_counts(placed))
         return rows, rows.groupBy("file_id").agg(*summary).select("file.*", "sheets")
 
@@ -169,3 +187,9 @@ class Loader:
             "report": Change(report),
             "ledger": ledger.entries(settled, some_may_wait=self._has_sets),
         }
+
+
+def _with_faults_shared(rows: DataFrame) -> DataFrame:
+    """A file on which one of its readers fails is set aside whole: the others' rows are dropped."""
+    faulty = rows.where("file.fault IS NOT NULL")
+    return faulty.unionByName(rows.join(faulty.select("file_id"), "file_id", "left_anti"))

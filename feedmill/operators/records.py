@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from feedmill.functions import cells
 from feedmill.functions.sql import Sql, array, case, columns, evaluated_once, literal, struct
+from feedmill.functions.subtrees import subtree_json
 from feedmill.operators.mapping import CellSource
 from feedmill.operators.reports import parse_counts
 from feedmill.operators.validation import first_failure, sender_message
-from feedmill.sources.sheets import read_rows, xml_cells
+from feedmill.sources.sheets import read_rows, xml_cell, xml_cells
 from feedmill.spec import Field, Format, Layout, PlacedSheet, Span, placed_sheets
 
 IS_ACCEPTED = "is_record AND failure IS NULL"
@@ -17,18 +18,21 @@ IS_ACCEPTED = "is_record AND failure IS NULL"
 
 def cell_source(placed: PlacedSheet) -> CellSource:
     """How the fields of a sheet find their cells in the result of `read_rows`."""
+    if reader := placed.sheet.reader:
+        return CellSource(_locate, reader.missing_words)
     if placed.format is not Format.XML:
         return CellSource(
             _locate,
             is_normalised=placed.format is not Format.FIXED_WIDTH,
             has_serial_dates=placed.format is Format.WORKBOOK,
         )
-    paths = xml_cells(placed)
-    return CellSource(
-        lambda field: f"get(values, {paths.index((field.origin, field.joiner))})",
-        cells.XML_MISSING_WORDS,
-        is_normalised=True,
-    )
+
+    def locate(field: Field) -> Sql:
+        path, joiner = xml_cell(field)
+        cell = f"get(values, {xml_cells(placed).index((path, joiner))})"
+        return subtree_json(cell) if joiner is None else cell
+
+    return CellSource(locate, cells.XML_MISSING_WORDS, is_normalised=True)
 
 
 def _locate(field: Field) -> Sql:
@@ -48,10 +52,13 @@ def per_sheet(placed: Sequence[PlacedSheet], value: Callable[[PlacedSheet], Sql]
 
 def checked_rows(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The result of `read_rows`, with the first `failure` of each rejected record."""
+    return with_failure(read_rows(files, layouts), layouts)
+
+
+def with_failure(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     failure = per_sheet(
         placed_sheets(layouts), lambda p: first_failure(p.sheet.fields, cell_source(p))
     )
-    rows = read_rows(files, layouts)
     return rows.select("*", *columns(failure=evaluated_once(f"IF(is_record, {failure}, NULL)")))
 
 

@@ -1,6 +1,6 @@
 """The inputs that several jobs start from."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -8,6 +8,7 @@ from feedmill import layouts
 from feedmill.functions.cells import joined
 from feedmill.functions.sql import columns, is_in
 from feedmill.models import document_fields
+from feedmill.operators.lookup import sieved
 from feedmill.operators.mapping import map_fields
 from feedmill.operators.matching import match_files
 from feedmill.operators.rules import Tables
@@ -16,17 +17,28 @@ from feedmill.operators.validation import accepted_records
 from feedmill.sinks.store import DocumentStore, typed_documents
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.payloads import in_folders_of, with_payloads
+from feedmill.sources.sheets import files_in_formats
 from feedmill.sources.tables import read_table
-from feedmill.spec import AnyField, Layout
-
-
-def market_files(spark: SparkSession, data_dir: str, *only: Layout) -> DataFrame:
-    """The landed files that have a market, ready to be opened; of `only` these layouts if given."""
-    files, is_wanted = read_table(spark, data_dir, "feed_files"), "market_id IS NOT NULL"
+from feedmill.spec import AnyField, Format, Layout
+
+
+def market_files(
+    spark: SparkSession, data_dir: str, *only: Layout, formats: Sequence[Format] = ()
+) -> DataFrame:
+    """The landed files that have a market, ready to be opened.
+
+    If `only` some layouts, or only some of their `formats` are wanted, names decide before any
+    bytes are shuffled.
+    """
+    files, listing = read_table(spark, data_dir, "feed_files"), file_listing(spark, data_dir)
+    if formats:
+        listing = files_in_formats(listing, only, formats)
+        return with_payloads(listing, sieved(files, listing.select("file_id")))
+    is_wanted = "market_id IS NOT NULL"
     if only:
         is_wanted = is_in("primary_model", [layout.name for layout in only])
         files = in_folders_of(files, read_table(spark, data_dir, "markets").where(is_wanted))
-    return with_payloads(file_listing(spark, data_dir).where(is_wanted), files)
+    return with_payloads(listing.where(is_wanted), files)
 
 
 def file_listing(spark: SparkSession, data_dir: str) -> DataFrame:

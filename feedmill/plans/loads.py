@@ -1,17 +1,24 @@
 """Whole loads of landed files. See `Loader` for the tables that each writes to `out_dir`."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill import layouts
-from feedmill.functions.cells import joined
+from feedmill.example_readers import read_reviews
+from feedmill.functions.cells import XML_MISSING_WORDS, joined
 from feedmill.functions.dates import second_number
 from feedmill.functions.sql import Sql, columns, literal, packed
 from feedmill.loader import Loader
 from feedmill.operators.deliveries import LANDING_ORDER
 from feedmill.operators.rules import stacked
 from feedmill.plans.inputs import document_store, flat_stamps
+from feedmill.settings.parsers import read_feed
+from feedmill.settings.values import EXAMPLE_SETTINGS
 from feedmill.sinks.store import DocumentStore
-from feedmill.sources.tables import read_table
+from feedmill.sinks.warehouse import Warehouse
+from feedmill.sources.readers import register_reader
+from feedmill.sources.tables import empty_table, read_table
 from feedmill.spec import Layout
 
 _IDENTITY = ("channel", "stored_id", "file_id", "row_no")
@@ -73,6 +80,29 @@ def load_dealer_sets(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return dealer_listing(_load(spark, data_dir, out_dir, layouts.DEALER).collection("dealer"))
 
 
+def load_custom_reader(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load book catalogues into a new store, with a reader of one's own beside the XML parser.
+
+    Each file gives its books, and through the reader its reviews. Returns the final reviews.
+    """
+    register_reader("reviews", read_reviews, XML_MISSING_WORDS)
+    parsers = {"parserConfigurations": [{"type": "review", "config": "review.json"}]}
+    (books,), reviews = layouts.BOOKS.feeds, read_feed(parsers, [EXAMPLE_SETTINGS / "parsers"])
+    layout = replace(layouts.BOOKS, feeds=(replace(books, sheets=books.sheets + reviews.sheets),))
+    store = DocumentStore(Warehouse(spark, out_dir), empty_table(spark, "stored_docs"))
+    loader = Loader(store, read_table(spark, data_dir, "markets"), [layout])
+    loader.load(read_table(spark, data_dir, "feed_files"))
+    origin = ("file_id", "row_no", "channel")
+    return store.collection("review").select(*origin, *flat_stamps(), "book_id", "title", "stars")
+
+
+def collection_listing(store: DocumentStore, layout: Layout) -> DataFrame:
+    """The documents of the only model of `layout`."""
+    (sheet,) = layout.sheets
+    fields = (field.target for field in sheet.fields)
+    return store.collection(sheet.model).select(*_IDENTITY, "doc_id", *flat_stamps(), *fields)
+
+
 def dealer_listing(dealers: DataFrame) -> DataFrame:
     codes = joined("nullif(array_compact(services.code), array())", ",")
     fields = (field.target for field in layouts.DEALER_LINE_FIELDS)
@@ -148,7 +178,4 @@ def _load(spark: SparkSession, data_dir: str, out_dir: str | None, layout: Layou
 def _load_collection(
     spark: SparkSession, data_dir: str, out_dir: str | None, layout: Layout
 ) -> DataFrame:
-    (sheet,) = layout.feeds[0].sheets
-    documents = _load(spark, data_dir, out_dir, layout).collection(sheet.model)
-    fields = (field.target for field in sheet.fields)
-    return documents.select(*_IDENTITY, "doc_id", *flat_stamps(), *fields)
+    return collection_listing(_load(spark, data_dir, out_dir, layout), layout)

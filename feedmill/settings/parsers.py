@@ -20,6 +20,7 @@ from feedmill.settings.values import (
     require,
     whole_number,
 )
+from feedmill.sources.readers import registered_readers
 from feedmill.spec import (
     PARSER_TYPES,
     AnyField,
@@ -76,7 +77,7 @@ _KEYS = {
 
 _XML_NAME = r"[^\W\d][\w-]*"
 _RECORD_PATH = re.compile(rf"{_XML_NAME}(\.{_XML_NAME})*")
-_CELL_PATH = re.compile(rf"(\^(?P<ancestor>{_XML_NAME})\.)?({_XML_NAME}\.)*(@?{_XML_NAME}|#)")
+_CELL_PATH = re.compile(rf"(\^(?P<ancestor>{_XML_NAME})\.)?({_XML_NAME}\.)*(@?{_XML_NAME}|#)|\.")
 
 # The constant of a field that has no source.
 _NO_VALUE = " "
@@ -94,6 +95,7 @@ def read_feed(settings: dict, folders: Sequence[Path]) -> Feed:
             parts.append(_parser(json.loads(path.read_text("utf-8")), model_name(entry["type"])))
     sheets = tuple(sheet for part in parts for sheet in part.sheets)
     require(sheets, "a feed needs at least one sheet")
+    parts = [part for part in parts if part.format is not Format.CUSTOM] or parts
     file_format, reader = parts[0].format, dict(parts[0].reader)
     alike = all((part.format, part.reader) == (file_format, reader) for part in parts)
     require(alike, "the parsers of a feed must agree in format, separator and quote mark")
@@ -104,7 +106,9 @@ def read_feed(settings: dict, folders: Sequence[Path]) -> Feed:
 
 def _parser(settings: dict, model: str) -> Feed:
     known_keys(settings, _KEYS["parser"])
-    file_format = choice(settings, "parserType", PARSER_TYPES)
+    readers = registered_readers()
+    formats = PARSER_TYPES | dict.fromkeys(readers, Format.CUSTOM)
+    file_format = choice(settings, "parserType", formats)
     marks = {}
     if file_format is Format.DELIMITED:
         marks["field_sep"] = settings.get("separator") or ","
@@ -114,6 +118,7 @@ def _parser(settings: dict, model: str) -> Feed:
     for position, entry in enumerate(settings["sheets"]):
         with located(f"sheet {position}"):
             sheet = _sheet(entry, model, file_format)
+            sheet = replace(sheet, reader=readers.get(settings["parserType"]))
             sheets.append(_child(sheet, entry["join"], file_format) if "join" in entry else sheet)
     return Feed(file_format, tuple(sheets), marks)
 
@@ -122,6 +127,8 @@ def _sheet(settings: dict, model: str, file_format: Format) -> Sheet:
     known_keys(settings, _KEYS["sheet"])
     tab = whole_number(settings["index"]) if file_format is Format.WORKBOOK else 0
     path = ""
+    if file_format is Format.CUSTOM:
+        tab = whole_number(settings.get("index", 0))
     if file_format is Format.XML:
         # Every step follows all its repeats, so a wildcard between steps adds nothing.
         path = re.sub(r"\.?\*", "", settings["index"])

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_SETTLING = RLock()
+
 
 class FileSystem:
     """The few small-file operations that jobs need, on whatever storage holds `root`."""
@@ -34,7 +37,7 @@ class FileSystem:
 
     def subfolders(self, folder: str, depth: int) -> list[str]:
         """The partition folders that lie `depth` levels below `folder`, relative to it."""
-        found = self._storage.globStatus(self._path(_glob_quoted(folder) + "/*=*" * depth)) or []
+        found = self._storage.globStatus(self._path(glob_quoted(folder) + "/*=*" * depth)) or []
         return sorted("/".join(str(entry.getPath()).split("/")[-depth:]) for entry in found)
 
     def modified_millis(self, path: str) -> int:
@@ -59,8 +62,9 @@ class FileSystem:
 
     def settled(self, path: str, decide: Callable[[], str]) -> str:
         """The text of a file that the first run to need it creates, so that later runs agree."""
-        if not self.exists(path):
-            self.create(path, decide())
+        with _SETTLING:
+            if not self.exists(path):
+                self.create(path, decide())
         return self.read(path)
 
     def move(self, source: str, target: str) -> None:
@@ -141,5 +145,6 @@ def _folder_for_local_mode() -> str:
     return f"file://{tempfile.mkdtemp(prefix='feedmill-')}"
 
 
-def _glob_quoted(path: str) -> str:
+def glob_quoted(path: str) -> str:
+    """The glob pattern that matches exactly `path`."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

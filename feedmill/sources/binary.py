@@ -19,6 +19,7 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,10 @@ from feedmill.functions.sql import Sql, columns
 # This module travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Grid = list[list[str | None]]
+Row = list[str | None]
+Grid = list[Row]
+# Each row with whether it is the header.
+Worksheet = Iterator[tuple[bool, Row]]
 
 _DECODED = pa.struct([("encoding", pa.string()), ("text", pa.string())])
 _CHUNK = pa.struct(
@@ -43,9 +47,10 @@ _CHUNK = pa.struct(
         ("rows", pa.list_(pa.list_(pa.string()))),
     ]
 )
+CHUNK_TYPE = from_arrow_type(_CHUNK)
 # Chunks, and the batches that carry them, end with the row that takes them beyond this size.
 CHUNK_BYTES = 4 * 2**20
-_DAMAGE = (
+READ_ERRORS = (
     ElementTree.ParseError,
     zipfile.BadZipFile,
     zlib.error,
@@ -71,6 +76,20 @@ def decoded(payload: Column, encodings: Column) -> Column:
     return decode(payload, encodings)
 
 
+def misfits(payload: Column, encodings: Column) -> Column:
+    """A number whose bit i is set if encoding i cannot decode the bytes; 0 for null."""
+
+    @F.arrow_udf("bigint")
+    def tried(payloads: pa.Array, choices: pa.Array) -> pa.Array:
+        bits = [0] * len(payloads)
+        for row in pc.indices_nonzero(payloads.is_valid()).to_pylist():
+            payload, names = payloads[row].as_py(), choices[row].as_py()
+            bits[row] = sum(1 << at for at, own in enumerate(names) if not _decode(payload, [own]))
+        return pa.array(bits, pa.int64())
+
+    return tried(payload, encodings)
+
+
 def unpacked(files: DataFrame, request: Sql) -> DataFrame:
     """Repeat each workbook or XML file, without its `payload`, for each `chunk` of its sheets.
 
@@ -86,9 +105,10 @@ def unpacked(files: DataFrame, request: Sql) -> DataFrame:
     * `{"paths": [{"path": record path, "cells": [[cell path, joiner], ...]}, ...]}` reads XML: an
       empty header row, then one row per element. A record path names the elements from the root,
       dotted. A cell path starts at the record, or with `^name` at that ancestor, and may end in
-      `@attribute`, or in `#` for the element's position in the file.
+      `@attribute`, or in `#` for the element's position in the file. With a null joiner, the cell
+      is the outline of the elements at that path (see `subtree_json`).
     """
-    chunk = StructField("chunk", from_arrow_type(_CHUNK))
+    chunk = StructField("chunk", CHUNK_TYPE)
     requested = files.select("*", *columns(chunk=request))
     return requested.mapInArrow(_unpack, StructType([*files.schema, chunk]))
 
@@ -118,28 +138,34 @@ def _chunks(payload: pa.BinaryScalar, request: str | None) -> Iterator[tuple[tup
     """A file's chunks with their sizes. Until then its cells only refer to shared strings."""
     wish = json.loads(request or "{}")
     grids = _read(payload.as_py(), wish) if wish else None
-    if grids is None:
-        yield None, 0
-        return
+    return iter([(None, 0)]) if grids is None else chunks_of(grids, wish.get("tabs"))
+
+
+def chunks_of(grids: list[Grid], tabs: list[int] | None = None) -> Iterator[tuple[tuple, int]]:
+    """The chunks, with their sizes, of the `tabs` among a file's sheets or of them all."""
     sizes = [len(grid) for grid in grids]
-    for asked, slot in enumerate(wish.get("tabs") or range(len(grids))):
+    for asked, slot in enumerate(tabs or range(len(grids))):
         if slot >= len(grids):
             yield (sizes, asked, None, 0, None), 0
             continue
         grid, start, size = grids[slot], 0, 0
         for end, row in enumerate(grid, 1):
-            size += 4 * (len(row) + 1) + sum(map(len, filter(None, row)))
+            size += row_bytes(row)
             if size >= CHUNK_BYTES or end == len(grid):
                 yield (sizes, asked, grid[0], start, grid[start:end]), size
                 start, size = end, 0
 
 
+def row_bytes(row: Row) -> int:
+    return 4 * (len(row) + 1) + sum(map(len, filter(None, row)))
+
+
 def _read(payload: bytes | None, wish: dict) -> list[Grid] | None:
     try:
         if "paths" in wish:
             return _read_xml(payload or b"", wish["paths"])
-        return _read_workbook(payload or b"")
-    except _DAMAGE:
+        return list(map(_grid, open_workbook(io.BytesIO(payload or b""))))
+    except READ_ERRORS:
         return None
 
 
@@ -152,38 +178,54 @@ def _decode(payload: bytes | None, encodings: list[str]) -> tuple[str, bytes] |
     return None
 
 
-def _read_workbook(payload: bytes) -> list[Grid]:
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+def open_workbook(file: IO[bytes]) -> list[Worksheet]:
+    """The worksheets in the order of their tabs. Each is only unzipped as it is read."""
+    archive = zipfile.ZipFile(file)
+
+    def part(target: str) -> IO[bytes]:
+        return archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
+
+    def worksheet(tab: Element) -> Worksheet:
+        yield from _worksheet(part(targets[_attribute(tab, "id")]), shared, space)
 
-        def part(target: str) -> IO[bytes]:
-            return archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
+    workbook = ElementTree.parse(part("workbook.xml")).getroot()
+    space = workbook.tag.removesuffix("workbook")
+    targets, shared = {}, []
+    for link in ElementTree.parse(part("_rels/workbook.xml.rels")).getroot():
+        targets[link.attrib["Id"]] = target = link.attrib["Target"]
+        if link.attrib["Type"].endswith("/sharedStrings"):
+            shared = [_string(item, space) for item in _each(part(target), f"{space}si")]
+    return list(map(worksheet, workbook.iterfind(f"{space}sheets/{space}sheet")))
 
-        workbook = ElementTree.parse(part("workbook.xml")).getroot()
-        space = workbook.tag.removesuffix("workbook")
-        targets, shared = {}, []
-        for link in ElementTree.parse(part("_rels/workbook.xml.rels")).getroot():
-            targets[link.attrib["Id"]] = target = link.attrib["Target"]
-            if link.attrib["Type"].endswith("/sharedStrings"):
-                shared = [_string(item, space) for item in _each(part(target), f"{space}si")]
-        tabs = workbook.iterfind(f"{space}sheets/{space}sheet")
-        return [_worksheet(part(targets[_attribute(tab, "id")]), shared, space) for tab in tabs]
+
+def _grid(worksheet: Worksheet) -> Grid:
+    grid: Grid = [[]]
+    for is_header, cells in worksheet:
+        if is_header:
+            grid[0] = cells
+        else:
+            grid.append(cells)
+    return grid
 
 
 def _each(xml: IO[bytes], tag: str) -> Iterator[Element]:
     """The elements with this tag one at a time, so that a large part is never held as a tree."""
-    for _, element in ElementTree.iterparse(xml):
+    builder = ElementTree.TreeBuilder()
+    document = parent = builder.start("document", {})
+    for _, element in ElementTree.iterparse(xml, parser=ElementTree.XMLParser(target=builder)):
         if element.tag == tag:
             yield element
-            element.clear()
+            if element not in parent:
+                parent = next(each for each in document.iter() if element in each)
+            parent.remove(element)
 
 
-def _worksheet(xml: IO[bytes], shared: list[str], space: str) -> Grid:
+def _worksheet(xml: IO[bytes], shared: list[str], space: str) -> Worksheet:
     cell_tag, value_tag, inline_tag = f"{space}c", f"{space}v", f"{space}is"
-    grid: Grid = [[]]
     row_no = 0
     for row in _each(xml, f"{space}row"):
         row_no = int(row.get("r", row_no + 1))
-        cells, column = grid[0] if row_no == 1 else [], -1
+        cells, column = [], -1
         for cell in row.findall(cell_tag):
             address = cell.get("r")
             column = _column_no(address) if address else column + 1
@@ -192,9 +234,8 @@ def _worksheet(xml: IO[bytes], shared: list[str], space: str) -> Grid:
             if value := shared[int(value)] if value and cell.get("t") == "s" else value:
                 cells += [None] * (column - len(cells))
                 cells.append(value)
-        if row_no != 1 and any(map(_has_value, cells)):
-            grid.append(cells)
-    return grid
+        if row_no == 1 or any(map(_has_value, cells)):
+            yield row_no == 1, cells
 
 
 def _has_value(cell: str | None) -> bool:
@@ -286,9 +327,9 @@ def _xml_records(
     ]
 
 
-def _xml_cell(element: Element, position: int, path: list[str], joiner: str) -> str:
+def _xml_cell(element: Element, position: int, path: list[str], joiner: str | None) -> str:
     elements = [element]
-    for step in path:
+    for step in filter(None, path):
         if step == "#":
             return str(position)
         if step.startswith("@"):
@@ -296,5 +337,14 @@ def _xml_cell(element: Element, position: int, path: list[str], joiner: str) ->
             break
         elements = [child for found in elements for child in found.findall(step)]
     else:
+        if joiner is None:
+            return json.dumps([entry for found in elements for entry in _outline(found)])
         texts = ["".join(found.itertext()) for found in elements]
     return joiner.join(filter(None, [text.strip(WHITE_SPACE) for text in texts]))
+
+
+def _outline(top: Element) -> Iterator[tuple[str, int, str | None]]:
+    for element in top.iter():
+        text = "".join(filter(None, [element.text, *(child.tail for child in element)]))
+        yield element.tag, len(element.attrib) + len(element), text.strip(WHITE_SPACE) or None
+        yield from (("@" + key.rpartition("}")[2], 0, value) for key, value in element.items())

@@ -1,5 +1,6 @@
 """Read a landing area on a file system or object store as a table of landed files."""
 
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -8,29 +9,62 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.functions import paths
 from feedmill.functions.dates import in_utc
 from feedmill.functions.sql import Sql, columns
+from feedmill.operators.lookup import union_all
 from feedmill.sinks.folders import FileSystem
+from feedmill.sources.locations import storage_of
+from feedmill.sources.tables import SCHEMAS, empty_table
 
 UPLOAD_FOLDERS = "*/*/*/upload"
+# From about one split on, a text file is better read by several tasks.
+LARGE_FILE_BYTES = 2**27
 
 
-def read_landing(spark: SparkSession, root: str, folders: str = UPLOAD_FOLDERS) -> DataFrame:
+def read_landing(
+    spark: SparkSession, root: str, folders: str = UPLOAD_FOLDERS, in_place_above: int | None = None
+) -> DataFrame:
     """The files in the `folders` (a glob pattern) under `root`, shaped like `feed_files`.
 
     A pattern is used because a recursive listing skips the dark folders, whose names start with
-    an underscore. A name that lands again gets a new `file_id`.
+    an underscore; there may be no such folder yet. A name that lands again gets a new `file_id`.
+    A file of more than `in_place_above` bytes has a `path` in place of its `payload`.
     """
+    if FileSystem(spark, root).last_name(f"{root}/{folders}") is None:
+        return empty_table(spark, "feed_files")
     depth = folders.count("/") + 1
     key = f"substring_index(path, '/', -{depth + 1})"
+    described = {
+        "file_id": f"xxhash64({key}, modificationTime, length)",
+        "folder": f"concat(substring_index({key}, '/', {depth}), '/')",
+        "file_name": paths.file_name("path"),
+        "landed_at": in_utc("modificationTime"),
+        "payload": "content",
+    }
     filled = spark.read.load(f"{root}/{folders}", "binaryFile")
-    return filled.unionByName(_empty_files(filled, root, key)).select(
-        *columns(
-            file_id=f"xxhash64({key}, modificationTime, length)",
-            folder=f"concat(substring_index({key}, '/', {depth}), '/')",
-            file_name=paths.file_name("path"),
-            landed_at=in_utc("modificationTime"),
-            payload="content",
-        )
-    )
+    parts = [filled]
+    if in_place_above is not None:
+        large = filled.where(f"length > {in_place_above}")
+        listed = large.selectExpr("* EXCEPT (content)", "_metadata.file_path AS address")
+        parts, described["path"] = [filled.where(f"length <= {in_place_above}"), listed], "address"
+    return union_all([*parts, _empty_files(filled, root, key)]).select(*columns(**described))
+
+
+def read_named(listing: DataFrame, root: str) -> DataFrame:
+    """Add the `payload` that now lies under each `folder` and `file_name` below `root`.
+
+    Tasks open exactly these keys, and nothing is listed. An object that is gone has no bytes.
+    """
+
+    def fetched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, top = storage_of(root)
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            path, payload = f"{top}/{file['folder'][0]}{file['file_name'][0]}", b""
+            if ".." not in path.split("/") and storage.get_file_info(path).is_file:
+                with storage.open_input_file(path) as stream:
+                    payload = stream.read()
+            yield file.append_column("payload", pa.array([payload]))
+
+    named = listing.select("file_id", "folder", "file_name", "landed_at")
+    return named.mapInArrow(fetched, SCHEMAS["feed_files"])
 
 
 def _empty_files(filled: DataFrame, root: str, key: Sql) -> DataFrame:

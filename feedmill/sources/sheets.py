@@ -6,7 +6,7 @@ unless all text is UTF-8, `encodings`. All other columns are passed on.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import cells
 from feedmill.functions.sql import Sql, any_of, case, columns, evaluated_once, is_in, literal
+from feedmill.operators.lookup import union_all
 from feedmill.sources import binary, text
-from feedmill.spec import Format, Layout, PlacedSheet, leaves, placed_sheets
+from feedmill.sources.readers import opened_by
+from feedmill.spec import Field, Format, Layout, PlacedSheet, leaves, placed_sheets
 
 CHUNK_ROWS = 4096
 
-_TEXT_FORMATS = (Format.DELIMITED, Format.FIXED_WIDTH)
+TEXT_FORMATS = (Format.DELIMITED, Format.FIXED_WIDTH)
 
 # Why a file of each format may be unreadable.
 DAMAGE = {
@@ -38,7 +40,7 @@ def read_sheets(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     * `shape`: `unreadable`, `absent`, `empty`, `narrow` or `ok`;
     * `fault`: why the whole file must be set aside, or null.
     """
-    return _read_parts(*_with_feed(files, layouts)).where("first_row = 0").drop("grid")
+    return _read_parts(files, placed_sheets(layouts)).where("first_row = 0").drop("grid")
 
 
 def read_rows(files: DataFrame, layouts: Sequence[Layout], **per_sheet: Sql) -> DataFrame:
@@ -51,7 +53,9 @@ def read_rows(files: DataFrame, layouts: Sequence[Layout], **per_sheet: Sql) ->
     * `is_record`: true for data rows, unless the file is faulty or the sheet narrow;
     * the `per_sheet` columns, which are worked out from the header once and not for every row.
     """
-    return read_feed_rows(*_with_feed(files, layouts), **per_sheet)
+    placed = placed_sheets(layouts)
+    parts = _read_parts(files, placed).select("*", *columns(**per_sheet))
+    return with_cells(spread_rows(parts), {sheet.format for sheet in placed})
 
 
 def read_feed_rows(files: DataFrame, formats: Collection[Format], **per_sheet: Sql) -> DataFrame:
@@ -60,12 +64,17 @@ def read_feed_rows(files: DataFrame, formats: Collection[Format], **per_sheet: S
     Their `feed` has a `format` among `formats`, the `request` for `binary.unpacked`, and `sheets`.
     These have at least `slot`, `sheet_no` and `required_width`, and their fields become columns.
     """
-    parts = _read_parts(files, formats).select("*", *columns(**per_sheet))
-    rows = spread_rows(parts).selectExpr("* EXCEPT (row)", f"{_cut('row', formats)} AS cells")
+    parts = by_sheet(_open_files(files, formats), formats).select("*", *columns(**per_sheet))
+    return with_cells(spread_rows(parts), formats)
+
+
+def with_cells(rows: DataFrame, formats: Collection[Format]) -> DataFrame:
+    """Replace each `row` of a sheet by its `cells`, `values` and `is_record` (see `read_rows`)."""
+    rows = rows.selectExpr("* EXCEPT (row)", f"{_cut('row', formats)} AS cells")
     values = case(
         [
             (_is_format(Format.XML), _normalised(cells.XML_MISSING_WORDS)),
-            (_is_format(Format.FIXED_WIDTH), "cells"),
+            (is_in("format", [Format.FIXED_WIDTH, Format.CUSTOM]), "cells"),
         ],
         otherwise=_normalised(cells.MISSING_WORDS),
     )
@@ -96,28 +105,52 @@ def files_in_formats(
     files: DataFrame, layouts: Sequence[Layout], formats: Sequence[Format]
 ) -> DataFrame:
     """The files that their layout expects in one of `formats`."""
-    wanted = (placed for placed in placed_sheets(layouts) if placed.format in formats)
-    return files.where(any_of(dict.fromkeys(map(_is_file_of, wanted))))
+    return files.where(_is_any_of(p for p in placed_sheets(layouts) if p.format in formats))
 
 
-def xml_cells(placed: PlacedSheet) -> list[tuple[str, str]]:
-    """The path and joiner of each cell in a row of an XML sheet."""
+def xml_cells(placed: PlacedSheet) -> list[tuple[str, str | None]]:
+    """The `xml_cell`s in a row of an XML sheet."""
     read = (field for field in leaves(placed.sheet.fields) if not field.constant)
-    return list(dict.fromkeys((field.origin, field.joiner) for field in read))
+    return list(dict.fromkeys(map(xml_cell, read)))
 
 
-def _with_feed(files: DataFrame, layouts: Sequence[Layout]) -> tuple[DataFrame, set[Format]]:
-    placed = placed_sheets(layouts)
-    described = _with_feed_readers(files, placed).select("*", *columns(feed=_feed_of_file(placed)))
-    return described, {sheet.format for sheet in placed}
+def xml_cell(field: Field) -> tuple[str, str | None]:
+    """A field's path and joiner. A raw element has no joiner, as its texts are kept apart."""
+    is_subtree = field.raw and not {"@", "#"} & set(field.origin)
+    return field.origin, None if is_subtree else field.joiner
+
+
+def with_feed(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
+    """Add the `feed` that `read_feed_rows` describes; null for a file that has none of `placed`."""
+    return _with_feed_readers(files, placed).select("*", *columns(feed=_feed_of_file(placed)))
 
 
-def _read_parts(files: DataFrame, formats: Collection[Format]) -> DataFrame:
-    """The result of `read_sheets` for each part of a sheet: its `grid` of rows from `first_row`."""
+def _read_parts(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
+    """The result of `read_sheets` for each part of a sheet: its `grid` of rows from `first_row`.
+
+    The built-in parsers share one pass, and each reader has its own. The first reports strays.
+    """
+    parts = []
+    for reader in sorted(dict.fromkeys(each.sheet.reader for each in placed), key=bool):
+        own = [each for each in placed if each.sheet.reader == reader]
+        described, formats = with_feed(files, own), {each.format for each in own}
+        if reader:
+            opened = opened_by(reader, described.where("feed IS NOT NULL"))
+            strays = [] if parts else [described.where(f"{_is_any_of(placed)} IS NOT TRUE")]
+            opened = union_all([opened, *strays]).fillna(0, "first_row")
+        elif len(own) < len(placed):
+            is_own = f"feed IS NOT NULL OR {_is_any_of(placed)} IS NOT TRUE"
+            opened = _open_files(described.where(is_own), formats)
+        else:
+            opened = _open_files(described, formats)
+        parts.append(by_sheet(opened, formats))
+    return union_all(parts)
+
+
+def by_sheet(opened: DataFrame, formats: Collection[Format]) -> DataFrame:
+    """Repeat each chunk of a file for the sheets that it is of, and describe these."""
     own = "IF(asked IS NULL, feed.sheets, slice(feed.sheets, asked + 1, 1))"
-    sheets = _open_files(files, formats).selectExpr(
-        "*", f"{_fault(formats)} AS fault", f"inline_outer({own})"
-    )
+    sheets = opened.selectExpr("*", f"{_fault(formats)} AS fault", f"inline_outer({own})")
     size, header = "get(sizes, slot)", f"coalesce({_cut('head', formats)}, array())"
     measured = sheets.selectExpr(
         "*",
@@ -144,7 +177,7 @@ def _open_files(files: DataFrame, formats: Collection[Format]) -> DataFrame:
     files = files.select("*", "feed.format")
     if Format.DELIMITED in formats:
         files = text.with_dialect(files)
-    content, texts = text.decoded_utf8(), [kind for kind in _TEXT_FORMATS if kind in formats]
+    content, texts = text.decoded_utf8(), [kind for kind in TEXT_FORMATS if kind in formats]
     if texts and "encodings" in files.columns:
         files, content = files.select("*", text.transcoded(is_in("format", texts))), text.decoded()
     cuts = {Format.DELIMITED: text.records(content), Format.FIXED_WIDTH: text.lines(content)}
@@ -201,6 +234,8 @@ def _request(sheets: Sequence[PlacedSheet]) -> str:
     match sheets[0].format:
         case Format.WORKBOOK:
             return json.dumps({"tabs": [placed.slot for placed in sheets]})
+        case Format.CUSTOM:
+            return json.dumps({"tabs": [placed.sheet.tab for placed in sheets]})
         case Format.XML:
             paths = [{"path": placed.sheet.path, "cells": xml_cells(placed)} for placed in sheets]
             return json.dumps({"paths": paths})
@@ -213,6 +248,10 @@ def _is_file_of(placed: PlacedSheet) -> Sql:
     return f"({of_layout} AND feed_no = {placed.feed_no})" if placed.layout.is_set else of_layout
 
 
+def _is_any_of(placed: Iterable[PlacedSheet]) -> Sql:
+    return any_of(dict.fromkeys(map(_is_file_of, placed)))
+
+
 def _is_format(file_format: Format) -> Sql:
     return f"format = {literal(file_format)}"
 
@@ -228,7 +267,8 @@ def _normalised(missing_words: Sequence[str]) -> Sql:
 
 
 def _fault(formats: Collection[Format]) -> Sql:
-    damage = case((_is_format(kind), literal(DAMAGE[kind])) for kind in sorted(formats))
+    reasons = {kind: literal(reason) for kind, reason in DAMAGE.items()} | {Format.CUSTOM: "error"}
+    damage = case((_is_format(kind), reasons[kind]) for kind in sorted(formats))
     faults = [
         ("feed IS NULL", "'the market has no layout for this file'"),
         ("length(payload) = 0", "'no bytes'"),

@@ -12,8 +12,8 @@ from feedmill.sources import binary
 
 _BYTE_ORDER_MARK = "\ufeff"
 _FALLBACK_ENCODING = "utf-8"
-_ENCODINGS = f"concat(array_compact(coalesce(encodings, array())), array('{_FALLBACK_ENCODING}'))"
-_IS_PLAIN_UTF8 = f"({_ENCODINGS}[0] = '{_FALLBACK_ENCODING}' AND is_valid_utf8(payload))"
+ENCODINGS = f"concat(array_compact(coalesce(encodings, array())), array('{_FALLBACK_ENCODING}'))"
+_IS_PLAIN_UTF8 = f"({ENCODINGS}[0] = '{_FALLBACK_ENCODING}' AND is_valid_utf8(payload))"
 
 # Regular expressions in which %1$s stands for the separator and %2$s for the quote mark. All
 # repeats are possessive, so that no cell, however long, makes them backtrack or overflow the stack.
@@ -32,7 +32,7 @@ _PATTERNS = {
 def transcoded(wanted: Sql = "true") -> Column:
     """The `transcoded` column that `decoded` needs; valid UTF-8 is not sent to Python for it."""
     payload = F.expr(f"IF({wanted} AND NOT {_IS_PLAIN_UTF8}, payload, NULL)")
-    return binary.decoded(payload, F.expr(_ENCODINGS)).alias("transcoded")
+    return binary.decoded(payload, F.expr(ENCODINGS)).alias("transcoded")
 
 
 def encoding_used() -> Sql:

@@ -22,6 +22,19 @@ class Format(StrEnum):
     FIXED_WIDTH = "fixed_width"
     WORKBOOK = "workbook"
     XML = "xml"
+    CUSTOM = "custom"
+
+
+# From a file's bytes and a sheet's number to that sheet's rows of cells, the header first.
+ReadSheet = Callable[[bytes, int], Iterable[Iterable[str | None]]]
+
+
+class Reader(NamedTuple):
+    """A user's own parser type; see `sources.readers`."""
+
+    parser_type: str
+    read: ReadSheet
+    missing_words: tuple[str, ...]
 
 
 # The values of `parserType`.
@@ -69,7 +82,8 @@ class Field:
             `token`, or without that all of them joined by commas.
         joiner: Put between the texts of a repeated XML element.
         date_pattern: A Spark datetime pattern; ISO 8601 if empty.
-        raw: The cell is checked, but neither cleaned nor cast.
+        raw: The cell is checked, but neither cleaned nor cast. An XML element is kept whole, as
+            JSON; the path `.` is the record itself.
         distinct: A list keeps only the first of equal elements.
     """
 
@@ -159,7 +173,10 @@ class Join:
 
 @dataclass(frozen=True)
 class Sheet:
-    """The rows of one model in a file: worksheet `tab`, the XML elements at `path`, or all."""
+    """The rows of one model in a file: worksheet `tab`, the XML elements at `path`, or all.
+
+    With a `reader`, they are what that gives for `tab`, whatever the format of the feed.
+    """
 
     model: str
     fields: tuple[AnyField, ...]
@@ -167,6 +184,7 @@ class Sheet:
     path: str = ""
     priority: int | None = None
     join: Join | None = None
+    reader: Reader | None = None
 
     @property
     def required_width(self) -> int:
@@ -252,7 +270,7 @@ class PlacedSheet:
 
     @property
     def format(self) -> Format:
-        return self.feed.format
+        return Format.CUSTOM if self.sheet.reader else self.feed.format
 
     @property
     def reads_by_heading(self) -> bool:
@@ -268,7 +286,8 @@ def placed_sheets(layouts: Iterable[Layout]) -> list[PlacedSheet]:
         for feed_no, feed in enumerate(layout.feeds, start=1):
             by_priority = sorted(feed.sheets, key=lambda s: (s.priority is None, s.priority or 0))
             for position, sheet in enumerate(by_priority):
-                slot = position if feed.format is Format.XML else sheet.tab
+                alike = sum(earlier.reader == sheet.reader for earlier in by_priority[:position])
+                slot = alike if sheet.reader or feed.format is Format.XML else sheet.tab
                 rank = len(placed) - first_id
                 placed.append(PlacedSheet(len(placed), rank, slot, layout, feed_no, sheet))
     return placed

@@ -15,7 +15,7 @@ from feedmill.operators.matching import match_files
 from feedmill.sinks.folders import Stage
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Change, Warehouse
-from feedmill.sources.landing import UPLOAD_FOLDERS, read_landing
+from feedmill.sources.landing import LARGE_FILE_BYTES, UPLOAD_FOLDERS, read_landing
 from feedmill.sources.tables import read_table
 from feedmill.streaming.backfill import SLICES, backfill
 from feedmill.streaming.batches import BatchChanges, start_stream
@@ -47,7 +47,7 @@ def start_watch(
     clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
 
     def look(_: DataFrame, stage: Stage) -> Mapping[str, Change]:
-        return changes_of(read_landing(spark, root, folders), stage)
+        return changes_of(read_landing(spark, root, folders, LARGE_FILE_BYTES), stage)
 
     return start_stream(clock, warehouse, "watch", look, interval)
 

@@ -4,7 +4,9 @@ import hashlib
 import json
 import re
 from collections import Counter, defaultdict
+from datetime import timedelta
 from functools import cache, cached_property
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ from tests.by_hand.configs import parsed
 from tests.by_hand.files import FEEDS, File, feed_that_takes, fields_of, required_feeds
 from tests.by_hand.reading import (
     SPACE,
+    compact_json,
     cut_delimited,
     cut_workbook,
     decode,
@@ -23,6 +26,7 @@ from tests.by_hand.reading import (
     value,
     xml_cell,
     xml_records,
+    xml_value,
 )
 
 
@@ -70,10 +74,11 @@ def by_hand(folder):
 class ByHand:
     """Has a method for each job, named like it, that gives the job's rows."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, only=None):
         self.folder = folder
         self.markets = sorted(self.table("markets"), key=lambda market: market.market_id)
         files = (File(**vars(row)) for row in self.table("feed_files"))
+        files = (file for file in files if only is None or file.file_id in only)
         self.files = sorted(files, key=lambda file: (file.landed_at, file.file_id))
         self.held, self.deliveries = defaultdict(dict), []
         for file in self.files:
@@ -210,6 +215,41 @@ class ByHand:
 
     stream_dealer_loads = load_dealer_sets
 
+    def stream_announced_loads(self):
+        by_key, firsts = defaultdict(list), {}
+        for file in self.files:
+            by_key[file.folder + file.file_name].append(file)
+        messages = {(m.notice_id, m.received_at): m.event_json for m in self.table("notifications")}
+        for (notice_id, at), text in sorted(messages.items()):
+            sent = by_key[key_and_job(text)[0]]
+            announced = [file for file in sent if at - timedelta(days=1) <= file.landed_at <= at]
+            firsts = {file.file_id: notice_id for file in announced} | firsts
+            if not announced:
+                yield *[None] * 4, notice_id, *[None] * 4
+        columns = "collection_name stored_id file_id row_no channel owner_name country lang"
+        for row in ByHand(self.folder, only=firsts).documents(None, columns):
+            yield *row[:4], firsts.get(row[2]), *row[4:]
+
+    def load_custom_reader(self):
+        kept = []
+        for file in (file for file in self.matched if file.models == ["books"]):
+            reviews = [
+                (xml_cell(book, "@id"), xml_cell(book, "title"), xml_cell(review, "stars"))
+                for book in xml_records(file.payload, "catalog", "book") or []
+                for review in book.findall("reviews/review")
+            ]
+            new = [(file, at, row) for at, row in enumerate(reviews, 1) if row[0] and row[2]]
+            gone = {
+                old.file_id
+                for old, _, _ in kept
+                if new and old.channel == file.channel and is_in_scope(old.market, file.market)
+            }
+            kept = [review for review in kept if review[0].file_id not in gone] + new
+        for file, row_no, (book_id, title, stars) in kept:
+            market = file.market
+            stamps = (joined(market.brands), market.owner_name, market.country, market.lang)
+            yield file.file_id, row_no, file.channel, *stamps, book_id, title, integer(stars)
+
     def load_notified_files(self):
         messages = {(m.received_at, m.notice_id): m.event_json for m in self.table("notifications")}
         by_key, claimed, launches = defaultdict(list), set(), []
@@ -361,6 +401,14 @@ class ByHand:
                 stars = xml_cell(book, "reviews/review/stars", "|")
                 yield file.file_id, row_no, *(xml_cell(book, path) for path in paths), stars
 
+    def map_xml_subtrees(self):
+        for file in (file for file in self.matched if file.models == ["books"]):
+            books = xml_records(file.payload, "catalog", "book")
+            for row_no in file.sheets[0].accepted:
+                book = xml_value(books[row_no - 1])
+                parts = (book, book.get("publisher"), book.get("reviews"))
+                yield file.file_id, row_no, *map(compact_json, parts)
+
     def scan_mixed_encodings(self):
         for file in (file for file in self.matched if file.format in ("delimited", "fixed")):
             encoding, text = decode(file.payload, file.market.encodings)
@@ -400,6 +448,17 @@ class ByHand:
             kind = next((k for k, fit in fits.items() if sent and all(map(fit, sent))), "string")
             yield *column, kind, files[column], len(sent)
 
+    def load_inferred_folders(self):
+        casts = {"bigint": integer, "double": number, "boolean": lambda c: c.lower() == "true"}
+        schemas = defaultdict(dict)
+        for folder, name, kind, *_ in self.scan_csv_inferred():
+            schemas[folder][name] = kind
+        for file, _, rows in self._imports():
+            for (row_no, row), name in product(enumerate(rows, 1), schemas[file.folder]):
+                kind, cell = schemas[file.folder][name], row.get(name)
+                values = map({kind: cell and casts.get(kind, str)(cell)}.get, [*casts, "string"])
+                yield file.folder, file.file_id, row_no, name, kind, *values
+
     def load_csv_folder(self):
         items = {}
         for file, _, rows in self._imports():

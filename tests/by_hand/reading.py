@@ -1,6 +1,7 @@
 """Cells, and the rows inside files."""
 
 import io
+import json
 import math
 import re
 import zipfile
@@ -102,6 +103,20 @@ def xml_cell(element, path, joiner=", "):
     return value(joiner.join(filter(None, ((t or "").strip(SPACE) for t in texts))), NO_VALUE[:2])
 
 
+def xml_value(element):
+    """An element as the text, dictionary or None that its JSON stands for."""
+    text = "".join([element.text or "", *(child.tail or "" for child in element)]).strip(SPACE)
+    members = {f"@{name}": own for name, own in element.items()}
+    for child in element:
+        alike = [xml_value(each) for each in element.findall(child.tag)]
+        members[child.tag] = alike if len(alike) > 1 else alike[0]
+    return members | ({"#text": text} if text else {}) if members else text or None
+
+
+def compact_json(tree):
+    return tree and json.dumps(tree, ensure_ascii=False, separators=(",", ":"))
+
+
 def service_rows(payload):
     dealers = xml_records(payload, "network", "dealer")
     return dealers and [

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from feedmill.session import build_session
+from feedmill.sinks.folders import Stage
 from tests import made_up
 from tests.awkward import awkward_tables
 from tests.runs import Dataset, Runs
@@ -32,6 +33,11 @@ def harsh_spark(spark):
     return session
 
 
+@pytest.fixture
+def stage(tmp_path):
+    return Stage(str(tmp_path / "staged"))
+
+
 @pytest.fixture(scope="session")
 def test_data():
     if "TEST_DATA_DIR" not in os.environ:

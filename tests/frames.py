@@ -1,5 +1,7 @@
 """Small DataFrames from rows written out in a test."""
 
+from pathlib import Path
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,3 +19,18 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple | dict]) -> DataFra
 
 def dicts(rows: DataFrame, *order: str) -> list[dict]:
     return sorted(rows.toArrow().to_pylist(), key=lambda row: [row[column] for column in order])
+
+
+def on_storage(spark: SparkSession, folder: Path, payloads: list[bytes]) -> DataFrame:
+    """Write files that are numbered from 0, and list their `file_id` and `path`."""
+    folder.mkdir(exist_ok=True)
+    for file_id, payload in enumerate(payloads):
+        (folder / f"file {file_id}").write_bytes(payload)
+    found = spark.read.load(str(folder), "binaryFile").selectExpr(
+        "bigint(substring_index(path, ' ', -1)) AS file_id", "_metadata.file_path AS path"
+    )
+    return spark.range(len(payloads)).toDF("file_id").join(found, "file_id", "left")
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
