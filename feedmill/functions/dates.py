@@ -85,6 +85,11 @@ def second_number(value: Sql) -> Sql:
     return seconds_between("TIMESTAMP_NTZ '0001-01-01'", value)
 
 
+def epoch_micros(value: Sql) -> Sql:
+    """The microseconds from 1970 to a date-time that is in UTC, whatever the session's zone."""
+    return f"unix_micros(CAST(string({value}) || 'Z' AS TIMESTAMP_LTZ))"
+
+
 def weekday_name(day: Sql, language: Sql) -> Sql:
     """The name of day 0 (Monday) to 6, in English where the language has no names of its own."""
     names = case(

@@ -24,13 +24,13 @@ from feedmill.plans import (
     scans,
     shaping,
 )
-from feedmill.streaming import dealer_sets, files, messages, rows
+from feedmill.streaming import announcements, dealer_sets, files, messages, rows
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(loads, launches, onboarding, partners, imports, files, dealer_sets, messages, rows),
-    *(catalogue, audits, scans),
+    *(announcements, catalogue, audits, scans),
     *(cleaning, shaping, checking, combining, joining, linking, documents, browsing, maintenance),
 )
 

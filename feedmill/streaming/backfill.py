@@ -1,9 +1,11 @@
-"""Backfill: read a stored table in place as a stream, oldest part first."""
+"""Backfill: read a stored table as a stream, oldest part first."""
 
 import json
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise, zip_longest
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions.sql import Sql, all_of
@@ -31,19 +33,59 @@ def backfill(
     and a checkpoint of its own, and an interrupted backfill goes on where it was.
     """
     spark, rows = warehouse.spark, read_table(warehouse.spark, data_dir, table)
-
-    def equal_cuts() -> str:
-        shares = ", ".join(f"{part} / {slices}" for part in range(1, slices + 1))
-        (cuts,) = rows.selectExpr(f"percentile_approx({along}, array({shares}))").first()
-        return json.dumps(sorted(set(cuts or ()))[:-1])
-
-    cuts = json.loads(warehouse.files.settled(f"{warehouse.root}/_slices/{name}", equal_cuts))
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     # As a pattern, the path may name a single file as well as a folder.
     pattern = f"{data_dir}/{{{table}.parquet}}"
     stream = spark.readStream.load(pattern, "parquet", rows.schema, **limit)
-    for number, ends in enumerate(pairwise([None, *cuts, None])):
-        tests = (f"{along} {test} {end}" for test, end in zip((">", "<="), ends) if end is not None)
+    for number, is_in_slice in enumerate(_slices(warehouse, name, rows, along, slices)):
         reopened = Warehouse(spark, warehouse.root)
-        start(stream.where(all_of(tests)), reopened, name=f"{name}-{number}").awaitTermination()
+        start(stream.where(is_in_slice), reopened, name=f"{name}-{number}").awaitTermination()
     return Warehouse(spark, warehouse.root)
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A stream that is given the slices of `rows` one by one, for a query whose state spans them.
+
+    They are copied to a folder of the warehouse, so `rows` should be narrow.
+    """
+
+    warehouse: Warehouse
+    name: str
+    rows: DataFrame
+    along: Sql
+    slices: int = SLICES
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.warehouse.root}/replayed/{self.name}"
+
+    def stream(self) -> DataFrame:
+        pattern, limit = f"{self._folder}/slice-*", {"maxBytesPerTrigger": BATCH_BYTES}
+        return self.warehouse.spark.readStream.load(pattern, "parquet", self.rows.schema, **limit)
+
+    def slice_by_slice(self) -> Iterator[int]:
+        """Yield after each of `slices` has appeared whole. None is added twice by a later run."""
+        files = self.warehouse.files
+        tests = _slices(self.warehouse, self.name, self.rows, self.along, self.slices)
+        for number, is_in_slice in zip_longest(range(self.slices), tests, fillvalue="false"):
+            if not files.exists(target := f"{self._folder}/slice-{number}"):
+                with files.temporary_folder(self._folder) as draft:
+                    self.rows.where(is_in_slice).write.parquet(draft)
+                    files.move(draft, target)
+            yield number
+
+
+def _slices(warehouse: Warehouse, name: str, rows: DataFrame, along: Sql, most: int) -> list[Sql]:
+    """Conditions that cut `rows` into ranges of about equal size, the same in every run."""
+
+    def equal_cuts() -> str:
+        shares = ", ".join(f"{part} / {most}" for part in range(1, most + 1))
+        (cuts,) = rows.selectExpr(f"percentile_approx({along}, array({shares}))").first()
+        return json.dumps(sorted(set(cuts or ()))[:-1])
+
+    cuts = json.loads(warehouse.files.settled(f"{warehouse.root}/_slices/{name}", equal_cuts))
+    return [
+        all_of(f"{along} {test} {end}" for test, end in zip((">", "<="), ends) if end is not None)
+        for ends in pairwise([None, *cuts, None])
+    ]

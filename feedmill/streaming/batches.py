@@ -21,14 +21,17 @@ def start_stream(
     """Commit `changes_of` each batch: every `interval`, or until what has arrived is done.
 
     Spark may hand over a batch again after a crash. The batch's number is part of the same commit
-    as its changes, so that the second time it is known and skipped.
+    as its changes, so that the second time it is known. It is then only read, which a stream with
+    state needs in order to save that.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not warehouse.has_batch(name, batch_id):
-            with scratch(warehouse.spark) as stage:
-                if changes := changes_of(batch, stage):
-                    warehouse.commit(changes, batch=(name, batch_id))
+        if warehouse.has_batch(name, batch_id):
+            batch.write.save(format="noop", mode="append")
+            return
+        with scratch(warehouse.spark) as stage:
+            if changes := changes_of(batch, stage):
+                warehouse.commit(changes, batch=(name, batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)

@@ -46,11 +46,14 @@ class DealerSets:
         self._loader = Loader(self._store, markets, [DEALER])
         self._originals = typed_documents(stored_docs, "dealer", document_fields("dealer"))
 
-    def batch_changes(self, arrived: DataFrame, stage: Stage) -> dict[str, Change]:
-        """What the files that are new among `arrived` change."""
-        known, listing = self._warehouse.find("set_files"), None
+    def batch_changes(
+        self, arrived: DataFrame, stage: Stage, listing: DataFrame | None = None
+    ) -> dict[str, Change]:
+        """What the new files among `arrived`, or among those of them in `listing`, change."""
+        known = self._warehouse.find("set_files")
         if known is not None:
-            unseen = self._loader.backlog(arrived).join(known, "file_id", "left_anti")
+            backlog = self._loader.backlog(arrived if listing is None else listing)
+            unseen = backlog.join(known, "file_id", "left_anti")
             listing = stage(unseen.select(*arrived.drop("payload").columns))
             if listing.isEmpty():
                 return {}
