@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import cells, paths
 from feedmill.functions.sql import Sql, columns, literal, struct
+from feedmill.operators.inferred import document_values, inferred_columns, with_typed_document
 from feedmill.operators.lookup import has_key
 from feedmill.operators.mapping import field_values
 from feedmill.operators.ordering import grouped_rows
@@ -12,6 +13,7 @@ from feedmill.operators.records import cell_source
 from feedmill.operators.rowsets import split
 from feedmill.sinks.folders import scratch
 from feedmill.sinks.keyed import upsert
+from feedmill.sinks.outputs import Outputs
 from feedmill.sinks.warehouse import Warehouse, whole
 from feedmill.sources.sheets import read_rows
 from feedmill.sources.tables import read_table
@@ -25,14 +27,16 @@ _ITEM_FIELDS = (
 )
 _IMPORT = Layout("item", (Feed(Format.DELIMITED, (Sheet("item", _ITEM_FIELDS),)),))
 
+# Each name in a file's header, with the first position that has it.
+_FIRST_PLACE = struct({"column_name": "heading", "at": "int(array_position(header, heading)) - 1"})
+_NAMED_COLUMNS = f"transform(array_distinct(header), heading -> {_FIRST_PLACE})"
+
 _MAPPING_DOCUMENT = ("routing_id", "brand", "locale", "lang")
 
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of each import folder from all rows of all its files."""
-    first = struct({"column_name": "heading", "at": "int(array_position(header, heading)) - 1"})
-    named = f"transform(array_distinct(header), heading -> {first})"
-    values = _import_rows(spark, data_dir, named=named).selectExpr("*", "inline(named)")
+    values = _import_rows(spark, data_dir, named=_NAMED_COLUMNS).selectExpr("*", "inline(named)")
     cell = "IF(row_no > 0, get(cells, at), NULL)"
     return infer_types(
         values.select("folder", "column_name", "row_no", *columns(cell=cell)),
@@ -41,6 +45,27 @@ def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_inferred_folders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load import folders with unknown columns as typed documents, by the types their cells show.
+
+    Writes each folder's `columns`, the `documents` as variants, and `set_aside` with the unreadable
+    files. Returns every value as it is read back, with a row for each column of the folder.
+    """
+    own_cells = "transform(named.at, at -> IF(row_no > 0, get(values, at), NULL))"
+    by_name = f"map_from_arrays(named.column_name, {own_cells})"
+    opened = _import_rows(spark, data_dir, named=_NAMED_COLUMNS)
+    outputs, group = Outputs(spark, out_dir), ["folder"]
+    with scratch(spark) as stage:
+        rows = opened.select(*group, "file_id", "row_no", "fault", *columns(named_cells=by_name))
+        readable, unreadable = split(stage(rows), "fault IS NULL")
+        outputs.write("set_aside", unreadable.select(*group, "file_id", "fault"))
+        schemas = outputs.write("columns", inferred_columns(readable, group))
+        typed = with_typed_document(readable.where("row_no > 0").drop("fault"), schemas, group)
+        return document_values(outputs.write("documents", typed), schemas, group)
+
+
 def load_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put the rows of import files into `items`, keyed by folder and item; the latest row wins.
 
