@@ -61,15 +61,16 @@ def route_objects(objects: DataFrame, rules: Sequence[RoutingRule]) -> DataFrame
     )
 
 
-def whole_name_regex(pattern: Sql) -> Sql:
-    """`pattern` anchored at both ends, or null if it is invalid, where `RLIKE` would raise."""
+def compiled_regex(pattern: Sql) -> Sql:
+    """`pattern`, or null if it is invalid, where `RLIKE` would raise."""
+    return f"try_reflect('java.util.regex.Pattern', 'compile', {pattern})"
 
-    def compiled(regex: Sql) -> Sql:
-        return f"try_reflect('java.util.regex.Pattern', 'compile', {regex})"
 
+def whole_name_regex(pattern: Sql) -> Sql:
+    """`pattern` anchored at both ends, or null if it is invalid."""
     start, end = literal(r"\A(?:"), literal(r")\z")
-    anchored = compiled(f"concat({start}, {pattern}, {end})")
-    return f"IF({pattern} IS NOT NULL AND {compiled(pattern)} IS NOT NULL, {anchored}, NULL)"
+    anchored = compiled_regex(f"concat({start}, {pattern}, {end})")
+    return f"IF({pattern} IS NOT NULL AND {compiled_regex(pattern)} IS NOT NULL, {anchored}, NULL)"
 
 
 def required_feeds() -> Sql:

@@ -11,6 +11,7 @@ from feedmill.layouts import DEALER
 from feedmill.operators.deliveries import SET_LISTING, set_deliveries
 from feedmill.operators.lookup import union_all
 from feedmill.operators.matching import required_feeds, route_objects, with_object_key
+from feedmill.operators.routing import route_by_table
 from feedmill.plans.inputs import file_listing
 from feedmill.settings.routing import read_routing
 from feedmill.settings.values import EXAMPLE_SETTINGS
@@ -50,17 +51,34 @@ def feed_route(
     spark: SparkSession, data_dir: str, config_dir: str | Path = EXAMPLE_SETTINGS
 ) -> DataFrame:
     """Route the landed files themselves, to launch their jobs again when messages were lost."""
-    files = read_table(spark, data_dir, "feed_files")
-    objects = files.selectExpr("file_id", f"{paths.KEY_OF_FILE} AS object_key")
-    return route_objects(objects, read_routing(config_dir)).drop("database_name")
+    return route_objects(_landed_objects(spark, data_dir), read_routing(config_dir))
+
+
+def route_by_market_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the landed files by a table with a rule for each folder of each market.
+
+    A file goes to the job for its market's model and the database of its channel. Where markets
+    share a folder, the rule of the lowest comes last, and so applies.
+    """
+    places = "stack(2, 'live', live_folder, 'dark', dark_folder) AS (channel, folder)"
+    folders = read_table(spark, data_dir, "markets").selectExpr("*", places)
+    quoted = f"regexp_replace(folder, {literal(r'[^\w/ -]')}, {literal(r'\\$0')})"
+    rules = columns(
+        rule_no="-2 * market_id - int(channel = 'dark')",
+        pattern=f"concat('^', {quoted}, {literal(r'[^/]+\z')})",
+        job="'load_' || primary_model",
+        database_name="channel",
+    )
+    with scratch(spark) as stage:
+        routed = route_by_table(_landed_objects(spark, data_dir), folders.select(*rules), stage)
+        return kept(routed.drop("rule_no"))
 
 
 def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare messages with landed files by object key; an `unannounced` file launched no job."""
     messages = with_object_key(read_table(spark, data_dir, "notifications"))
     announced = messages.where("object_key IS NOT NULL").select("object_key", "notice_id")
-    files = read_table(spark, data_dir, "feed_files")
-    landed = files.selectExpr(f"{paths.KEY_OF_FILE} AS object_key", "file_id")
+    landed = _landed_objects(spark, data_dir)
     counts = union_all([announced.distinct(), landed]).groupBy("object_key")
     status = case(
         [("files > messages", "'unannounced'"), ("files < messages", "'not_landed'")], "'balanced'"
@@ -119,3 +137,8 @@ def feed_set_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _file_patterns(feed_numbers: Sql) -> Sql:
     return joined(f"transform({feed_numbers}, at -> element_at(feeds, at).file_pattern)", ",")
+
+
+def _landed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, "feed_files")
+    return files.selectExpr("file_id", f"{paths.KEY_OF_FILE} AS object_key")

@@ -12,12 +12,11 @@ from feedmill.operators.lookup import lookup
 from feedmill.operators.records import checked_rows, reject_log
 from feedmill.plans.inputs import market_files
 from feedmill.sources.landing import read_landing
+from tests.frames import plan_of
 
 OPEN_FILES_IN_PYTHON = {"feed_shape_check"}
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+# Its rules are broadcast in shares of a checked size, and meet every key.
+THETA_JOINS = {"route_by_market_rules"}
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not writes_output(job)])
@@ -31,12 +30,20 @@ def test_no_job_needs_a_broadcast_a_nested_loop_or_a_single_task(harsh_spark, sm
 def test_what_a_job_writes_needs_none_of_these_either_and_moves_bytes_once(runs, dataset, job):
     """The only broadcasts are sieves, which have a fixed size."""
     for plan in runs.write_plans(dataset, job):
-        assert not re.findall("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan.text)
+        assert not re.findall("Cartesian|SinglePartition|BatchEvalPython", plan.text)
+        assert "NestedLoop" not in plan.text or job in THETA_JOINS
         assert all("_sieve" in join for join in re.findall("BroadcastHashJoin.*", plan.text))
         assert plan.payload_exchanges in ([], ["file_id"])
         assert job != "stream_dispatch" or not re.search("Python|InArrow", plan.text)
 
 
+@pytest.mark.parametrize("job", ["scan_xml_nested", "map_xml_paths", "scan_fixed_width"])
+@pytest.mark.parametrize("dataset", ["awkward"])
+def test_a_scan_shuffles_no_bytes_of_other_layouts(runs, dataset, job):
+    (plan,) = runs.write_plans(dataset, job)
+    assert re.search(r"REPARTITION_BY_COL.*\n.*\n.*BroadcastHashJoin \[_sieve", plan.text)
+
+
 def test_files_are_read_opened_and_cut_once_whatever_is_filtered_later(spark, small_tables):
     checked = checked_rows(market_files(spark, small_tables), ALL_LAYOUTS)
     plan = plan_of(reject_log(checked.where("fault IS NULL")))
