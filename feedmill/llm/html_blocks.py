@@ -50,6 +50,14 @@ _FURNITURE_PARTS = re.compile(
 )
 # ... and the article itself.
 _ARTICLE = set("article content entry main post story".split())
+# Words that follow the one that says what an element is, as in "comment-list", and words that make
+# a name say something else about it, as in "with-sidebar".
+_FILLERS = set(
+    """area articles bar block body bottom box buttons col column container content icons inner item
+    items left links list main panel posts primary right section slot stories text top unit wrap
+    wrapper""".split()
+)
+_MODIFIERS = set("has no with without".split())
 
 # Prose counts this many times in the element in which it begins after the title.
 _LEAD_WEIGHT = 3
@@ -173,13 +181,18 @@ class _BlockReader(HTMLParser):
         self._end_block()
 
     def _describe(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        parent, names = self._current, {tag}
+        parent, names, kinds = self._current, {tag}, {tag}
         if tag not in ("html", "body"):
-            for attribute in ("class", "id", "role", "itemprop"):
-                names.update(map(str.lower, _NAME_PARTS.findall(attrs.get(attribute) or "")))
+            # The id of a heading or paragraph is a link target, and is made of its own words.
+            for attribute in ("class", "role", "itemprop", *(() if tag in _PASSAGES else ("id",))):
+                for given in (attrs.get(attribute) or "").split():
+                    words = list(map(str.lower, _NAME_PARTS.findall(given)))
+                    names.update(words)
+                    if _MODIFIERS.isdisjoint(words):
+                        kinds.update([word for word in words if word not in _FILLERS][-1:])
         is_of_article = self._open["article"] or names & (_ARTICLE - {"main"})
-        heads_page = "header" in names and not is_of_article
-        is_named = names & _FURNITURE or any(map(_FURNITURE_PARTS.search, names))
+        heads_page = "header" in kinds and not is_of_article
+        is_named = kinds & _FURNITURE or any(map(_FURNITURE_PARTS.search, kinds))
         is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
         return _Element(
             tag,
