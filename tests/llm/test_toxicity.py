@@ -1,5 +1,7 @@
 import random
 import zlib
+from collections import Counter
+from math import log
 from string import ascii_lowercase
 
 import numpy as np
@@ -10,6 +12,7 @@ from feedmill.llm import queries
 from feedmill.llm.corpus import read_corpus
 from feedmill.llm.pu_learning import SparseRows, fit_non_negative, sigmoid
 from feedmill.llm.toxicity import Training, score_toxicity, train_toxicity
+from feedmill.llm.word_features import word_features
 from tests.llm import support
 from tests.llm.support import by_id, documents, frame, prose
 
@@ -57,6 +60,46 @@ def test_the_number_of_passes_does_not_change_the_model(docs, model):
     assert other.weights.tolist() == model.weights.tolist()
 
 
+def test_the_features_are_those_that_a_plain_count_finds_telling(docs, model):
+    rows = [(row.doc_id, set(word_features(pa.array([row.text]))[0])) for row in docs.collect()]
+    in_corpus = Counter(feature for _, own in rows for feature in own)
+    in_positives = Counter(feature for at, own in rows if at % 15 == 0 for feature in own)
+
+    def is_telling(feature):
+        seen, expected = in_positives[feature], in_corpus[feature] * 100 / 1500
+        evidence = 2 * (seen * log(seen / expected) - seen + expected)
+        return seen >= 4 and 0.2 * (seen / expected) >= 0.6 and evidence >= 10
+
+    assert model.features.tolist() == sorted(filter(is_telling, in_positives))
+
+
+def test_training_follows_the_numerical_gradient_of_the_dense_risk():
+    draw, prior, penalty, clamped = np.random.default_rng(0), 0.6, 0.01, 0
+    dense = [draw.random((30, 5)) * (draw.random((30, 5)) < share) for share in (0.9, 0.1)]
+
+    def objective(weights, is_clamped):
+        positive, unlabelled = (sigmoid(rows @ weights[:-1] + weights[-1]).mean() for rows in dense)
+        hidden = unlabelled - prior * positive
+        risk = -hidden if is_clamped else prior * (1 - positive) + hidden
+        return risk + penalty / 2 * (weights[:-1] ** 2).sum(), hidden < 0
+
+    weights, mean, square = np.zeros((3, 6))
+    for step in range(1, 61):
+        clamped += (is_clamped := objective(weights, False)[1])
+        up, down = (
+            np.array([objective(weights + shift, is_clamped)[0] for shift in sign * np.eye(6)])
+            for sign in (1e-6, -1e-6)
+        )
+        gradient = (up - down) / 2e-6
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        weights = weights - 0.1 * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.99**step))
+        weights[:-1] = weights[:-1].clip(0)
+    sparse = (SparseRows(30, *rows.nonzero(), rows[rows.nonzero()]) for rows in dense)
+    fitted = fit_non_negative(*sparse, 5, prior, penalty, steps=60)
+    assert fitted == pytest.approx(weights, abs=1e-4)
+    assert 0 < clamped < 60
+
+
 def test_the_end_of_a_long_text_counts_and_length_alone_does_not(model):
     draw = random.Random(1)
     long = " ".join([prose(draw, 300)] * 400)
