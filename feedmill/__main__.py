@@ -10,6 +10,7 @@ from feedmill.operators.matching import match_files
 from feedmill.plans.onboarding import configured_loader
 from feedmill.session import build_session
 from feedmill.settings.values import SettingsError
+from feedmill.sinks.outputs import Outputs, latest_outputs, read_output
 from feedmill.sinks.store import DocumentStore
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.landing import LARGE_FILE_BYTES, UPLOAD_FOLDERS, read_landing
@@ -65,8 +66,7 @@ def _run(options: argparse.Namespace) -> None:
     else:
         result = job(spark, options.data)
         if options.out:
-            saved = Warehouse(spark, options.out).publish(**{options.job: result})
-            result = saved.read(options.job)
+            result = Outputs(spark, options.out).write(options.job, result)
     result.show()
 
 
@@ -94,13 +94,17 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _show(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(options.master), options.out)
+    spark = build_session(options.master)
+    warehouse, folders = Warehouse(spark, options.out), latest_outputs(spark, options.out)
+    tables = sorted({*warehouse.tables, *folders})
     if options.table in warehouse.tables:
         warehouse.read(options.table).show()
+    elif options.table in folders:
+        read_output(spark, folders[options.table]).show()
     elif options.table:
-        sys.exit(f"There is no table {options.table}; there are: {', '.join(warehouse.tables)}")
+        sys.exit(f"There is no table {options.table}; there are: {', '.join(tables)}")
     else:
-        print("\n".join(warehouse.tables))
+        print("\n".join(tables))
 
 
 if __name__ == "__main__":

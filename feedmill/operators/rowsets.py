@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedmill.functions.sql import Sql, columns, packed
-from feedmill.operators.lookup import lookup
+from feedmill.operators.lookup import lookup, union_all
 
 
 def first_per_key(
@@ -39,6 +39,13 @@ def without_listed(rows: DataFrame, listed: DataFrame, compared: Sequence[str])
     return lookup(rows, listed.select(*compared).distinct(), compared, "left_anti")
 
 
+def exchanged(rows: DataFrame, add: DataFrame | None, remove: DataFrame | None) -> DataFrame:
+    """`rows` without those that equal a row of `remove` in the columns it has, and with `add`."""
+    if remove is not None:
+        rows = lookup(rows, remove, remove.columns, "left_anti")
+    return rows if add is None else union_all([rows, add])
+
+
 def matching_any(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal some row of `wanted` in all its columns; nulls there match nothing."""
     return lookup(rows, wanted.dropna().distinct(), wanted.columns, "left_semi")

@@ -11,6 +11,7 @@ from feedmill.operators.ordering import with_previous_value
 from feedmill.operators.reports import parse_counts
 from feedmill.plans.inputs import file_listing, market_files
 from feedmill.sinks.folders import Stage, kept, scratch
+from feedmill.sinks.outputs import Outputs
 from feedmill.sinks.warehouse import Change, Warehouse
 from feedmill.sources.sheets import files_in_formats, read_sheets
 from feedmill.sources.tables import read_table
@@ -45,8 +46,7 @@ def feed_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def load_reject_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every rejected record with the message for its sender. `rejects` also keeps the raw cells."""
     checked = records.checked_rows(market_files(spark, data_dir), ALL_LAYOUTS)
-    written = Warehouse(spark, out_dir).publish(rejects=records.reject_log(checked))
-    return written.read("rejects").drop("cells")
+    return Outputs(spark, out_dir).write("rejects", records.reject_log(checked)).drop("cells")
 
 
 def load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     usable = checked.where("fault IS NULL").selectExpr("*", "date(landed_at) AS import_date")
     sheets = usable.groupBy("file_id", "model", "market_id", "channel", "import_date")
     report = sheets.agg(*columns(**parse_counts("failure IS NULL", is_counted="is_record")))
-    return Warehouse(spark, out_dir).publish(report=report).read("report")
+    return Outputs(spark, out_dir).write("report", report)
 
 
 def feed_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +134,11 @@ def cast_loss_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     with scratch(spark) as stage:
         staged = stage(tallies)
-        written = Warehouse(spark, out_dir).publish(
+        written = Outputs(spark, out_dir).write_all(
             warnings=staged.where("warning IS NOT NULL").select(*field, "warning.*"),
             cast_losses=staged.groupBy(*field).agg(*totals),
         )
-    return written.read("cast_losses")
+    return written["cast_losses"]
 
 
 def _headed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

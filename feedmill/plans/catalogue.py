@@ -16,7 +16,7 @@ from feedmill.plans.inputs import file_listing
 from feedmill.settings.routing import read_routing
 from feedmill.settings.values import EXAMPLE_SETTINGS
 from feedmill.sinks.folders import kept, scratch
-from feedmill.sinks.warehouse import Warehouse, whole
+from feedmill.sinks.outputs import Outputs
 from feedmill.sources.tables import read_table
 
 
@@ -42,9 +42,9 @@ def dispatch_notifications(
         [("object_key IS NULL", "'set_aside'"), ("job IS NULL", "'unrouted'")], otherwise="'launch'"
     )
     routed = route_objects(messages, read_routing(config_dir))
-    table = whole(routed.select("*", *columns(outcome=outcome)), "outcome")
-    written = Warehouse(spark, out_dir).publish(dispatch=table)
-    return written.read("dispatch").drop("received_at", "unusable_json", "database_name", "outcome")
+    judged = routed.select("*", *columns(outcome=outcome))
+    written = Outputs(spark, out_dir).write("dispatch", judged, "outcome")
+    return written.drop("received_at", "unusable_json", "database_name", "outcome")
 
 
 def feed_route(

@@ -12,7 +12,7 @@ from feedmill.operators.nesting import find_orphans
 from feedmill.operators.ordering import number_rows
 from feedmill.operators.profiling import profile
 from feedmill.plans.inputs import persons
-from feedmill.sinks.warehouse import Warehouse
+from feedmill.sinks.outputs import Outputs
 from feedmill.sources.tables import CELL_COLUMNS, read_table
 from feedmill.spec import Field
 
@@ -92,11 +92,11 @@ def quarantine_rows(spark: SparkSession, data_dir: str, out_dir: str | None = No
     failing = numbered.where("raw IS NOT NULL").select(*place, "row_no", "raw.*")
     message = validation.sender_message("0", "row_no", "reason")
     quarantine = validation.rejected_rows(failing, _STRICT_PERSON_FIELDS)
-    written = Warehouse(spark, out_dir).publish(
+    written = Outputs(spark, out_dir).write_all(
         accepted=validation.accepted_records(rows, _STRICT_PERSON_FIELDS, *place),
         quarantine=quarantine.select("*", *columns(message=message)).drop("reason"),
     )
-    return written.read("quarantine").drop(*cell_columns)
+    return written["quarantine"].drop(*cell_columns)
 
 
 def merge_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def restate_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     rows = _filled_rows(spark, data_dir, "household_rows")
     passes = validation.is_accepted(layouts.HOUSEHOLD_FIELDS)
     rejected = find_orphans(rows.where(passes), persons(spark, data_dir), layouts.PERSON_KEY)
-    logged = Warehouse(spark, out_dir).publish(rule_rejects=rejected).read("rule_rejects")
+    logged = Outputs(spark, out_dir).write("rule_rejects", rejected)
     sheet = ["market_id", "sheet_no"]
     report = rows.groupBy(*sheet).agg(*columns(**reports.parse_counts(passes)))
     return reports.restate(report, logged, sheet)

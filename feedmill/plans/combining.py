@@ -13,7 +13,7 @@ from feedmill.operators.ordering import grouped_rows, number_rows
 from feedmill.operators.rowsets import first_per_key, without_listed
 from feedmill.operators.validation import accepted_records
 from feedmill.plans.inputs import dealer_sites, persons
-from feedmill.sinks.warehouse import Warehouse
+from feedmill.sinks.outputs import Outputs
 from feedmill.sources.tables import CELL_COLUMNS, read_table
 from feedmill.spec import Field
 
@@ -86,7 +86,7 @@ def merge_nested(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     nested = merged.selectExpr("*", f"inline({variants})").select(
         *SITE_KEY, "policy", "record.*", "services"
     )
-    written = Warehouse(spark, out_dir).publish(merged_dealers=nested).read("merged_dealers")
+    written = Outputs(spark, out_dir).write("merged_dealers", nested)
     services = columns(services=joined("services", ";"))
     return written.select(*SITE_KEY, "policy", "dealer_name", "email", "address.*", *services)
 
@@ -98,7 +98,7 @@ def group_rows(
     group = ("market_id", "manufacturer_name", "model_name")
     rows = map_fields(read_table(spark, data_dir, "car_rows"), layouts.USED_CAR_FIELDS, *_CAR_PLACE)
     groups = grouped_rows(rows, group, FEED_ORDER, "listings", page_rows)
-    written = Warehouse(spark, out_dir).publish(car_groups=groups).read("car_groups")
+    written = Outputs(spark, out_dir).write("car_groups", groups)
     members = written.selectExpr("*", "posexplode(listings.row_id) AS (at, row_id)")
     return members.selectExpr("row_id", *group, "first_pos + at AS pos", "group_size")
 

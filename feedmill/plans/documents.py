@@ -16,7 +16,7 @@ from feedmill.operators.rules import MarketRules, Tables, run_rules, stacked, st
 from feedmill.operators.scopes import STAMPS
 from feedmill.operators.validation import is_accepted, rejected_rows
 from feedmill.plans import inputs
-from feedmill.sinks.warehouse import Warehouse, whole
+from feedmill.sinks.outputs import Outputs
 from feedmill.sources.tables import read_table
 
 
@@ -40,9 +40,9 @@ def export_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     sites = inputs.dealer_sites(spark, data_dir, layouts.ADDRESS, layouts.SERVICE_CODES)
     stamped = stamp(sites, read_table(spark, data_dir, "markets"), "'dealer'")
     fields = ("dealer_id", "site_id", "dealer_name", "address", "services", *STAMPS)
-    warehouse = Warehouse(spark, out_dir).publish(dealers=stamped.select("row_id", *fields))
-    dealers = warehouse.read("dealers")
-    warehouse.publish(dealer_export=whole(dealers.drop("row_id"), file_format="json"))
+    outputs = Outputs(spark, out_dir)
+    dealers = outputs.write("dealers", stamped.select("row_id", *fields))
+    outputs.write("dealer_export", dealers.drop("row_id"), file_format="json")
     return dealers.select("row_id", *columns(document=f"to_json({packed(fields)})"))
 
 
@@ -64,12 +64,12 @@ def build_person_documents(
         sized, occupations, PERSON_KEY, ["row_id"], element="occupation", path="occupations"
     )
     documents = stamp(people, read_table(spark, data_dir, "markets"), "'person'")
-    warehouse = Warehouse(spark, out_dir).publish(
+    outputs = Outputs(spark, out_dir)
+    written = outputs.write_all(
         persons=documents.drop("filled_count", "id_prefix"),
         quarantine=_unusable_person_rows(spark, data_dir),
-    )
-    written = warehouse.read("persons")
-    warehouse.publish(person_export=whole(written, file_format="json"))
+    )["persons"]
+    outputs.write("person_export", written, file_format="json")
     return written.select(
         *PERSON_KEY,
         "full_name",

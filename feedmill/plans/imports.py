@@ -119,9 +119,9 @@ def load_mapping_tables(
     entry = columns(**fields, value_pairs=cells.list_or_empty("value_pairs"))
     entries = placed.select(*_MAPPING_DOCUMENT, "row_id", *entry)
     documents = grouped_rows(entries, _MAPPING_DOCUMENT, ["row_id"], "mapping_table", page_rows)
-    written = Warehouse(spark, out_dir).publish(mapping_documents=documents, set_aside=unplaced)
+    written = Outputs(spark, out_dir).write_all(mapping_documents=documents, set_aside=unplaced)
     return (
-        written.read("mapping_documents")
+        written["mapping_documents"]
         .selectExpr("*", "posexplode(mapping_table) AS (at, entry)")
         .selectExpr(
             "entry.row_id",

@@ -17,7 +17,7 @@ from feedmill.operators.mapping import field_values, map_fields
 from feedmill.operators.rowsets import split
 from feedmill.operators.validation import is_accepted, rejected_rows
 from feedmill.plans.inputs import dealer_sites, household, opening_hours, persons
-from feedmill.sinks.warehouse import Warehouse
+from feedmill.sinks.outputs import Outputs
 from feedmill.sources.tables import CELL_COLUMNS, read_table
 from feedmill.spec import Field
 
@@ -37,10 +37,10 @@ def join_nest_list(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         element="occupation",
         path="occupations",
     )
-    written = Warehouse(spark, out_dir).publish(
+    written = Outputs(spark, out_dir).write_all(
         persons=nested, rejected_children=rejected_rows(raw_children, sheet.fields)
     )
-    return written.read("persons").select(
+    return written["persons"].select(
         "row_id",
         *PERSON_KEY,
         *columns(
@@ -54,7 +54,7 @@ def join_nest_struct(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Give each dealer site an `hours` object with the latest value of each field, as `dealers`."""
     sites, hours = dealer_sites(spark, data_dir), opening_hours(spark, data_dir)
     nested = nesting.attach_object(sites, hours, SITE_KEY, ["row_id"], _PERIOD, "hours")
-    written = Warehouse(spark, out_dir).publish(dealers=nested).read("dealers")
+    written = Outputs(spark, out_dir).write("dealers", nested)
     return written.selectExpr("row_id", "hours IS NOT NULL AS has_hours", "hours.*")
 
 
@@ -80,7 +80,7 @@ def join_nest_path(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         fields=["row_id", "weekday_no", "end_date", "remark"],
         path="opening.regular.latest",
     )
-    written = Warehouse(spark, out_dir).publish(dealers=nested).read("dealers")
+    written = Outputs(spark, out_dir).write("dealers", nested)
     return written.select(
         "row_id",
         *columns(
@@ -146,11 +146,11 @@ def join_group_members(
     flagged = with_latest_group(groups).select(
         *groups.columns, *columns(is_latest="group_row_id <=> dealer_group.group_row_id")
     )
-    written = Warehouse(spark, out_dir).publish(
+    written = Outputs(spark, out_dir).write_all(
         groups=nesting.attach_rows(flagged, dealers, _GROUP_KEY, FEED_ORDER, "dealers", page_rows),
         dealers=with_latest_group(dealers, *group_cells),
     )
-    members = written.read("groups").selectExpr("*", "posexplode_outer(dealers) AS (at, dealer)")
+    members = written["groups"].selectExpr("*", "posexplode_outer(dealers) AS (at, dealer)")
     listed = members.selectExpr(
         "market_id",
         "group_row_id",
@@ -160,7 +160,7 @@ def join_group_members(
         "group_name",
         "dealer.dealer_name",
     )
-    loners = written.read("dealers").where("dealer_group IS NULL")
+    loners = written["dealers"].where("dealer_group IS NULL")
     unlisted = loners.selectExpr(
         "market_id", "row_id AS dealer_row_id", "false AS embedded", "dealer_name"
     )

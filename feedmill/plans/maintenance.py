@@ -1,21 +1,24 @@
 """Change the document store in `out_dir`: append, replace, upsert, mark, delete and roll back.
 
-Documents are saved before they are deleted. Saved copies are never dropped; `saved_in` says with
-which commit each was added.
+Each job works out the new content of a collection and writes it to a new folder, after the
+documents that it takes out. A run that dies leaves each collection either as it was or wholly
+changed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions.sql import Sql, case, columns, is_in, literal
 from feedmill.layouts import FEED_ORDER, PERSON_DETAILS, PERSON_KEY
 from feedmill.operators.lookup import lookup, union_all
-from feedmill.operators.rowsets import last_per_key
+from feedmill.operators.rowsets import exchanged, last_per_key
 from feedmill.operators.rules import stamp
 from feedmill.operators.scopes import STAMPS, claims, with_scope_keys
 from feedmill.plans import inputs
-from feedmill.sinks.folders import scratch
+from feedmill.sinks.folders import concurrently, scratch
+from feedmill.sinks.outputs import Outputs
 from feedmill.sinks.store import DocumentStore
-from feedmill.sinks.warehouse import Change, whole
 from feedmill.sources.tables import read_table
 
 _LOT = ("channel", *STAMPS)
@@ -29,13 +32,15 @@ def append_collection(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns the number of documents per channel, collection and country, before and after.
     """
-    store = inputs.document_store(spark, data_dir, out_dir)
+    store, outputs = _opened(spark, data_dir, out_dir)
     markets = read_table(spark, data_dir, "markets")
     tables = inputs.person_models(spark, data_dir)
-    changes = {}
-    for model, records in tables.items():
-        changes |= store.change(model, _documents(records, markets, model, "dark").drop("feed_no"))
-    store.warehouse.commit(changes)
+
+    def append(model: str) -> DataFrame:
+        added = _documents(tables[model], markets, model, "dark").drop("feed_no")
+        return store.save(outputs, model, added)
+
+    concurrently(spark, [partial(append, model) for model in tables])
     documents = store.documents().where(is_in("collection_name", tables))
     return documents.groupBy("channel", "collection_name", "country").agg(
         *columns(docs_before="count(stored_id)", docs_added="count(row_id)", docs_after="count(*)")
@@ -47,15 +52,14 @@ def replace_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     The deletion takes effect only once the documents it displaces are saved in `displaced`.
     """
-    store = inputs.document_store(spark, data_dir, out_dir)
+    store, outputs = _opened(spark, data_dir, out_dir)
     incoming = _incoming_persons(spark, data_dir).drop("feed_no")
     current = store.collection("person").where(_LIVE)
     loads = inputs.loading_markets(spark, data_dir, inputs.persons(spark, data_dir))
     with scratch(spark) as stage:
         claimed = stage(claims(store.documents().where(_LIVE_PERSON).select(*_LOT), loads))
-        saved = {"displaced": _saved(store, lookup(current, claimed, _LOT, "left_semi"))}
-        store.warehouse.commit(saved | store.change("person", incoming, remove=claimed))
-    live = store.collection("person").where(_LIVE)
+        outputs.write("displaced", lookup(current, claimed, _LOT, "left_semi"))
+        live = store.save(outputs, "person", incoming, remove=claimed).where(_LIVE)
     return live.select("stored_id", "row_id", "person_id", *inputs.flat_stamps())
 
 
@@ -64,15 +68,14 @@ def upsert_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes the applied rows to `upserts` first. Returns the live persons with what was done.
     """
-    store = inputs.document_store(spark, data_dir, out_dir)
+    store, outputs = _opened(spark, data_dir, out_dir)
     person = ["owner_name", "country", "person_id"]
     key = ["channel", *person]
     incoming = last_per_key(_incoming_persons(spark, data_dir), key, FEED_ORDER).drop("feed_no")
     known = store.collection("person").where(_LIVE).select(*key).distinct()
     judged = incoming.join(known.selectExpr("*", "'updated' AS action"), key, "left")
-    upserts = store.warehouse.publish(upserts=judged.fillna("inserted", "action")).read("upserts")
-    store.warehouse.commit(store.change("person", upserts.drop("action"), upserts.select(*key)))
-    live = store.collection("person").where(_LIVE)
+    upserts = outputs.write("upserts", judged.fillna("inserted", "action"))
+    live = store.save(outputs, "person", upserts.drop("action"), upserts.select(*key)).where(_LIVE)
     action = columns(action="coalesce(action, 'kept')")
     return live.join(upserts.select("doc_id", "action"), "doc_id", "left").select(
         "stored_id", "row_id", *action, *person, *PERSON_DETAILS
@@ -84,7 +87,7 @@ def update_where(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Also writes and returns `marks`: each dealer's mark afterwards, and whether it changed.
     """
-    store = inputs.document_store(spark, data_dir, out_dir)
+    store, outputs = _opened(spark, data_dir, out_dir)
     dealers = store.documents().where("collection_name = 'dealer'")
     loads = inputs.loading_markets(spark, data_dir, inputs.dealer_sites(spark, data_dir))
     lot = ["soft_del", *_LOT]
@@ -96,9 +99,10 @@ def update_where(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             "IF(due, '1', soft_del) AS soft_del",
             "due <=> true AS changed",
         )
-        marked = store.update("dealer", due, soft_del="'1'")
-        store.warehouse.commit(marked | {"marks": whole(marks)})
-    return store.warehouse.read("marks")
+        marks = outputs.write("marks", marks)
+        unmarked = lookup(store.collection("dealer"), due, lot, "left_semi").drop("soft_del")
+        store.save(outputs, "dealer", unmarked.select("*", *columns(soft_del="'1'")), remove=due)
+    return marks
 
 
 def delete_where(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +110,7 @@ def delete_where(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     The deletion takes effect only once they are saved in `deleted`, with the lowest such market.
     """
-    store = inputs.document_store(spark, data_dir, out_dir)
+    store, outputs = _opened(spark, data_dir, out_dir)
     markets = read_table(spark, data_dir, "markets")
     owners = with_scope_keys(markets).withColumnRenamed("primary_model", "collection_name")
     lot = ["collection_name", "soft_del", *STAMPS]
@@ -114,9 +118,8 @@ def delete_where(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     owned = claims(marked.select(*lot), owners, ["collection_name"], {"claimant": "market_id"})
     with scratch(spark) as stage:
         due = stage(owned)
-        saved = {"deleted": _saved(store, lookup(marked, due, lot, "inner"))}
-        store.warehouse.commit(saved | store.delete(due.select(*lot)))
-    deleted = store.warehouse.read("deleted").where(f"saved_in = {store.warehouse.version}")
+        deleted = outputs.write("deleted", lookup(marked, due, lot, "inner"))
+        store.save_without(outputs, due.select(*lot))
     return deleted.selectExpr(
         "doc_id AS stored_id", "channel", "collection_name", "claimant AS market_id", "doc_json"
     )
@@ -125,60 +128,45 @@ def delete_where(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def restore_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each market's first person feed, then roll back the loads that repeat a person id.
 
-    Loads count in order of `market_id`. A failed one leaves no trace, while all others stand. If
-    an earlier run died before its rollback, only that is done. Writes `displaced` and
-    `failed_loads`, and returns the live persons with their `origin`.
+    Loads count in order of `market_id`. A failed one leaves no trace, while all others stand.
+    Writes `displaced` and `failed_loads`, and returns the live persons with their `origin`.
     """
-    store = inputs.document_store(spark, data_dir, out_dir)
+    store, outputs = _opened(spark, data_dir, out_dir)
     incoming = _incoming_persons(spark, data_dir).where("feed_no = 1").drop("feed_no")
     repeats = inputs.persons(spark, data_dir).where("feed_no = 1").groupBy(*PERSON_KEY).count()
     verdicts = repeats.groupBy("market_id").agg(*columns(failed="max(count) > 1"))
     loads = with_scope_keys(read_table(spark, data_dir, "markets")).join(verdicts, "market_id")
 
-    earlier = store.warehouse.find("failed_loads")
-    if earlier is None or earlier.where("NOT rolled_back").isEmpty():
-        _apply_loads(store, incoming, loads)
-    restored = _roll_back(store, incoming).where("turn IS NULL")
+    failed = outputs.write("failed_loads", loads.where("failed").select("market_id"))
+    displaced = outputs.write("displaced", _displaced(store, incoming, loads))
+    inserted = exchanged(incoming, None, displaced.where("turn IS NOT NULL").select("doc_id"))
+    deleted = displaced.where("turn IS NULL").select(*_PLACE_AND_ID)
+    innocent = exchanged(displaced, None, failed.selectExpr("market_id AS turn"))
+    restored = innocent.where(f"NOT {_comes_after('last_good_load')}")
+    standing = exchanged(inserted, restored.drop("turn", "last_load", "last_good_load"), failed)
+    persons = store.save(outputs, "person", standing, deleted)
 
-    marked = restored.selectExpr("doc_id", "true AS restored")
+    marked = restored.where("turn IS NULL").selectExpr("doc_id", "true AS restored")
     origin = case([("stored_id IS NULL", "'loaded'"), ("restored", "'restored'")], "'untouched'")
-    live = store.collection("person").where(_LIVE).join(marked, "doc_id", "left")
+    live = persons.where(_LIVE).join(marked, "doc_id", "left")
     return live.select("stored_id", "row_id", "person_id", "soft_del", *columns(origin=origin))
 
 
-def _apply_loads(store: DocumentStore, incoming: DataFrame, loads: DataFrame) -> None:
-    """Apply all loads and save what they delete, be it stored or inserted in an earlier `turn`."""
+def _opened(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[DocumentStore, Outputs]:
+    store = inputs.document_store(spark, data_dir, out_dir)
+    return store, Outputs(spark, store.warehouse.root)
+
+
+def _displaced(store: DocumentStore, incoming: DataFrame, loads: DataFrame) -> DataFrame:
+    """What the loads delete, be it stored or inserted in an earlier `turn`."""
     stored = store.collection("person").where(_LIVE)
     documents = union_all([stored, incoming.selectExpr("*", "market_id AS turn")])
     last_turns = {"last_load": "market_id", "last_good_load": "IF(failed, NULL, market_id)"}
     stamps = store.documents().where(_LIVE_PERSON).select(*STAMPS).union(loads.select(*STAMPS))
     claimed = lookup(documents, claims(stamps, loads, highest=last_turns), STAMPS, "inner")
-    progress = columns(saved_in=literal(store.warehouse.version + 1), rolled_back="false")
-    failed = loads.where("failed").select("market_id", *progress)
-    with scratch(store.warehouse.spark) as stage:
-        displaced = stage(claimed.where(_comes_after("last_load")))
-        lasting = incoming.join(displaced.where("turn IS NOT NULL"), "doc_id", "left_anti")
-        deleted = displaced.where("turn IS NULL").select(*_PLACE_AND_ID)
-        saved = {"displaced": _saved(store, displaced), "failed_loads": whole(failed)}
-        store.warehouse.commit(saved | store.change("person", lasting, deleted))
-
-
-def _roll_back(store: DocumentStore, incoming: DataFrame) -> DataFrame:
-    """Remove what failed loads inserted, and put back and return what only they displaced."""
-    failed = store.warehouse.read("failed_loads")
-    (run,) = failed.selectExpr("max(saved_in)").first()
-    saved = store.warehouse.read("displaced").where(f"saved_in = {literal(run)}").drop("saved_in")
-    innocent = saved.join(failed.selectExpr("market_id AS turn"), "turn", "left_anti")
-    restored = innocent.where(f"NOT {_comes_after('last_good_load')}")
-    inserted = incoming.join(failed, "market_id", "left_semi").select(*_PLACE_AND_ID)
-    documents = restored.drop("turn", "last_load", "last_good_load")
-    report = whole(failed.selectExpr("market_id", "saved_in", "true AS rolled_back"))
-    store.warehouse.commit(store.change("person", documents, inserted) | {"failed_loads": report})
-    return restored
-
-
-def _saved(store: DocumentStore, documents: DataFrame) -> Change:
-    return Change(documents.select("*", *columns(saved_in=literal(store.warehouse.version + 1))))
+    return claimed.where(_comes_after("last_load"))
 
 
 def _comes_after(load: str) -> Sql:

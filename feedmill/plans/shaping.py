@@ -10,7 +10,7 @@ from feedmill.layouts import SITE_FIELDS
 from feedmill.operators.mapping import field_values, map_fields
 from feedmill.operators.validation import accepted_records, is_accepted
 from feedmill.plans.inputs import dealer_sites
-from feedmill.sinks.warehouse import Warehouse
+from feedmill.sinks.outputs import Outputs
 from feedmill.sources.tables import read_table
 from feedmill.spec import AnyField, Field, GroupList, Nested, Type, ZippedList
 
@@ -98,7 +98,7 @@ def _every_dealer(spark: SparkSession, data_dir: str, *fields: AnyField) -> Data
 
 
 def _written(dealers: DataFrame, out_dir: str | None) -> DataFrame:
-    return Warehouse(dealers.sparkSession, out_dir).publish(dealers=dealers).read("dealers")
+    return Outputs(dealers.sparkSession, out_dir).write("dealers", dealers)
 
 
 def _elements(dealers: DataFrame, list_column: str, *shown: str) -> DataFrame:

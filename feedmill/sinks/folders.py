@@ -35,10 +35,15 @@ class FileSystem:
         found = self._storage.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, sorted."""
+        found = self._storage.globStatus(self._path(pattern)) or []
+        return sorted(str(entry.getPath()) for entry in found)
+
     def subfolders(self, folder: str, depth: int) -> list[str]:
         """The partition folders that lie `depth` levels below `folder`, relative to it."""
-        found = self._storage.globStatus(self._path(glob_quoted(folder) + "/*=*" * depth)) or []
-        return sorted("/".join(str(entry.getPath()).split("/")[-depth:]) for entry in found)
+        found = self.matches(glob_quoted(folder) + "/*=*" * depth)
+        return ["/".join(path.split("/")[-depth:]) for path in found]
 
     def modified_millis(self, path: str) -> int:
         return self._storage.getFileStatus(self._path(path)).getModificationTime()

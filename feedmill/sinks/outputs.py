@@ -1,22 +1,51 @@
-"""Tables that are written once, to folders that any Spark reader can open."""
+"""Tables that are written once, each to a new folder that any Spark reader can open."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions.sql import name
-from feedmill.sinks.folders import new_folder
+from feedmill.sinks.folders import FileSystem, concurrently, glob_quoted, new_folder
 
 
 class Outputs:
-    """The folder of one run of a job: `root`, or a new shared folder. Nothing is overwritten."""
+    """The tables of one run of a job: `<root>/run-<number>/<table>`. Earlier runs are left alone.
+
+    Without a `root`, a new shared folder is taken.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.root = root.rstrip("/") if root else new_folder(spark)
+        root = root.rstrip("/") if root else new_folder(spark)
+        self._spark, self._files = spark, FileSystem(spark, root)
+        last = self._files.last_name(f"{glob_quoted(root)}/run-{'[0-9]' * 6}") or "run-0"
+        self.folder = f"{root}/run-{int(last.removeprefix('run-')) + 1:06}"
 
     def write(
         self, table: str, rows: DataFrame, *partition_by: str, file_format: str = "parquet"
     ) -> DataFrame:
-        """Write `rows` to `<root>/<table>`, which must not exist, and read them back."""
-        path = f"{self.root}/{table}"
+        """Write `rows`, and read them back."""
+        path = f"{self.folder}/{table}"
         rows.write.save(path, file_format, partitionBy=list(partition_by) or None)
-        written = rows.sparkSession.read.load(path, file_format, rows.schema)
+        if partition_by and self._files.last_name(f"{glob_quoted(path)}/*=*") is None:
+            # Without any partition there would be no file to tell a reader the columns.
+            rows.limit(0).write.save(path, file_format, mode="append")
+        written = self._spark.read.load(glob_quoted(path), file_format, rows.schema)
         return written.selectExpr(*map(name, rows.columns))
+
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write several tables side by side."""
+        writes = [partial(self.write, table, rows) for table, rows in tables.items()]
+        return dict(zip(tables, concurrently(self._spark, writes)))
+
+
+def latest_outputs(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each table under `root`, from the last run that finished writing it."""
+    files, runs = FileSystem(spark, root), f"{glob_quoted(root)}/run-*"
+    marks = (mark for table in ("*", "*/*") for mark in files.matches(f"{runs}/{table}/_SUCCESS"))
+    folders = (mark.removesuffix("/_SUCCESS") for mark in marks)
+    return {folder.rpartition("/run-")[2].partition("/")[2]: folder for folder in folders}
+
+
+def read_output(spark: SparkSession, folder: str) -> DataFrame:
+    is_json = FileSystem(spark, folder).last_name(f"{glob_quoted(folder)}/*.json")
+    return spark.read.load(glob_quoted(folder), "json" if is_json else "parquet")

@@ -1,4 +1,4 @@
-"""The document store: a typed table per collection, partitioned by channel and bucket of country.
+"""The document store: a typed table per collection, partitioned by channel.
 
 It starts from a table of JSON documents. A collection is read from there until it is first
 written, and becomes a typed table with that write. Its documents keep their text in `doc_json`,
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.functions.json_text import parsed_object
-from feedmill.functions.sql import Sql, columns, evaluated_once, is_in, literal, packed
+from feedmill.functions.sql import columns, evaluated_once, is_in, literal, packed
 from feedmill.models import MODELS, document_fields
-from feedmill.operators.lookup import lookup, union_all
+from feedmill.operators.lookup import union_all
+from feedmill.operators.rowsets import exchanged
 from feedmill.operators.scopes import STAMPS
 from feedmill.sinks.buckets import with_bucket
 from feedmill.sinks.folders import Stage
+from feedmill.sinks.outputs import Outputs, latest_outputs, read_output
 from feedmill.sinks.warehouse import Change, Warehouse, whole
 
 _JSON_TABLE = "stored_docs"
@@ -48,21 +50,28 @@ def typed_documents(json_documents: DataFrame, collection: str, fields: str) ->
 
 
 class DocumentStore:
-    """The collections in `warehouse`, on top of the JSON documents in `stored_docs`.
+    """The collections in the folder of `warehouse`, on top of the JSON documents in `stored_docs`.
 
-    `change`, `update` and `delete` only describe their effect. Pass it to `Warehouse.commit`,
-    together with whatever must become visible at the same moment.
+    `save` writes a collection as a plain folder. A load instead passes a `change` to
+    `Warehouse.commit` together with its ledger, and from then on the collection is kept there.
     """
 
     def __init__(self, warehouse: Warehouse, stored_docs: DataFrame):
         self.warehouse = warehouse
-        self._stored_docs = stored_docs
+        saved = latest_outputs(warehouse.spark, warehouse.root)
+        self._saved = {
+            table: read_output(warehouse.spark, folder)
+            for table, folder in saved.items()
+            if table.startswith((_FOLDER, _JSON_TABLE))
+        }
+        self._stored_docs = self._saved.get(_JSON_TABLE, stored_docs)
 
     def collection(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The collection's documents, with the fields of its model. A model that is not built in
         has those of `like` until it is written."""
         if name in self._typed_names():
-            return self.warehouse.read(_FOLDER + name).drop("bucket")
+            table = _FOLDER + name
+            return self.warehouse.find(table, self._saved.get(table)).drop("bucket")
         if name in MODELS:
             return typed_documents(self._untyped(), name, document_fields(name))
         fields = StructType([field for field in like.schema if field.name not in ENVELOPE])
@@ -76,7 +85,7 @@ class DocumentStore:
     def prepared_for(self, names: Iterable[str], stage: Stage) -> "DocumentStore":
         """A store whose first changes to several collections share a scan of the JSON table."""
         untyped = sorted(set(names) - set(self._typed_names()))
-        if len(untyped) < 2 or _JSON_TABLE in self.warehouse.tables:
+        if len(untyped) < 2 or _JSON_TABLE in self._saved:
             return self
         wanted = self._stored_docs.where(is_in("collection_name", untyped))
         return DocumentStore(self.warehouse, stage(wanted, "collection_name"))
@@ -89,38 +98,41 @@ class DocumentStore:
         If `remove` has `channel` and `country`, only their partitions are written again.
         """
         change = Change(self._placed(add), self._placed(remove))
-        if name not in self._typed_names():
+        if _FOLDER + name not in self.warehouse.tables:
             documents = change.applied_to(self._placed(self.collection(name, like=add)))
             change = whole(documents, "channel", "bucket")
         return {_FOLDER + name: change}
 
-    def delete(self, lots: DataFrame) -> dict[str, Change]:
-        """Take out the documents that equal a row of `lots`, which has a `collection_name`."""
-        change = Change(remove=lots)
-        if _JSON_TABLE not in self.warehouse.tables:
-            change = whole(change.applied_to(self._untyped()), "collection_name")
-        changes = {_JSON_TABLE: change}
+    def save(
+        self, outputs: Outputs, name: str, add: DataFrame | None, remove: DataFrame | None = None
+    ) -> DataFrame:
+        """Write and return the collection without the documents that match `remove`, with `add`."""
+        if (table := _FOLDER + name) in self.warehouse.tables:
+            self.warehouse.commit(self.change(name, add, remove))
+        else:
+            documents = exchanged(self.collection(name, like=add), add, remove)
+            self._saved[table] = outputs.write(table, documents, "channel")
+        return self.collection(name)
+
+    def save_without(self, outputs: Outputs, lots: DataFrame) -> None:
+        """Write all documents but those equal to a row of `lots`, which has a `collection_name`."""
+        remaining = exchanged(self._untyped(), None, lots)
+        self._stored_docs = outputs.write(_JSON_TABLE, remaining, "collection_name")
         for name in self._typed_names():
             own = lots.where(f"collection_name = {literal(name)}").drop("collection_name")
-            changes |= self.change(name, None, own)
-        return changes
-
-    def update(self, name: str, lots: DataFrame, **values: Sql) -> dict[str, Change]:
-        """Set columns of those documents of a collection that equal a row of `lots`."""
-        matched = lookup(self.collection(name), lots, lots.columns, "left_semi")
-        updated = matched.withColumns({column: F.expr(sql) for column, sql in values.items()})
-        return self.change(name, updated, lots)
+            if not own.isEmpty():
+                self.save(outputs, name, None, own)
 
     def _placed(self, rows: DataFrame | None) -> DataFrame | None:
         has_country = rows is not None and "country" in rows.columns
         return with_bucket(self.warehouse, rows, "country") if has_country else rows
 
     def _typed_names(self) -> list[str]:
-        return [t.removeprefix(_FOLDER) for t in self.warehouse.tables if t.startswith(_FOLDER)]
+        tables = sorted({*self.warehouse.tables, *self._saved})
+        return [table.removeprefix(_FOLDER) for table in tables if table.startswith(_FOLDER)]
 
     def _untyped(self) -> DataFrame:
-        documents = self.warehouse.find(_JSON_TABLE, self._stored_docs)
-        return documents.where(f"NOT {is_in('collection_name', self._typed_names())}")
+        return self._stored_docs.where(f"NOT {is_in('collection_name', self._typed_names())}")
 
     def _as_json(self, name: str) -> DataFrame:
         documents = self.collection(name)

@@ -1,4 +1,4 @@
-"""A folder of output tables whose changes become visible together, or not at all.
+"""The tables that a load or a stream keeps, whose changes must become visible together.
 
 Spark writes every change to a new folder `<table>/write=<id>/`. A small pointer in `_commits/` then
 names the partition folders that are current. Nothing is overwritten or deleted, so a job that dies
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from feedmill.functions.sql import name
-from feedmill.operators.lookup import lookup, union_all
+from feedmill.operators.rowsets import exchanged
 from feedmill.sinks.folders import FileSystem, concurrently, new_folder
 from feedmill.sources.tables import no_rows
 
@@ -33,24 +33,21 @@ class Change:
         remove: Existing rows that equal one of these, in the columns it has, are taken out. The
             partitions that these columns name are written again, and no others are read.
         replace: All existing rows are taken out.
-        partition_by, file_format: Apply to a table that is new or replaced.
+        partition_by: Applies to a table that is new or replaced.
     """
 
     add: DataFrame | None = None
     remove: DataFrame | None = None
     replace: bool = False
     partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
 
     def applied_to(self, rows: DataFrame) -> DataFrame:
-        if self.remove is not None:
-            rows = lookup(rows, self.remove, self.remove.columns, "left_anti")
-        return rows if self.add is None else union_all([rows, self.add])
+        return exchanged(rows, self.add, self.remove)
 
 
-def whole(rows: DataFrame, *partition_by: str, file_format: str = "parquet") -> Change:
+def whole(rows: DataFrame, *partition_by: str) -> Change:
     """The change after which a table holds exactly `rows`."""
-    return Change(rows, replace=True, partition_by=partition_by, file_format=file_format)
+    return Change(rows, replace=True, partition_by=partition_by)
 
 
 @dataclass(frozen=True)
@@ -60,7 +57,6 @@ class _Table:
     paths: list[str]
     schema: dict
     partition_by: list[str]
-    file_format: str
 
 
 class Warehouse:
@@ -94,11 +90,6 @@ class Warehouse:
         """The table's rows, or `otherwise` if it has never been written."""
         return self.read(table) if table in self._tables else otherwise
 
-    def publish(self, **tables: DataFrame | Change) -> "Warehouse":
-        """Replace the content of the named tables."""
-        self.commit({t: c if isinstance(c, Change) else whole(c) for t, c in tables.items()})
-        return self
-
     def commit(self, changes: Mapping[str, Change], batch: tuple[str, int] | None = None) -> None:
         """Write all changes, then make them current in one step, along with a stream's `batch`."""
         writes = [partial(self._write, table, change) for table, change in changes.items()]
@@ -122,10 +113,10 @@ class Warehouse:
         target, depth = f"{self.root}/{table}/{folder}", len(form.partition_by)
         # With several levels, each task would otherwise write a small file to every partition.
         placed = rows.hint("rebalance", *form.partition_by) if depth > 1 else rows
-        placed.write.format(form.file_format).partitionBy(*form.partition_by).save(target)
+        placed.write.partitionBy(*form.partition_by).parquet(target)
         parts = self.files.subfolders(target, depth) if depth else [""]
         paths = [*kept, *(f"{folder}/{part}" for part in parts)]
-        return _Table(paths, rows.schema.jsonValue(), list(form.partition_by), form.file_format)
+        return _Table(paths, rows.schema.jsonValue(), list(form.partition_by))
 
     def _rows(self, table: str, paths: Sequence[str]) -> DataFrame:
         entry, folder = self._tables[table], f"{self.root}/{table}"
@@ -133,7 +124,7 @@ class Warehouse:
             return no_rows(self.spark, json.dumps(entry.schema))
         schema = StructType.fromJson(entry.schema)
         located = [f"{folder}/{path}" for path in paths]
-        rows = self.spark.read.load(located, entry.file_format, schema, basePath=folder)
+        rows = self.spark.read.load(located, "parquet", schema, basePath=folder)
         return rows.selectExpr(*map(name, schema.names))
 
 

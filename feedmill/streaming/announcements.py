@@ -83,8 +83,9 @@ class AnnouncedLoads:
     def close(self) -> None:
         """At the end of the streams, set aside what still has no partner."""
         unpaired = self._expired(*map(self.warehouse.read, _LOGS), self._watermark(), _EVER)
-        known = self.warehouse.read("set_aside")
-        self.warehouse.commit({"set_aside": Change(lookup(unpaired, known, _ENTRY, "left_anti"))})
+        new = lookup(unpaired, self.warehouse.read("set_aside"), _ENTRY, "left_anti")
+        if not new.isEmpty():
+            self.warehouse.commit({"set_aside": Change(new)})
 
     def _batch_changes(self, batch: DataFrame, stage: Stage) -> dict[str, Change]:
         events = stage(batch)

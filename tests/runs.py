@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feedmill.jobs import JOBS, writes_output
+from feedmill.sinks.outputs import latest_outputs, read_output
 from feedmill.sinks.warehouse import Warehouse
 from feedmill.sources.tables import SCHEMAS
 
@@ -44,6 +45,21 @@ class WritePlan:
         return re.findall(r"\) Exchange\nInput.*payload#.*\nArguments: \w+\((\w+)", self.details)
 
 
+class Written:
+    """The tables that a folder has now, whether a load committed them or a job just wrote them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._warehouse, self.folders = Warehouse(spark, root), latest_outputs(spark, root)
+        self.version = self._warehouse.version
+        self.tables = sorted({*self._warehouse.tables, *self.folders})
+
+    def read(self, table: str) -> DataFrame:
+        if table in self.folders:
+            return read_output(self.spark, self.folders[table])
+        return self._warehouse.read(table)
+
+
 class Runs:
     def __init__(self, datasets: dict[str, Dataset], out_root: Path):
         self.datasets = datasets
@@ -86,9 +102,9 @@ class Runs:
     def result(self, dataset: str, job: str) -> pa.Table:
         return self.start(dataset, job).result()
 
-    def written(self, dataset: str, job: str) -> Warehouse:
+    def written(self, dataset: str, job: str) -> Written:
         self.result(dataset, job)
-        return Warehouse(self.datasets[dataset].spark, self._out_dir(dataset, job))
+        return Written(self.datasets[dataset].spark, self._out_dir(dataset, job))
 
     def write_plans(self, dataset: str, job: str) -> list[WritePlan]:
         self.result(dataset, job)

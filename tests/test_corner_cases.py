@@ -3,10 +3,9 @@
 import pytest
 
 from feedmill.operators.rules import MarketRules
-from feedmill.plans import audits, catalogue, combining, documents, imports, joining
-from feedmill.sinks.warehouse import Warehouse
+from feedmill.plans import audits, catalogue, combining, documents, imports, joining, onboarding
 from tests.made_up import landed, market, message, write_tables
-from tests.runs import assert_same_rows
+from tests.runs import Written, assert_same_rows
 
 
 @pytest.mark.parametrize(
@@ -24,7 +23,7 @@ def test_a_group_that_spans_many_blocks_is_one_written_record(spark, tmp_path, j
     rows = [row | {"row_id": row_id} for row_id in reversed(ids)]
     tables = dict.fromkeys(["car_rows", "mapping_rows", "dealer_rows"], rows)
     job(spark, write_tables(tmp_path, group_rows=rows[:1], **tables), str(tmp_path / "out"))
-    written = Warehouse(spark, str(tmp_path / "out")).read(table)
+    written = Written(spark, str(tmp_path / "out")).read(table)
     assert written.select(f"{members}.row_id").collect() == [(ids,)]
 
 
@@ -65,3 +64,14 @@ def test_rules_see_stamps_and_ids_and_their_own_fields_survive_the_merge(spark,
     rules = MarketRules("true", before_merge=[label], after_merge=[keep_germans])
     result = documents.custom_rule_hooks(spark, data, [rules])
     assert_same_rows(result.select("row_id", "country"), [(1, "de")])
+
+
+def test_a_repeated_member_name_spoils_no_message_and_no_configuration(spark, tmp_path):
+    record = '{"eventName": 1, "eventName": 2, "s3": {"object": {"key": "b/c/feeds/upload/x_y"}}}'
+    repeating = message(1, None) | {"event_json": f'{{"Records": [{record}, {{"n": 1, "n": 2}}]}}'}
+    text = '{"parserType": "csv", "sheets": [{"skip":1, "skip":1, "fields": [{"target": "age"}]}]}'
+    config = {"config_id": 1, "market_id": 1, "feed_no": 1, "model": "person", "config_json": text}
+    tables = write_tables(tmp_path, notifications=[repeating], parser_configs=[config])
+    launches = catalogue.dispatch_notifications(spark, tables).select("notice_id", "brand", "job")
+    assert launches.collect() == [(1, "b", "feeds")]
+    assert onboarding.check_parser_configs(spark, tables).collect() == []

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from feedmill.plans import maintenance
+from feedmill.plans import loads, maintenance
 from feedmill.plans.inputs import document_store
 from feedmill.sinks.store import DocumentStore
 from feedmill.statements import statement_of
@@ -37,18 +37,27 @@ def test_marking_and_deleting_reach_a_collection_that_is_already_typed(spark, tm
     assert_same_rows(left.select("doc_id", "soft_del"), [("far", None)])
 
 
+def test_a_load_goes_on_from_what_maintenance_has_left(spark, tmp_path):
+    stored = {"channel": "live", "collection_name": "jpcar", "country": "de", "doc_json": "{}"}
+    data = made_up.write_tables(
+        tmp_path / "data",
+        markets=[made_up.market(1, "jpcar"), made_up.market(2, "jpcar", brand="bolt")],
+        stored_docs=[stored | {"stored_id": m, "soft_del": m, "brands": ["bolt"]} for m in "01"],
+        feed_files=[made_up.landed(5, "feed_1.csv", "h,h\nmake,model")],
+    )
+    maintenance.delete_where(spark, data, str(tmp_path / "out"))
+    cars = loads.load_jpcar_csvs(spark, data, str(tmp_path / "out"))
+    assert_same_rows(cars.select("stored_id", "file_id"), [("0", None), (None, 5)])
+
+
 def test_a_rollback_that_was_cut_off_is_finished_by_the_next_run(
     spark, small_tables, tmp_path, monkeypatch
 ):
-    change = DocumentStore.change
-
-    def only_once(store, *arguments):
-        if store.warehouse.version:
-            raise RuntimeError("made-up crash")
-        return change(store, *arguments)
+    def dying(*arguments):
+        raise RuntimeError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
-        patch.setattr(DocumentStore, "change", only_once)
+        patch.setattr(DocumentStore, "save", dying)
         maintenance.restore_scope(spark, small_tables, str(tmp_path))
     finished = maintenance.restore_scope(spark, small_tables, str(tmp_path))
     assert_same_rows(finished, ask_duckdb(small_tables, statement_of(maintenance.restore_scope)))

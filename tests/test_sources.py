@@ -176,3 +176,9 @@ def test_a_landing_area_is_listed_with_its_dark_folders(harsh_spark, tmp_path):
     assert [file["folder"] + file["file_name"] for file in files] == keys
     assert [file["payload"].decode() for file in files] == keys
     assert {file["landed_at"] for file in files} == {datetime(1970, 1, 2)}
+
+
+def test_a_landing_area_without_an_upload_folder_is_empty(spark, tmp_path):
+    (tmp_path / "acme/de").mkdir(parents=True)
+    for root in (tmp_path, tmp_path / "absent"):
+        assert read_landing(spark, str(root)).select("file_id", "payload").collect() == []

@@ -13,10 +13,16 @@ from tests.runs import assert_same_rows
 PARTS = "part STRING, key STRING"
 
 
+def published(warehouse, **tables):
+    """Replace the content of the named tables."""
+    warehouse.commit({t: c if isinstance(c, Change) else whole(c) for t, c in tables.items()})
+    return warehouse
+
+
 def test_only_the_partitions_that_a_removal_names_are_written_again(spark, tmp_path):
     root, gone = str(tmp_path / "with space"), [("a b=/", None), (None, "3")]
     rows = frame(spark, PARTS, [("a b=/", "1"), ("007", "2"), *gone]).coalesce(1)
-    before = Warehouse(spark, root).publish(t=whole(rows, "part")).read("t")
+    before = published(Warehouse(spark, root), t=whole(rows, "part")).read("t")
     Warehouse(spark, root).commit({"t": Change(remove=frame(spark, PARTS, gone))})
     after = Warehouse(spark, root).read("t")
     assert_same_rows(after, [("a b=/", "1"), ("007", "2")])
@@ -29,19 +35,19 @@ def test_only_the_partitions_that_a_removal_names_are_written_again(spark, tmp_p
 
 
 def test_a_commit_that_fails_halfway_changes_nothing(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path)).publish(a=spark.range(1), b=spark.range(1))
+    warehouse = published(Warehouse(spark, str(tmp_path)), a=spark.range(1), b=spark.range(1))
     failing = spark.range(1).selectExpr("bigint(raise_error('made-up failure')) AS id")
     with pytest.raises(PySparkException, match="made-up failure"):
-        warehouse.publish(a=spark.range(5), b=failing)
+        published(warehouse, a=spark.range(5), b=failing)
     reopened = Warehouse(spark, str(tmp_path))
     assert (reopened.version, reopened.read("a").count()) == (1, 1)
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
-    first.publish(a=spark.range(1))
+    published(first, a=spark.range(1))
     with pytest.raises(FileExistsError):
-        second.publish(a=spark.range(2))
+        published(second, a=spark.range(2))
 
 
 def test_the_latest_of_many_commits_is_read(spark, tmp_path):
@@ -53,7 +59,7 @@ def test_the_latest_of_many_commits_is_read(spark, tmp_path):
 
 
 def test_an_empty_table_keeps_its_columns_and_may_gain_more(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path)).publish(t=whole(frame(spark, PARTS, []), "part"))
+    warehouse = published(Warehouse(spark, str(tmp_path)), t=whole(frame(spark, PARTS, []), "part"))
     assert (warehouse.read("t").columns, warehouse.read("t").count()) == (["part", "key"], 0)
     for rows in (frame(spark, PARTS, [("a", "1")]), frame(spark, "part STRING, n INT", [("a", 2)])):
         warehouse.commit({"t": Change(rows)})
@@ -64,7 +70,7 @@ def test_a_stored_field_cannot_change_its_type(spark, tmp_path):
     def nested(value):
         return spark.range(1).selectExpr(f"array(named_struct('age', {value})) AS people")
 
-    warehouse = Warehouse(spark, str(tmp_path)).publish(t=nested("'7'"))
+    warehouse = published(Warehouse(spark, str(tmp_path)), t=nested("'7'"))
     with pytest.raises(TypeError, match="t.people.age is stored as string"):
         warehouse.commit({"t": Change(nested("7"))})
 

@@ -63,7 +63,7 @@ def test_collections_are_typed_split_by_channel_and_have_unique_ids(written):
 
 @of_job(
     *("load_all_markets", "load_resume_history", "load_notified_files", "feed_ledger"),
-    *("stream_feed_sets", "stream_dealer_loads"),
+    *("stream_feed_sets", "stream_dealer_loads", "stream_announced_loads"),
 )
 def test_a_rerun_commits_nothing(runs, dataset, job, written):
     assert_same_rows(runs.run(dataset, job), runs.result(dataset, job))
@@ -124,7 +124,7 @@ def test_every_streamed_row_with_a_value_ends_in_exactly_one_output(written, han
 
 @of_job("export_documents")
 def test_the_exported_lines_are_the_documents(written, result):
-    texts = (path.read_text("utf-8") for path in Path(written.root).glob("dealer_export/*/*.json"))
+    texts = (path.read_text("utf-8") for path in Path(written.root).glob("*/dealer_export/*.json"))
     lines = [line for text in texts for line in text.split("\n") if line]
     assert sorted(lines) == sorted(row["document"] for row in result)
     assert all("address" in json.loads(line) for line in lines)
@@ -132,7 +132,9 @@ def test_the_exported_lines_are_the_documents(written, result):
 
 @of_job("build_person_documents")
 def test_the_person_export_reads_back_as_the_table(written):
-    assert_same_rows(written.read("person_export"), written.read("persons"))
+    persons = written.read("persons")
+    exported = written.spark.read.json(written.folders["person_export"], persons.schema)
+    assert_same_rows(exported, persons)
 
 
 @of_job("map_value_list", "map_zipped_structs", "map_list_child_struct")
@@ -194,10 +196,48 @@ def test_stored_documents_keep_their_text_whatever_is_in_it(written, hand):
     + [("awkward", job, "displaced") for job in ("replace_scope", "restore_scope")],
 )
 def test_a_rerun_keeps_the_copies_that_were_saved(runs, dataset, job, table, written):
+    saved = written.read(table).toArrow()
     runs.run(dataset, job)
-    saved = runs.written(dataset, job).read(table).where(f"saved_in <= {written.version}")
+    assert runs.written(dataset, job).folders[table] != written.folders[table]
     assert_same_rows(saved, written.read(table))
-    assert not saved.isEmpty()
+    assert saved.num_rows
+
+
+@of_job(
+    *("append_collection", "replace_scope", "upsert_by_key", "update_where", "delete_where"),
+    *("restore_scope", "load_report", "group_rows", "load_inferred_folders", "map_xml_subtrees"),
+)
+def test_only_loads_and_streams_need_more_than_plain_folders(written):
+    assert written.folders and not written.version
+    assert all(written.spark.read.parquet(folder).columns for folder in written.folders.values())
+
+
+@of_job("load_inferred_folders")
+def test_inferred_values_keep_their_types_and_skipped_files_are_set_aside(written, hand):
+    members = "explode(CAST(document AS MAP<STRING, VARIANT>)) AS (column_name, value)"
+    values = written.read("documents").selectExpr("folder", members)
+    kinds = values.selectExpr("folder", "column_name", "lower(schema_of_variant(value))").distinct()
+    assert_same_rows(kinds, [row[:3] for row in hand.scan_csv_inferred() if row[-1]])
+    assert {row[2] for row in kinds.collect()} == {"bigint", "double", "boolean", "string"}
+    loaded, set_aside = (column(written, "file_id", table) for table in ("documents", "set_aside"))
+    assert set_aside and set(loaded).isdisjoint(set_aside)
+
+
+@of_job("map_xml_subtrees")
+def test_books_that_are_not_kept_are_quarantined_or_set_aside(written, hand):
+    files = [file for file in hand.matched if file.models == ["books"]]
+    rejected = sum(len(file.sheets[0].records) - len(file.sheets[0].accepted) for file in files)
+    outcomes = Counter(column(written, "outcome", "scan"))
+    assert outcomes["rejected"] == rejected > 0
+    assert outcomes["set_aside"] == sum(file.is_bad for file in files)
+
+
+@of_job("stream_announced_loads")
+def test_every_message_and_file_is_announced_or_set_aside(written, hand):
+    for table, key in (("notifications", "notice_id"), ("feed_files", "file_id")):
+        given = {getattr(row, key) for row in hand.table(table)}
+        assert column(written, key, "arrivals") == sorted(given)
+        assert set(column(written, key, "announcements", "set_aside")) == given
 
 
 @of_job("join_nest_list")
