@@ -6,7 +6,7 @@ no longer depend on each other, so the same step cuts them all at once, until ea
 The totals of every forest are then grafted on to the path above its cut.
 
 A turn stays a row throughout. Neither a long conversation nor a common opening is ever gathered in
-one task, and the number of steps is the logarithm of the longest conversation.
+one task, and the number of shuffles does not grow with the depth of the recursion.
 """
 
 import hashlib
@@ -22,13 +22,16 @@ from feedmill.llm.batches import flat_map_rows
 from feedmill.llm.corpus import TEXT, other_columns
 from feedmill.llm.storage import stored, workspace
 from feedmill.operators.lookup import lookup, union_all
-from feedmill.operators.ordering import block_of, in_order, number_rows, sequenced
+from feedmill.operators.ordering import block_of, in_order, sequenced
 from feedmill.sinks.folders import Stage
 
 WORD_COUNT = f"regexp_count(text, {literal(r'[^\x20\x09-\x0D]+')})"
+# A task is given at most so many consecutive turns of a conversation; a power of two.
+SECTION_TURNS = 2**16
 
 _ROOT = "X''"
 _CONTENT = {"role": "coalesce(role, '')", "text": TEXT}
+_SYMBOL = [f"symbol_{part}" for part in range(3)]
 _TOTALS = ("n_leaves", "saved_tokens")
 
 
@@ -65,7 +68,7 @@ def build_trie(
         listed = [turns] if conversations is None else [turns, conversations]
         ids = union_all(each.select("conv_id") for each in listed).distinct()
         roots = ids.select("*", *columns(depth="0L", n_tokens="0L", node=_ROOT))
-        paths = union_all([stage(roots), _named(numbered, height, stage)])
+        paths = stage(union_all([roots, _named(numbered, height)]))
         ends = paths.groupBy("conv_id").agg(*columns(node="max_by(node, depth)"))
         nodes = _grafted(stage(_nodes(paths, stage)), paths, height)
         return PrefixTrie(stored(nodes), stored(ends))
@@ -78,8 +81,13 @@ def numbered_turns(turns: DataFrame, stage: Stage, **kept: Sql) -> DataFrame:
     repeated rows are a turn each, and the rows with a null `conv_id` are one conversation.
     """
     filled = turns.select("conv_id", "turn", *columns(**_CONTENT))
-    narrow = sequenced(filled, filled.columns, stage).select("conv_id", "_seq", *columns(**kept))
-    return number_rows(narrow, ["conv_id"], ["_seq"], into="depth").drop("_seq")
+    in_sequence = sequenced(filled, filled.columns, stage)
+    # The turns that a conversation has in one partition are a run of consecutive numbers.
+    narrow = in_sequence.select("conv_id", "_seq", *columns(_run="shiftright(_seq, 33)", **kept))
+    runs = narrow.groupBy("conv_id", "_run").agg(*columns(first="min(_seq)", n="count(*)"))
+    shift = columns(_shift="sum(n) OVER (PARTITION BY conv_id ORDER BY _run) - n + 1 - first")
+    shifted = lookup(narrow, runs.select("conv_id", "_run", *shift), ["conv_id", "_run"], "inner")
+    return shifted.select("conv_id", *columns(depth="_seq + _shift"), *kept)
 
 
 def with_last_turn(nodes: DataFrame, turns: DataFrame) -> DataFrame:
@@ -120,31 +128,48 @@ def _turn_hash() -> Sql:
     return _name("concat(length(role), ':', role, text)")
 
 
-def _named(turns: DataFrame, height: int, stage: Stage, deep: DataFrame | None = None) -> DataFrame:
+def _named(turns: DataFrame, height: int) -> DataFrame:
     """Each turn with the names of its `node`, its `parent`, and the `cuts` whose forests it is in.
 
-    Conversations are in pieces of `height` turns so far, and `parent` names the prefix above a
-    turn's piece. A turn that no cut has reached is as it began; `deep` has the others.
+    The cuts between sections are made on one row per section, and the others within each section.
     """
+    # A turn is hashed with its depth, so the turns above a cut can be combined in any order.
+    symbol = {part: f"xxhash64({seed}, depth, turn_hash)" for seed, part in enumerate(_SYMBOL)}
+    place = {"section": f"(depth - 1) DIV {SECTION_TURNS}", "at": f"(depth - 1) % {SECTION_TURNS}"}
+    rows = turns.select("*", *columns(**symbol, **place))
     start = columns(parent=_ROOT, node="binary(NULL)", cuts=f"array({_ROOT})")
-    shallow = turns.where(f"depth < {height}").select("*", *start)
-    pieces = shallow if deep is None else shallow.unionByName(deep)
+    if height <= SECTION_TURNS:
+        rows = rows.select("*", *start)
+    else:
+        combined = columns(**{part: f"bit_xor({part})" for part in _SYMBOL})
+        sections = rows.groupBy("conv_id", *columns(at="section")).agg(*combined)
+        upper = _halved(sections.select("*", *start), "conv_id", height // SECTION_TURNS)
+        named = upper.selectExpr("conv_id", "at AS section", "parent", "node", "cuts")
+        rows = lookup(rows, named, ["conv_id", "section"], "inner")
+    by_section = rows.repartition("conv_id", "section")
+    cut = _halved(by_section, "conv_id, section", min(height, SECTION_TURNS))
+    return cut.select(*turns.columns, "node", "parent", "cuts")
+
+
+def _halved(rows: DataFrame, sequence: Sql, height: int) -> DataFrame:
+    """Cut all pieces of `height` rows in half, and then the halves.
+
+    A row is `at` a place in its `sequence`. `parent` names the prefix above its piece, and `node`
+    that which the piece ends in; so they are the row's own once it is a piece by itself.
+    """
     if height == 1:
-        return pieces
-    half = height // 2
-    placed = pieces.select("*", *columns(cut_depth=f"depth - 1 - (depth - 1) % {height} + {half}"))
-    # Each turn is hashed with its depth, so the turns of a half can be combined in any order.
-    mixed = ", ".join(f"bit_xor(xxhash64({seed}, depth, turn_hash))" for seed in range(3))
-    uppers = placed.where("depth <= cut_depth").groupBy("conv_id", "cut_depth", "parent")
-    names = uppers.agg(*columns(cut=_name(f"concat_ws(' ', hex(parent), {mixed})"), n="count(*)"))
-    cuts = names.where(f"n = {half}").select("conv_id", "cut_depth", "cut")
-    halved = columns(
-        parent="IF(depth > cut_depth, cut, parent)",
-        node="IF(depth = cut_depth, cut, node)",
-        cuts="IF(depth > cut_depth, array_append(cuts, cut), cuts)",
-    )
-    reached = lookup(placed.where(f"depth >= {half}"), cuts, ["conv_id", "cut_depth"])
-    return _named(turns, half, stage, stage(reached.select(*turns.columns, *halved)))
+        return rows
+    is_lower = f"at % {height} >= {height // 2}"
+    piece = f"OVER (PARTITION BY {sequence}, at DIV {height})"
+    upper_half = ", ".join(f"bit_xor(IF({is_lower}, 0, {part})) {piece}" for part in _SYMBOL)
+    named = rows.select("*", *columns(cut=_name(f"concat_ws(' ', hex(parent), {upper_half})")))
+    halves = {
+        "parent": f"IF({is_lower}, cut, parent)",
+        "node": f"IF({is_lower}, node, cut)",
+        "cuts": f"IF({is_lower}, cuts || array(cut), cuts)",
+    }
+    pieces = named.select(*rows.drop(*halves).columns, *columns(**halves))
+    return _halved(pieces, sequence, height // 2)
 
 
 def _nodes(paths: DataFrame, stage: Stage) -> DataFrame:

@@ -4,6 +4,9 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
+from feedmill.llm import prefix_trie
 from feedmill.llm.prefix_trie import build_trie, with_ends_digest, with_last_turn
 from tests.llm import support
 from tests.llm.support import frame
@@ -57,7 +60,9 @@ def branching_rows(draw):
     return [(at, 10 * n, *line) for at, own in zip(ids, sequences) for n, line in enumerate(own)]
 
 
-def test_the_trie_equals_that_of_listing_all_prefixes(harsh_spark):
+@pytest.mark.parametrize("section_turns", [4, prefix_trie.SECTION_TURNS])
+def test_the_trie_equals_that_of_listing_all_prefixes(harsh_spark, monkeypatch, section_turns):
+    monkeypatch.setattr(prefix_trie, "SECTION_TURNS", section_turns)
     rows = branching_rows(random.Random(0))
     trie = build_trie(frame(harsh_spark, SCHEMA, rows))
     assert figures_of(trie) == plain_trie(sequences_of(rows))
