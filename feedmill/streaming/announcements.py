@@ -204,9 +204,11 @@ def _paired(messages: DataFrame, landings: DataFrame, delay: timedelta = timedel
 
     day = f"floor(at / {_REACH})"
     sent = timed(messages.selectExpr("object_key", f"{day} AS day", "notice_id", "at"), "sent")
-    reached = columns(key="object_key", days=f"explode(array({day}, {day} + 1))")
+    reached = columns(key="object_key", since="at", days=f"explode(array({day}, {day} + 1))")
     landed = timed(landings, "landed").select(*_LISTING, "landed", *reached)
-    in_reach = f"sent >= landed AND sent <= landed + INTERVAL {_REACH} MICROSECONDS"
+    # The timestamps bound the state. Their days follow the session's zone, so these have a margin.
+    roughly = "sent >= landed AND sent <= landed + INTERVAL 26 HOURS"
+    in_reach = f"{roughly} AND at - since <= {_REACH}"
     pairs = sent.join(landed, F.expr(f"object_key = key AND day = days AND {in_reach}"))
     return pairs.select(*_PAIR)
 
