@@ -1,16 +1,20 @@
 """Growing connected groups out of buckets of candidates, without listing the pairs in a group."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.sql import Sql, columns
 from feedmill.operators.clusters import connected_roots
-from feedmill.operators.lookup import lookup
+from feedmill.operators.lookup import lookup, union_all
 from feedmill.sinks.folders import Stage
 
 # A task compares at most about so many rows of a bucket with so many others.
 TILE_ROWS = 4096
 
+_IN_TILE = "bucket = other_bucket AND _row = other__row AND _column = other__column"
+
 
 def as_others(rows: DataFrame) -> DataFrame:
     """The second side of a self-join: every column with `other_` before its name."""
@@ -25,6 +29,36 @@ def pairs_across_groups(
     One row of such a pair is outside the bucket's largest group, so that group never meets itself.
     A crowded bucket is cut into tiles by a hash of `key`, and these go to different tasks.
     """
+    outsiders, everyone = _tiled_sides(members, key, stage, tile_rows)
+    once = "(other_group = _main OR other_group < group)"
+    pairs = outsiders.join(as_others(everyone), F.expr(f"{_IN_TILE} AND {once} AND {is_close}"))
+    return pairs.select(*members.columns, *as_others(members).columns)
+
+
+def contested(
+    members: DataFrame, key: str, is_close: Sql, stage: Stage, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """The `members` that are in any of the `pairs_across_groups`, without listing these."""
+    ways = permutations(_tiled_sides(members, key, stage, tile_rows))
+    is_rival = F.expr(f"{_IN_TILE} AND group <> other_group AND {is_close}")
+    found = (one.join(as_others(other), is_rival, "left_semi") for one, other in ways)
+    return union_all(found).select(members.columns).distinct()
+
+
+def merged_groups(groups: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
+    """`groups`, with each `group` renamed to the lowest that `links` (`group`, `other_group`) join
+    it to."""
+    ends = columns(node="greatest(group, other_group)", root="least(group, other_group)")
+    roots = connected_roots(stage(links.select(*ends).distinct()), stage)
+    joined = lookup(groups, roots.withColumnRenamed("node", "group"), ["group"])
+    return stage(joined.withColumn("group", F.coalesce("root", "group")).drop("root"))
+
+
+def _tiled_sides(
+    members: DataFrame, key: str, stage: Stage, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members outside their bucket's `_main` group, each in all tiles of one `_row`; and all
+    members of these buckets, each in all tiles of one `_column`."""
     members = stage(members)
     shape = columns(
         _main="max_by(group, struct(count, group))",
@@ -36,20 +70,6 @@ def pairs_across_groups(
 
     def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
         one, all_of_them = f"pmod(xxhash64({key}), {own}s)", f"explode(sequence(0L, {every}s - 1))"
-        return rows.select("*", *columns(**{own: one, every: all_of_them}))
-
-    outsiders = tiled(mixed.where("group <> _main"), own="_row", every="_column")
-    everyone = as_others(tiled(mixed, own="_column", every="_row"))
-    in_tile = " AND ".join(f"{part} = other_{part}" for part in ("bucket", "_row", "_column"))
-    once = "(other_group = _main OR other_group < group)"
-    pairs = outsiders.join(everyone, F.expr(f"{in_tile} AND {once} AND {is_close}"))
-    return pairs.select(*members.columns, *as_others(members).columns)
-
+        return rows.select("*", *columns(**{own: one, every: all_of_them})).hint("merge")
 
-def merged_groups(groups: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
-    """`groups`, with each `group` renamed to the lowest that `links` (`group`, `other_group`) join
-    it to."""
-    ends = columns(node="greatest(group, other_group)", root="least(group, other_group)")
-    roots = connected_roots(stage(links.select(*ends).distinct()), stage)
-    joined = lookup(groups, roots.withColumnRenamed("node", "group"), ["group"])
-    return stage(joined.withColumn("group", F.coalesce("root", "group")).drop("root"))
+    return tiled(mixed.where("group <> _main"), "_row", "_column"), tiled(mixed, "_column", "_row")
