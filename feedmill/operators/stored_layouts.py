@@ -17,7 +17,7 @@ from feedmill.operators.merging import Policy
 from feedmill.operators.parser_checks import as_count, parser_format
 from feedmill.operators.rowsets import split
 from feedmill.sources.sheets import read_feed_rows
-from feedmill.spec import Format, Type
+from feedmill.spec import PARSER_TYPES, Format, Type
 
 # Orders the records of a delivery, and tells them apart.
 RECORD_PLACE = ("feed_no", "priority", "sheet_pos", "row_no", "file_id")
@@ -72,7 +72,8 @@ def read_records(files: DataFrame) -> DataFrame:
         failed_field=f"get(array_compact(zip_with(fields, texts, (field, text) -> {failure})), 0)",
         record=f"map_from_arrays(fields.target, zip_with(fields, texts, (field, text) -> {typed}))",
     )
-    rows = read_feed_rows(files, list(Format)).select("*", *columns(texts=evaluated_once(texts)))
+    read = read_feed_rows(files, set(PARSER_TYPES.values()))
+    rows = read.select("*", *columns(texts=evaluated_once(texts)))
     return rows.select("*", *judged).drop("texts", "fields")
 
 

@@ -24,12 +24,15 @@ def read_rows_in_place(
     """
     in_place, with_bytes = split(files, "path IS NOT NULL")
     listing = stage(in_place.drop("payload"))
-    described = sheets.with_feed(listing, placed_sheets(layouts)).select("*", "feed.format")
-    texts, others = split(described, _can_be_split(described))
+    placed = placed_sheets(layouts)
+    described = sheets.with_feed(listing, placed).select("*", "feed.format")
+    has_reader = sheets.has_any_of(each for each in placed if each.sheet.reader)
+    texts = described.where(f"{_can_be_split(described)} AND NOT {has_reader}")
+    others = listing.join(texts.select("file_id"), "file_id", "left_anti")
     if paths := location_of(others):
         content = files.sparkSession.read.load(paths, "binaryFile")
         fetched = content.selectExpr("_metadata.file_path AS path", "content AS payload")
-        with_bytes = with_bytes.unionByName(others.select(listing.columns).join(fetched, "path"))
+        with_bytes = with_bytes.unionByName(others.join(fetched, "path"))
     rows = sheets.read_rows(with_bytes, layouts)
     if texts.isEmpty():
         return rows

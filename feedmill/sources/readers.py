@@ -6,11 +6,13 @@ the rows of any other sheet, and one file may be read by a built-in parser and b
 
 import json
 from collections.abc import Iterable, Sequence
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.cells import MISSING_WORDS
+from feedmill.functions.sql import Sql, columns
 from feedmill.sources.binary import CHUNK_TYPE, chunks_of
 from feedmill.spec import PARSER_TYPES, Reader, ReadSheet
 
@@ -36,18 +38,25 @@ def registered_readers() -> dict[str, Reader]:
     return dict(_REGISTERED)
 
 
-def opened_by(reader: Reader, files: DataFrame) -> DataFrame:
-    """Join each file to a table function of its bytes: the chunks of its sheets (see
-    `binary.unpacked`) with their rows as `grid`, or a single row with the reader's `error`."""
-    parser_type, read = reader.parser_type, reader.read
+def opened_by(readers: Iterable[Reader], files: DataFrame, request: Sql) -> DataFrame:
+    """Join each file to a table function of its bytes, which gives each `reader_chunk` of its
+    sheets (see `binary.unpacked`) or else the reader's `error`.
+
+    `request` is JSON with the `parser_type` and `tabs`. A file for which it is null is passed on.
+    """
+    functions = {reader.parser_type: reader.read for reader in readers}
 
     def as_text(row: Iterable) -> list[str | None]:
         return [None if cell is None else str(cell) for cell in row]
 
-    @F.udtf(returnType=f"chunk {CHUNK_TYPE.simpleString()}, error STRING", useArrow=True)
+    @F.udtf(returnType=f"reader_chunk {CHUNK_TYPE.simpleString()}, error STRING", useArrow=True)
     class Chunks:
-        def eval(self, payload: bytes, request: str):
-            tabs = json.loads(request)["tabs"]
+        def eval(self, payload: bytes | None, request: str | None):
+            if request is None:
+                yield None, None
+                return
+            parser_type, tabs = itemgetter("parser_type", "tabs")(json.loads(request))
+            read = functions[parser_type]
             try:
                 grids = [list(map(as_text, read(payload, tab))) for tab in tabs]
             # Whatever a user's code raises, it is the fault of one file and must not end the load.
@@ -57,6 +66,8 @@ def opened_by(reader: Reader, files: DataFrame) -> DataFrame:
                 for chunk, _ in chunks_of([grid or [[]] for grid in grids]):
                     yield chunk, None
 
-    chunks = Chunks(F.col("payload").outer(), F.col("feed.request").outer())
-    opened = files.lateralJoin(chunks).selectExpr("* EXCEPT (chunk)", "feed.format", "chunk.*")
-    return opened.withColumnRenamed("rows", "grid")
+    handed = columns(_request=request, _bytes=f"IF({request} IS NULL, NULL, payload)")
+    chunks = Chunks(F.col("_bytes").outer(), F.col("_request").outer())
+    unread = "IF(reader_chunk.sizes IS NULL, payload, NULL) AS payload"
+    opened = files.select("*", *handed).lateralJoin(chunks)
+    return opened.selectExpr("* EXCEPT (_request, _bytes, payload)", unread)

@@ -7,17 +7,15 @@ unless all text is UTF-8, `encodings`. All other columns are passed on.
 
 import json
 from collections.abc import Collection, Iterable, Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import cells
 from feedmill.functions.sql import Sql, any_of, case, columns, evaluated_once, is_in, literal
-from feedmill.operators.lookup import union_all
 from feedmill.sources import binary, text
 from feedmill.sources.readers import opened_by
-from feedmill.spec import Field, Format, Layout, PlacedSheet, leaves, placed_sheets
+from feedmill.spec import Field, Format, Layout, PlacedSheet, Reader, leaves, placed_sheets
 
 CHUNK_ROWS = 4096
 
@@ -105,7 +103,12 @@ def files_in_formats(
     files: DataFrame, layouts: Sequence[Layout], formats: Sequence[Format]
 ) -> DataFrame:
     """The files that their layout expects in one of `formats`."""
-    return files.where(_is_any_of(p for p in placed_sheets(layouts) if p.format in formats))
+    return files.where(has_any_of(p for p in placed_sheets(layouts) if p.format in formats))
+
+
+def has_any_of(placed: Iterable[PlacedSheet]) -> Sql:
+    """Whether a file is to have one of these sheets."""
+    return any_of(dict.fromkeys(map(_is_file_of, placed)))
 
 
 def xml_cells(placed: PlacedSheet) -> list[tuple[str, str | None]]:
@@ -121,30 +124,18 @@ def xml_cell(field: Field) -> tuple[str, str | None]:
 
 
 def with_feed(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
-    """Add the `feed` that `read_feed_rows` describes; null for a file that has none of `placed`."""
+    """Add the `feed` that `read_feed_rows` describes; null for a file that has none of `placed`.
+
+    A file that several readers open is repeated, with the sheets of one reader each time.
+    """
     return _with_feed_readers(files, placed).select("*", *columns(feed=_feed_of_file(placed)))
 
 
 def _read_parts(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
-    """The result of `read_sheets` for each part of a sheet: its `grid` of rows from `first_row`.
-
-    The built-in parsers share one pass, and each reader has its own. The first reports strays.
-    """
-    parts = []
-    for reader in sorted(dict.fromkeys(each.sheet.reader for each in placed), key=bool):
-        own = [each for each in placed if each.sheet.reader == reader]
-        described, formats = with_feed(files, own), {each.format for each in own}
-        if reader:
-            opened = opened_by(reader, described.where("feed IS NOT NULL"))
-            strays = [] if parts else [described.where(f"{_is_any_of(placed)} IS NOT TRUE")]
-            opened = union_all([opened, *strays]).fillna(0, "first_row")
-        elif len(own) < len(placed):
-            is_own = f"feed IS NOT NULL OR {_is_any_of(placed)} IS NOT TRUE"
-            opened = _open_files(described.where(is_own), formats)
-        else:
-            opened = _open_files(described, formats)
-        parts.append(by_sheet(opened, formats))
-    return union_all(parts)
+    """The result of `read_sheets` for each part of a sheet: its `grid` of rows from `first_row`."""
+    formats = {each.format for each in placed}
+    readers = {each.sheet.reader for each in placed} - {None}
+    return by_sheet(_open_files(with_feed(files, placed), formats, readers), formats)
 
 
 def by_sheet(opened: DataFrame, formats: Collection[Format]) -> DataFrame:
@@ -171,7 +162,9 @@ def by_sheet(opened: DataFrame, formats: Collection[Format]) -> DataFrame:
     return measured.selectExpr(f"* EXCEPT ({unneeded})", f"{shape} AS shape")
 
 
-def _open_files(files: DataFrame, formats: Collection[Format]) -> DataFrame:
+def _open_files(
+    files: DataFrame, formats: Collection[Format], readers: Collection[Reader] = ()
+) -> DataFrame:
     """Add the fields of a chunk (see `binary.unpacked`), its rows as `grid`. A text file is a
     single chunk, and each of its lines still a single cell."""
     files = files.select("*", "feed.format")
@@ -189,12 +182,16 @@ def _open_files(files: DataFrame, formats: Collection[Format]) -> DataFrame:
         "first_row": "0L",
         "rows": "transform(lines, line -> array(line))",
     }
-    if len(formats) > len(texts):
-        files = binary.unpacked(files, "feed.request")
+    is_custom = _is_format(Format.CUSTOM)
+    if readers:
+        files = opened_by(readers, files, f"IF({is_custom}, feed.request, NULL)")
+        fields = {field: f"coalesce(reader_chunk.{field}, {own})" for field, own in fields.items()}
+    if Format.WORKBOOK in formats or Format.XML in formats:
+        files = binary.unpacked(files, f"IF({is_custom}, '', feed.request)")
         fields = {field: f"coalesce(chunk.{field}, {of_text})" for field, of_text in fields.items()}
     with_lines = files.select("*", *columns(lines=evaluated_once(lines)))
-    opened = with_lines.select("*", *columns(**fields))
-    return opened.drop("transcoded", "chunk", "lines").withColumnRenamed("rows", "grid")
+    opened = with_lines.select("*", *columns(**fields)).withColumnRenamed("rows", "grid")
+    return opened.drop("transcoded", "chunk", "reader_chunk", "lines")
 
 
 def _with_feed_readers(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataFrame:
@@ -208,25 +205,30 @@ def _with_feed_readers(files: DataFrame, placed: Sequence[PlacedSheet]) -> DataF
 
 def _feed_of_file(placed: Sequence[PlacedSheet]) -> Sql:
     """The settings of the file's feed, as a constant; null if its market has no such feed."""
-    branches = []
-    for _, group in groupby(placed, key=lambda p: (p.layout.name, p.feed_no)):
-        sheets = list(group)
-        settings = {
-            "format": sheets[0].format,
-            "request": _request(sheets),
-            "sheets": [
-                {
-                    "sheet_id": p.sheet_id,
-                    "slot": p.slot,
-                    "sheet_no": p.sheet.tab,
-                    "model": p.sheet.model,
-                    "required_width": p.sheet.required_width,
-                }
-                for p in sheets
-            ],
-        }
-        branches.append((_is_file_of(sheets[0]), literal(settings)))
-    return case(branches)
+    feeds = {}
+    for each in placed:
+        feeds.setdefault(_is_file_of(each), {}).setdefault(each.sheet.reader, []).append(each)
+    settings = {is_own: [*map(_settings, own.values())] for is_own, own in feeds.items()}
+    if all(len(own) == 1 for own in settings.values()):
+        return case((is_own, literal(only)) for is_own, (only,) in settings.items())
+    return f"explode_outer({case((is_own, literal(own)) for is_own, own in settings.items())})"
+
+
+def _settings(sheets: Sequence[PlacedSheet]) -> dict:
+    return {
+        "format": sheets[0].format,
+        "request": _request(sheets),
+        "sheets": [
+            {
+                "sheet_id": p.sheet_id,
+                "slot": p.slot,
+                "sheet_no": p.sheet.tab,
+                "model": p.sheet.model,
+                "required_width": p.sheet.required_width,
+            }
+            for p in sheets
+        ],
+    }
 
 
 def _request(sheets: Sequence[PlacedSheet]) -> str:
@@ -235,7 +237,8 @@ def _request(sheets: Sequence[PlacedSheet]) -> str:
         case Format.WORKBOOK:
             return json.dumps({"tabs": [placed.slot for placed in sheets]})
         case Format.CUSTOM:
-            return json.dumps({"tabs": [placed.sheet.tab for placed in sheets]})
+            tabs = [placed.sheet.tab for placed in sheets]
+            return json.dumps({"parser_type": sheets[0].sheet.reader.parser_type, "tabs": tabs})
         case Format.XML:
             paths = [{"path": placed.sheet.path, "cells": xml_cells(placed)} for placed in sheets]
             return json.dumps({"paths": paths})
@@ -248,10 +251,6 @@ def _is_file_of(placed: PlacedSheet) -> Sql:
     return f"({of_layout} AND feed_no = {placed.feed_no})" if placed.layout.is_set else of_layout
 
 
-def _is_any_of(placed: Iterable[PlacedSheet]) -> Sql:
-    return any_of(dict.fromkeys(map(_is_file_of, placed)))
-
-
 def _is_format(file_format: Format) -> Sql:
     return f"format = {literal(file_format)}"
 
