@@ -15,7 +15,7 @@ from feedmill.settings.values import EXAMPLE_SETTINGS, SettingsError
 from feedmill.sinks.warehouse import Warehouse
 from tests import made_up
 from tests.frames import dicts
-from tests.runs import assert_same_rows
+from tests.runs import Written, assert_same_rows
 
 
 def field(target, index, **settings):
@@ -191,7 +191,7 @@ def test_routing_rules_and_their_databases_come_from_settings(spark, tmp_path):
     messages = [made_up.message(number, key) for number, key in enumerate(["ab", "ba", "c"])]
     data = made_up.write_tables(tmp_path / "data", notifications=messages)
     dispatch_notifications(spark, data, str(tmp_path / "out"), tmp_path)
-    launches = Warehouse(spark, str(tmp_path / "out")).read("dispatch").where("outcome = 'launch'")
+    launches = Written(spark, str(tmp_path / "out")).read("dispatch").where("outcome = 'launch'")
     expected = [(0, "job b$", "base b$"), (1, "job a", "base a")]
     assert_same_rows(launches.select("notice_id", "job", "database_name"), expected)
 
