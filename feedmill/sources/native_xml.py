@@ -12,7 +12,7 @@ those of the strict reader (`binary.unpacked`), except that:
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions import cells
 from feedmill.functions.sql import Sql, array, columns, is_in, literal, name
@@ -33,6 +33,8 @@ _DECLARED_ENCODING = r"""^<\?xml.*encoding\s*=\s*["']([\w.-]+)"""
 
 # The steps that are read below an element, each with those below it.
 Tree = dict[str, "Tree"]
+# The paths of the files in each encoding but UTF-8, and under None of those that cannot be decoded.
+Encodings = dict[str | None, list[str]]
 
 
 def read_xml_records(
@@ -50,7 +52,9 @@ def read_xml_records(
     top = min(depth for depth, _, _ in read) if streamed else 0
     from_top = (steps[top + 1 : depth + 1] + rest for depth, rest, _ in read)
     tree = _tree([steps[top + 1 :], *from_top])
-    elements = _elements(files, location, steps[top], tree).withColumnRenamed("top", f"step_{top}")
+    encodings = _other_encodings(files.sparkSession, location)
+    found = _elements(files.sparkSession, location, encodings, steps[top], tree)
+    elements = found.withColumnRenamed("top", f"step_{top}")
     for depth in range(top + 1, len(steps)):
         below = f"posexplode_outer(step_{depth - 1}.{name(steps[depth])}) AS (found, step_{depth})"
         elements = elements.selectExpr("* EXCEPT (found)", below)
@@ -62,7 +66,7 @@ def read_xml_records(
     facts = records.groupBy("path").agg(*columns(first="min(seq)", is_bad="bool_or(is_corrupt)"))
     judged = stage(files.select("file_id", "path").join(facts, "path", "left"))
     good = lookup(records, judged.where("NOT is_bad"), ["path"], "inner")
-    bad = judged.where("is_bad OR path IS NULL")
+    bad = judged.where(f"is_bad OR path IS NULL OR {is_in('path', encodings.get(None, ()))}")
     return union_all(
         [
             good.selectExpr("file_id", "seq - first + 1 AS row_no", "values"),
@@ -97,13 +101,13 @@ def _fields(tree: Tree) -> str:
     return ", ".join(declared)
 
 
-def _elements(files: DataFrame, location: Location, tag: str, tree: Tree) -> DataFrame:
+def _elements(
+    spark: SparkSession, location: Location, encodings: Encodings, tag: str, tree: Tree
+) -> DataFrame:
     """Each element called `tag`, as `top`. The source does not heed a file's declaration, so there
     is one scan for each encoding that is declared, which skips the other files."""
-    spark = files.sparkSession
-    declared = _declared_encodings(files, location)
-    wanted = {encoding: is_in("path", paths) for encoding, paths in declared.items()}
-    wanted["UTF-8"] = f"NOT {is_in('path', [path for own in declared.values() for path in own])}"
+    wanted = {encoding: is_in("path", paths) for encoding, paths in encodings.items() if encoding}
+    wanted["UTF-8"] = f"NOT {is_in('path', [path for own in encodings.values() for path in own])}"
     top = f"struct({', '.join(map(name, ['#text', *tree]))})"
     shown = columns(
         path="_metadata.file_path", is_corrupt="_corrupt IS NOT NULL", top=top, found="0"
@@ -117,15 +121,22 @@ def _elements(files: DataFrame, location: Location, tag: str, tree: Tree) -> Dat
     )
 
 
-def _declared_encodings(files: DataFrame, location: Location) -> dict[str, list[str]]:
-    """The paths of the files that declare an encoding which Java knows, other than UTF-8."""
-    tags = files.sparkSession.read.text(location, lineSep=">")
-    openings = tags.where("_metadata.file_block_start = 0 AND startswith(value, '<?xml')")
+def _other_encodings(spark: SparkSession, location: Location) -> Encodings:
+    """A first scan. The XML source would fail the whole job on bytes that it cannot decode."""
+    tags = spark.read.text(location, lineSep=">").selectExpr("*", "_metadata.file_path AS path")
     declared = f"regexp_extract(value, {literal(_DECLARED_ENCODING)})"
-    known = f"try_reflect('java.nio.charset.Charset', 'forName', {declared})"
-    named = openings.select(*columns(path="_metadata.file_path", encoding=known))
-    by_encoding = named.where("encoding <> 'UTF-8'").groupBy("encoding")
-    return dict(by_encoding.agg(*columns(paths="collect_list(path)")).collect())
+    facts = columns(
+        declared=f"min(IF(startswith(value, '<?xml'), {declared}, NULL))",
+        is_utf8="bool_and(is_valid_utf8(value))",
+        is_utf16="bool_or(substring(binary(value), 1, 2) IN (X'FFFE', X'FEFF'))",
+    )
+    # The source finds a UTF-16 byte-order mark by itself.
+    usual = "IF(is_utf8 OR is_utf16, 'UTF-8', NULL)"
+    known = "try_reflect('java.nio.charset.Charset', 'forName', nvl(declared, 'UTF-8')) AS known"
+    encoding = columns(encoding=f"IF(known NOT IN ('UTF-8', 'US-ASCII'), known, {usual})")
+    files = tags.groupBy("path").agg(*facts).selectExpr("*", known).select("path", *encoding)
+    others = files.where("NOT encoding <=> 'UTF-8'").groupBy("encoding")
+    return dict(others.agg(*columns(paths="collect_list(path)")).collect())
 
 
 def _cell(element: Sql, path: Sequence[str], joiner: str) -> Sql:

@@ -58,10 +58,11 @@ def test_the_native_source_gives_the_rows_of_the_strict_reader(spark, tmp_path,
     declared = (f'<?xml version="1.0" encoding="{own}"?>{text}' for own in ("ISO-8859-1", "UTF-16"))
     payloads = [own.encode(own.split('"')[3], "xmlcharrefreplace") for own in declared]
     payloads += [own.encode() for own in (text, text[:-9], "<r/>", "", "a,b\n1,2")]
+    payloads += [b"\x81\xff", text.encode("latin-1", "replace")]
     layout = layout_of(*FIELDS)
     expected = strictly(spark, layout, payloads)
     assert natively(spark, tmp_path / "in", stage, layout, payloads, streamed) == expected
-    assert [own and len(own) for own in expected] == [5, 5, 5, None, [], None, None]
+    assert [own and len(own) for own in expected] == [5, 5, 5, None, [], None, None, None, None]
 
 
 def test_each_difference_from_the_strict_reader(spark, tmp_path, stage):
