@@ -1,11 +1,14 @@
 """Routing by a table of rules, for when there are too many to write into a query plan."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.sql import columns, literal, packed
 from feedmill.operators.lookup import lookup, union_all
 from feedmill.operators.matching import compiled_regex, path_context
+from feedmill.operators.rowsets import split
 from feedmill.sinks.folders import Stage
 
 # No more than about so many bytes of rules are broadcast at once.
@@ -13,8 +16,10 @@ BROADCAST_BYTES = 2**23
 
 _RULE = ("rule_no", "job", "database_name")
 _RULE_BYTES = "64 + octet_length(concat_ws('', pattern, required, job, database_name))"
-# The plain text that a pattern starts with, without a last character that may be left out.
-_LEADING_TEXT = r"\A\^?([\w/ -]*)(?![*?{])"
+# The plain or escaped characters that a pattern starts with, but for one that may be left out.
+_LEADING_TEXT = r"\A\^?((?:[^\\^$.|?*+()\[\]{}]|\\[^A-Za-z0-9]){0,200})(?![*?{]|\\Q)"
+_ESCAPED = r"(?s)\\(.)"
+_IS_ANCHORED = "startswith(pattern, '^') AND required <> ''"
 
 
 def route_by_table(
@@ -23,24 +28,47 @@ def route_by_table(
     """As `route_objects`, by `rules` (`rule_no`, `pattern`, `job`, `database_name`).
 
     Each rule has its own `rule_no`, which is added too. The highest rule of which `object_key`
-    contains a match applies. A pattern that is null or invalid matches nothing. Every distinct key
-    meets every rule, but a pattern is only run on the keys that contain its leading text. Rules
-    beyond `broadcast_bytes` are broadcast one share after another.
+    contains a match applies. A pattern that is null or invalid matches nothing.
+
+    A pattern that starts with `^` and plain text is joined to just the keys that start with that
+    text. Any other meets every distinct key, but is only run on those that contain its leading
+    text; beyond `broadcast_bytes`, these are broadcast one share after another.
     """
-    required = f"IF(contains(pattern, '|'), '', regexp_extract(pattern, {literal(_LEADING_TEXT)}))"
-    described = rules.select(*_RULE, *columns(required=required, pattern=compiled_regex("pattern")))
-    valid = stage(described.where("pattern IS NOT NULL"))
-    (size,) = valid.selectExpr(f"coalesce(sum({_RULE_BYTES}), 0)").first()
-    shares = 1 + size // broadcast_bytes
+    leading = f"regexp_extract(pattern, {literal(_LEADING_TEXT)})"
+    plain = f"regexp_replace({leading}, {literal(_ESCAPED)}, {literal('$1')})"
+    required = f"IF(contains(pattern, '|'), '', {plain})"
+    derived = columns(required=required, pattern=compiled_regex("pattern"))
+    described = _winners(rules, "pattern").select(*_RULE, *derived)
+    anchored, floating = split(stage(described.where("pattern IS NOT NULL")), _IS_ANCHORED)
 
     keys = stage(objects.select("object_key").distinct())
-    is_match = F.expr("IF(contains(object_key, required), object_key RLIKE pattern, false)")
+    matches = [_matches_by_start(keys, anchored), *_all_matches(keys, floating, broadcast_bytes)]
+    matched = union_all(stage(_winners(own, "object_key")) for own in matches)
+    located = objects.select("*", *columns(**path_context("object_key")))
+    return lookup(located, _winners(matched, "object_key"), ["object_key"])
+
+
+def _winners(rules: DataFrame, key: str) -> DataFrame:
     last = columns(rule=f"max_by({packed(_RULE)}, rule_no)")
+    return rules.groupBy(key).agg(*last).select(key, "rule.*")
 
-    def winners(matches: DataFrame) -> DataFrame:
-        return matches.groupBy("object_key").agg(*last).select("object_key", "rule.*")
 
-    parts = (valid.where(f"pmod(xxhash64(*), {shares}) = {share}") for share in range(shares))
-    matched = [stage(winners(keys.join(F.broadcast(part), is_match))) for part in parts]
-    located = objects.select("*", *columns(**path_context("object_key")))
-    return lookup(located, winners(union_all(matched)), ["object_key"])
+def _matches_by_start(keys: DataFrame, rules: DataFrame) -> DataFrame:
+    """A key is looked up once for each length of a leading text, which `_LEADING_TEXT` bounds."""
+    lengths = sorted(own for (own,) in rules.select(F.length("required")).distinct().collect())
+    cuts = keys.select("*", *columns(cut=f"explode(CAST({literal(lengths)} AS ARRAY<INT>))"))
+    starts = cuts.where("cut <= length(object_key)").select(
+        "object_key", *columns(required="left(object_key, cut)")
+    )
+    return lookup(starts, rules, ["required"], "inner").where("object_key RLIKE pattern")
+
+
+def _all_matches(keys: DataFrame, rules: DataFrame, broadcast_bytes: int) -> list[DataFrame]:
+    """For each share of `rules`, the matches among all its pairs with `keys`."""
+    (size,) = rules.selectExpr(f"coalesce(sum({_RULE_BYTES}), 0)").first()
+    shares = ceil(size / broadcast_bytes)
+    parts = (rules.where(f"pmod(xxhash64(*), {shares}) = {share}") for share in range(shares))
+    # Keys take little room but much time, so their size must not decide the number of tasks.
+    spread = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "object_key")
+    is_match = F.expr("IF(contains(object_key, required), object_key RLIKE pattern, false)")
+    return [spread.join(F.broadcast(part), is_match) for part in parts]

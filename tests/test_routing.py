@@ -15,7 +15,7 @@ RULES = "rule_no BIGINT, pattern STRING, job STRING, database_name STRING"
 ODD_PATTERNS = ["b1x?/de", "b2x*/de", "b3x{0,1}/de", "nowhere|b4/", "(?i)B5/", "^[b]6/", "(", None]
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "shares"), [(BROADCAST_BYTES, 1), (100_000, 3)])
+@pytest.mark.parametrize(("broadcast_bytes", "shares"), [(BROADCAST_BYTES, 1), (100_000, 1)])
 def test_the_last_of_thousands_of_rules_that_matches_applies(spark, stage, broadcast_bytes, shares):
     draw, plans = random.Random(0), []
     patterns = [f"^b{at // 2}/{draw.choice(['de', 'fr', '..'])}/" for at in range(20, 3000)]
@@ -38,3 +38,33 @@ def test_the_last_of_thousands_of_rules_that_matches_applies(spark, stage, broad
     assert_same_rows(found, map(expected, [*keys, None]))
     assert sum("BroadcastNestedLoopJoin" in plan for plan in plans) == shares
     assert max(map(len, plans)) < 5000
+
+
+def routed_with_plans(spark, stage, patterns, keys, broadcast_bytes=BROADCAST_BYTES):
+    plans = []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return stage(rows)
+
+    rules = frame(spark, RULES, [(at, own, "job", "db") for at, own in enumerate(patterns)])
+    objects = frame(spark, "object_key STRING", [(key,) for key in keys])
+    routed = route_by_table(objects, rules, watched, broadcast_bytes)
+    return dict(routed.select("object_key", "rule_no").collect()), plans
+
+
+def test_anchored_rules_meet_only_the_keys_that_start_like_them(harsh_spark, stage):
+    patterns = ["^a", r"^a\.b/", r"^a\.b/", r"^a\+?c/", r"^\é/\d", r"^x\\y", r"^qr\Q\E*s"]
+    expected = {"a.b/x": 2, "axb/": 0, "ac/": 3, "a+c/": 3, "é/1": 4, "x\\y": 5, "qs": 6}
+    expected |= dict.fromkeys(["é/d", "ba.b/", "", None])
+    found, plans = routed_with_plans(harsh_spark, stage, patterns, expected)
+    assert found == expected
+    assert not re.search("NestedLoop|Cartesian", "".join(plans))
+
+
+def test_rules_without_an_anchor_are_broadcast_in_shares(spark, stage):
+    patterns = [f"/b{at}/de/" for at in range(3000)]
+    expected = {f"x/b{at}/de/": at for at in range(0, 3000, 50)}
+    found, plans = routed_with_plans(spark, stage, patterns, expected, 100_000)
+    assert found == expected
+    assert sum("BroadcastNestedLoopJoin" in plan for plan in plans) == 3
