@@ -4,6 +4,9 @@ This is a relational division: a document is found if it holds all terms, `(path
 lookup. An inverted index gives the documents that hold a lookup's rarest term. They are not paired
 with the lookups there, of which as many may share that term, but with the distinct sets of paths
 that those name. What a document holds at such a set of paths is then a plain key to join on.
+
+A document has a row for each such set, so these rows are narrow: the set is only a number, its
+`_shape`, and the key is the values alone.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +18,8 @@ from feedmill.sinks.folders import Stage
 
 # A term that every document holds, by which a lookup without terms finds them all.
 _ANY = struct({"path": "''", "value": "''"})
-_POSTING = ["collection_name", "term"]
+_KEY = ["_shape", "_values"]
+_OF_LOOKUP = ("_lookup", "_shape")
 
 
 def find_documents(documents: DataFrame, lookups: DataFrame, stage: Stage) -> DataFrame:
@@ -32,39 +36,59 @@ def find_documents(documents: DataFrame, lookups: DataFrame, stage: Stage) -> Da
     entries = f"transform(map_entries(conditions), _entry -> {_term('_entry.key', '_entry.value')})"
     given = f"sort_array(filter(coalesce({entries}, array()), _term -> _term.value IS NOT NULL))"
     alike = lookups.groupBy("collection_name", *columns(terms=given))
-    wanted = stage(alike.agg(*columns(lookup_id="min(lookup_id)")))
-    steps = "transform(terms.path, _path -> size(split(_path, '[.]')))"
-    (depth,) = wanted.selectExpr(f"coalesce(max(array_max({steps})), 1)").first()
-
-    own = sieved(documents, wanted.select("collection_name"))
+    distinct = alike.agg(*columns(lookup_id="min(lookup_id)"))
+    asked = stage(distinct.select("*", *columns(_lookup="monotonically_increasing_id()")))
+    with_paths = asked.select("*", *columns(_paths="terms.path"))
+    named = with_paths.select("collection_name", "_paths").distinct()
+    shapes = stage(named.select("*", *columns(_shape="monotonically_increasing_id()")))
+    wanted = lookup(with_paths, shapes, named.columns, "inner")
+    steps = "transform(_paths, _path -> size(split(_path, '[.]')))"
+    (depth,) = shapes.selectExpr(f"coalesce(max(array_max({steps})), 1)").first()
+
+    own = sieved(documents, shapes.select("collection_name"))
     parsed = own.select("*", *columns(_body=evaluated_once(parsed_value("doc_json"))))
-    shown = documents.drop("doc_json").columns
-    terms = columns(_held=f"sort_array({_terms('_body', literal(''), depth)})")
-    held = stage(parsed.select(*shown, *terms))
-    index = held.selectExpr("*", f"explode(_held || array({_ANY})) AS term")
-
-    reached = lookup(index, _paths_by_rarest_term(wanted, index), _POSTING, "inner")
-    candidates = reached.select("stored_id", "paths").distinct().join(held, "stored_id")
-    at_paths = columns(terms="filter(_held, _term -> array_contains(paths, _term.path))")
-    keyed = candidates.select(*shown, "paths", *at_paths).where("size(terms) = size(paths)")
-    found = stage(lookup(keyed, wanted, ["collection_name", "terms"], "inner"))
-    answered = found.select("collection_name", "terms").distinct()
-    in_vain = lookup(wanted, answered, answered.columns, "left_anti")
+    shown = documents.drop("collection_name", "doc_json").columns
+    terms = f"sort_array({_terms('_body', literal(''), depth)})"
+    described = columns(_document="monotonically_increasing_id()", _held=terms)
+    held = stage(parsed.select("collection_name", *shown, *described))
+
+    # Compressed terms look small enough to broadcast long after they have ceased to be.
+    reached = held.join(_shapes_by_document(wanted, held, stage).hint("merge"), "_document")
+    tried = reached.select(*shown, "_held", *columns(_shape="explode(_shapes)"))
+    candidates = lookup(tried, shapes.select("_shape", "_paths"), ["_shape"], "inner")
+    at_paths = evaluated_once("filter(_held, _term -> array_contains(_paths, _term.path))")
+    complete = candidates.select("*", *columns(terms=at_paths)).where("size(terms) = size(_paths)")
+    # Values are JSON texts, so a list of them can be read in only one way.
+    key = columns(_shape="_shape", _values="array_join(terms.value, ',')")
+    answer = ("_lookup", "collection_name", "lookup_id", *columns(path_count="size(terms)"))
+    keys = wanted.select(*answer, *key).hint("merge")
+    found = stage(lookup(complete.select(*shown, *key), keys, _KEY, "inner").drop(*_KEY))
+    in_vain = asked.select(*answer).join(found.select("_lookup").distinct(), "_lookup", "left_anti")
     return found.unionByName(in_vain, allowMissingColumns=True).select(
-        "collection_name",
-        "lookup_id",
-        *columns(path_count="size(terms)"),
-        *(column for column in shown if column != "collection_name"),
+        "collection_name", "lookup_id", "path_count", *shown
     )
 
 
-def _paths_by_rarest_term(wanted: DataFrame, index: DataFrame) -> DataFrame:
-    """`(collection_name, term, paths)`. A term that no document holds is the rarest of all."""
-    terms = wanted.selectExpr("*", f"explode(terms || array({_ANY})) AS term")
-    counted = lookup(terms, index.groupBy(*_POSTING).count(), _POSTING)
-    rarest = columns(term="min(struct(coalesce(count, 0), term)).term")
-    chosen = counted.groupBy("collection_name", "terms").agg(*rarest)
-    return chosen.selectExpr(*_POSTING, "terms.path AS paths").distinct()
+def _shapes_by_document(wanted: DataFrame, held: DataFrame, stage: Stage) -> DataFrame:
+    """`(_document, _shapes)`: the shapes of the lookups whose rarest term a document holds.
+
+    A term that no document holds is the rarest of all. Terms go by their hash here, as a collision
+    only makes a document try a shape in vain.
+    """
+
+    def postings(rows: DataFrame, terms: str, *owner: str) -> DataFrame:
+        each = rows.selectExpr("*", f"explode({terms} || array({_ANY})) AS _term")
+        return each.select(*owner, *columns(token="xxhash64(collection_name, _term)"))
+
+    index, asked = postings(held, "_held", "_document"), postings(wanted, "terms", *_OF_LOOKUP)
+    counted = lookup(asked, index.groupBy("token").count(), ["token"])
+    rarest = columns(token="min_by(token, coalesce(count, 0))")
+    # Either of two equally rare terms will do, but a task that is run again must see the same one.
+    chosen = stage(counted.groupBy(*_OF_LOOKUP).agg(*rarest).drop("_lookup"))
+    by_token = chosen.groupBy("token").agg(*columns(_shapes="collect_set(_shape)"))
+    reached = lookup(index, by_token, ["token"], "inner").repartition("_document")
+    united = columns(_shapes="array_distinct(flatten(collect_list(_shapes)))")
+    return reached.groupBy("_document").agg(*united)
 
 
 def _term(path: Sql, value: Sql) -> Sql:

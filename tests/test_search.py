@@ -63,3 +63,19 @@ def test_lookups_made_only_of_common_terms_are_not_paired_with_their_holders(spa
     asked = "CAST(bits AS MAP<STRING, VARIANT>) AS conditions"
     found = find_documents(documents, rows.selectExpr("*", "id AS lookup_id", asked), stage)
     assert found.count() == found.where("stored_id = lookup_id").count() == 2**15
+
+
+def test_paths_are_not_carried_along_with_every_find(spark, stage):
+    finds = []
+
+    def watched(rows):
+        if {"lookup_id", "stored_id"} <= set(rows.columns):
+            finds.append(rows)
+        return stage(rows)
+
+    texts = [json.dumps({"a": '1","2', "b": "3"}), json.dumps({"a": "1", "b": '2","3'})]
+    documents = frame(spark, DOCUMENTS, [(str(at), "c", text) for at, text in enumerate(texts)])
+    lookups = lookups_of(spark, [("c", json.loads(text)) for text in texts])
+    found = find_documents(documents, lookups, watched)
+    assert_same_rows(found, [("c", 0, 2, "0"), ("c", 1, 2, "1")])
+    assert finds and not any("array" in rows.schema.simpleString() for rows in finds)
