@@ -88,7 +88,9 @@ class AnnouncedLoads:
             self.warehouse.commit({"set_aside": Change(new)})
 
     def _batch_changes(self, batch: DataFrame, stage: Stage) -> dict[str, Change]:
-        events = stage(batch)
+        # Spark turns adaptive execution off in the session of a stream with state. The loads need
+        # it to split busy keys, and to fit their tasks and files to the size of the batch.
+        events = stage.handed_to(self.warehouse.spark, batch)
         pairs, arrived = split(events, "kind = 'pair'")
         first, last = arrived.selectExpr("min(at)", "max(at)").first()
         if first is None and self.warehouse.version:

@@ -96,3 +96,15 @@ def test_only_the_named_keys_below_the_root_are_opened(spark, tmp_path):
     listed = [(1, "a/", "here"), (2, "a/", "gone"), (3, "../", "outside")]
     files = read_named(frame(spark, "feed_files", listed), f"{tmp_path}/in")
     assert [row.payload for row in sorted(files.collect())] == [b"text", b"", b""]
+
+
+def test_announced_files_are_loaded_with_adaptive_execution(spark, tmp_path, monkeypatch):
+    settings = []
+
+    def watched(_, listing, stage):
+        settings.append(listing.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return {}
+
+    monkeypatch.setattr(AnnouncedLoads, "_load", watched)
+    Site(spark, tmp_path).run(messages=[(1, "a", 2)], files=[(1, "a", 1)])
+    assert settings == ["true"]
