@@ -51,3 +51,8 @@ def test_a_limit_of_the_session_is_respected(session):
     session.conf.set(LIMIT, "1m")
     binary.unpacked(files_of(session, layouts.BOOKS), "''")
     assert session.conf.get(LIMIT) == "1m"
+
+
+def test_checking_the_rows_of_all_layouts_bounds_the_batches(session):
+    checked_rows(files_of(session, layouts.BOOKS), layouts.ALL_LAYOUTS)
+    assert largest_batch(session) < 2 * binary.CHUNK_BYTES
