@@ -56,3 +56,11 @@ def test_a_limit_of_the_session_is_respected(session):
 def test_checking_the_rows_of_all_layouts_bounds_the_batches(session):
     checked_rows(files_of(session, layouts.BOOKS), layouts.ALL_LAYOUTS)
     assert largest_batch(session) < 2 * binary.CHUNK_BYTES
+
+
+def test_a_loader_opens_its_backlog_in_bounded_batches(session, stage, tmp_path):
+    store = DocumentStore(Warehouse(session, str(tmp_path)), empty_table(session, "stored_docs"))
+    markets = frame(session, "markets", [made_up.market(1, "jpcar")])
+    files = frame(session, "feed_files", [made_up.landed(1, "feed_a.csv", "h,h\nmake,a", 0)])
+    Loader(store, markets, layouts.SINGLE_FILE_LAYOUTS).open(files, stage)
+    assert largest_batch(session) < 2 * binary.CHUNK_BYTES
