@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill import layouts
 from feedmill.functions import cells
 from feedmill.functions.sql import columns
-from feedmill.operators.lookup import lookup
+from feedmill.operators.lookup import lookup, union_all
 from feedmill.plans import scans
 from feedmill.sinks.folders import scratch
+from feedmill.sinks.outputs import Outputs
 from feedmill.sources.in_place import read_rows_in_place
 from feedmill.sources.locations import Location
 from feedmill.sources.native_xml import read_xml_records
@@ -64,10 +65,12 @@ def worksheet_cells(
         damaged = rows.select("file_name", "fault").dropna().distinct()
         sound = lookup(rows, damaged, ["file_name"], "left_anti")
         values = sound.selectExpr("*", "posexplode(cells) AS (col_no, cell)")
-        both = values.unionByName(damaged, allowMissingColumns=True)
         is_value = f"row_no > 0 AND {cells.is_present('cell')}"
         shown = ("file_name", "sheet_no", "row_no", "col_no", "cell")
-        return scans.write_scan(both, out_dir, is_value, *shown)
+        read = values.where(is_value).select(*shown, "fault")
+        set_aside = union_all([read.limit(0), damaged.select("*", *columns(outcome="'set_aside'"))])
+        written = Outputs(spark, out_dir).write_split("scan", "outcome", "read", read, set_aside)
+        return written.where("outcome = 'read'").select(*shown)
 
 
 def _without_bytes(listing: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 import tracemalloc
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedmill.plans.scans_in_place import worksheet_cells
+from feedmill.sinks.outputs import latest_outputs
 from feedmill.sources import worksheets
 from feedmill.sources.worksheets import WorksheetSource, read_worksheets
 from tests import made_up
@@ -27,7 +29,7 @@ def folder(tmp_path):
 def test_all_tabs_are_read_and_a_damaged_workbook_is_set_aside_whole(spark, folder, tmp_path):
     found = worksheet_cells(spark, folder, out_dir=str(tmp_path / "out"))
     assert sorted(found.collect()) == [("_dark/six.xlsx", n, 1, 1, f"tab {n}") for n in range(6)]
-    set_aside = spark.read.parquet(f"{tmp_path}/out/scan/outcome=set_aside")
+    set_aside = spark.read.parquet(f"{tmp_path}/out/run-000001/scan/outcome=set_aside")
     assert sorted(row.file_name for row in set_aside.collect()) == ["broken.xlsx", "empty.xlsx"]
 
 
@@ -58,3 +60,16 @@ def test_a_task_holds_a_chunk_and_not_its_worksheet(tmp_path, monkeypatch):
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert count == 50_000 and peak < 2**20
+
+
+def test_cells_are_written_without_being_sorted_by_outcome(spark, folder, tmp_path, monkeypatch):
+    sorted_rows, partition = [], DataFrameWriter.partitionBy
+
+    def watched(writer, *columns):
+        sorted_rows.append(writer._df.count())
+        return partition(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", watched)
+    assert worksheet_cells(spark, folder, out_dir=str(tmp_path / "out")).count() == 6
+    assert sorted_rows == [2]
+    assert list(latest_outputs(spark, str(tmp_path / "out"))) == ["scan"]
