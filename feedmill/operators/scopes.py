@@ -102,7 +102,9 @@ def claims(
     keys = [*within, "scope_key"]
     per_key = per_market_key(loads).groupBy(*keys)
     claimed = per_key.agg(*columns(**{c: f"{f}({value})" for c, (f, value) in extremes.items()}))
-    reached = lookup(per_document_key(lots.distinct(), compared), claimed, keys, "inner")
+    # Spark takes exploded keys to be no larger than their rows, and would broadcast either side.
+    lot_keys = per_document_key(lots.distinct(), compared)
+    reached = lookup(lot_keys, claimed.hint("merge"), keys, "inner")
     overall = columns(**{c: f"{f}({name(c)})" for c, (f, _) in extremes.items()})
     return reached.groupBy(*lots.columns).agg(*overall).drop("_claimed")
 

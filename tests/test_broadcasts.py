@@ -11,3 +11,11 @@ def test_the_routes_of_markets_are_not_broadcast(spark):
     matched = matching.match_files(files, markets)
     assert [row.market_id for row in matched.collect()] == [1]
     assert "Broadcast" not in plan_of(matched)
+
+
+def test_scope_keys_are_not_broadcast(spark):
+    loads = scopes.with_scope_keys(frame(spark, "markets", [made_up.market(1, "jpcar")]))
+    lots = loads.selectExpr("array(brand) AS brands", "owner_name", "country", "lang")
+    claimed = scopes.claims(lots, loads)
+    assert claimed.collect() == lots.collect()
+    assert "Broadcast" not in plan_of(claimed)
