@@ -64,3 +64,8 @@ def test_a_loader_opens_its_backlog_in_bounded_batches(session, stage, tmp_path)
     files = frame(session, "feed_files", [made_up.landed(1, "feed_a.csv", "h,h\nmake,a", 0)])
     Loader(store, markets, layouts.SINGLE_FILE_LAYOUTS).open(files, stage)
     assert largest_batch(session) < 2 * binary.CHUNK_BYTES
+
+
+def test_text_is_transcoded_in_bounded_batches(session):
+    read_sheets(files_of(session, layouts.AUTOMOBILE), [layouts.AUTOMOBILE])
+    assert largest_batch(session) < 2 * binary.CHUNK_BYTES
