@@ -1,5 +1,8 @@
 """How much a Python worker is handed at once. Every file here is made up for the test."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from feedmill import layouts
@@ -69,3 +72,18 @@ def test_a_loader_opens_its_backlog_in_bounded_batches(session, stage, tmp_path)
 def test_text_is_transcoded_in_bounded_batches(session):
     read_sheets(files_of(session, layouts.AUTOMOBILE), [layouts.AUTOMOBILE])
     assert largest_batch(session) < 2 * binary.CHUNK_BYTES
+
+
+def test_files_that_need_no_decoding_take_next_to_no_memory(monkeypatch):
+    monkeypatch.setattr(binary.F, "arrow_udf", lambda _: lambda function: function)
+    payloads = pa.array([b"\xe9", b"", *[None] * 10_000])
+    encodings = pa.array([["utf-8", "latin-1"]] * len(payloads))
+    binary.decoded(payloads[:1], encodings[:1])
+    tracemalloc.start()
+    try:
+        texts = binary.decoded(payloads, encodings)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert texts.to_pylist() == [{"encoding": "latin-1", "text": "é"}, *[None] * 10_001]
+    assert peak < 16 * len(payloads)
