@@ -1,5 +1,7 @@
 """How much a Python worker is handed at once. Every file here is made up for the test."""
 
+import gc
+import io
 import tracemalloc
 
 import pyarrow as pa
@@ -87,3 +89,16 @@ def test_files_that_need_no_decoding_take_next_to_no_memory(monkeypatch):
         tracemalloc.stop()
     assert texts.to_pylist() == [{"encoding": "latin-1", "text": "é"}, *[None] * 10_001]
     assert peak < 16 * len(payloads)
+
+
+def test_a_small_workbook_is_freed_as_soon_as_it_is_read():
+    payload = made_up.workbook([["head"], ["cell"]])
+    gc.collect()
+    gc.disable()
+    try:
+        sheets = list(map(list, binary.open_workbook(io.BytesIO(payload))))
+        left_behind = gc.collect(0)
+    finally:
+        gc.enable()
+    assert sheets == [[(True, ["head"]), (False, ["cell"])]]
+    assert left_behind == 0
