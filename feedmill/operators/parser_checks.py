@@ -11,8 +11,11 @@ from feedmill.functions.cells import matches
 from feedmill.functions.json_text import as_list, as_string, kind_of, member, parsed_value
 from feedmill.functions.sql import Sql, all_of, case, columns, evaluated_once, is_in, literal
 from feedmill.models import MODELS
+from feedmill.operators.matching import compiled_regex
 from feedmill.spec import PARSER_TYPES, Format
 
+_FIELD_PARTS = ("source", "validations", "processing")
+
 
 def configuration_faults(configs: DataFrame) -> DataFrame:
     """One row per fault of each `config_json` for its `model`, with `fault` and `message`.
@@ -37,7 +40,10 @@ def configuration_faults(configs: DataFrame) -> DataFrame:
     )
     found = columns(found=evaluated_once(f"coalesce(above, {_field_fault()})"))
     positions = columns(sheet_pos="sheet_at + 1", field_pos="field_at + 1")
-    faulty = fields.select("*", *found).where("found IS NOT NULL")
+    # Finding a member takes a search, so those that many rules look at are found only once.
+    parts = ", ".join(f"{member('field', part)} AS _{part}" for part in _FIELD_PARTS)
+    opened = fields.selectExpr("* EXCEPT (field)", f"inline(array(struct({parts})))")
+    faulty = opened.select("*", *found).where("found IS NOT NULL")
     return faulty.select(*configs.columns, *positions, "found.*")
 
 
@@ -75,7 +81,8 @@ def _sheet_fault() -> Sql:
 
 def _field_fault() -> Sql:
     def part(path: str) -> Sql:
-        return member("field", path)
+        outer, _, inner = path.partition(".")
+        return member(f"_{outer}", inner) if inner else f"_{outer}"
 
     def may_be(kind: str, *paths: str) -> Sql:
         return all_of(_is(part(path), kind, "VOID") for path in paths)
@@ -87,8 +94,8 @@ def _field_fault() -> Sql:
     reads_no_cell = f"{has_no_source} OR {as_string(part('source.value'))} <> ''"
     is_fixed = f"format = {literal(Format.FIXED_WIDTH)}"
     has_length = f"{reads_no_cell} OR NOT {is_fixed} OR {as_count(part('source.length'))} >= 0"
-    compiled = f"try_reflect('java.util.regex.Pattern', 'compile', coalesce({regex}, ''))"
-    is_regex = f"{may_be('STRING', 'validations.regex')} AND {compiled} IS NOT NULL"
+    compiles = f"{regex} IS NULL OR {compiled_regex(regex)} IS NOT NULL"
+    is_regex = f"{may_be('STRING', 'validations.regex')} AND ({compiles})"
     constants = may_be("STRING", "source.value", "source.defaultValue")
     affixes = may_be("STRING", "processing.removePrefix", "processing.removeSuffix")
     return _first_broken(

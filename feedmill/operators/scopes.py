@@ -103,8 +103,10 @@ def claims(
     per_key = per_market_key(loads).groupBy(*keys)
     claimed = per_key.agg(*columns(**{c: f"{f}({value})" for c, (f, value) in extremes.items()}))
     # Spark takes exploded keys to be no larger than their rows, and would broadcast either side.
-    lot_keys = per_document_key(lots.distinct(), compared)
-    reached = lookup(lot_keys, claimed.hint("merge"), keys, "inner")
+    sides = (per_document_key(lots.distinct(), compared), claimed.hint("merge"))
+    # With a number as its first key, the join rarely has to compare the nested ones to sort them.
+    hashed = (side.select("*", *columns(_hash="xxhash64(scope_key)")) for side in sides)
+    reached = lookup(*hashed, ["_hash", *keys], "inner")
     overall = columns(**{c: f"{f}({name(c)})" for c, (f, _) in extremes.items()})
     return reached.groupBy(*lots.columns).agg(*overall).drop("_claimed")
 

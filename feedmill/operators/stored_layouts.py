@@ -2,13 +2,14 @@
 
 A `Layout` becomes part of the query plan, which suits a few layouts for many markets. Here each
 file carries its own settings instead, so the plan is the same for any number of different layouts.
-A record is a map from the targets of its sheet to the text of their typed values.
+A record lists the text of its typed values in the order of its model's fields, and the bits of
+`targets` say which of these its sheet has.
 """
 
 from pyspark.sql import DataFrame
 
 from feedmill.functions import cells, dates
-from feedmill.functions.json_text import as_list, as_string, kind_of, member, parsed_value
+from feedmill.functions.json_text import as_list, as_string, member, parsed_value
 from feedmill.functions.sql import Sql, case, columns, evaluated_once, let, literal, packed, struct
 from feedmill.models import MODELS
 from feedmill.operators.lookup import lookup
@@ -24,6 +25,13 @@ RECORD_PLACE = ("feed_no", "priority", "sheet_pos", "row_no", "file_id")
 
 _NO_PRIORITY = 10**6
 _XML_PATH = r"(?U)([\w-]+\.)*@?[\w-]+"
+_NAMES = case((f"model = {literal(model)}", literal(list(own))) for model, own in MODELS.items())
+# What a field of a sound configuration may have.
+_FIELD = """STRUCT<
+    target: STRING,
+    source: STRUCT<index: STRING, length: STRING, value: STRING, defaultValue: STRING>,
+    validations: STRUCT<mandatory: BOOLEAN, length: INT, regex: STRING>,
+    processing: STRUCT<removePrefix: STRING, removeSuffix: STRING>>"""
 
 
 def feed_readers(configs: DataFrame) -> DataFrame:
@@ -40,6 +48,9 @@ def feed_readers(configs: DataFrame) -> DataFrame:
     )
     index = member("sheet", "index")
     path = f"array_join(array_remove(split({as_string(index)}, '[.]'), '*'), '.')"
+    fields = f"try_cast({member('sheet', 'fields')} AS ARRAY<{_FIELD}>)"
+    sheets = sheets.select("*", *columns(fields=evaluated_once(fields)))
+    with_bit = f"bits | shiftleft(1L, {_field_no('target')})"
     sheet = {
         "model": "model",
         "kind": "kind",
@@ -47,7 +58,9 @@ def feed_readers(configs: DataFrame) -> DataFrame:
         "sheet_no": f"IF({_is(Format.WORKBOOK)}, {as_count(index)}, 0)",
         "priority": f"coalesce({as_count(member('sheet', 'priority'))}, {_NO_PRIORITY})",
         "path": _xml_path(path),
-        "fields": f"transform({as_list(member('sheet', 'fields'))}, field -> {_field_settings()})",
+        "fields": f"transform(fields, (field, field_at) -> {_field_settings()})",
+        "field_order": f"transform({_NAMES}, own -> int(array_position(fields.target, own)) - 1)",
+        "targets": f"aggregate(fields.target, 0L, (bits, target) -> {with_bit})",
     }
     described = sheets.select("*", *columns(settings=struct(sheet)))
     readers = described.groupBy("market_id", "feed_no", *reader)
@@ -57,24 +70,26 @@ def feed_readers(configs: DataFrame) -> DataFrame:
 
 def read_records(files: DataFrame) -> DataFrame:
     """The rows of files that have a reader, each with its `record` and first `failed_field`."""
-    cell = f"""IF(
-        {_is(Format.FIXED_WIDTH)},
-        substring(get(values, 0), field.position + 1, field.width),
-        get(values, IF({_is(Format.XML)}, at, field.position)))"""
-    text = _present(f"coalesce(field.constant, {_present(cell)}, field.fallback)")
-    texts = f"transform(IF(is_record, fields, NULL), (field, at) -> IF(field.reads, {text}, NULL))"
+    spans = "transform(fields, field -> substring(get(values, 0), field.position + 1, field.width))"
+    cut = f"zip_with(fields, {spans}, (field, cell) -> nvl({cells.text('cell')}, field.fallback))"
+    picked = "transform(fields, field -> nvl(get(values, field.position), field.fallback))"
+    texts = f"IF(is_record, IF({_is(Format.FIXED_WIDTH)}, {cut}, {picked}), NULL)"
     passes = """(text IS NOT NULL OR NOT field.mandatory)
         AND (field.min_length IS NULL OR length(text) >= field.min_length)
         AND (field.regex IS NULL OR regexp_instr(text, field.regex) > 0)"""
-    failure = f"IF(NOT field.reads OR {passes}, NULL, field.target)"
-    typed = let("clean", _present(_without_affixes("text")), _typed_text("clean"))
+    failure = f"IF(NOT field.is_checked OR {passes}, NULL, field.target)"
+    cleaned = let("clean", _present(_without_affixes("text")), _typed_text("clean"))
+    has_no_affix = "field.prefix IS NULL AND field.suffix IS NULL"
+    typed = f"IF({has_no_affix}, {_typed_text('text')}, {cleaned})"
+    values = f"zip_with(fields, texts, (field, text) -> {typed})"
+    ordered = let("_values", values, "transform(field_order, at -> get(_values, at))")
     judged = columns(
         failed_field=f"get(array_compact(zip_with(fields, texts, (field, text) -> {failure})), 0)",
-        record=f"map_from_arrays(fields.target, zip_with(fields, texts, (field, text) -> {typed}))",
+        record=f"IF(is_record, {ordered}, NULL)",
     )
     read = read_feed_rows(files, set(PARSER_TYPES.values()))
     rows = read.select("*", *columns(texts=evaluated_once(texts)))
-    return rows.select("*", *judged).drop("texts", "fields")
+    return rows.select("*", *judged).drop("texts", "fields", "field_order")
 
 
 def merge_primary_records(records: DataFrame) -> DataFrame:
@@ -85,56 +100,71 @@ def merge_primary_records(records: DataFrame) -> DataFrame:
     """
     placed = records.select("*", *columns(place=packed(RECORD_PLACE)))
     merging, others = split(placed, "array_size(merge_keys) > 0")
-    keyed = merging.select("*", *columns(key="transform(merge_keys, target -> record[target])"))
+    key = f"transform(merge_keys, target -> get(record, {_field_no('target')}))"
+    keyed = merging.select("*", *columns(key=key))
     complete = keyed.where("forall(key, part -> part IS NOT NULL)").groupBy("delivery_id", "key")
     firsts = merging.groupBy("delivery_id").agg(*columns(first_feed="min(feed_no)"))
     matched = lookup(keyed, complete.agg(*columns(earliest="min(place)")), ["delivery_id", "key"])
     entries = lookup(matched, firsts, ["delivery_id"]).selectExpr(
         "*",
         "IF(feed_no = first_feed, place, coalesce(earliest, place)) AS origin",
-        "explode(record) AS (target, value)",
+        "posexplode(record) AS (target, value)",
     )
+    entries = entries.where("bit_get(targets, target) = 1")
     turn = f"IF(value IS NOT NULL OR merge_policy = {literal(Policy.LAST_EVEN_NULL)}, place, NULL)"
     first, last = (f"{pick}(value, {turn})" for pick in ("min_by", "max_by"))
     chosen = columns(value=f"IF(merge_policy = {literal(Policy.FIRST)}, {first}, {last})")
     fields = entries.groupBy("delivery_id", "model", "origin", "target", "merge_policy")
-    merged = fields.agg(*chosen).groupBy("delivery_id", "model", *columns(place="origin")).agg(
-        *columns(record="map_from_entries(collect_list(struct(target, value)))")
+    gathered = fields.agg(*chosen).groupBy("delivery_id", "model", *columns(place="origin")).agg(
+        *columns(found="map_from_entries(collect_list(struct(target, value)))", last="max(target)")
     )
+    record = columns(record="transform(sequence(0, last), target -> found[target])")
+    merged = gathered.select("delivery_id", "model", "place", *record)
     return merged.unionByName(others.select(*merged.columns))
 
 
 def typed_fields(model: str) -> dict[str, Sql]:
     """The fields of a model, from a `record`."""
-    return {field: f"CAST(record['{field}'] AS {kind})" for field, kind in MODELS[model].items()}
+    fields = enumerate(MODELS[model].items())
+    return {field: f"CAST(get(record, {at}) AS {kind})" for at, (field, kind) in fields}
+
+
+def _field_no(target: Sql) -> Sql:
+    """Where a field stands in a record of the row's `model`, from 0."""
+    return f"int(array_position({_NAMES}, {target})) - 1"
 
 
 def _field_settings() -> Sql:
-    def text(path: str) -> Sql:
-        return f"nullif({as_string(member('field', path))}, '')"
+    """All that can be known of a `field` before a file is read, so that its cells cost little.
 
-    def count(path: str) -> Sql:
-        return as_count(member("field", path))
+    A field takes the cell at its `position`, if it has both, and otherwise its `fallback`.
+    """
+
+    def text(path: str) -> Sql:
+        return f"nullif(field.{path}, '')"
 
     types = (
-        (f"model = {literal(model)} AND {text('target')} = {literal(field)}", literal(kind))
+        (f"model = {literal(model)} AND field.target = {literal(field)}", literal(kind))
         for model, fields in MODELS.items()
         for field, kind in fields.items()
         if kind is not Type.TEXT
     )
+    position = f"IF({_is(Format.XML)}, field_at, try_cast(field.source.index AS INT))"
+    has_source, mandatory = "field.source IS NOT NULL", "field.validations.mandatory <=> true"
+    min_length, regex = "field.validations.length", text("validations.regex")
+    has_check = f"{mandatory} OR {min_length} IS NOT NULL OR {regex} IS NOT NULL"
     return struct(
         {
-            "target": text("target"),
+            "target": "field.target",
             "type": case(types, otherwise=literal(Type.TEXT)),
-            "reads": f"{kind_of(member('field', 'source'))} = 'OBJECT'",
-            "constant": text("source.value"),
-            "fallback": text("source.defaultValue"),
-            "position": count("source.index"),
-            "width": count("source.length"),
-            "path": _xml_path(text("source.index")),
-            "mandatory": f"to_json({member('field', 'validations.mandatory')}) <=> 'true'",
-            "min_length": count("validations.length"),
-            "regex": whole_name_regex(text("validations.regex")),
+            "fallback": _present(f"nvl({text('source.value')}, {text('source.defaultValue')})"),
+            "position": f"IF({has_source} AND {text('source.value')} IS NULL, {position}, NULL)",
+            "width": "try_cast(field.source.length AS INT)",
+            "path": f"IF({_is(Format.XML)}, {_xml_path('field.source.index')}, NULL)",
+            "is_checked": f"{has_source} AND ({has_check})",
+            "mandatory": mandatory,
+            "min_length": min_length,
+            "regex": whole_name_regex(regex),
             "prefix": text("processing.removePrefix"),
             "suffix": text("processing.removeSuffix"),
         }

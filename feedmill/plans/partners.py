@@ -10,6 +10,7 @@ from feedmill.functions.sql import Sql, array, case, columns, is_in, literal, pa
 from feedmill.models import MODELS
 from feedmill.operators import ledger, stored_layouts
 from feedmill.operators.assembly import FROM_DELIVERY
+from feedmill.operators.deliveries import DELIVERY_ORDER
 from feedmill.operators.lookup import lookup
 from feedmill.operators.matching import match_files, whole_name_regex
 from feedmill.operators.merging import CONFIGURABLE_POLICIES
@@ -26,6 +27,8 @@ from feedmill.sources.tables import read_table
 from feedmill.spec import Type
 
 _FEED = ("market_id", "feed_no")
+# Each row of a file repeats what the file has, so most settings are fetched after it has been read.
+_OF_FILE = ("market_row", "is_set")
 _FROM_MARKET = (*STAMPS, "id_prefix", "scope_keys", "model_scopes", "merge_keys", "merge_policy")
 
 
@@ -46,30 +49,38 @@ def load_onboarded_markets(
         markets = stage(_checked(read_table(spark, data_dir, "onboard_markets"), configs))
         sound = markets.where("size(faults) = 0")
         readers = stored_layouts.feed_readers(configs.join(sound, "market_id", "left_semi"))
-        matched = match_files(files.drop("payload"), markets, *_FROM_MARKET, "is_set")
+        matched = match_files(files.drop("payload"), markets, *_OF_FILE)
         listing = lookup(matched.drop("field_sep", "quote_mark"), stage(readers), _FEED, "inner")
         faults = markets.selectExpr("market_id", "explode(faults) AS fault")
         changes = {"faulty_markets": whole(faults)}
         if (pending := ledger.pending(listing, files, store.warehouse.find("ledger"))) is not None:
-            changes |= _load(pending, store, _compared_fields(sound), stage)
+            changes |= _load(pending, markets, store, _compared_fields(sound), stage)
         store.warehouse.commit(changes)
     return document_listing(store, MODELS)
 
 
 def _load(
-    files: DataFrame, store: DocumentStore, compared: dict[str, list[Compared]], stage: Stage
+    files: DataFrame,
+    markets: DataFrame,
+    store: DocumentStore,
+    compared: dict[str, list[Compared]],
+    stage: Stage,
 ) -> dict[str, Change]:
     kept = columns(
-        file=f"IF(row_no = 0, {packed([*ledger.FILE_COLUMNS, *_FROM_MARKET, 'is_set'])}, NULL)",
+        file=f"IF(row_no = 0, {packed([*ledger.FILE_COLUMNS, *_OF_FILE])}, NULL)",
         record="IF(failed_field IS NULL, record, NULL)",
         cells="IF(failed_field IS NULL, NULL, cells)",
     )
     read = stored_layouts.read_records(files)
-    rows = stage(read.select(*stored_layouts.RECORD_PLACE, "model", "failed_field", *kept))
+    of_row = (*stored_layouts.RECORD_PLACE, "model", "targets", "failed_field")
+    rows = stage(read.select(*of_row, *kept))
     opened = rows.where("row_no = 0").groupBy("file_id")
     worst = opened.agg(*columns(file="max_by(file, coalesce(file.fault, ''))"))
     settled = stage(ledger.settle(stage(worst.select("file.*")), "is_set", stage))
-    processed = settled.where("outcome = 'processed'")
+    taken = settled.where("outcome = 'processed'").select(
+        "file_id", "market_row", "market_id", "primary_model", "channel", *DELIVERY_ORDER
+    )
+    processed = stage(taken.join(markets.select("market_row", *_FROM_MARKET), "market_row"))
 
     built = stage(_documents(rows.where("record IS NOT NULL"), processed), "model")
     documents = {
@@ -80,17 +91,17 @@ def _load(
     }
     usable = settled.where("is_new AND fault IS NULL")
     rejects = rows.where("failed_field IS NOT NULL").join(usable, "file_id", "left_semi")
-    loads = loads_of_documents(documents, processed)
+    loads = stage(loads_of_documents(documents, processed))
     return {
         **replace_scopes(store, documents, loads, stage, compared),
-        "rejects": Change(rejects.drop("file", "record", "priority")),
+        "rejects": Change(rejects.drop("file", "record", "targets", "priority")),
         "ledger": ledger.entries(settled),
     }
 
 
 def _documents(accepted: DataFrame, processed: DataFrame) -> DataFrame:
     """The merged `record`s of all models, with their ids and what they take from their delivery."""
-    delivered = accepted.join(processed.drop("feed_no"), "file_id")
+    delivered = accepted.join(processed, "file_id")
     own_keys = F.expr("IF(model = primary_model, merge_keys, NULL)")
     merged = stored_layouts.merge_primary_records(delivered.withColumn("merge_keys", own_keys))
     origin = ("place.file_id", "place.sheet_pos", "place.row_no")
@@ -114,6 +125,7 @@ def _checked(markets: DataFrame, configs: DataFrame) -> DataFrame:
     found = (f"IF({holds}, {literal(fault)}, NULL)" for fault, holds in _market_faults().items())
     derived = columns(
         faults=f"array_compact({array(found)})",
+        market_row="monotonically_increasing_id()",
         is_set="size(feeds) > 1",
         id_prefix=ID_PREFIX,
         scope_keys=market_keys(terms="NULL", predicate="NULL"),

@@ -36,20 +36,28 @@ def replace_scopes(
     spark = store.warehouse.spark
     stored = store.documents().where(is_in("collection_name", documents))
     latest = latest_per_scope(loads, store.warehouse.find("latest_loads"))
+    by_stamps = stored.select(*LOT).unionByName(loads.select(*LOT))
+    if by_fields := [name for name in documents if compared.get(name)]:
+        # Each of these collections is searched by itself, and reads the latest loads again.
+        latest = stage(latest)
+    is_plain = f"NOT {is_in('collection_name', by_fields)}"
     steps = [
-        partial(stage, displaced_lots(stored.select(*LOT).unionByName(loads.select(*LOT)), latest)),
+        partial(stage, displaced_lots(by_stamps.where(is_plain), latest.where(is_plain))),
         partial(with_deleted_counts, loads, stored, stage) if counts_deleted else lambda: loads,
         partial(store.prepared_for, documents, stage),
     ]
     displaced, history, prepared = concurrently(spark, steps)
 
     def replacement(name: str, built: DataFrame) -> tuple[str, DataFrame, DataFrame]:
-        gone = displaced.where(f"collection_name = {literal(name)}")
+        is_own = f"collection_name = {literal(name)}"
+        gone = displaced.where(is_own)
         if fields := compared.get(name):
             both = {name: union_all([prepared.collection(name, like=built), built])}
             lots = stacked(both, "collection_name").select(*dict.fromkeys(chain(LOT, *fields)))
-            gone = stage(displaced_lots(lots, latest, fields))
-        removed = gone.drop("collection_name", "delivered_at")
+            gone = stage(displaced_lots(lots, latest.where(is_own), fields))
+        # A join sorts quickly only by its first key, and owners are many where channels are two.
+        further = gone.drop("owner_name", "collection_name", "delivered_at").columns
+        removed = gone.select("owner_name", *further)
         return name, lookup(built, removed, removed.columns, "left_anti"), removed
 
     changes = {"loads": Change(history), "latest_loads": whole(latest)}
